@@ -1,0 +1,71 @@
+"""CSS selectors made of `*`, `tag`, `#id`, `.class`, `[attribute=value]` and spaces for descendants."""
+
+import re
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+from pressvault.parsing.html import Element, Page
+
+_CONDITION = re.compile(r"""\#([\w-]+)|\.([\w-]+)|\[\s*([\w:-]+)\s*=\s*("[^"]*"|'[^']*'|[^\]"']*?)\s*\]""")
+_STEP = re.compile(rf"(?=\S)(\*|[A-Za-z][\w-]*)?((?:{_CONDITION.pattern})*)(?:\s+|\Z)")
+
+
+class Step(NamedTuple):
+    """What one element on the way down must be like."""
+
+    tag: str | None
+    ids: list[str]
+    classes: list[str]
+    attributes: list[tuple[str, str]]
+
+    def clue(self) -> str:
+        """Text in the lower-cased markup of any match without entities. Looking for it saves reading attributes."""
+        values = [*self.ids, *self.classes, *(value for _, value in self.attributes)]
+        return max(filter(str.isascii, values), key=len, default="").lower()
+
+    def matches(self, element: Element) -> bool:
+        if self.tag not in (None, element.tag):
+            return False
+        for name, wanted in self.attributes:
+            value = element.attribute(name)
+            if value is None or value.lower() != wanted:
+                return False
+        for name in self.classes:
+            if name not in (element.attribute("class") or "").split():
+                return False
+        return all(element.attribute("id") == wanted for wanted in self.ids)
+
+
+def read_selector(selector: str) -> list[Step]:
+    """Raises ValueError if the selector is empty or uses anything else."""
+    steps, rest = [], selector.lstrip()
+    while rest or not steps:
+        step = _STEP.match(rest)
+        if step is None:
+            raise ValueError(f"unreadable selector {selector!r}")
+        conditions = _CONDITION.findall(step[2])
+        steps.append(
+            Step(
+                tag=None if step[1] in (None, "*") else step[1].lower(),
+                ids=[element_id for element_id, _, _, _ in conditions if element_id],
+                classes=[class_name for _, class_name, _, _ in conditions if class_name],
+                attributes=[(name.lower(), value.strip("\"'").lower()) for _, _, name, value in conditions if name],
+            )
+        )
+        rest = rest[step.end() :]
+    return steps
+
+
+def _descendants(page: Page, ancestors: Iterable[Element]) -> Iterator[Element]:
+    covered = 0
+    for ancestor in ancestors:
+        yield from page.elements[max(covered, ancestor.index + 1) : ancestor.stop]
+        covered = max(covered, ancestor.stop)
+
+
+def select(page: Page, steps: list[Step]) -> Iterator[Element]:
+    """The matching elements, each once, in document order. Only as many are sought as are asked for."""
+    *outer, step = steps
+    candidates = _descendants(page, select(page, outer)) if outer else page.elements
+    clue = step.clue()
+    return filter(step.matches, (found for found in candidates if clue in found.markup.lower() or "&" in found.markup))

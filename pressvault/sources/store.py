@@ -1,0 +1,117 @@
+"""The page store: every version of every page, their payloads, comment counts and search indexes."""
+
+import re
+from typing import Any
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from pressvault.operators.index import Analyzer, WrittenIndex
+from pressvault.operators.skew import HotKeys, look_up
+from pressvault.operators.versions import newest_versions
+from pressvault.schemas import ARRIVAL, RECORD, VERSIONED_FIELDS
+from pressvault.sources.table_set import Table, TableSet
+
+DEFAULT_INDEX = "web"
+
+_VERSION_KEY = {"url": "string", "version_no": "bigint"}
+
+# `body_version` and `body_sha256` describe the last non-empty payload up to the version.
+VERSIONS = Table(
+    "versions",
+    {**_VERSION_KEY, **VERSIONED_FIELDS, "body_version": "bigint", "body_sha256": "string", "reason": "string", **ARRIVAL},
+)
+BODIES = Table("bodies", {**_VERSION_KEY, "content_type": "string", "byte_count": "bigint", "body": "binary"})
+COUNTS = Table("counts", {"url": "string", "postings": "int"})
+QUARANTINE = Table("quarantine", {**ARRIVAL, "url": "string", "problem": "string", "block": "binary"})
+FILES = Table("files", {"file_name": "string", "batch_id": "bigint", "byte_count": "bigint", "path": "string"}, ("file_name",))
+
+RUN_FIGURES = ("staged_files", "capture_count", "rejects", "new_urls", "new_versions", "bodies_written", "urls_after")
+RUNS = Table("runs", {"batch_id": "bigint", **dict.fromkeys(RUN_FIGURES, "bigint")}, ("batch_id",))
+
+_TERM_ENTRY = {
+    "field_name": "string",
+    "term": "string",
+    "url": "string",
+    "tf": "int",
+    "positions": "array<int>",
+    "field_length": "int",
+}
+
+# Bodies are fetched from just the files that hold them while those are no more than this.
+_MAX_NAMED_FILES = 10_000
+
+
+def index_tables(name: str) -> tuple[Table, Table]:
+    """The documents and the term entries of a named index."""
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
+        raise ValueError(f"An index name consists of letters, digits, '_' and '-', unlike {name!r}.")
+    documents = Table(f"index.{name}.documents", {**RECORD, "url_terms": "array<string>"})
+    return documents, Table(f"index.{name}.terms", _TERM_ENTRY)
+
+
+def index_settings(analyzer: Analyzer) -> dict[str, Any]:
+    """An index records its analysis, so that updates and queries cannot disagree with it."""
+    return {"stop_words": sorted(analyzer.stop_words), "binary_documents": analyzer.binary_documents}
+
+
+def with_bodies(records: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Add to each record the `body` that its `body_version` points to, or null."""
+    return records.join(bodies.selectExpr("url", "version_no AS body_version", "body"), ["url", "body_version"], "left")
+
+
+class PageStore(TableSet):
+    """The tables of one web archive. A location that holds nothing yet is an empty store."""
+
+    def is_empty(self) -> bool:
+        return not self.folders(VERSIONS)
+
+    def versions(self) -> DataFrame:
+        return self.read(VERSIONS)
+
+    def history(self) -> DataFrame:
+        """Every version, with its page's current comment count."""
+        versions = self.versions()
+        return look_up(versions, self.read(COUNTS), HotKeys.of(versions, "url"), ["version_no"])
+
+    def records(self, urls: DataFrame | None = None) -> DataFrame:
+        """The newest version of each page with its comment count, optionally for some `url`s only."""
+        newest = newest_versions(self.versions())
+        if urls is not None:
+            newest = newest.join(urls.select("url").distinct(), "url", "left_semi")
+        return newest.join(self.read(COUNTS), "url", "left")
+
+    def bodies(self, records: DataFrame | None = None) -> DataFrame:
+        """All stored payloads, or those that some records' `url` and `body_version` point to.
+
+        For a selection, a pass over the keys alone first finds the files that are worth reading.
+        """
+        if records is None or not self.folders(BODIES):
+            return self.read(BODIES)
+        wanted = records.selectExpr("url", "body_version AS version_no")
+        keys = self.scan(BODIES, self.folders(BODIES)).select("url", "version_no", "_metadata.file_path")
+        holders = keys.join(wanted, list(_VERSION_KEY), "left_semi").select("file_path").distinct()
+        files = [unquote(row.file_path) for row in holders.take(_MAX_NAMED_FILES + 1)]
+        candidates = self.read(BODIES, files if len(files) <= _MAX_NAMED_FILES else None)
+        return candidates.join(wanted, list(_VERSION_KEY), "left_semi")
+
+    def unseen_files(self, files: DataFrame) -> DataFrame:
+        """The rows whose `file_name` no finished run has ingested."""
+        return files.join(self.read(FILES), "file_name", "left_anti")
+
+    def analyzers(self) -> dict[str, Analyzer]:
+        """The analysis of each index, by name."""
+        return {
+            name: Analyzer(frozenset(settings["stop_words"]), settings["binary_documents"])
+            for name, settings in self.properties.get("indexes", {}).items()
+        }
+
+    def index(self, name: str = DEFAULT_INDEX) -> WrittenIndex:
+        analyzers = self.analyzers()
+        if name not in analyzers:
+            raise ValueError(f"{self.root} has no index {name!r}; it has {sorted(analyzers)}.")
+        return WrittenIndex(*map(self.read, index_tables(name)), analyzers[name])
+
+    def page_tables(self) -> list[Table]:
+        """All tables that hold something of a page."""
+        return [VERSIONS, BODIES, COUNTS, QUARANTINE, *(t for name in self.analyzers() for t in index_tables(name))]

@@ -1,0 +1,154 @@
+"""Parquet tables that change together, one run at a time.
+
+A run writes new folders and then one small file that names the folders making up each table. Readers follow the
+newest such file, so they see all of a run or none of it, and a run that died needs no clean-up. Nothing is ever
+overwritten or removed. There is one writer at a time.
+
+    <root>/_commits/0000000007.json
+    <root>/<table>/0000000007-<random>/*.parquet
+"""
+
+import copy
+import json
+from dataclasses import dataclass
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pressvault.schemas import Columns, ddl
+from pressvault.sources.filesystem import create_file, entries, exists, open_file, qualify
+from pressvault.sources.tables import literal_table
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table's name and columns, and the key by which its rows are replaced or deleted."""
+
+    name: str
+    columns: Columns
+    key: tuple[str, ...] = ("url",)
+
+
+class TableSet:
+    """The tables under `root`, as the last finished run left them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        if not root:
+            raise ValueError("The location of the tables is required.")
+        self.spark = spark
+        self.root = qualify(spark, root)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the newest finished run."""
+        commits = [name for name, _ in entries(f"{self.root}/_commits") if name.endswith(".json")]
+        self.state: dict[str, Any] = {"run": 0, "rows": {}, "retired": {}, "properties": {}}
+        if commits:
+            with open_file(f"{self.root}/_commits/{max(commits)}") as newest:
+                self.state = json.loads(newest.read())
+
+    @property
+    def properties(self) -> dict[str, Any]:
+        return self.state["properties"]
+
+    def folders(self, table: Table) -> list[str]:
+        return [f"{self.root}/{folder}" for folder in self.state["rows"].get(table.name, [])]
+
+    def has_retired_rows(self, table: Table) -> bool:
+        return table.name in self.state["retired"]
+
+    def scan(self, table: Table, locations: list[str]) -> DataFrame:
+        """The rows in some of a table's folders or files, replaced ones included, with the `run_no` that wrote them."""
+        columns = {**table.columns, "run_no": "bigint"}
+        if not locations:
+            return literal_table(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(*locations)
+
+    def read(self, table: Table, files: list[str] | None = None) -> DataFrame:
+        """A table's rows, optionally from some of its files only, without those that a later run retired."""
+        rows = self.scan(table, self.folders(table) if files is None else files)
+        retired = [f"{self.root}/{folder}" for folder in self.state["retired"].get(table.name, [])]
+        if retired:
+            keys = self.scan(table, retired).groupBy(*table.key).agg(F.expr("max(run_no) AS run_no"))
+            same_key = " AND ".join(f"written.{name} = retired.{name}" for name in table.key)
+            is_retired = F.expr(f"{same_key} AND written.run_no < retired.run_no")
+            rows = rows.alias("written").join(keys.alias("retired"), is_retired, "left_anti")
+        return rows.drop("run_no")
+
+    def begin(self) -> "Run":
+        self.refresh()
+        return Run(self)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded or unfinished runs, which may be removed once no job is running."""
+        used = {folder for kind in ("rows", "retired") for folders in self.state[kind].values() for folder in folders}
+        tables = [name for name, entry in entries(self.root) if not entry.is_file and not name.startswith("_")]
+        present = {f"{table}/{name}" for table in tables for name, _ in entries(f"{self.root}/{table}")}
+        return [f"{self.root}/{folder}" for folder in sorted(present - used)]
+
+
+class Run:
+    """Changes that nobody sees until `commit`. Different tables may be written from different threads."""
+
+    def __init__(self, tables: TableSet):
+        self._tables = tables
+        self._state = copy.deepcopy(tables.state) | {"run": tables.state["run"] + 1}
+
+    @property
+    def number(self) -> int:
+        return self._state["run"]
+
+    @property
+    def properties(self) -> dict[str, Any]:
+        return self._state["properties"]
+
+    def _write(self, name: str, columns: Columns, rows: DataFrame) -> str:
+        folder = f"{name}/{self.number:010d}-{uuid4().hex}"
+        typed = [f"CAST({column} AS {data_type}) AS {column}" for column, data_type in columns.items()]
+        rows.selectExpr(*typed, f"{self.number}L AS run_no").write.parquet(f"{self._tables.root}/{folder}")
+        return folder
+
+    def _retire(self, table: Table, keys_folder: str) -> None:
+        if self._tables.folders(table):
+            self._state["retired"].setdefault(table.name, []).append(keys_folder)
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows and return them as written."""
+        folder = self._write(table.name, table.columns, rows)
+        self._state["rows"].setdefault(table.name, []).append(folder)
+        return self._tables.scan(table, [f"{self._tables.root}/{folder}"]).drop("run_no")
+
+    def upsert(self, table: Table, rows: DataFrame, keys_from: Table | None = None) -> DataFrame:
+        """Add rows and retire all earlier ones with their keys, without rewriting the rest of the table.
+
+        With `keys_from`, the keys are those of the rows that this run last added to that table.
+        """
+        written = self.append(table, rows)
+        self._retire(table, self._state["rows"][(keys_from or table).name][-1])
+        return written
+
+    def delete(self, tables: list[Table], keys: DataFrame) -> None:
+        """Retire the rows with the given keys in tables that share their key."""
+        key_columns = {name: tables[0].columns[name] for name in tables[0].key}
+        folder = self._write("deleted_keys", key_columns, keys)
+        for table in tables:
+            self._retire(table, folder)
+
+    def clear(self, table: Table) -> None:
+        self._state["rows"].pop(table.name, None)
+        self._state["retired"].pop(table.name, None)
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table."""
+        self.clear(table)
+        return self.append(table, rows)
+
+    def commit(self) -> None:
+        location = f"{self._tables.root}/_commits/{self.number:010d}.json"
+        if exists(location):
+            raise RuntimeError(f"Another job finished run {self.number} of {self._tables.root} first; run this again.")
+        with create_file(location) as file:
+            file.write(json.dumps(self._state, indent=1, sort_keys=True).encode())
+        self._tables.refresh()
