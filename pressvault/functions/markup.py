@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pressvault.functions.fields import ColumnOrName, category_path, charset_parameter, media_type
+from pressvault.parsing.arrays import values_of
 from pressvault.parsing.charsets import decode, find_codec
 from pressvault.parsing.documents import office_text, pdf_text, xml_text
 from pressvault.parsing.html import Page, collapse_space
@@ -52,7 +53,7 @@ def _per_row(function: Callable[..., Any], result_type: pa.DataType, *columns: C
     """
 
     def per_batch(*arrays: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(array.to_pylist() for array in arrays))), result_type)
+        return pa.array(list(map(function, *map(values_of, arrays))), result_type)
 
     per_batch.__name__ = function.__name__
     return F.arrow_udf(per_batch, from_arrow_type(result_type)).asNondeterministic()(*columns)

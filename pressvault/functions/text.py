@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pressvault.functions.fields import ColumnOrName
+from pressvault.parsing.arrays import values_of
 from pressvault.parsing.porter import stem
 
 TermFilter = Callable[[Column], Column]
@@ -78,7 +79,7 @@ def to_english(terms: ColumnOrName, stop_words: Collection[str], protected: Coll
     def porter_stems(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         stem_of = lru_cache(_STEM_CACHE_WORDS)(lambda word: word if word in protected else stem(word))
         for texts in batches:
-            stemmed = [text and " ".join(map(stem_of, text.split(" "))) for text in texts.to_pylist()]
+            stemmed = [text and " ".join(map(stem_of, text.split(" "))) for text in values_of(texts)]
             yield pa.array(stemmed, pa.string())
 
     return _rewrite(

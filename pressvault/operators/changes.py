@@ -18,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressvault.operators.frames import union_all
 from pressvault.operators.skew import HotKeys
+from pressvault.parsing.arrays import values_of
 from pressvault.schemas import ARRIVAL
 from pressvault.scratch import Materializer, materialize
 
 ACCEPTED_REASONS = ("first", "article_new", "size_changed")
+ARTICLE_DIGEST = "unhex(sha2(article_body, 256))"
 
 _COMPARED = ("time", "size", "article")
 _HEAD_SCHEMA = "version_no bigint, time bigint, size bigint, article binary"
@@ -42,19 +45,17 @@ class _Head(NamedTuple):
 def _decide(head: _Head, capture: _Capture) -> tuple[str, _Head]:
     """The reason for accepting or rejecting a capture, and the head afterwards."""
     time, size, article = capture
-    if head.time is None:
-        reason = "first"
-    elif article is not None:
+    if article is not None:
         reason = "article_same" if article == head.article else "article_new"
     else:
         reason = "same_date" if time == head.time else "same_size" if size == head.size else "size_changed"
-    if reason in ACCEPTED_REASONS:
-        head = _Head(head.version_no + 1, time, size, article or head.article)
-    return reason, head
+    if reason not in ACCEPTED_REASONS:
+        return reason, head
+    return "first" if head.time is None else reason, _Head(head.version_no + 1, time, size, article or head.article)
 
 
 def _tuples(rows: pa.RecordBatch | pa.Table, *names: str) -> Iterator[tuple]:
-    return zip(*(rows[name].to_pylist() for name in names))
+    return zip(*(values_of(rows[name]) for name in names))
 
 
 def _decide_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +63,7 @@ def _decide_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     head, previous_place = _Head(), (None,)
     for batch in batches:
         reasons, numbers = [], []
-        rows = zip(_tuples(batch, "url", *ARRIVAL), batch["version_no"].to_pylist(), _tuples(batch, *_COMPARED))
+        rows = zip(_tuples(batch, "url", *ARRIVAL), values_of(batch["version_no"]), _tuples(batch, *_COMPARED))
         for place, version_no, capture in rows:
             if version_no is not None:
                 reason, head = "stored", _Head(version_no, *capture)
@@ -161,12 +162,31 @@ def _slice_heads(slices: DataFrame, stored_heads: DataFrame) -> DataFrame:
         .applyInArrow(_summarize_slice, f"url string, slice int, {_HEAD_SCHEMA}, {_PROBE_SCHEMA}")
     )
     return (
-        summaries.unionByName(stored_heads.select("url", "slice", *_Head._fields), allowMissingColumns=True)
+        union_all([summaries, stored_heads.select("url", "slice", *_Head._fields)])
         .groupBy("url")
         .applyInArrow(_chain_slices, f"url string, slice int, {_HEAD_SCHEMA}")
     )
 
 
+def _in_order(rows: DataFrame, *group: str) -> DataFrame:
+    """Decide heads and captures that are partitioned by `group`."""
+    decided = rows.drop("version_no", *_COMPARED).selectExpr("*", "0L AS version_no", "'' AS reason")
+    ordered = rows.sortWithinPartitions(*group, *ARRIVAL)
+    return ordered.mapInArrow(_decide_sorted, decided.schema).where("reason != 'copy'")
+
+
+def _decide_whole(captures: DataFrame, heads: DataFrame) -> DataFrame:
+    return _in_order(union_all([captures, heads]).repartition("url"), "url").selectExpr("*", "int(NULL) AS slice")
+
+
+def _decide_in_slices(captures: DataFrame, heads: DataFrame, hot: HotKeys, keep: Materializer) -> DataFrame:
+    # Copies go first, since no range boundary can fall between them.
+    slices = hot.slices(captures.dropDuplicates(["url", *ARRIVAL]), list(ARRIVAL), keep)
+    stored = heads.where(hot.is_hot).withColumn("slice", F.lit(0))
+    rows = union_all([slices, stored, _slice_heads(slices, stored)]).repartitionById(hot.pieces, "slice")
+    return _in_order(rows, "url", "slice").where("reason != 'stored' OR slice = 0")
+
+
 def decide_captures(
     captures: DataFrame, heads: DataFrame, hot: HotKeys, fields: Sequence[str] = (), keep: Materializer = materialize
 ) -> DataFrame:
@@ -176,24 +196,10 @@ def decide_captures(
     urls. The heads are returned too, with the reason `stored`. Besides `url`, `slice` and the arrival columns, only
     `fields` are kept; articles are shuffled as SHA-256 digests unless they are among those.
     """
-    compared = [
-        "url",
-        "unix_micros(capture_ts) AS time",
-        "size_bytes AS size",
-        "unhex(sha2(article_body, 256)) AS article",
-        "0 AS slice",
-    ]
-    rows = captures.selectExpr(*compared, *ARRIVAL, *fields)
+    compared = ["url", "unix_micros(capture_ts) AS time", "size_bytes AS size", f"{ARTICLE_DIGEST} AS article"]
+    captures = captures.selectExpr(*compared, *ARRIVAL, *fields)
     heads = heads.selectExpr(*compared, "version_no", *(name for name in fields if name in heads.columns))
-    if hot:
-        slices = hot.slices(rows.dropDuplicates(["url", *ARRIVAL]), list(ARRIVAL), keep)
-        rows = rows.where(~hot.is_hot).unionByName(slices)
-        heads = heads.unionByName(_slice_heads(slices, heads.where(hot.is_hot)), allowMissingColumns=True)
-    rows = rows.unionByName(heads, allowMissingColumns=True)
-    decided = rows.drop("version_no", *_COMPARED).withColumns({"version_no": F.lit(0).cast("long"), "reason": F.lit("")})
-    return (
-        rows.repartition("url", "slice")
-        .sortWithinPartitions("url", "slice", *ARRIVAL)
-        .mapInArrow(_decide_sorted, decided.schema)
-        .where("reason != 'copy' AND (reason != 'stored' OR slice = 0)")
-    )
+    if not hot:
+        return _decide_whole(captures, heads)
+    ordinary = _decide_whole(captures.where(~hot.is_hot), heads.where(~hot.is_hot))
+    return ordinary.unionByName(_decide_in_slices(captures, heads, hot, keep))

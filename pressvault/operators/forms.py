@@ -14,8 +14,8 @@ from pressvault.functions.scoring import length_norm
 from pressvault.functions.text import positioned_terms
 from pressvault.functions.times import time_on_day
 from pressvault.operators.frames import union_all
-from pressvault.operators.index import Analyzer, Index, one_of
-from pressvault.operators.skew import QueryTable
+from pressvault.operators.index import Analyzer, Index, one_of, with_url_terms
+from pressvault.operators.skew import QueryTable, spread
 from pressvault.schemas import SEARCH_FORM
 from pressvault.sources.tables import literal_table
 
@@ -77,6 +77,9 @@ class Forms(QueryTable):
     def may_lack_text(self) -> bool:
         return not self.listed or any(not (form["words"] or form["phrase"]) for form in self.listed)
 
+    def may_choose_sites(self) -> bool:
+        return self.listed is None or any(form["suffixes"] for form in self.listed)
+
     def suffix_lengths(self) -> str:
         """SQL for the lengths that a suffix of `term` needs to have to be chosen by a form."""
         if self.listed is None:
@@ -151,8 +154,16 @@ def _with_matched_suffixes(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("matched_suffixes", F.expr(matched))
 
 
+def _documents(index: Index, forms: Forms) -> DataFrame:
+    """Each document may turn into a hit of every form, so they are spread out first."""
+    documents = spread(index.documents, index.key)
+    if forms.may_choose_sites():
+        return with_url_terms(documents, index.analyzer)
+    return documents.withColumn("url_terms", F.expr("CAST(array() AS array<string>)"))
+
+
 def _candidates_by_text(index: Index, forms: Forms, scored: bool) -> DataFrame:
-    documents = _text_matches(index, forms, scored).join(index.documents, index.key)
+    documents = _text_matches(index, forms, scored).join(_documents(index, forms), index.key)
     return _with_matched_suffixes(forms.join(documents, forms.rows.select(*_FILTERS), ["form_id"], index.key))
 
 
@@ -170,7 +181,7 @@ def _candidates_by_shelf(index: Index, forms: Forms) -> DataFrame:
     period = _PERIOD.format(micros="unix_micros(date_published)")
     suffixes = f"flatten(transform(url_terms, term -> transform({forms.suffix_lengths()}, n -> right(term, n))))"
     shelves = f"array_union(array('*', concat('*', {period})), coalesce({suffixes}, array()))"
-    shelved = index.documents.selectExpr("*", f"explode({shelves}) AS shelf")
+    shelved = _documents(index, forms).selectExpr("*", f"explode({shelves}) AS shelf")
     return (
         _with_matched_suffixes(forms.join(shelved, sought, ["shelf"], index.key))
         # A document that several of a form's suffixes find counts for the first of them only.

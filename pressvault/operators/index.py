@@ -57,7 +57,9 @@ def with_body_text(records: DataFrame, analyzer: Analyzer = Analyzer()) -> DataF
 
 
 def with_url_terms(records: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """Documents keep the terms of their url, so that a choice of sites is a filter on them and needs no join."""
+    """Add the terms of the url, which make a choice of sites a plain filter. A written index has them already."""
+    if "url_terms" in records.columns:
+        return records
     return records.withColumn("url_terms", analyzer.distinct_terms("url", "url"))
 
 
@@ -86,7 +88,7 @@ def term_entries(analyzed: DataFrame, key: str = "url", wanted: TermFilter | Non
 
 
 class Index(ABC):
-    """Searchable documents: a row of stored fields and `url_terms` for each `key`, and their term entries."""
+    """Searchable documents: a row of stored fields for each `key`, and their term entries."""
 
     def __init__(self, documents: DataFrame, analyzer: Analyzer, key: str):
         self.documents, self.analyzer, self.key = documents, analyzer, key
@@ -127,7 +129,7 @@ class Index(ABC):
 
 
 class WrittenIndex(Index):
-    """An index in Parquet. Each file is sorted by field and term, so a look-up reads few pages of it."""
+    """An index in Parquet. Each file is sorted by term, so a look-up reads few pages of it."""
 
     def __init__(self, documents: DataFrame, terms: DataFrame, analyzer: Analyzer):
         super().__init__(documents, analyzer, "url")
@@ -146,10 +148,10 @@ class ScannedIndex(Index):
     """
 
     def __init__(self, records: DataFrame, analyzer: Analyzer = Analyzer(), key: str = "url"):
-        super().__init__(with_url_terms(records.drop("body", "body_text"), analyzer), analyzer, key)
+        super().__init__(records.drop("body", "body_text"), analyzer, key)
         self._records = records
 
     def entries(self, fields: Sequence[str] = TEXT_FIELDS, wanted: TermFilter | None = None) -> DataFrame:
         needs_text = "body" in fields and "body_text" not in self._records.columns
-        texts = with_body_text(self._records, self.analyzer) if needs_text else self._records
+        texts = with_body_text(self._records, self.analyzer) if needs_text else spread(self._records)
         return term_entries(analyze_fields(texts, self.analyzer, fields, self.key), self.key, wanted)

@@ -28,11 +28,21 @@ BROADCAST_ROWS_SETTING = "spark.pressvault.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 2000
 _BROADCAST_BYTES = 1 << 20
 
+_FULL_TASK_BYTES = 64 << 20
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly per-row work, unless they come from enough files already."""
+
+def _input_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows out to all cores ahead of costly per-row work, unless their input is large enough to fill them anyway.
+
+    Spark sizes tasks by bytes, and a megabyte of compressed pages takes seconds to parse.
+    """
     cores = parallelism(rows.sparkSession)
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, *by) if _input_bytes(rows) < cores * _FULL_TASK_BYTES else rows
 
 
 @dataclass(frozen=True)
@@ -72,8 +82,8 @@ class HotKeys:
         return keep(ranges.withColumn("slice", F.spark_partition_id() + 1))
 
     def split(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """All rows with their `slice`, which is 0 for keys that stay whole."""
-        whole = rows.withColumn("slice", F.lit(0))
+        """All rows with their `slice`, which is null for keys that stay whole."""
+        whole = rows.selectExpr("*", "int(NULL) AS slice")
         return whole.where(~self.is_hot).unionByName(self.slices(rows, order)) if self else whole
 
 
@@ -93,7 +103,7 @@ def carry_forward(
     if hot:
         sources = {source: source for source in columns.values()}
         last_set = [F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name) for name in sources]
-        tails = rows.where(hot.is_hot).groupBy(hot.key, "slice").agg(*last_set)
+        tails = rows.where("slice IS NOT NULL").groupBy(hot.key, "slice").agg(*last_set)
         handed_on = tails.withColumns(so_far(Window.partitionBy(hot.key).orderBy("slice"), -1, sources))
         rows = rows.unionByName(handed_on.withColumn("is_data", F.lit(False)), allowMissingColumns=True)
     in_slice = Window.partitionBy(hot.key, "slice").orderBy("is_data", *order)

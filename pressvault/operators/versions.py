@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.text import general_terms, term_positions
-from pressvault.operators.changes import ACCEPTED_REASONS, decide_captures
+from pressvault.operators.changes import ACCEPTED_REASONS, ARTICLE_DIGEST, decide_captures
 from pressvault.operators.responses import complete_captures
 from pressvault.operators.skew import HotKeys, carry_forward, look_up
 from pressvault.schemas import ARRIVAL, ARTICLE_FIELDS, RECORD, RECORD_FIELDS
@@ -115,16 +115,15 @@ def compare_with_stored(captures: DataFrame, heads: DataFrame) -> DataFrame:
     1 for any other.
     """
     captures = complete_captures(captures)
-    digest = "unhex(sha2(article_body, 256))"
-    distinct = captures.selectExpr("url", *ARRIVAL, "capture_ts", "size_bytes", f"{digest} AS article").distinct()
+    compared = captures.selectExpr("url", *ARRIVAL, "capture_ts", "size_bytes", f"{ARTICLE_DIGEST} AS article")
     stored = heads.selectExpr(
         "url",
         "version_no AS stored_version",
         "capture_ts AS stored_ts",
         "size_bytes AS stored_size",
-        f"{digest} AS stored_article",
+        f"{ARTICLE_DIGEST} AS stored_article",
     )
-    return look_up(distinct, stored, HotKeys.of(captures, "url"), list(ARRIVAL)).selectExpr(
+    return look_up(compared.distinct(), stored, HotKeys.of(captures, "url"), list(ARRIVAL)).selectExpr(
         *ARRIVAL,
         "url",
         "stored_version",

@@ -6,7 +6,8 @@ formatting tags that a block has closed.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
+from functools import cached_property
 from html import unescape
 from html.entities import html5
 
@@ -61,11 +62,13 @@ _TEXT_AND_TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&(\w++;|\w++(?!=))", re.ASCII)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
-_EXTRA_SPACE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
+_EXTRA_SPACE = re.compile("  +")
 
 
 def collapse_space(text: str) -> str:
     """Trim, and turn each run of ASCII white space into one space."""
+    for character in "\t\n\f\r":
+        text = text.replace(character, " ")
     return _EXTRA_SPACE.sub(" ", text).strip(" ")
 
 
@@ -103,7 +106,7 @@ class Page:
         self.elements: list[Element] = []
         self._pieces: list[str] = []
         self._open: list[Element] = []
-        self._open_count: Counter[str] = Counter()
+        self._open_count: dict[str, int] = defaultdict(int)
         self._body: Element | None = None
         self._push("html")
         self._push("head")
@@ -122,6 +125,12 @@ class Page:
                     self._pieces.append(_decode_text(raw_text))
         self._close_from(0)
 
+    @cached_property
+    def start_tags(self) -> list[str]:
+        """Each element's name and attributes in lower case, to sift elements by before any attribute is read."""
+        tags = [f"{element.tag} {element.markup}" for element in self.elements]
+        return [(f"{tag} {_decode_text(tag)}" if "&" in tag else tag).lower() for tag in tags]
+
     def text(self, element: Element | None = None) -> str:
         """The text of an element and its descendants, by default of the whole page."""
         element = element or self.elements[0]

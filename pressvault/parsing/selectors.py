@@ -11,17 +11,13 @@ _STEP = re.compile(rf"(?=\S)(\*|[A-Za-z][\w-]*)?((?:{_CONDITION.pattern})*)(?:\s
 
 
 class Step(NamedTuple):
-    """What one element on the way down must be like."""
+    """What one element on the way down must be like. `clue` is text that its start tag must contain."""
 
     tag: str | None
     ids: list[str]
     classes: list[str]
     attributes: list[tuple[str, str]]
-
-    def clue(self) -> str:
-        """Text in the lower-cased markup of any match without entities. Looking for it saves reading attributes."""
-        values = [*self.ids, *self.classes, *(value for _, value in self.attributes)]
-        return max(filter(str.isascii, values), key=len, default="").lower()
+    clue: str
 
     def matches(self, element: Element) -> bool:
         if self.tag not in (None, element.tag):
@@ -36,6 +32,16 @@ class Step(NamedTuple):
         return all(element.attribute("id") == wanted for wanted in self.ids)
 
 
+def _read_step(step: re.Match) -> Step:
+    conditions = _CONDITION.findall(step[2])
+    tag = None if step[1] in (None, "*") else step[1].lower()
+    ids = [element_id for element_id, _, _, _ in conditions if element_id]
+    classes = [class_name for _, class_name, _, _ in conditions if class_name]
+    attributes = [(name.lower(), value.strip("\"'").lower()) for _, _, name, value in conditions if name]
+    words = [tag or "", *ids, *classes, *(value for _, value in attributes)]
+    return Step(tag, ids, classes, attributes, clue=max(filter(str.isascii, words), key=len, default="").lower())
+
+
 def read_selector(selector: str) -> list[Step]:
     """Raises ValueError if the selector is empty or uses anything else."""
     steps, rest = [], selector.lstrip()
@@ -43,29 +49,21 @@ def read_selector(selector: str) -> list[Step]:
         step = _STEP.match(rest)
         if step is None:
             raise ValueError(f"unreadable selector {selector!r}")
-        conditions = _CONDITION.findall(step[2])
-        steps.append(
-            Step(
-                tag=None if step[1] in (None, "*") else step[1].lower(),
-                ids=[element_id for element_id, _, _, _ in conditions if element_id],
-                classes=[class_name for _, class_name, _, _ in conditions if class_name],
-                attributes=[(name.lower(), value.strip("\"'").lower()) for _, _, name, value in conditions if name],
-            )
-        )
+        steps.append(_read_step(step))
         rest = rest[step.end() :]
     return steps
 
 
-def _descendants(page: Page, ancestors: Iterable[Element]) -> Iterator[Element]:
+def _descendant_ranges(ancestors: Iterable[Element]) -> Iterator[range]:
     covered = 0
     for ancestor in ancestors:
-        yield from page.elements[max(covered, ancestor.index + 1) : ancestor.stop]
+        yield range(max(covered, ancestor.index + 1), ancestor.stop)
         covered = max(covered, ancestor.stop)
 
 
 def select(page: Page, steps: list[Step]) -> Iterator[Element]:
     """The matching elements, each once, in document order. Only as many are sought as are asked for."""
     *outer, step = steps
-    candidates = _descendants(page, select(page, outer)) if outer else page.elements
-    clue = step.clue()
-    return filter(step.matches, (found for found in candidates if clue in found.markup.lower() or "&" in found.markup))
+    clue, start_tags = step.clue, page.start_tags
+    ranges = _descendant_ranges(select(page, outer)) if outer else [range(len(start_tags))]
+    return filter(step.matches, (page.elements[n] for span in ranges for n in span if clue in start_tags[n]))

@@ -1,6 +1,7 @@
 """Building, updating, thinning and dropping a store's search indexes."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +9,7 @@ from pressvault.operators.boolean import Query, run_queries
 from pressvault.operators.index import Analyzer, ScannedIndex, with_url_terms
 from pressvault.scratch import temporary_tables
 from pressvault.session import concurrently
-from pressvault.sources.store import DEFAULT_INDEX, PageStore, index_settings, index_tables, with_bodies
+from pressvault.sources.store import DEFAULT_INDEX, VERSIONS, PageStore, index_settings, index_tables, with_bodies
 from pressvault.sources.table_set import Run
 
 
@@ -17,7 +18,7 @@ def in_term_order(entries: DataFrame) -> DataFrame:
 
     That takes no shuffle, no frequent word makes a task large, and urls compress to a small dictionary per file.
     """
-    return entries.sortWithinPartitions("field_name", "term")
+    return entries.sortWithinPartitions("term")
 
 
 def index_writes(
@@ -32,6 +33,23 @@ def index_writes(
     ]
 
 
+def index_updates(run: Run, store: PageStore, changed: DataFrame, bodies: DataFrame) -> list[Callable[[], DataFrame]]:
+    """The writes that bring every index up to date with the changed records, once the run has appended their versions.
+
+    A new comment count replaces only the document; a new version replaces the page's term entries as well.
+    """
+
+    def replace_documents(name: str, analyzer: Analyzer) -> DataFrame:
+        return run.upsert(index_tables(name).documents, with_url_terms(changed, analyzer))
+
+    def replace_entries(name: str, analyzer: Analyzer) -> DataFrame:
+        renewed = ScannedIndex(with_bodies(changed.where("versions_added > 0"), bodies), analyzer)
+        return run.upsert(index_tables(name).terms, in_term_order(renewed.entries()), keys_from=VERSIONS)
+
+    indexes = store.analyzers().items()
+    return [partial(write, *index) for index in indexes for write in (replace_entries, replace_documents)]
+
+
 def build_index(store: PageStore, name: str = DEFAULT_INDEX, analyzer: Analyzer = Analyzer()) -> None:
     """Index the newest version of every page, replacing an index of that name. Later ingests keep it current."""
     run = store.begin()

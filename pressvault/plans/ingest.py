@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressvault.functions.fields import charset_parameter, media_type
-from pressvault.operators.frames import union_all
-from pressvault.operators.index import Analyzer, ScannedIndex, with_url_terms
+from pressvault.operators.frames import aggregate, union_all
+from pressvault.operators.index import Analyzer
 from pressvault.operators.responses import (
     RESPONSE_MIME,
     check_responses,
@@ -21,11 +21,11 @@ from pressvault.operators.responses import (
 from pressvault.operators.scraping import Newspapers, scrape_declared_html, scrape_payloads
 from pressvault.operators.skew import spread
 from pressvault.operators.versions import Timeline, newest_versions
-from pressvault.plans.indexing import build_index, in_term_order, index_writes
+from pressvault.plans.indexing import build_index, index_updates, index_writes
 from pressvault.schemas import ARRIVAL, CAPTURE, RECORD_FIELDS
 from pressvault.scratch import Materializer, temporary_tables
 from pressvault.session import concurrently
-from pressvault.sources.archives import MAX_BLOCK_BYTES, list_archives, read_archives
+from pressvault.sources.archives import MAX_BLOCK_BYTES, Workload, list_archives, read_archives
 from pressvault.sources.store import (
     BODIES,
     COUNTS,
@@ -36,9 +36,8 @@ from pressvault.sources.store import (
     RUNS,
     VERSIONS,
     PageStore,
-    index_tables,
-    with_bodies,
 )
+from pressvault.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
@@ -70,50 +69,51 @@ def scrape_responses(records: DataFrame, options: IngestOptions = IngestOptions(
 
 
 class IngestRun:
-    """One ingest, step by step. The store shows none of it before `finish`, so it can be abandoned at any point."""
+    """One ingest: one of the `take` methods, then `finish`. Until then the store shows none of it."""
 
     def __init__(self, store: PageStore, keep: Materializer):
         self._store, self._keep, self._run = store, keep, store.begin()
-        self._files: DataFrame | None = None
-        self._last_writes: list[Callable[[], DataFrame]] = []
-        self._figures: list[DataFrame] = []
-
-    def scrape_new_files(self, files: DataFrame, options: IngestOptions = IngestOptions()) -> DataFrame:
-        """Note the listed files whose names the store has not seen, and return their `scrape_responses`."""
-        first_listed = files.groupBy("file_name").agg(F.expr("min(struct(batch_id, path, byte_count)) AS file"))
-        self._files = self._run.append(FILES, self._store.unseen_files(first_listed).select("file_name", "file.*"))
-        return self.scrape(read_archives(self._files, RESPONSE_MIME, options.strict, options.max_block_bytes), options)
-
-    def scrape(self, records: DataFrame, options: IngestOptions = IngestOptions()) -> DataFrame:
-        """`scrape_responses`, written out so that no later step or retry parses a page again."""
-        return self._keep(scrape_responses(records, options))
-
-    def write_pages(self, scraped: DataFrame) -> None:
-        """Write versions, bodies, counts, rejects and search documents. Payloads play no part in the decision."""
+        self._index_writes: list[Callable[[], DataFrame]] = []
+        self._figures = [literal_table(store.spark, RUNS.columns)]
+        self._urls = store.versions().select("url")
+
+    def take_files(self, files: DataFrame, options: IngestOptions = IngestOptions()) -> int:
+        """Store the pages in those listed archives whose names the store has not seen, and count these files."""
+        first_listed = aggregate(files.groupBy("file_name"), file="min(struct(batch_id, path, byte_count))")
+        # Reading what was just written makes sure that the files noted are exactly the files read.
+        noted = self._run.append(FILES, self._store.unseen_files(first_listed).select("file_name", "file.*"))
+        self._figures.append(noted.selectExpr("batch_id", "1 AS staged_files"))
+        workload = Workload.of(noted)
+        if workload.file_count:
+            limits = {"strict": options.strict, "max_block_bytes": options.max_block_bytes}
+            self.take_records(read_archives(noted, workload, mime=RESPONSE_MIME, **limits), options)
+        return workload.file_count
+
+    def take_records(self, records: DataFrame, options: IngestOptions = IngestOptions()) -> None:
+        """Store the pages in distinct archive records. They are scraped once, whatever is retried later."""
+        self.take_scraped(self._keep(scrape_responses(records, options)))
+
+    def take_scraped(self, scraped: DataFrame) -> None:
+        """Write the versions, bodies, counts and rejects of `scrape_responses`. The decision reads no payloads."""
         run, store = self._run, self._store
         captures = scraped.where("problem IS NULL")
         timeline = Timeline.of(captures, store.records(captures), [*RECORD_FIELDS, "body_sha256"], self._keep)
         timeline = timeline.settled(self._keep)
         changed = timeline.changed_records()
-        indexes = [(*index_tables(name), analyzer) for name, analyzer in store.analyzers().items()]
         versions, new_bodies, older_bodies, *_ = concurrently(
             store.spark,
             lambda: run.append(VERSIONS, timeline.new_versions()),
             lambda: self._write_bodies(captures, timeline),
-            lambda: self._older_bodies(changed) if indexes else None,
+            lambda: self._older_bodies(changed),
             lambda: run.upsert(COUNTS, timeline.saved_counts()),
             lambda: run.append(QUARANTINE, scraped.where("problem IS NOT NULL").dropDuplicates(list(ARRIVAL))),
-            *(partial(run.upsert, documents, with_url_terms(changed, analyzer)) for documents, _, analyzer in indexes),
         )
-        for _, terms, analyzer in indexes:
-            renewed = with_bodies(changed.where("versions_added > 0"), new_bodies.unionByName(older_bodies))
-            entries = in_term_order(ScannedIndex(renewed, analyzer).entries())
-            self._last_writes.append(partial(run.upsert, terms, entries, keys_from=VERSIONS))
-        self._figures = [
+        self._index_writes = index_updates(run, store, changed, new_bodies.unionByName(older_bodies))
+        self._urls = self._urls.union(versions.select("url"))
+        self._figures += [
             scraped.selectExpr("int(problem IS NULL) AS capture_count", "int(problem IS NOT NULL) AS rejects"),
             versions.selectExpr("int(reason = 'first') AS new_urls", "1 AS new_versions"),
             new_bodies.selectExpr("1 AS bodies_written"),
-            store.versions().select("url").union(versions.select("url")).distinct().selectExpr("1 AS urls_after"),
         ]
 
     def _write_bodies(self, captures: DataFrame, timeline: Timeline) -> DataFrame:
@@ -126,23 +126,22 @@ class IngestRun:
         return self._run.append(BODIES, bodies)
 
     def _older_bodies(self, changed: DataFrame) -> DataFrame:
-        """The stored bodies of pages whose new versions all came with an empty payload."""
-        if self._store.is_empty():
-            return self._store.bodies()
+        """The stored bodies that an index needs again, because a page's new versions all came with an empty payload."""
+        if self._store.is_empty() or not self._store.analyzers():
+            return literal_table(self._store.spark, BODIES.columns)
         without_new_body = changed.where("versions_added > 0 AND body_version <= version_no - versions_added")
         return self._store.bodies(self._keep(without_new_body.select("url", "body_version")))
 
-    def _log_files(self, batch_id: int | None) -> DataFrame:
-        totals = union_all([self._files.selectExpr("batch_id", "1 AS staged_files"), *self._figures]).selectExpr(
+    def _log(self, batch_id: int | None) -> DataFrame:
+        totals = union_all([*self._figures, self._urls.distinct().selectExpr("1 AS urls_after")]).selectExpr(
             f"{'max(batch_id)' if batch_id is None else batch_id} AS batch_id",
             *(f"coalesce(sum({name}), 0) AS {name}" for name in RUN_FIGURES),
         )
         return self._run.append(RUNS, totals)
 
-    def finish(self, batch_id: int | None = None) -> None:
-        """Replace the term entries of renewed pages, log the figures of a run on files, and make it all visible."""
-        log = [] if self._files is None else [partial(self._log_files, batch_id)]
-        concurrently(self._store.spark, *self._last_writes, *log)
+    def finish(self, logged: bool = False, batch_id: int | None = None) -> None:
+        """Update the indexes and make it all visible. If `logged`, the figures go into the store's `runs` table."""
+        concurrently(self._store.spark, *self._index_writes, *([partial(self._log, batch_id)] if logged else []))
         self._run.commit()
 
 
@@ -160,9 +159,8 @@ def ingest_files(
     The run is logged under `batch_id`, by default the files' highest. Without one, no new file means no run.
     """
     with ingest_run(store) as run:
-        if batch_id is not None or not store.unseen_files(files).isEmpty():
-            run.write_pages(run.scrape_new_files(files, options))
-            run.finish(batch_id)
+        if run.take_files(files, options) or batch_id is not None:
+            run.finish(logged=True, batch_id=batch_id)
 
 
 def ingest_folder(
@@ -184,7 +182,7 @@ def ingest_folder(
 def open_store(spark: SparkSession, root: str, analyzer: Analyzer = Analyzer()) -> PageStore:
     """Open a store, or start one with an empty default index."""
     store = PageStore(spark, root)
-    if store.is_empty() and not store.analyzers():
+    if store.is_new():
         build_index(store, DEFAULT_INDEX, analyzer)
     return store
 
@@ -192,7 +190,7 @@ def open_store(spark: SparkSession, root: str, analyzer: Analyzer = Analyzer())
 def ingest_records(store: PageStore, records: DataFrame, options: IngestOptions = IngestOptions()) -> None:
     """Ingest a table of archive records that are already cut out of their files. Repeated rows count once."""
     with ingest_run(store) as run:
-        run.write_pages(run.scrape(spread(distinct_records(http_responses(records))), options))
+        run.take_records(spread(distinct_records(http_responses(records))), options)
         run.finish()
 
 
@@ -206,14 +204,14 @@ def merge_captures(store: PageStore, captures: DataFrame) -> None:
         "binary(NULL) AS block",
     )
     with ingest_run(store) as run:
-        run.write_pages(scraped)
+        run.take_scraped(scraped)
         run.finish()
 
 
 def import_store(spark: SparkSession, root: str, history: DataFrame, analyzer: Analyzer | None = None) -> PageStore:
     """Start a store from a flat table of versions with `postings` and `body`. With an analyzer, it gets an index."""
     store = PageStore(spark, root)
-    if not store.is_empty() or store.analyzers():
+    if not store.is_new():
         raise ValueError(f"{store.root} already holds a store.")
     run, records = store.begin(), newest_versions(history)
     versions = history.selectExpr(

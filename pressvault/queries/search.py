@@ -6,11 +6,11 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressvault.functions.markup import Rule
+from pressvault.functions.markup import Rule, binary_format
 from pressvault.operators import inexact, results
 from pressvault.operators.boolean import Query, Range, Term, run_queries
 from pressvault.operators.forms import Forms, match_forms, single_form
-from pressvault.operators.index import Index, ScannedIndex
+from pressvault.operators.index import Analyzer, Index, ScannedIndex
 from pressvault.operators.scraping import extract_fields
 from pressvault.operators.skew import spread
 from pressvault.operators.vocabulary import label_hits
@@ -46,6 +46,13 @@ def search_word(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hits_by(_unstemmed_index(spark, data_dir), data_dir, "word").select("form_id", "url", "occurrences")
 
 
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `search_word` for the stored PDF and office documents, whose text an index leaves out by default."""
+    documents = current_records(spark, data_dir).where(binary_format("body").isNotNull())
+    index = ScannedIndex(documents, Analyzer(binary_documents=True))
+    return _hits_by(index, data_dir, "word").select("form_id", "url", "occurrences")
+
+
 def search_headline_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages whose headline has a form's phrase after German analysis, and how often."""
     return _hits_by(scanned_index(spark, data_dir), data_dir, "headline").select("form_id", "url", "match_count")

@@ -73,7 +73,7 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for crawl in crawls:
         if crawl == crawls[-1]:
             with ingest.ingest_run(store) as abandoned:
-                abandoned.write_pages(abandoned.scrape_new_files(list_archives(spark, crawl, plain_too=True)))
+                abandoned.take_files(list_archives(spark, crawl, plain_too=True))
         ingest.ingest_folder(spark, crawl, root)
     return _inventory(ingest.ingest_folder(spark, folder, root)).select(
         "url", "version_count", "newest_version", "body_count", "capture_ts", "postings", "indexed_version"
@@ -88,6 +88,14 @@ def merge_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.records().join(added, "url").select(*RECORD, "versions_added")
 
 
+def write_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest archive records into an empty store, and list the payloads that it keeps: those of non-empty versions."""
+    store = PageStore(spark, new_folder(spark, "store"))
+    ingest.ingest_records(store, read_table(spark, data_dir, "warc_records"))
+    described = ["url", "version_no", "content_type", "byte_count"]
+    return store.bodies().selectExpr(*described, "sha2(body, 256) AS body_sha256")
+
+
 def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a named index over the newest version of every stored page, and give its term entries."""
     store = imported_store(spark, data_dir, indexed=False)

@@ -10,8 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pressvault.sources.filesystem import exists, qualify, resolve
 
@@ -46,9 +45,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def measured(rows: DataFrame, aggregate: str, keep: Materializer = materialize) -> tuple[DataFrame, Any]:
-    """Compute rows once, and the value of a SQL aggregate over them in the same pass."""
-    observation = Observation()
-    return keep(rows.observe(observation, F.expr(f"{aggregate} AS value"))), observation.get["value"]
+    """Compute rows once, and return them with the value of a SQL aggregate over them."""
+    written = keep(rows)
+    return written, written.selectExpr(aggregate).first()[0]
 
 
 @contextmanager

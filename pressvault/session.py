@@ -1,7 +1,8 @@
 """The Spark session, and running several of its jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,10 +20,10 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the recommended settings, overridden by `settings`."""
+def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session with the recommended settings, except for `overrides`."""
     builder = SparkSession.builder.appName("pressvault")
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -30,12 +31,28 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 
     All of them end before the first failure is raised, so none is still writing when the caller cleans up.
     """
-    inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inherit_job_group(action)) for action in actions]
+        # Each thread needs its own copy of the job group and other local properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -3,9 +3,8 @@
 A folder holds each crawl in a subfolder `batch_id=<n>`. A file's name identifies it across all crawls.
 """
 
-import math
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pressvault.parsing.warc import DamagedRecord, read_records
 from pressvault.session import parallelism
-from pressvault.sources.files import list_files, write_files
+from pressvault.sources.files import list_files, run_for_effect, write_files
 from pressvault.sources.filesystem import create_folder, open_file, qualify
 
 PACKED_SUFFIX = ".warc.gz"
@@ -24,6 +23,7 @@ PLAIN_SUFFIX = ".warc"
 MAX_BLOCK_BYTES = 2_147_482_623
 
 _TASK_BYTES = 128 << 20
+_SMALL_FILE_BYTES = 256 << 10
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
 
@@ -72,30 +72,10 @@ def unpack_archive_table(archive_files: DataFrame, folder: str) -> str:
     files = archive_files.selectExpr(
         "concat('batch_id=', batch_id, '/', file_name) AS file_name", "file_bytes AS content"
     )
-    write_files(files, folder).count()
+    run_for_effect(write_files(files, folder))
     return folder
 
 
-class Workload(NamedTuple):
-    """The sizes of a set of archive files."""
-
-    file_count: int
-    total_bytes: int
-    largest_bytes: int
-
-    @classmethod
-    def of(cls, files: DataFrame) -> "Workload":
-        sizes = files.selectExpr("count(*)", "coalesce(sum(byte_count), 0)", "coalesce(max(byte_count), 0)")
-        return cls(*sizes.first())
-
-    def tasks(self, cores: int) -> int:
-        return max(1, min(self.file_count, max(cores, math.ceil(self.total_bytes / _TASK_BYTES))))
-
-    def is_lopsided(self, cores: int) -> bool:
-        """Whether one file would keep its task busy long after the others are done."""
-        return self.largest_bytes > max(2 * self.total_bytes / cores, 1 << 20)
-
-
 def _file_rows(file: dict, strict: bool, max_block_bytes: int) -> Iterator[dict]:
     place = {"batch_id": file["batch_id"], "source_file": file["file_name"], "record_index": 0}
     with open_file(file["path"]) as stream:
@@ -147,17 +127,29 @@ def scan_archives(
     return files.select("path", "file_name", "batch_id").mapInArrow(scan, RECORD_SCHEMA)
 
 
-def read_archives(
-    files: DataFrame, mime: str | None = None, strict: bool = False, max_block_bytes: int = MAX_BLOCK_BYTES
-) -> DataFrame:
+class Workload(NamedTuple):
+    """The sizes of a set of archive files, which say how to divide the work on them."""
+
+    file_count: int
+    total_bytes: int
+    largest_bytes: int
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "Workload":
+        sizes = files.selectExpr("count(*)", "coalesce(sum(byte_count), 0)", "coalesce(max(byte_count), 0)")
+        return cls(*sizes.first())
+
+
+def read_archives(files: DataFrame, workload: Workload | None = None, **scan_options: Any) -> DataFrame:
     """Like `scan_archives`, but first deals a listing out over the cluster.
 
     A gzip file cannot be split. If one dwarfs the rest, its task only cuts it into records and the whole cluster
     shares the far costlier work on them.
     """
     cores = parallelism(files.sparkSession)
-    workload = Workload.of(files)
-    records = scan_archives(files.repartition(workload.tasks(cores)), mime, strict, max_block_bytes)
-    if workload.is_lopsided(cores):
-        return records.repartition(max(cores, workload.total_bytes // _TASK_BYTES), "source_file", "record_index")
+    file_count, total_bytes, largest_bytes = workload or Workload.of(files)
+    tasks = max(cores, total_bytes // _TASK_BYTES)
+    records = scan_archives(files.repartition(min(tasks, max(file_count, 1))), **scan_options)
+    if largest_bytes > max(2 * total_bytes / cores, _SMALL_FILE_BYTES):
+        return records.repartition(tasks, "source_file", "record_index")
     return records

@@ -74,8 +74,13 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(write, described.schema)
 
 
-def _for_each_file(files: DataFrame, folder: str, action: Callable[[str, str], None]) -> int:
-    """Call `action(path, place in folder)` for every listed file and count the files."""
+def run_for_effect(rows: DataFrame) -> None:
+    """Compute rows for what their tasks do, and discard them."""
+    rows.write.save(format="noop", mode="append")
+
+
+def _for_each_file(files: DataFrame, folder: str, action: Callable[[str, str], None]) -> None:
+    """Call `action(path, place in folder)` for every listed file."""
     spark = files.sparkSession
     folder = qualify(spark, folder)
 
@@ -86,7 +91,7 @@ def _for_each_file(files: DataFrame, folder: str, action: Callable[[str, str], N
             yield batch
 
     work = files.select("path", "name").repartition(parallelism(spark))
-    return work.mapInArrow(apply, work.schema).count()
+    run_for_effect(work.mapInArrow(apply, work.schema))
 
 
 def _copy(source: str, target: str) -> None:
@@ -100,9 +105,9 @@ def _move_if_present(source: str, target: str) -> None:
         move(source, target)
 
 
-def copy_files(files: DataFrame, folder: str) -> int:
-    """Copy the files of a listing into a folder, keeping their relative names. Returns how many there were."""
-    return _for_each_file(files, folder, _copy)
+def copy_files(files: DataFrame, folder: str) -> None:
+    """Copy the files of a listing into a folder, keeping their relative names."""
+    _for_each_file(files, folder, _copy)
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:

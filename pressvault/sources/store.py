@@ -1,7 +1,7 @@
 """The page store: every version of every page, their payloads, comment counts and search indexes."""
 
 import re
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -42,12 +42,17 @@ _TERM_ENTRY = {
 _MAX_NAMED_FILES = 10_000
 
 
-def index_tables(name: str) -> tuple[Table, Table]:
+class IndexTables(NamedTuple):
+    documents: Table
+    terms: Table
+
+
+def index_tables(name: str) -> IndexTables:
     """The documents and the term entries of a named index."""
     if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
         raise ValueError(f"An index name consists of letters, digits, '_' and '-', unlike {name!r}.")
     documents = Table(f"index.{name}.documents", {**RECORD, "url_terms": "array<string>"})
-    return documents, Table(f"index.{name}.terms", _TERM_ENTRY)
+    return IndexTables(documents, Table(f"index.{name}.terms", _TERM_ENTRY))
 
 
 def index_settings(analyzer: Analyzer) -> dict[str, Any]:

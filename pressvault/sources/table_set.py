@@ -49,6 +49,10 @@ class TableSet:
             with open_file(f"{self.root}/_commits/{max(commits)}") as newest:
                 self.state = json.loads(newest.read())
 
+    def is_new(self) -> bool:
+        """Whether no run has ever finished here."""
+        return self.state["run"] == 0
+
     @property
     def properties(self) -> dict[str, Any]:
         return self.state["properties"]

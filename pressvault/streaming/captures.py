@@ -9,7 +9,6 @@ from pressvault.functions.times import utc_hour
 from pressvault.operators.forms import Forms, match_forms
 from pressvault.operators.frames import aggregate
 from pressvault.operators.index import Analyzer, ScannedIndex
-from pressvault.operators.skew import spread
 from pressvault.operators.versions import Timeline
 from pressvault.schemas import ARRIVAL
 from pressvault.scratch import temporary_tables
@@ -109,7 +108,7 @@ def start_search_alerts(
         alike = batch.groupBy("url", "headline", "date_published", F.col("article_body").alias("body_text"))
         firsts = alike.agg(F.min(F.struct(*ARRIVAL, "capture_ts")).alias("capture"))
         with temporary_tables(tables.spark) as keep:
-            hits = match_forms(ScannedIndex(keep(spread(firsts)), analyzer, key="capture"), saved_searches)
+            hits = match_forms(ScannedIndex(keep(firsts), analyzer, key="capture"), saved_searches)
             first_hits = aggregate(hits.groupBy(*ALERTS.key), first="min(capture)", headline="min_by(headline, capture)")
             alerts = first_hits.join(tables.read(ALERTS), list(ALERTS.key), "left_anti")
             run.append(ALERTS, alerts.select(*ALERTS.key, "first.*", "headline"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pressvault.schemas import CAPTURE, ddl
+from pressvault.session import parallelism, settings
 from pressvault.sources.archives import PACKED_SUFFIX, describe_path
 from pressvault.sources.table_set import Run, TableSet
 
@@ -31,10 +32,12 @@ def capture_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(ddl(CAPTURE)).options(**_FILE_OPTIONS).parquet(folder)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Look for new input at an interval such as `10 minutes`, or without one take what is there and stop."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    # A stream keeps the settings that it starts with. By default it would look up each new file in a task of its own.
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def start_on_tables(
@@ -50,4 +53,4 @@ def start_on_tables(
             applied[name] = number
             run.commit()
 
-    return start(stream.writeStream.foreachBatch(apply_once), f"{tables.root}/_streams/{name}", every)
+    return start(tables.spark, stream.writeStream.foreachBatch(apply_once), f"{tables.root}/_streams/{name}", every)
