@@ -18,8 +18,8 @@ from pressvault.plans.monthly import run_monthly
 from pressvault.schemas import INPUT_TABLES, RECORD_FIELDS, SEARCH_FORM, ddl
 from pressvault.session import get_session
 from pressvault.sources.archives import MAX_BLOCK_BYTES
-from pressvault.sources.store import DEFAULT_INDEX, RUNS, PageStore
 from pressvault.sources.tables import literal_table
+from pressvault.store.pages import DEFAULT_INDEX, RUNS, PageStore
 from pressvault.streaming.archives import start_ingest_stream
 
 
@@ -83,7 +83,7 @@ def _drop_index(store: PageStore, args: Namespace) -> None:
 def _unindex(store: PageStore, args: Namespace) -> None:
     """Take pages out of an index while they stay stored."""
     query = Query() if args.all else Query(should=[Term(*term) for term in args.term])
-    indexing.delete_by_query(store, query, args.index, args.rewrite)
+    records.delete_by_query(store, query, args.index, args.rewrite)
 
 
 def _search(store: PageStore, args: Namespace) -> None:

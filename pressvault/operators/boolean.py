@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.scoring import idf, length_norm
-from pressvault.operators.frames import union_all
+from pressvault.operators.frames import aggregate
 from pressvault.operators.index import Index, one_of
 from pressvault.sources.tables import literal_table
 
@@ -93,6 +93,17 @@ def _clause_rows(index: Index, queries: Mapping[str, Query]) -> list[tuple[Claus
     return rows
 
 
+def _weighted(clauses: DataFrame, frequencies: DataFrame, document_count: int) -> DataFrame:
+    """Add each clause's `weight` within its query. A term that no document has still counts towards the query."""
+    fallback = F.when(F.isnull("term"), 1.0).otherwise(idf("0", document_count))
+    query_length = "sqrt(sum(if(role = 'must_not', 0, power(idf * boost, 2))) OVER (PARTITION BY search_name))"
+    return (
+        clauses.join(frequencies, ["field_name", "term"], "left")
+        .withColumn("idf", F.coalesce("idf", fallback))
+        .withColumn("weight", F.expr(f"try_divide(idf * idf * boost / scoring_count, {query_length})"))
+    )
+
+
 def run_queries(index: Index, queries: Mapping[str, Query], scored: bool = False) -> DataFrame:
     """Run named queries in one pass: `search_name`, the document's key, `clauses_matched` and perhaps a `score`.
 
@@ -101,37 +112,22 @@ def run_queries(index: Index, queries: Mapping[str, Query], scored: bool = False
     if not queries:
         raise ValueError("There is no query to run.")
     rows = _clause_rows(index, queries)
+    # This has one row for each clause that the caller wrote, and so may be broadcast.
     clauses = literal_table(index.spark, _CLAUSES, (row for _, row in rows))
     terms = [row for clause, row in rows if isinstance(clause, Term)]
-    ranges = [F.when(clause.is_met(), row["clause_no"]) for clause, row in rows if isinstance(clause, Range)]
-
-    weighted, evidence = clauses.withColumn("idf", F.lit(1.0)), []
-    if terms:
-        entries = index.entries(sorted({row["field_name"] for row in terms}), one_of({row["term"] for row in terms}))
-        if scored:
-            entries, frequencies = index.with_frequencies(entries)
-            unseen = F.when(F.isnull("term"), 1.0).otherwise(idf("0", index.size))
-            weighted = clauses.join(frequencies, ["field_name", "term"], "left")
-            weighted = weighted.withColumn("idf", F.coalesce("idf", unseen))
-        strength = (F.sqrt("tf") * length_norm("field_length")).alias("strength")
-        met = entries.join(F.broadcast(clauses), ["field_name", "term"])
-        evidence.append(met.select(index.key, "clause_no", strength))
-    if ranges:
-        met = F.explode(F.array(*ranges)).alias("clause_no")
-        evidence.append(index.documents.select(index.key, met, F.lit(1.0).alias("strength")))
-
-    weights = "sum(if(role = 'must_not', 0, power(idf * boost, 2))) OVER (PARTITION BY search_name)"
-    weighted = weighted.withColumn("weight", F.expr(f"try_divide(idf * idf * boost / scoring_count, sqrt({weights}))"))
-    # Both broadcasts hold one row for each clause that the caller wrote.
-    return (
-        union_all(evidence)
-        .join(F.broadcast(weighted), "clause_no")
-        .groupBy("search_name", index.key)
-        .agg(
-            F.expr("count_if(role = 'must') = max(must_count) AND count_if(role = 'must_not') = 0 AS is_hit"),
-            F.expr("int(count(*)) AS clauses_matched"),
-            F.expr("sum(strength * weight) * count(*) AS score"),
-        )
-        .where("is_hit")
-        .select("search_name", index.key, "clauses_matched", *(["score"] if scored else []))
+    entries = index.entries(sorted({row["field_name"] for row in terms}), one_of({row["term"] for row in terms}))
+    described = clauses
+    if scored:
+        entries, frequencies = index.with_frequencies(entries)
+        described = _weighted(clauses, frequencies, index.size)
+    fit = (F.sqrt("tf") * length_norm("field_length")).alias("fit")
+    met = entries.join(F.broadcast(clauses), ["field_name", "term"]).select(index.key, "clause_no", fit)
+    if ranges := [F.when(clause.is_met(), row["clause_no"]) for clause, row in rows if isinstance(clause, Range)]:
+        met = met.union(index.documents.select(index.key, F.explode(F.array(*ranges)), F.lit(1.0)))
+    documents = aggregate(
+        met.join(F.broadcast(described), "clause_no").groupBy("search_name", index.key),
+        is_hit="count_if(role = 'must') = max(must_count) AND count_if(role = 'must_not') = 0",
+        clauses_matched="int(count(*))",
+        **({"score": "sum(fit * weight) * count(*)"} if scored else {}),
     )
+    return documents.where("is_hit").drop("is_hit")

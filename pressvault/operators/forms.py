@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from pressvault.functions.fields import or_empty
 from pressvault.functions.scoring import length_norm
-from pressvault.functions.text import positioned_terms
+from pressvault.functions.text import MAX_TOKEN_LENGTH, positioned_terms
 from pressvault.functions.times import time_on_day
-from pressvault.operators.frames import union_all
+from pressvault.operators.frames import aggregate, union_all
 from pressvault.operators.index import Analyzer, Index, one_of, with_url_terms
 from pressvault.operators.skew import QueryTable, spread
 from pressvault.schemas import SEARCH_FORM
@@ -21,6 +21,7 @@ from pressvault.sources.tables import literal_table
 
 _HAS_TEXT = "array_size(words) + array_size(phrase) > 0"
 _FOREVER = 2**63 - 1
+_LONGER_THAN_ANY_TERM = 4 * MAX_TOKEN_LENGTH
 _FILTERS = ["form_id", "sort_by", "first_hit", "suffixes", "is_dated", "from_micros", "to_micros"]
 
 # Documents are shelved by publication period: years of 365 days since 1970, with all outliers in the outer two.
@@ -77,15 +78,12 @@ class Forms(QueryTable):
     def may_lack_text(self) -> bool:
         return not self.listed or any(not (form["words"] or form["phrase"]) for form in self.listed)
 
-    def may_choose_sites(self) -> bool:
-        return self.listed is None or any(form["suffixes"] for form in self.listed)
-
-    def suffix_lengths(self) -> str:
-        """SQL for the lengths that a suffix of `term` needs to have to be chosen by a form."""
-        if self.listed is None:
-            return "sequence(1, length(term))"
-        lengths = sorted({len(suffix) for form in self.listed for suffix in form["suffixes"]})
-        return f"CAST(array({', '.join(map(str, lengths))}) AS array<int>)"
+    def suffix_lengths(self) -> list[int]:
+        """The lengths of the sites' suffixes. Those longer than any term count as one, which bounds their number."""
+        if self.listed is not None:
+            return sorted({len(suffix) for form in self.listed for suffix in form["suffixes"]})
+        lengths = f"explode(transform(suffixes, suffix -> least(length(suffix), {_LONGER_THAN_ANY_TERM})))"
+        return sorted(length for (length,) in self.rows.selectExpr(lengths).distinct().collect())
 
     def last_first_hit(self) -> int:
         if self.listed is None:
@@ -100,9 +98,9 @@ def single_form(index: Index, **values: Any) -> Forms:
     return Forms(literal_table(index.spark, SEARCH_FORM, [{"form_id": 1, **values}]), index.analyzer)
 
 
-def _text_matches(index: Index, forms: Forms, scored: bool) -> DataFrame:
-    """The documents that have all words and the phrase of a form, from the entries of just those terms."""
-    clauses = forms.rows.selectExpr(
+def _clauses(forms: Forms) -> DataFrame:
+    """One row for each word of each form, and one for each term of its phrase, which alone has a `pos`."""
+    return forms.rows.selectExpr(
         "form_id",
         "array_size(words) + array_size(phrase) AS clause_count",
         """inline(concat(
@@ -110,39 +108,45 @@ def _text_matches(index: Index, forms: Forms, scored: bool) -> DataFrame:
             transform(phrase, token -> struct('headline' AS field_name, token.term AS term, token.pos AS pos))
         ))""",
     )
+
+
+def _sought_entries(index: Index, forms: Forms) -> DataFrame:
     sought = forms.sought_terms()
-    if sought is None:
-        terms = clauses.select("field_name", "term").distinct()
-        entries = forms.join(index.entries(["body", "headline"]), terms, ["field_name", "term"], index.key)
-    else:
-        entries = index.entries(list(sought), one_of(set().union(*sought.values())))
-    aggregates = [
-        "count(*) = max(clause_count) AS has_all",
-        "sum(tf) FILTER (WHERE pos IS NULL) AS occurrences",
-        "collect_list(nvl2(pos, transform(positions, found -> found - pos), NULL)) AS phrase_starts",
-    ]
+    if sought is not None:
+        return index.entries(list(sought), one_of(set().union(*sought.values())))
+    terms = _clauses(forms).select("field_name", "term").distinct()
+    return forms.join(index.entries(["body", "headline"]), terms, ["field_name", "term"], index.key)
+
+
+def _text_matches(index: Index, forms: Forms, scored: bool) -> DataFrame:
+    """The documents that have all words and the phrase of a form, from the entries of just those terms."""
+    clauses, entries = _clauses(forms), _sought_entries(index, forms)
+    aggregates = {
+        "has_all": "count(*) = max(clause_count)",
+        "occurrences": "sum(tf) FILTER (WHERE pos IS NULL)",
+        "phrase_starts": "collect_list(nvl2(pos, transform(positions, found -> found - pos), NULL))",
+    }
     results = ["form_id", index.key, "occurrences", "match_count"]
     if scored:
         entries, frequencies = index.with_frequencies(entries)
         entries = entries.withColumn("norm", length_norm("field_length"))
         clauses = clauses.join(frequencies, ["field_name", "term"])
-        aggregates += [
-            "sum(nvl2(pos, 0, sqrt(tf) * idf * idf * norm)) AS word_score",
-            "sum(nvl2(pos, 0, idf * idf)) AS word_weights",
-            "power(sum(nvl2(pos, idf, 0)), 2) AS phrase_weight",
-            "max(nvl2(pos, norm, 0)) AS phrase_norm",
-        ]
+        aggregates |= {
+            "word_score": "sum(nvl2(pos, 0, sqrt(tf) * idf * idf * norm))",
+            "word_weights": "sum(nvl2(pos, 0, idf * idf))",
+            "phrase_weight": "power(sum(nvl2(pos, idf, 0)), 2)",
+            "phrase_norm": "max(nvl2(pos, norm, 0))",
+        }
         results += [
             "word_score + sqrt(coalesce(match_count, 0)) * phrase_weight * phrase_norm AS text_score",
             "word_weights + phrase_weight AS text_weights",
         ]
     # The phrase starts wherever all of its terms, each moved back by its own place in the phrase, agree.
     match_count = "array_size(aggregate(phrase_starts, get(phrase_starts, 0), (a, b) -> array_intersect(a, b)))"
+    # One shuffle by document serves both the grouping and the later join to the documents.
+    met = forms.join(entries, clauses, ["field_name", "term"], index.key).repartition(index.key)
     return (
-        forms.join(entries, clauses, ["field_name", "term"], index.key)
-        .repartition(index.key)
-        .groupBy(index.key, "form_id")
-        .agg(*map(F.expr, aggregates))
+        aggregate(met.groupBy(index.key, "form_id"), **aggregates)
         .withColumn("match_count", F.expr(match_count))
         .where("has_all AND match_count IS DISTINCT FROM 0")
         .selectExpr(*results)
@@ -156,8 +160,8 @@ def _with_matched_suffixes(candidates: DataFrame) -> DataFrame:
 
 def _documents(index: Index, forms: Forms) -> DataFrame:
     """Each document may turn into a hit of every form, so they are spread out first."""
-    documents = spread(index.documents, index.key)
-    if forms.may_choose_sites():
+    documents = spread(index.documents)
+    if forms.suffix_lengths():
         return with_url_terms(documents, index.analyzer)
     return documents.withColumn("url_terms", F.expr("CAST(array() AS array<string>)"))
 
@@ -179,7 +183,8 @@ def _candidates_by_shelf(index: Index, forms: Forms) -> DataFrame:
         END) AS shelf""",
     )
     period = _PERIOD.format(micros="unix_micros(date_published)")
-    suffixes = f"flatten(transform(url_terms, term -> transform({forms.suffix_lengths()}, n -> right(term, n))))"
+    lengths = f"CAST(array({', '.join(map(str, forms.suffix_lengths()))}) AS array<int>)"
+    suffixes = f"flatten(transform(url_terms, term -> transform({lengths}, n -> right(term, n))))"
     shelves = f"array_union(array('*', concat('*', {period})), coalesce({suffixes}, array()))"
     shelved = _documents(index, forms).selectExpr("*", f"explode({shelves}) AS shelf")
     return (
@@ -209,7 +214,8 @@ def match_forms(index: Index, forms: Forms, scored: bool = False) -> DataFrame:
         .where("NOT is_dated OR unix_micros(date_published) BETWEEN from_micros AND to_micros")
         .where("array_size(suffixes) = 0 OR sites_matched > 0")
     )
-    columns = ["form_id", "sort_by", "first_hit", *index.documents.columns, "occurrences", "match_count", "sites_matched"]
+    columns = ["form_id", "sort_by", "first_hit", *index.documents.columns]
+    columns += ["occurrences", "match_count", "sites_matched"]
     if scored:
         total = "text_score + sites_matched * sites_matched / greatest(array_size(suffixes), 1) + int(is_dated)"
         weights = "text_weights + array_size(suffixes) + int(is_dated)"

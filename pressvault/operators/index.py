@@ -13,6 +13,7 @@ from pressvault.functions import markup, text
 from pressvault.functions.fields import ColumnOrName
 from pressvault.functions.scoring import idf
 from pressvault.functions.text import TermFilter
+from pressvault.operators.frames import aggregate
 from pressvault.operators.skew import spread
 from pressvault.scratch import materialize
 from pressvault.session import concurrently
@@ -65,9 +66,9 @@ def with_url_terms(records: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 def analyze_fields(texts: DataFrame, analyzer: Analyzer, fields: Sequence[str], key: str = "url") -> DataFrame:
     """One row per document and non-null field: `key`, `field_name` and the array of `terms`."""
-    values = ", ".join(f"'{name}', {'body_text' if name == 'body' else name}" for name in fields)
+    pairs = ", ".join(f"'{name}', {'body_text' if name == 'body' else name}" for name in fields)
     analyzed = (
-        texts.selectExpr(key, f"explode(map({values})) AS (field_name, value)")
+        texts.selectExpr(key, f"explode(CAST(map({pairs}) AS map<string, string>)) AS (field_name, value)")
         .where("value IS NOT NULL")
         .select(key, "field_name", text.general_terms("value").alias("terms"))
     )
@@ -120,12 +121,9 @@ class Index(ABC):
 
     def vocabulary(self) -> DataFrame:
         """Every field and term with the frequencies that ranking uses."""
-        return (
-            self.entries()
-            .groupBy("field_name", "term")
-            .agg(F.expr("count(*) AS doc_count"), F.expr("sum(tf) AS total_count"), F.expr("max(tf) AS max_tf"))
-            .withColumn("idf", idf("doc_count", self.size))
-        )
+        terms = self.entries().groupBy("field_name", "term")
+        counts = aggregate(terms, doc_count="count(*)", total_count="sum(tf)", max_tf="max(tf)")
+        return counts.withColumn("idf", idf("doc_count", self.size))
 
 
 class WrittenIndex(Index):

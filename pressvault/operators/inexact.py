@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.text import TermFilter, general_terms, positioned_terms, without_gaps
+from pressvault.operators.frames import aggregate
 from pressvault.operators.index import Index, one_of
 from pressvault.operators.skew import QueryTable
 from pressvault.sources.tables import literal_table
@@ -30,11 +31,9 @@ def _fits(pattern: str) -> TermFilter:
 
 def wildcard_matches(index: Index, patterns: Sequence[str], field_name: str = "body") -> DataFrame:
     """Per pattern and document, the `terms` that it covers. `*` is any characters and `?` is one."""
-    return (
-        _entries_by_label(index, field_name, {pattern: _fits(pattern) for pattern in patterns}, "pattern")
-        .groupBy("pattern", index.key)
-        .agg(F.expr("sort_array(collect_list(term)) AS terms"), F.expr("sum(tf) AS occurrences"))
-    )
+    entries = _entries_by_label(index, field_name, {pattern: _fits(pattern) for pattern in patterns}, "pattern")
+    by_document = entries.groupBy("pattern", index.key)
+    return aggregate(by_document, terms="sort_array(collect_list(term))", occurrences="sum(tf)")
 
 
 def _is_near(word: str, edits: int) -> TermFilter:
@@ -48,11 +47,12 @@ def _is_near(word: str, edits: int) -> TermFilter:
 def fuzzy_matches(index: Index, max_edits: Mapping[str, int], field_name: str = "body") -> DataFrame:
     """Per word and document, the `best_term` within the word's Levenshtein distance and the occurrences of all."""
     filters = {word: _is_near(word.lower(), edits) for word, edits in max_edits.items()}
-    return (
-        _entries_by_label(index, field_name, filters, "word")
-        .groupBy("word", index.key)
-        .agg(F.expr("min(struct(levenshtein(term, lower(word)) AS edits, term)) AS best"), F.expr("sum(tf) AS total"))
-        .selectExpr("word", index.key, "best.term AS best_term", "best.edits AS edits", "total AS occurrences")
+    entries = _entries_by_label(index, field_name, filters, "word")
+    return aggregate(
+        entries.withColumn("distance", F.levenshtein("term", F.lower("word"))).groupBy("word", index.key),
+        best_term="min_by(term, struct(distance, term))",
+        edits="min(distance)",
+        occurrences="sum(tf)",
     )
 
 
@@ -72,23 +72,19 @@ def proximity_matches(index: Index, phrases: Sequence[str], max_gap: int, field_
     pairs_by_gap = f"""transform(sequence(0, {max_gap:d}), gap ->
         array_size(array_intersect(transform(firsts, pos -> pos + gap + 1), seconds)))"""
     # The broadcast holds two rows for each phrase that the caller wrote.
-    return (
-        index.entries([field_name], one_of({word["term"] for word in words}))
-        .join(F.broadcast(sought), "term")
-        .groupBy("phrase", index.key)
-        .agg(
-            F.expr("max(positions) FILTER (WHERE is_first) AS firsts"),
-            F.expr("max(positions) FILTER (WHERE NOT is_first) AS seconds"),
-        )
-        .withColumn("pairs", F.expr(pairs_by_gap))
-        .selectExpr(
-            "phrase",
-            index.key,
-            "aggregate(pairs, 0L, (total, n) -> total + n) AS pair_count",
-            "int(array_position(transform(pairs, n -> n > 0), true) - 1) AS min_gap",
-        )
-        .where("pair_count > 0")
+    entries = index.entries([field_name], one_of({word["term"] for word in words})).join(F.broadcast(sought), "term")
+    both_words = aggregate(
+        entries.groupBy("phrase", index.key),
+        firsts="max(positions) FILTER (WHERE is_first)",
+        seconds="max(positions) FILTER (WHERE NOT is_first)",
+    )
+    counted = both_words.withColumn("pairs", F.expr(pairs_by_gap)).selectExpr(
+        "phrase",
+        index.key,
+        "aggregate(pairs, 0L, (total, n) -> total + n) AS pair_count",
+        "int(array_position(transform(pairs, n -> n > 0), true) - 1) AS min_gap",
     )
+    return counted.where("pair_count > 0")
 
 
 def synonym_alternatives(forms: DataFrame, groups: DataFrame) -> DataFrame:
@@ -116,12 +112,11 @@ def synonym_matches(index: Index, forms: DataFrame, groups: DataFrame) -> DataFr
     alternatives = synonym_alternatives(forms, groups)
     sought = QueryTable(alternatives.selectExpr("form_id", "term_count", "term AS original", "alternative AS term"))
     wanted = None if sought.listed is None else one_of({row["term"] for row in sought.listed})
+    met = sought.join(index.entries(["body"], wanted), sought.rows, ["term"], index.key)
+    by_document = met.groupBy("form_id", index.key, "term_count")
     return (
-        sought.join(index.entries(["body"], wanted), sought.rows, ["term"], index.key)
-        .groupBy("form_id", index.key, "term_count")
-        .agg(F.expr("collect_set(original) AS originals"), F.expr("sort_array(collect_set(term)) AS found_terms"))
+        aggregate(by_document, originals="collect_set(original)", found_terms="sort_array(collect_set(term))")
         .where("array_size(originals) = term_count")
-        .selectExpr(
-            "form_id", index.key, "found_terms", "array_size(array_except(originals, found_terms)) > 0 AS needs_synonyms"
-        )
+        .withColumn("needs_synonyms", F.array_size(F.array_except("originals", "found_terms")) > 0)
+        .select("form_id", index.key, "found_terms", "needs_synonyms")
     )

@@ -3,13 +3,13 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, IndexToString, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.fields import first_crumb, or_empty
-from pressvault.functions.text import without_gaps
+from pressvault.functions.text import GAP, without_gaps
 from pressvault.operators.frames import aggregate, union_all
 from pressvault.operators.index import Analyzer
 from pressvault.operators.ranking import top_rows
@@ -18,8 +18,9 @@ from pressvault.operators.versions import Timeline, newest_versions
 from pressvault.scratch import materialize, measured
 from pressvault.sources.tables import collect_settings, crawl_ids
 
-# Every task holds a copy of a model, so its vocabulary is the most frequent terms that fit in this many weights.
-_MAX_MODEL_WEIGHTS = 1 << 22
+# Every task holds a copy of a model, so the models have a fixed size and use the most frequent terms.
+_TOPIC_VOCABULARY = 1 << 15
+_SECTION_WEIGHTS = 1 << 22
 
 _CHANGE_FEATURES = (
     "ln(1 + stored_versions)",
@@ -45,8 +46,8 @@ def article_terms(records: DataFrame, analyzer: Analyzer) -> DataFrame:
     return materialize(analyzed).where("array_size(terms) > 0")
 
 
-def _term_presence(terms: str, classes: int) -> CountVectorizer:
-    return CountVectorizer(inputCol=terms, outputCol="present", binary=True, vocabSize=_MAX_MODEL_WEIGHTS // classes)
+def _term_presence(vocabulary_size: int) -> CountVectorizer:
+    return CountVectorizer(inputCol="words", outputCol="present", binary=True, vocabSize=vocabulary_size)
 
 
 def _describe_topics(assigned: DataFrame, term_count: int) -> DataFrame:
@@ -61,16 +62,14 @@ def learn_topics(articles: DataFrame, topic_count: int = 8, term_count: int = 5,
     """Add `topic_no` and `top_terms` to `article_terms`, by spherical k-means on the articles' TF-IDF vectors."""
     if articles.isEmpty():
         return articles.selectExpr("*", "0 AS topic_no", "terms AS top_terms")
-    stages = [
-        _term_presence("terms", topic_count),
-        IDF(inputCol="present", outputCol="weighted", minDocFreq=3),
-        # A tiny constant gives a direction to the articles that have no weighted term.
-        VectorAssembler(inputCols=["weighted", "constant"], outputCol="features"),
-        KMeans(k=topic_count, distanceMeasure="cosine", maxIter=20, tol=1e-3, seed=seed, predictionCol="topic_no"),
-    ]
-    examples = articles.withColumn("constant", F.lit(1e-3))
-    model = Pipeline(stages=stages).fit(examples)
-    assigned = materialize(model.transform(examples).select(*articles.columns, "topic_no"))
+    # A term that all articles share, with the least of weights, gives a direction to those without any other.
+    examples = articles.withColumn("words", F.array_append("terms", GAP))
+    present = _term_presence(_TOPIC_VOCABULARY).fit(examples).transform(examples)
+    weights = IDF(inputCol="present", outputCol="weighted", minDocFreq=3).fit(present).idf + 1e-3
+    weighting = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
+    vectors = materialize(weighting.transform(present).select(*articles.columns, "features"))
+    clustering = KMeans(k=topic_count, distanceMeasure="cosine", tol=1e-3, seed=seed, predictionCol="topic_no")
+    assigned = clustering.fit(vectors).transform(vectors).select(*articles.columns, "topic_no")
     # There is one description for each topic.
     return assigned.join(F.broadcast(_describe_topics(assigned, term_count)), "topic_no")
 
@@ -88,7 +87,7 @@ def predict_sections(articles: DataFrame) -> DataFrame:
         only_section = F.lit(sections[0] if sections else None).cast("string")
         return examples.select(*articles.columns, "subset", only_section.alias("predicted_section"))
     stages = [
-        _term_presence("words", len(sections)),
+        _term_presence(_SECTION_WEIGHTS // len(sections)),
         NaiveBayes(featuresCol="present", smoothing=0.3),
         IndexToString(inputCol="prediction", outputCol="predicted_section", labels=sections),
     ]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressvault.operators.frames import aggregate
 from pressvault.scratch import materialize
 
 # Up to this many rows per group, Spark keeps only each partition's best rows before it shuffles them.
@@ -28,13 +29,7 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str]) -> D
     counted = materialize(
         ranges.selectExpr("*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS serial")
     )
-    offsets = (
-        counted.groupBy(group, "range_no")
-        .agg(F.expr("count(*) AS size"), F.expr("min(serial) AS first_serial"))
-        .selectExpr(
-            group,
-            "range_no",
-            f"sum(size) OVER (PARTITION BY {group} ORDER BY range_no) - size - first_serial + 1 AS shift",
-        )
-    )
+    sizes = aggregate(counted.groupBy(group, "range_no"), size="count(*)", first_serial="min(serial)")
+    earlier_rows = f"sum(size) OVER (PARTITION BY {group} ORDER BY range_no) - size"
+    offsets = sizes.selectExpr(group, "range_no", f"{earlier_rows} - first_serial + 1 AS shift")
     return counted.join(offsets, [group, "range_no"]).selectExpr(*rows.columns, "serial + shift AS place")

@@ -24,7 +24,10 @@ _PROBLEM = """
         WHEN header_length = 0 THEN 'bad_http'
     END"""
 _FAIL_ON_PROBLEM = """
-    nvl2(problem, raise_error(printf('Record %d of %s is rejected: %s', record_index, source_file, problem)), problem)"""
+    CASE
+        WHEN problem IS NULL THEN problem
+        ELSE raise_error(printf('Record %d of %s is rejected: %s', record_index, source_file, problem))
+    END"""
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -113,9 +113,5 @@ def facet_counts(index: Index, forms: Forms) -> DataFrame:
     """Every form's hits counted by host, by section and by month of publication."""
     facets = {"host": site("url"), "section": first_crumb("category"), "month": utc_month("date_published")}
     described = index.with_columns({name: or_empty(value) for name, value in facets.items()})
-    return (
-        match_forms(described, forms)
-        .unpivot("form_id", list(facets), "facet", "facet_value")
-        .groupBy("form_id", "facet", "facet_value")
-        .agg(F.expr("count(*) AS hit_count"))
-    )
+    values = match_forms(described, forms).unpivot("form_id", list(facets), "facet", "facet_value")
+    return aggregate(values.groupBy("form_id", "facet", "facet_value"), hit_count="count(*)")

@@ -184,7 +184,8 @@ class SiteRules:
             .withColumn("site_no", (F.array_position(fits, True) - 1).cast("int"))
             .where("site_no >= 0")
             .withColumn("by_rule", rule_matches(*_html_as_payload(), F.col("site_no"), profiles))
-            .select(*keep, F.get(sites, "site_no").alias("host_text"), F.posexplode("by_rule").alias("rule_no", "found"))
+            .withColumn("host_text", F.get(sites, "site_no"))
+            .select(*keep, "host_text", F.posexplode("by_rule").alias("rule_no", "found"))
         )
         value = rule_value(F.col("found"), "text")
         for mode in TRAIL_MODES:

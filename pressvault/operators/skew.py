@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pressvault.scratch import Materializer, materialize
@@ -22,27 +22,32 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 # Any key beyond the heaviest thousand holds under a thousandth of the rows and needs no help.
 _MAX_HOT_KEYS = 1000
 _PROBES_PER_HOT_KEY = 200
+_MIN_ROW_BYTES = 32
 
 # A table of queries with up to as many rows as this setting says, and up to this many bytes, is broadcast.
 BROADCAST_ROWS_SETTING = "spark.pressvault.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 2000
 _BROADCAST_BYTES = 1 << 20
 
+# The least input that is worth a task of its own, and the input that fills one.
+_MIN_TASK_BYTES = 64 << 10
 _FULL_TASK_BYTES = 64 << 20
 
 
 def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files and tables that the rows come from, which Spark knows without running a job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
 
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores ahead of costly per-row work, unless their input is large enough to fill them anyway.
 
     Spark sizes tasks by bytes, and a megabyte of compressed pages takes seconds to parse.
     """
-    cores = parallelism(rows.sparkSession)
-    return rows.repartition(cores, *by) if _input_bytes(rows) < cores * _FULL_TASK_BYTES else rows
+    cores, input_bytes = parallelism(rows.sparkSession), _input_bytes(rows)
+    tasks = min(cores, input_bytes // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and input_bytes < cores * _FULL_TASK_BYTES else rows
 
 
 @dataclass(frozen=True)
@@ -54,11 +59,11 @@ class HotKeys:
     pieces: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, row_count: float = math.inf) -> "HotKeys":
-        """Estimate the sizes of the groups from a small share of the keys, unless `row_count` rules out a hot one."""
+    def of(cls, rows: DataFrame, key: str) -> "HotKeys":
+        """Estimate the sizes of the groups from a small share of the keys, unless the input is too small to matter."""
         spark = rows.sparkSession
         limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-        if row_count <= limit:
+        if _input_bytes(rows) <= limit * _MIN_ROW_BYTES:
             return cls(key, (), 1)
         share = min(1.0, _PROBES_PER_HOT_KEY / limit)
         counts = rows.select(key).sample(share, seed=0).groupBy(key).count()
@@ -95,7 +100,7 @@ def carry_forward(
     `rows` has a `slice`. A window sees one slice, headed by an extra row with what the slices before it left behind.
     """
 
-    def so_far(window: Window, last_row: int, sources: Mapping[str, str]) -> dict[str, Column]:
+    def so_far(window: WindowSpec, last_row: int, sources: Mapping[str, str]) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, last_row)
         return {name: F.last(source, ignorenulls=True).over(frame) for name, source in sources.items()}
 

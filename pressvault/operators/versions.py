@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pressvault.functions.text import general_terms, term_positions
 from pressvault.operators.changes import ACCEPTED_REASONS, ARTICLE_DIGEST, decide_captures
+from pressvault.operators.frames import aggregate
 from pressvault.operators.responses import complete_captures
 from pressvault.operators.skew import HotKeys, carry_forward, look_up
 from pressvault.schemas import ARRIVAL, ARTICLE_FIELDS, RECORD, RECORD_FIELDS
@@ -30,8 +31,8 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     that the caller does not use are never read.
     """
     others = [name for name in versions.columns if name not in ("url", "version_no")]
-    aggregates = ["max(version_no) AS version_no", *(f"max_by({name}, version_no) AS {name}" for name in others)]
-    return versions.groupBy("url").agg(*map(F.expr, aggregates))
+    newest = {name: f"max_by({name}, version_no)" for name in others}
+    return aggregate(versions.groupBy("url"), version_no="max(version_no)", **newest)
 
 
 @dataclass(frozen=True)
@@ -75,26 +76,31 @@ class Timeline:
 
     def saved_counts(self) -> DataFrame:
         """The last comment count that each page's captures save, with the stored one and the number of saves."""
-        aggregates = [
-            "max(postings) FILTER (WHERE reason = 'stored') AS old_postings",
-            f"max_by(postings, {_ARRIVAL_ORDER}) AS postings",
-            "count_if(reason != 'stored') AS saves",
-            "count_if(reason = 'article_same') AS saves_without_version",
-        ]
         counts = self.rows.where(f"{_SAVES_COUNT} OR reason = 'stored' AND postings IS NOT NULL")
-        return counts.groupBy("url").agg(*map(F.expr, aggregates)).where("saves > 0")
+        return aggregate(
+            counts.groupBy("url"),
+            old_postings="max(postings) FILTER (WHERE reason = 'stored')",
+            postings=f"max_by(postings, {_ARRIVAL_ORDER})",
+            saves="count_if(reason != 'stored')",
+            saves_without_version="count_if(reason = 'article_same')",
+        ).where("saves > 0")
 
     def changed_records(self) -> DataFrame:
         """The current record of each page with a new version or a saved count, and its `versions_added`."""
-        fields = [name for name in ("capture_ts", "size_bytes", *_CARRIED_FIELDS) if name in self.rows.columns]
-        aggregates = [
-            "max(version_no) AS version_no",
-            *(f"max_by({n}, if({_IS_VERSION} AND {n} IS NOT NULL, version_no, NULL)) AS {n}" for n in fields),
-            f"max_by(postings, if({_SAVES_COUNT} OR reason = 'stored', {_ARRIVAL_ORDER}, NULL)) AS postings",
-            "count_if(accepted) AS versions_added",
-            f"count_if({_SAVES_COUNT}) AS saves",
-        ]
-        return self.rows.groupBy("url").agg(*map(F.expr, aggregates)).where("versions_added + saves > 0").drop("saves")
+        last_set = {
+            name: f"max_by({name}, version_no) FILTER (WHERE {_IS_VERSION} AND {name} IS NOT NULL)"
+            for name in ("capture_ts", "size_bytes", *_CARRIED_FIELDS)
+            if name in self.rows.columns
+        }
+        records = aggregate(
+            self.rows.groupBy("url"),
+            version_no="max(version_no)",
+            **last_set,
+            postings=f"max_by(postings, {_ARRIVAL_ORDER}) FILTER (WHERE {_SAVES_COUNT} OR reason = 'stored')",
+            versions_added="count_if(accepted)",
+            saves=f"count_if({_SAVES_COUNT})",
+        )
+        return records.where("versions_added + saves > 0").drop("saves")
 
     def missed_changes(self) -> DataFrame:
         """The rejected captures whose `payload_sha256` is not that of the last accepted one, with the `size_change`."""
@@ -147,19 +153,17 @@ def answer_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
 
 def versions_as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     """Each page's last capture up to a moment, with when it was `replaced_at` and whether it `is_current`."""
-    fields = [name for name in versions.columns if name != "url"]
-    aggregates = [
-        *(f"max_by({name}, if(is_past, struct(capture_ts, version_no), NULL)) AS {name}" for name in fields),
-        "min(capture_ts) FILTER (WHERE NOT is_past) AS replaced_at",
-        "max(version_no) AS newest",
-    ]
-    return (
-        versions.withColumn("is_past", F.col("capture_ts") <= moment)
-        .groupBy("url")
-        .agg(*map(F.expr, aggregates))
-        .where("version_no IS NOT NULL")
-        .selectExpr("url", *fields, "replaced_at", "version_no = newest AS is_current")
+    fields = {
+        name: f"max_by({name}, struct(capture_ts, version_no)) FILTER (WHERE is_past)"
+        for name in versions.drop("url").columns
+    }
+    pages = aggregate(
+        versions.withColumn("is_past", F.col("capture_ts") <= moment).groupBy("url"),
+        **fields,
+        replaced_at="min(capture_ts) FILTER (WHERE NOT is_past)",
+        is_current=f"{fields['version_no']} = max(version_no)",
     )
+    return pages.where("version_no IS NOT NULL")
 
 
 def revisions(versions: DataFrame) -> DataFrame:
@@ -192,19 +196,14 @@ def revisions(versions: DataFrame) -> DataFrame:
 
 def history_of_matches(versions: DataFrame, matches: Column) -> DataFrame:
     """For each page with a matching version: how many match, from when to when, and the version that ended it."""
-    summary = (
-        versions.where(matches)
-        .groupBy("url")
-        .agg(
-            F.expr("count(*) AS versions_with"),
-            F.expr("min(version_no) AS first_version"),
-            F.expr("max(version_no) AS last_version"),
-            F.expr("min(capture_ts) AS first_seen"),
-        )
+    summary = aggregate(
+        versions.where(matches).groupBy("url"),
+        versions_with="count(*)",
+        first_version="min(version_no)",
+        last_version="max(version_no)",
+        first_seen="min(capture_ts)",
     )
     numbers = versions.select("url", "version_no")
-    return (
-        look_up(numbers, summary, HotKeys.of(numbers, "url"), ["version_no"], "inner")
-        .groupBy(*summary.columns)
-        .agg(F.expr("min(version_no) FILTER (WHERE version_no > last_version) AS removed_in"))
-    )
+    summarized = look_up(numbers, summary, HotKeys.of(numbers, "url"), ["version_no"], "inner")
+    next_version = "min(version_no) FILTER (WHERE version_no > last_version)"
+    return aggregate(summarized.groupBy(*summary.columns), removed_in=next_version)

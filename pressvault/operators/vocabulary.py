@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pressvault.functions.fields import or_empty
 from pressvault.functions.text import GAP, general_terms, positioned_terms, without_gaps, without_words
 from pressvault.functions.times import utc_month
-from pressvault.operators.frames import aggregate
+from pressvault.operators.frames import aggregate, union_all
 from pressvault.operators.index import Analyzer, Index
 from pressvault.operators.ranking import top_rows
 from pressvault.operators.results import by_relevance
@@ -58,11 +58,11 @@ def trending_terms(records: DataFrame, analyzer: Analyzer, per_month: int = 10)
     )
     counts, all_articles = measured(counts, f"coalesce(sum(if(term = '{GAP}', article_count, 0)), 0)")
     months = counts.where(f"term = '{GAP}'").selectExpr("pub_month", "article_count AS month_articles")
-    # A term's window holds one row per month.
+    # A term's window and the broadcast each hold one row per month.
     scored = (
         counts.selectExpr("*", f"try_divide(sum(article_count) OVER (PARTITION BY term), {all_articles}) AS overall")
         .where("article_count >= 2")
-        .join(months, "pub_month")
+        .join(F.broadcast(months), "pub_month")
         .withColumn("share", F.expr("article_count / month_articles"))
         .where("share > overall")
         .withColumn("score", F.expr("article_count * ln(share / overall)"))
@@ -98,9 +98,10 @@ def label_hits(index: Index, hits: DataFrame, excluded: Collection[str] = (), ma
     """
     with temporary_tables(index.spark) as keep:
         keys, hit_count = measured(hits.select(index.key), "count(*)", keep)
-        entries = keys.join(index.entries(["headline", "article_body"]), index.key, "left")
-        uses = aggregate(entries.groupBy(index.key, "term"), tf="sum(tf)")
-        hit_terms = keep(aggregate(uses.groupBy(index.key), terms="collect_list(struct(tf, term))"))
+        entries = index.entries(["headline", "article_body"]).join(keys, index.key, "left_semi")
+        # The keys add a null term to each hit, which keeps the hits that have no other.
+        uses = aggregate(union_all([entries, keys]).repartition(index.key).groupBy(index.key, "term"), tf="sum(tf)")
+        hit_terms = keep(aggregate(uses.groupBy(index.key), terms="collect_list(nvl2(term, struct(tf, term), NULL))"))
         labels = _pick_labels(hit_terms, hit_count, excluded, max_labels)
         label = F.array_max(F.filter("terms", lambda entry: entry.term.isin(labels))).term
         labelled = materialize(hit_terms.select(index.key, F.coalesce(label, F.lit(GAP)).alias("topic_label")))

@@ -3,7 +3,8 @@
 import io
 import zlib
 from collections.abc import Iterator
-from typing import BinaryIO
+from contextlib import suppress
+from typing import Any, BinaryIO
 
 _CHUNK_BYTES = 1 << 16
 _MAX_UNPACKED_BYTES = 8 << 20
@@ -15,6 +16,15 @@ class DamagedRecord(ValueError):
     """The stream cannot be read from here on."""
 
 
+def _up_to_break(member: Any, packed: bytes) -> bytes:
+    """What a broken member still unpacks to, less the last byte, so that its last record never passes for sound."""
+    unpacked = bytearray()
+    with suppress(zlib.error):
+        for position in range(len(packed)):
+            unpacked += member.decompress(packed[position : position + 1])
+    return bytes(unpacked[:-1])
+
+
 class _GzipMembers(io.RawIOBase):
     """Unpacks gzip members one by one, so that a broken member takes nothing from those before it."""
 
@@ -28,9 +38,12 @@ class _GzipMembers(io.RawIOBase):
         while pending:
             member = zlib.decompressobj(zlib.MAX_WBITS | 16)
             while not member.eof:
+                before = member.copy()
                 try:
                     chunk = member.decompress(pending, _MAX_UNPACKED_BYTES)
                 except zlib.error as error:
+                    if salvaged := _up_to_break(before, pending):
+                        yield salvaged
                     raise DamagedRecord("bad_gzip") from error
                 if chunk:
                     yield chunk

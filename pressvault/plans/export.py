@@ -7,7 +7,7 @@ from pressvault.functions.fields import media_type
 from pressvault.operators.skew import spread
 from pressvault.scratch import materialize, write_table
 from pressvault.sources.files import write_files
-from pressvault.sources.store import PageStore, with_bodies
+from pressvault.store.pages import PageStore, with_bodies
 
 
 def _write_bodies(records: DataFrame, folder: str) -> DataFrame:

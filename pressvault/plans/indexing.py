@@ -1,53 +1,46 @@
-"""Building, updating, thinning and dropping a store's search indexes."""
+"""Building, updating and dropping a store's search indexes."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pressvault.operators.boolean import Query, run_queries
 from pressvault.operators.index import Analyzer, ScannedIndex, with_url_terms
-from pressvault.scratch import temporary_tables
 from pressvault.session import concurrently
-from pressvault.sources.store import DEFAULT_INDEX, VERSIONS, PageStore, index_settings, index_tables, with_bodies
-from pressvault.sources.table_set import Run
+from pressvault.store.pages import DEFAULT_INDEX, PageStore, index_settings, index_tables, with_bodies
+from pressvault.store.table_set import Run
 
+Writes = list[Callable[[], object]]
 
-def in_term_order(entries: DataFrame) -> DataFrame:
-    """Each file covers its own documents, sorted by term.
 
-    That takes no shuffle, no frequent word makes a task large, and urls compress to a small dictionary per file.
-    """
-    return entries.sortWithinPartitions("term")
-
-
-def index_writes(
-    run: Run, name: str, analyzer: Analyzer, records: DataFrame, whole_records: DataFrame
-) -> list[Callable[[], DataFrame]]:
+def index_writes(run: Run, name: str, analyzer: Analyzer, records: DataFrame, whole_records: DataFrame) -> Writes:
     """Register an index in a run and return the writes that fill it. `whole_records` have their `body`."""
     documents, terms = index_tables(name)
     run.properties.setdefault("indexes", {})[name] = index_settings(analyzer)
     return [
+        lambda: run.replace(terms, ScannedIndex(whole_records, analyzer).entries()),
         lambda: run.replace(documents, with_url_terms(records, analyzer)),
-        lambda: run.replace(terms, in_term_order(ScannedIndex(whole_records, analyzer).entries())),
     ]
 
 
-def index_updates(run: Run, store: PageStore, changed: DataFrame, bodies: DataFrame) -> list[Callable[[], DataFrame]]:
-    """The writes that bring every index up to date with the changed records, once the run has appended their versions.
+def index_updates(run: Run, store: PageStore, name: str, changed: DataFrame, bodies: DataFrame) -> Writes:
+    """The writes that bring an index up to date with `Timeline.changed_records`.
 
-    A new comment count replaces only the document; a new version replaces the page's term entries as well.
+    A new version replaces its page's document and term entries. A new comment count replaces only the document, and
+    does not bring back one that was taken out of the index.
     """
+    (documents, terms), analyzer = index_tables(name), store.analyzers()[name]
+    renewed = changed.where("versions_added > 0")
 
-    def replace_documents(name: str, analyzer: Analyzer) -> DataFrame:
-        return run.upsert(index_tables(name).documents, with_url_terms(changed, analyzer))
+    def replace_documents() -> None:
+        indexed = store.read(documents).selectExpr("url", "true AS is_indexed")
+        due = changed.join(indexed, "url", "left").where("versions_added > 0 OR is_indexed")
+        run.upsert(documents, with_url_terms(due, analyzer))
 
-    def replace_entries(name: str, analyzer: Analyzer) -> DataFrame:
-        renewed = ScannedIndex(with_bodies(changed.where("versions_added > 0"), bodies), analyzer)
-        return run.upsert(index_tables(name).terms, in_term_order(renewed.entries()), keys_from=VERSIONS)
-
-    indexes = store.analyzers().items()
-    return [partial(write, *index) for index in indexes for write in (replace_entries, replace_documents)]
+    return [
+        lambda: run.append(terms, ScannedIndex(with_bodies(renewed, bodies), analyzer).entries()),
+        lambda: run.delete([terms], renewed),
+        replace_documents,
+    ]
 
 
 def build_index(store: PageStore, name: str = DEFAULT_INDEX, analyzer: Analyzer = Analyzer()) -> None:
@@ -63,31 +56,8 @@ def build_index(store: PageStore, name: str = DEFAULT_INDEX, analyzer: Analyzer
 def drop_index(store: PageStore, name: str = DEFAULT_INDEX) -> None:
     """Give up an index. The pages stay stored."""
     run = store.begin()
-    store.index(name)
-    del run.properties["indexes"][name]
+    if run.properties.get("indexes", {}).pop(name, None) is None:
+        raise ValueError(f"{store.root} has no index {name!r}.")
     for table in index_tables(name):
         run.clear(table)
     run.commit()
-
-
-def delete_by_query(store: PageStore, query: Query, name: str = DEFAULT_INDEX, rewrite: bool = False) -> None:
-    """Take the matching documents out of an index, in all fields. `Query()` empties it. The pages stay stored.
-
-    Only the matching urls are written, which hides their entries. With `rewrite`, the index is written without them.
-    """
-    run = store.begin()
-    index, (documents, terms) = store.index(name), index_tables(name)
-    if query.matches_all:
-        run.clear(documents)
-        run.clear(terms)
-    elif not rewrite:
-        run.delete([documents, terms], run_queries(index, {name: query}))
-    else:
-        with temporary_tables(store.spark) as keep:
-            urls = keep(run_queries(index, {name: query}).select("url"))
-            concurrently(
-                store.spark,
-                lambda: run.replace(documents, store.read(documents).join(urls, "url", "left_anti")),
-                lambda: run.replace(terms, in_term_order(store.read(terms).join(urls, "url", "left_anti"))),
-            )
-    run.commit()

@@ -1,6 +1,6 @@
 """Loading crawls into a page store: read, check, scrape, decide, write and index, all or nothing."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -21,12 +21,13 @@ from pressvault.operators.responses import (
 from pressvault.operators.scraping import Newspapers, scrape_declared_html, scrape_payloads
 from pressvault.operators.skew import spread
 from pressvault.operators.versions import Timeline, newest_versions
-from pressvault.plans.indexing import build_index, index_updates, index_writes
+from pressvault.plans.indexing import Writes, build_index, index_updates, index_writes
 from pressvault.schemas import ARRIVAL, CAPTURE, RECORD_FIELDS
 from pressvault.scratch import Materializer, temporary_tables
 from pressvault.session import concurrently
 from pressvault.sources.archives import MAX_BLOCK_BYTES, Workload, list_archives, read_archives
-from pressvault.sources.store import (
+from pressvault.sources.tables import literal_table
+from pressvault.store.pages import (
     BODIES,
     COUNTS,
     DEFAULT_INDEX,
@@ -37,7 +38,6 @@ from pressvault.sources.store import (
     VERSIONS,
     PageStore,
 )
-from pressvault.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ class IngestRun:
 
     def __init__(self, store: PageStore, keep: Materializer):
         self._store, self._keep, self._run = store, keep, store.begin()
-        self._index_writes: list[Callable[[], DataFrame]] = []
+        self._index_writes: Writes = []
         self._figures = [literal_table(store.spark, RUNS.columns)]
         self._urls = store.versions().select("url")
 
@@ -108,7 +108,8 @@ class IngestRun:
             lambda: run.upsert(COUNTS, timeline.saved_counts()),
             lambda: run.append(QUARANTINE, scraped.where("problem IS NOT NULL").dropDuplicates(list(ARRIVAL))),
         )
-        self._index_writes = index_updates(run, store, changed, new_bodies.unionByName(older_bodies))
+        for name in store.analyzers():
+            self._index_writes += index_updates(run, store, name, changed, new_bodies.unionByName(older_bodies))
         self._urls = self._urls.union(versions.select("url"))
         self._figures += [
             scraped.selectExpr("int(problem IS NULL) AS capture_count", "int(problem IS NOT NULL) AS rejects"),

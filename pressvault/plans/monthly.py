@@ -4,7 +4,7 @@ from pressvault.plans.ingest import IngestOptions, ingest_files
 from pressvault.sources.archives import crawl_folder, list_archives
 from pressvault.sources.files import copy_files, move_folder
 from pressvault.sources.filesystem import create_folder, entries, qualify
-from pressvault.sources.store import PageStore
+from pressvault.store.pages import PageStore
 
 
 def _set_aside(store: PageStore, staged: str, processed: str) -> None:

@@ -1,41 +1,50 @@
-"""Deleting pages from a store, and tidying it."""
+"""Deleting pages from a store or from its index, and tidying it.
 
-from functools import partial
+By default a deletion writes only the urls, which hides their rows until `compact` drops them. With `rewrite`, the
+tables are written without those rows straight away.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pressvault.plans.indexing import in_term_order
+from pressvault.operators.boolean import Query, run_queries
 from pressvault.scratch import temporary_tables
-from pressvault.session import concurrently
-from pressvault.sources.store import PageStore
-from pressvault.sources.table_set import Run, Table
+from pressvault.store.pages import DEFAULT_INDEX, PageStore, index_tables
+from pressvault.store.table_set import Run, Table
 
 
-def _rewrite(run: Run, table: Table, rows: DataFrame) -> None:
-    run.replace(table, in_term_order(rows) if "term" in table.columns else rows)
+def _remove(run: Run, tables: Sequence[Table], urls: DataFrame, rewrite: bool) -> None:
+    if rewrite:
+        with temporary_tables(urls.sparkSession) as keep:
+            run.rewrite(tables, without=keep(urls))
+    else:
+        run.delete(tables, urls)
 
 
 def delete_records(store: PageStore, urls: DataFrame, rewrite: bool = False) -> None:
     """Delete pages by `url` from versions, bodies, counts, quarantine and all indexes at once.
 
-    Only the urls are written, which hides their rows until `compact` drops them. With `rewrite`, the tables are
-    written without those rows straight away. A page that is crawled again starts anew at version 1.
+    A page that is crawled again starts anew at version 1.
     """
-    run, urls = store.begin(), urls.select("url").distinct()
-    tables = [table for table in store.page_tables() if store.folders(table)]
-    if rewrite:
-        with temporary_tables(store.spark) as keep:
-            urls = keep(urls)
-            remaining = [(table, store.read(table).join(urls, "url", "left_anti")) for table in tables]
-            concurrently(store.spark, *(partial(_rewrite, run, table, rows) for table, rows in remaining))
-    elif tables:
-        run.delete(tables, urls)
+    run = store.begin()
+    _remove(run, store.page_tables(), urls.select("url").distinct(), rewrite)
+    run.commit()
+
+
+def delete_by_query(store: PageStore, query: Query, name: str = DEFAULT_INDEX, rewrite: bool = False) -> None:
+    """Take the matching documents out of an index, in all fields. `Query()` empties it. The pages stay stored."""
+    run, index, tables = store.begin(), store.index(name), index_tables(name)
+    if query.matches_all:
+        for table in tables:
+            run.clear(table)
+    else:
+        _remove(run, tables, run_queries(index, {name: query}).select("url"), rewrite)
     run.commit()
 
 
 def compact(store: PageStore) -> None:
     """Rewrite the tables that hold replaced or deleted rows, so that reading them needs no join any more."""
     run = store.begin()
-    tables = [table for table in store.page_tables() if store.has_retired_rows(table)]
-    concurrently(store.spark, *(partial(_rewrite, run, table, store.read(table)) for table in tables))
+    run.rewrite([table for table in store.page_tables() if store.has_retired_rows(table)])
     run.commit()

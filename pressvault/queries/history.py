@@ -14,9 +14,9 @@ from pressvault.queries.inputs import current_records, scanned_index
 from pressvault.schemas import ARRIVAL, VERSIONED_FIELDS
 from pressvault.scratch import materialize, new_folder, write_table
 from pressvault.session import concurrently
-from pressvault.sources.store import COUNTS
-from pressvault.sources.table_set import TableSet
 from pressvault.sources.tables import read_table
+from pressvault.store.pages import COUNTS
+from pressvault.store.table_set import TableSet
 
 
 def _timeline(spark: SparkSession, data_dir: str, *fields: str) -> Timeline:

@@ -7,8 +7,8 @@ from pressvault.operators.versions import newest_versions
 from pressvault.plans.ingest import import_store
 from pressvault.scratch import new_folder
 from pressvault.sources.archives import unpack_archive_table
-from pressvault.sources.store import PageStore
 from pressvault.sources.tables import read_table, read_word_lists
+from pressvault.store.pages import PageStore
 
 
 def german_analyzer(spark: SparkSession, data_dir: str) -> Analyzer:

@@ -12,8 +12,8 @@ from pressvault.schemas import RECORD
 from pressvault.scratch import new_folder
 from pressvault.session import concurrently
 from pressvault.sources.archives import crawl_folder, list_archives
-from pressvault.sources.store import BODIES, COUNTS, DEFAULT_INDEX, RUNS, PageStore
 from pressvault.sources.tables import crawl_ids, read_table
+from pressvault.store.pages import BODIES, COUNTS, DEFAULT_INDEX, RUNS, PageStore
 
 
 def _requests(spark: SparkSession, data_dir: str, verb: str) -> DataFrame:
@@ -143,5 +143,5 @@ def delete_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take images and weather pages out of the index while they stay stored, and list every page's state."""
     store = imported_store(spark, data_dir)
     unwanted = Query(should=[Term("content_type", "image"), Term("body", "wetter")])
-    indexing.delete_by_query(store, unwanted, rewrite=True)
+    records.delete_by_query(store, unwanted, rewrite=True)
     return _inventory(store).select("url", "version_count", "in_index", "index_entries")

@@ -10,8 +10,8 @@ from pressvault.operators.responses import RESPONSE_MIME
 from pressvault.queries.inputs import current_records, german_analyzer, imported_store
 from pressvault.schemas import ARRIVAL
 from pressvault.scratch import new_folder
-from pressvault.sources.table_set import TableSet
 from pressvault.sources.tables import read_table
+from pressvault.store.table_set import TableSet
 from pressvault.streaming import captures
 from pressvault.streaming.archives import read_streamed_records, start_ingest_stream, start_record_stream
 from pressvault.streaming.common import capture_stream

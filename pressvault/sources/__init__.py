@@ -1 +1 @@
-"""Readers and writers: input tables, plain files, web archives and the page store."""
+"""Readers and writers: input tables, plain files and web archives."""

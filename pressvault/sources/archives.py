@@ -3,18 +3,21 @@
 A folder holds each crawl in a subfolder `batch_id=<n>`. A file's name identifies it across all crawls.
 """
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from pressvault.parsing.warc import DamagedRecord, read_records
 from pressvault.session import parallelism
 from pressvault.sources.files import list_files, run_for_effect, write_files
-from pressvault.sources.filesystem import create_folder, open_file, qualify
+from pressvault.sources.filesystem import create_folder, entries, exists, open_file, qualify
 
 PACKED_SUFFIX = ".warc.gz"
 PLAIN_SUFFIX = ".warc"
@@ -22,7 +25,10 @@ PLAIN_SUFFIX = ".warc"
 # The most bytes kept of one record: the largest JVM array, less a margin.
 MAX_BLOCK_BYTES = 2_147_482_623
 
-_TASK_BYTES = 128 << 20
+_CRAWL_IN_PATH = ".*/batch_id=(-?[0-9]+)/"
+
+_MIN_TASK_BYTES = 64 << 10
+_FULL_TASK_BYTES = 128 << 20
 _SMALL_FILE_BYTES = 256 << 10
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
@@ -49,12 +55,11 @@ def crawl_folder(folder: str, batch_id: int) -> str:
     return f"{folder}/batch_id={batch_id}"
 
 
-def describe_path(default_batch_id: int = 0) -> dict[str, Column]:
-    """The `file_name` and `batch_id` that a `path` column stands for."""
-    batch_id = r"try_cast(regexp_extract(path, r'.*/batch_id=(-?\d+)/', 1) AS bigint)"
+def describe_path() -> dict[str, Column]:
+    """The `file_name` and `batch_id` that a `path` column stands for. Outside any crawl's folder, the crawl is 0."""
     return {
         "file_name": F.expr("substring_index(path, '/', -1)"),
-        "batch_id": F.expr(f"coalesce({batch_id}, {default_batch_id:d})"),
+        "batch_id": F.expr(f"coalesce(try_cast(regexp_extract(path, '{_CRAWL_IN_PATH}', 1) AS bigint), 0)"),
     }
 
 
@@ -109,6 +114,11 @@ def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(batch, _RECORDS)
 
 
+def _read_files(files: Iterable[dict], mime: str | None, strict: bool, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    rows = (row for file in files for row in _file_rows(file, strict, max_bytes))
+    return _in_batches(row for row in rows if mime is None or "damage" in row or row["mime"] == mime)
+
+
 def scan_archives(
     files: DataFrame, mime: str | None = None, strict: bool = False, max_block_bytes: int = MAX_BLOCK_BYTES
 ) -> DataFrame:
@@ -120,9 +130,7 @@ def scan_archives(
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = (file for batch in batches for file in batch.to_pylist())
-        rows = (row for file in listed for row in _file_rows(file, strict, max_block_bytes))
-        return _in_batches(row for row in rows if mime is None or "damage" in row or row["mime"] == mime)
+        return _read_files((file for batch in batches for file in batch.to_pylist()), mime, strict, max_block_bytes)
 
     return files.select("path", "file_name", "batch_id").mapInArrow(scan, RECORD_SCHEMA)
 
@@ -148,8 +156,45 @@ def read_archives(files: DataFrame, workload: Workload | None = None, **scan_opt
     """
     cores = parallelism(files.sparkSession)
     file_count, total_bytes, largest_bytes = workload or Workload.of(files)
-    tasks = max(cores, total_bytes // _TASK_BYTES)
+    tasks = max(1, min(cores, total_bytes // _MIN_TASK_BYTES), total_bytes // _FULL_TASK_BYTES)
     records = scan_archives(files.repartition(min(tasks, max(file_count, 1))), **scan_options)
     if largest_bytes > max(2 * total_bytes / cores, _SMALL_FILE_BYTES):
         return records.repartition(tasks, "source_file", "record_index")
     return records
+
+
+class _WarcReader(DataSourceReader):
+    def __init__(self, options: Mapping[str, str]):
+        self._folder, self._mime = options["path"], options.get("mime")
+        self._strict = options.get("mode", "").upper() == "FAILFAST"
+
+    def partitions(self) -> list[InputPartition]:
+        if not exists(self._folder):
+            raise FileNotFoundError(self._folder)
+        names = [name for name, entry in entries(self._folder, recursive=True) if entry.is_file]
+        return [InputPartition(name) for name in names if name.endswith((PACKED_SUFFIX, PLAIN_SUFFIX))]
+
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is not None:
+            path = f"{self._folder}/{partition.value}"
+            crawl = re.match(_CRAWL_IN_PATH, path)
+            file = {"path": path, "file_name": path.rpartition("/")[2], "batch_id": int(crawl[1]) if crawl else 0}
+            yield from _read_files([file], self._mime, self._strict, MAX_BLOCK_BYTES)
+
+
+class WarcSource(DataSource):
+    """The rows of `scan_archives` as `spark.read.format("warc").load(folder)`, with one task per file.
+
+    Register it with `spark.dataSource.register`. Its options are `mime` and `mode=FAILFAST`. A folder that is not on
+    the local file system needs its scheme.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "warc"
+
+    def schema(self) -> StructType:
+        return RECORD_SCHEMA
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _WarcReader(self.options)

@@ -90,7 +90,8 @@ def _for_each_file(files: DataFrame, folder: str, action: Callable[[str, str], N
                 action(file["path"], f"{folder}/{file['name']}")
             yield batch
 
-    work = files.select("path", "name").repartition(parallelism(spark))
+    # By name, so that a file belongs to the same task even if a lost executor's listing is made again.
+    work = files.select("path", "name").repartition(parallelism(spark), "name")
     run_for_effect(work.mapInArrow(apply, work.schema))
 
 

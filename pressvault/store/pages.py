@@ -10,21 +10,22 @@ from pressvault.operators.index import Analyzer, WrittenIndex
 from pressvault.operators.skew import HotKeys, look_up
 from pressvault.operators.versions import newest_versions
 from pressvault.schemas import ARRIVAL, RECORD, VERSIONED_FIELDS
-from pressvault.sources.table_set import Table, TableSet
+from pressvault.store.table_set import Table, TableSet
 
 DEFAULT_INDEX = "web"
 
 _VERSION_KEY = {"url": "string", "version_no": "bigint"}
 
-# `body_version` and `body_sha256` describe the last non-empty payload up to the version.
-VERSIONS = Table(
-    "versions",
-    {**_VERSION_KEY, **VERSIONED_FIELDS, "body_version": "bigint", "body_sha256": "string", "reason": "string", **ARRIVAL},
-)
+# Which payload is the last non-empty one up to a version.
+_BODY_POINTER = {"body_version": "bigint", "body_sha256": "string"}
+
+VERSIONS = Table("versions", {**_VERSION_KEY, **VERSIONED_FIELDS, **_BODY_POINTER, "reason": "string", **ARRIVAL})
 BODIES = Table("bodies", {**_VERSION_KEY, "content_type": "string", "byte_count": "bigint", "body": "binary"})
 COUNTS = Table("counts", {"url": "string", "postings": "int"})
 QUARANTINE = Table("quarantine", {**ARRIVAL, "url": "string", "problem": "string", "block": "binary"})
-FILES = Table("files", {"file_name": "string", "batch_id": "bigint", "byte_count": "bigint", "path": "string"}, ("file_name",))
+FILES = Table(
+    "files", {"file_name": "string", "batch_id": "bigint", "byte_count": "bigint", "path": "string"}, ("file_name",)
+)
 
 RUN_FIGURES = ("staged_files", "capture_count", "rejects", "new_urls", "new_versions", "bodies_written", "urls_after")
 RUNS = Table("runs", {"batch_id": "bigint", **dict.fromkeys(RUN_FIGURES, "bigint")}, ("batch_id",))
@@ -48,11 +49,15 @@ class IndexTables(NamedTuple):
 
 
 def index_tables(name: str) -> IndexTables:
-    """The documents and the term entries of a named index."""
+    """The documents and the term entries of a named index.
+
+    Each file of entries covers its own documents, sorted by term. That takes no shuffle, no frequent word makes a
+    task large, and urls compress to a small dictionary per file.
+    """
     if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
         raise ValueError(f"An index name consists of letters, digits, '_' and '-', unlike {name!r}.")
     documents = Table(f"index.{name}.documents", {**RECORD, "url_terms": "array<string>"})
-    return IndexTables(documents, Table(f"index.{name}.terms", _TERM_ENTRY))
+    return IndexTables(documents, Table(f"index.{name}.terms", _TERM_ENTRY, sorted_by="term"))
 
 
 def index_settings(analyzer: Analyzer) -> dict[str, Any]:

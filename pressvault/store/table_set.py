@@ -10,7 +10,9 @@ overwritten or removed. There is one writer at a time.
 
 import copy
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -18,17 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressvault.schemas import Columns, ddl
+from pressvault.session import concurrently
 from pressvault.sources.filesystem import create_file, entries, exists, open_file, qualify
 from pressvault.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns, and the key by which its rows are replaced or deleted."""
+    """A table's name and columns, the key by which rows are replaced or deleted, and the order within its files."""
 
     name: str
     columns: Columns
     key: tuple[str, ...] = ("url",)
+    sorted_by: str | None = None
 
 
 class TableSet:
@@ -75,10 +79,9 @@ class TableSet:
         rows = self.scan(table, self.folders(table) if files is None else files)
         retired = [f"{self.root}/{folder}" for folder in self.state["retired"].get(table.name, [])]
         if retired:
-            keys = self.scan(table, retired).groupBy(*table.key).agg(F.expr("max(run_no) AS run_no"))
             same_key = " AND ".join(f"written.{name} = retired.{name}" for name in table.key)
             is_retired = F.expr(f"{same_key} AND written.run_no < retired.run_no")
-            rows = rows.alias("written").join(keys.alias("retired"), is_retired, "left_anti")
+            rows = rows.alias("written").join(self.scan(table, retired).alias("retired"), is_retired, "left_anti")
         return rows.drop("run_no")
 
     def begin(self) -> "Run":
@@ -120,25 +123,25 @@ class Run:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written."""
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(table.sorted_by)
         folder = self._write(table.name, table.columns, rows)
         self._state["rows"].setdefault(table.name, []).append(folder)
         return self._tables.scan(table, [f"{self._tables.root}/{folder}"]).drop("run_no")
 
-    def upsert(self, table: Table, rows: DataFrame, keys_from: Table | None = None) -> DataFrame:
-        """Add rows and retire all earlier ones with their keys, without rewriting the rest of the table.
-
-        With `keys_from`, the keys are those of the rows that this run last added to that table.
-        """
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows with distinct keys and retire the earlier rows with those, without rewriting the table."""
         written = self.append(table, rows)
-        self._retire(table, self._state["rows"][(keys_from or table).name][-1])
+        self._retire(table, self._state["rows"][table.name][-1])
         return written
 
-    def delete(self, tables: list[Table], keys: DataFrame) -> None:
-        """Retire the rows with the given keys in tables that share their key."""
-        key_columns = {name: tables[0].columns[name] for name in tables[0].key}
-        folder = self._write("deleted_keys", key_columns, keys)
-        for table in tables:
-            self._retire(table, folder)
+    def delete(self, tables: Sequence[Table], keys: DataFrame) -> None:
+        """Retire what earlier runs wrote under some distinct keys, in tables that share their key."""
+        if any(map(self._tables.folders, tables)):
+            key_columns = {name: tables[0].columns[name] for name in tables[0].key}
+            folder = self._write("deleted_keys", key_columns, keys)
+            for table in tables:
+                self._retire(table, folder)
 
     def clear(self, table: Table) -> None:
         self._state["rows"].pop(table.name, None)
@@ -149,6 +152,16 @@ class Run:
         self.clear(table)
         return self.append(table, rows)
 
+    def rewrite(self, tables: Sequence[Table], without: DataFrame | None = None) -> None:
+        """Write tables anew in one folder each, without their retired rows and optionally without some keys."""
+
+        def rewrite_one(table: Table) -> None:
+            rows = self._tables.read(table)
+            self.replace(table, rows if without is None else rows.join(without, list(table.key), "left_anti"))
+
+        present = filter(self._tables.folders, tables)
+        concurrently(self._tables.spark, *(partial(rewrite_one, table) for table in present))
+
     def commit(self) -> None:
         location = f"{self._tables.root}/_commits/{self.number:010d}.json"
         if exists(location):

@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pressvault.plans.ingest import IngestOptions, ingest_files
 from pressvault.sources.archives import RECORD_SCHEMA, scan_archives
 from pressvault.sources.filesystem import exists, qualify
-from pressvault.sources.store import PageStore
+from pressvault.store.pages import PageStore
 from pressvault.streaming.common import archive_file_stream, start
 
 
 def start_record_stream(spark: SparkSession, folder: str, table: str, every: str | None = None) -> StreamingQuery:
     """Append the records of each archive that appears under a folder to a Parquet table, exactly once."""
     records = scan_archives(archive_file_stream(spark, folder))
-    return start(spark, records.writeStream.format("parquet").option("path", table), f"{table}/_stream", every)
+    return start(records.writeStream.format("parquet").option("path", table), f"{table}/_stream", every)
 
 
 def read_streamed_records(spark: SparkSession, table: str) -> DataFrame:
@@ -29,4 +29,4 @@ def start_ingest_stream(
     """Keep a store and its indexes current with a folder. The store's list of files makes a replay harmless."""
     files = archive_file_stream(store.spark, folder)
     writer = files.writeStream.foreachBatch(lambda batch, _: ingest_files(store, batch, options))
-    return start(store.spark, writer, f"{store.root}/_streams/ingest", every)
+    return start(writer, f"{store.root}/_streams/ingest", every)

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pressvault.functions.fields import site
 from pressvault.functions.times import utc_hour
 from pressvault.operators.forms import Forms, match_forms
-from pressvault.operators.frames import aggregate
+from pressvault.operators.frames import aggregate, union_all
 from pressvault.operators.index import Analyzer, ScannedIndex
 from pressvault.operators.versions import Timeline
 from pressvault.schemas import ARRIVAL
 from pressvault.scratch import temporary_tables
-from pressvault.sources.table_set import Run, Table, TableSet
 from pressvault.sources.tables import crawl_ids
+from pressvault.store.table_set import Run, Table, TableSet
 from pressvault.streaming.common import start_on_tables
 
 _HEAD = {
@@ -64,7 +64,7 @@ def start_version_feed(
             timeline = Timeline.of(digested, current_heads, ["capture_ts", "size_bytes", "article_sha256"], keep)
             run.append(VERSION_FEED, timeline.decisions().where("accepted"))
 
-    return start_on_tables(captures, tables, VERSION_FEED.name, append_versions, every)
+    return start_on_tables(captures, tables, [VERSION_FEED], append_versions, every)
 
 
 def start_activity_monitor(captures: DataFrame, tables: TableSet, every: str | None = None) -> StreamingQuery:
@@ -87,10 +87,11 @@ def start_activity_monitor(captures: DataFrame, tables: TableSet, every: str | N
     def add_to_totals(run: Run, batch: DataFrame) -> None:
         earlier = tables.read(COUNTED_CAPTURES).where(F.col("batch_id").isin(crawl_ids(batch)))
         fresh = run.append(COUNTED_CAPTURES, batch.distinct().join(earlier, list(ARRIVAL), "left_anti"))
-        rows = tables.read(HOURLY_ACTIVITY).unionByName(fresh.drop(*ARRIVAL))
-        run.replace(HOURLY_ACTIVITY, aggregate(rows.groupBy(*_HOUR), **{name: f"sum({name})" for name in _TOTALS}))
+        hours = union_all([tables.read(HOURLY_ACTIVITY), fresh]).groupBy(*_HOUR)
+        totals = aggregate(hours, fresh_rows="count(batch_id)", **{name: f"sum({name})" for name in _TOTALS})
+        run.upsert(HOURLY_ACTIVITY, totals.where("fresh_rows > 0"))
 
-    return start_on_tables(counted, tables, HOURLY_ACTIVITY.name, add_to_totals, every)
+    return start_on_tables(counted, tables, [HOURLY_ACTIVITY, COUNTED_CAPTURES], add_to_totals, every)
 
 
 def start_search_alerts(
@@ -109,8 +110,8 @@ def start_search_alerts(
         firsts = alike.agg(F.min(F.struct(*ARRIVAL, "capture_ts")).alias("capture"))
         with temporary_tables(tables.spark) as keep:
             hits = match_forms(ScannedIndex(keep(firsts), analyzer, key="capture"), saved_searches)
-            first_hits = aggregate(hits.groupBy(*ALERTS.key), first="min(capture)", headline="min_by(headline, capture)")
-            alerts = first_hits.join(tables.read(ALERTS), list(ALERTS.key), "left_anti")
+            earliest = aggregate(hits.groupBy(*ALERTS.key), first="min(capture)", headline="min_by(headline, capture)")
+            alerts = earliest.join(tables.read(ALERTS), list(ALERTS.key), "left_anti")
             run.append(ALERTS, alerts.select(*ALERTS.key, "first.*", "headline"))
 
-    return start_on_tables(articles, tables, ALERTS.name, append_alerts, every)
+    return start_on_tables(articles, tables, [ALERTS], append_alerts, every)

@@ -4,15 +4,16 @@ A page may return after years and no capture is too late to count, so no waterma
 streams therefore keep it in Parquet tables, which cost nothing while idle and can be queried, and not in executors.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pressvault.schemas import CAPTURE, ddl
-from pressvault.session import parallelism, settings
 from pressvault.sources.archives import PACKED_SUFFIX, describe_path
-from pressvault.sources.table_set import Run, TableSet
+from pressvault.store.table_set import Run, Table, TableSet
+
+MAX_FOLDERS = 64
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -32,18 +33,24 @@ def capture_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(ddl(CAPTURE)).options(**_FILE_OPTIONS).parquet(folder)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Look for new input at an interval such as `10 minutes`, or without one take what is there and stop."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    # A stream keeps the settings that it starts with. By default it would look up each new file in a task of its own.
-    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def start_on_tables(
-    stream: DataFrame, tables: TableSet, name: str, apply: Callable[[Run, DataFrame], None], every: str | None
+    stream: DataFrame,
+    tables: TableSet,
+    outputs: Sequence[Table],
+    apply: Callable[[Run, DataFrame], None],
+    every: str | None,
 ) -> StreamingQuery:
-    """Apply each micro-batch as one run. The run records the batch's number, so a replayed batch is skipped."""
+    """Apply each micro-batch to the `outputs` as one run, which records the batch's number so that a replay is skipped.
+
+    Every so often the many small folders of the outputs are merged.
+    """
+    name = outputs[0].name
 
     def apply_once(batch: DataFrame, number: int) -> None:
         run = tables.begin()
@@ -52,5 +59,9 @@ def start_on_tables(
             apply(run, batch)
             applied[name] = number
             run.commit()
+        if len(tables.folders(outputs[0])) > MAX_FOLDERS:
+            tidying = tables.begin()
+            tidying.rewrite(outputs)
+            tidying.commit()
 
-    return start(tables.spark, stream.writeStream.foreachBatch(apply_once), f"{tables.root}/_streams/{name}", every)
+    return start(stream.writeStream.foreachBatch(apply_once), f"{tables.root}/_streams/{name}", every)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pressvault.scratch import new_folder
+from pressvault.session import parallelism, settings
 from pressvault.sources.archives import unpack_archive_table
 from pressvault.sources.files import move_folder
 from pressvault.sources.filesystem import entries
@@ -17,9 +18,11 @@ def _deliver(spark: SparkSession, recorded: str, start_stream: StartStream) -> N
     """The stream stops after each crawl and resumes from its checkpoint, as it would under a monthly schedule."""
     watched = new_folder(spark, "watched")
     crawls = [name for name, entry in entries(recorded) if not entry.is_file and "=" in name]
-    for name in sorted(crawls, key=lambda name: int(name.partition("=")[2])):
-        move_folder(spark, f"{recorded}/{name}", f"{watched}/{name}")
-        start_stream(watched).awaitTermination()
+    # By default a file stream looks up each new file in a task of its own, which for small files outlasts the reading.
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}):
+        for name in sorted(crawls, key=lambda name: int(name.partition("=")[2])):
+            move_folder(spark, f"{recorded}/{name}", f"{watched}/{name}")
+            start_stream(watched).awaitTermination()
 
 
 def replay_archives(archive_files: DataFrame, start_stream: StartStream) -> None:

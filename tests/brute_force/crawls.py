@@ -82,7 +82,8 @@ def responses(records):
 
 def scraped_captures(records):
     usable = [row for row in responses(records) if not row["problem"]]
-    return [row | pages.scrape(row["url"], pages.strictly_decoded(row["payload"], row["content_type"])) for row in usable]
+    texts = [pages.strictly_decoded(row["payload"], row["content_type"]) for row in usable]
+    return [row | pages.scrape(row["url"], html) for row, html in zip(usable, texts)]
 
 
 def is_complete(capture):

@@ -376,7 +376,7 @@ class StoreJobs(Inputs):
         for row in Store(captures=self.responses).decisions:
             if row["accepted"] and row["payload"]:
                 number = row["head"]["version_no"] + 1 if row["head"] else 1
-                yield row | {"version_no": number, "byte_count": row["size_bytes"], "body_sha256": sha256(row["payload"])}
+                yield from self.exported([row | {"version_no": number, "body": row["payload"]}])
 
     def build_index(self):
         return self.index.entries()
@@ -569,7 +569,8 @@ class Searches(Inputs):
 
     def search_all(self):
         rows = [dict(record) for record in self.current.values()]
-        for name, order in {"by_size_asc": "size asc", "by_size_desc": "size desc", "by_postings": "postings desc"}.items():
+        orders = {"by_size_asc": "size asc", "by_size_desc": "size desc", "by_postings": "postings desc"}
+        for name, order in orders.items():
             for place, row in enumerate(search.in_order(rows, order)):
                 row[name] = place
         return rows
@@ -627,7 +628,8 @@ class Searches(Inputs):
 
     def search_web_pages(self):
         rows = sorted(self.table("pages"), key=itemgetter("page_id"))
-        index = search.Index([row | {"body_text": pages.parse(row["html"] or "").text()} for row in rows], self.stop_words)
+        texts = [row | {"body_text": pages.parse(row["html"] or "").text()} for row in rows]
+        index = search.Index(texts, self.stop_words)
         form = search.Form({"word": "the", "sites": ["*example.com", "*example.net"]}, self.stop_words)
         for n, hit in enumerate(search.in_order(index.hits(form), "")[:10]):
             yield hit | {"hit_no": n, "title": pages.extract(hit["html"], "article h1") or hit["url"]}

@@ -142,8 +142,8 @@ class OddCrawl:
         return self.random.sample(rows + rows[:9] + rows[:1] * 20, len(rows) + 29)
 
     def arrival(self, number):
-        batch_id = self.pick(2, 3, 10)
-        return {"batch_id": batch_id, "source_file": f"{self.pick('a', 'B', '😀', 'ｚ')}{batch_id}", "record_index": number}
+        batch_id, letter = self.pick(2, 3, 10), self.pick("a", "B", "😀", "ｚ")
+        return {"batch_id": batch_id, "source_file": f"{letter}{batch_id}", "record_index": number}
 
     def captures(self):
         rows = [
@@ -223,6 +223,23 @@ class OddCrawl:
             for number in range(120)
         ]
 
+    def news_page(self, number):
+        url = self.pick(*self.URLS)
+        return {"fetch_id": number, "url": url, "html": self.pick(None, "", "nur Text", *[self.page()] * 12)}
+
+    def web_page(self, number):
+        html = f"<article><h1>{self.text(2)}</h1><p><b>the {self.text()}<br>x</article><footer>&copy;"
+        return {"page_id": number, "url": self.pick(None, *self.URLS), "html": self.pick(None, html, html, html)}
+
+    def document(self, number):
+        text = self.pick(None, "", *[self.text(30)] * 4)
+        return {"doc_id": number, "text": text, "lang": self.pick(None, "de", "en", "EN")}
+
+    def request(self, number, verb):
+        url = self.pick(f"{DAILY}/A", *(self.URLS[14:] if verb == "delete" else self.URLS))
+        names = self.pick(None, [], [None], ["headline", "headline", "Author"], ["postings", None, "size_bytes"])
+        return {"request_id": number, "verb": verb, "url": url, "field_names": names}
+
     def tables(self):
         rules = [
             ("", "headline", "[itemprop=headline]", "text", None),
@@ -236,33 +253,19 @@ class OddCrawl:
             ("www.vantrapost", "other", "nav a", "count", None),
         ]
         lists = {"stop_de": "um ÜBER die die", "stop_en": "The", "protected_en": "Ponies"}
-        groups = ["Stadt,Ort,stadt", "Ort,alter Markt,Quelle", "Haus,Häuser"]
-        field_names = [None, [], [None], ["headline", "headline", "Author"], ["postings", None, "size_bytes"]]
+        groups = [["Stadt", "Ort", "stadt"], ["Ort", "alter Markt", "Quelle"], ["Haus", "Häuser"]]
+        verbs = ["get"] * 40 + ["body"] * 30 + ["delete"] * 6
         return {
             "archive_files": self.archive_files(),
             "warc_records": self.warc_records(),
             "captures": self.captures(),
             "stored_versions": self.stored_versions(),
             "search_forms": self.search_forms(),
-            "news_pages": [
-                {"fetch_id": n, "url": self.pick(*self.URLS), "html": self.pick(None, "", "nur Text", *[self.page()] * 12)}
-                for n in range(80)
-            ],
-            "pages": [
-                {"page_id": n, "url": self.pick(None, *self.URLS), "html": self.pick(None, html, html, html)}
-                for n in range(80)
-                for html in [f"<article><h1>{self.text(2)}</h1><p><b>the {self.text()}<br>x</article><footer>&copy;"]
-            ],
-            "documents": [
-                {"doc_id": n, "text": self.pick(None, "", *[self.text(30)] * 4), "lang": self.pick(None, "de", "en", "EN")}
-                for n in range(40)
-            ],
-            "record_requests": [
-                {"request_id": n, "verb": verb, "url": self.pick(f"{DAILY}/A", *urls), "field_names": self.pick(*field_names)}
-                for n, verb in enumerate(["get"] * 40 + ["body"] * 30 + ["delete"] * 6)
-                for urls in [self.URLS[14:] if verb == "delete" else self.URLS]
-            ],
+            "news_pages": list(map(self.news_page, range(80))),
+            "pages": list(map(self.web_page, range(80))),
+            "documents": list(map(self.document, range(40))),
+            "record_requests": [self.request(number, verb) for number, verb in enumerate(verbs)],
             "site_rules": [dict(zip(INPUT_TABLES["site_rules"], (n, *rule))) for n, rule in enumerate(rules)],
             "word_lists": [{"list_name": name, "word": word} for name, text in lists.items() for word in text.split()],
-            "synonym_groups": [{"group_id": n, "word": word} for n, text in enumerate(groups) for word in text.split(",")],
+            "synonym_groups": [{"group_id": n, "word": word} for n, group in enumerate(groups) for word in group],
         }

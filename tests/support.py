@@ -46,6 +46,11 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def task_sizes(frame):
+    """The number of rows that each task gives."""
+    return [size for _, size in frame.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+
+
 def _exact_part(row):
     return [(value is not None, value) for value in row if not isinstance(value, float)]
 

@@ -8,11 +8,11 @@ from hypothesis import strategies as st
 
 from pressvault.operators.responses import usable_responses
 from pressvault.parsing.warc import DamagedRecord, read_records
-from pressvault.sources.archives import list_archives, read_archives
+from pressvault.sources.archives import WarcSource, list_archives, read_archives
 from pressvault.sources.files import move_folder, write_files
 from pressvault.sources.tables import literal_table
 from tests.samples import RESPONSE, http_block, packed, warc_record
-from tests.support import tuples_of
+from tests.support import assert_same_tables, task_sizes, tuples_of
 
 GOOD = warc_record("http://a.test/", b"block")
 
@@ -65,6 +65,18 @@ def test_a_broken_gzip_member_keeps_the_records_before_it():
     assert blocks(member + member[:-8] + bytes(8), True) == [b"block", "bad_gzip"]
     assert blocks(member + b"junk" + member, True) == [b"block", "bad_gzip"]
     assert blocks(member + member[:20], True) == [b"block", "cut_short"]
+    assert blocks(gzip.compress(GOOD * 3)[:-8] + bytes(8), True) == [b"block", b"block", "bad_gzip"]
+
+
+def test_archives_as_a_spark_format(spark, tmp_path):
+    (tmp_path / "batch_id=7").mkdir()
+    (tmp_path / "batch_id=7" / "a.warc.gz").write_bytes(packed(GOOD, warc_record("u", b"", mime="text/dns")))
+    (tmp_path / "b.warc").write_bytes(GOOD + b"junk")
+    (tmp_path / "crawl.log").write_text("done")
+    spark.dataSource.register(WarcSource)
+    records = spark.read.format("warc").option("mime", RESPONSE).load(str(tmp_path))
+    assert records.count() == 3
+    assert_same_tables(records, read_archives(list_archives(spark, str(tmp_path), plain_too=True), mime=RESPONSE))
 
 
 def test_strict_modes_fail(spark, tmp_path):
@@ -87,7 +99,7 @@ def test_a_cut_payload_is_still_a_capture(spark, tmp_path):
 def test_the_records_of_one_huge_file_are_shared_out(spark, tmp_path):
     (tmp_path / "huge.warc").write_bytes(GOOD * 5000)
     records = read_archives(list_archives(spark, str(tmp_path), plain_too=True))
-    sizes = [size for (size,) in tuples_of(records.selectExpr("spark_partition_id() AS n").groupBy("n").count(), "count")]
+    sizes = task_sizes(records)
     assert sum(sizes) == 5000
     assert max(sizes) <= 2 * 5000 / spark.sparkContext.defaultParallelism
 

@@ -8,7 +8,14 @@ from tests.samples import DAILY, article_page, http_block, packed, pdf, warc_rec
 
 @pytest.mark.parametrize(
     "command",
-    ["", "ingest --store s", "ingest --archives a", "monthly --store s --archives a", "delete --store s", "unindex --store s"],
+    [
+        "",
+        "ingest --store s",
+        "ingest --archives a",
+        "monthly --store s --archives a",
+        "delete --store s",
+        "unindex --store s",
+    ],
 )
 def test_missing_arguments_fail(command):
     with pytest.raises(SystemExit, match="2"):

@@ -2,7 +2,6 @@
 
 import hashlib
 import math
-import random
 from collections import Counter
 
 import numpy as np
@@ -47,7 +46,8 @@ def exact_page_rank(urls, edges):
     for url, target in edges:
         steps[number[target], number[url]] = 1
     steps[:, steps.sum(axis=0) == 0] = 1
-    return dict(zip(urls, np.linalg.solve(np.eye(len(urls)) - 0.85 * steps / steps.sum(axis=0), np.full(len(urls), 0.15))))
+    scores = np.linalg.solve(np.eye(len(urls)) - 0.85 * steps / steps.sum(axis=0), np.full(len(urls), 0.15))
+    return dict(zip(urls, scores))
 
 
 def test_link_rank_is_within_one_percent(spark, tables):
@@ -62,7 +62,8 @@ def test_link_rank_waits_for_rank_that_arrives_late(spark):
     targets = {n: 0 for n in range(30, 900)} | {n: n + 1 for n in range(29)} | {29: 28}
     edges = [(f"http://a/{n}", f"http://a/{target}") for n, target in targets.items()]
     pages = [{"url": url, "content_type": HTML, "body": f"<a href={target}>".encode()} for url, target in edges]
-    scores = dict(tuples_of(links.page_rank(literal_table(spark, INPUT_TABLES["stored_versions"], pages)), "url", "score"))
+    ranked = links.page_rank(literal_table(spark, INPUT_TABLES["stored_versions"], pages))
+    scores = dict(tuples_of(ranked, "url", "score"))
     assert scores == pytest.approx(exact_page_rank(list(scores), edges), rel=0.01)
 
 
@@ -70,7 +71,8 @@ def test_long_redirect_chains_and_loops(spark):
     chain = [{"url": f"c{n}", "target": f"c{n - 1}" if n else None} for n in range(70)]
     loop = [{"url": f"l{n}", "target": f"l{(n + 1) % 37}"} for n in range(37)] + [{"url": "into", "target": "l0"}]
     ends = links.follow_redirects(literal_table(spark, {"url": "string", "target": "string"}, chain + loop))
-    expected = [(f"c{n}", "c0", n, "captured") for n in range(1, 70)] + [(row["url"], None, None, "loop") for row in loop]
+    expected = [(f"c{n}", "c0", n, "captured") for n in range(1, 70)]
+    expected += [(row["url"], None, None, "loop") for row in loop]
     assert tuples_of(ends, *ends.columns) == sorted(expected)
 
 
@@ -81,7 +83,8 @@ def test_distinct_url_estimates(spark, tables):
     for row in rows:
         in_crawl = {one["url"] for one in by_host[row["host"]] if one["batch_id"] == row["batch_id"]}
         so_far = {one["url"] for one in by_host[row["host"]] if one["batch_id"] <= row["batch_id"]}
-        assert (row["urls_in_crawl"], row["urls_so_far"]) == pytest.approx((len(in_crawl), len(so_far)), rel=0.05, abs=2)
+        assert row["urls_in_crawl"] == pytest.approx(len(in_crawl), rel=0.05, abs=2)
+        assert row["urls_so_far"] == pytest.approx(len(so_far), rel=0.05, abs=2)
 
 
 def test_distinct_url_estimates_of_a_huge_host(spark):
@@ -165,13 +168,16 @@ def test_change_forecast(spark, tables):
     )
     assert all(0 <= row["probability"] <= 1 for row in rows)
     if len(rows) >= 1000:
-        changed, same = (np.array([row["probability"] for row in rows if row["changed"] is one]) for one in (True, False))
-        assert (np.sign(changed[:, None] - same).mean() + 1) / 2 >= 0.65
+        changed = np.array([row["probability"] for row in rows if row["changed"]])
+        same = np.array([row["probability"] for row in rows if not row["changed"]])
+        area_under_curve = (np.sign(changed[:, None] - same).mean() + 1) / 2
+        assert area_under_curve >= 0.65
 
 
 def test_the_forecast_sees_only_the_urls_of_the_latest_crawl(spark, data_root):
     captures, stored = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("captures", "stored_versions"))
     is_latest = F.col("batch_id") == captures.agg(F.max("batch_id")).first()[0]
     altered = captures.withColumn("article_body", F.when(is_latest, "anders").otherwise(F.col("article_body")))
-    first, second = (dict(tuples_of(learning.forecast_changes(one, stored), "url", "probability")) for one in (captures, altered))
+    forecasts = (learning.forecast_changes(one, stored) for one in (captures, altered))
+    first, second = (dict(tuples_of(forecast, "url", "probability")) for forecast in forecasts)
     assert first == pytest.approx(second, abs=1e-6)

@@ -12,7 +12,7 @@ from pressvault.queries.inputs import imported_store
 from pressvault.scratch import new_folder, temporary_tables
 from pressvault.session import settings
 from pressvault.sources.tables import read_table
-from tests.support import all_queries, plan_of, tuples_of
+from tests.support import all_queries, plan_of, task_sizes
 
 QUERIES = all_queries()
 
@@ -55,9 +55,9 @@ def test_a_hot_key_is_joined_in_several_tasks(spark):
     with settings(spark, unaided | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert HotKeys.of(rows, "key").values == (0,)
         joined = look_up(rows, spark.range(9000).toDF("key"), HotKeys("key", (0,), 32), ["id"], "inner")
-        sizes = tuples_of(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
-    assert sum(size for (size,) in sizes) == 9000
-    assert max(sizes) < (2000,)
+        sizes = task_sizes(joined)
+    assert sum(sizes) == 9000
+    assert max(sizes) < 2000
 
 
 def test_temporary_tables_live_in_the_shared_folder_until_the_block_ends(spark):

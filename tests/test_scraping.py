@@ -65,8 +65,9 @@ def test_gazette_layout_with_public_vocabularies(spark):
 
 
 def test_dates_are_read_in_the_newspapers_zone(spark):
-    assert scraped(spark, "http://daily.test/", DAILY_PAGE, "Europe/Vienna")["date_published"] == utc(2014, 7, 28, 15, 24)
-    assert scraped(spark, "http://gazette.test/", GAZETTE_PAGE, "Europe/Berlin")["date_published"] == utc(2014, 7, 10, 22)
+    daily = scraped(spark, "http://daily.test/", DAILY_PAGE, "Europe/Vienna")
+    gazette = scraped(spark, "http://gazette.test/", GAZETTE_PAGE, "Europe/Berlin")
+    assert (daily["date_published"], gazette["date_published"]) == (utc(2014, 7, 28, 15, 24), utc(2014, 7, 10, 22))
 
 
 @pytest.mark.parametrize(

@@ -50,7 +50,8 @@ def test_deep_pages_are_exact(spark):
 
 def test_offered_pages(spark):
     counts = spark.sql("SELECT id AS form_id, id AS hit_count, 10 AS first_hit FROM VALUES 10, 11, 201 AS t(id)")
-    assert tuples_of(results.offered_pages(counts).groupBy("form_id").count(), "form_id", "count") == [(11, 2), (201, 20)]
+    pages = results.offered_pages(counts)
+    assert tuples_of(pages.groupBy("form_id").count(), "form_id", "count") == [(11, 2), (201, 20)]
 
 
 def test_boolean_roles(spark):
@@ -64,13 +65,26 @@ def test_boolean_roles(spark):
         "range": Query(should=[a, Range("size_bytes", low=3)], must_not=[Range("size_bytes", high=1)]),
         "stop word": Query(must=[Term("headline", "aus")]),
     }
-    scores = {(name, int(url)): s for name, url, s in tuples_of(run_queries(index, queries, True), "search_name", "url", "score")}
+    rows = tuples_of(run_queries(index, queries, scored=True), "search_name", "url", "score")
+    scores = {(name, int(url)): score for name, url, score in rows}
     found = {name: [url for search, url in scores if search == name] for name in queries}
-    assert found == {"all": [0, 1, 2, 3], "and": [0], "not": [2, 3], "optional": [0, 1], "range": [1, 2], "stop word": []}
+    assert found == {
+        "all": [0, 1, 2, 3],
+        "and": [0],
+        "not": [2, 3],
+        "optional": [0, 1],
+        "range": [1, 2],
+        "stop word": [],
+    }
     assert scores["all", 3] == 1
     assert scores["optional", 0] > scores["optional", 1]
 
 
+def test_a_query_of_ranges_alone_scores_one(spark):
+    hit = run_queries(index_of(spark, size_bytes=[1, 2]), {"large": Query(must=[Range("size_bytes", 2)])}, scored=True)
+    assert tuples_of(hit, "url", "score") == [("0001", 1.0)]
+
+
 @pytest.mark.parametrize("clause", [Term("body", "two words"), Term("size", "1")])
 def test_unclear_clauses_are_refused(spark, clause):
     with pytest.raises(ValueError):

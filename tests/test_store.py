@@ -9,10 +9,10 @@ from pressvault.plans import export, indexing, ingest, records
 from pressvault.plans.monthly import run_monthly
 from pressvault.schemas import INPUT_TABLES, RECORD
 from pressvault.sources.archives import list_archives
-from pressvault.sources.store import COUNTS, QUARANTINE, RUNS, PageStore
-from pressvault.sources.table_set import TableSet
 from pressvault.sources.tables import literal_table
-from tests.samples import HTML, OddCrawl, article_page, http_block, packed, warc_record
+from pressvault.store.pages import COUNTS, QUARANTINE, RUNS, PageStore
+from pressvault.store.table_set import TableSet
+from tests.samples import HTML, OddCrawl, article_page, capture, http_block, packed, warc_record
 from tests.support import assert_same_tables, tuples_of, utc
 
 
@@ -93,7 +93,8 @@ def test_the_monthly_routine_sets_aside_only_what_it_has_ingested(store, tmp_pat
     run(2)
     staged = {str(path.relative_to(tmp_path / "staging")) for path in (tmp_path / "staging").rglob("*.gz")}
     assert staged == {"processed/batch_id=1/f1.warc.gz", "incoming/batch_id=2/f2.warc.gz"}
-    assert tuples_of(store.read(RUNS), "batch_id", "staged_files", "rejects", "urls_after") == [(1, 1, 1, 3), (2, 1, 1, 3)]
+    figures = tuples_of(store.read(RUNS), "batch_id", "staged_files", "rejects", "urls_after")
+    assert figures == [(1, 1, 1, 3), (2, 1, 1, 3)]
 
 
 def test_merging_crawl_by_crawl_equals_merging_at_once(spark, tmp_path):
@@ -121,9 +122,9 @@ def test_a_deleted_page_is_gone_everywhere_and_may_start_anew(spark, store, tmp_
 def test_deleting_by_query_touches_one_index_only(store):
     indexing.build_index(store, "other")
     for _ in range(2):
-        indexing.delete_by_query(store, Query(must=[Term("body", "Wetter")]))
+        records.delete_by_query(store, Query(must=[Term("body", "Wetter")]))
         assert body_terms(store) == [("../c", "stadt"), ("a", "haus")]
-    indexing.delete_by_query(store, Query())
+    records.delete_by_query(store, Query())
     assert store.index().documents.isEmpty() and store.index().entries().isEmpty()
     assert len(body_terms(store, "other")) == store.records().count() == 3
     indexing.drop_index(store, "other")
@@ -131,6 +132,17 @@ def test_deleting_by_query_touches_one_index_only(store):
         store.index("other")
 
 
+def test_a_new_count_does_not_bring_back_a_page_that_was_taken_out_of_the_index(spark, tmp_path):
+    store = ingest.open_store(spark, str(tmp_path))
+    for number, postings in enumerate([1, 2]):
+        rows = [capture(2 * number + n, number, 1, url, postings, url) for n, url in enumerate(["haus", "wetter"])]
+        ingest.merge_captures(store, literal_table(spark, INPUT_TABLES["captures"], rows))
+        if not number:
+            records.delete_by_query(store, Query(must=[Term("article_body", "Wetter")]))
+    assert tuples_of(store.index().documents, "url", "postings") == [("haus", 2)]
+    assert tuples_of(store.records(), "url", "version_no", "postings") == [("haus", 1, 2), ("wetter", 1, 2)]
+
+
 def test_exporting_again_leaves_the_same_files(spark, store, tmp_path):
     chosen = export.fetch_with_bodies(store, urls(spark, "../c", "unknown"))
     for _ in range(2):

@@ -1,8 +1,8 @@
 import pytest
 
 from pressvault.schemas import CAPTURE, SEARCH_FORM
-from pressvault.sources.table_set import TableSet
 from pressvault.sources.tables import literal_table
+from pressvault.store.table_set import TableSet
 from pressvault.streaming import captures
 from pressvault.streaming.common import capture_stream, start_on_tables
 from tests.samples import capture
@@ -39,7 +39,7 @@ def test_a_micro_batch_that_fails_halfway_is_applied_once(deliver):
             if fails:
                 raise OSError("made up for the test")
 
-        return start_on_tables(stream, tables, "test", apply, None)
+        return start_on_tables(stream, tables, [captures.ALERTS], apply, None)
 
     with pytest.raises(Exception, match="made up for the test"):
         deliver(start, capture(0, 0, 1), fails=True)
@@ -53,6 +53,14 @@ def test_activity_counts_late_rows_and_no_repeats_across_micro_batches(deliver):
     assert totals == [(1, 7, 0), (2, 5, 1)]
 
 
+def test_a_long_running_stream_merges_its_folders(deliver, monkeypatch):
+    monkeypatch.setattr("pressvault.streaming.common.MAX_FOLDERS", 1)
+    for number in range(2):
+        tables = deliver(captures.start_activity_monitor, capture(number, 0, 5))
+    assert len(tables.folders(captures.HOURLY_ACTIVITY)) == 1
+    assert tuples_of(tables.read(captures.HOURLY_ACTIVITY), "total_bytes") == [(10,)]
+
+
 def test_a_page_alerts_once(spark, deliver):
     forms = literal_table(spark, SEARCH_FORM, [{"form_id": 1, "word": "Haus"}, {"form_id": 2}])
     deliver(captures.start_search_alerts, capture(0, 0, 1, "Stadt"), capture(1, 1, 1, "Haus"), forms=forms)
