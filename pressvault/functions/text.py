@@ -46,9 +46,19 @@ def keep_terms(terms: ColumnOrName, wanted: TermFilter) -> Column:
     return F.transform(terms, lambda term: F.when(wanted(term), term).otherwise(GAP))
 
 
+@lru_cache(maxsize=16)
+def _literals(words: frozenset[str]) -> tuple[Column, ...]:
+    """Each literal takes several calls into the JVM to build, and one plan uses the same stop words many times."""
+    return tuple(map(F.lit, sorted(words)))
+
+
+def one_of(terms: Collection[str]) -> TermFilter:
+    return lambda term: term.isin(*_literals(frozenset(terms)))
+
+
 def without_words(terms: ColumnOrName, words: Collection[str]) -> Column:
     """Turn the listed lower-case words into gaps."""
-    return keep_terms(terms, lambda term: ~term.isin(sorted(words)))
+    return keep_terms(terms, lambda term: ~one_of(words)(term))
 
 
 def without_gaps(terms: ColumnOrName) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.scoring import idf, length_norm
+from pressvault.functions.text import one_of
 from pressvault.operators.frames import aggregate
-from pressvault.operators.index import Index, one_of
+from pressvault.operators.index import Index
 from pressvault.sources.tables import literal_table
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from pressvault.functions.fields import or_empty
 from pressvault.functions.scoring import length_norm
-from pressvault.functions.text import MAX_TOKEN_LENGTH, positioned_terms
+from pressvault.functions.text import MAX_TOKEN_LENGTH, one_of, positioned_terms
 from pressvault.functions.times import time_on_day
 from pressvault.operators.frames import aggregate, union_all
-from pressvault.operators.index import Analyzer, Index, one_of, with_url_terms
+from pressvault.operators.index import Analyzer, Index, with_url_terms
 from pressvault.operators.skew import QueryTable, spread
 from pressvault.schemas import SEARCH_FORM
 from pressvault.sources.tables import literal_table

@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressvault.functions.text import TermFilter, general_terms, positioned_terms, without_gaps
+from pressvault.functions.text import TermFilter, general_terms, one_of, positioned_terms, without_gaps
 from pressvault.operators.frames import aggregate
-from pressvault.operators.index import Index, one_of
+from pressvault.operators.index import Index
 from pressvault.operators.skew import QueryTable
 from pressvault.sources.tables import literal_table
 

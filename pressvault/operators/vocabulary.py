@@ -72,13 +72,17 @@ def trending_terms(records: DataFrame, analyzer: Analyzer, per_month: int = 10)
 
 
 def _pick_labels(hit_terms: DataFrame, hit_count: int, excluded: Collection[str], max_labels: int) -> list[str]:
-    """Pick labels a few at a time, each time by their TF-IDF weight in the hits that no label covers yet."""
+    """Pick labels a few at a time, each time by their TF-IDF weight in the hits that no label covers yet.
+
+    Repeats mark a hit's subject, but count only up to three so that a few very long articles cannot decide.
+    """
+    open_weight = "sum(if(is_covered, 0, power(least(tf, 3), 2)))"
     labels: list[str] = []
     while len(labels) < max_labels:
         is_covered = F.exists("terms", lambda entry: entry.term.isin(labels))
         uses = hit_terms.withColumn("is_covered", is_covered).select("is_covered", F.inline_outer("terms"))
         best = (
-            aggregate(uses.groupBy("term"), hits="count(*)", open_weight="sum(if(is_covered, 0, tf * tf))")
+            aggregate(uses.groupBy("term"), hits="count(*)", open_weight=open_weight)
             .where(f"hits >= 2 AND 2 * hits <= {hit_count} AND open_weight > 0")
             .where(~F.col("term").isin(*excluded, GAP))
             .orderBy(F.expr(f"open_weight * power(ln({hit_count} / hits), 2)").desc(), "term")

@@ -167,6 +167,8 @@ class Page:
 
     def _depth_of(self, tags: frozenset[str] | tuple[str], scope: frozenset[str]) -> int | None:
         """The innermost open element among `tags`, unless one of `scope` is further in."""
+        if not any(map(self._open_count.get, tags)):
+            return None
         for depth in range(len(self._open) - 1, 1, -1):
             tag = self._open[depth].tag
             if tag in tags:
@@ -218,9 +220,7 @@ class Page:
         if self._open[-1].tag == tag and len(self._open) > 2:
             self._close()
             return
-        depth = None
-        if self._open_count[tag] or tag in _HEADINGS:
-            depth = self._depth_of(_HEADINGS if tag in _HEADINGS else (tag,), _END_SCOPES.get(tag, _SPECIAL))
+        depth = self._depth_of(_HEADINGS if tag in _HEADINGS else (tag,), _END_SCOPES.get(tag, _SPECIAL))
         if depth is None:
             if tag in ("br", "p"):
                 self._start(tag, "")

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 _LOCATION = re.compile(r"(?:([A-Za-z][\w+.-]*):(//[^/]*)?)?(.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def qualify(spark: SparkSession, location: str) -> str:
     """Spell out the file system that Spark takes a location to be on, so that every machine reads it alike."""
@@ -24,7 +26,10 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = _LOCATION.fullmatch(location).groups()
     if scheme in (None, "file"):
         return fs.LocalFileSystem(), path
-    filesystem, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{authority or '//'}/")
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{authority or '//'}/"
+    if uri not in _connections:
+        _connections[uri] = fs.FileSystem.from_uri(uri)
+    filesystem, root = _connections[uri]
     return filesystem, root.rstrip("/") + path
 
 

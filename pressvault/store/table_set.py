@@ -10,6 +10,7 @@ overwritten or removed. There is one writer at a time.
 
 import copy
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,8 @@ from pressvault.session import concurrently
 from pressvault.sources.filesystem import create_file, entries, exists, open_file, qualify
 from pressvault.sources.tables import literal_table
 
+_RUN_FOLDER = re.compile(r"[^/]+/\d{10}-[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -91,9 +94,9 @@ class TableSet:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished runs, which may be removed once no job is running."""
         used = {folder for kind in ("rows", "retired") for folders in self.state[kind].values() for folder in folders}
-        tables = [name for name, entry in entries(self.root) if not entry.is_file and not name.startswith("_")]
+        tables = [name for name, entry in entries(self.root) if not entry.is_file]
         present = {f"{table}/{name}" for table in tables for name, _ in entries(f"{self.root}/{table}")}
-        return [f"{self.root}/{folder}" for folder in sorted(present - used)]
+        return [f"{self.root}/{folder}" for folder in sorted(present - used) if _RUN_FOLDER.fullmatch(folder)]
 
 
 class Run:

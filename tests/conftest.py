@@ -3,8 +3,8 @@ import os
 import pytest
 
 from pressvault.session import get_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.brute_force.expected import Expected
+from tests.samples import OddCrawl, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +29,14 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the sample tables in `sf0.001`, `sf0.01` and `sf0.1`."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), OddCrawl().tables())
+
+
+@pytest.fixture(scope="session", params=["odd", "large"])
+def tables(request, odd_dir, data_root):
+    """The odd tables, and sample tables large enough to measure accuracy on, with their expected results."""
+    return Expected(odd_dir if request.param == "odd" else f"{data_root}/sf0.1")

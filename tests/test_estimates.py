@@ -8,30 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pressvault.operators import learning, links, sketches
+from pressvault.operators import learning, sketches
 from pressvault.operators.index import Analyzer
 from pressvault.schemas import INPUT_TABLES
 from pressvault.sources.tables import literal_table, read_table
-from tests.brute_force.expected import Expected, grouped, site
+from tests.brute_force.expected import grouped, site
 from tests.brute_force.pages import media_type
-from tests.samples import HTML, OddCrawl, write_tables
 from tests.support import all_queries, rows_of, tuples_of
 
 QUERIES = all_queries()
 
 
-@pytest.fixture(scope="module")
-def large(data_root):
-    return Expected(f"{data_root}/sf0.1")
-
-
-@pytest.fixture(scope="module", params=["odd", "large"])
-def tables(request, tmp_path_factory):
-    if request.param == "large":
-        return request.getfixturevalue("large")
-    return Expected(write_tables(tmp_path_factory.mktemp("odd"), OddCrawl().tables()))
-
-
 def run(spark, name, tables):
     return rows_of(QUERIES[name](spark, tables.data_dir))
 
@@ -40,42 +27,6 @@ def top_share(values):
     return Counter(values).most_common(1)[0][1] / len(values)
 
 
-def exact_page_rank(urls, edges):
-    number = {url: n for n, url in enumerate(urls)}
-    steps = np.zeros((len(urls), len(urls)))
-    for url, target in edges:
-        steps[number[target], number[url]] = 1
-    steps[:, steps.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(urls)) - 0.85 * steps / steps.sum(axis=0), np.full(len(urls), 0.15))
-    return dict(zip(urls, scores))
-
-
-def test_link_rank_is_within_one_percent(spark, tables):
-    rows, edges = run(spark, "link_rank", tables), tables.edges()
-    assert {row["url"]: row["score"] for row in rows} == pytest.approx(exact_page_rank(tables.current, edges), rel=0.01)
-    assert +Counter({row["url"]: row["out_links"] for row in rows}) == Counter(url for url, _ in edges)
-    assert +Counter({row["url"]: row["in_links"] for row in rows}) == Counter(target for _, target in edges)
-
-
-def test_link_rank_waits_for_rank_that_arrives_late(spark):
-    """Many pages link to the start of a long chain that ends in a cycle."""
-    targets = {n: 0 for n in range(30, 900)} | {n: n + 1 for n in range(29)} | {29: 28}
-    edges = [(f"http://a/{n}", f"http://a/{target}") for n, target in targets.items()]
-    pages = [{"url": url, "content_type": HTML, "body": f"<a href={target}>".encode()} for url, target in edges]
-    ranked = links.page_rank(literal_table(spark, INPUT_TABLES["stored_versions"], pages))
-    scores = dict(tuples_of(ranked, "url", "score"))
-    assert scores == pytest.approx(exact_page_rank(list(scores), edges), rel=0.01)
-
-
-def test_long_redirect_chains_and_loops(spark):
-    chain = [{"url": f"c{n}", "target": f"c{n - 1}" if n else None} for n in range(70)]
-    loop = [{"url": f"l{n}", "target": f"l{(n + 1) % 37}"} for n in range(37)] + [{"url": "into", "target": "l0"}]
-    ends = links.follow_redirects(literal_table(spark, {"url": "string", "target": "string"}, chain + loop))
-    expected = [(f"c{n}", "c0", n, "captured") for n in range(1, 70)]
-    expected += [(row["url"], None, None, "loop") for row in loop]
-    assert tuples_of(ends, *ends.columns) == sorted(expected)
-
-
 def test_distinct_url_estimates(spark, tables):
     by_host = grouped((row for row in tables.table("captures") if row["url"] is not None), site)
     rows = run(spark, "approx_distinct_urls", tables)

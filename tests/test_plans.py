@@ -6,7 +6,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from pressvault.operators.index import Analyzer, analyze_fields, one_of, term_entries
+from pressvault.functions.text import one_of
+from pressvault.operators.index import Analyzer, analyze_fields, term_entries
 from pressvault.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, look_up
 from pressvault.queries.inputs import imported_store
 from pressvault.scratch import new_folder, temporary_tables

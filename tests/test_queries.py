@@ -10,7 +10,7 @@ from pressvault.queries.sql import statements
 from pressvault.schemas import INPUT_TABLES
 from pressvault.session import settings
 from tests.brute_force.expected import Expected
-from tests.samples import OddCrawl, write_tables
+from tests.samples import write_tables
 from tests.support import all_queries, assert_same_rows, plan_of
 
 QUERIES = all_queries()
@@ -58,9 +58,9 @@ def on_sample_tables(spark, data_root, request):
 
 
 @pytest.fixture(scope="module")
-def on_odd_tables(spark, tmp_path_factory, request):
+def on_odd_tables(spark, odd_dir, request):
     with settings(spark, AS_IF_HUGE):
-        return Outcomes(spark, write_tables(tmp_path_factory.mktemp("odd"), OddCrawl().tables()), request)
+        return Outcomes(spark, odd_dir, request)
 
 
 @pytest.fixture(scope="module")

@@ -65,6 +65,7 @@ def test_rejects_are_quarantined_and_a_strict_run_leaves_no_trace(spark, store,
 
 
 def test_an_abandoned_run_is_invisible_and_its_folders_are_listed(spark, store, tmp_path):
+    (tmp_path / "a store+1" / "notes" / "not of any run").mkdir(parents=True)
     assert store.unused_folders() == []
     with ingest.ingest_run(store) as run:
         run.take_files(list_archives(spark, crawl(tmp_path / "in", "one", ("d", http_block("neu")))))
