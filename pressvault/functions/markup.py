@@ -15,7 +15,7 @@ from pressvault.parsing.arrays import values_of
 from pressvault.parsing.charsets import decode, find_codec
 from pressvault.parsing.documents import office_text, pdf_text, xml_text
 from pressvault.parsing.html import Page, collapse_space
-from pressvault.parsing.selectors import read_selector, select
+from pressvault.parsing.selectors import Step, may_match, read_selector, select
 
 FIRST_MATCH_MODES = ("text", "own_text", "attr")
 TRAIL_MODES = ("trail", "trail_rest")
@@ -68,16 +68,21 @@ def decoded(payload: ColumnOrName, charset: ColumnOrName) -> Column:
     return _per_row(decode, pa.string(), payload, charset)
 
 
-def _reader(rule: Rule) -> Callable[[Page], list[str]]:
-    if rule.problem():
-        return lambda page: []
-    steps, mode, attr_name = read_selector(rule.selector), rule.mode, (rule.attr_name or "").lower()
+def _read_rule(page: Page, rule: Rule, steps: list[Step]) -> list[str]:
+    matches = islice(select(page, steps), None if rule.mode in TRAIL_MODES else 1)
+    if rule.mode == "attr":
+        return [element.attribute(rule.attr_name.lower()) or "" for element in matches]
+    return list(map(page.own_text if rule.mode == "own_text" else page.text, matches))
 
-    def read(page: Page) -> list[str]:
-        matches = islice(select(page, steps), None if mode in TRAIL_MODES else 1)
-        if mode == "attr":
-            return [element.attribute(attr_name) or "" for element in matches]
-        return list(map(page.own_text if mode == "own_text" else page.text, matches))
+
+def _profile_reader(rules: Sequence[Rule]) -> Callable[[str | None], list[list[str]]]:
+    selectors = [None if rule.problem() else read_selector(rule.selector) for rule in rules]
+
+    def read(html: str | None) -> list[list[str]]:
+        if html is None or not may_match(html, filter(None, selectors)):
+            return [[] for _ in rules]
+        page = Page(html)
+        return [_read_rule(page, rule, steps) if steps else [] for rule, steps in zip(rules, selectors)]
 
     return read
 
@@ -90,12 +95,10 @@ def rule_matches(
     fallback_charset: str | None = None,
 ) -> Column:
     """For each rule of the row's profile, the array of strings that it finds. See `rule_value`."""
-    readers = [[_reader(rule) for rule in profile] for profile in profiles]
+    readers = list(map(_profile_reader, profiles))
 
     def apply_rules(content: bytes | None, charset_name: str | None, number: int) -> list[list[str]]:
-        html = decode(content, charset_name, fallback_charset)
-        page = None if html is None else Page(html)
-        return [read(page) if page else [] for read in readers[number]]
+        return readers[number](decode(content, charset_name, fallback_charset))
 
     return _per_row(apply_rules, pa.list_(pa.list_(pa.string())), payload, charset, profile_no)
 

@@ -14,3 +14,8 @@ def length_norm(field_length: str) -> Column:
     exact = f"(1 / sqrt({field_length}))"
     last_digit = f"power(2, floor(log2({exact})) - 2)"
     return F.expr(f"floor({exact} / {last_digit}) * {last_digit}")
+
+
+def comparable(score: Column) -> Column:
+    """A score to six decimals, so that the order of a floating-point sum cannot change a ranking."""
+    return F.round(score, 6)

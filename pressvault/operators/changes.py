@@ -1,18 +1,15 @@
 """Deciding which captures become a new version of their page.
 
-Each capture is compared with its page's head, the last accepted one. A rejected capture leaves the head alone, so a
-decision depends on all decisions before it and no window function can state it. Spark sorts each page's captures
-and one pass over them decides.
+A rejected capture leaves its page's head alone, so a decision depends on all decisions before it and no window
+function can state it. Spark sorts each page's captures and one pass over them applies the `version_rule`.
 
-A page with too many captures for one task is cut into slices. A slice can tell only a handful of incoming heads
-apart, so all slices work out in parallel what they would do with each of those. Chaining these short summaries gives
-every slice its true incoming head, and then the same single pass decides it.
+A page with too many captures for one task is cut into slices, which are summarised in parallel. Chaining the short
+summaries gives every slice its true incoming head, and then the same single pass decides it.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, product
+from itertools import groupby
 from operator import itemgetter
-from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,38 +17,16 @@ from pyspark.sql import functions as F
 
 from pressvault.operators.frames import union_all
 from pressvault.operators.skew import HotKeys
+from pressvault.operators.version_rule import Head, decide, skip_ahead, summarize
 from pressvault.parsing.arrays import values_of
 from pressvault.schemas import ARRIVAL
 from pressvault.scratch import Materializer, materialize
 
-ACCEPTED_REASONS = ("first", "article_new", "size_changed")
 ARTICLE_DIGEST = "unhex(sha2(article_body, 256))"
 
 _COMPARED = ("time", "size", "article")
 _HEAD_SCHEMA = "version_no bigint, time bigint, size bigint, article binary"
 _PROBE_SCHEMA = "probe_time bigint, probe_size bigint, probe_article binary"
-_MERGE_EVERY = 256
-
-_Capture = tuple[int, int, bytes | None]
-
-
-class _Head(NamedTuple):
-    version_no: int = 0
-    time: int | None = None
-    size: int | None = None
-    article: bytes | None = None
-
-
-def _decide(head: _Head, capture: _Capture) -> tuple[str, _Head]:
-    """The reason for accepting or rejecting a capture, and the head afterwards."""
-    time, size, article = capture
-    if article is not None:
-        reason = "article_same" if article == head.article else "article_new"
-    else:
-        reason = "same_date" if time == head.time else "same_size" if size == head.size else "size_changed"
-    if reason not in ACCEPTED_REASONS:
-        return reason, head
-    return "first" if head.time is None else reason, _Head(head.version_no + 1, time, size, article or head.article)
 
 
 def _tuples(rows: pa.RecordBatch | pa.Table, *names: str) -> Iterator[tuple]:
@@ -60,17 +35,17 @@ def _tuples(rows: pa.RecordBatch | pa.Table, *names: str) -> Iterator[tuple]:
 
 def _decide_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add `reason` and fill `version_no`. Rows that already have a number are heads and precede their captures."""
-    head, previous_place = _Head(), (None,)
+    head, previous_place = Head(), (None,)
     for batch in batches:
         reasons, numbers = [], []
         rows = zip(_tuples(batch, "url", *ARRIVAL), values_of(batch["version_no"]), _tuples(batch, *_COMPARED))
         for place, version_no, capture in rows:
             if version_no is not None:
-                reason, head = "stored", _Head(version_no, *capture)
+                reason, head = "stored", Head(version_no, *capture)
             elif place == previous_place:
                 reason = "copy"
             else:
-                reason, head = _decide(head if place[0] == previous_place[0] else _Head(), capture)
+                reason, head = decide(head if place[0] == previous_place[0] else Head(), capture)
             previous_place = place
             reasons.append(reason)
             numbers.append(head.version_no)
@@ -81,61 +56,13 @@ def _decide_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _probes(captures: Sequence[_Capture]) -> set[_Head]:
-    """One incoming head for each way in which a slice can behave. None stands for any other value.
-
-    The head's article matters only to the slice's first article. Its time and size matter only until a capture is
-    accepted. Of those without an article that is the first, unless it shares the head's time or size; then it is
-    the first with another time, or size, unless that one shares the head's other value. By then both are known.
-    """
-
-    def first(values: Iterable[Any]) -> Any:
-        return next(iter(values), None)
-
-    plain = [capture for capture in captures if capture[2] is None]
-    first_time, first_size, _ = first(plain) or (None, None, None)
-    times = {None, first_time, first(time for time, size, _ in plain if size != first_size)}
-    sizes = {None, first_size, first(size for time, size, _ in plain if time != first_time)}
-    articles = {None, first(article for _, _, article in captures if article is not None)}
-    return {_Head(0, *values) for values in product(times, sizes, articles)}
-
-
-def _head_after(head: _Head, captures: Iterable[_Capture]) -> _Head:
-    for capture in captures:
-        head = _decide(head, capture)[1]
-    return head
-
-
-def _outcomes(captures: Sequence[_Capture]) -> dict[_Head, _Head]:
-    """The head that a slice leaves for each probe. Probes soon reach the same head and then share the work."""
-    heads = {probe: probe for probe in _probes(captures)}
-    for start in range(0, len(captures), _MERGE_EVERY):
-        stretch = captures[start : start + _MERGE_EVERY]
-        after = {state: _head_after(_Head(0, *state), stretch) for state in {head[1:] for head in heads.values()}}
-        heads = {probe: _followed_by(head, after[head[1:]]) for probe, head in heads.items()}
-    return heads
-
-
-def _followed_by(head: _Head, outcome: _Head) -> _Head:
-    """Apply an outcome, whose `version_no` counts the versions added."""
-    if not outcome.version_no:
-        return head
-    return _Head(head.version_no + outcome.version_no, outcome.time, outcome.size, outcome.article or head.article)
-
-
-def _past_slice(head: _Head, outcomes: dict[_Head, _Head]) -> _Head:
-    known_values = list(zip(*outcomes))[1:]
-    probe = _Head(0, *(value if value in known else None for value, known in zip(head[1:], known_values)))
-    return _followed_by(head, outcomes[probe])
-
-
-def _head_columns(heads: Iterable[_Head], prefix: str = "") -> dict[str, pa.Array]:
+def _head_columns(heads: Iterable[Head], prefix: str = "") -> dict[str, pa.Array]:
     types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-    return {prefix + name: pa.array(values, kind) for name, values, kind in zip(_Head._fields, zip(*heads), types)}
+    return {prefix + name: pa.array(values, kind) for name, values, kind in zip(Head._fields, zip(*heads), types)}
 
 
 def _summarize_slice(rows: pa.Table) -> pa.Table:
-    outcomes = _outcomes(list(_tuples(rows.sort_by([(name, "ascending") for name in ARRIVAL]), *_COMPARED)))
+    outcomes = summarize(list(_tuples(rows.sort_by([(name, "ascending") for name in ARRIVAL]), *_COMPARED)))
     place = {name: rows[name].take([0] * len(outcomes)) for name in ("url", "slice")}
     summary = place | _head_columns(outcomes.values()) | _head_columns(outcomes, "probe_")
     return pa.table(summary).drop_columns(["probe_version_no"])
@@ -143,14 +70,14 @@ def _summarize_slice(rows: pa.Table) -> pa.Table:
 
 def _chain_slices(summaries: pa.Table) -> pa.Table:
     """The incoming head of each of a page's slices. The stored head, if there is one, comes as slice 0."""
-    head, incoming = _Head(), {}
-    rows = _tuples(summaries.sort_by("slice"), "slice", *(f"probe_{name}" for name in _COMPARED), *_Head._fields)
+    head, incoming = Head(), {}
+    rows = _tuples(summaries.sort_by("slice"), "slice", *(f"probe_{name}" for name in _COMPARED), *Head._fields)
     for number, summary in groupby(rows, itemgetter(0)):
-        outcomes = {_Head(0, *row[1:4]): _Head(*row[4:]) for row in summary}
+        outcomes = {Head(0, *row[1:4]): Head(*row[4:]) for row in summary}
         if number == 0:
-            head = outcomes[_Head()]
+            head = outcomes[Head()]
         else:
-            incoming[number], head = head, _past_slice(head, outcomes)
+            incoming[number], head = head, skip_ahead(head, outcomes)
     place = {"url": summaries["url"].take([0] * len(incoming)), "slice": pa.array(list(incoming), pa.int32())}
     return pa.table(place | _head_columns(incoming.values()))
 
@@ -162,7 +89,7 @@ def _slice_heads(slices: DataFrame, stored_heads: DataFrame) -> DataFrame:
         .applyInArrow(_summarize_slice, f"url string, slice int, {_HEAD_SCHEMA}, {_PROBE_SCHEMA}")
     )
     return (
-        union_all([summaries, stored_heads.select("url", "slice", *_Head._fields)])
+        union_all([summaries, stored_heads.select("url", "slice", *Head._fields)])
         .groupBy("url")
         .applyInArrow(_chain_slices, f"url string, slice int, {_HEAD_SCHEMA}")
     )

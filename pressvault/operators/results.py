@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressvault.functions.fields import first_crumb, last_crumb, or_empty, site, size_label
+from pressvault.functions.scoring import comparable
 from pressvault.functions.times import utc_month
 from pressvault.operators.forms import Forms, match_forms
 from pressvault.operators.frames import aggregate
@@ -18,15 +19,10 @@ MAX_PAGES = 20
 SORT_KEYS = {"size asc": "size_bytes", "size desc": "~size_bytes", "postings desc": "~coalesce(postings, 0L)"}
 
 
-def by_relevance(score: Column) -> Column:
-    """Best first. Six decimals count, so that the order of a floating-point sum cannot change the order of hits."""
-    return F.round(score, 6).desc()
-
-
 def _with_sort_keys(hits: DataFrame) -> tuple[DataFrame, list[Column | str]]:
     cases = " ".join(f"WHEN '{name}' THEN {key}" for name, key in SORT_KEYS.items())
     keyed = hits.withColumn("sort_key", F.expr(f"CASE sort_by {cases} END"))
-    keyed = keyed.withColumn("relevance", F.expr("nvl2(sort_key, NULL, round(score, 6))"))
+    keyed = keyed.withColumn("relevance", comparable(F.expr("nvl2(sort_key, NULL, score)")))
     return keyed, ["sort_key", F.desc("relevance"), "url"]
 
 
@@ -53,7 +49,7 @@ def page_hits(hits: DataFrame, forms: Forms) -> DataFrame:
 
 def best_hits(hits: DataFrame, key: str) -> DataFrame:
     """The first page of one search's scored hits by relevance, url and key, with their `hit_no` in front."""
-    order = [by_relevance(F.col("score")), "url", key]
+    order = [comparable(F.col("score")).desc(), "url", key]
     page = hits.orderBy(*order).limit(PAGE_SIZE)
     return page.select((F.row_number().over(Window.orderBy(*order)) - 1).cast("long").alias("hit_no"), "*")
 

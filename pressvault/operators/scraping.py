@@ -1,7 +1,7 @@
 """Reading fields from tables of pages. Each page is parsed once, however many rules apply to it."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +46,7 @@ class Newspapers:
 
     @property
     def gazette(self) -> dict[str, Rule]:
-        """Where the gazette's pages keep their fields, in the daily's order. They show no comment count."""
+        """Where the gazette's pages keep their fields. They show no comment count."""
         return {
             "category": Rule(f"[itemtype={self.breadcrumb_type}] [itemprop=title]", "trail_rest"),
             "headline": self._in_article("[itemprop=headline]"),
@@ -86,14 +86,18 @@ def scrape_payloads(
     """
     daily, gazette = newspapers.daily, newspapers.gazette
     is_gazette = F.expr("profile = 'gazette'")
-    found = {name: F.expr(f"get(matches, {n})") for n, name in enumerate(daily)}
 
-    def value(name: str, rules: Mapping[str, Rule] = daily) -> Column:
-        return rule_value(found[name], rules[name].mode)
+    def matches(name: str) -> Column:
+        in_daily, in_gazette = (list(rules).index(name) if name in rules else -1 for rules in (daily, gazette))
+        return F.expr(f"get(matches, if(profile = 'gazette', {in_gazette}, {in_daily}))")
 
+    def value(name: str, mode: str = "text") -> Column:
+        return rule_value(matches(name), mode)
+
+    daily_path, gazette_path = (value("category", rules["category"].mode) for rules in (daily, gazette))
     date_text, zone = value("date_text"), newspapers.time_zone
     fields = {
-        "category": F.when(is_gazette, value("category", gazette)).otherwise(value("category")),
+        "category": F.when(is_gazette, gazette_path).otherwise(daily_path),
         "headline": value("headline"),
         "author": value("author"),
         "date_published": F.when(is_gazette, numeric_date(date_text, zone)).otherwise(austrian_time(date_text, zone)),
@@ -173,24 +177,24 @@ class SiteRules:
         )
         return literal_table(self._spark, columns, rows)
 
-    def apply(self, pages: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per page and rule that it takes: the page's `keep` columns, the rule and its `field_value`."""
+    def apply(self, pages: DataFrame, page_key: str) -> DataFrame:
+        """One row per page and rule that it takes: the `page_key` column, the rule and its `field_value`."""
         sites = F.lit(list(self._by_site)).cast("array<string>")
         fits = F.transform(sites, lambda host_text: F.contains("host", host_text))
         profiles = [[rule for _, _, rule in rules] for rules in self._by_site.values()]
         found = (
-            pages.selectExpr(*keep, "url AS page_url", "html")
+            pages.selectExpr(page_key, "url AS page_url", "html")
             .withColumn("host", host("page_url"))
             .withColumn("site_no", (F.array_position(fits, True) - 1).cast("int"))
             .where("site_no >= 0")
             .withColumn("by_rule", rule_matches(*_html_as_payload(), F.col("site_no"), profiles))
             .withColumn("host_text", F.get(sites, "site_no"))
-            .select(*keep, "host_text", F.posexplode("by_rule").alias("rule_no", "found"))
+            .select(page_key, "host_text", F.posexplode("by_rule").alias("rule_no", "found"))
         )
         value = rule_value(F.col("found"), "text")
         for mode in TRAIL_MODES:
             value = F.when(F.col("rule_mode") == mode, rule_value(F.col("found"), mode)).otherwise(value)
         # The rules passed the size check of `collect_settings`.
         return found.join(F.broadcast(self.report()), ["host_text", "rule_no"]).select(
-            *keep, "rule_id", "host_text", "field_name", value.alias("field_value")
+            page_key, "rule_id", "host_text", "field_name", value.alias("field_value")
         )

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.text import general_terms, term_positions
-from pressvault.operators.changes import ACCEPTED_REASONS, ARTICLE_DIGEST, decide_captures
+from pressvault.operators.changes import ARTICLE_DIGEST, decide_captures
 from pressvault.operators.frames import aggregate
 from pressvault.operators.responses import complete_captures
 from pressvault.operators.skew import HotKeys, carry_forward, look_up
+from pressvault.operators.version_rule import ACCEPTED_REASONS
 from pressvault.schemas import ARRIVAL, ARTICLE_FIELDS, RECORD, RECORD_FIELDS
 from pressvault.scratch import Materializer, materialize
 from pressvault.sources.tables import literal_table

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.fields import or_empty
+from pressvault.functions.scoring import comparable
 from pressvault.functions.text import GAP, general_terms, positioned_terms, without_gaps, without_words
 from pressvault.functions.times import utc_month
 from pressvault.operators.frames import aggregate, union_all
 from pressvault.operators.index import Analyzer, Index
 from pressvault.operators.ranking import top_rows
-from pressvault.operators.results import by_relevance
 from pressvault.operators.skew import spread
 from pressvault.schemas import ARRIVAL
 from pressvault.scratch import materialize, measured, temporary_tables
@@ -67,7 +67,7 @@ def trending_terms(records: DataFrame, analyzer: Analyzer, per_month: int = 10)
         .where("share > overall")
         .withColumn("score", F.expr("article_count * ln(share / overall)"))
     )
-    ranked = top_rows(scored, "pub_month", [by_relevance(F.col("score")), "term"], per_month)
+    ranked = top_rows(scored, "pub_month", [comparable(F.col("score")).desc(), "term"], per_month)
     return ranked.select("pub_month", "place", "term", "article_count", "score")
 
 

@@ -21,6 +21,9 @@ _HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
 # Elements whose edges separate words.
 _SPACED = _HEADINGS | _tags("title p div ul ol li table tr td th article section nav aside header footer blockquote")
 
+# Elements that a page can have without spelling them out.
+IMPLIED_TAGS = "html head body tbody tr"
+
 # Groups of elements from the parsing rules of the HTML standard.
 _VOID = _tags("area base basefont br col embed frame hr img input keygen link meta param source track wbr")
 _IN_HEAD = _tags("base head html link meta noscript script style template title")
@@ -82,6 +85,11 @@ def _decode_attribute_entity(entity: re.Match) -> str:
     return _decode_text(entity[0]) if entity[1] is None or entity[1] in html5 else entity[0]
 
 
+def siftable(markup: str) -> str:
+    """A text that contains every name and value in some markup in lower case, however it is written there."""
+    return (f"{markup} {_decode_text(markup)}" if "&" in markup else markup).lower()
+
+
 class Element:
     """`elements[index + 1 : stop]` are its descendants and `pieces[first_piece:stop_piece]` its text."""
 
@@ -127,9 +135,8 @@ class Page:
 
     @cached_property
     def start_tags(self) -> list[str]:
-        """Each element's name and attributes in lower case, to sift elements by before any attribute is read."""
-        tags = [f"{element.tag} {element.markup}" for element in self.elements]
-        return [(f"{tag} {_decode_text(tag)}" if "&" in tag else tag).lower() for tag in tags]
+        """Each element's name and attributes, to sift elements by before any attribute is read."""
+        return [siftable(f"{element.tag} {element.markup}") for element in self.elements]
 
     def text(self, element: Element | None = None) -> str:
         """The text of an element and its descendants, by default of the whole page."""

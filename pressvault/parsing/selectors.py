@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-from pressvault.parsing.html import Element, Page
+from pressvault.parsing.html import IMPLIED_TAGS, Element, Page, siftable
 
 _CONDITION = re.compile(r"""\#([\w-]+)|\.([\w-]+)|\[\s*([\w:-]+)\s*=\s*("[^"]*"|'[^']*'|[^\]"']*?)\s*\]""")
 _STEP = re.compile(rf"(?=\S)(\*|[A-Za-z][\w-]*)?((?:{_CONDITION.pattern})*)(?:\s+|\Z)")
@@ -54,6 +54,12 @@ def read_selector(selector: str) -> list[Step]:
     return steps
 
 
+def may_match(html: str, selectors: Iterable[list[Step]]) -> bool:
+    """False only if no selector can match. This costs a small fraction of parsing the page."""
+    text = f"{IMPLIED_TAGS} {siftable(html)}"
+    return any(all(step.clue in text for step in steps) for steps in selectors)
+
+
 def _descendant_ranges(ancestors: Iterable[Element]) -> Iterator[range]:
     covered = 0
     for ancestor in ancestors:

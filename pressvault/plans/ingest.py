@@ -14,8 +14,10 @@ from pressvault.operators.index import Analyzer
 from pressvault.operators.responses import (
     RESPONSE_MIME,
     check_responses,
+    complete_captures,
     distinct_records,
     http_responses,
+    incomplete_captures,
     with_missing_fields,
 )
 from pressvault.operators.scraping import Newspapers, scrape_declared_html, scrape_payloads
@@ -106,7 +108,7 @@ class IngestRun:
             lambda: self._write_bodies(captures, timeline),
             lambda: self._older_bodies(changed),
             lambda: run.upsert(COUNTS, timeline.saved_counts()),
-            lambda: run.append(QUARANTINE, scraped.where("problem IS NOT NULL").dropDuplicates(list(ARRIVAL))),
+            lambda: run.append(QUARANTINE, scraped.where("problem IS NOT NULL")),
         )
         for name in store.analyzers():
             self._index_writes += index_updates(run, store, name, changed, new_bodies.unionByName(older_bodies))
@@ -197,13 +199,9 @@ def ingest_records(store: PageStore, records: DataFrame, options: IngestOptions
 
 def merge_captures(store: PageStore, captures: DataFrame) -> None:
     """Merge captures that are already scraped and come without payloads. Incomplete ones are quarantined."""
-    scraped = with_missing_fields(captures).selectExpr(
-        *CAPTURE,
-        "binary(NULL) AS payload",
-        "string(NULL) AS body_sha256",
-        "concat('missing ', nullif(missing, '')) AS problem",
-        "binary(NULL) AS block",
-    )
+    rejects = with_missing_fields(incomplete_captures(captures).dropDuplicates(list(ARRIVAL)))
+    checked = union_all([complete_captures(captures), rejects.selectExpr(*CAPTURE, "'missing ' || missing AS problem")])
+    scraped = checked.selectExpr("*", "binary(NULL) AS payload", "string(NULL) AS body_sha256", "binary(NULL) AS block")
     with ingest_run(store) as run:
         run.take_scraped(scraped)
         run.finish()

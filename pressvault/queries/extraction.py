@@ -84,7 +84,7 @@ def comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's values under the user-supplied rules for its site. Unusable rules are logged and give null."""
-    return SiteRules(read_table(spark, data_dir, "site_rules")).apply(_news_pages(spark, data_dir), keep=["fetch_id"])
+    return SiteRules(read_table(spark, data_dir, "site_rules")).apply(_news_pages(spark, data_dir), "fetch_id")
 
 
 def extract_body_text(spark: SparkSession, data_dir: str) -> DataFrame:

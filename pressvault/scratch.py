@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressvault.sources.filesystem import exists, qualify, resolve
 
+# Computes rows once and returns the written table. Operators take one as `keep` to let the caller decide its lifetime.
 Materializer = Callable[[DataFrame], DataFrame]
 
 

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The default batch of 4096 rows takes gigabytes when each row holds a page.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # An ingest run compiles more classes than the default cache holds, and each later run needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,8 +3,8 @@ from itertools import product
 
 import pytest
 
-from pressvault.operators.changes import _Head, _head_after, _outcomes, _past_slice
 from pressvault.operators.skew import HOT_KEY_ROWS_SETTING
+from pressvault.operators.version_rule import Head, head_after, skip_ahead, summarize
 from pressvault.operators.versions import Timeline
 from pressvault.schemas import ARRIVAL, CAPTURE, RECORD, RECORD_FIELDS, VERSIONED_FIELDS
 from pressvault.session import settings
@@ -40,10 +40,10 @@ def test_a_history_with_every_reason(spark):
 @pytest.mark.parametrize("length", [1, 2, 3, 4])
 def test_a_slice_summary_is_right_for_every_incoming_head(length):
     plain = list(product(range(3), range(3), [None]))
-    heads = [_Head(), *(_Head(5, *values) for values in product(range(4), range(4), [None, b"a", b"b", b"c"]))]
+    heads = [Head(), *(Head(5, *values) for values in product(range(4), range(4), [None, b"a", b"b", b"c"]))]
     for captures in product([*plain, (0, 1, b"a"), (1, 1, b"b")], repeat=length):
-        outcomes = _outcomes(captures)
-        assert [_past_slice(head, outcomes) for head in heads] == [_head_after(head, captures) for head in heads]
+        summary = summarize(captures)
+        assert [skip_ahead(head, summary) for head in heads] == [head_after(head, captures) for head in heads]
 
 
 def test_a_hot_page_is_decided_in_even_slices_with_the_same_result(spark):
