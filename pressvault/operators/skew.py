@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pressvault.scratch import Materializer, materialize
@@ -40,6 +40,15 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
 
 
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether one task copes with all of the input, so that no job to improve the plan could pay for itself."""
+    return _input_bytes(rows) <= _hot_key_rows(rows.sparkSession) * _MIN_ROW_BYTES
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores ahead of costly per-row work, unless their input is large enough to fill them anyway.
 
@@ -60,11 +69,11 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """Estimate the sizes of the groups from a small share of the keys, unless the input is too small to matter."""
-        spark = rows.sparkSession
-        limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-        if _input_bytes(rows) <= limit * _MIN_ROW_BYTES:
+        """Estimate the sizes of the groups from a small share of the keys."""
+        if is_tiny(rows):
             return cls(key, (), 1)
+        spark = rows.sparkSession
+        limit = _hot_key_rows(spark)
         share = min(1.0, _PROBES_PER_HOT_KEY / limit)
         counts = rows.select(key).sample(share, seed=0).groupBy(key).count()
         hot = counts.where(f"{key} IS NOT NULL AND count > {limit * share}").orderBy(F.desc("count"))

@@ -3,8 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pressvault.functions.markup import binary_format, text_format
 from pressvault.operators.index import Analyzer, ScannedIndex, with_url_terms
+from pressvault.operators.skew import is_tiny
+from pressvault.scratch import Materializer, temporary_tables
 from pressvault.session import concurrently
 from pressvault.store.pages import DEFAULT_INDEX, PageStore, index_settings, index_tables, with_bodies
 from pressvault.store.table_set import Run
@@ -12,6 +16,23 @@ from pressvault.store.table_set import Run
 Writes = list[Callable[[], object]]
 
 
+def _with_readable_bodies(records: DataFrame, bodies: DataFrame, analyzer: Analyzer, keep: Materializer) -> DataFrame:
+    """Like `with_bodies`, but images and other payloads without text stay out of the shuffle.
+
+    A body is read under its page's current content type, so the few whose page has since taken a text type stay in.
+    """
+    if is_tiny(bodies):
+        return with_bodies(records, bodies)
+    key, is_text = ["url", "version_no"], text_format("content_type").isNotNull()
+    may_be_text = is_text | F.isnull("content_type")
+    inherited = records.where("body_version < version_no").where(is_text).select("url", "body_version").toDF(*key)
+    relabelled = keep(bodies.where(~may_be_text).join(inherited, key, "left_semi").selectExpr(*key, "true AS is_kept"))
+    is_readable = may_be_text | F.col("is_kept")
+    if analyzer.binary_documents:
+        is_readable |= binary_format("body").isNotNull()
+    return with_bodies(records, bodies.join(relabelled, key, "left").where(is_readable))
+
+
 def index_writes(run: Run, name: str, analyzer: Analyzer, records: DataFrame, whole_records: DataFrame) -> Writes:
     """Register an index in a run and return the writes that fill it. `whole_records` have their `body`."""
     documents, terms = index_tables(name)
@@ -22,7 +43,9 @@ def index_writes(run: Run, name: str, analyzer: Analyzer, records: DataFrame, wh
     ]
 
 
-def index_updates(run: Run, store: PageStore, name: str, changed: DataFrame, bodies: DataFrame) -> Writes:
+def index_updates(
+    run: Run, store: PageStore, name: str, changed: DataFrame, bodies: DataFrame, keep: Materializer
+) -> Writes:
     """The writes that bring an index up to date with `Timeline.changed_records`.
 
     A new version replaces its page's document and term entries. A new comment count replaces only the document, and
@@ -31,25 +54,26 @@ def index_updates(run: Run, store: PageStore, name: str, changed: DataFrame, bod
     (documents, terms), analyzer = index_tables(name), store.analyzers()[name]
     renewed = changed.where("versions_added > 0")
 
+    def add_entries() -> None:
+        run.append(terms, ScannedIndex(_with_readable_bodies(renewed, bodies, analyzer, keep), analyzer).entries())
+
     def replace_documents() -> None:
         indexed = store.read(documents).selectExpr("url", "true AS is_indexed")
         due = changed.join(indexed, "url", "left").where("versions_added > 0 OR is_indexed")
         run.upsert(documents, with_url_terms(due, analyzer))
 
-    return [
-        lambda: run.append(terms, ScannedIndex(with_bodies(renewed, bodies), analyzer).entries()),
-        lambda: run.delete([terms], renewed),
-        replace_documents,
-    ]
+    return [add_entries, lambda: run.delete([terms], renewed), replace_documents]
 
 
 def build_index(store: PageStore, name: str = DEFAULT_INDEX, analyzer: Analyzer = Analyzer()) -> None:
     """Index the newest version of every page, replacing an index of that name. Later ingests keep it current."""
     run = store.begin()
     records = store.records()
-    writes = index_writes(run, name, analyzer, records, with_bodies(records, store.bodies()))
-    if not store.is_empty():
-        concurrently(store.spark, *writes)
+    with temporary_tables(store.spark) as keep:
+        whole_records = _with_readable_bodies(records, store.bodies(), analyzer, keep)
+        writes = index_writes(run, name, analyzer, records, whole_records)
+        if not store.is_empty():
+            concurrently(store.spark, *writes)
     run.commit()
 
 

@@ -110,8 +110,9 @@ class IngestRun:
             lambda: run.upsert(COUNTS, timeline.saved_counts()),
             lambda: run.append(QUARANTINE, scraped.where("problem IS NOT NULL")),
         )
+        bodies = new_bodies.unionByName(older_bodies)
         for name in store.analyzers():
-            self._index_writes += index_updates(run, store, name, changed, new_bodies.unionByName(older_bodies))
+            self._index_writes += index_updates(run, store, name, changed, bodies, self._keep)
         self._urls = self._urls.union(versions.select("url"))
         self._figures += [
             scraped.selectExpr("int(problem IS NULL) AS capture_count", "int(problem IS NOT NULL) AS rejects"),

@@ -5,14 +5,16 @@ import pytest
 
 from pressvault.operators.boolean import Query, Term
 from pressvault.operators.index import Analyzer
+from pressvault.operators.skew import HOT_KEY_ROWS_SETTING
 from pressvault.plans import export, indexing, ingest, records
 from pressvault.plans.monthly import run_monthly
 from pressvault.schemas import INPUT_TABLES, RECORD
+from pressvault.session import settings
 from pressvault.sources.archives import list_archives
 from pressvault.sources.tables import literal_table
 from pressvault.store.pages import COUNTS, QUARANTINE, RUNS, PageStore
 from pressvault.store.table_set import TableSet
-from tests.samples import HTML, OddCrawl, article_page, capture, http_block, packed, warc_record
+from tests.samples import HTML, OddCrawl, article_page, capture, http_block, packed, pdf, warc_record
 from tests.support import assert_same_tables, tuples_of, utc
 
 
@@ -51,6 +53,24 @@ def test_an_updated_index_equals_a_rebuilt_one(spark, store, tmp_path):
     assert_same_tables(updated.documents, store.index().documents)
 
 
+def test_leaving_out_payloads_without_text_loses_no_terms(spark, tmp_path):
+    responses = [
+        ("image", http_block("Bild", "image/png")),
+        ("relabelled", http_block("Bild", "image/png")),
+        ("relabelled", http_block("", "text/plain")),
+        ("untyped", http_block("alt", "text/plain")),
+        ("untyped", http_block("neuer", None)),
+        ("document", http_block(pdf(b"BT (Beilage) Tj ET"), "application/pdf")),
+    ]
+    expected = [("document", "beilage"), ("relabelled", "bild"), ("untyped", "neuer")]
+    folder, analyzer = crawl(tmp_path / "in", "one", *responses), Analyzer(binary_documents=True)
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "5"}):
+        store = ingest.ingest_folder(spark, folder, str(tmp_path / "store"), analyzer)
+        assert body_terms(store) == expected
+        indexing.build_index(store, analyzer=analyzer)
+        assert body_terms(store) == expected
+
+
 def test_rejects_are_quarantined_and_a_strict_run_leaves_no_trace(spark, store, tmp_path):
     folder = crawl(tmp_path / "in", "one", ("d", http_block("neu")), ("e", b"HTTP/1.1 200"))
     (tmp_path / "in" / "junk.warc.gz").write_bytes(b"junk")
