@@ -1,6 +1,6 @@
 """From hits to what a search page shows: order, pages, counts, facets and display fields."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.fields import first_crumb, last_crumb, or_empty, site, size_label
@@ -48,10 +48,9 @@ def page_hits(hits: DataFrame, forms: Forms) -> DataFrame:
 
 
 def best_hits(hits: DataFrame, key: str) -> DataFrame:
-    """The first page of one search's scored hits by relevance, url and key, with their `hit_no` in front."""
+    """The first page of each form's scored hits by relevance, url and key, for documents whose urls may repeat."""
     order = [comparable(F.col("score")).desc(), "url", key]
-    page = hits.orderBy(*order).limit(PAGE_SIZE)
-    return page.select((F.row_number().over(Window.orderBy(*order)) - 1).cast("long").alias("hit_no"), "*")
+    return _numbered_from_zero(top_rows(hits, "form_id", order, PAGE_SIZE))
 
 
 def browse_orders(documents: DataFrame) -> DataFrame:

@@ -177,7 +177,8 @@ def search_web_pages(
     undated = pages.selectExpr("*", "timestamp(NULL) AS date_published")
     index = ScannedIndex(undated, german_analyzer(spark, data_dir), key="page_id")
     hits = match_forms(index, single_form(index, word=word, sites=list(sites)), scored=True)
-    return results.best_hits(hits.select("page_id", "url", results.title().alias("title"), "score"), index.key)
+    best = results.best_hits(hits, index.key)
+    return best.select("hit_no", "page_id", "url", results.title().alias("title"), "score")
 
 
 def export_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
