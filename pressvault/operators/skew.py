@@ -19,6 +19,10 @@ from pressvault.session import parallelism
 HOT_KEY_ROWS_SETTING = "spark.pressvault.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 
+# The most rows in a slice, and the rows for each salt of a join, as multiples of that setting.
+_SLICE_SHARE = 10
+_SALT_SHARE = 0.1
+
 # Any key beyond the heaviest thousand holds under a thousandth of the rows and needs no help.
 _MAX_HOT_KEYS = 1000
 _PROBES_PER_HOT_KEY = 200
@@ -61,31 +65,31 @@ def spread(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of `key` that have too many rows for one task, and the number of pieces to cut them into."""
+    """The values of `key` with too many rows for one task, heaviest first, and how many slices they make together."""
 
     key: str
-    values: tuple[Any, ...]
+    sizes: Mapping[Any, float]
     pieces: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Estimate the sizes of the groups from a small share of the keys."""
         if is_tiny(rows):
-            return cls(key, (), 1)
+            return cls(key, {}, 1)
         spark = rows.sparkSession
         limit = _hot_key_rows(spark)
         share = min(1.0, _PROBES_PER_HOT_KEY / limit)
         counts = rows.select(key).sample(share, seed=0).groupBy(key).count()
         hot = counts.where(f"{key} IS NOT NULL AND count > {limit * share}").orderBy(F.desc("count"))
-        sizes = dict(hot.take(_MAX_HOT_KEYS))
-        return cls(key, tuple(sizes), max(parallelism(spark), math.ceil(sum(sizes.values()) / share / (10 * limit))))
+        sizes = {value: count / share for value, count in hot.take(_MAX_HOT_KEYS)}
+        return cls(key, sizes, max(parallelism(spark), math.ceil(sum(sizes.values()) / (_SLICE_SHARE * limit))))
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return bool(self.sizes)
 
     @property
     def is_hot(self) -> Column:
-        return F.col(self.key).isin(*self.values)
+        return F.col(self.key).isin(*self.sizes)
 
     def slices(self, rows: DataFrame, order: Sequence[str], keep: Materializer = materialize) -> DataFrame:
         """The rows of the hot keys, cut into consecutive stretches that `slice` numbers from 1 in the given order.
@@ -133,10 +137,16 @@ def _salted_join(
 
 
 def look_up(rows: DataFrame, table: DataFrame, hot: HotKeys, spread_by: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table with one row per key. The rows of a hot key are scattered by their `spread_by` columns."""
+    """Join rows to a table with one row per key.
+
+    A hot key's rows are scattered by their `spread_by` columns over a number of salts in proportion to its size.
+    """
     if not hot:
         return rows.join(table, hot.key, how)
-    return _salted_join(rows, table, [hot.key], how, spread_by, F.when(hot.is_hot, hot.pieces).otherwise(1))
+    salt_rows = _SALT_SHARE * _hot_key_rows(rows.sparkSession)
+    counts = [min(math.ceil(size / salt_rows), 4 * hot.pieces) for size in hot.sizes.values()]
+    salts = F.lit(counts)[F.array_position(F.lit(list(hot.sizes)), F.col(hot.key)).cast("int") - 1]
+    return _salted_join(rows, table, [hot.key], how, spread_by, F.when(hot.is_hot, salts).otherwise(1))
 
 
 class QueryTable:

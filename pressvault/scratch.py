@@ -4,6 +4,7 @@ A result that is read more than once, or that ends an iteration, is written ther
 outlives lost executors, cuts the lineage, and gives the next plan column pruning and a true size.
 """
 
+import logging
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pressvault.sources.filesystem import exists, qualify, resolve
 
+_log = logging.getLogger(__name__)
+
 # Computes rows once and returns the written table. Operators take one as `keep` to let the caller decide its lifetime.
 Materializer = Callable[[DataFrame], DataFrame]
 
@@ -58,6 +61,10 @@ def temporary_tables(spark: SparkSession) -> Iterator[Materializer]:
     try:
         yield lambda rows: write_table(rows, f"{folder}/{uuid4().hex}")
     finally:
-        if exists(folder):
-            filesystem, path = resolve(folder)
-            filesystem.delete_dir(path)
+        filesystem, path = resolve(folder)
+        try:
+            if exists(folder):
+                filesystem.delete_dir(path)
+        except OSError as error:
+            # The tasks of a failed job may still be writing here, and that failure is the one to report.
+            _log.warning("Could not remove %s: %s", folder, error)

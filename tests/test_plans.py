@@ -54,8 +54,9 @@ def test_a_hot_key_is_joined_in_several_tasks(spark):
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     unaided = {HOT_KEY_ROWS_SETTING: "1000", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, unaided | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert HotKeys.of(rows, "key").values == (0,)
-        joined = look_up(rows, spark.range(9000).toDF("key"), HotKeys("key", (0,), 32), ["id"], "inner")
+        hot = HotKeys.of(rows, "key")
+        assert list(hot.sizes) == [0]
+        joined = look_up(rows, spark.range(9000).toDF("key"), hot, ["id"], "inner")
         sizes = task_sizes(joined)
     assert sum(sizes) == 9000
     assert max(sizes) < 2000
