@@ -44,13 +44,17 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
 
 
-def _hot_key_rows(spark: SparkSession) -> int:
+def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether one task copes with all of the input, so that no job to improve the plan could pay for itself."""
-    return _input_bytes(rows) <= _hot_key_rows(rows.sparkSession) * _MIN_ROW_BYTES
+    return _input_bytes(rows) <= hot_key_rows(rows.sparkSession) * _MIN_ROW_BYTES
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -77,7 +81,7 @@ class HotKeys:
         if is_tiny(rows):
             return cls(key, {}, 1)
         spark = rows.sparkSession
-        limit = _hot_key_rows(spark)
+        limit = hot_key_rows(spark)
         share = min(1.0, _PROBES_PER_HOT_KEY / limit)
         counts = rows.select(key).sample(share, seed=0).groupBy(key).count()
         hot = counts.where(f"{key} IS NOT NULL AND count > {limit * share}").orderBy(F.desc("count"))
@@ -143,7 +147,7 @@ def look_up(rows: DataFrame, table: DataFrame, hot: HotKeys, spread_by: Sequence
     """
     if not hot:
         return rows.join(table, hot.key, how)
-    salt_rows = _SALT_SHARE * _hot_key_rows(rows.sparkSession)
+    salt_rows = _SALT_SHARE * hot_key_rows(rows.sparkSession)
     counts = [min(math.ceil(size / salt_rows), 4 * hot.pieces) for size in hot.sizes.values()]
     salts = F.lit(counts)[F.array_position(F.lit(list(hot.sizes)), F.col(hot.key)).cast("int") - 1]
     return _salted_join(rows, table, [hot.key], how, spread_by, F.when(hot.is_hot, salts).otherwise(1))
@@ -158,7 +162,7 @@ class QueryTable:
 
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
-        limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+        limit = broadcast_rows(spark)
         first = rows.limit(limit + 1).toArrow()
         is_small = first.num_rows <= limit and first.nbytes <= _BROADCAST_BYTES
         self.listed: list[dict[str, Any]] | None = first.to_pylist() if is_small else None

@@ -11,9 +11,10 @@ from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from pressvault.sources.filesystem import exists, qualify, resolve
+from pressvault.sources.filesystem import hadoop_path, qualify
 
 _log = logging.getLogger(__name__)
 
@@ -61,10 +62,9 @@ def temporary_tables(spark: SparkSession) -> Iterator[Materializer]:
     try:
         yield lambda rows: write_table(rows, f"{folder}/{uuid4().hex}")
     finally:
-        filesystem, path = resolve(folder)
+        filesystem, path = hadoop_path(spark, folder)
         try:
-            if exists(folder):
-                filesystem.delete_dir(path)
-        except OSError as error:
+            filesystem.delete(path, True)
+        except Py4JJavaError as error:
             # The tasks of a failed job may still be writing here, and that failure is the one to report.
             _log.warning("Could not remove %s: %s", folder, error)

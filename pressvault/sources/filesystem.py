@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -15,10 +16,16 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The file system and path by which Spark itself reaches a location. Tasks use `resolve` instead."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def qualify(spark: SparkSession, location: str) -> str:
     """Spell out the file system that Spark takes a location to be on, so that every machine reads it alike."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.makeQualified(path).toString()
 
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
