@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressvault.operators.frames import aggregate
-from pressvault.scratch import materialize
+from pressvault.scratch import Materializer, materialize
 
 # Up to this many rows per group, Spark keeps only each partition's best rows before it shuffles them.
 MAX_TOP_ROWS = 1000
@@ -20,13 +20,15 @@ def top_rows(rows: DataFrame, group: str, order: Sequence[Column | str], count:
     return rows.withColumn("place", place).where(f"place <= {count:d}")
 
 
-def number_rows(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: str, order: Sequence[Column | str], keep: Materializer = materialize
+) -> DataFrame:
     """All rows with their `place` in their group, from 1, without any task holding a whole group.
 
     Rows are sorted by range and counted within each range. The sizes of a group's earlier ranges give the offset.
     """
     ranges = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    counted = materialize(
+    counted = keep(
         ranges.selectExpr("*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS serial")
     )
     sizes = aggregate(counted.groupBy(group, "range_no"), size="count(*)", first_serial="min(serial)")
