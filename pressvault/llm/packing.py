@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.llm.arrays import expand, text_slices
-from pressvault.llm.tables import fill_cores, lasting_table, unwrap, wrap
-from pressvault.llm.tokenizer import TEXT_BYTES_AT_ONCE, Tokenizer, share_tokenizer, valid_text
+from pressvault.llm.tables import fill_cores, lasting_table, unwrap, valid_text, wrap
+from pressvault.llm.tokenizer import TEXT_BYTES_AT_ONCE, Tokenizer, share_tokenizer
 from pressvault.scratch import Materializer
 
 

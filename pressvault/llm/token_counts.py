@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.llm.arrays import lists_of, text_slices
-from pressvault.llm.tables import fill_cores, lasting_table, look_up, text_bytes, working_tables
-from pressvault.llm.tokenizer import TEXT_BYTES_AT_ONCE, Tokenizer, share_tokenizer, valid_text
+from pressvault.llm.tables import fill_cores, lasting_table, look_up, text_bytes, valid_text, working_tables
+from pressvault.llm.tokenizer import TEXT_BYTES_AT_ONCE, Tokenizer, share_tokenizer
 from pressvault.operators.frames import aggregate
 from pressvault.parsing.arrays import values_of
 from pressvault.scratch import Materializer

@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 import regex
 import sentencepiece
 import tokenizers
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from pressvault.parsing.arrays import values_of
 from pressvault.sources.filesystem import open_file
@@ -130,7 +129,8 @@ class JsonTokenizer(Tokenizer):
         if self._word_pattern is None:
             return super().split(texts)
         numbers, words = _numbered(pc.ascii_split_whitespace(texts))
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        has_added = pc.match_substring_regex(words, self._added.pattern) if self._added_ids else False
+        is_plain = pc.and_not(pc.match_substring_regex(words, _PLAIN_WORD), has_added).to_numpy(zero_copy_only=False)
         plain = _in_blocks(words.filter(is_plain), self._split_plain_words, pa.list_(pa.string()))
         others = self._each(words.filter(~is_plain), self.pre_tokens, pa.string())
         by_word, pre_tokens = _numbered(pa.concat_arrays([plain, others]))
@@ -174,8 +174,3 @@ def share_tokenizer(spark: SparkSession, file: str) -> Callable[[], Tokenizer]:
         raise ValueError(f"{file} is too large for a tokenizer.")
     shared = spark.sparkContext.broadcast(source)
     return lambda: kind(shared.value)
-
-
-def valid_text() -> Column:
-    """A document's text, empty for null, with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
