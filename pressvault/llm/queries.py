@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pressvault.llm.chunk_dedup import remove_repeated_chunks
 from pressvault.llm.neighbours import build_graph
 from pressvault.llm.quality import MEASURES, apply_rules, plan_cascade
+from pressvault.llm.quotations import format_chats, link_replies
 from pressvault.llm.recipe import NEAR_DUPLICATES, REPEAT_BYTES, SEQUENCE_TOKENS, TOKENIZER, packing_list, source_mix
 from pressvault.llm.simhash import near_duplicate_groups
 from pressvault.llm.suffix_dedup import remove_repeats
@@ -70,3 +71,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that occur earlier in the corpus, and how much it lost."""
     return remove_repeated_chunks(_sized_texts(spark, data_dir)).selectExpr("doc_id", "n_bytes", *_REMOVALS, "text")
+
+
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as chats in reply order, without any quotes."""
+    return format_chats(link_replies(spark.read.parquet(f"{data_dir}/conversations.parquet")))
