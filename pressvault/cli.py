@@ -17,7 +17,6 @@ from pressvault.plans import export, indexing, ingest, records
 from pressvault.plans.monthly import run_monthly
 from pressvault.schemas import INPUT_TABLES, RECORD_FIELDS, SEARCH_FORM, ddl
 from pressvault.session import get_session
-from pressvault.sources.archives import MAX_BLOCK_BYTES
 from pressvault.sources.tables import literal_table
 from pressvault.store.pages import DEFAULT_INDEX, RUNS, PageStore
 from pressvault.streaming.archives import start_ingest_stream
@@ -38,7 +37,7 @@ def _analyzer(args: Namespace) -> Analyzer:
 
 def _options(args: Namespace) -> ingest.IngestOptions:
     newspapers = Newspapers(args.gazette_host, args.article_type, args.breadcrumb_type, args.time_zone)
-    return ingest.IngestOptions(newspapers, args.strict, args.lenient, args.max_block_bytes)
+    return ingest.IngestOptions(newspapers, args.strict, args.lenient)
 
 
 def _urls(store: PageStore, args: Namespace) -> DataFrame:
@@ -133,7 +132,6 @@ def _ingest_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--archives", required=True, help="folder of WARC files")
     parser.add_argument("--strict", action="store_true", help="fail on what would be quarantined")
     parser.add_argument("--lenient", action="store_true", help="also scrape HTML with a sloppy content type")
-    parser.add_argument("--max-block-bytes", type=int, default=MAX_BLOCK_BYTES, help="most bytes kept of one record")
     for name, default in vars(Newspapers()).items():
         parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}")
 

@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from pressvault.functions.fields import ColumnOrName
 
+# The rest of a block is decoded only if its header is longer than this.
+_USUAL_HEADER_BYTES = 1024
+
 
 def header_length(block: ColumnOrName) -> Column:
     """The number of bytes up to and including the first empty line, or 0 without one."""
-    one_character_per_byte = F.decode(block, "ISO-8859-1")
-    return F.regexp_instr(one_character_per_byte, F.lit(r"\n(?<=(?:^|\n)\r?\n)"))
+
+    def within(content: ColumnOrName) -> Column:
+        one_character_per_byte = F.decode(content, "ISO-8859-1")
+        return F.regexp_instr(one_character_per_byte, F.lit(r"\n(?<=(?:^|\n)\r?\n)"))
+
+    usual = within(F.substring(block, 1, _USUAL_HEADER_BYTES))
+    return F.when(usual > 0, usual).otherwise(within(block))
 
 
 def header_line(header: ColumnOrName, start: str, any_case: bool = False) -> Column:

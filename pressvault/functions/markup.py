@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pressvault.functions.fields import ColumnOrName, category_path, charset_parameter, media_type
 from pressvault.parsing.arrays import values_of
 from pressvault.parsing.charsets import decode, find_codec
-from pressvault.parsing.documents import office_text, pdf_text, xml_text
+from pressvault.parsing.documents import read_document, xml_text
 from pressvault.parsing.html import Page, collapse_space
 from pressvault.parsing.selectors import Step, may_match, read_selector, select
 
@@ -137,14 +137,14 @@ def binary_format(body: ColumnOrName) -> Column:
     return F.when(signature == F.lit(b"%PDF"), "pdf").when(signature == F.lit(b"PK\x03\x04"), "office")
 
 
-def _read_document(body: bytes | None, kind: str | None) -> str | None:
-    return pdf_text(body) if kind == "pdf" else office_text(body) if kind == "office" else None
+def _read_document(body: bytes | None, kind: str | None) -> tuple[str | None, str | None]:
+    return (None, "no_document") if kind is None else read_document(body, kind)
 
 
 def document_text(body: Column) -> Column:
-    """The text of a PDF or office document, or null."""
-    kind = binary_format(body)
-    return _per_row(_read_document, pa.string(), F.when(kind.isNotNull(), body), kind)
+    """The `body_text` of a PDF or office document, or null and the `problem`, as a struct."""
+    kind, outcome = binary_format(body), pa.struct({"body_text": pa.string(), "problem": pa.string()})
+    return _per_row(_read_document, outcome, F.when(kind.isNotNull(), body), kind)
 
 
 def _read_anchors(body: bytes | None, charset: str | None) -> list[tuple[str | None, str]]:

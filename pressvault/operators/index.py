@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressvault.functions import markup, text
@@ -44,12 +44,17 @@ class Analyzer:
     def distinct_terms(self, field_name: str, value: ColumnOrName) -> Column:
         return text.without_gaps(F.array_distinct(self.terms(field_name, value)))
 
+    def analyze(self, spark: SparkSession, field_name: str, value: str) -> list[str]:
+        """The terms that a given text has in a field."""
+        row = literal_table(spark, {"value": "string"}, [{"value": value}])
+        return row.select(text.without_gaps(self.terms(field_name, "value"))).first()[0]
+
 
 def with_body_text(records: DataFrame, analyzer: Analyzer = Analyzer()) -> DataFrame:
     """Replace each record's `body` by its `body_text`."""
     body_text = markup.body_text(F.col("body"), "content_type")
     if analyzer.binary_documents:
-        body_text = F.coalesce(body_text, markup.document_text(F.col("body")))
+        body_text = F.coalesce(body_text, markup.document_text(F.col("body"))["body_text"])
     return spread(records).withColumn("body_text", body_text).drop("body")
 
 
@@ -112,8 +117,7 @@ class Index(ABC):
 
     def analyze(self, field_name: str, value: str) -> list[str]:
         """The terms that a search text has in a field."""
-        row = literal_table(self.spark, {"value": "string"}, [{"value": value}])
-        return row.select(text.without_gaps(self.analyzer.terms(field_name, "value"))).first()[0]
+        return self.analyzer.analyze(self.spark, field_name, value)
 
     def vocabulary(self) -> DataFrame:
         """Every field and term with the frequencies that ranking uses."""

@@ -7,8 +7,8 @@ from pressvault.functions import http
 from pressvault.functions.fields import html_charset, trimmed
 from pressvault.functions.markup import decoded, is_known_charset
 from pressvault.functions.times import warc_time
+from pressvault.parsing.warc import MAX_PAYLOAD_BYTES
 from pressvault.schemas import MANDATORY_FIELDS
-from pressvault.sources.archives import MAX_BLOCK_BYTES
 
 # The exact MIME type of a record that holds an HTTP response.
 RESPONSE_MIME = "application/http; msgtype=response"
@@ -59,7 +59,7 @@ def check_responses(records: DataFrame, strict: bool = False, lenient: bool = Fa
             "*",
             f"{_PROBLEM} AS problem",
             "make_valid_utf8(string(substring(block, 1, header_length))) AS header",
-            f"substring(block, header_length + 1, {MAX_BLOCK_BYTES}) AS payload",
+            f"substring(block, header_length + 1, {MAX_PAYLOAD_BYTES}) AS payload",
         )
         .withColumns({"content_type": content_type, "size_bytes": F.expr("bigint(length(payload))")})
     )

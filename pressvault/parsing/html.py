@@ -6,10 +6,13 @@ formatting tags that a block has closed.
 """
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterable
 from functools import cached_property
 from html import unescape
 from html.entities import html5
+from operator import attrgetter
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -27,6 +30,8 @@ IMPLIED_TAGS = "html head body tbody tr"
 # Groups of elements from the parsing rules of the HTML standard.
 _VOID = _tags("area base basefont br col embed frame hr img input keygen link meta param source track wbr")
 _IN_HEAD = _tags("base head html link meta noscript script style template title")
+_SHOWN_RAW_TEXT = _tags("textarea title")
+_RAW_TEXT = _SHOWN_RAW_TEXT | _tags("iframe noembed noframes script style")
 _FORMATTING = _tags("a b big code em font i nobr s small strike strong tt u")
 _ENDS_PARAGRAPH = _HEADINGS | _tags(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
@@ -54,14 +59,15 @@ _END_SCOPES = {
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
 _TEXT_AND_TAG = re.compile(
     rf"""((?:[^<]++|<(?![a-z!?]|/.))*+)
-    (?: <(script|style|title|textarea)(?=[\s/>])({_ATTRIBUTES})>((?:[^<]++|<(?!/\2[\s/>]))*+)
-      | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
+    (?: <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
       | <!--(?:-?>|.*?--!?>)
       | <(?:!(?!--)|\?|/(?![a-z]))[^>]*+>
       | .*  # a tag or comment that the page ends in
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
+_SCRIPT_MARKS = re.compile(r"<!(?=--)|-->|</?script(?=[\s/>])", re.ASCII | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&(\w++;|\w++(?!=))", re.ASCII)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
@@ -85,6 +91,24 @@ def _decode_attribute_entity(entity: re.Match) -> str:
     return _decode_text(entity[0]) if entity[1] is None or entity[1] in html5 else entity[0]
 
 
+def _raw_text_end(html: str, start: int, tag: str) -> int:
+    """Where an element without inner markup ends. Within `<!--`, a script may write out a whole script element."""
+    if tag != "script":
+        return _RAW_TEXT_ENDS[tag].search(html, start).start()
+    in_comment = in_inner_script = False
+    for mark in _SCRIPT_MARKS.finditer(html, start):
+        if mark[0] in ("<!", "-->"):
+            in_comment = mark[0] == "<!"
+            in_inner_script &= in_comment
+        elif mark[0][1] != "/":
+            in_inner_script = in_comment
+        elif in_inner_script:
+            in_inner_script = False
+        else:
+            return mark.start()
+    return len(html)
+
+
 def siftable(markup: str) -> str:
     """A text that contains every name and value in some markup in lower case, however it is written there."""
     return (f"{markup} {_decode_text(markup)}" if "&" in markup else markup).lower()
@@ -114,25 +138,44 @@ class Page:
         self.elements: list[Element] = []
         self._pieces: list[str] = []
         self._open: list[Element] = []
-        self._open_count: dict[str, int] = defaultdict(int)
+        self._open_by_tag: dict[str, list[int]] = defaultdict(list)
+        self._template_depth = 0
         self._body: Element | None = None
         self._push("html")
         self._push("head")
-        for text, raw_tag, raw_markup, raw_text, slash, tag, markup in _TEXT_AND_TAG.findall(html):
-            if text:
-                if self._body is None and not text.isspace():
-                    self._enter_body()
-                self._pieces.append(_decode_text(text) if "&" in text else text)
-            if slash:
-                self._end(tag.lower())
-            elif tag:
-                self._start(tag.lower(), markup)
-            elif raw_tag:
-                self._start(raw_tag.lower(), raw_markup)
-                if raw_tag.lower() not in ("script", "style"):
-                    self._pieces.append(_decode_text(raw_text))
+        position = 0
+        while position < len(html):
+            position = self._read_markup(html, position)
         self._close_from(0)
 
+    def _read_markup(self, html: str, start: int) -> int:
+        """Read on to the end of the next element without inner markup, and return that position."""
+        for token in _TEXT_AND_TAG.finditer(html, start):
+            text, slash, tag, markup = token.groups("")
+            tag = tag.lower()
+            # What a template holds is not part of the page.
+            if not self._template_depth:
+                if text:
+                    if self._body is None and not text.isspace():
+                        self._enter_body()
+                    self._pieces.append(_decode_text(text) if "&" in text else text)
+                if slash:
+                    self._end(tag)
+                elif tag:
+                    self._start(tag, markup)
+            if tag == "template":
+                self._template_depth = max(0, self._template_depth + (-1 if slash else not self._closes_itself(markup)))
+            elif tag in _RAW_TEXT and not slash and not self._closes_itself(markup):
+                stop = _raw_text_end(html, token.end(), tag)
+                if tag in _SHOWN_RAW_TEXT and not self._template_depth:
+                    self._pieces.append(_decode_text(html[token.end() : stop]))
+                return stop
+        return len(html)
+
+    def _closes_itself(self, markup: str) -> bool:
+        """Only in SVG and MathML does `/>` end an element."""
+        return markup.endswith("/") and bool(self._open_by_tag["svg"] or self._open_by_tag["math"])
+
     @cached_property
     def start_tags(self) -> list[str]:
         """Each element's name and attributes, to sift elements by before any attribute is read."""
@@ -145,25 +188,25 @@ class Page:
 
     def own_text(self, element: Element) -> str:
         """The text directly inside an element, where a `br` is a space and other children are nothing."""
-        pieces, position, index = [], element.first_piece, element.index + 1
-        while index < element.stop:
-            child = self.elements[index]
-            pieces += self._pieces[position : child.first_piece]
-            position, index = child.stop_piece, child.stop
+        pieces, position = [], element.first_piece
+        # A block may outlast the formatting element that it began in, so children alone do not show what is covered.
+        for inner in self.elements[element.index + 1 : element.stop]:
+            pieces += self._pieces[position : inner.first_piece]
+            position = max(position, inner.stop_piece)
         return collapse_space("".join(pieces + self._pieces[position : element.stop_piece]))
 
     def _push(self, tag: str, markup: str = "") -> Element:
         element = Element(tag, markup, len(self.elements), len(self._pieces))
         self.elements.append(element)
         self._open.append(element)
-        self._open_count[tag] += 1
+        self._open_by_tag[tag].append(element.index)
         if tag in _SPACED:
             self._pieces.append(" ")
         return element
 
     def _close(self, depth: int = -1) -> None:
         element = self._open.pop(depth)
-        self._open_count[element.tag] -= 1
+        self._open_by_tag[element.tag].pop()
         if element.tag in _SPACED:
             self._pieces.append(" ")
         element.stop, element.stop_piece = len(self.elements), len(self._pieces)
@@ -172,17 +215,16 @@ class Page:
         while depth is not None and len(self._open) > depth:
             self._close()
 
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The index of the last opened element among `tags` that is still open, or 0."""
+        return max([indexes[-1] for indexes in map(self._open_by_tag.get, tags) if indexes], default=0)
+
     def _depth_of(self, tags: frozenset[str] | tuple[str], scope: frozenset[str]) -> int | None:
-        """The innermost open element among `tags`, unless one of `scope` is further in."""
-        if not any(map(self._open_count.get, tags)):
+        """The innermost open element of the body among `tags`, unless one of `scope` is further in."""
+        index = self._innermost(tags)
+        if index <= self._open[1].index or index != self._open[-1].index and index < self._innermost(scope):
             return None
-        for depth in range(len(self._open) - 1, 1, -1):
-            tag = self._open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in scope:
-                break
-        return None
+        return bisect_left(self._open, index, key=attrgetter("index"))
 
     def _enter_body(self) -> None:
         self._close_from(1)
@@ -200,22 +242,22 @@ class Page:
             if tag == "br":
                 self._pieces.append(" ")
             self._push(tag, markup)
-            if tag in _VOID or markup.endswith("/") and (self._open_count["svg"] or self._open_count["math"]):
+            if tag in _VOID or tag == "template" or self._closes_itself(markup):
                 self._close()
 
     def _imply_end_tags(self, tag: str) -> None:
         if tag in _ITEMS:
             self._close_from(self._depth_of(_ITEMS[tag], _ITEM_SCOPE))
         if tag in _ENDS_PARAGRAPH:
-            if self._open_count["p"]:
+            if self._open_by_tag["p"]:
                 self._close_from(self._depth_of(("p",), _END_SCOPES["p"]))
             if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
                 self._close()
-        elif tag == "a" and self._open_count["a"]:
+        elif tag == "a" and self._open_by_tag["a"]:
             self._end("a")
 
     def _start_table_part(self, tag: str, markup: str) -> None:
-        if self._open_count["table"]:
+        if self._open_by_tag["table"]:
             self._close_from(self._depth_of(_TABLE_PARENTS[tag], frozenset()) + 1)
             if tag in ("tr", "td", "th") and self._open[-1].tag == "table":
                 self._push("tbody")
@@ -232,7 +274,7 @@ class Page:
             if tag in ("br", "p"):
                 self._start(tag, "")
                 self._close_from(len(self._open) - (tag == "p"))
-        elif tag in _FORMATTING and any(element.tag in _SPECIAL for element in self._open[depth:]):
+        elif tag in _FORMATTING and self._innermost(_SPECIAL) > self._open[depth].index:
             self._close(depth)
         else:
             self._close_from(depth)

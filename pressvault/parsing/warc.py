@@ -1,55 +1,89 @@
 """Cutting a WARC 1.0 byte stream into records, holding one record in memory at a time."""
 
 import io
+import re
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from contextlib import suppress
-from typing import Any, BinaryIO
+from typing import Any, BinaryIO, NamedTuple
 
+# The most bytes kept of one payload: the largest JVM array, less a margin.
+MAX_PAYLOAD_BYTES = 2_147_482_623
+
+_MAX_ARRAY_BYTES = 2**31 - 16
 _CHUNK_BYTES = 1 << 16
-_MAX_UNPACKED_BYTES = 8 << 20
-_MAX_HEADER_BYTES = 16 << 20
-_BLANK_LINE = b"\r\n\r\n"
+_PIECE_BYTES = 8 << 20
+_LINE_END = b"\r\n"
+_HEADERS = (b"warc-type", b"warc-target-uri", b"warc-date", b"content-type", b"content-length")
 
 
 class DamagedRecord(ValueError):
     """The stream cannot be read from here on."""
 
 
+class Record(NamedTuple):
+    """A record's headers by lower-case name, the declared `length` of its block, and where it lies.
+
+    Unpacking may begin at `file_offset`. The record follows `inner_offset` unpacked bytes and has `record_length`.
+    """
+
+    headers: dict[bytes, str]
+    length: int
+    block: bytes
+    file_offset: int
+    inner_offset: int
+    record_length: int
+
+
 def _up_to_break(member: Any, packed: bytes) -> bytes:
-    """What a broken member still unpacks to, less the last byte, so that its last record never passes for sound."""
+    """What a broken member still unpacks to."""
     unpacked = bytearray()
     with suppress(zlib.error):
         for position in range(len(packed)):
             unpacked += member.decompress(packed[position : position + 1])
-    return bytes(unpacked[:-1])
+    return bytes(unpacked)
 
 
 class _GzipMembers(io.RawIOBase):
-    """Unpacks gzip members one by one, so that a broken member takes nothing from those before it."""
+    """Unpacks gzip members one by one, so that a broken member takes nothing from those before it.
+
+    A member's last byte is held back until its checksum has passed, so its last record never passes for sound.
+    """
 
     def __init__(self, packed: BinaryIO):
-        self._chunks = self._unpack(packed)
+        self._chunks = filter(None, self._unpack(packed))
         self._ready = memoryview(b"")
+        self._starts: deque[tuple[int, int]] = deque()
 
-    @staticmethod
-    def _unpack(packed: BinaryIO) -> Iterator[bytes]:
-        pending = packed.read(_CHUNK_BYTES)
+    def _unpack(self, packed: BinaryIO) -> Iterator[bytes]:
+        pending, unpacked_bytes = packed.read(_CHUNK_BYTES), 0
+        packed_bytes = len(pending)
         while pending:
-            member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            member, held = zlib.decompressobj(zlib.MAX_WBITS | 16), b""
+            self._starts.append((packed_bytes - len(pending), unpacked_bytes))
             while not member.eof:
                 before = member.copy()
                 try:
-                    chunk = member.decompress(pending, _MAX_UNPACKED_BYTES)
+                    chunk = member.decompress(pending, _PIECE_BYTES)
                 except zlib.error as error:
-                    if salvaged := _up_to_break(before, pending):
-                        yield salvaged
+                    yield (held + _up_to_break(before, pending))[:-1]
                     raise DamagedRecord("bad_gzip") from error
-                if chunk:
-                    yield chunk
-                elif not pending and not member.eof:
+                if not (chunk or pending or member.eof):
                     raise DamagedRecord("cut_short")
-                pending = member.unused_data or member.unconsumed_tail or packed.read(_CHUNK_BYTES)
+                unpacked_bytes += len(chunk)
+                chunk = held + chunk
+                yield chunk if member.eof else chunk[:-1]
+                held, pending = chunk[-1:], member.unused_data or member.unconsumed_tail
+                if not pending:
+                    pending = packed.read(_CHUNK_BYTES)
+                    packed_bytes += len(pending)
+
+    def locate(self, position: int) -> tuple[int, int]:
+        """Where the member with an unpacked byte starts, and how far into it that byte lies. Positions must ascend."""
+        while len(self._starts) > 1 and self._starts[1][1] <= position:
+            self._starts.popleft()
+        return self._starts[0][0], position - self._starts[0][1]
 
     def readable(self) -> bool:
         return True
@@ -61,36 +95,61 @@ class _GzipMembers(io.RawIOBase):
         return count
 
 
-def _read_headers(stream: io.BufferedReader) -> dict[bytes, str]:
-    text = bytearray(stream.readline(_MAX_HEADER_BYTES))
-    if not text.startswith(b"WARC/"):
+def unpacked(file: BinaryIO, packed: bool) -> io.BufferedReader:
+    """The records' bytes from a file's present position on."""
+    return io.BufferedReader(_GzipMembers(file) if packed else file, _CHUNK_BYTES)
+
+
+def read_pieces(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """The next `length` bytes or as many as there are, in pieces, since a damaged header may claim any length."""
+    while length and (piece := stream.read(min(length, _PIECE_BYTES))):
+        length -= len(piece)
+        yield piece
+
+
+def _read_headers(stream: io.BufferedReader) -> tuple[dict[bytes, str], int]:
+    """The headers in use, and the length of the whole header. Other lines are skipped, however long they are."""
+    if stream.read(5) != b"WARC/":
         raise DamagedRecord("no_first_line")
-    while not text.endswith(_BLANK_LINE):
-        line = stream.readline(_MAX_HEADER_BYTES - len(text))
-        if not line:
-            raise DamagedRecord("cut_short")
-        text += line
-    fields = (line.partition(b":") for line in bytes(text).split(b"\r\n")[1:])
-    return {name.strip().lower(): value.strip().decode(errors="replace") for name, colon, value in fields if colon}
-
-
-def _read_block(stream: io.BufferedReader, length: int, keep: int) -> bytes:
-    """Read in pieces, since a damaged header may claim any length."""
-    pieces, position = [], 0
-    while position < length and (piece := stream.read(min(length - position, _MAX_UNPACKED_BYTES))):
-        pieces.append(piece[: max(keep - position, 0)])
-        position += len(piece)
-    if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
+    headers, length, piece = {}, 0, b"WARC/"
+    while piece != _LINE_END:
+        name, colon, value = piece.partition(b":")
+        is_wanted, pieces, tail = colon and (name := name.strip().lower()) in _HEADERS, [value], piece[-2:]
+        length += len(piece)
+        while tail != _LINE_END:
+            if not (piece := stream.readline(_CHUNK_BYTES)):
+                raise DamagedRecord("cut_short")
+            length, tail = length + len(piece), (tail + piece)[-2:]
+            if is_wanted:
+                pieces.append(piece)
+        if is_wanted:
+            headers[name] = b"".join(pieces).strip().decode(errors="replace")
+        piece = stream.readline(_CHUNK_BYTES)
+    return headers, length + len(_LINE_END)
+
+
+def _read_block(stream: io.BufferedReader, length: int) -> bytes:
+    """The block, without what lies more than `MAX_PAYLOAD_BYTES` behind its first empty line."""
+    pieces, room = [], _MAX_ARRAY_BYTES
+    for piece in read_pieces(stream, length):
+        pieces.append(piece[:room])
+        room -= len(pieces[-1])
+    if stream.read(2 * len(_LINE_END)) != 2 * _LINE_END:
         raise DamagedRecord("cut_short")
-    return b"".join(pieces)
+    block = b"".join(pieces)
+    header_end = len(block) > MAX_PAYLOAD_BYTES and re.search(rb"(?:^|\n)\r?\n", block)
+    return block[: header_end.end() + MAX_PAYLOAD_BYTES] if header_end else block
 
 
-def read_records(file: BinaryIO, packed: bool, max_block_bytes: int) -> Iterator[tuple[dict[bytes, str], int, bytes]]:
-    """Yield each record's headers by lower-case name, its length and its block. Raises `DamagedRecord`."""
-    stream = io.BufferedReader(_GzipMembers(file) if packed else file, _CHUNK_BYTES)
+def read_records(file: BinaryIO, packed: bool) -> Iterator[Record]:
+    """Yield the records of a file. Raises `DamagedRecord`."""
+    stream, position = unpacked(file, packed), 0
     while stream.peek(1):
-        headers = _read_headers(stream)
+        offsets = stream.raw.locate(position) if packed else (position, 0)
+        headers, header_length = _read_headers(stream)
         length = headers.get(b"content-length", "")
         if not (length.isascii() and length.isdigit() and len(length) < 100):
             raise DamagedRecord("no_length")
-        yield headers, int(length), _read_block(stream, int(length), max_block_bytes)
+        record_length = header_length + int(length) + 2 * len(_LINE_END)
+        yield Record(headers, int(length), _read_block(stream, int(length)), *offsets, record_length)
+        position += record_length

@@ -27,7 +27,7 @@ from pressvault.plans.indexing import Writes, build_index, index_updates, index_
 from pressvault.schemas import ARRIVAL, CAPTURE, RECORD_FIELDS
 from pressvault.scratch import Materializer, temporary_tables
 from pressvault.session import concurrently
-from pressvault.sources.archives import MAX_BLOCK_BYTES, Workload, list_archives, read_archives
+from pressvault.sources.archives import Workload, list_archives, read_archives
 from pressvault.sources.tables import literal_table
 from pressvault.store.pages import (
     BODIES,
@@ -53,7 +53,6 @@ class IngestOptions:
     newspapers: Newspapers = Newspapers()
     strict: bool = False
     lenient: bool = False
-    max_block_bytes: int = MAX_BLOCK_BYTES
 
 
 def scrape_responses(records: DataFrame, options: IngestOptions = IngestOptions()) -> DataFrame:
@@ -67,7 +66,7 @@ def scrape_responses(records: DataFrame, options: IngestOptions = IngestOptions(
     else:
         scraped = scrape_declared_html(responses, "payload", options.newspapers)
     digest = "if(size_bytes > 0, sha2(payload, 256), NULL) AS body_sha256"
-    return scraped.selectExpr(*CAPTURE, "payload", digest, "problem", "block")
+    return scraped.selectExpr(*CAPTURE, "payload", "truncated", digest, "problem", "block")
 
 
 class IngestRun:
@@ -87,8 +86,7 @@ class IngestRun:
         self._figures.append(noted.selectExpr("batch_id", "1 AS staged_files"))
         workload = Workload.of(noted)
         if workload.file_count:
-            limits = {"strict": options.strict, "max_block_bytes": options.max_block_bytes}
-            self.take_records(read_archives(noted, workload, mime=RESPONSE_MIME, **limits), options)
+            self.take_records(read_archives(noted, workload, mime=RESPONSE_MIME, strict=options.strict), options)
         return workload.file_count
 
     def take_records(self, records: DataFrame, options: IngestOptions = IngestOptions()) -> None:
@@ -125,7 +123,7 @@ class IngestRun:
         bodies = (
             captures.where("body_sha256 IS NOT NULL")
             .join(accepted, list(ARRIVAL))
-            .selectExpr("url", "version_no", "content_type", "size_bytes AS byte_count", "payload AS body")
+            .selectExpr("url", "version_no", "content_type", "size_bytes AS byte_count", "truncated", "payload AS body")
         )
         return self._run.append(BODIES, bodies)
 
@@ -202,9 +200,9 @@ def merge_captures(store: PageStore, captures: DataFrame) -> None:
     """Merge captures that are already scraped and come without payloads. Incomplete ones are quarantined."""
     rejects = with_missing_fields(incomplete_captures(captures).dropDuplicates(list(ARRIVAL)))
     checked = union_all([complete_captures(captures), rejects.selectExpr(*CAPTURE, "'missing ' || missing AS problem")])
-    scraped = checked.selectExpr("*", "binary(NULL) AS payload", "string(NULL) AS body_sha256", "binary(NULL) AS block")
+    absent = ["binary(NULL) AS payload", "false AS truncated", "string(NULL) AS body_sha256", "binary(NULL) AS block"]
     with ingest_run(store) as run:
-        run.take_scraped(scraped)
+        run.take_scraped(checked.selectExpr("*", *absent))
         run.finish()
 
 
@@ -221,10 +219,11 @@ def import_store(spark: SparkSession, root: str, history: DataFrame, analyzer: A
         "'imported' AS reason",
         *(f"NULL AS {name}" for name in ARRIVAL),
     )
+    bodies = history.where("body IS NOT NULL").selectExpr("*", "length(body) AS byte_count", "false AS truncated")
     concurrently(
         spark,
         lambda: run.append(VERSIONS, versions),
-        lambda: run.append(BODIES, history.where("body IS NOT NULL").selectExpr("*", "length(body) AS byte_count")),
+        lambda: run.append(BODIES, bodies),
         lambda: run.append(COUNTS, records.where("postings IS NOT NULL")),
         *([] if analyzer is None else index_writes(run, DEFAULT_INDEX, analyzer, records, records)),
     )

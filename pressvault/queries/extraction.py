@@ -11,6 +11,7 @@ from pressvault.operators.index import with_body_text
 from pressvault.operators.reports import field_coverage
 from pressvault.operators.scraping import Newspapers, SiteRules, extract_fields, rescrape, scrape_pages
 from pressvault.operators.skew import spread
+from pressvault.operators.versions import newest_versions
 from pressvault.queries.inputs import current_records
 from pressvault.schemas import ARTICLE_FIELDS
 from pressvault.scratch import new_folder, write_table
@@ -93,16 +94,20 @@ def extract_body_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("url", media_type("content_type").alias("media_type"), "body_text")
 
 
+def _document_texts(records: DataFrame) -> DataFrame:
+    described = [media_type("content_type").alias("media_type"), markup.binary_format("body").alias("format")]
+    read = spread(records).withColumn("outcome", markup.document_text(F.col("body")))
+    return read.select("url", "version_no", *described, "outcome.*")
+
+
 def extract_document_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The searchable text of each stored PDF or office document; null where it cannot be read."""
-    records = current_records(spark, data_dir).withColumn("format", markup.binary_format("body"))
-    return spread(records.where("format IS NOT NULL")).select(
-        "url",
-        "version_no",
-        media_type("content_type").alias("media_type"),
-        "format",
-        markup.document_text(F.col("body")).alias("body_text"),
-    )
+    """The searchable text of each stored PDF or office document, or null and the `problem` that prevents it."""
+    return _document_texts(current_records(spark, data_dir).where(markup.binary_format("body").isNotNull()))
+
+
+def extract_download_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `extract_document_text` for the newest version of every stored download, whatever it turns out to be."""
+    return _document_texts(newest_versions(read_table(spark, data_dir, "stored_documents")))
 
 
 def rescrape_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressvault.operators import reports, versions
+from pressvault.operators.index import Analyzer
 from pressvault.operators.responses import RECORD_KEY, distinct_records, http_responses
 from pressvault.operators.skew import spread
 from pressvault.operators.versions import Timeline
 from pressvault.plans.ingest import scrape_responses
-from pressvault.queries.inputs import current_records, scanned_index
+from pressvault.queries.inputs import current_records, german_analyzer
 from pressvault.schemas import ARRIVAL, VERSIONED_FIELDS
 from pressvault.scratch import materialize, new_folder, write_table
 from pressvault.session import concurrently
@@ -88,7 +89,7 @@ def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_history(spark: SparkSession, data_dir: str, word: str = "Stadt") -> DataFrame:
     """When a word entered and left each article, over all stored versions."""
-    index = scanned_index(spark, data_dir)
-    (term,) = index.analyze("article_body", word)
-    has_word = F.array_contains(index.analyzer.terms("article_body", "article_body"), term)
+    # The word is analysed without stop words. If it is one, it simply occurs in no article.
+    (term,) = Analyzer().analyze(spark, "article_body", word)
+    has_word = F.array_contains(german_analyzer(spark, data_dir).terms("article_body", "article_body"), term)
     return versions.history_of_matches(read_table(spark, data_dir, "stored_versions"), has_word)

@@ -50,6 +50,14 @@ INPUT_TABLES = {
     },
     "captures": CAPTURE,
     "stored_versions": {**RECORD, "body": "binary"},
+    "stored_documents": {
+        "url": "string",
+        "version_no": "bigint",
+        "capture_ts": "timestamp",
+        "content_type": "string",
+        "size_bytes": "bigint",
+        "body": "binary",
+    },
     "news_pages": {"fetch_id": "bigint", "url": "string", "html": "string"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "documents": {"doc_id": "bigint", "text": "string", "lang": "string"},

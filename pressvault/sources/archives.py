@@ -22,9 +22,6 @@ from pressvault.sources.filesystem import create_folder, entries, exists, open_f
 PACKED_SUFFIX = ".warc.gz"
 PLAIN_SUFFIX = ".warc"
 
-# The most bytes kept of one record: the largest JVM array, less a margin.
-MAX_BLOCK_BYTES = 2_147_482_623
-
 _CRAWL_IN_PATH = ".*/batch_id=(-?[0-9]+)/"
 
 _MIN_TASK_BYTES = 64 << 10
@@ -45,10 +42,14 @@ _RECORDS = pa.schema(
         "declared_length": pa.int64(),
         "block": pa.binary(),
         "truncated": pa.bool_(),
+        "file_offset": pa.int64(),
+        "inner_offset": pa.int64(),
+        "record_length": pa.int64(),
         "damage": pa.string(),
     }
 )
 RECORD_SCHEMA = from_arrow_schema(_RECORDS)
+RECORD_LOCATION = ("file_offset", "inner_offset", "record_length")
 
 
 def crawl_folder(folder: str, batch_id: int) -> str:
@@ -81,11 +82,11 @@ def unpack_archive_table(archive_files: DataFrame, folder: str) -> str:
     return folder
 
 
-def _file_rows(file: dict, strict: bool, max_block_bytes: int) -> Iterator[dict]:
+def _file_rows(file: dict, strict: bool) -> Iterator[dict]:
     place = {"batch_id": file["batch_id"], "source_file": file["file_name"], "record_index": 0}
     with open_file(file["path"]) as stream:
         try:
-            for headers, length, block in read_records(stream, file["path"].endswith(".gz"), max_block_bytes):
+            for headers, length, block, *location in read_records(stream, file["path"].endswith(".gz")):
                 yield place | {
                     "warc_type": headers.get(b"warc-type"),
                     "mime": headers.get(b"content-type"),
@@ -94,6 +95,7 @@ def _file_rows(file: dict, strict: bool, max_block_bytes: int) -> Iterator[dict]
                     "declared_length": length,
                     "block": block,
                     "truncated": len(block) < length,
+                    **dict(zip(RECORD_LOCATION, location)),
                 }
                 place["record_index"] += 1
         except DamagedRecord as damage:
@@ -114,23 +116,21 @@ def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(batch, _RECORDS)
 
 
-def _read_files(files: Iterable[dict], mime: str | None, strict: bool, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for file in files for row in _file_rows(file, strict, max_bytes))
+def _read_files(files: Iterable[dict], mime: str | None, strict: bool) -> Iterator[pa.RecordBatch]:
+    rows = (row for file in files for row in _file_rows(file, strict))
     return _in_batches(row for row in rows if mime is None or "damage" in row or row["mime"] == mime)
 
 
-def scan_archives(
-    files: DataFrame, mime: str | None = None, strict: bool = False, max_block_bytes: int = MAX_BLOCK_BYTES
-) -> DataFrame:
+def scan_archives(files: DataFrame, mime: str | None = None, strict: bool = False) -> DataFrame:
     """One row per record of a table or stream of files, read in the partitions that the files are in.
 
     Files are streamed, so they may be of any size. The first unreadable record ends its file with a row whose
     `damage` says why, or with an error if `strict`. With `mime`, sound records of other types are skipped before
-    they reach the JVM. A block over `max_block_bytes` is cut there and marked `truncated`.
+    they reach the JVM. Only a payload that no JVM array can hold is cut, and its record marked `truncated`.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _read_files((file for batch in batches for file in batch.to_pylist()), mime, strict, max_block_bytes)
+        return _read_files((file for batch in batches for file in batch.to_pylist()), mime, strict)
 
     return files.select("path", "file_name", "batch_id").mapInArrow(scan, RECORD_SCHEMA)
 
@@ -179,7 +179,7 @@ class _WarcReader(DataSourceReader):
             path = f"{self._folder}/{partition.value}"
             crawl = re.match(_CRAWL_IN_PATH, path)
             file = {"path": path, "file_name": path.rpartition("/")[2], "batch_id": int(crawl[1]) if crawl else 0}
-            yield from _read_files([file], self._mime, self._strict, MAX_BLOCK_BYTES)
+            yield from _read_files([file], self._mime, self._strict)
 
 
 class WarcSource(DataSource):

@@ -20,7 +20,8 @@ _VERSION_KEY = {"url": "string", "version_no": "bigint"}
 _BODY_POINTER = {"body_version": "bigint", "body_sha256": "string"}
 
 VERSIONS = Table("versions", {**_VERSION_KEY, **VERSIONED_FIELDS, **_BODY_POINTER, "reason": "string", **ARRIVAL})
-BODIES = Table("bodies", {**_VERSION_KEY, "content_type": "string", "byte_count": "bigint", "body": "binary"})
+_PAYLOAD = {"content_type": "string", "byte_count": "bigint", "truncated": "boolean", "body": "binary"}
+BODIES = Table("bodies", {**_VERSION_KEY, **_PAYLOAD})
 COUNTS = Table("counts", {"url": "string", "postings": "int"})
 QUARANTINE = Table("quarantine", {**ARRIVAL, "url": "string", "problem": "string", "block": "binary"})
 FILES = Table(

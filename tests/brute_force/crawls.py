@@ -26,13 +26,13 @@ def unpack(packed):
     """The bytes that can be unpacked, and whether those are all."""
     content = b""
     while packed:
-        member = zlib.decompressobj(31)
+        member, start = zlib.decompressobj(31), len(content)
         try:
             content += member.decompress(packed)
         except zlib.error:
             return content, False
         if not member.eof:
-            return content, False
+            return content[: max(start, len(content) - 1)], False
         packed = member.unused_data
     return content, True
 

@@ -83,8 +83,8 @@ class Inputs:
 
     @cached_property
     def documents(self):
-        records = [record for record in self.current.values() if (record["body"] or b"").startswith(b"%PDF")]
-        return [record | {"body_text": pages.plain_pdf_text(record["body"])} for record in records]
+        records = [record for record in self.current.values() if (record["body"] or b"")[:4] in (b"%PDF", b"PK\3\4")]
+        return [record | pages.document_text(record["body"]) for record in records]
 
     @cached_property
     def captures(self):
@@ -230,7 +230,7 @@ class Extraction(Inputs):
         return [row | {"media_type": pages.media_type(row["content_type"])} for row in self.index_documents()]
 
     def extract_document_text(self):
-        return [row | {"format": "pdf", "media_type": pages.media_type(row["content_type"])} for row in self.documents]
+        return [row | {"problem": None, "media_type": pages.media_type(row["content_type"])} for row in self.documents]
 
     def rescrape_store(self):
         def text(value):

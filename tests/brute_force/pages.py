@@ -1,6 +1,8 @@
 """HTML as a tree built on the standard library's tokenizer, and the fields that are read from it."""
 
+import io
 import re
+import zipfile
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cache
@@ -217,3 +219,11 @@ def plain_pdf_text(body):
     """The text of an unpacked PDF that shows one string per line."""
     lines = re.findall(r"(?:Td|T\*) \((.*?)\) Tj", body.decode("windows-1252"))
     return squeeze(re.sub(r"\\(.)", r"\1", " ".join(lines)))
+
+
+def document_text(body):
+    """The format and text of a plain PDF or Word file."""
+    if body.startswith(b"%PDF"):
+        return {"format": "pdf", "body_text": plain_pdf_text(body)}
+    xml = zipfile.ZipFile(io.BytesIO(body)).read("word/document.xml").decode()
+    return {"format": "office", "body_text": squeeze(re.sub("<.*?>", "", xml.replace("</w:p>", " ")))}

@@ -1,7 +1,9 @@
 """Builders for small crawls. Every page, name and damaged byte in here is made up for the tests."""
 
 import gzip
+import io
 import random
+import zipfile
 from datetime import timedelta
 
 import pyarrow as pa
@@ -66,6 +68,13 @@ def pdf(content):
     return b"%PDF-1.4\n5 0 obj\n<<>>\nstream\n" + content + b"\nendstream\nendobj\n%%EOF\n"
 
 
+def office_file(xml, part="word/document.xml"):
+    package = io.BytesIO()
+    with zipfile.ZipFile(package, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as parts:
+        parts.writestr(part, xml)
+    return package.getvalue()
+
+
 def write_tables(folder, tables):
     """Write all input tables; those not given are empty."""
     for name, columns in INPUT_TABLES.items():
@@ -156,6 +165,7 @@ class OddCrawl:
     def stored_versions(self):
         keys = {(self.pick(*self.URLS), self.random.randint(0, 90)) for _ in range(100)}
         bodies = {key: self.pick(None, b"", *[self.page().encode()] * 9) for key in sorted(keys)}
+        bodies[f"{DAILY}/liste", 1] = office_file("<w:body><w:p><w:t>Ha</w:t><w:t>us</w:t></w:p><w:p>Stadt</w:p></w:body>")
         bodies[f"{DAILY}/beilage", 1] = pdf(rb"BT 0 0 Td (Haus \(am\) Wasser) Tj T* (Stadt) Tj ET")
         rows = [{"url": url, "version_no": n, "body": body, **self.record()} for (url, n), body in bodies.items()]
         return self.random.sample(rows, len(rows))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from pressvault.operators.responses import usable_responses
 from pressvault.parsing.warc import DamagedRecord, read_records
+from pressvault.plans.ingest import ingest_folder
 from pressvault.sources.archives import WarcSource, list_archives, read_archives
 from pressvault.sources.files import move_folder, write_files
 from pressvault.sources.tables import literal_table
@@ -17,12 +18,12 @@ from tests.support import assert_same_tables, task_sizes, tuples_of
 GOOD = warc_record("http://a.test/", b"block")
 
 
-def blocks(content, is_packed, max_block_bytes=1 << 30):
+def blocks(content, is_packed):
     """The blocks of a file, followed by the kind of damage that ends it."""
     found = []
     try:
-        for _, _, block in read_records(io.BytesIO(content), is_packed, max_block_bytes):
-            found.append(block)
+        for record in read_records(io.BytesIO(content), is_packed):
+            found.append(record.block)
     except DamagedRecord as damage:
         found.append(str(damage))
     return found
@@ -36,11 +37,23 @@ def test_blocks_survive_any_packing(contents, member_bytes):
     assert blocks(plain, False) == blocks(members, True) == contents
 
 
-def test_large_blocks_are_read_whole_or_cut_without_harming_the_next():
+def test_large_blocks_and_headers_are_read_without_harming_the_next():
     large = os.urandom(300_000) + bytes(20 << 20)
-    content = packed(warc_record(None, large), GOOD)
-    assert blocks(content, True) == [large, b"block"]
-    assert blocks(content, True, max_block_bytes=100) == [large[:100], b"block"]
+    wordy = GOOD.replace(b"WARC-Type", b"Note: " + b"x" * (17 << 20) + b"\r\nWARC-Type")
+    assert blocks(packed(warc_record(None, large), wordy, GOOD), True) == [large, b"block", b"block"]
+
+
+def test_a_bad_or_cut_trailer_is_found_wherever_a_read_ends():
+    member = gzip.compress(GOOD, 0)
+    for distance in range(-2, 12):
+        overhead = len(gzip.compress(warc_record("u", bytes(60_000)), 0)) - 60_000
+        filler = bytes((1 << 16) + distance - len(member) - overhead)
+        content = gzip.compress(warc_record("u", filler), 0) + member
+        assert len(content) == (1 << 16) + distance
+        assert blocks(content, True) == [filler, b"block"]
+        for last in range(1, 9):
+            assert blocks(content[:-last], True) == [filler, "cut_short"]
+            assert blocks(content[:-last] + b"\xaa" * last, True) == [filler, "bad_gzip"]
 
 
 # The damage is made up for the test.
@@ -88,12 +101,13 @@ def test_strict_modes_fail(spark, tmp_path):
         usable_responses(read_archives(files), strict=True).count()
 
 
-def test_a_cut_payload_is_still_a_capture(spark, tmp_path):
-    block = http_block("0123456789")
-    (tmp_path / "a.warc.gz").write_bytes(packed(warc_record("u", block), warc_record("u", block, mime="text/dns")))
-    records = read_archives(list_archives(spark, str(tmp_path)), mime=RESPONSE, max_block_bytes=len(block) - 6)
-    assert records.count() == 1
-    assert tuples_of(usable_responses(records), "payload", "size_bytes", "truncated") == [(b"0123", 4, True)]
+def test_only_the_payload_counts_towards_the_limit_and_a_cut_is_recorded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pressvault.parsing.warc.MAX_PAYLOAD_BYTES", 4)
+    (tmp_path / "in").mkdir()
+    content = packed(warc_record("cut", http_block("01234")), warc_record("whole", http_block("0123")))
+    (tmp_path / "in" / "a.warc.gz").write_bytes(content)
+    bodies = ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "store")).bodies()
+    assert tuples_of(bodies, "url", "body", "truncated") == [("cut", b"0123", True), ("whole", b"0123", False)]
 
 
 def test_the_records_of_one_huge_file_are_shared_out(spark, tmp_path):
