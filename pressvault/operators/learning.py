@@ -1,9 +1,8 @@
-"""Models learned from the archive with MLlib: topics, sections and which pages will change."""
+"""Models learned from the archive: topics, sections and which pages will change."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, IndexToString, StringIndexerModel
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +12,13 @@ from pressvault.functions.text import GAP, without_gaps
 from pressvault.operators.frames import aggregate, union_all
 from pressvault.operators.index import Analyzer
 from pressvault.operators.ranking import top_rows
-from pressvault.operators.skew import spread
+from pressvault.operators.skew import HotKeys, look_up, spread
 from pressvault.operators.versions import Timeline, newest_versions
-from pressvault.scratch import materialize, measured
-from pressvault.sources.tables import collect_settings, crawl_ids
+from pressvault.scratch import materialize, measured, temporary_tables
+from pressvault.sources.tables import crawl_ids
 
-# Every task holds a copy of a model, so the models have a fixed size and use the most frequent terms.
-_TOPIC_VOCABULARY = 1 << 15
-_SECTION_WEIGHTS = 1 << 22
+# Every task holds a copy of the topic model, so all terms are hashed into this many dimensions.
+_TOPIC_DIMENSIONS = 1 << 17
 
 _CHANGE_FEATURES = (
     "ln(1 + stored_versions)",
@@ -46,10 +44,6 @@ def article_terms(records: DataFrame, analyzer: Analyzer) -> DataFrame:
     return materialize(analyzed).where("array_size(terms) > 0")
 
 
-def _term_presence(vocabulary_size: int) -> CountVectorizer:
-    return CountVectorizer(inputCol="words", outputCol="present", binary=True, vocabSize=vocabulary_size)
-
-
 def _describe_topics(assigned: DataFrame, term_count: int) -> DataFrame:
     """A topic's `top_terms` are in many of its articles and in few others."""
     uses = assigned.selectExpr("topic_no", "explode(array_distinct(terms)) AS term").groupBy("topic_no", "term").count()
@@ -64,7 +58,8 @@ def learn_topics(articles: DataFrame, topic_count: int = 8, term_count: int = 5,
         return articles.selectExpr("*", "0 AS topic_no", "terms AS top_terms")
     # A term that all articles share, with the least of weights, gives a direction to those without any other.
     examples = articles.withColumn("words", F.array_append("terms", GAP))
-    present = _term_presence(_TOPIC_VOCABULARY).fit(examples).transform(examples)
+    hashing = HashingTF(numFeatures=_TOPIC_DIMENSIONS, binary=True, inputCol="words", outputCol="present")
+    present = hashing.transform(examples)
     weights = IDF(inputCol="present", outputCol="weighted", minDocFreq=3).fit(present).idf + 1e-3
     weighting = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
     vectors = materialize(weighting.transform(present).select(*articles.columns, "features"))
@@ -74,26 +69,33 @@ def learn_topics(articles: DataFrame, topic_count: int = 8, term_count: int = 5,
     return assigned.join(F.broadcast(_describe_topics(assigned, term_count)), "topic_no")
 
 
-def predict_sections(articles: DataFrame) -> DataFrame:
+def predict_sections(articles: DataFrame, smoothing: float = 0.3) -> DataFrame:
     """Add `subset` and `predicted_section` to `article_terms`, by naive Bayes on the words of headline and text.
 
-    The url's hash sets about a fifth of the articles with a section aside as `test`, the same ones in every run.
+    The model is a table of counts by section and term, so there may be any number of both. An article gets the likeliest
+    of the sections that share a term with it, or else the largest. The url's hash sets about a fifth of the articles
+    with a section aside as `test`, the same ones in every run.
     """
     subset = "CASE WHEN section IS NULL THEN 'unlabelled' WHEN sha2(url, 256) < '3' THEN 'test' ELSE 'train' END"
-    examples = articles.selectExpr("*", f"{subset} AS subset", "concat(terms, headline_terms) AS words")
-    training = examples.where("subset = 'train'")
-    sections = sorted(row.section for row in collect_settings(training.select("section").distinct(), "sections"))
-    if len(sections) < 2:
-        only_section = F.lit(sections[0] if sections else None).cast("string")
-        return examples.select(*articles.columns, "subset", only_section.alias("predicted_section"))
-    stages = [
-        _term_presence(_SECTION_WEIGHTS // len(sections)),
-        NaiveBayes(featuresCol="present", smoothing=0.3),
-        IndexToString(inputCol="prediction", outputCol="predicted_section", labels=sections),
-    ]
-    labelled = StringIndexerModel.from_labels(sections, "section", "label").transform(training)
-    model = Pipeline(stages=stages).fit(labelled)
-    return model.transform(examples).select(*articles.columns, "subset", "predicted_section")
+    examples = articles.withColumn("subset", F.expr(subset))
+    uses = examples.selectExpr("url", "subset", "section", "posexplode(array_union(terms, headline_terms)) AS (n, term)")
+    with temporary_tables(articles.sparkSession) as keep:
+        learned = uses.where("subset = 'train'").groupBy("section", "term")
+        counts = aggregate(learned, uses="count(*)", articles="count_if(n = 0)")
+        counts, term_count = measured(counts, "count(DISTINCT term)", keep)
+        sections = aggregate(counts.groupBy("section"), prior="ln(sum(articles))", size="sum(uses)")
+        sections, largest = measured(sections, "max_by(section, struct(prior, section))", keep)
+
+        gains = counts.select("term", "section", F.log1p(F.col("uses") / smoothing).alias("gain"))
+        # One more row for each term, without a section, counts the terms of an article that the model knows.
+        model = union_all([gains, counts.select("term").distinct()])
+        met = look_up(uses.select("url", "term"), model, HotKeys.of(uses, "term"), ["url"], "inner")
+        sums = aggregate(met.groupBy("url", "section"), gain="sum(gain)", shared="count(*)")
+        candidates = sums.withColumn("known", F.expr("max(shared) OVER (PARTITION BY url)")).join(sections, "section")
+        score = f"prior + gain - known * ln(size / {smoothing!r}D + {term_count:d})"
+        best = aggregate(candidates.groupBy("url"), best=f"max_by(section, struct({score}, section))")
+        predicted = F.coalesce("best", F.lit(largest)).alias("predicted_section")
+        return materialize(examples.join(best, "url", "left").select(*examples.columns, predicted))
 
 
 def _crawl_outcomes(captures: DataFrame, versions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Nothing here changes a result. It only decides how the work is divided.
 
 import copy
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -23,8 +23,9 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 _SLICE_SHARE = 10
 _SALT_SHARE = 0.1
 
-# Any key beyond the heaviest thousand holds under a thousandth of the rows and needs no help.
-_MAX_HOT_KEYS = 1000
+# Beyond this many of the heaviest keys for each shuffle partition, a key is too small a part of a task to need help.
+_HOT_KEYS_PER_PARTITION = 4
+_MIN_HOT_KEYS = 1000
 _PROBES_PER_HOT_KEY = 200
 _MIN_ROW_BYTES = 32
 
@@ -67,12 +68,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and input_bytes < cores * _FULL_TASK_BYTES else rows
 
 
+def _hash_of(key: str) -> str:
+    return f"xxhash64(string({key}))"
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of `key` with too many rows for one task, heaviest first, and how many slices they make together."""
+    """The sizes of the groups with too many rows for one task, and how many slices they make together.
+
+    Groups are known by the hash of their `key`, so even tens of thousands of long urls take little room in a plan.
+    """
 
     key: str
-    sizes: Mapping[Any, float]
+    sizes: Mapping[int, float]
     pieces: int
 
     @classmethod
@@ -83,9 +91,10 @@ class HotKeys:
         spark = rows.sparkSession
         limit = hot_key_rows(spark)
         share = min(1.0, _PROBES_PER_HOT_KEY / limit)
-        counts = rows.select(key).sample(share, seed=0).groupBy(key).count()
-        hot = counts.where(f"{key} IS NOT NULL AND count > {limit * share}").orderBy(F.desc("count"))
-        sizes = {value: count / share for value, count in hot.take(_MAX_HOT_KEYS)}
+        probes = rows.where(f"{key} IS NOT NULL").selectExpr(f"{_hash_of(key)} AS hash").sample(share, seed=0)
+        hot = probes.groupBy("hash").count().where(f"count > {limit * share}").orderBy(F.desc("count"))
+        most = max(_MIN_HOT_KEYS, _HOT_KEYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        sizes = {value: count / share for value, count in hot.take(most)}
         return cls(key, sizes, max(parallelism(spark), math.ceil(sum(sizes.values()) / (_SLICE_SHARE * limit))))
 
     def __bool__(self) -> bool:
@@ -93,7 +102,10 @@ class HotKeys:
 
     @property
     def is_hot(self) -> Column:
-        return F.col(self.key).isin(*self.sizes)
+        return self.is_among(self.sizes)
+
+    def is_among(self, hashes: Collection[int]) -> Column:
+        return F.expr(f"{_hash_of(self.key)} IN ({', '.join(f'{n}L' for n in hashes)})" if hashes else "false")
 
     def slices(self, rows: DataFrame, order: Sequence[str], keep: Materializer = materialize) -> DataFrame:
         """The rows of the hot keys, cut into consecutive stretches that `slice` numbers from 1 in the given order.
@@ -148,9 +160,11 @@ def look_up(rows: DataFrame, table: DataFrame, hot: HotKeys, spread_by: Sequence
     if not hot:
         return rows.join(table, hot.key, how)
     salt_rows = _SALT_SHARE * hot_key_rows(rows.sparkSession)
-    counts = [min(math.ceil(size / salt_rows), 4 * hot.pieces) for size in hot.sizes.values()]
-    salts = F.lit(counts)[F.array_position(F.lit(list(hot.sizes)), F.col(hot.key)).cast("int") - 1]
-    return _salted_join(rows, table, [hot.key], how, spread_by, F.when(hot.is_hot, salts).otherwise(1))
+    doublings = {key: math.ceil(math.log2(min(size / salt_rows, 4 * hot.pieces))) for key, size in hot.sizes.items()}
+    salts = F.lit(1)
+    for level in set(doublings.values()):
+        salts = F.when(hot.is_among([key for key in doublings if doublings[key] == level]), 2**level).otherwise(salts)
+    return _salted_join(rows, table, [hot.key], how, spread_by, salts)
 
 
 class QueryTable:

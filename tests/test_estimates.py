@@ -109,6 +109,30 @@ def test_a_single_article_without_a_section(spark):
     assert tuples_of(learning.predict_sections(articles), "predicted_section") == [(None,)]
 
 
+def test_both_models_use_terms_that_are_rarer_than_forty_thousand_others(spark):
+    common = "transform(sequence(1, 40000), n -> string(n))"
+    terms = f"array_append({common}, if(id % 2 = 0, 'even', 'odd')) AS terms"
+    columns = ["string(id) AS url", "string(id % 2) AS section", terms, "array('titel') AS headline_terms"]
+    articles = spark.range(16, numPartitions=2).selectExpr(*columns)
+    topics = set(tuples_of(learning.learn_topics(articles, topic_count=2), "section", "topic_no"))
+    assert topics in ({("0", 0), ("1", 1)}, {("0", 1), ("1", 0)})
+    balanced = articles.where("sha2(url, 256) >= '3'").dropDuplicates(["section"])
+    assert tuples_of(learning.predict_sections(balanced), "section", "predicted_section") == [("0", "0"), ("1", "1")]
+
+
+def test_thousands_of_sections_keep_their_own_terms(spark):
+    columns = ["string(id) AS url", "string(id) AS section", "array(string(id)) AS terms"]
+    articles = spark.range(5000).selectExpr(*columns, "array(string(id)) AS headline_terms")
+    trained = learning.predict_sections(articles).where("subset = 'train'")
+    assert trained.count() > 3000 and trained.where("section != predicted_section").isEmpty()
+
+
+def test_every_download_has_either_clean_text_or_a_problem(spark, data_root):
+    rows = rows_of(QUERIES["extract_download_text"](spark, f"{data_root}/sf0.01"))
+    assert all(bool(row["body_text"]) != bool(row["problem"]) and "\0" not in (row["body_text"] or "") for row in rows)
+    assert {row["format"] for row in rows if row["body_text"]} == {"pdf", "office"}
+
+
 def test_change_forecast(spark, tables):
     latest = max(row["batch_id"] for row in tables.captures)
     known = set(tables.current) | {row["url"] for row in tables.merged.decisions if row["batch_id"] < latest}

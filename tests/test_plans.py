@@ -13,7 +13,7 @@ from pressvault.queries.inputs import imported_store
 from pressvault.scratch import new_folder, temporary_tables
 from pressvault.session import settings
 from pressvault.sources.tables import read_table
-from tests.support import all_queries, plan_of, task_sizes
+from tests.support import all_queries, plan_of, task_sizes, tuples_of
 
 QUERIES = all_queries()
 
@@ -55,13 +55,19 @@ def test_a_hot_key_is_joined_in_several_tasks(spark):
     unaided = {HOT_KEY_ROWS_SETTING: "1000", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, unaided | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         hot = HotKeys.of(rows, "key")
-        assert list(hot.sizes) == [0]
+        assert tuples_of(rows.where(hot.is_hot).select("key").distinct(), "key") == [(0,)]
         joined = look_up(rows, spark.range(9000).toDF("key"), hot, ["id"], "inner")
         sizes = task_sizes(joined)
     assert sum(sizes) == 9000
     assert max(sizes) < 2000
 
 
+def test_more_partitions_split_more_hot_keys(spark):
+    rows = spark.range(30_000).selectExpr("id % 3000 AS key")
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "5", "spark.sql.shuffle.partitions": "1000"}):
+        assert len(HotKeys.of(rows, "key").sizes) == 3000
+
+
 def test_temporary_tables_live_in_the_shared_folder_until_the_block_ends(spark):
     with temporary_tables(spark) as keep:
         file = Path(keep(spark.range(1)).inputFiles()[0].removeprefix("file://"))
