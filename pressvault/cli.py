@@ -12,11 +12,13 @@ from pressvault.operators import results
 from pressvault.operators.boolean import Query, Term
 from pressvault.operators.forms import match_forms, single_form
 from pressvault.operators.index import Analyzer
-from pressvault.operators.scraping import Newspapers
-from pressvault.plans import export, indexing, ingest, records
+from pressvault.operators.scraping import Newspapers, SiteRules
+from pressvault.plans import catalog, export, indexing, ingest, preservation, records
 from pressvault.plans.monthly import run_monthly
 from pressvault.schemas import INPUT_TABLES, RECORD_FIELDS, SEARCH_FORM, ddl
+from pressvault.scratch import temporary_tables
 from pressvault.session import get_session
+from pressvault.sources.archives import list_archives
 from pressvault.sources.tables import literal_table
 from pressvault.store.pages import DEFAULT_INDEX, RUNS, PageStore
 from pressvault.streaming.archives import start_ingest_stream
@@ -35,15 +37,20 @@ def _analyzer(args: Namespace) -> Analyzer:
     return Analyzer(frozenset(word.lower() for word in words), args.binary_documents)
 
 
+def _table(name: str, location: str) -> DataFrame:
+    return get_session().read.schema(ddl(INPUT_TABLES[name])).parquet(location)
+
+
 def _options(args: Namespace) -> ingest.IngestOptions:
     newspapers = Newspapers(args.gazette_host, args.article_type, args.breadcrumb_type, args.time_zone)
-    return ingest.IngestOptions(newspapers, args.strict, args.lenient)
+    site_rules = SiteRules(_table("site_rules", args.site_rules)) if args.site_rules else None
+    return ingest.IngestOptions(newspapers, args.strict, args.lenient, site_rules)
 
 
-def _urls(store: PageStore, args: Namespace) -> DataFrame:
+def _urls(args: Namespace) -> DataFrame:
     if args.url_table:
-        return store.spark.read.parquet(args.url_table).select("url")
-    return literal_table(store.spark, {"url": "string"}, ({"url": url} for url in args.url))
+        return get_session().read.parquet(args.url_table).select("url")
+    return literal_table(get_session(), {"url": "string"}, ({"url": url} for url in args.url))
 
 
 def _ingest(store: PageStore, args: Namespace) -> None:
@@ -65,8 +72,7 @@ def _watch(store: PageStore, args: Namespace) -> None:
 
 def _import(store: PageStore, args: Namespace) -> None:
     """Start a store from a Parquet table of versions."""
-    versions = store.spark.read.schema(ddl(INPUT_TABLES["stored_versions"])).parquet(args.versions)
-    ingest.import_store(store.spark, store.root, versions, _analyzer(args))
+    ingest.import_store(store.spark, store.root, _table("stored_versions", args.versions), _analyzer(args))
 
 
 def _index(store: PageStore, args: Namespace) -> None:
@@ -86,35 +92,54 @@ def _unindex(store: PageStore, args: Namespace) -> None:
 
 
 def _search(store: PageStore, args: Namespace) -> None:
-    """Print the number of hits and one page of them, or export them all."""
-    index = store.index(args.index)
-    form = single_form(index, **{name: value for name, value in vars(args).items() if name in SEARCH_FORM})
-    if args.export_to:
-        export.export_collection(export.fetch_with_bodies(store, match_forms(index, form)), args.export_to)
-    else:
-        _print(results.hit_counts(index, form).select("hit_count", "message"))
-        _print(results.result_pages(index, form).drop("form_id").orderBy("hit_no").limit(results.PAGE_SIZE))
+    """Print the number of hits with the page links and then one page of hits, or export them all."""
+    index, synonyms = store.index(args.index), _table("synonym_groups", args.synonyms) if args.synonyms else None
+    form = single_form(index, synonyms, **{name: value for name, value in vars(args).items() if name in SEARCH_FORM})
+    with temporary_tables(store.spark) as keep:
+        if args.export_to:
+            urls = keep(match_forms(index, form).select("url"))
+            export.export_collection(export.fetch_with_bodies(store, urls, keep), args.export_to)
+        else:
+            answer = results.answers(index, form, keep)
+            _print(answer.drop("form_id", "hits"))
+            _print(answer.selectExpr("inline(hits)"))
 
 
 def _get(store: PageStore, args: Namespace) -> None:
     """Print current records."""
-    _print(store.records(_urls(store, args)).select("url", "version_no", *(args.field or RECORD_FIELDS)))
+    _print(store.records(_urls(args)).select("url", "version_no", *(args.field or RECORD_FIELDS)))
 
 
 def _export(store: PageStore, args: Namespace) -> None:
     """Write the bodies of pages as files, and list those."""
-    chosen = export.fetch_with_bodies(store, _urls(store, args)).select("url", "content_type", "body")
-    _print(export.export_bodies(chosen, args.to))
+    with temporary_tables(store.spark) as keep:
+        chosen = export.fetch_with_bodies(store, _urls(args), keep).select("url", "content_type", "body")
+        _print(export.export_bodies(chosen, args.to, keep))
+
+
+def _export_archives(store: PageStore, args: Namespace) -> None:
+    """Write all versions as WARC files with a manifest."""
+    preservation.export_archives(store, args.to)
+
+
+def _catalog(args: Namespace) -> None:
+    """Write a table of where each response lies in the archives under a folder."""
+    catalog.write_catalog(list_archives(get_session(), args.archives, plain_too=True), args.catalog)
+
+
+def _fetch(args: Namespace) -> None:
+    """Write the raw records of all captures of some urls to a Parquet table."""
+    catalog.fetch_captures(get_session().read.parquet(args.catalog), _urls(args)).write.parquet(args.to)
 
 
 def _delete(store: PageStore, args: Namespace) -> None:
     """Delete pages from the store and its indexes."""
-    records.delete_records(store, _urls(store, args), args.rewrite)
+    records.delete_records(store, _urls(args), args.rewrite)
 
 
 def _compact(store: PageStore, _: Namespace) -> None:
-    """Rewrite the tables without their replaced and deleted rows."""
-    records.compact(store)
+    """Rewrite the tables without their replaced and deleted rows, and print their size before and after."""
+    print(json.dumps(records.compact(store)._asdict()))
 
 
 def _status(store: PageStore, _: Namespace) -> None:
@@ -132,6 +157,7 @@ def _ingest_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--archives", required=True, help="folder of WARC files")
     parser.add_argument("--strict", action="store_true", help="fail on what would be quarantined")
     parser.add_argument("--lenient", action="store_true", help="also scrape HTML with a sloppy content type")
+    parser.add_argument("--site-rules", metavar="TABLE", help="scrape by these rules, not by the built-in layouts")
     for name, default in vars(Newspapers()).items():
         parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}")
 
@@ -144,6 +170,10 @@ def _rewrite_argument(parser: ArgumentParser) -> None:
     parser.add_argument("--rewrite", action="store_true", help="write the tables without the rows straight away")
 
 
+def _catalog_argument(parser: ArgumentParser) -> None:
+    parser.add_argument("--catalog", required=True, help="location of the catalogue")
+
+
 def _url_arguments(parser: ArgumentParser) -> None:
     choice = parser.add_mutually_exclusive_group(required=True)
     choice.add_argument("--url", action="append", help="may be repeated")
@@ -158,6 +188,7 @@ def _form_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--to", dest="date_to", metavar="YYYY-MM-DD", help="last day of publication")
     parser.add_argument("--sort-by", choices=list(results.SORT_KEYS), help="default: relevance")
     parser.add_argument("--first-hit", type=int, default=0, help="offset of the page, from 0")
+    parser.add_argument("--synonyms", metavar="TABLE", help="widen the words by these groups of synonyms")
     parser.add_argument("--export-to", metavar="FOLDER", help="write all hits as files with a manifest")
 
 
@@ -168,7 +199,8 @@ def _parser() -> ArgumentParser:
     def command(name: str, run: Callable, *argument_groups: Callable, creates_store: bool = False) -> ArgumentParser:
         parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         parser.set_defaults(run=run, creates_store=creates_store)
-        parser.add_argument("--store", required=True, help="location of the page store")
+        if _catalog_argument not in argument_groups:
+            parser.add_argument("--store", required=True, help="location of the page store")
         for add_arguments in argument_groups:
             add_arguments(parser)
         return parser
@@ -189,6 +221,9 @@ def _parser() -> ArgumentParser:
     command("search", _search, _index_argument, _form_arguments)
     command("get", _get, _url_arguments).add_argument("--field", action="append", choices=list(RECORD_FIELDS))
     command("export", _export, _url_arguments).add_argument("--to", required=True, metavar="FOLDER")
+    command("export-archives", _export_archives).add_argument("--to", required=True, metavar="FOLDER")
+    command("catalog", _catalog, _catalog_argument).add_argument("--archives", required=True, metavar="FOLDER")
+    command("fetch", _fetch, _catalog_argument, _url_arguments).add_argument("--to", required=True, metavar="TABLE")
     command("delete", _delete, _url_arguments, _rewrite_argument)
     command("compact", _compact)
     command("status", _status)
@@ -198,6 +233,9 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
+    if "store" not in args:
+        args.run(args)
+        return
     store = PageStore(get_session(), args.store)
     if store.is_new() and not args.creates_store:
         parser.error(f"there is no store at {store.root}")

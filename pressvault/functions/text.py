@@ -5,6 +5,7 @@ distances that phrase search relies on stay intact.
 """
 
 from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
@@ -52,8 +53,18 @@ def _literals(words: frozenset[str]) -> tuple[Column, ...]:
     return tuple(map(F.lit, sorted(words)))
 
 
-def one_of(terms: Collection[str]) -> TermFilter:
-    return lambda term: term.isin(*_literals(frozenset(terms)))
+@dataclass(frozen=True)
+class TermSet:
+    """A `TermFilter` for given terms, which an index can look up instead of trying all of its own."""
+
+    terms: frozenset[str]
+
+    def __call__(self, term: Column) -> Column:
+        return term.isin(*_literals(self.terms))
+
+
+def one_of(terms: Collection[str]) -> TermSet:
+    return TermSet(frozenset(terms))
 
 
 def without_words(terms: ColumnOrName, words: Collection[str]) -> Column:

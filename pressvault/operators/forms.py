@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.fields import or_empty
-from pressvault.functions.scoring import length_norm
+from pressvault.functions.scoring import idf, length_norm
 from pressvault.functions.text import MAX_TOKEN_LENGTH, one_of, positioned_terms
 from pressvault.functions.times import time_on_day
 from pressvault.operators.frames import aggregate, union_all
 from pressvault.operators.index import Analyzer, Index, with_url_terms
+from pressvault.operators.inexact import synonym_alternatives
 from pressvault.operators.skew import QueryTable, spread
 from pressvault.schemas import SEARCH_FORM
 from pressvault.sources.tables import literal_table
 
 _HAS_TEXT = "array_size(words) + array_size(phrase) > 0"
+_CLAUSES = "array<struct<field_name: string, term: string, pos: int, word: string>>"
 _FOREVER = 2**63 - 1
 _LONGER_THAN_ANY_TERM = 4 * MAX_TOKEN_LENGTH
 _FILTERS = ["form_id", "sort_by", "first_hit", "suffixes", "is_dated", "from_micros", "to_micros"]
@@ -31,10 +33,11 @@ _PERIOD = "least(greatest({micros} DIV 31536000000000, 20), 70)"
 class Forms(QueryTable):
     """Search forms with their texts analysed. Their text is data, never query syntax.
 
-    A form field that the table lacks counts as empty, so selecting some fields searches by those alone.
+    A form field that the table lacks counts as empty, so selecting some fields searches by those alone. With
+    `synonyms`, a table of `group_id` and `word`, a word is also met by any single word that shares a group with it.
     """
 
-    def __init__(self, forms: DataFrame, analyzer: Analyzer):
+    def __init__(self, forms: DataFrame, analyzer: Analyzer, synonyms: DataFrame | None = None):
         absent = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in SEARCH_FORM.items() if name not in forms.columns]
         analyzed = forms.selectExpr("*", *absent).withColumns(
             {
@@ -44,12 +47,18 @@ class Forms(QueryTable):
                 "to_ts": time_on_day("date_to", "23:59:59"),
             }
         )
+        self.has_synonyms, ways = synonyms is not None, "transform(words, word -> struct(word AS word, word AS term))"
+        if self.has_synonyms:
+            single = synonym_alternatives(analyzed, synonyms).where("NOT contains(alternative, ' ')").groupBy("form_id")
+            widened = aggregate(single, widened="sort_array(collect_set(struct(term AS word, alternative AS term)))")
+            analyzed, ways = analyzed.join(widened, "form_id", "left"), f"nvl(widened, {ways})"
         suffixes = "transform(coalesce(sites, array()), site -> trim(LEADING '*' FROM lower(site)))"
         conditions = analyzed.withColumn("phrase", positioned_terms("phrase")).selectExpr(
             "form_id",
             "sort_by",
             "bigint(greatest(first_hit, 0)) AS first_hit",
             "words",
+            f"{ways} AS alternatives",
             "phrase",
             f"array_distinct(filter({suffixes}, suffix -> suffix != '')) AS suffixes",
             "concat_ws('', date_from, date_to) != '' AS is_dated",
@@ -71,7 +80,7 @@ class Forms(QueryTable):
         """The terms of all forms by field, if the forms are listed."""
         if self.listed is None:
             return None
-        words = {word for form in self.listed for word in form["words"]}
+        words = {way["term"] for form in self.listed for way in form["alternatives"]}
         phrases = {token["term"] for form in self.listed for token in form["phrase"]}
         return {name: terms for name, terms in (("body", words), ("headline", phrases)) if terms}
 
@@ -91,21 +100,21 @@ class Forms(QueryTable):
         return max((form["first_hit"] for form in self.listed), default=0)
 
 
-def single_form(index: Index, **values: Any) -> Forms:
+def single_form(index: Index, synonyms: DataFrame | None = None, **values: Any) -> Forms:
     """One form from its values: `word`, `headline`, `sites`, `date_from`, `date_to`, `sort_by` and `first_hit`."""
     if not values.keys() <= SEARCH_FORM.keys():
         raise ValueError(f"A search form has no field {sorted(values.keys() - SEARCH_FORM.keys())}.")
-    return Forms(literal_table(index.spark, SEARCH_FORM, [{"form_id": 1, **values}]), index.analyzer)
+    return Forms(literal_table(index.spark, SEARCH_FORM, [{"form_id": 1, **values}]), index.analyzer, synonyms)
 
 
 def _clauses(forms: Forms) -> DataFrame:
-    """One row for each word of each form, and one for each term of its phrase, which alone has a `pos`."""
+    """One row for each alternative of each `word` of each form, and one for each term of its phrase, with its `pos`."""
     return forms.rows.selectExpr(
         "form_id",
         "array_size(words) + array_size(phrase) AS clause_count",
-        """inline(concat(
-            transform(words, word -> struct('body' AS field_name, word AS term, int(NULL) AS pos)),
-            transform(phrase, token -> struct('headline' AS field_name, token.term AS term, token.pos AS pos))
+        f"""inline(concat(
+            transform(alternatives, way -> struct('body', way.term, int(NULL), way.word))::{_CLAUSES},
+            transform(phrase, token -> struct('headline', token.term, token.pos, string(NULL)))::{_CLAUSES}
         ))""",
     )
 
@@ -122,7 +131,7 @@ def _text_matches(index: Index, forms: Forms, scored: bool) -> DataFrame:
     """The documents that have all words and the phrase of a form, from the entries of just those terms."""
     clauses, entries = _clauses(forms), _sought_entries(index, forms)
     aggregates = {
-        "has_all": "count(*) = max(clause_count)",
+        "has_all": "array_size(collect_set(word)) + count(pos) = max(clause_count)",
         "occurrences": "sum(tf) FILTER (WHERE pos IS NULL)",
         "phrase_starts": "collect_list(nvl2(pos, transform(positions, found -> found - pos), NULL))",
     }
@@ -130,10 +139,18 @@ def _text_matches(index: Index, forms: Forms, scored: bool) -> DataFrame:
     if scored:
         entries, frequencies = index.with_frequencies(entries)
         entries = entries.withColumn("norm", length_norm("field_length"))
-        clauses = clauses.join(frequencies, ["field_name", "term"])
+        word_weights = "sum(nvl2(pos, 0, idf * idf))"
+        if forms.has_synonyms:
+            # Every alternative counts towards its form's weight, also one that the page lacks or that no page has.
+            clauses = clauses.join(frequencies, ["field_name", "term"], "left")
+            clauses = clauses.withColumn("idf", F.coalesce("idf", idf("0", index.size)))
+            clauses = clauses.withColumn("word_weights", F.expr(f"{word_weights} OVER (PARTITION BY form_id)"))
+            word_weights = "max(word_weights)"
+        else:
+            clauses = clauses.join(frequencies, ["field_name", "term"])
         aggregates |= {
             "word_score": "sum(nvl2(pos, 0, sqrt(tf) * idf * idf * norm))",
-            "word_weights": "sum(nvl2(pos, 0, idf * idf))",
+            "word_weights": word_weights,
             "phrase_weight": "power(sum(nvl2(pos, idf, 0)), 2)",
             "phrase_norm": "max(nvl2(pos, norm, 0))",
         }

@@ -1,6 +1,7 @@
 """The inverted index: how documents become term entries, and the two ways of looking entries up."""
 
 import copy
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from pressvault.functions import markup, text
 from pressvault.functions.fields import ColumnOrName
 from pressvault.functions.scoring import idf
-from pressvault.functions.text import TermFilter
+from pressvault.functions.text import TermFilter, TermSet
 from pressvault.operators.frames import aggregate
-from pressvault.operators.skew import spread
+from pressvault.operators.skew import input_bytes, spread
 from pressvault.scratch import materialize
 from pressvault.session import concurrently
 from pressvault.sources.tables import literal_table
@@ -24,6 +25,11 @@ GERMAN_FIELDS = ("url", "category", "headline", "article_body")
 GENERAL_FIELDS = ("content_type", "author", "body")
 TEXT_FIELDS = GERMAN_FIELDS + GENERAL_FIELDS
 
+# A write divides the terms of the long fields among one of these numbers of shelves, with so much input for each.
+_SHELF_COUNTS = (1, 4, 16)
+_SHELF_BYTES = 64 << 20
+_LONG_FIELDS = ("article_body", "body")
+
 
 @dataclass(frozen=True)
 class Analyzer:
@@ -52,9 +58,12 @@ class Analyzer:
 
 def with_body_text(records: DataFrame, analyzer: Analyzer = Analyzer()) -> DataFrame:
     """Replace each record's `body` by its `body_text`."""
-    body_text = markup.body_text(F.col("body"), "content_type")
+    body = F.col("body")
+    body_text = markup.body_text(body, "content_type")
     if analyzer.binary_documents:
-        body_text = F.coalesce(body_text, markup.document_text(F.col("body"))["body_text"])
+        # A document is known by its first bytes, and is never read as the text that its server may have called it.
+        other_text = markup.body_text(F.when(markup.binary_format(body).isNull(), body), "content_type")
+        body_text = F.coalesce(markup.document_text(body)["body_text"], other_text)
     return spread(records).withColumn("body_text", body_text).drop("body")
 
 
@@ -89,6 +98,15 @@ def term_entries(analyzed: DataFrame, key: str = "url", wanted: TermFilter | Non
     )
 
 
+def shelved(entries: DataFrame) -> DataFrame:
+    """Add the `shelf` of each entry's term. One of `n` shelves has a number from `n` to `2n - 1`.
+
+    So small and large writes can share an index, and a look-up need not know which of them wrote a folder.
+    """
+    count = max(n for n in _SHELF_COUNTS if n == 1 or n * _SHELF_BYTES <= input_bytes(entries))
+    return entries.selectExpr("*", f"if(field_name IN {_LONG_FIELDS}, {count} + crc32(term) % {count}, 1) AS shelf")
+
+
 class Index(ABC):
     """Searchable documents: a row of stored fields for each `key`, and their term entries."""
 
@@ -112,8 +130,11 @@ class Index(ABC):
 
     def with_frequencies(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Fetch all entries of some terms once, and return them with the `idf` of each field and term."""
-        entries, size = concurrently(self.spark, lambda: materialize(entries), lambda: self.size)
-        return entries, entries.groupBy("field_name", "term").agg(idf("count(*)", size).alias("idf"))
+        entries, _ = concurrently(self.spark, lambda: materialize(entries), lambda: self.size)
+        return entries, self._frequencies(entries)
+
+    def _frequencies(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy("field_name", "term").agg(idf("count(*)", self.size).alias("idf"))
 
     def analyze(self, field_name: str, value: str) -> list[str]:
         """The terms that a search text has in a field."""
@@ -127,15 +148,22 @@ class Index(ABC):
 
 
 class WrittenIndex(Index):
-    """An index in Parquet. Each file is sorted by term, so a look-up reads few pages of it."""
+    """An index in Parquet. A look-up opens the files of its fields and shelves only, and reads few pages of each."""
 
-    def __init__(self, documents: DataFrame, terms: DataFrame, analyzer: Analyzer):
+    def __init__(self, documents: DataFrame, terms: DataFrame, analyzer: Analyzer, size: int):
         super().__init__(documents, analyzer, "url")
-        self._terms = terms
+        self._terms, self.size = terms, size
 
     def entries(self, fields: Sequence[str] = TEXT_FIELDS, wanted: TermFilter | None = None) -> DataFrame:
         entries = self._terms.where(F.col("field_name").isin(*fields))
-        return entries if wanted is None else entries.where(wanted(F.col("term")))
+        if isinstance(wanted, TermSet):
+            shelves = {n + zlib.crc32(term.encode()) % n for term in wanted.terms for n in _SHELF_COUNTS}
+            entries = entries.where(F.col("shelf").isin(*shelves))
+        return (entries if wanted is None else entries.where(wanted(F.col("term")))).drop("shelf")
+
+    def with_frequencies(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Looking the entries up a second time to count them costs less than writing them out."""
+        return entries, self._frequencies(entries)
 
 
 class ScannedIndex(Index):

@@ -7,6 +7,8 @@ from pressvault.functions import http
 from pressvault.functions.fields import html_charset, trimmed
 from pressvault.functions.markup import decoded, is_known_charset
 from pressvault.functions.times import warc_time
+from pressvault.operators.selection import sift
+from pressvault.operators.skew import is_large
 from pressvault.parsing.warc import MAX_PAYLOAD_BYTES
 from pressvault.schemas import MANDATORY_FIELDS
 
@@ -31,8 +33,12 @@ _FAIL_ON_PROBLEM = """
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row for each record. This shuffles all columns, so it is best applied once the large ones are gone."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row for each record. Of a large table, only the rows whose key may be repeated are shuffled."""
+    if not is_large(records):
+        return records.dropDuplicates(RECORD_KEY)
+    repeated = records.groupBy(RECORD_KEY).count().where("count > 1")
+    single = sift(records, repeated, RECORD_KEY, "left_anti")
+    return single.unionByName(sift(records, repeated, RECORD_KEY).dropDuplicates(RECORD_KEY))
 
 
 def http_responses(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pressvault.operators.forms import Forms, match_forms
 from pressvault.operators.frames import aggregate
 from pressvault.operators.index import Index
 from pressvault.operators.ranking import MAX_TOP_ROWS, number_rows, top_rows
+from pressvault.scratch import Materializer, materialize, temporary_tables
 
 # Hits on a result page, and the most pages that a search offers.
 PAGE_SIZE = 10
@@ -30,20 +31,20 @@ def _numbered_from_zero(placed: DataFrame) -> DataFrame:
     return placed.withColumn("hit_no", F.expr("place - 1L")).drop("place", "sort_key", "relevance")
 
 
-def sort_hits(hits: DataFrame) -> DataFrame:
+def sort_hits(hits: DataFrame, keep: Materializer = materialize) -> DataFrame:
     """Give every scored hit its `hit_no` in its form's `sort_by` order, or by relevance. Ties go by url."""
     keyed, order = _with_sort_keys(hits)
-    return _numbered_from_zero(number_rows(keyed, "form_id", order))
+    return _numbered_from_zero(number_rows(keyed, "form_id", order, keep))
 
 
-def page_hits(hits: DataFrame, forms: Forms) -> DataFrame:
+def page_hits(hits: DataFrame, forms: Forms, keep: Materializer = materialize) -> DataFrame:
     """The page of `sort_hits` that starts at each form's `first_hit`. Only forms that page very deep sort all hits."""
     keyed, order = _with_sort_keys(hits)
     is_shallow = f"first_hit + {PAGE_SIZE} <= {MAX_TOP_ROWS}"
     depth = forms.last_first_hit() + PAGE_SIZE
     numbered = _numbered_from_zero(top_rows(keyed.where(is_shallow), "form_id", order, min(depth, MAX_TOP_ROWS)))
     if depth > MAX_TOP_ROWS:
-        numbered = numbered.unionByName(sort_hits(hits.where(f"NOT {is_shallow}")))
+        numbered = numbered.unionByName(sort_hits(hits.where(f"NOT {is_shallow}"), keep))
     return numbered.where(f"hit_no >= first_hit AND hit_no < first_hit + {PAGE_SIZE}")
 
 
@@ -76,17 +77,44 @@ def display_fields() -> dict[str, Column]:
     }
 
 
-def result_pages(index: Index, forms: Forms) -> DataFrame:
-    """Answer forms end to end: match, rank, cut one page each and format it."""
+def _scored_hits(index: Index, forms: Forms) -> DataFrame:
     shown = ["url", "headline", "category", "author", "size_bytes", "postings"]
-    hits = match_forms(index, forms, scored=True).select("form_id", "sort_by", "first_hit", "score", *shown)
+    return match_forms(index, forms, scored=True).select("form_id", "sort_by", "first_hit", "score", *shown)
+
+
+def _displayed(page: DataFrame) -> DataFrame:
     fields = display_fields()
-    return page_hits(hits, forms).withColumns(fields).select("form_id", "hit_no", "url", *fields)
+    return page.withColumns(fields).select("form_id", "hit_no", "url", *fields)
+
+
+def result_pages(index: Index, forms: Forms) -> DataFrame:
+    """Answer forms end to end: match, rank, cut one page each and format it."""
+    return _displayed(page_hits(_scored_hits(index, forms), forms))
+
+
+def answers(index: Index, forms: Forms, keep: Materializer = materialize) -> DataFrame:
+    """Every form's whole answer from a single match: `hit_count`, `message`, `page_starts`, `current_page`, `hits`."""
+    with temporary_tables(index.spark) as scratch:
+        hits = scratch(_scored_hits(index, forms))
+        counts, page = _counted(hits, forms), _displayed(page_hits(hits, forms, scratch))
+        shown = aggregate(page.groupBy("form_id"), hits="sort_array(collect_list(struct(* EXCEPT (form_id))))")
+        links = aggregate(
+            offered_pages(counts).groupBy("form_id"),
+            page_starts="sort_array(collect_list(page_start))",
+            current_page="max(page_no) FILTER (WHERE is_current)",
+        )
+        whole = counts.join(links, "form_id", "left").join(shown, "form_id", "left")
+        whole = whole.withColumns({name: F.coalesce(name, F.array()) for name in ("page_starts", "hits")})
+        return keep(whole.drop("first_hit"))
 
 
 def hit_counts(index: Index, forms: Forms) -> DataFrame:
     """Every form's `first_hit`, `hit_count` and the `message` that words it."""
-    counts = match_forms(index, forms).groupBy("form_id").count()
+    return _counted(match_forms(index, forms), forms)
+
+
+def _counted(hits: DataFrame, forms: Forms) -> DataFrame:
+    counts = hits.groupBy("form_id").count()
     return (
         forms.rows.join(counts, "form_id", "left")
         .selectExpr("form_id", "first_hit", "coalesce(count, 0) AS hit_count")

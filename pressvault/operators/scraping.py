@@ -15,6 +15,9 @@ from pressvault.sources.tables import collect_settings, literal_table
 
 _log = logging.getLogger(__name__)
 
+# The names of the site rules whose values an ingest uses.
+STORED_RULE_FIELDS = ("category", "headline", "author", "date_text", "article_body", "old_count", "new_count")
+
 
 @dataclass(frozen=True)
 class Newspapers:
@@ -145,6 +148,13 @@ def rescrape(records: DataFrame, newspapers: Newspapers = Newspapers()) -> DataF
     )
 
 
+def _value_by_mode(matches: Column, mode: Column) -> Column:
+    value = rule_value(matches, "text")
+    for trail_mode in TRAIL_MODES:
+        value = F.when(mode == trail_mode, rule_value(matches, trail_mode)).otherwise(value)
+    return value
+
+
 class SiteRules:
     """Extraction rules by site, from a table of `rule_id, host_text, field_name, selector, rule_mode, attr_name`.
 
@@ -177,23 +187,52 @@ class SiteRules:
         )
         return literal_table(self._spark, columns, rows)
 
+    def _site_no(self, url: str) -> Column:
+        """The number of the site whose rules a url takes, or -1."""
+        sites = F.lit(list(self._by_site)).cast("array<string>")
+        return (F.array_position(F.transform(sites, lambda text: F.contains(host(url), text)), True) - 1).cast("int")
+
+    def scrape(
+        self, rows: DataFrame, payload: Column, charset: Column, zone: str = "UTC", fallback_charset: str | None = None
+    ) -> DataFrame:
+        """Like `scrape_payloads`, by the rules named in `STORED_RULE_FIELDS`. Of several, the lowest `rule_id` counts.
+
+        A missing or unusable rule gives null. Dates may be written in either built-in way.
+        """
+        profiles = []
+        # The last profile has no rules and is that of site -1.
+        for rules in [*self._by_site.values(), []]:
+            by_name = {name: rule for _, name, rule in sorted(rules, key=lambda entry: -entry[0])}
+            profiles.append([by_name.get(name, Rule("")) for name in STORED_RULE_FIELDS])
+            for rule_id, name, _ in rules:
+                if name not in STORED_RULE_FIELDS:
+                    _log.warning("Site rule %s is for the unknown field %r, which is not stored.", rule_id, name)
+        values = {
+            name: _value_by_mode(F.col("matches")[n], F.get(F.lit([rules[n].mode for rules in profiles]), "site_no"))
+            for n, name in enumerate(STORED_RULE_FIELDS)
+        }
+        return (
+            rows.withColumn("site_no", self._site_no("url"))
+            .withColumn("matches", rule_matches(payload, charset, F.col("site_no"), profiles, fallback_charset))
+            .withColumns(values)
+            .withColumn("date_published", F.coalesce(austrian_time("date_text", zone), numeric_date("date_text", zone)))
+            .withColumn("postings", comment_count(F.col("old_count"), F.col("new_count")))
+            .drop("site_no", "matches", "date_text", "old_count", "new_count")
+        )
+
     def apply(self, pages: DataFrame, page_key: str) -> DataFrame:
         """One row per page and rule that it takes: the `page_key` column, the rule and its `field_value`."""
         sites = F.lit(list(self._by_site)).cast("array<string>")
-        fits = F.transform(sites, lambda host_text: F.contains("host", host_text))
         profiles = [[rule for _, _, rule in rules] for rules in self._by_site.values()]
         found = (
             pages.selectExpr(page_key, "url AS page_url", "html")
-            .withColumn("host", host("page_url"))
-            .withColumn("site_no", (F.array_position(fits, True) - 1).cast("int"))
+            .withColumn("site_no", self._site_no("page_url"))
             .where("site_no >= 0")
             .withColumn("by_rule", rule_matches(*_html_as_payload(), F.col("site_no"), profiles))
             .withColumn("host_text", F.get(sites, "site_no"))
             .select(page_key, "host_text", F.posexplode("by_rule").alias("rule_no", "found"))
         )
-        value = rule_value(F.col("found"), "text")
-        for mode in TRAIL_MODES:
-            value = F.when(F.col("rule_mode") == mode, rule_value(F.col("found"), mode)).otherwise(value)
+        value = _value_by_mode(F.col("found"), F.col("rule_mode"))
         # The rules passed the size check of `collect_settings`.
         return found.join(F.broadcast(self.report()), ["host_text", "rule_no"]).select(
             page_key, "rule_id", "host_text", "field_name", value.alias("field_value")

@@ -28,6 +28,7 @@ _HOT_KEYS_PER_PARTITION = 4
 _MIN_HOT_KEYS = 1000
 _PROBES_PER_HOT_KEY = 200
 _MIN_ROW_BYTES = 32
+_USUAL_ROW_BYTES = 256
 
 # A table of queries with up to as many rows as this setting says, and up to this many bytes, is broadcast.
 BROADCAST_ROWS_SETTING = "spark.pressvault.broadcastRows"
@@ -39,7 +40,7 @@ _MIN_TASK_BYTES = 64 << 10
 _FULL_TASK_BYTES = 64 << 20
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of the files and tables that the rows come from, which Spark knows without running a job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
@@ -55,7 +56,12 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 def is_tiny(rows: DataFrame) -> bool:
     """Whether one task copes with all of the input, so that no job to improve the plan could pay for itself."""
-    return _input_bytes(rows) <= hot_key_rows(rows.sparkSession) * _MIN_ROW_BYTES
+    return input_bytes(rows) <= hot_key_rows(rows.sparkSession) * _MIN_ROW_BYTES
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether the input is large enough to repay a job that keeps most of it out of a shuffle."""
+    return input_bytes(rows) > hot_key_rows(rows.sparkSession) * _USUAL_ROW_BYTES
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -63,9 +69,9 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Spark sizes tasks by bytes, and a megabyte of compressed pages takes seconds to parse.
     """
-    cores, input_bytes = parallelism(rows.sparkSession), _input_bytes(rows)
-    tasks = min(cores, input_bytes // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and input_bytes < cores * _FULL_TASK_BYTES else rows
+    cores, size = parallelism(rows.sparkSession), input_bytes(rows)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _FULL_TASK_BYTES else rows
 
 
 def _hash_of(key: str) -> str:

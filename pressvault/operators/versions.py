@@ -11,7 +11,8 @@ from pressvault.functions.text import general_terms, term_positions
 from pressvault.operators.changes import ARTICLE_DIGEST, decide_captures
 from pressvault.operators.frames import aggregate
 from pressvault.operators.responses import complete_captures
-from pressvault.operators.skew import HotKeys, carry_forward, look_up
+from pressvault.operators.selection import among
+from pressvault.operators.skew import HotKeys, carry_forward, is_large, look_up
 from pressvault.operators.version_rule import ACCEPTED_REASONS
 from pressvault.schemas import ARRIVAL, ARTICLE_FIELDS, RECORD, RECORD_FIELDS
 from pressvault.scratch import Materializer, materialize
@@ -25,12 +26,15 @@ _SAVES_COUNT = "postings IS NOT NULL AND (accepted OR reason = 'article_same')"
 _IS_VERSION = "(accepted OR reason = 'stored')"
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """Each url's row with the highest `version_no`.
+def newest_versions(versions: DataFrame, keep: Materializer = lambda keys: keys) -> DataFrame:
+    """Each url's row with the highest `version_no`. Columns that the caller does not use are never read.
 
-    Partial aggregation leaves one row per url and partition to shuffle. With one aggregate for each column, those
-    that the caller does not use are never read.
+    Of a large table, the newest keys are found first, so that older versions never leave the scan. A caller that uses
+    the result several times can `keep` those keys. A small table is simply aggregated.
     """
+    if is_large(versions):
+        keys = keep(aggregate(versions.groupBy("url"), version_no="max(version_no)"))
+        return among(versions, keys, ["url", "version_no"])
     others = [name for name in versions.columns if name not in ("url", "version_no")]
     newest = {name: f"max_by({name}, version_no)" for name in others}
     return aggregate(versions.groupBy("url"), version_no="max(version_no)", **newest)

@@ -5,22 +5,25 @@ from pyspark.sql import functions as F
 
 from pressvault.functions.fields import media_type
 from pressvault.operators.skew import spread
-from pressvault.scratch import materialize, write_table
+from pressvault.scratch import Materializer, materialize, write_table
 from pressvault.sources.files import write_files
 from pressvault.store.pages import PageStore, with_bodies
 
 
 def _write_bodies(records: DataFrame, folder: str) -> DataFrame:
-    """A file is named by its url's SHA-256, which is safe for any url, and by its media subtype if that is plain."""
-    subtype = F.regexp_extract(media_type("content_type"), r"[/+]([a-z0-9]{1,12})\z", 1)
-    file_name = F.concat_ws(".", F.sha2("url", 256), F.nullif(subtype, F.lit("")))
+    """A file is named by its url's SHA-256, which is safe for any url, and by its media subtype if that is plain.
+
+    The first three digits name its subfolder, since file systems limit the entries of one folder.
+    """
+    subtype, digest = F.regexp_extract(media_type("content_type"), r"[/+]([a-z0-9]{1,12})\z", 1), F.sha2("url", 256)
+    file_name = F.concat_ws("/", F.substring(digest, 1, 3), F.concat_ws(".", digest, F.nullif(subtype, F.lit(""))))
     files = records.where("body IS NOT NULL").withColumn("file_name", file_name).withColumnRenamed("body", "content")
     return write_files(spread(files), folder).withColumnRenamed("sha256", "body_sha256")
 
 
-def export_bodies(records: DataFrame, folder: str) -> DataFrame:
+def export_bodies(records: DataFrame, folder: str, keep: Materializer = materialize) -> DataFrame:
     """Write each record's `body` as a file. Returns the other columns, `file_name`, `byte_count` and `body_sha256`."""
-    return materialize(_write_bodies(records, folder))
+    return keep(_write_bodies(records, folder))
 
 
 def export_collection(records: DataFrame, folder: str) -> DataFrame:
@@ -28,7 +31,7 @@ def export_collection(records: DataFrame, folder: str) -> DataFrame:
     return write_table(_write_bodies(records, f"{folder}/files"), f"{folder}/manifest")
 
 
-def fetch_with_bodies(store: PageStore, urls: DataFrame) -> DataFrame:
+def fetch_with_bodies(store: PageStore, urls: DataFrame, keep: Materializer = materialize) -> DataFrame:
     """The current records of some `url`s, ready for export."""
-    records = materialize(store.records(urls))
+    records = keep(store.records(urls))
     return with_bodies(records, store.bodies(records)).drop("body_version", "body_sha256")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.markup import binary_format, text_format
-from pressvault.operators.index import Analyzer, ScannedIndex, with_url_terms
-from pressvault.operators.skew import is_tiny
+from pressvault.operators.index import Analyzer, ScannedIndex, shelved, with_body_text, with_url_terms
+from pressvault.operators.selection import sift
+from pressvault.operators.skew import is_large
 from pressvault.scratch import Materializer, temporary_tables
 from pressvault.session import concurrently
 from pressvault.store.pages import DEFAULT_INDEX, PageStore, index_settings, index_tables, with_bodies
@@ -17,20 +18,27 @@ Writes = list[Callable[[], object]]
 
 
 def _with_readable_bodies(records: DataFrame, bodies: DataFrame, analyzer: Analyzer, keep: Materializer) -> DataFrame:
-    """Like `with_bodies`, but images and other payloads without text stay out of the shuffle.
+    """Add to records their `body` or, if there are many, its `body_text`, which is all that is then shuffled.
 
-    A body is read under its page's current content type, so the few whose page has since taken a text type stay in.
+    Older bodies and those without text never leave the scan. A body is read under its page's current content type, so
+    the few whose page has since taken another type are joined to that type first.
     """
-    if is_tiny(bodies):
+    if not is_large(bodies):
         return with_bodies(records, bodies)
-    key, is_text = ["url", "version_no"], text_format("content_type").isNotNull()
-    may_be_text = is_text | F.isnull("content_type")
-    inherited = records.where("body_version < version_no").where(is_text).select("url", "body_version").toDF(*key)
-    relabelled = keep(bodies.where(~may_be_text).join(inherited, key, "left_semi").selectExpr(*key, "true AS is_kept"))
-    is_readable = may_be_text | F.col("is_kept")
+    key, is_readable = ["url", "version_no"], text_format("content_type").isNotNull()
+    wanted = records.where("body_version IS NOT NULL").selectExpr("url", "body_version AS version_no", "content_type")
     if analyzer.binary_documents:
         is_readable |= binary_format("body").isNotNull()
-    return with_bodies(records, bodies.join(relabelled, key, "left").where(is_readable))
+    else:
+        wanted = wanted.where(is_readable)
+    readable = sift(bodies.where(is_readable), wanted, wanted.columns)
+    labels = wanted.join(bodies.selectExpr(*key, "content_type AS own_type"), key)
+    relabelled = keep(labels.where("NOT content_type <=> own_type").drop("own_type"))
+    if not relabelled.isEmpty():
+        readable = readable.unionByName(sift(bodies.drop("content_type"), relabelled, key).join(relabelled, key))
+    read_as = F.struct("content_type").alias("read_as")
+    texts = with_body_text(readable, analyzer).select("url", F.col("version_no").alias("body_version"), read_as, "body_text")
+    return records.select("*", read_as).join(texts, ["url", "body_version", "read_as"], "left")
 
 
 def index_writes(run: Run, name: str, analyzer: Analyzer, records: DataFrame, whole_records: DataFrame) -> Writes:
@@ -38,7 +46,7 @@ def index_writes(run: Run, name: str, analyzer: Analyzer, records: DataFrame, wh
     documents, terms = index_tables(name)
     run.properties.setdefault("indexes", {})[name] = index_settings(analyzer)
     return [
-        lambda: run.replace(terms, ScannedIndex(whole_records, analyzer).entries()),
+        lambda: run.replace(terms, shelved(ScannedIndex(whole_records, analyzer).entries())),
         lambda: run.replace(documents, with_url_terms(records, analyzer)),
     ]
 
@@ -55,10 +63,11 @@ def index_updates(
     renewed = changed.where("versions_added > 0")
 
     def add_entries() -> None:
-        run.append(terms, ScannedIndex(_with_readable_bodies(renewed, bodies, analyzer, keep), analyzer).entries())
+        whole_records = _with_readable_bodies(renewed, bodies, analyzer, keep)
+        run.append(terms, shelved(ScannedIndex(whole_records, analyzer).entries()))
 
     def replace_documents() -> None:
-        indexed = store.read(documents).selectExpr("url", "true AS is_indexed")
+        indexed = store.read(documents, keys=changed).selectExpr("url", "true AS is_indexed")
         due = changed.join(indexed, "url", "left").where("versions_added > 0 OR is_indexed")
         run.upsert(documents, with_url_terms(due, analyzer))
 

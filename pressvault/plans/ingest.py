@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressvault.functions.fields import charset_parameter, media_type
+from pressvault.functions.fields import charset_parameter, html_charset, media_type
 from pressvault.operators.frames import aggregate, union_all
 from pressvault.operators.index import Analyzer
 from pressvault.operators.responses import (
@@ -20,8 +20,9 @@ from pressvault.operators.responses import (
     incomplete_captures,
     with_missing_fields,
 )
-from pressvault.operators.scraping import Newspapers, scrape_declared_html, scrape_payloads
-from pressvault.operators.skew import spread
+from pressvault.operators.scraping import Newspapers, SiteRules, scrape_payloads
+from pressvault.operators.selection import sift
+from pressvault.operators.skew import is_large, spread
 from pressvault.operators.versions import Timeline, newest_versions
 from pressvault.plans.indexing import Writes, build_index, index_updates, index_writes
 from pressvault.schemas import ARRIVAL, CAPTURE, RECORD_FIELDS
@@ -34,6 +35,7 @@ from pressvault.store.pages import (
     COUNTS,
     DEFAULT_INDEX,
     FILES,
+    HEADS,
     QUARANTINE,
     RUN_FIGURES,
     RUNS,
@@ -47,12 +49,14 @@ class IngestOptions:
     """How crawls are read.
 
     `strict` fails on a damaged record or rejected response, which is otherwise quarantined. `lenient` also scrapes
-    HTML whose content type is misspelt or names no known charset, as UTF-8.
+    HTML whose content type is misspelt or names no known charset, as UTF-8. With `site_rules`, pages are scraped by
+    those alone, and only the time zone of `newspapers` applies.
     """
 
     newspapers: Newspapers = Newspapers()
     strict: bool = False
     lenient: bool = False
+    site_rules: SiteRules | None = None
 
 
 def scrape_responses(records: DataFrame, options: IngestOptions = IngestOptions()) -> DataFrame:
@@ -61,10 +65,15 @@ def scrape_responses(records: DataFrame, options: IngestOptions = IngestOptions(
         {"payload": F.expr("nvl2(problem, NULL, payload)"), "block": F.expr("nvl2(problem, block, NULL)")}
     )
     if options.lenient:
+        charset, fallback = charset_parameter("content_type"), "utf-8"
         html = F.when(media_type("content_type") == "text/html", F.col("payload"))
-        scraped = scrape_payloads(responses, html, charset_parameter("content_type"), options.newspapers, "utf-8")
     else:
-        scraped = scrape_declared_html(responses, "payload", options.newspapers)
+        charset, fallback = html_charset("content_type"), None
+        html = F.when(charset.isNotNull(), F.col("payload"))
+    if options.site_rules is None:
+        scraped = scrape_payloads(responses, html, charset, options.newspapers, fallback)
+    else:
+        scraped = options.site_rules.scrape(responses, html, charset, options.newspapers.time_zone, fallback)
     digest = "if(size_bytes > 0, sha2(payload, 256), NULL) AS body_sha256"
     return scraped.selectExpr(*CAPTURE, "payload", "truncated", digest, "problem", "block")
 
@@ -76,7 +85,6 @@ class IngestRun:
         self._store, self._keep, self._run = store, keep, store.begin()
         self._index_writes: Writes = []
         self._figures = [literal_table(store.spark, RUNS.columns)]
-        self._urls = store.versions().select("url")
 
     def take_files(self, files: DataFrame, options: IngestOptions = IngestOptions()) -> int:
         """Store the pages in those listed archives whose names the store has not seen, and count these files."""
@@ -105,13 +113,13 @@ class IngestRun:
             lambda: run.append(VERSIONS, timeline.new_versions()),
             lambda: self._write_bodies(captures, timeline),
             lambda: self._older_bodies(changed),
+            lambda: run.upsert(HEADS, changed.where("versions_added > 0")),
             lambda: run.upsert(COUNTS, timeline.saved_counts()),
             lambda: run.append(QUARANTINE, scraped.where("problem IS NOT NULL")),
         )
         bodies = new_bodies.unionByName(older_bodies)
         for name in store.analyzers():
             self._index_writes += index_updates(run, store, name, changed, bodies, self._keep)
-        self._urls = self._urls.union(versions.select("url"))
         self._figures += [
             scraped.selectExpr("int(problem IS NULL) AS capture_count", "int(problem IS NOT NULL) AS rejects"),
             versions.selectExpr("int(reason = 'first') AS new_urls", "1 AS new_versions"),
@@ -120,22 +128,23 @@ class IngestRun:
 
     def _write_bodies(self, captures: DataFrame, timeline: Timeline) -> DataFrame:
         accepted = timeline.rows.where("accepted AND body_sha256 IS NOT NULL").select(*ARRIVAL, "version_no")
-        bodies = (
-            captures.where("body_sha256 IS NOT NULL")
-            .join(accepted, list(ARRIVAL))
-            .selectExpr("url", "version_no", "content_type", "size_bytes AS byte_count", "truncated", "payload AS body")
-        )
+        payloads = captures.where("body_sha256 IS NOT NULL")
+        if is_large(payloads):
+            payloads = sift(payloads, accepted, list(ARRIVAL))
+        bodies = payloads.join(accepted, list(ARRIVAL)).selectExpr("*", "size_bytes AS byte_count", "payload AS body")
         return self._run.append(BODIES, bodies)
 
     def _older_bodies(self, changed: DataFrame) -> DataFrame:
         """The stored bodies that an index needs again, because a page's new versions all came with an empty payload."""
-        if self._store.is_empty() or not self._store.analyzers():
-            return literal_table(self._store.spark, BODIES.columns)
-        without_new_body = changed.where("versions_added > 0 AND body_version <= version_no - versions_added")
-        return self._store.bodies(self._keep(without_new_body.select("url", "body_version")))
+        if not self._store.is_empty() and self._store.analyzers():
+            without_new_body = changed.where("versions_added > 0 AND body_version <= version_no - versions_added")
+            if not without_new_body.isEmpty():
+                return self._store.bodies(self._keep(without_new_body.select("url", "body_version")))
+        return literal_table(self._store.spark, BODIES.columns)
 
     def _log(self, batch_id: int | None) -> DataFrame:
-        totals = union_all([*self._figures, self._urls.distinct().selectExpr("1 AS urls_after")]).selectExpr(
+        size = literal_table(self._store.spark, RUNS.columns, [{"urls_after": self._run.size(HEADS)}])
+        totals = union_all([*self._figures, size]).selectExpr(
             f"{'max(batch_id)' if batch_id is None else batch_id} AS batch_id",
             *(f"coalesce(sum({name}), 0) AS {name}" for name in RUN_FIGURES),
         )
@@ -211,7 +220,7 @@ def import_store(spark: SparkSession, root: str, history: DataFrame, analyzer: A
     store = PageStore(spark, root)
     if not store.is_new():
         raise ValueError(f"{store.root} already holds a store.")
-    run, records = store.begin(), newest_versions(history)
+    run = store.begin()
     versions = history.selectExpr(
         "*",
         "nvl2(body, version_no, NULL) AS body_version",
@@ -220,12 +229,15 @@ def import_store(spark: SparkSession, root: str, history: DataFrame, analyzer: A
         *(f"NULL AS {name}" for name in ARRIVAL),
     )
     bodies = history.where("body IS NOT NULL").selectExpr("*", "length(body) AS byte_count", "false AS truncated")
-    concurrently(
-        spark,
-        lambda: run.append(VERSIONS, versions),
-        lambda: run.append(BODIES, bodies),
-        lambda: run.append(COUNTS, records.where("postings IS NOT NULL")),
-        *([] if analyzer is None else index_writes(run, DEFAULT_INDEX, analyzer, records, records)),
-    )
+    with temporary_tables(spark) as keep:
+        records = newest_versions(versions, keep)
+        concurrently(
+            spark,
+            *([] if analyzer is None else index_writes(run, DEFAULT_INDEX, analyzer, records, records)),
+            lambda: run.append(HEADS, records),
+            lambda: run.append(VERSIONS, versions),
+            lambda: run.append(BODIES, bodies),
+            lambda: run.append(COUNTS, records.where("postings IS NOT NULL")),
+        )
     run.commit()
     return store

@@ -5,13 +5,14 @@ tables are written without those rows straight away.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from pressvault.operators.boolean import Query, run_queries
 from pressvault.scratch import temporary_tables
 from pressvault.store.pages import DEFAULT_INDEX, PageStore, index_tables
-from pressvault.store.table_set import Run, Table
+from pressvault.store.table_set import Run, Table, file_sizes
 
 
 def _remove(run: Run, tables: Sequence[Table], urls: DataFrame, rewrite: bool) -> None:
@@ -43,8 +44,31 @@ def delete_by_query(store: PageStore, query: Query, name: str = DEFAULT_INDEX, r
     run.commit()
 
 
-def compact(store: PageStore) -> None:
-    """Rewrite the tables that hold replaced or deleted rows, so that reading them needs no join any more."""
-    run = store.begin()
-    run.rewrite([table for table in store.page_tables() if store.has_retired_rows(table)])
+class Compaction(NamedTuple):
+    """The size of a store's tables before and after, and the superseded folders that are still on disk."""
+
+    files_before: int
+    bytes_before: int
+    files_after: int
+    bytes_after: int
+    unused_folders: list[str]
+
+
+def _files_and_bytes(store: PageStore) -> tuple[int, int]:
+    folders = set().union(*map(store.all_folders, store.all_tables()))
+    sizes = [size for folder in folders for size in file_sizes(folder)]
+    return len(sizes), sum(sizes)
+
+
+def compact(store: PageStore) -> Compaction:
+    """Rewrite the tables that hold replaced or deleted rows or the small files of several runs.
+
+    Each is compared with the old one before anything changes. The superseded folders are then removed as far as they
+    were written through this `store` object, so DataFrames read from it earlier must not be used again. Folders of
+    earlier jobs are only reported: other readers may still be at work on them.
+    """
+    run, before = store.begin(), _files_and_bytes(store)
+    run.rewrite([table for table in store.all_tables() if len(store.all_folders(table)) > 1], verified=True)
     run.commit()
+    store.remove_own_unused_folders()
+    return Compaction(*before, *_files_and_bytes(store), store.unused_folders())

@@ -7,6 +7,7 @@ from pressvault.operators import reports, responses
 from pressvault.operators.responses import RECORD_KEY, distinct_records, usable_responses
 from pressvault.operators.scraping import scrape_payloads
 from pressvault.operators.skew import spread
+from pressvault.plans import catalog
 from pressvault.queries.inputs import archive_folder
 from pressvault.schemas import ARRIVAL
 from pressvault.scratch import new_folder, write_table
@@ -35,6 +36,14 @@ def read_warc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalog_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue where each response lies in the raw archives, and prove each entry by the digest of what it fetches."""
+    files = archives.list_archives(spark, archive_folder(spark, data_dir), plain_too=True)
+    fetched = catalog.fetch_records(catalog.write_catalog(files, new_folder(spark, "catalog")))
+    described = [*RECORD_KEY, "url", "warc_date", *archives.RECORD_LOCATION]
+    return fetched.selectExpr(*described, "sha2(record, 256) AS record_sha256")
+
+
 def parse_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The url, time, content type, size and payload digest of every usable HTTP response."""
     captures = usable_responses(read_table(spark, data_dir, "warc_records")).selectExpr(
@@ -51,8 +60,8 @@ def reject_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable = usable_responses(read_table(spark, data_dir, "warc_records"))
-    return usable.select(*RECORD_KEY, "url", "header", "content_type", "payload").distinct()
+    records = distinct_records(responses.http_responses(read_table(spark, data_dir, "warc_records")))
+    return usable_responses(records).select(*RECORD_KEY, "url", "header", "content_type", "payload")
 
 
 def decode_html(spark: SparkSession, data_dir: str) -> DataFrame:

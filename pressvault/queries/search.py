@@ -41,6 +41,24 @@ def search_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.result_pages(index, _saved_forms(index, data_dir))
 
 
+def _index_and_widened_forms(spark: SparkSession, data_dir: str) -> tuple[Index, Forms]:
+    forms, synonyms = read_table(spark, data_dir, "search_forms"), read_table(spark, data_dir, "synonym_groups")
+    index = imported_store(spark, data_dir).index()
+    return index, Forms(forms, index.analyzer, synonyms)
+
+
+def rank_with_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scored hits of every form in its sort order, from a written index, with each word widened to its synonyms."""
+    hits = match_forms(*_index_and_widened_forms(spark, data_dir), scored=True)
+    ordered = results.sort_hits(hits.select("form_id", "sort_by", "url", "size_bytes", "postings", "score"))
+    return ordered.select("form_id", "url", "hit_no", "score")
+
+
+def answer_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for every form with its total, its page links and its displayed hits, synonyms included."""
+    return results.answers(*_index_and_widened_forms(spark, data_dir))
+
+
 def search_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages whose whole text has all words of a form, and how often."""
     return _hits_by(_unstemmed_index(spark, data_dir), data_dir, "word").select("form_id", "url", "occurrences")

@@ -1,20 +1,27 @@
 """Jobs on a page store. Each works on a new store and reads its result back from what it wrote."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pressvault.operators.boolean import Query, Term
 from pressvault.operators.frames import aggregate, union_all
+from pressvault.operators.responses import RECORD_KEY
+from pressvault.operators.scraping import SiteRules
+from pressvault.operators.skew import HotKeys, look_up
 from pressvault.operators.versions import answer_requests
-from pressvault.plans import export, indexing, ingest, records
+from pressvault.plans import export, indexing, ingest, preservation, records
 from pressvault.plans.monthly import run_monthly
 from pressvault.queries.inputs import archive_folder, current_records, german_analyzer, imported_store
 from pressvault.schemas import RECORD
 from pressvault.scratch import new_folder
 from pressvault.session import concurrently
-from pressvault.sources.archives import crawl_folder, list_archives
+from pressvault.sources.archives import crawl_folder, list_archives, read_archives
 from pressvault.sources.tables import crawl_ids, read_table
 from pressvault.store.pages import BODIES, COUNTS, DEFAULT_INDEX, RUNS, PageStore
 
+_log = logging.getLogger(__name__)
+
 
 def _requests(spark: SparkSession, data_dir: str, verb: str) -> DataFrame:
     return read_table(spark, data_dir, "record_requests").where(f"verb = '{verb}'")
@@ -51,6 +58,16 @@ def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.history().select(*RECORD, "body_sha256")
 
 
+def ingest_with_site_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `ingest_archives`, scraping by the user's site rules, and with the indexed length of each page's article."""
+    folder, analyzer = archive_folder(spark, data_dir), german_analyzer(spark, data_dir)
+    options = ingest.IngestOptions(site_rules=SiteRules(read_table(spark, data_dir, "site_rules")))
+    store = ingest.ingest_folder(spark, folder, new_folder(spark, "store"), analyzer, options)
+    lengths = aggregate(store.index().entries(["article_body"]).groupBy("url"), terms="sum(tf)")
+    versions = look_up(store.history(), lengths, HotKeys.of(store.versions(), "url"), ["version_no"])
+    return versions.selectExpr(*RECORD, "body_sha256", "nvl(terms, 0) AS article_terms")
+
+
 def monthly_crawl_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monthly routine for one crawl after another on the existing store, and give each run's figures."""
     store, crawls = concurrently(
@@ -145,3 +162,32 @@ def delete_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
     unwanted = Query(should=[Term("content_type", "image"), Term("body", "wetter")])
     records.delete_by_query(store, unwanted, rewrite=True)
     return _inventory(store).select("url", "version_count", "in_index", "index_entries")
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the records crawl by crawl, delete the requested pages and compact the store.
+
+    The result is every version that is left, with the number and a digest of its entries in the compacted index.
+    """
+    store, crawled = imported_store(spark, data_dir), read_table(spark, data_dir, "warc_records")
+    for batch_id in crawl_ids(crawled):
+        ingest.ingest_records(store, crawled.where(f"batch_id = {batch_id}"))
+    records.delete_records(store, _requests(spark, data_dir, "delete"))
+    _log.info("Compacted %s: %s", store.root, records.compact(store))
+
+    index, lines = store.index(), "sort_array(collect_list(concat_ws(' ', field_name, term, array_join(places, ','))))"
+    entries = index.entries().selectExpr("*", "CAST(positions AS array<string>) AS places").groupBy("url")
+    entries = aggregate(entries, entry_count="count(*)", entries_sha256=f"sha2(array_join({lines}, chr(10)), 256)")
+    indexed = index.documents.selectExpr("url", "version_no", "true AS is_indexed").join(entries, "url", "left")
+    results = ["is_indexed IS NOT NULL AS in_index", "nvl(entry_count, 0) AS index_entries", "entries_sha256"]
+    return store.history().join(indexed, ["url", "version_no"], "left").selectExpr(*RECORD, "body_sha256", *results)
+
+
+def export_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every stored version to WARC files, and give the manifest beside what is found at each place it names."""
+    folder = new_folder(spark, "preserved")
+    manifest = preservation.export_archives(imported_store(spark, data_dir, indexed=False), folder)
+    found = read_archives(list_archives(spark, f"{folder}/files")).selectExpr(
+        *RECORD_KEY, "warc_type", "mime", "warc_date", "declared_length AS block_length", "sha2(block, 256) block_sha256"
+    )
+    return manifest.join(found, RECORD_KEY, "left").select("url", "version_no", *found.columns)

@@ -42,6 +42,7 @@ _RECORDS = pa.schema(
         "declared_length": pa.int64(),
         "block": pa.binary(),
         "truncated": pa.bool_(),
+        "path": pa.string(),
         "file_offset": pa.int64(),
         "inner_offset": pa.int64(),
         "record_length": pa.int64(),
@@ -83,7 +84,7 @@ def unpack_archive_table(archive_files: DataFrame, folder: str) -> str:
 
 
 def _file_rows(file: dict, strict: bool) -> Iterator[dict]:
-    place = {"batch_id": file["batch_id"], "source_file": file["file_name"], "record_index": 0}
+    place = {"batch_id": file["batch_id"], "source_file": file["file_name"], "record_index": 0, "path": file["path"]}
     with open_file(file["path"]) as stream:
         try:
             for headers, length, block, *location in read_records(stream, file["path"].endswith(".gz")):
@@ -104,33 +105,35 @@ def _file_rows(file: dict, strict: bool) -> Iterator[dict]:
             yield place | {"damage": str(damage)}
 
 
-def _in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+def in_batches(rows: Iterable[dict], schema: pa.Schema, largest_column: str) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches of a bounded size."""
     batch, batch_bytes = [], 0
     for row in rows:
-        row_bytes = len(row.get("block", b""))
+        row_bytes = len(row.get(largest_column) or b"")
         if batch and (batch_bytes + row_bytes > _BATCH_BYTES or len(batch) == _BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist(batch, _RECORDS)
+            yield pa.RecordBatch.from_pylist(batch, schema)
             batch, batch_bytes = [], 0
         batch.append(row)
         batch_bytes += row_bytes
-    yield pa.RecordBatch.from_pylist(batch, _RECORDS)
+    yield pa.RecordBatch.from_pylist(batch, schema)
 
 
-def _read_files(files: Iterable[dict], mime: str | None, strict: bool) -> Iterator[pa.RecordBatch]:
-    rows = (row for file in files for row in _file_rows(file, strict))
-    return _in_batches(row for row in rows if mime is None or "damage" in row or row["mime"] == mime)
+def _read_files(files: Iterable[dict], mime: str | None, strict: bool, blocks: bool = True) -> Iterator[pa.RecordBatch]:
+    rows = (row if blocks else row | {"block": None} for file in files for row in _file_rows(file, strict))
+    return in_batches((row for row in rows if mime is None or "damage" in row or row["mime"] == mime), _RECORDS, "block")
 
 
-def scan_archives(files: DataFrame, mime: str | None = None, strict: bool = False) -> DataFrame:
+def scan_archives(files: DataFrame, mime: str | None = None, strict: bool = False, blocks: bool = True) -> DataFrame:
     """One row per record of a table or stream of files, read in the partitions that the files are in.
 
     Files are streamed, so they may be of any size. The first unreadable record ends its file with a row whose
     `damage` says why, or with an error if `strict`. With `mime`, sound records of other types are skipped before
-    they reach the JVM. Only a payload that no JVM array can hold is cut, and its record marked `truncated`.
+    they reach the JVM, and without `blocks` so is every block. Only a payload that no JVM array can hold is cut, and
+    its record marked `truncated`.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _read_files((file for batch in batches for file in batch.to_pylist()), mime, strict)
+        return _read_files((file for batch in batches for file in batch.to_pylist()), mime, strict, blocks)
 
     return files.select("path", "file_name", "batch_id").mapInArrow(scan, RECORD_SCHEMA)
 

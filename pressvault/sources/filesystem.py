@@ -68,6 +68,14 @@ def open_file(location: str) -> pa.NativeFile:
     return filesystem.open_input_stream(path, compression=None)
 
 
+def open_file_at(location: str, offset: int) -> pa.NativeFile:
+    """Like `open_file`, without reading the bytes before an offset."""
+    filesystem, path = resolve(location)
+    file = filesystem.open_input_file(path)
+    file.seek(offset)
+    return file
+
+
 @contextmanager
 def create_file(location: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name only when it is whole, so that tasks may be retried or run twice."""

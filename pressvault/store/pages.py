@@ -7,8 +7,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 
 from pressvault.operators.index import Analyzer, WrittenIndex
+from pressvault.operators.selection import among
 from pressvault.operators.skew import HotKeys, look_up
-from pressvault.operators.versions import newest_versions
 from pressvault.schemas import ARRIVAL, RECORD, VERSIONED_FIELDS
 from pressvault.store.table_set import Table, TableSet
 
@@ -20,9 +20,11 @@ _VERSION_KEY = {"url": "string", "version_no": "bigint"}
 _BODY_POINTER = {"body_version": "bigint", "body_sha256": "string"}
 
 VERSIONS = Table("versions", {**_VERSION_KEY, **VERSIONED_FIELDS, **_BODY_POINTER, "reason": "string", **ARRIVAL})
+# The newest version of each page. Ingests and look-ups read this, and never the history.
+HEADS = Table("heads", {**_VERSION_KEY, **VERSIONED_FIELDS, **_BODY_POINTER}, sorted_by="url", counted=True)
 _PAYLOAD = {"content_type": "string", "byte_count": "bigint", "truncated": "boolean", "body": "binary"}
 BODIES = Table("bodies", {**_VERSION_KEY, **_PAYLOAD})
-COUNTS = Table("counts", {"url": "string", "postings": "int"})
+COUNTS = Table("counts", {"url": "string", "postings": "int"}, sorted_by="url")
 QUARANTINE = Table("quarantine", {**ARRIVAL, "url": "string", "problem": "string", "block": "binary"})
 FILES = Table(
     "files", {"file_name": "string", "batch_id": "bigint", "byte_count": "bigint", "path": "string"}, ("file_name",)
@@ -38,6 +40,7 @@ _TERM_ENTRY = {
     "tf": "int",
     "positions": "array<int>",
     "field_length": "int",
+    "shelf": "int",
 }
 
 # Bodies are fetched from just the files that hold them while those are no more than this.
@@ -52,13 +55,14 @@ class IndexTables(NamedTuple):
 def index_tables(name: str) -> IndexTables:
     """The documents and the term entries of a named index.
 
-    Each file of entries covers its own documents, sorted by term. That takes no shuffle, no frequent word makes a
-    task large, and urls compress to a small dictionary per file.
+    Entries lie in a folder for each field and shelf of terms. There each file covers its own documents, sorted by
+    term. That takes no shuffle, no frequent word makes a task large, and urls compress to a small dictionary per file.
     """
     if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
         raise ValueError(f"An index name consists of letters, digits, '_' and '-', unlike {name!r}.")
-    documents = Table(f"index.{name}.documents", {**RECORD, "url_terms": "array<string>"})
-    return IndexTables(documents, Table(f"index.{name}.terms", _TERM_ENTRY, sorted_by="term"))
+    documents = Table(f"index.{name}.documents", {**RECORD, "url_terms": "array<string>"}, counted=True)
+    terms = Table(f"index.{name}.terms", _TERM_ENTRY, sorted_by="term", partitioned_by=("field_name", "shelf"))
+    return IndexTables(documents, terms)
 
 
 def index_settings(analyzer: Analyzer) -> dict[str, Any]:
@@ -87,10 +91,7 @@ class PageStore(TableSet):
 
     def records(self, urls: DataFrame | None = None) -> DataFrame:
         """The newest version of each page with its comment count, optionally for some `url`s only."""
-        newest = newest_versions(self.versions())
-        if urls is not None:
-            newest = newest.join(urls.select("url").distinct(), "url", "left_semi")
-        return newest.join(self.read(COUNTS), "url", "left")
+        return self.read(HEADS, keys=urls).join(self.read(COUNTS, keys=urls), "url", "left")
 
     def bodies(self, records: DataFrame | None = None) -> DataFrame:
         """All stored payloads, or those that some records' `url` and `body_version` point to.
@@ -101,10 +102,10 @@ class PageStore(TableSet):
             return self.read(BODIES)
         wanted = records.selectExpr("url", "body_version AS version_no")
         keys = self.scan(BODIES, self.folders(BODIES)).select("url", "version_no", "_metadata.file_path")
-        holders = keys.join(wanted, list(_VERSION_KEY), "left_semi").select("file_path").distinct()
+        holders = among(keys, wanted, list(_VERSION_KEY)).select("file_path").distinct()
         files = [unquote(row.file_path) for row in holders.take(_MAX_NAMED_FILES + 1)]
         candidates = self.read(BODIES, files if len(files) <= _MAX_NAMED_FILES else None)
-        return candidates.join(wanted, list(_VERSION_KEY), "left_semi")
+        return among(candidates, wanted, list(_VERSION_KEY))
 
     def unseen_files(self, files: DataFrame) -> DataFrame:
         """The rows whose `file_name` no finished run has ingested."""
@@ -121,8 +122,13 @@ class PageStore(TableSet):
         analyzers = self.analyzers()
         if name not in analyzers:
             raise ValueError(f"{self.root} has no index {name!r}; it has {sorted(analyzers)}.")
-        return WrittenIndex(*map(self.read, index_tables(name)), analyzers[name])
+        documents, terms = index_tables(name)
+        return WrittenIndex(self.read(documents), self.read(terms), analyzers[name], self.size(documents))
 
     def page_tables(self) -> list[Table]:
         """All tables that hold something of a page."""
-        return [VERSIONS, BODIES, COUNTS, QUARANTINE, *(t for name in self.analyzers() for t in index_tables(name))]
+        indexes = [table for name in self.analyzers() for table in index_tables(name)]
+        return [VERSIONS, HEADS, BODIES, COUNTS, QUARANTINE, *indexes]
+
+    def all_tables(self) -> list[Table]:
+        return [*self.page_tables(), FILES, RUNS]

@@ -2,10 +2,10 @@
 
 A run writes new folders and then one small file that names the folders making up each table. Readers follow the
 newest such file, so they see all of a run or none of it, and a run that died needs no clean-up. Nothing is ever
-overwritten or removed. There is one writer at a time.
+overwritten, and a job removes no folder that it did not write itself. There is one writer at a time.
 
     <root>/_commits/0000000007.json
-    <root>/<table>/0000000007-<random>/*.parquet
+    <root>/<table>/run=0000000007-<random>/[<column>=<value>/...]*.parquet
 """
 
 import copy
@@ -20,22 +20,35 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressvault.operators.selection import among
+from pressvault.operators.skew import input_bytes
 from pressvault.schemas import Columns, ddl
 from pressvault.session import concurrently
-from pressvault.sources.filesystem import create_file, entries, exists, open_file, qualify
+from pressvault.sources.filesystem import create_file, entries, exists, hadoop_path, open_file, qualify
 from pressvault.sources.tables import literal_table
 
-_RUN_FOLDER = re.compile(r"[^/]+/\d{10}-[0-9a-f]{32}")
+_RUN_FOLDER = re.compile(r"[^/]+/run=\d{10}-[0-9a-f]{32}")
+_LAYOUT = 2
+_FILE_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns, the key by which rows are replaced or deleted, and the order within its files."""
+    """A table's name and columns, the key by which rows are replaced or deleted, and the order within its files.
+
+    Each run divides its rows into subfolders by the `partitioned_by` columns. A `counted` table keeps its size.
+    """
 
     name: str
     columns: Columns
     key: tuple[str, ...] = ("url",)
     sorted_by: str | None = None
+    partitioned_by: tuple[str, ...] = ()
+    counted: bool = False
+
+    @property
+    def keys_alone(self) -> "Table":
+        return Table("deleted_keys", {name: self.columns[name] for name in self.key}, self.key)
 
 
 class TableSet:
@@ -46,15 +59,18 @@ class TableSet:
             raise ValueError("The location of the tables is required.")
         self.spark = spark
         self.root = qualify(spark, root)
+        self.own_folders: set[str] = set()
         self.refresh()
 
     def refresh(self) -> None:
         """Move on to the newest finished run."""
         commits = [name for name, _ in entries(f"{self.root}/_commits") if name.endswith(".json")]
-        self.state: dict[str, Any] = {"run": 0, "rows": {}, "retired": {}, "properties": {}}
+        self.state = {"layout": _LAYOUT, "run": 0, "rows": {}, "retired": {}, "sizes": {}, "properties": {}}
         if commits:
             with open_file(f"{self.root}/_commits/{max(commits)}") as newest:
                 self.state = json.loads(newest.read())
+        if self.state.get("layout") != _LAYOUT:
+            raise ValueError(f"{self.root} was written in another layout; import its versions into a new store.")
 
     def is_new(self) -> bool:
         """Whether no run has ever finished here."""
@@ -67,24 +83,42 @@ class TableSet:
     def folders(self, table: Table) -> list[str]:
         return [f"{self.root}/{folder}" for folder in self.state["rows"].get(table.name, [])]
 
+    def retired_folders(self, table: Table) -> list[str]:
+        """The folders whose keys retire the rows that earlier runs wrote."""
+        return [f"{self.root}/{folder}" for folder in self.state["retired"].get(table.name, [])]
+
+    def all_folders(self, table: Table) -> set[str]:
+        return {*self.folders(table), *self.retired_folders(table)}
+
     def has_retired_rows(self, table: Table) -> bool:
         return table.name in self.state["retired"]
 
+    def size(self, table: Table) -> int:
+        """The number of rows in a counted table."""
+        return self.state["sizes"].get(table.name, 0)
+
     def scan(self, table: Table, locations: list[str]) -> DataFrame:
         """The rows in some of a table's folders or files, replaced ones included, with the `run_no` that wrote them."""
         columns = {**table.columns, "run_no": "bigint"}
         if not locations:
             return literal_table(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*locations)
+        reader = self.spark.read.schema(ddl(columns))
+        if table.partitioned_by:
+            return reader.option("basePath", f"{self.root}/{table.name}").parquet(*locations).select(*columns)
+        return reader.parquet(*locations)
 
-    def read(self, table: Table, files: list[str] | None = None) -> DataFrame:
-        """A table's rows, optionally from some of its files only, without those that a later run retired."""
-        rows = self.scan(table, self.folders(table) if files is None else files)
-        retired = [f"{self.root}/{folder}" for folder in self.state["retired"].get(table.name, [])]
-        if retired:
+    def read(self, table: Table, files: list[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """A table's rows without those that a later run retired, optionally of some `files` or some `keys` only."""
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else among(rows, keys, table.key)
+
+        rows = chosen(self.scan(table, self.folders(table) if files is None else files))
+        if self.has_retired_rows(table):
+            retired = chosen(self.scan(table.keys_alone, self.retired_folders(table)))
             same_key = " AND ".join(f"written.{name} = retired.{name}" for name in table.key)
             is_retired = F.expr(f"{same_key} AND written.run_no < retired.run_no")
-            rows = rows.alias("written").join(self.scan(table, retired).alias("retired"), is_retired, "left_anti")
+            rows = rows.alias("written").join(retired.alias("retired"), is_retired, "left_anti")
         return rows.drop("run_no")
 
     def begin(self) -> "Run":
@@ -98,6 +132,20 @@ class TableSet:
         present = {f"{table}/{name}" for table in tables for name, _ in entries(f"{self.root}/{table}")}
         return [f"{self.root}/{folder}" for folder in sorted(present - used) if _RUN_FOLDER.fullmatch(folder)]
 
+    def remove_own_unused_folders(self) -> None:
+        """Remove the unused folders that were written through this very object. Those of earlier jobs stay."""
+        for folder in self.own_folders.intersection(self.unused_folders()):
+            filesystem, path = hadoop_path(self.spark, folder)
+            filesystem.delete(path, True)
+
+
+def file_sizes(folder: str) -> list[int]:
+    return [entry.size for name, entry in entries(folder, recursive=True) if name.endswith(".parquet")]
+
+
+def _in_full_files(rows: DataFrame) -> DataFrame:
+    return rows.coalesce(1 + input_bytes(rows) // _FILE_BYTES)
+
 
 class Run:
     """Changes that nobody sees until `commit`. Different tables may be written from different threads."""
@@ -114,23 +162,35 @@ class Run:
     def properties(self) -> dict[str, Any]:
         return self._state["properties"]
 
-    def _write(self, name: str, columns: Columns, rows: DataFrame) -> str:
-        folder = f"{name}/{self.number:010d}-{uuid4().hex}"
-        typed = [f"CAST({column} AS {data_type}) AS {column}" for column, data_type in columns.items()]
-        rows.selectExpr(*typed, f"{self.number}L AS run_no").write.parquet(f"{self._tables.root}/{folder}")
+    def size(self, table: Table) -> int:
+        """The number of rows that a counted table has with this run's changes."""
+        return self._state["sizes"].get(table.name, 0)
+
+    def _write(self, table: Table, rows: DataFrame, run_no: str | None = None) -> str:
+        folder = f"{table.name}/run={self.number:010d}-{uuid4().hex}"
+        self._tables.own_folders.add(f"{self._tables.root}/{folder}")
+        typed = [f"CAST({column} AS {data_type}) AS {column}" for column, data_type in table.columns.items()]
+        rows = rows.selectExpr(*typed, run_no or f"{self.number}L AS run_no")
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*table.partitioned_by, table.sorted_by)
+        rows.write.parquet(f"{self._tables.root}/{folder}", partitionBy=list(table.partitioned_by))
         return folder
 
     def _retire(self, table: Table, keys_folder: str) -> None:
         if self._tables.folders(table):
             self._state["retired"].setdefault(table.name, []).append(keys_folder)
+            if table.counted:
+                keys = self._tables.scan(table.keys_alone, [f"{self._tables.root}/{keys_folder}"])
+                self._state["sizes"][table.name] -= self._tables.read(table, keys=keys).count()
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written."""
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions(table.sorted_by)
-        folder = self._write(table.name, table.columns, rows)
+        folder = self._write(table, rows)
         self._state["rows"].setdefault(table.name, []).append(folder)
-        return self._tables.scan(table, [f"{self._tables.root}/{folder}"]).drop("run_no")
+        written = self._tables.scan(table, [f"{self._tables.root}/{folder}"]).drop("run_no")
+        if table.counted:
+            self._state["sizes"][table.name] = self.size(table) + written.count()
+        return written
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows with distinct keys and retire the earlier rows with those, without rewriting the table."""
@@ -141,30 +201,57 @@ class Run:
     def delete(self, tables: Sequence[Table], keys: DataFrame) -> None:
         """Retire what earlier runs wrote under some distinct keys, in tables that share their key."""
         if any(map(self._tables.folders, tables)):
-            key_columns = {name: tables[0].columns[name] for name in tables[0].key}
-            folder = self._write("deleted_keys", key_columns, keys)
+            folder = self._write(tables[0].keys_alone, keys)
             for table in tables:
                 self._retire(table, folder)
 
     def clear(self, table: Table) -> None:
-        self._state["rows"].pop(table.name, None)
-        self._state["retired"].pop(table.name, None)
+        for kind in ("rows", "retired", "sizes"):
+            self._state[kind].pop(table.name, None)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
         self.clear(table)
         return self.append(table, rows)
 
-    def rewrite(self, tables: Sequence[Table], without: DataFrame | None = None) -> None:
-        """Write tables anew in one folder each, without their retired rows and optionally without some keys."""
+    def rewrite(self, tables: Sequence[Table], without: DataFrame | None = None, verified: bool = False) -> None:
+        """Write tables anew in files of full size, without their retired rows and optionally without some keys.
+
+        If `verified`, each table is read back, and it is an error if its rows differ from those meant to be written.
+        """
+
+        def digest(rows: DataFrame) -> tuple:
+            return rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first()
 
         def rewrite_one(table: Table) -> None:
             rows = self._tables.read(table)
-            self.replace(table, rows if without is None else rows.join(without, list(table.key), "left_anti"))
+            rows = rows if without is None else rows.join(without, list(table.key), "left_anti")
+            written = self.replace(table, _in_full_files(rows))
+            if verified and digest(written) != digest(rows.select(*table.columns)):
+                raise RuntimeError(f"The rewritten table {table.name} differs from the old one.")
 
         present = filter(self._tables.folders, tables)
         concurrently(self._tables.spark, *(partial(rewrite_one, table) for table in present))
 
+    def merge_small_folders(self, tables: Sequence[Table], spared: int) -> None:
+        """Unite all but the `spared` largest folders of each table, and those of its retired keys.
+
+        Rows keep the number of the run that wrote them, so exactly the same ones stay retired.
+        """
+
+        def merge(folders: list[str], layout: Table) -> None:
+            folders.sort(key=lambda folder: -sum(file_sizes(f"{self._tables.root}/{folder}")))
+            if len(folders) > spared + 1:
+                rows = self._tables.scan(layout, [f"{self._tables.root}/{folder}" for folder in folders[spared:]])
+                folders[spared:] = [self._write(layout, _in_full_files(rows), "run_no")]
+
+        merges = [
+            partial(merge, self._state[kind].get(table.name, []), layout)
+            for table in tables
+            for kind, layout in (("rows", table), ("retired", table.keys_alone))
+        ]
+        concurrently(self._tables.spark, *merges)
+
     def commit(self) -> None:
         location = f"{self._tables.root}/_commits/{self.number:010d}.json"
         if exists(location):

@@ -1,19 +1,76 @@
 """Streams of archive files. A file must be complete when it gets its `.warc.gz` name, as crawlers ensure."""
 
+import hashlib
+import json
+import logging
+import re
+import threading
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pressvault.plans.ingest import IngestOptions, ingest_files
-from pressvault.sources.archives import RECORD_SCHEMA, scan_archives
-from pressvault.sources.filesystem import exists, qualify
+from pressvault.sources.archives import PACKED_SUFFIX, RECORD_SCHEMA, describe_path, scan_archives
+from pressvault.sources.filesystem import create_file, create_folder, entries, exists, qualify
 from pressvault.store.pages import PageStore
-from pressvault.streaming.common import archive_file_stream, start
+from pressvault.streaming.common import FILE_OPTIONS, start, tidy
+
+_log = logging.getLogger(__name__)
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+# Spark's file streams overlook what lies under such a name.
+_HIDDEN = "/[_.]"
+
+
+def _announce_hidden_archives(folder: str, notices: str) -> None:
+    """Write a notice for each archive with a hidden name. It is named by the archive's path, so there is only one."""
+    for name, entry in entries(folder, recursive=True):
+        if entry.is_file and name.endswith(PACKED_SUFFIX) and re.search(_HIDDEN, f"/{name}"):
+            notice = f"{notices}/{hashlib.sha256(name.encode()).hexdigest()}.json"
+            if not exists(notice):
+                with create_file(notice) as file:
+                    file.write(json.dumps({"path": f"{folder}/{name}", "byte_count": entry.size}).encode())
+
+
+def _keep_announcing(query: StreamingQuery, folder: str, notices: str, seconds: float) -> None:
+    while query.isActive:
+        try:
+            _announce_hidden_archives(folder, notices)
+        except OSError as error:
+            _log.warning("Could not list %s and will try again: %s", folder, error)
+        time.sleep(seconds)
+
+
+def _watch(
+    spark: SparkSession, folder: str, sink: Callable[[DataFrame], DataStreamWriter], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Hand `sink` a stream of the packed archives under a folder, like `list_archives`. No content is loaded."""
+    folder, notices = qualify(spark, folder), qualify(spark, f"{checkpoint}/notices")
+    create_folder(notices)
+    _announce_hidden_archives(folder, notices)
+    announced = spark.readStream.schema("path string, byte_count bigint").options(**FILE_OPTIONS).json(notices)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**FILE_OPTIONS)
+    listed = reader.load(folder, pathGlobFilter=f"*{PACKED_SUFFIX}").selectExpr("path", "length AS byte_count")
+    visible = listed.where(~F.substr("path", F.lit(len(folder) + 1)).rlike(_HIDDEN))
+    query = start(sink(visible.union(announced).withColumns(describe_path())), checkpoint, every)
+    if every is not None:
+        (micros,) = spark.sql("SELECT unix_micros(timestamp_micros(0) + CAST(? AS interval))", [every]).first()
+        arguments = query, folder, notices, max(micros / 1e6, 1)
+        threading.Thread(target=_keep_announcing, args=arguments, daemon=True).start()
+    return query
 
 
 def start_record_stream(spark: SparkSession, folder: str, table: str, every: str | None = None) -> StreamingQuery:
     """Append the records of each archive that appears under a folder to a Parquet table, exactly once."""
-    records = scan_archives(archive_file_stream(spark, folder))
-    return start(records.writeStream.format("parquet").option("path", table), f"{table}/_stream", every)
+
+    def sink(files: DataFrame) -> DataStreamWriter:
+        return scan_archives(files).writeStream.format("parquet").option("path", table)
+
+    return _watch(spark, folder, sink, f"{table}/_stream", every)
 
 
 def read_streamed_records(spark: SparkSession, table: str) -> DataFrame:
@@ -27,6 +84,10 @@ def start_ingest_stream(
     store: PageStore, folder: str, options: IngestOptions = IngestOptions(), every: str | None = None
 ) -> StreamingQuery:
     """Keep a store and its indexes current with a folder. The store's list of files makes a replay harmless."""
-    files = archive_file_stream(store.spark, folder)
-    writer = files.writeStream.foreachBatch(lambda batch, _: ingest_files(store, batch, options))
-    return start(writer, f"{store.root}/_streams/ingest", every)
+
+    def ingest(batch: DataFrame, _: int) -> None:
+        ingest_files(store, batch, options)
+        tidy(store, store.all_tables())
+
+    checkpoint = f"{store.root}/_streams/ingest"
+    return _watch(store.spark, folder, lambda files: files.writeStream.foreachBatch(ingest), checkpoint, every)

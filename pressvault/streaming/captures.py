@@ -12,6 +12,7 @@ from pressvault.operators.index import Analyzer, ScannedIndex
 from pressvault.operators.versions import Timeline
 from pressvault.schemas import ARRIVAL
 from pressvault.scratch import temporary_tables
+from pressvault.session import concurrently
 from pressvault.sources.tables import crawl_ids
 from pressvault.store.table_set import Run, Table, TableSet
 from pressvault.streaming.common import start_on_tables
@@ -23,7 +24,7 @@ _HEAD = {
     "size_bytes": "bigint",
     "article_sha256": "string",
 }
-FIRST_HEADS = Table("first_heads", _HEAD)
+FEED_HEADS = Table("feed_heads", _HEAD, sorted_by="url")
 VERSION_FEED = Table("version_feed", {**_HEAD, **ARRIVAL, "reason": "string"})
 
 _HOUR = {"host": "string", "hour_start": "timestamp"}
@@ -43,28 +44,35 @@ def start_version_feed(
 ) -> StreamingQuery:
     """Append each capture that makes a new version to `VERSION_FEED`. Pages start from `heads` on the first start.
 
-    The feed is its own memory: a page's head is its last row there. Articles are remembered by their digest.
+    A micro-batch reads and replaces the `FEED_HEADS` of its own pages only. Articles are remembered by their digest.
     """
     digest = F.sha2("article_body", 256)
-    if heads is not None and not tables.folders(FIRST_HEADS):
+    if heads is not None and not tables.folders(FEED_HEADS):
         seeding = tables.begin()
-        seeding.append(FIRST_HEADS, heads.withColumn("article_sha256", digest))
+        seeding.append(FEED_HEADS, heads.withColumn("article_sha256", digest))
         seeding.commit()
 
     def append_versions(run: Run, batch: DataFrame) -> None:
-        current_heads = aggregate(
-            tables.read(FIRST_HEADS).unionByName(tables.read(VERSION_FEED).select(*_HEAD)).groupBy("url"),
-            version_no="max(version_no)",
-            capture_ts="max_by(capture_ts, version_no)",
-            size_bytes="max_by(size_bytes, version_no)",
-            article_body="max_by(article_sha256, nvl2(article_sha256, version_no, NULL))",
-        ).join(batch.select("url").distinct(), "url", "left_semi")
+        current_heads = tables.read(FEED_HEADS, keys=batch).withColumn("article_body", F.col("article_sha256"))
         digested = batch.withColumn("article_sha256", digest).withColumn("article_body", F.col("article_sha256"))
         with temporary_tables(tables.spark) as keep:
             timeline = Timeline.of(digested, current_heads, ["capture_ts", "size_bytes", "article_sha256"], keep)
-            run.append(VERSION_FEED, timeline.decisions().where("accepted"))
-
-    return start_on_tables(captures, tables, [VERSION_FEED], append_versions, every)
+            versions = keep(timeline.rows.where("accepted OR reason = 'stored'"))
+            new_heads = aggregate(
+                versions.groupBy("url"),
+                version_no="max(version_no)",
+                capture_ts="max_by(capture_ts, version_no)",
+                size_bytes="max_by(size_bytes, version_no)",
+                article_sha256="max_by(article_sha256, nvl2(article_sha256, version_no, NULL))",
+                is_new="bool_or(accepted)",
+            )
+            concurrently(
+                tables.spark,
+                lambda: run.append(VERSION_FEED, versions.where("accepted")),
+                lambda: run.upsert(FEED_HEADS, new_heads.where("is_new")),
+            )
+
+    return start_on_tables(captures, tables, [VERSION_FEED, FEED_HEADS], append_versions, every)
 
 
 def start_activity_monitor(captures: DataFrame, tables: TableSet, every: str | None = None) -> StreamingQuery:
@@ -87,7 +95,7 @@ def start_activity_monitor(captures: DataFrame, tables: TableSet, every: str | N
     def add_to_totals(run: Run, batch: DataFrame) -> None:
         earlier = tables.read(COUNTED_CAPTURES).where(F.col("batch_id").isin(crawl_ids(batch)))
         fresh = run.append(COUNTED_CAPTURES, batch.distinct().join(earlier, list(ARRIVAL), "left_anti"))
-        hours = union_all([tables.read(HOURLY_ACTIVITY), fresh]).groupBy(*_HOUR)
+        hours = union_all([tables.read(HOURLY_ACTIVITY, keys=fresh), fresh]).groupBy(*_HOUR)
         totals = aggregate(hours, fresh_rows="count(batch_id)", **{name: f"sum({name})" for name in _TOTALS})
         run.upsert(HOURLY_ACTIVITY, totals.where("fresh_rows > 0"))
 

@@ -10,27 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pressvault.schemas import CAPTURE, ddl
-from pressvault.sources.archives import PACKED_SUFFIX, describe_path
 from pressvault.store.table_set import Run, Table, TableSet
 
 MAX_FOLDERS = 64
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 # By default Spark ignores a file that is a week older than the newest, as a crawl that is delivered late would be.
-_FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-
-
-def archive_file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The packed archives that appear under a folder, like `list_archives`. Their content is not loaded."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_FILE_OPTIONS)
-    files = reader.load(folder, pathGlobFilter=f"*{PACKED_SUFFIX}")
-    return files.selectExpr("path", "length AS byte_count").withColumns(describe_path())
+FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 def capture_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The captures in the Parquet files that appear under a folder."""
-    return spark.readStream.schema(ddl(CAPTURE)).options(**_FILE_OPTIONS).parquet(folder)
+    return spark.readStream.schema(ddl(CAPTURE)).options(**FILE_OPTIONS).parquet(folder)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -39,6 +29,14 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def tidy(tables: TableSet, outputs: Sequence[Table]) -> None:
+    """Merge the smallest folders of the tables that have too many. Large ones are not written again."""
+    if crowded := [table for table in outputs if len(tables.all_folders(table)) > MAX_FOLDERS]:
+        run = tables.begin()
+        run.merge_small_folders(crowded, spared=MAX_FOLDERS // 4)
+        run.commit()
+
+
 def start_on_tables(
     stream: DataFrame,
     tables: TableSet,
@@ -59,9 +57,6 @@ def start_on_tables(
             apply(run, batch)
             applied[name] = number
             run.commit()
-        if len(tables.folders(outputs[0])) > MAX_FOLDERS:
-            tidying = tables.begin()
-            tidying.rewrite(outputs)
-            tidying.commit()
+        tidy(tables, outputs)
 
     return start(stream.writeStream.foreachBatch(apply_once), f"{tables.root}/_streams/{name}", every)

@@ -37,6 +37,19 @@ def unpack(packed):
     return content, True
 
 
+def member_starts(packed):
+    """Where each gzip member starts, by the number of unpacked bytes before it."""
+    starts, position, rest = {}, 0, packed
+    while rest:
+        starts[position], member = len(packed) - len(rest), zlib.decompressobj(31)
+        try:
+            position += len(member.decompress(rest))
+        except zlib.error:
+            break
+        rest = member.unused_data
+    return starts
+
+
 def archive_records(file):
     rest, is_whole = unpack(file["file_bytes"]) if file["file_name"].endswith(".gz") else (file["file_bytes"], True)
     names = {"warc_type": "warc-type", "mime": "content-type", "url": "warc-target-uri", "warc_date": "warc-date"}
@@ -50,6 +63,7 @@ def archive_records(file):
         if not head.startswith(b"WARC/") or length is None or rest[length : length + 4] != b"\r\n\r\n":
             return [*records, place | dict.fromkeys([*names, "declared_length", "block"]) | {"damaged": True}]
         fields = {column: headers.get(name) for column, name in names.items()}
+        fields["whole"] = head + b"\r\n\r\n" + rest[: length + 4]
         records.append(place | fields | {"declared_length": length, "block": rest[:length], "damaged": False})
         rest = rest[length + 4 :]
     return records
@@ -80,10 +94,10 @@ def responses(records):
     return [check(record) for record in in_arrival_order(records) if record["mime"] == RESPONSE]
 
 
-def scraped_captures(records):
+def scraped_captures(records, scrape=pages.scrape):
     usable = [row for row in responses(records) if not row["problem"]]
     texts = [pages.strictly_decoded(row["payload"], row["content_type"]) for row in usable]
-    return [row | pages.scrape(row["url"], html) for row, html in zip(usable, texts)]
+    return [row | scrape(row["url"], html) for row, html in zip(usable, texts)]
 
 
 def is_complete(capture):

@@ -1,5 +1,6 @@
 """One method per query, named like it. Its rows are dictionaries that hold at least the query's columns."""
 
+import copy
 import math
 import re
 import statistics
@@ -61,6 +62,22 @@ class Inputs:
     def file_records(self, *suffixes):
         return [record for file in self.files(*suffixes) for record in crawls.archive_records(file)]
 
+    def rule_values(self, url, html):
+        fitting = sorted(text for text in self.rules_by_site if text in pages.host_of(url))
+        for rule in self.rules_by_site[max(fitting, key=len)] if fitting else []:
+            modes = ("text", "own_text", "trail", "trail_rest", *["attr"] * bool(rule["attr_name"]))
+            page = html if rule["rule_mode"] in modes and ">" not in rule["selector"] else None
+            yield rule | {"field_value": pages.extract(page, rule["selector"], rule["rule_mode"], rule["attr_name"])}
+
+    @cached_property
+    def rules_by_site(self):
+        return grouped(self.table("site_rules"), "host_text")
+
+    @cached_property
+    def synonyms(self):
+        members = grouped(self.table("synonym_groups"), "group_id").values()
+        return [{row["word"].lower() for row in rows} for rows in members]
+
     @cached_property
     def stop_words(self):
         return self.word_list("stop_de")
@@ -107,6 +124,17 @@ class Archives(Inputs):
         for record in self.file_records(".warc"):
             yield record | {"block_length": record["declared_length"], "block_sha256": sha256(record["block"])}
 
+    def catalog_archives(self):
+        for file in self.files(".warc"):
+            position, is_packed = 0, file["file_name"].endswith(".gz")
+            starts = crawls.member_starts(file["file_bytes"]) if is_packed else {}
+            for record in filter(lambda record: not record["damaged"], crawls.archive_records(file)):
+                start = max(start for start in starts if start <= position) if is_packed else position
+                place = {"file_offset": starts.get(start, position), "inner_offset": position - start}
+                if record["mime"] == crawls.RESPONSE:
+                    yield record | place | {"record_length": len(record["whole"]), "record_sha256": sha256(record["whole"])}
+                position += len(record["whole"])
+
     def stream_archives(self):
         for name, records in grouped(self.file_records(), "source_file").items():
             yield {
@@ -214,14 +242,7 @@ class Extraction(Inputs):
         return self.news(lambda html: dict(zip(("layout", "postings"), pages.comments(html))))
 
     def extract_with_profiles(self):
-        by_site = grouped(self.table("site_rules"), "host_text")
-        for page in self.table("news_pages"):
-            fitting = sorted(text for text in by_site if text in pages.host_of(page["url"]))
-            for rule in by_site[max(fitting, key=len)] if fitting else []:
-                modes = ("text", "own_text", "trail", "trail_rest", *["attr"] * bool(rule["attr_name"]))
-                html = page["html"] if rule["rule_mode"] in modes and ">" not in rule["selector"] else None
-                value = pages.extract(html, rule["selector"], rule["rule_mode"], rule["attr_name"])
-                yield page | rule | {"field_value": value}
+        return [page | rule for page in self.table("news_pages") for rule in self.rule_values(page["url"], page["html"])]
 
     def index_documents(self):
         return [record | {"body_text": pages.body_text(record)} for record in self.current.values()]
@@ -342,6 +363,47 @@ class StoreJobs(Inputs):
         for row in self.ingested.added:
             yield row | {"postings": self.ingested.current[row["url"]]["postings"], "body_sha256": sha256(row["body"])}
 
+    def ingest_with_site_rules(self):
+        def scrape(url, html):
+            rules = sorted(self.rule_values(url, html), key=itemgetter("rule_id"), reverse=True)
+            value = {rule["field_name"]: rule["field_value"] for rule in rules}.get
+            return {name: value(name) for name in ("category", "headline", "author", "article_body")} | {
+                "date_published": pages.written_time(value("date_text")) or pages.written_day(value("date_text")),
+                "postings": pages.count_of(value("old_count"), value("new_count"))[1],
+            }
+
+        store = Store(captures=crawls.scraped_captures(self.file_records(".warc"), scrape))
+        for row in store.added:
+            current = store.current[row["url"]]
+            length = len(words.german(current["article_body"], self.stop_words))
+            yield row | {"postings": current["postings"], "body_sha256": sha256(row["body"]), "article_terms": length}
+
+    def compact_store(self):
+        store, deleted = Store(self.stored, self.responses), {request["url"] for request in self.requested("delete")}
+        entries = grouped(search.Index(store.current.values(), self.stop_words).entries(), "url")
+        for row in (row for row in [*self.stored, *store.added] if row["url"] not in deleted):
+            current = store.current[row["url"]]
+            own = entries.get(row["url"], []) if row["version_no"] == current["version_no"] else []
+            lines = sorted(f"{e['field_name']} {e['term']} {','.join(map(str, e['positions']))}" for e in own)
+            yield row | {
+                "postings": current["postings"],
+                "body_sha256": sha256(row["body"]),
+                "in_index": row["version_no"] == current["version_no"],
+                "index_entries": len(lines),
+                "entries_sha256": sha256("\n".join(lines).encode() or None),
+            }
+
+    def export_archives(self):
+        for row in self.stored:
+            block = row["body"] if row["body"] and row["size_bytes"] else b""
+            yield row | {
+                "warc_type": "resource",
+                "mime": row["content_type"] and row["content_type"].replace("\r", "%0D").replace("\n", "%0A").strip(),
+                "warc_date": row["capture_ts"].isoformat()[:19] + "Z",
+                "block_length": len(block),
+                "block_sha256": sha256(block),
+            }
+
     def resume_ingest(self):
         for url, versions in grouped(self.ingested.added, "url").items():
             numbers = dict.fromkeys(("version_count", "newest_version", "indexed_version"), len(versions))
@@ -457,11 +519,9 @@ class Analysis(Inputs):
             yield row | {"terms": list(kept.values()), "positions": list(kept), "dropped": len(tokens) - len(kept)}
 
     def expand_synonyms(self):
-        members = grouped(self.table("synonym_groups"), "group_id").values()
-        groups = [{row["word"].lower() for row in rows} for rows in members]
         for form in self.table("search_forms"):
             for pos, term in words.general(form["word"]):
-                for word in {term}.union(*(group for group in groups if term in group)):
+                for word in {term}.union(*(group for group in self.synonyms if term in group)):
                     yield form | {"pos": pos, "alternative": word, "term": term, "is_original": word == term}
 
     def search_synonyms(self):
@@ -536,6 +596,28 @@ class Searches(Inputs):
 
     score_relevance = search_combined
 
+    @cached_property
+    def widened(self):
+        """The same searches with synonyms."""
+        widened = copy.copy(self)
+        forms = [(form, search.Form(form, self.stop_words, self.synonyms)) for form in self.table("search_forms")]
+        widened.answers = [(values, list(self.index.hits(form))) for values, form in forms]
+        return widened
+
+    def rank_with_synonyms(self):
+        return self.widened.sort_hits()
+
+    def answer_searches(self):
+        links, hits = grouped(self.widened.page_offsets(), "form_id"), grouped(self.widened.search_archive(), "form_id")
+        shown = ("hit_no", "url", "title", "section", "author", "size_label")
+        for form in self.widened.count_hits():
+            offered = links.get(form["form_id"], [])
+            yield form | {
+                "page_starts": [link["page_start"] for link in offered],
+                "current_page": next((link["page_no"] for link in offered if link["is_current"]), None),
+                "hits": [{name: hit[name] for name in shown} for hit in hits.get(form["form_id"], [])],
+            }
+
     def sort_hits(self):
         for form, hits in self.answers:
             for n, hit in enumerate(search.in_order(hits, form["sort_by"])):

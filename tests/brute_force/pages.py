@@ -150,7 +150,10 @@ def written_day(text):
 def comments(html):
     """The layout and the count."""
     old = extract(html, "#forumbarTop .info", "own_text")
-    new = extract(html, "#weiterLesenScroll .active.light small", "own_text")
+    return count_of(old, extract(html, "#weiterLesenScroll .active.light small", "own_text"))
+
+
+def count_of(old, new):
     if old is None and new is None:
         return None, None
     if old is None:

@@ -23,9 +23,11 @@ def day(text, *time_of_day):
 
 
 class Form:
-    def __init__(self, values, stop_words):
+    def __init__(self, values, stop_words, groups=()):
         self.values = values
         self.words = {term for _, term in words.general(values.get("word"))}
+        widened = [{word}.union(*(group for group in groups if word in group)) for word in self.words]
+        self.alternatives = [{term for term in terms if " " not in term} for terms in widened]
         self.phrase = words.german(values.get("headline"), stop_words)
         self.suffixes = {site.lower().lstrip("*") for site in values.get("sites") or [] if site} - {""}
         self.is_dated = bool(values.get("date_from") or values.get("date_to"))
@@ -68,27 +70,27 @@ class Index:
     def hits(self, form):
         if not self.documents:
             return
-        word_weights = {term: self.idf("body", term) for term in form.words}
+        word_weights = [(term, self.idf("body", term)) for terms in form.alternatives for term in terms]
         phrase_weight = sum(self.idf("headline", term) for _, term in form.phrase)
-        weights = [*word_weights.values(), phrase_weight, *[1] * len(form.suffixes), form.is_dated]
+        weights = [*(weight for _, weight in word_weights), phrase_weight, *[1] * len(form.suffixes), form.is_dated]
         for document in self.documents:
             body, headline, url = (document["terms"][name] for name in ("body", "headline", "url"))
             starts = [{pos - offset for pos in headline.get(term, [])} for offset, term in form.phrase]
             match_count = len(set.intersection(*starts)) if starts else None
             sites = sum(any(term.endswith(suffix) for term in url) for suffix in form.suffixes)
             if (
-                not form.words <= body.keys()
+                not all(terms & body.keys() for terms in form.alternatives)
                 or match_count == 0
                 or (form.suffixes and not sites)
                 or (form.is_dated and not form.covers(document["date_published"]))
             ):
                 continue
-            total = sum(math.sqrt(len(body[term])) * weight**2 * norm(body) for term, weight in word_weights.items())
+            total = sum(math.sqrt(len(body[t])) * weight**2 * norm(body) for t, weight in word_weights if t in body)
             total += math.sqrt(match_count) * phrase_weight**2 * norm(headline) if match_count else 0
             total += (sites**2 / len(form.suffixes) if sites else 0) + form.is_dated
             yield document | {
                 "form_id": form.values.get("form_id"),
-                "occurrences": sum(len(body[term]) for term in form.words),
+                "occurrences": sum(len(body.get(term, ())) for term in form.words),
                 "match_count": match_count,
                 "sites_matched": sites,
                 "score": total / math.hypot(*weights) if form.has_conditions else 1.0,

@@ -261,6 +261,12 @@ class OddCrawl:
             ("www.vantrapost", "link", "nav a", "attr", "HREF"),
             ("www.vantrapost", "nameless", "nav a", "attr", None),
             ("www.vantrapost", "other", "nav a", "count", None),
+            ("www.vantrapost", "article_body", "[itemprop=articleBody]", "text", None),
+            ("www.vantrapost", "article_body", "h1", "text", None),
+            ("www.vantrapost", "author", "a > b", "text", None),
+            ("www.vantrapost", "author", "[itemprop=author]", "text", None),
+            ("example.org", "date_text", "[itemprop=datePublished]", "text", None),
+            ("example.org", "category", "span", "trail_rest", None),
         ]
         lists = {"stop_de": "um ÜBER die die", "stop_en": "The", "protected_en": "Ponies"}
         groups = [["Stadt", "Ort", "stadt"], ["Ort", "alter Markt", "Quelle"], ["Haus", "Häuser"]]

@@ -1,5 +1,8 @@
 import json
+import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pressvault.cli import main
@@ -29,8 +32,7 @@ def test_a_mistyped_store_is_not_taken_for_an_empty_one(tmp_path, capsys):
     assert "there is no store" in capsys.readouterr().err
 
 
-@pytest.mark.usefixtures("spark")
-def test_from_archives_to_hits_and_back_to_files(tmp_path, capsys):
+def test_from_archives_to_hits_and_back_to_files(spark, tmp_path, capsys):
     def run(command, *arguments):
         main([command, "--store", str(tmp_path / "store"), *map(str, arguments)])
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
@@ -47,14 +49,28 @@ def test_from_archives_to_hits_and_back_to_files(tmp_path, capsys):
     status, figures = run("status")
     assert (status["indexes"], figures["new_versions"]) == (["web"], 2)
 
+    working_tables = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
     count, *hits = run("search", "--word", "Brücke", "--site", "morlinblatt.example.org")
     assert count["message"] == "2 results found"
     assert [hit["title"] for hit in hits] == [document, "Streit über die Brücken"]
     run("search", "--headline", "Streit um eine Brücke", "--export-to", tmp_path / "hits")
-    assert [path.suffix for path in (tmp_path / "hits" / "files").iterdir()] == [".html"]
+    assert [path.suffix for path in (tmp_path / "hits" / "files").glob("*/*")] == [".html"]
+    pq.write_table(pa.table({"group_id": [1, 1], "word": ["Steg", "Brücke"]}), tmp_path / "synonyms")
+    assert run("search", "--word", "Steg") == [{"hit_count": 0, "message": "0 results found", "page_starts": []}]
+    assert run("search", "--word", "Steg", "--synonyms", tmp_path / "synonyms")[1:] == hits
+    assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == working_tables
 
     run("delete", "--url", page)
     found = run("get", "--url", page, "--url", document, "--field", "content_type")
     assert found == [{"url": document, "version_no": 1, "content_type": "application/pdf"}]
     (file,) = run("export", "--url", document, "--to", tmp_path / "out")
     assert blocks[document].endswith((tmp_path / "out" / file["file_name"]).read_bytes())
+
+    (report,) = run("compact")
+    assert report["bytes_after"] < report["bytes_before"] and report["unused_folders"]
+    run("export-archives", "--to", tmp_path / "preserved")
+    assert pq.read_table(tmp_path / "preserved" / "manifest")["url"].to_pylist() == [document]
+
+    main(["catalog", "--archives", str(tmp_path / "in"), "--catalog", str(tmp_path / "catalog")])
+    main(["fetch", "--catalog", str(tmp_path / "catalog"), "--url", page, "--to", str(tmp_path / "fetched")])
+    assert pq.read_table(tmp_path / "fetched")["record"].to_pylist() == [warc_record(page, blocks[page])]

@@ -47,8 +47,9 @@ class Outcomes:
     def check_against_brute_force(self, name):
         table = self.table(name)
         if name.startswith("export_"):
-            assert len(set(table["file_name"].to_pylist())) == len(table)
-            table = table.drop_columns(["file_name"])
+            place = ["source_file", "record_index"] if name == "export_archives" else ["file_name"]
+            assert len(table.group_by(place).aggregate([])) == len(table)
+            table = table.drop_columns(place)
         assert_same_rows(table.to_pylist(), getattr(self.expected, name)(), table.column_names)
 
 

@@ -4,9 +4,14 @@ from pressvault.operators import inexact, results
 from pressvault.operators.boolean import Query, Range, Term, run_queries
 from pressvault.operators.forms import Forms, match_forms, single_form
 from pressvault.operators.index import Analyzer, ScannedIndex
+from pressvault.plans import ingest, records
+from pressvault.queries.history import search_history
+from pressvault.queries.inputs import imported_store
 from pressvault.schemas import RECORD, SEARCH_FORM
-from pressvault.sources.tables import literal_table
-from tests.support import tuples_of, utc
+from pressvault.sources.tables import literal_table, read_table
+from pressvault.store.pages import with_bodies
+from tests.samples import write_tables
+from tests.support import assert_same_tables, tuples_of, utc
 
 
 def index_of(spark, **columns):
@@ -100,3 +105,36 @@ def test_wildcards_take_other_characters_literally(spark):
 def test_proximity_in_a_page_that_repeats_one_word(spark):
     index = index_of(spark, body_text=["wahl " * 100_000])
     assert tuples_of(inexact.proximity_matches(index, ["wahl wahl"], 3), "pair_count", "min_gap") == [(399_990, 0)]
+
+
+def test_the_history_of_a_stop_word_is_empty(spark, tmp_path):
+    stored = [{"url": "a", "version_no": 1, "capture_ts": utc(2014, 1, 1), "article_body": "Stadt"}]
+    tables = {"stored_versions": stored, "word_lists": [{"list_name": "stop_de", "word": "Stadt"}]}
+    assert search_history(spark, write_tables(tmp_path, tables)).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def changed_store(spark, odd_dir):
+    """A store after an update and a deletion, with the replaced rows still in its files."""
+    store = imported_store(spark, odd_dir)
+    ingest.ingest_records(store, read_table(spark, odd_dir, "warc_records"))
+    records.delete_records(store, read_table(spark, odd_dir, "record_requests").where("verb = 'delete'"))
+    return store
+
+
+@pytest.mark.parametrize("kind", ["forms", "boolean", "wildcard", "fuzzy", "proximity", "synonyms"])
+def test_a_written_index_answers_like_a_scan_of_the_records(spark, odd_dir, changed_store, kind):
+    forms, groups = read_table(spark, odd_dir, "search_forms"), read_table(spark, odd_dir, "synonym_groups")
+    query = Query(should=[Term("body", "Haus", boost=2), Term("headline", "Wasser")], must_not=[Term("body", "hals")])
+    search = {
+        "forms": lambda index: match_forms(index, Forms(forms, index.analyzer), True).select("form_id", "url", "score"),
+        "boolean": lambda index: run_queries(index, {"search": query}, scored=True),
+        "wildcard": lambda index: inexact.wildcard_matches(index, ["stadt*", "h?us"]),
+        "fuzzy": lambda index: inexact.fuzzy_matches(index, {"haus": 1}),
+        "proximity": lambda index: inexact.proximity_matches(index, ["streit wasser", "stadt haus"], 10),
+        "synonyms": lambda index: inexact.synonym_matches(index, forms, groups),
+    }[kind]
+    written = changed_store.index()
+    scanned = ScannedIndex(with_bodies(changed_store.records(), changed_store.bodies()), written.analyzer)
+    assert not search(written).isEmpty()
+    assert_same_tables(search(written), search(scanned))

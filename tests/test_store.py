@@ -5,15 +5,16 @@ import pytest
 
 from pressvault.operators.boolean import Query, Term
 from pressvault.operators.index import Analyzer
+from pressvault.operators.scraping import SiteRules
 from pressvault.operators.skew import HOT_KEY_ROWS_SETTING
-from pressvault.plans import export, indexing, ingest, records
+from pressvault.plans import catalog, export, indexing, ingest, preservation, records
 from pressvault.plans.monthly import run_monthly
 from pressvault.schemas import INPUT_TABLES, RECORD
 from pressvault.session import settings
-from pressvault.sources.archives import list_archives
+from pressvault.sources.archives import list_archives, read_archives
 from pressvault.sources.tables import literal_table
-from pressvault.store.pages import COUNTS, QUARANTINE, RUNS, PageStore
-from pressvault.store.table_set import TableSet
+from pressvault.store.pages import COUNTS, HEADS, QUARANTINE, RUNS, VERSIONS, PageStore
+from pressvault.store.table_set import Run, TableSet
 from tests.samples import HTML, OddCrawl, article_page, capture, http_block, packed, pdf, warc_record
 from tests.support import assert_same_tables, tuples_of, utc
 
@@ -168,10 +169,83 @@ def test_exporting_again_leaves_the_same_files(spark, store, tmp_path):
     chosen = export.fetch_with_bodies(store, urls(spark, "../c", "unknown"))
     for _ in range(2):
         ((name, digest),) = tuples_of(export.export_bodies(chosen, str(tmp_path / "out")), "file_name", "body_sha256")
-        assert {path.name: path.read_bytes() for path in (tmp_path / "out").iterdir()} == {name: b"<p>Stadt"}
+        files = [path for path in (tmp_path / "out").rglob("*") if path.is_file()]
+        assert {f"{path.parent.name}/{path.name}": path.read_bytes() for path in files} == {name: b"<p>Stadt"}
         assert (Path(name).suffix, digest) == (".html", hashlib.sha256(b"<p>Stadt").hexdigest())
 
 
+def test_neither_an_ingest_nor_a_look_up_reads_the_history(spark, store, tmp_path):
+    # The damage is made up, so that any read of these files would fail.
+    for file in Path(store.folders(VERSIONS)[0].removeprefix("file:")).glob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    folder = crawl(tmp_path / "in", "one", ("a", http_block("<p>Sonne")), ("d", http_block("neu")))
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ingest.ingest_files(store, list_archives(spark, folder))
+        assert tuples_of(store.records(urls(spark, "a", "d")), "url", "version_no") == [("a", 4), ("d", 1)]
+    assert tuples_of(store.read(RUNS), "new_urls", "urls_after") == [(1, 4)]
+
+
+def test_stored_sizes_follow_updates_and_deletions(spark, store, tmp_path):
+    folder = crawl(tmp_path / "in", "one", ("a", http_block("<p>Sonne")), ("d", http_block("neu")))
+    ingest.ingest_files(store, list_archives(spark, folder))
+    records.delete_by_query(store, Query(must=[Term("body", "Wetter")]))
+    assert (store.size(HEADS), store.index().size) == (4, 3)
+    for _ in range(2):
+        records.delete_records(store, urls(spark, "a", "b", "unknown"))
+        assert store.size(HEADS) == store.index().size == store.index().documents.count() == 2
+
+
+def test_a_new_site_needs_only_new_rules(spark, tmp_path):
+    rule = dict(zip(INPUT_TABLES["site_rules"], (1, "blog.test", "article_body", ".post", "text")))
+    options = ingest.IngestOptions(site_rules=SiteRules(literal_table(spark, INPUT_TABLES["site_rules"], [rule])))
+    pages = ["<p class=post>Haus</p>", "<p class=post>Haus</p>Werbung", "<p class=post>Maus</p>"]
+    folder = crawl(tmp_path / "in", "one", *(("http://blog.test/1", http_block(page)) for page in pages))
+    store = ingest.ingest_folder(spark, folder, str(tmp_path / "store"), options=options)
+    assert tuples_of(store.versions(), "record_index", "reason") == [(0, "first"), (2, "article_new")]
+    assert tuples_of(store.index().entries(["article_body"]), "term") == [("maus",)]
+
+
+def test_compacting_removes_only_the_folders_of_its_own_job(spark, store):
+    earlier = {folder for table in store.all_tables() for folder in store.folders(table)}
+    reopened = PageStore(spark, store.root)
+    records.delete_records(reopened, urls(spark, "a"))
+    assert set(records.compact(reopened).unused_folders) == earlier
+    report = records.compact(store)
+    assert report.unused_folders == [] and report.bytes_before == report.bytes_after
+    assert tuples_of(store.records(), "url") == [("../c",), ("b",)]
+
+
+def test_a_compaction_that_loses_rows_changes_nothing(spark, store, monkeypatch):
+    records.delete_records(store, urls(spark, "a"))
+    replace = Run.replace
+    monkeypatch.setattr(Run, "replace", lambda run, table, rows: replace(run, table, rows.limit(1)))
+    with pytest.raises(RuntimeError, match="differs"):
+        records.compact(store)
+    assert PageStore(spark, store.root).records().count() == 2
+
+
+def test_preserved_files_roll_over_and_escape_line_ends(spark, tmp_path):
+    version = {"url": "a\r\nWARC-Type: b", "capture_ts": utc(2014, 1, 1), "size_bytes": 1, "body": b"x"}
+    history = literal_table(spark, INPUT_TABLES["stored_versions"], [version | {"version_no": n} for n in range(20)])
+    store, folder = ingest.import_store(spark, str(tmp_path / "store"), history), str(tmp_path / "out")
+    manifest = preservation.export_archives(store, folder, file_bytes=1)
+    found = read_archives(list_archives(spark, folder))
+    assert tuples_of(found, "source_file", "record_index") == tuples_of(manifest, "source_file", "record_index")
+    assert tuples_of(found, "record_index", "url", "block") == [(0, "a%0D%0AWARC-Type: b", b"x")] * 20
+    with pytest.raises(FileExistsError):
+        preservation.export_archives(store, folder)
+
+
+def test_a_capture_is_fetched_without_the_bytes_before_its_member(spark, tmp_path):
+    first, second, third = (warc_record(url, http_block(url)) for url in "abc")
+    (tmp_path / "in").mkdir()
+    archive = tmp_path / "in" / "a.warc.gz"
+    archive.write_bytes(packed(first, second + third[:9], third[9:]))
+    entries = catalog.write_catalog(list_archives(spark, str(tmp_path / "in")), str(tmp_path / "catalog"))
+    archive.write_bytes(bytes(len(packed(first))) + packed(second + third[:9], third[9:]))
+    assert tuples_of(catalog.fetch_captures(entries, urls(spark, "c")), "inner_offset", "record") == [(len(second), third)]
+
+
 def test_of_two_overlapping_runs_only_the_first_commits(spark, tmp_path):
     first, second = (TableSet(spark, str(tmp_path)).begin() for _ in range(2))
     first.append(COUNTS, literal_table(spark, COUNTS.columns, [{"url": "a", "postings": 1}]))

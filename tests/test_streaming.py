@@ -1,11 +1,16 @@
+import time
+
 import pytest
 
+from pressvault.plans.ingest import open_store
 from pressvault.schemas import CAPTURE, SEARCH_FORM
 from pressvault.sources.tables import literal_table
+from pressvault.store.pages import FILES
 from pressvault.store.table_set import TableSet
 from pressvault.streaming import captures
+from pressvault.streaming.archives import read_streamed_records, start_ingest_stream, start_record_stream
 from pressvault.streaming.common import capture_stream, start_on_tables
-from tests.samples import capture
+from tests.samples import capture, http_block, packed, warc_record
 from tests.support import tuples_of
 
 
@@ -66,3 +71,42 @@ def test_a_page_alerts_once(spark, deliver):
     deliver(captures.start_search_alerts, capture(0, 0, 1, "Stadt"), capture(1, 1, 1, "Haus"), forms=forms)
     tables = deliver(captures.start_search_alerts, capture(2, 2, 1, "neues Haus"), forms=forms)
     assert tuples_of(tables.read(captures.ALERTS), "form_id", "record_index") == [(1, 1)]
+
+
+def arrive(folder, name, text="text"):
+    """Let a whole archive with one page appear under a name."""
+    (folder / name).parent.mkdir(parents=True, exist_ok=True)
+    (folder / "draft").write_bytes(packed(warc_record("u", http_block(text), f"2014-07-{len(text):02d}T00:00:00Z")))
+    (folder / "draft").rename(folder / name)
+
+
+def test_archives_with_hidden_names_are_taken_once_across_restarts_and_while_running(spark, tmp_path):
+    folder, table = tmp_path / "_watched", str(tmp_path / "records")
+    names = [".c.warc.gz", "_b.warc.gz", "_d/e.warc.gz", "_f=1.warc.gz", "a.warc.gz"]
+    for arrivals in (names[:2], names[2:]):
+        for name in arrivals:
+            arrive(folder, name)
+        start_record_stream(spark, str(folder), table).awaitTermination()
+    query = start_record_stream(spark, str(folder), table, every="1 second")
+    try:
+        query.processAllAvailable()
+        arrive(folder, "_late.warc.gz")
+        deadline = time.monotonic() + 60
+        while read_streamed_records(spark, table).count() <= len(names) and time.monotonic() < deadline:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    expected = sorted((name.rpartition("/")[2],) for name in [*names, "_late.warc.gz"])
+    assert tuples_of(read_streamed_records(spark, table), "source_file") == expected
+
+
+def test_a_watched_store_takes_hidden_names_and_merges_its_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pressvault.streaming.common.MAX_FOLDERS", 1)
+    store = open_store(spark, str(tmp_path / "store"))
+    for name, text in (("_b.warc.gz", "alt"), (".c.warc.gz", "neuer")):
+        arrive(tmp_path / "watched", name, text)
+        start_ingest_stream(store, str(tmp_path / "watched")).awaitTermination()
+    assert {len(store.folders(table)) for table in store.all_tables()} == {1}
+    assert store.read(FILES).count() == store.versions().count() == 2
+    assert tuples_of(store.records(), "version_no") == [(2,)]
+    assert tuples_of(store.index().entries(["body"]), "term") == [("neuer",)]
