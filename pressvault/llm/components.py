@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, scratch: Materializer, task_links: in
     links = scratch(links)
     while count := links.count():
         shares = links.repartition(math.ceil(count / task_links))
-        links = scratch(shares.mapInArrow(partial(_contract_batches, limit=task_links), LINK_SCHEMA))
+        links = scratch(shares.mapInArrow(partial(_batches_as_stars, limit=task_links), LINK_SCHEMA))
         nodes = scratch(_neighbourhoods(links))
         if nodes.where("n_rows > 1 AND smallest < centre").isEmpty():
             break
@@ -46,7 +46,7 @@ def _neighbourhoods(links: DataFrame) -> DataFrame:
     return aggregate(ends.groupBy("centre"), smallest="min(root)", n_rows="count(*)")
 
 
-def contract(links: Iterable[Links], limit: int = LINKS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+def as_stars(links: Iterable[Links], limit: int = LINKS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Replace links, about `limit` at a time, by stars that connect the same nodes."""
     held, count = [], 0
     for left, right in links:
@@ -59,8 +59,8 @@ def contract(links: Iterable[Links], limit: int = LINKS_AT_ONCE) -> Iterator[pa.
         yield _stars(np.hstack(held))
 
 
-def _contract_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    return contract(((batch["node"].to_numpy(), batch["root"].to_numpy()) for batch in batches), limit)
+def _batches_as_stars(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    return as_stars(((batch["node"].to_numpy(), batch["root"].to_numpy()) for batch in batches), limit)
 
 
 def _stars(links: np.ndarray) -> pa.RecordBatch:

@@ -148,7 +148,8 @@ def _descend(nodes: DataFrame, linked: DataFrame, method: Descent) -> DataFrame:
     blocks = F.ceil(F.col("shard_size") / _NODES_PER_TASK).cast("int")
     vectors = nodes.select(*_NODE, "vector", _each_below(blocks)).toDF(*_NODE, "vector", "block")
     meeting = candidates.groupBy("shard", "block").cogroup(vectors.groupBy("shard", "block"))
-    return meeting.applyInArrow(partial(_keep_nearest, degree=method.degree), "shard long, node int, nearest array<int>")
+    keep_nearest = partial(_keep_nearest, degree=method.degree)
+    return meeting.applyInArrow(keep_nearest, "shard long, node int, nearest array<int>")
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

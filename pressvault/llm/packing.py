@@ -21,7 +21,7 @@ from pressvault.scratch import Materializer
 
 
 class OpenBins:
-    """Bins by their free room, under a segment tree over all amounts of room that holds the most on offer in each part."""
+    """Bins by their free room. A segment tree over all amounts of room holds the most on offer in each range."""
 
     def __init__(self, capacity: int):
         self._leaves = 1 << capacity.bit_length()

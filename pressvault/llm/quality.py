@@ -5,7 +5,6 @@ The sample decides only that order: every document gets the verdict of all the r
 """
 
 import time
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property

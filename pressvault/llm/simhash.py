@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.llm.arrays import whole_groups
-from pressvault.llm.components import LINK_SCHEMA, Links, connected_components, contract
+from pressvault.llm.components import LINK_SCHEMA, Links, as_stars, connected_components
 from pressvault.llm.tables import (
     KEY,
     fill_cores,
@@ -78,7 +78,7 @@ class SimHash:
         return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
     def point(self, fingerprint: str) -> Column:
-        """Each segment's bit count in unary, in its place. Two points then differ in their Manhattan distance of bits."""
+        """Each segment's bit count in unary, so that the Manhattan distance is the number of differing bits."""
         ones = (1 << self.segment_bits) - 1
         counts = {shift: f"bit_count({fingerprint} >>> {shift} & {ones})" for shift in range(0, 64, self.segment_bits)}
         return F.expr(" | ".join(f"shiftleft(shiftleft(1L, {count}) - 1, {shift})" for shift, count in counts.items()))
@@ -99,7 +99,9 @@ class SimHash:
         return np.array(unsigned, np.uint64).view(np.int64).tolist()
 
 
-def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash(), keep: Materializer = lasting_table) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, method: SimHash = SimHash(), keep: Materializer = lasting_table
+) -> DataFrame:
     """One row for each row: `doc_id`, `fingerprint` (long) and `component_id`, the smallest id that links lead to.
 
     A null or wordless text has the fingerprint 0 and links like any other. Every shingle of a text counts, however
@@ -161,7 +163,7 @@ def _in_tiles(placed: DataFrame) -> DataFrame:
 
 def _link_cells(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     cells = whole_groups(batches, "cell", _ROWS_AT_ONCE)
-    return contract(links for batch in cells for links in _pairs_in_range(batch, max_distance))
+    return as_stars(links for batch in cells for links in _pairs_in_range(batch, max_distance))
 
 
 def _pairs_in_range(batch: pa.RecordBatch, max_distance: int) -> Iterator[Links]:

@@ -97,6 +97,7 @@ def _sum_common(
         pieces = known.fill_null(-1).to_numpy()[numbers]
         sums = np.bincount(rows, frequencies * pieces.clip(0), batch.num_rows).astype(np.int64)
         rare = pieces < 0
-        listed = pa.StructArray.from_arrays([pre_tokens.take(numbers[rare]), frequencies[rare]], ["pre_token", "frequency"])
+        fields = [pre_tokens.take(numbers[rare]), frequencies[rare]]
+        listed = pa.StructArray.from_arrays(fields, ["pre_token", "frequency"])
         columns = [batch["doc_id"], batch["n_bytes"], sums, lists_of(listed, rows[rare], batch.num_rows)]
         yield pa.record_batch(columns, ["doc_id", "n_bytes", "n_common", "rare"])

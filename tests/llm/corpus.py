@@ -28,7 +28,7 @@ def prose(seed, word_count):
 def table(spark, columns, rows):
     """A table of tuples, with the `CLASHING` columns besides."""
     extra = {name: "string" for name in CLASHING if name not in columns}
-    return literal_table(spark, columns | extra, (dict(zip(columns, row)) | {name: name for name in extra} for row in rows))
+    return literal_table(spark, columns | extra, (dict(zip([*columns, *extra], [*row, *extra])) for row in rows))
 
 
 def documents(spark, texts, ids=None):
@@ -57,12 +57,14 @@ def smallest_reachable(nodes, links):
 def simhash_groups(fingerprints, distance=4):
     """For fingerprints by id, the smallest id in the group of each."""
     pairs = [(a, b) for a in fingerprints for b in fingerprints if a < b]
-    return smallest_reachable(fingerprints, [(a, b) for a, b in pairs if (fingerprints[a] ^ fingerprints[b]).bit_count() <= distance])
+    links = [(a, b) for a, b in pairs if (fingerprints[a] ^ fingerprints[b]).bit_count() <= distance]
+    return smallest_reachable(fingerprints, links)
 
 
 def repeated_runs(texts, length):
     """For each text, the maximal byte ranges that strings of `length` bytes with a second start cover."""
-    windows = [[data[n : n + length] for n in range(len(data) - length + 1)] for data in ((t or "").encode() for t in texts)]
+    encoded = [(text or "").encode() for text in texts]
+    windows = [[data[n : n + length] for n in range(len(data) - length + 1)] for data in encoded]
     counts = Counter(window for own in windows for window in own)
     found = []
     for own in windows:

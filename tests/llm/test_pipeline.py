@@ -47,7 +47,8 @@ def test_odd_rows_pass_through_every_stage(spark):
     filtered, distinct, cut, mixed, packed = outputs_of_stages(spark, table(spark, COLUMNS, rows))
     assert Counter(row["doc_id"] for row in filtered) == {None: 1, 1: 2}
     assert Counter(row["doc_id"] for row in distinct) == {None: 1, 1: 1}
-    assert {(row["text"], row["n_chars"]) for row in cut} == {(f"{prose(n, 60)}{n}", len(prose(n, 60)) + 1) for n in (1, 2)}
+    left = [f"{prose(n, 60)}{n}" for n in (1, 2)]
+    assert {(row["text"], row["n_chars"]) for row in cut} == {(text, len(text)) for text in left}
     assert all(row[name] == name for row in mixed for name in CLASHING)
     assert Counter(row["doc_id"] for row in mixed) == Counter(row["doc_id"] for row in packed) == {None: 1, 1: 2}
 

@@ -108,7 +108,8 @@ def test_odd_rows_come_back_out_of_sequences_from_several_shards(spark):
 
     found, expected = defaultdict(Counter), defaultdict(Counter)
     for sequence in rows_of(assemble_sequences(packed)):
-        for doc_id, piece in zip(sequence["doc_ids"], np.split(np.frombuffer(sequence["ids"], "<u4"), sequence["offsets"][1:])):
+        parts = np.split(np.frombuffer(sequence["ids"], "<u4"), sequence["offsets"][1:])
+        for doc_id, piece in zip(sequence["doc_ids"], parts):
             found[doc_id][tuple(piece)] += 1
     for doc_id, text in zip(ids, texts):
         tokens = (*library(TOKENIZER)(text or ""), 7)
