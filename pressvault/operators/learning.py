@@ -72,13 +72,14 @@ def learn_topics(articles: DataFrame, topic_count: int = 8, term_count: int = 5,
 def predict_sections(articles: DataFrame, smoothing: float = 0.3) -> DataFrame:
     """Add `subset` and `predicted_section` to `article_terms`, by naive Bayes on the words of headline and text.
 
-    The model is a table of counts by section and term, so there may be any number of both. An article gets the likeliest
-    of the sections that share a term with it, or else the largest. The url's hash sets about a fifth of the articles
-    with a section aside as `test`, the same ones in every run.
+    The model is a table of counts by section and term, so there may be any number of both. An article gets the
+    likeliest of the sections that share a term with it, or else the largest. The url's hash sets about a fifth of the
+    articles with a section aside as `test`, the same ones in every run.
     """
     subset = "CASE WHEN section IS NULL THEN 'unlabelled' WHEN sha2(url, 256) < '3' THEN 'test' ELSE 'train' END"
     examples = articles.withColumn("subset", F.expr(subset))
-    uses = examples.selectExpr("url", "subset", "section", "posexplode(array_union(terms, headline_terms)) AS (n, term)")
+    terms = "posexplode(array_union(terms, headline_terms)) AS (n, term)"
+    uses = examples.selectExpr("url", "subset", "section", terms)
     with temporary_tables(articles.sparkSession) as keep:
         learned = uses.where("subset = 'train'").groupBy("section", "term")
         counts = aggregate(learned, uses="count(*)", articles="count_if(n = 0)")

@@ -37,7 +37,8 @@ def _with_readable_bodies(records: DataFrame, bodies: DataFrame, analyzer: Analy
     if not relabelled.isEmpty():
         readable = readable.unionByName(sift(bodies.drop("content_type"), relabelled, key).join(relabelled, key))
     read_as = F.struct("content_type").alias("read_as")
-    texts = with_body_text(readable, analyzer).select("url", F.col("version_no").alias("body_version"), read_as, "body_text")
+    texts = with_body_text(readable, analyzer).withColumnRenamed("version_no", "body_version")
+    texts = texts.select("url", "body_version", read_as, "body_text")
     return records.select("*", read_as).join(texts, ["url", "body_version", "read_as"], "left")
 
 

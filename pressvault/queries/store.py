@@ -187,7 +187,7 @@ def export_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every stored version to WARC files, and give the manifest beside what is found at each place it names."""
     folder = new_folder(spark, "preserved")
     manifest = preservation.export_archives(imported_store(spark, data_dir, indexed=False), folder)
-    found = read_archives(list_archives(spark, f"{folder}/files")).selectExpr(
-        *RECORD_KEY, "warc_type", "mime", "warc_date", "declared_length AS block_length", "sha2(block, 256) block_sha256"
-    )
+    described = ["warc_type", "mime", "warc_date", "declared_length AS block_length"]
+    written = read_archives(list_archives(spark, f"{folder}/files"))
+    found = written.selectExpr(*RECORD_KEY, *described, "sha2(block, 256) AS block_sha256")
     return manifest.join(found, RECORD_KEY, "left").select("url", "version_no", *found.columns)

@@ -120,7 +120,8 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema, largest_column: str) ->
 
 def _read_files(files: Iterable[dict], mime: str | None, strict: bool, blocks: bool = True) -> Iterator[pa.RecordBatch]:
     rows = (row if blocks else row | {"block": None} for file in files for row in _file_rows(file, strict))
-    return in_batches((row for row in rows if mime is None or "damage" in row or row["mime"] == mime), _RECORDS, "block")
+    wanted = (row for row in rows if mime is None or "damage" in row or row["mime"] == mime)
+    return in_batches(wanted, _RECORDS, "block")
 
 
 def scan_archives(files: DataFrame, mime: str | None = None, strict: bool = False, blocks: bool = True) -> DataFrame:

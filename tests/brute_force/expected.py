@@ -132,7 +132,8 @@ class Archives(Inputs):
                 start = max(start for start in starts if start <= position) if is_packed else position
                 place = {"file_offset": starts.get(start, position), "inner_offset": position - start}
                 if record["mime"] == crawls.RESPONSE:
-                    yield record | place | {"record_length": len(record["whole"]), "record_sha256": sha256(record["whole"])}
+                    content = {"record_length": len(record["whole"]), "record_sha256": sha256(record["whole"])}
+                    yield record | place | content
                 position += len(record["whole"])
 
     def stream_archives(self):
@@ -242,7 +243,8 @@ class Extraction(Inputs):
         return self.news(lambda html: dict(zip(("layout", "postings"), pages.comments(html))))
 
     def extract_with_profiles(self):
-        return [page | rule for page in self.table("news_pages") for rule in self.rule_values(page["url"], page["html"])]
+        for page in self.table("news_pages"):
+            yield from (page | rule for rule in self.rule_values(page["url"], page["html"]))
 
     def index_documents(self):
         return [record | {"body_text": pages.body_text(record)} for record in self.current.values()]

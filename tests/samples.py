@@ -165,7 +165,7 @@ class OddCrawl:
     def stored_versions(self):
         keys = {(self.pick(*self.URLS), self.random.randint(0, 90)) for _ in range(100)}
         bodies = {key: self.pick(None, b"", *[self.page().encode()] * 9) for key in sorted(keys)}
-        bodies[f"{DAILY}/liste", 1] = office_file("<w:body><w:p><w:t>Ha</w:t><w:t>us</w:t></w:p><w:p>Stadt</w:p></w:body>")
+        bodies[f"{DAILY}/liste", 1] = office_file("<w:body><w:p>Ha<w:t>us</w:t></w:p><w:p>Stadt</w:p></w:body>")
         bodies[f"{DAILY}/beilage", 1] = pdf(rb"BT 0 0 Td (Haus \(am\) Wasser) Tj T* (Stadt) Tj ET")
         rows = [{"url": url, "version_no": n, "body": body, **self.record()} for (url, n), body in bodies.items()]
         return self.random.sample(rows, len(rows))

@@ -243,7 +243,8 @@ def test_a_capture_is_fetched_without_the_bytes_before_its_member(spark, tmp_pat
     archive.write_bytes(packed(first, second + third[:9], third[9:]))
     entries = catalog.write_catalog(list_archives(spark, str(tmp_path / "in")), str(tmp_path / "catalog"))
     archive.write_bytes(bytes(len(packed(first))) + packed(second + third[:9], third[9:]))
-    assert tuples_of(catalog.fetch_captures(entries, urls(spark, "c")), "inner_offset", "record") == [(len(second), third)]
+    fetched = catalog.fetch_captures(entries, urls(spark, "c"))
+    assert tuples_of(fetched, "inner_offset", "record") == [(len(second), third)]
 
 
 def test_of_two_overlapping_runs_only_the_first_commits(spark, tmp_path):
