@@ -31,6 +31,8 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1 << 16
 _PLACE_MASK = np.uint64((1 << 24) - 1)
 _SEGMENTS_AT_ONCE = 2048
+# The tries of a batch grow in step, so large batches take far fewer steps.
+_SORTED_BYTES_AT_ONCE = 4 << 20
 _SEGMENT_KEY = ["segment_owner", "segment_tag"]
 
 
@@ -156,7 +158,7 @@ def _cut_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _sort_buckets(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of segments that arrive ordered by anchor, and give the spans of those that are tied."""
-    for batch in whole_groups(batches, "anchor", _SEGMENTS_AT_ONCE):
+    for batch in whole_groups(batches, "anchor", _SORTED_BYTES_AT_ONCE // window):
         data, bounds = flat_bytes(batch["text"])
         rows, places = expand(np.diff(bounds) - window + 1)
         anchor_numbers = np.cumsum(run_starts(batch["anchor"].to_numpy())) - 1

@@ -101,16 +101,18 @@ class _BlindTries:
 
     def _insert(self, strings: np.ndarray) -> None:
         """Add one string to each of some tries: descend blindly, compare with the leaf found, and fork there."""
-        leaves = self._slots[self._roots[strings]]
-        while len(moving := np.flatnonzero(self._bits[leaves] != _LEAF)):
-            leaves[moving] = self._slots[2 * leaves[moving] + self._side(strings[moving], leaves[moving])]
+        slots = self._roots[strings]
+        leaves, moving, trail = self._slots[slots], np.arange(len(strings)), []
+        while len(moving := moving[self._bits[leaves[moving]] != _LEAF]):
+            exits = 2 * leaves[moving] + self._side(strings[moving], leaves[moving])
+            leaves[moving] = self._slots[exits]
+            trail.append((moving, exits))
         splits = self._first_differing_bits(strings, leaves)
 
-        slots = self._roots[strings]
-        while len(moving := np.flatnonzero(self._bits[self._slots[slots]] < splits)):
-            passed = self._slots[slots[moving]]
-            self._sizes[passed] += 1
-            slots[moving] = 2 * passed + self._side(strings[moving], passed)
+        for moved, exits in trail:
+            is_above = self._bits[exits >> 1] < splits[moved]
+            self._sizes[exits >> 1] += is_above
+            slots[moved[is_above]] = exits[is_above]
 
         is_new = splits != _LEAF
         self._sizes[leaves[~is_new]] += 1
