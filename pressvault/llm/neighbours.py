@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pressvault.llm.arrays import expand, run_starts
 from pressvault.llm.tables import lasting_table, working_tables
@@ -24,7 +25,9 @@ from pressvault.scratch import Materializer
 from pressvault.session import parallelism
 
 _NODE = ["shard", "node"]
-_NODES_PER_TASK = 4096
+_NEAREST = pa.schema({"shard": pa.int64(), "node": pa.int32(), "nearest": pa.list_(pa.int32())})
+# So many tasks share the scoring of a shard's candidates, each with its own copy of the shard's vectors.
+_BLOCKS_PER_SHARD = 8
 _FEWEST_QUERIES_PER_TASK, _MOST_QUERIES_PER_TASK = 128, 16_384
 _EXPANDED_AT_ONCE = 16
 
@@ -109,7 +112,7 @@ def build_graph(vectors: DataFrame, method: Descent = Descent(), keep: Materiali
         random_node = f"int(pmod(xxhash64({method.seed:d}, node, n), shard_size))"
         graph = nodes.selectExpr(*_NODE, f"transform(sequence(1, {method.degree:d}), n -> {random_node}) AS nearest")
         for step in range(method.steps):
-            graph = scratch(_descend(nodes, _both_ways(graph, method.degree, step), method))
+            graph = _descend(nodes, scratch(_both_ways(graph, method.degree, step)), method)
         linked = keep(nodes.drop("shard_size").join(_both_ways(graph, method.degree, method.steps), _NODE, "left"))
     return NeighbourGraph(linked, shards, method.max_results)
 
@@ -126,8 +129,8 @@ def _shard(number: Column) -> Column:
     return F.shiftleft(F.size("vector").cast("long"), 32) + number
 
 
-def _each_below(count: int | Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
 def _both_ways(graph: DataFrame, degree: int, step: int) -> DataFrame:
@@ -144,12 +147,10 @@ def _descend(nodes: DataFrame, linked: DataFrame, method: Descent) -> DataFrame:
     """Give each node the `nearest` among its links and the links of its pivots."""
     pivots = linked.selectExpr(*_NODE, f"explode(array_append(slice(links, 1, {method.pivots:d}), node)) AS pivot")
     candidates = pivots.join(linked.withColumnRenamed("node", "pivot"), ["shard", "pivot"])
-    candidates = candidates.selectExpr(*_NODE, "links", f"int(node DIV {_NODES_PER_TASK}) AS block")
-    blocks = F.ceil(F.col("shard_size") / _NODES_PER_TASK).cast("int")
-    vectors = nodes.select(*_NODE, "vector", _each_below(blocks)).toDF(*_NODE, "vector", "block")
+    candidates = candidates.selectExpr(*_NODE, "links", f"node % {_BLOCKS_PER_SHARD} AS block")
+    vectors = nodes.select(*_NODE, "vector").withColumn("block", _each_below(_BLOCKS_PER_SHARD))
     meeting = candidates.groupBy("shard", "block").cogroup(vectors.groupBy("shard", "block"))
-    keep_nearest = partial(_keep_nearest, degree=method.degree)
-    return meeting.applyInArrow(keep_nearest, "shard long, node int, nearest array<int>")
+    return meeting.applyInArrow(partial(_keep_nearest, degree=method.degree), from_arrow_schema(_NEAREST))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -162,6 +163,8 @@ def _single_precision(vectors: np.ndarray) -> np.ndarray:
 
 
 def _keep_nearest(candidates: pa.Table, shard: pa.Table, degree: int) -> pa.Table:
+    if not candidates.num_rows:
+        return _NEAREST.empty_table()
     vectors = _single_precision(_matrix(shard.sort_by("node")))
     candidates = candidates.sort_by("node")
     owners, links = candidates["node"].to_numpy(), candidates["links"].combine_chunks()
@@ -173,7 +176,7 @@ def _keep_nearest(candidates: pa.Table, shard: pa.Table, degree: int) -> pa.Tabl
         if len(others) > degree:
             others = others[np.argpartition(vectors.take(others, axis=0) @ vectors[node], -degree)[-degree:]]
         nearest.append(others)
-    return candidates.select(_NODE).take(firsts).append_column("nearest", pa.array(nearest, pa.list_(pa.int32())))
+    return pa.table([*candidates.select(_NODE).take(firsts).columns, nearest], schema=_NEAREST)
 
 
 def _walk(vectors: np.ndarray, links: np.ndarray, query: np.ndarray, beam: int) -> np.ndarray:

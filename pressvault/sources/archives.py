@@ -3,9 +3,11 @@
 A folder holds each crawl in a subfolder `batch_id=<n>`. A file's name identifies it across all crawls.
 """
 
+import os
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from typing import Any, NamedTuple
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -169,7 +171,8 @@ def read_archives(files: DataFrame, workload: Workload | None = None, **scan_opt
 
 class _WarcReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str]):
-        self._folder, self._mime = options["path"], options.get("mime")
+        folder, self._mime = options["path"], options.get("mime")
+        self._folder = folder.rstrip("/") if urlsplit(folder).scheme else f"file:{os.path.abspath(folder)}"
         self._strict = options.get("mode", "").upper() == "FAILFAST"
 
     def partitions(self) -> list[InputPartition]:
