@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.markup import binary_format, text_format
-from pressvault.operators.index import Analyzer, ScannedIndex, shelved, with_body_text, with_url_terms
+from pressvault.operators.index import TEXT_FIELDS, Analyzer, ScannedIndex, shelved, with_body_text, with_url_terms
 from pressvault.operators.selection import sift
 from pressvault.operators.skew import is_large
 from pressvault.scratch import Materializer, temporary_tables
 from pressvault.session import concurrently
-from pressvault.store.pages import DEFAULT_INDEX, PageStore, index_settings, index_tables, with_bodies
+from pressvault.store.pages import DEFAULT_INDEX, HEADS, PageStore, index_settings, index_tables, with_bodies
 from pressvault.store.table_set import Run
 
 Writes = list[Callable[[], object]]
 
 
-def _with_readable_bodies(records: DataFrame, bodies: DataFrame, analyzer: Analyzer, keep: Materializer) -> DataFrame:
-    """Add to records their `body` or, if there are many, its `body_text`, which is all that is then shuffled.
+def _term_entries(records: DataFrame, bodies: DataFrame, analyzer: Analyzer, keep: Materializer) -> DataFrame:
+    """The entries of some records. Of many bodies, only the text that has been read from them is shuffled.
 
     Older bodies and those without text never leave the scan. A body is read under its page's current content type, so
     the few whose page has since taken another type are joined to that type first.
     """
     if not is_large(bodies):
-        return with_bodies(records, bodies)
+        return ScannedIndex(with_bodies(records, bodies), analyzer).entries()
     key, is_readable = ["url", "version_no"], text_format("content_type").isNotNull()
     wanted = records.where("body_version IS NOT NULL").selectExpr("url", "body_version AS version_no", "content_type")
     if analyzer.binary_documents:
@@ -36,18 +36,20 @@ def _with_readable_bodies(records: DataFrame, bodies: DataFrame, analyzer: Analy
     relabelled = keep(labels.where("NOT content_type <=> own_type").drop("own_type"))
     if not relabelled.isEmpty():
         readable = readable.unionByName(sift(bodies.drop("content_type"), relabelled, key).join(relabelled, key))
-    read_as = F.struct("content_type").alias("read_as")
-    texts = with_body_text(readable, analyzer).withColumnRenamed("version_no", "body_version")
-    texts = texts.select("url", "body_version", read_as, "body_text")
-    return records.select("*", read_as).join(texts, ["url", "body_version", "read_as"], "left")
+    # This drops the few bodies that passed the sieve by chance. In a struct, null equals null.
+    reading = F.struct(*wanted.columns).alias("reading")
+    texts = with_body_text(readable, analyzer).select(reading, "body_text")
+    texts = texts.join(wanted.select(reading), "reading", "left_semi").select("reading.url", "body_text")
+    stored_fields = ScannedIndex(records, analyzer).entries([name for name in TEXT_FIELDS if name != "body"])
+    return stored_fields.union(ScannedIndex(texts, analyzer).entries(["body"]))
 
 
-def index_writes(run: Run, name: str, analyzer: Analyzer, records: DataFrame, whole_records: DataFrame) -> Writes:
-    """Register an index in a run and return the writes that fill it. `whole_records` have their `body`."""
+def index_writes(run: Run, name: str, analyzer: Analyzer, records: DataFrame, entries: DataFrame) -> Writes:
+    """Register an index in a run and return the writes that fill it with records and their term entries."""
     documents, terms = index_tables(name)
     run.properties.setdefault("indexes", {})[name] = index_settings(analyzer)
     return [
-        lambda: run.replace(terms, shelved(ScannedIndex(whole_records, analyzer).entries())),
+        lambda: run.replace(terms, shelved(entries)),
         lambda: run.replace(documents, with_url_terms(records, analyzer)),
     ]
 
@@ -64,8 +66,7 @@ def index_updates(
     renewed = changed.where("versions_added > 0")
 
     def add_entries() -> None:
-        whole_records = _with_readable_bodies(renewed, bodies, analyzer, keep)
-        run.append(terms, shelved(ScannedIndex(whole_records, analyzer).entries()))
+        run.append(terms, shelved(_term_entries(renewed, bodies, analyzer, keep)))
 
     def replace_documents() -> None:
         indexed = store.read(documents, keys=changed).selectExpr("url", "true AS is_indexed")
@@ -78,10 +79,9 @@ def index_updates(
 def build_index(store: PageStore, name: str = DEFAULT_INDEX, analyzer: Analyzer = Analyzer()) -> None:
     """Index the newest version of every page, replacing an index of that name. Later ingests keep it current."""
     run = store.begin()
-    records = store.records()
     with temporary_tables(store.spark) as keep:
-        whole_records = _with_readable_bodies(records, store.bodies(), analyzer, keep)
-        writes = index_writes(run, name, analyzer, records, whole_records)
+        entries = _term_entries(store.read(HEADS), store.bodies(), analyzer, keep)
+        writes = index_writes(run, name, analyzer, store.records(), entries)
         if not store.is_empty():
             concurrently(store.spark, *writes)
     run.commit()

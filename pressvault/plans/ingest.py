@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pressvault.functions.fields import charset_parameter, html_charset, media_type
 from pressvault.operators.frames import aggregate, union_all
-from pressvault.operators.index import Analyzer
+from pressvault.operators.index import Analyzer, ScannedIndex
 from pressvault.operators.responses import (
     RESPONSE_MIME,
     check_responses,
@@ -230,10 +230,12 @@ def import_store(spark: SparkSession, root: str, history: DataFrame, analyzer: A
     )
     bodies = history.where("body IS NOT NULL").selectExpr("*", "length(body) AS byte_count", "false AS truncated")
     with temporary_tables(spark) as keep:
-        records = newest_versions(versions, keep)
+        records, indexing = newest_versions(versions, keep), []
+        if analyzer is not None:
+            indexing = index_writes(run, DEFAULT_INDEX, analyzer, records, ScannedIndex(records, analyzer).entries())
         concurrently(
             spark,
-            *([] if analyzer is None else index_writes(run, DEFAULT_INDEX, analyzer, records, records)),
+            *indexing,
             lambda: run.append(HEADS, records),
             lambda: run.append(VERSIONS, versions),
             lambda: run.append(BODIES, bodies),

@@ -59,19 +59,20 @@ def reject_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(quarantine, new_folder(spark, "quarantine")).select(*RECORD_KEY, "url", "problem")
 
 
-def _distinct_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = distinct_records(responses.http_responses(read_table(spark, data_dir, "warc_records")))
-    return usable_responses(records).select(*RECORD_KEY, "url", "header", "content_type", "payload")
+def _html_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct responses whose header mentions HTML at all."""
+    usable = usable_responses(read_table(spark, data_dir, "warc_records")).where("header ILIKE '%text/html%'")
+    return distinct_records(usable.select(*RECORD_KEY, "url", "header", "content_type", "payload"))
 
 
 def decode_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every response that declares HTML in a charset; null where the charset is unknown."""
-    return responses.decode_pages(_distinct_responses(spark, data_dir)).select(*RECORD_KEY, "url", "charset", "html")
+    return responses.decode_pages(_html_responses(spark, data_dir)).select(*RECORD_KEY, "url", "charset", "html")
 
 
 def recover_unscraped_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HTML responses that an ingest stores without scraping, why, and their article when read as UTF-8."""
-    missed = spread(responses.unscraped_html(_distinct_responses(spark, data_dir)))
+    missed = spread(responses.unscraped_html(_html_responses(spark, data_dir)))
     recovered = scrape_payloads(missed, F.col("payload"), F.lit("utf-8"))
     return recovered.select(*RECORD_KEY, "url", "cause", "headline", "article_body")
 
