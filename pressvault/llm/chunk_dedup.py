@@ -2,6 +2,7 @@
 
 A gear hash rolls over each text, and a chunk ends where that hash is lower than anywhere else nearby. Such a cut
 depends on a few dozen bytes around it and on no earlier cut, so an insertion changes only the chunks that it touches.
+Text that repeats a few bytes over and over has no such places, and is cut at even distances instead.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,7 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from pressvault.llm.arrays import flat_bytes, run_starts, sliding_minimum, text_slices
+from pressvault.llm.arrays import expand, flat_bytes, run_starts, sliding_minimum, text_slices
 from pressvault.llm.spans import remove_spans
 from pressvault.llm.tables import KEY, KEY_SCHEMA, lasting_table, look_up, row_key, text_bytes, working_tables
 from pressvault.operators.frames import aggregate
@@ -26,6 +27,7 @@ GEAR_WINDOW = 32 // GEAR_SHIFT
 # Added to the halved hash, this puts a cut after white space wherever there is some in reach.
 _HANDICAP = np.array([0 if bytes([byte]).isspace() else 1 << 31 for byte in range(256)], np.uint32)
 _BYTES_AT_ONCE = 1 << 17
+_LONG_CHUNK_PARTS = 3
 _CHUNK_KEY = ["digest", "size"]
 
 
@@ -80,7 +82,14 @@ def _cuts(data: np.ndarray, bounds: np.ndarray, reach: int) -> np.ndarray:
         rows = np.searchsorted(bounds, lasts, "right") - 1
         found.append(lasts[(lasts - history >= bounds[rows]) & (lasts + reach < bounds[rows + 1])] + 1)
     cuts = np.sort(np.concatenate(found))
-    return cuts[run_starts(cuts)]
+    # An odd distance shares no factor with most periods, so that the chunks of a stretch begin at all of its phases.
+    return _divide_long_chunks(cuts[run_starts(cuts)], 2 * reach - 1)
+
+
+def _divide_long_chunks(cuts: np.ndarray, distance: int) -> np.ndarray:
+    sizes = np.diff(cuts)
+    chunks, parts = expand(np.where(sizes >= _LONG_CHUNK_PARTS * distance, sizes // distance, 1))
+    return np.append(cuts[chunks] + parts * distance, cuts[-1])
 
 
 def _chunk_batches(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
