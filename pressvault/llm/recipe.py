@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.llm.mixing import Mix, Mixer
-from pressvault.llm.packing import cut_pieces, pack_pieces
+from pressvault.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from pressvault.llm.simhash import SimHash
 from pressvault.llm.tables import lasting_table
 from pressvault.scratch import Materializer
@@ -31,3 +31,9 @@ def packing_list(docs: DataFrame, keep: Materializer = lasting_table) -> DataFra
     """Each piece with its sequence and offset, and with the CRC-32 of its tokens in place of the tokens."""
     pieces = cut_pieces(docs, TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS, keep=keep)
+
+
+def training_sequences(docs: DataFrame, keep: Materializer = lasting_table) -> DataFrame:
+    """The packed sequences themselves, with their tokens and the places at which their documents begin."""
+    pieces = cut_pieces(docs, TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS, keep=keep))

@@ -1,7 +1,7 @@
 """What the corpus operators share: row keys, working tables and a join that copes with hot keys."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,11 +54,14 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     return spread(rows) if 0 < len(rows.inputFiles()) < parallelism(rows.sparkSession) else rows
 
 
-def _releasing(keep: Materializer) -> Materializer:
-    """Free a job's shuffle files as soon as its table is written, rather than at some later garbage collection."""
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a job frees its shuffle files as soon as it ends, rather than at some garbage collection."""
+    return settings(spark, _RELEASE_SHUFFLES)
+
 
+def _releasing(keep: Materializer) -> Materializer:
     def write(rows: DataFrame) -> DataFrame:
-        with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        with releasing_shuffles(rows.sparkSession):
             return keep(rows)
 
     return write
