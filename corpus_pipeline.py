@@ -2,17 +2,25 @@
 
 A stage takes `(spark, docs, sf_dir)` and works on everything that the stage before it kept. All but the last return
 the columns that they were given. Nulls, repeated rows and empty tables are treated as each stage's operator says.
+
+    python corpus_pipeline.py --documents /data/documents --output /data/training
 """
 
+import json
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressvault.llm.quality import drop_low_quality
-from pressvault.llm.recipe import NEAR_DUPLICATES, REPEAT_BYTES, packing_list, source_mix
+from pressvault.llm.recipe import NEAR_DUPLICATES, REPEAT_BYTES, packing_list, source_mix, training_sequences
+from pressvault.llm.resumable import Outcome, Step, run_steps
 from pressvault.llm.simhash import drop_near_duplicates
 from pressvault.llm.suffix_dedup import remove_repeats
 from pressvault.llm.tables import lasting_table, unwrap, working_tables, wrap
 from pressvault.scratch import Materializer
+from pressvault.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, keep: Materializer = lasting_table) -> DataFrame:
@@ -63,3 +71,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with working_tables(spark) as within_stage:
                 docs = write(stage(spark, docs, sf_dir, within_stage))
     return docs
+
+
+def prepare(docs: DataFrame, folder: str) -> list[Outcome]:
+    """Like `run`, but keep every stage's table in `folder`, and end with the sequences' tokens instead of a list.
+
+    After a crash, the same call goes on behind the last finished stage. Other documents need another folder.
+    """
+
+    def as_step(stage: Callable[..., DataFrame]) -> Step:
+        return lambda rows, keep: stage(rows.sparkSession, rows, folder, keep)
+
+    steps = [(name, as_step(stage)) for name, stage in STAGES[:-1]]
+    return run_steps(docs, [*steps, ("sequences", training_sequences)], folder)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack documents. Prints one line for each stage.")
+    parser.add_argument("--documents", required=True, help="a Parquet table with doc_id, text and source")
+    parser.add_argument("--output", required=True, help="a new folder, or that of an interrupted run on the same table")
+    args = parser.parse_args(argv)
+    for outcome in prepare(get_session().read.parquet(args.documents), args.output):
+        print(json.dumps(outcome._asdict()))
+
+
+if __name__ == "__main__":
+    main()
