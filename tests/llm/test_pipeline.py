@@ -1,6 +1,9 @@
+import json
 import os
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
 from pressvault.llm.quality import RULES, Text
 from pressvault.llm.recipe import TOKENIZER
@@ -53,5 +56,21 @@ def test_odd_rows_pass_through_every_stage(spark):
     assert Counter(row["doc_id"] for row in mixed) == Counter(row["doc_id"] for row in packed) == {None: 1, 1: 2}
 
 
+def test_the_command_writes_the_tokens_and_does_nothing_twice(spark, tmp_path, capsys):
+    texts = [prose(1, 60), prose(1, 60), prose(2, 60), "too short"]
+    table(spark, COLUMNS, [(n, text, "en", "a", 0) for n, text in enumerate(texts)]).write.parquet(f"{tmp_path}/docs")
+
+    def command():
+        corpus_pipeline.main(["--documents", f"{tmp_path}/docs", "--output", f"{tmp_path}/out"])
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    first = command()
+    assert [(stage["rows"], stage["resumed"]) for stage in first] == [(rows, False) for rows in (3, 2, 2, 3, 1)]
+    assert command() == [stage | {"resumed": True} for stage in first]
+    (sequence,) = rows_of(spark.read.parquet(first[-1]["location"]))
+    tokens = [token for doc_id in sequence["doc_ids"] for token in [*library(TOKENIZER)(texts[doc_id]), 0]]
+    assert set(sequence["doc_ids"]) == {0, 2} and np.frombuffer(sequence["ids"], "<u4").tolist() == tokens
+
+
 def test_no_rows(spark):
     assert outputs_of_stages(spark, table(spark, COLUMNS, [])) == [[]] * 5
