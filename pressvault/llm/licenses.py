@@ -1,30 +1,27 @@
 """Finding the licence of each file: its own notice, or else the licence file of the nearest directory above it.
 
-A *notice* is any sentence or paragraph with a word that licences use, wherever it stands, and also the whole text of a
-file that is named like a licence. Notices and templates are sparse TF-IDF vectors of words and word pairs, and their
-cosine comes from a join on the terms. Term weights are those of the templates, so a file's result does not depend on
-what else is scanned with it.
+A *notice* is any line, sentence or paragraph, wherever it stands, and also the whole text of a file that is named like
+a licence. Those that share too little with every template to match it are set aside first (see `license_notices`).
+
+Notices and templates are sparse TF-IDF vectors of words and word pairs, and their cosine comes from a join on the
+terms. Term weights are those of the templates, so a file's result does not depend on what else is scanned with it.
 """
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressvault.llm.license_notices import ANNOUNCING_WORDS, WORD, NoticeFinder
 from pressvault.llm.license_templates import TEMPLATES
-from pressvault.llm.tables import fill_cores, lasting_table, look_up, working_tables
+from pressvault.llm.tables import fill_cores, lasting_table, look_up, valid_text, working_tables
 from pressvault.operators.frames import aggregate, union_all
+from pressvault.parsing.arrays import values_of
 from pressvault.scratch import Materializer
 from pressvault.sources.tables import literal_table
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying|copyright)(?:-[^/]*|\.(?:txt|md|rst|lesser|lib))?\z"
-# Words that mark a notice. The look-ahead only spares most characters the list.
-_CUES = r"(?=[clprw])(?:licen[cs]|copyright|rights reserved|permission|redistribut|warrant|public domain|cc0|cc[ -]by)"
-# Words with which any licence may be announced, and which therefore say nothing about which one it is.
-_ANNOUNCING_WORDS = (
-    "a an and are available code content distributed file is licenced licensed of project released terms the this "
-    "under work"
-).split()
 
 _MAX_TEMPLATE_CHARACTERS = 8 << 20
 
@@ -41,6 +38,7 @@ def scan_licenses(
     `min_cosine` or more. Of several matches in a file the one with the most matching text counts, so a full licence
     outweighs its "All rights reserved". `declared_in` is null for a file's own match, and otherwise the path of the
     licence file that it inherits from. Paths are split at `/`; let them begin with the name of their repository.
+    Outside licence files, a line or sentence of one bare word is a notice only in capitals or as a whole template.
 
     Ties go to the first licence and path in code point order. A null or empty text can only inherit, and a null path
     cannot. Without a match or an ancestor, the three results are null. Whole texts are searched, however long. Ids may
@@ -51,21 +49,25 @@ def scan_licenses(
         raise ValueError("The templates are too large to broadcast.")
     spark = files.sparkSession
     with working_tables(spark) as scratch:
+        known = literal_table(spark, {"license": "string", "text": "string"}, wordings)
+        vocabulary = scratch(_vocabulary(known, len(wordings)))
+        entries = vocabulary.selectExpr("*", "inline(uses)").selectExpr("template", "term", "idf", "weight / length")
+        finder = NoticeFinder(entries.toLocalIterator(), min_cosine)
+
         is_license_file = F.col("path").rlike(_LICENSE_FILE)
         described = fill_cores(files.select("doc_id", "path", "text")).select(
             "doc_id",
             "path",
             F.regexp_extract("path", r"(?s)^.*/", 0).alias("directory"),
             is_license_file.alias("is_license_file"),
-            F.lower("text").alias("text"),
+            valid_text(),
         )
-        found = described.withColumns({"notices": _notices(), "serial": F.monotonically_increasing_id()})
+        found = described.withColumns({"notices": _notices(finder), "serial": F.monotonically_increasing_id()})
         found = scratch(found.drop("text"))
 
         uses = found.selectExpr("serial", "explode(notices) AS text").withColumn("notice", F.unhex(F.md5("text")))
         notices = scratch(aggregate(uses.groupBy("notice", "text"), n_rows="count(*)"))
-        known = literal_table(spark, {"license": "string", "text": "string"}, wordings)
-        matches = scratch(_best_templates(notices, known, len(wordings), min_cosine, scratch))
+        matches = scratch(_best_templates(notices, vocabulary, len(wordings), min_cosine))
         matched = look_up(uses.drop("text"), matches, ["notice"], ["serial"]).groupBy("serial")
         own = aggregate(matched, own="min(struct(-evidence AS rank, license, cosine))")
         scanned = scratch(found.drop("notices").join(own, "serial", "left"))
@@ -77,41 +79,43 @@ def scan_licenses(
         return keep(resolved.selectExpr("doc_id", "path", *results, "nvl2(own, NULL, inherited.path) AS declared_in"))
 
 
-def _notices() -> Column:
-    text = F.col("text")
-    parts = F.concat(F.split(text, r"\n|(?<=[.!?])[ \t]"), F.split(text, r"\n[ \t\r]*+\n"))
-    with_cues = F.when(text.rlike(_CUES), F.filter(parts, lambda part: part.rlike(_CUES))).otherwise(F.array())
-    return F.array_distinct(F.when(F.col("is_license_file"), F.array_append(with_cues, text)).otherwise(with_cues))
+def _notices(finder: NoticeFinder) -> Column:
+    def notices(texts: pa.Array, are_license_files: pa.Array) -> pa.Array:
+        found = map(finder.notices, values_of(texts), are_license_files.to_pylist())
+        return pa.array(list(found), pa.list_(pa.string()))
+
+    return F.arrow_udf(notices, "array<string>")("text", "is_license_file")
 
 
 def _term_frequencies(texts: DataFrame, key: Sequence[str]) -> DataFrame:
     """The damped frequency `tf` of each word and each pair of neighbouring words in `text`."""
     spelt_alike = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(spelt_alike, F.lit(r"\p{L}++|\d++(?:\.\d++)?"), 0)
-    telling = texts.withColumn("words", F.filter(words, lambda word: ~word.isin(_ANNOUNCING_WORDS)))
+    words = F.regexp_extract_all(spelt_alike, F.lit(WORD), 0)
+    telling = texts.withColumn("words", F.filter(words, lambda word: ~word.isin(sorted(ANNOUNCING_WORDS))))
     pairs = "transform(words, (word, n) -> word || ' ' || get(words, n + 1))"
     terms = telling.selectExpr(*key, f"explode(concat(words, {pairs})) AS term").where("term IS NOT NULL")
     return aggregate(terms.groupBy(*key, "term"), tf="1 + ln(count(*))")
 
 
-def _best_templates(
-    notices: DataFrame, known: DataFrame, known_count: int, min_cosine: float, scratch: Materializer
-) -> DataFrame:
-    """Each matching notice's `license`, `cosine` and `evidence`, which grows with the length of the template too."""
+def _idf(known_count: int, templates_with_term: str) -> str:
+    return f"1 + ln({known_count + 1:d} / ({templates_with_term} + 1))"
 
-    def idf(templates_with_term: str) -> str:
-        return f"1 + ln({known_count + 1:d} / ({templates_with_term} + 1))"
 
+def _vocabulary(known: DataFrame, known_count: int) -> DataFrame:
+    """Each `term` of the templates with its `idf` and its `uses` in them."""
     entries = _term_frequencies(known.withColumn("template", F.xxhash64("license", "text")), ["license", "template"])
-    weighted = entries.withColumn("idf", F.expr(idf("count(*) OVER (PARTITION BY term)")))
+    weighted = entries.withColumn("idf", F.expr(_idf(known_count, "count(*) OVER (PARTITION BY term)")))
     length = F.expr("sqrt(sum(power(tf * idf, 2)) OVER (PARTITION BY template))")
     by_term = weighted.withColumn("length", length).groupBy("term", "idf")
-    vocabulary = scratch(aggregate(by_term, uses="collect_list(struct(license, template, length, tf * idf AS weight))"))
+    return aggregate(by_term, uses="collect_list(struct(license, template, length, tf * idf AS weight))")
 
+
+def _best_templates(notices: DataFrame, vocabulary: DataFrame, known_count: int, min_cosine: float) -> DataFrame:
+    """Each matching notice's `license`, `cosine` and `evidence`, which grows with the length of the template too."""
     # A notice's terms never leave its task. Those that no template has count against it with the highest weight.
     key = ["notice", "n_rows"]
     terms = _term_frequencies(notices.repartition("notice"), key).join(F.broadcast(vocabulary), "term", "left")
-    own = f"tf * nvl(idf, {idf('0')})"
+    own = f"tf * nvl(idf, {_idf(known_count, '0')})"
     units = terms.selectExpr(*key, "uses", f"{own} / sqrt(sum(power({own}, 2)) OVER (PARTITION BY notice)) AS unit")
     products = units.selectExpr(*key, "unit", "inline(uses)").groupBy(*key, "license", "template", "length")
     scores = aggregate(products, cosine="round(sum(unit * weight) / length, 9)").where(F.col("cosine") >= min_cosine)

@@ -39,6 +39,33 @@ def test_notices_are_told_apart_wherever_they_stand(spark):
     assert tuples_of(scan_licenses(files), "doc_id", "license") == [(n, name) for n, (_, name) in enumerate(cases)]
 
 
+def licences_of(spark, texts, **options):
+    files = table(spark, COLUMNS, [(n, f"r/{n}.py", text) for n, text in enumerate(texts)])
+    return [row[1:] for row in tuples_of(scan_licenses(files, **options), "doc_id", "license", "cosine")]
+
+
+def test_every_wording_is_a_notice_in_an_ordinary_file(spark):
+    cases = [(wording.strip(), name) for name, wordings in TEMPLATES.items() for wording in wordings]
+    cases += [
+        ("Released under GPLv3.", "GPL-3.0"),
+        ("Distributed under the terms of the AGPLv3.", "AGPL-3.0"),
+        ("Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0"),
+    ]
+    found = licences_of(spark, [f"{prose(0, 50)}\n\n{notice}\n\n{prose(1, 250)}" for notice, _ in cases])
+    assert [name for name, _ in found] == [name for _, name in cases]
+
+
+def test_given_templates_need_no_particular_words(spark):
+    texts = [f"{prose(0, 50)}\nFrei für alle.", f"{prose(0, 50)}\nGemeinfrei."]
+    found = licences_of(spark, texts, templates={"Frei": ["frei für alle", "gemeinfrei"]}, min_cosine=1)
+    assert found == [("Frei", 1.0), ("Frei", 1.0)]
+
+
+def test_a_stray_word_is_no_notice(spark):
+    found = licences_of(spark, ["Mit oder ohne Milch? Mit.", "Mit. Released under MIT.", "## License\n\nMIT"])
+    assert [name for name, _ in found] == [None, "MIT", "MIT"]
+
+
 def test_the_cosine_is_that_of_tf_idf_vectors(spark):
     templates = {"A": ["license red green red blue"], "B": ["license red yellow"], "C": ["license black"]}
 
