@@ -2,12 +2,16 @@
 
 A passage's cosine to a template is at most the length of the template's unit vector over the terms that they share.
 Passages are ruled out by that bound, which holds for any templates and any threshold.
+
+Runs of lines are tried up to a template's number of words divided by the square of the threshold. That is about where
+even the whole template would be diluted below the threshold by the rest of the run.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import chain, pairwise
 
+import numpy as np
 import regex
 
 WORD = r"\p{L}++|[0-9]++(?:\.[0-9]++)?"
@@ -24,6 +28,7 @@ _PARAGRAPH_END = regex.compile(r"\n[ \t\r]*+\n")
 _SLACK = 1e-6
 
 Term = str | tuple[str, ...]
+Entry = tuple[int, str, int, float, float]
 
 
 def _words(text: str) -> list[str]:
@@ -31,15 +36,75 @@ def _words(text: str) -> list[str]:
     return [word for word in _WORD.findall(spelt_alike) if word not in ANNOUNCING_WORDS]
 
 
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return (counts > 0) + np.log(np.maximum(counts, 1))
+
+
+class _Runs:
+    """The runs of two or more lines. Terms are listed as word, pair, word and so on, which makes each run a slice."""
+
+    def __init__(self, lines: list[list[str]], idfs: dict[Term, float], unknown_idf: float) -> None:
+        self._words = words = list(chain.from_iterable(lines))
+        terms = chain(chain.from_iterable(zip(words, pairwise(words))), words[-1:])
+        self._numbers: dict[Term, int] = {}
+        self._terms = np.fromiter((self._numbers.setdefault(term, len(self._numbers)) for term in terms), np.int64)
+        self._idfs = np.array([idfs.get(term, unknown_idf) for term in self._numbers])
+        bounds = 2 * np.cumsum([0, *map(len, lines)])
+        self._starts, self._stops = bounds[:-1], bounds[1:] - 1
+
+        # For each place, how often its term has occurred before, and where last.
+        order = np.argsort(self._terms, kind="stable")
+        repeats = np.arange(len(order)) - np.searchsorted(self._terms[order], self._terms[order])
+        self._repeats, self._previous = np.empty_like(order), np.empty_like(order)
+        self._repeats[order], self._previous[order] = repeats, np.where(repeats > 0, np.roll(order, 1), -1)
+
+    def closest(self, template: dict[Term, float], most_words: int, least_share: float) -> list[str]:
+        """The words of the run with the highest cosine to a unit vector, or none if its square is too small."""
+        units = np.zeros(len(self._numbers))
+        for term in template.keys() & self._numbers.keys():
+            units[self._numbers[term]] = template[term]
+        earlier, counted = np.zeros(len(units), np.int64), 0
+        best, best_share = [], least_share
+        for line in self._first_lines(units, 2 * most_words, least_share):
+            start = self._starts[line]
+            stops = self._stops[line + 1 : np.searchsorted(self._stops, start + 2 * most_words)]
+            if not len(stops):
+                continue
+            np.add.at(earlier, self._terms[counted:start], 1)
+            counted, terms = start, self._terms[start : stops[-1]]
+            repeats = self._repeats[start : stops[-1]] - earlier[terms]
+            before, after = _damped(repeats) * self._idfs[terms], _damped(repeats + 1) * self._idfs[terms]
+            products, squares = np.cumsum((after - before) * units[terms]), np.cumsum(after**2 - before**2)
+            shares = (products**2 / squares)[stops - start - 1]
+            if shares.max() > best_share:
+                best, best_share = self._words[start // 2 : stops[shares.argmax()] // 2 + 1], shares.max()
+        return best
+
+    def _first_lines(self, units: np.ndarray, reach: int, least_share: float) -> np.ndarray:
+        """The lines that have a term of the template, and enough of it within `reach` terms of their start."""
+        places = np.flatnonzero(units[self._terms])
+        shares, size = units[self._terms[places]] ** 2, len(self._starts) + 1
+        # A place counts for the lines from whose start it is the next occurrence of its term.
+        first = np.searchsorted(self._starts, np.maximum(self._previous[places], places - reach), "right")
+        beyond = np.searchsorted(self._starts, places, "right")
+        ahead = np.cumsum(np.bincount(first, shares, size) - np.bincount(beyond, shares, size))
+        lines = np.unique(beyond - 1)
+        return lines[ahead[lines] >= least_share]
+
+
 class NoticeFinder:
-    """Takes one `(template, term, idf, unit)` for each entry of the templates' unit vectors."""
+    """Takes one `(template, term, count, idf, unit)` for each entry of the templates' unit vectors."""
 
-    def __init__(self, entries: Iterable[tuple[int, str, float, float]], min_cosine: float) -> None:
+    def __init__(self, entries: Iterable[Entry], min_cosine: float, unknown_idf: float) -> None:
         self._least_share = min_cosine * abs(min_cosine) - _SLACK
         self._units: dict[Term, dict[int, float]] = defaultdict(dict)
-        for template, spelt, idf, unit in entries:
+        self._templates: dict[int, dict[Term, float]] = defaultdict(dict)
+        self._idfs, self._unknown_idf, self._word_counts = {}, unknown_idf, Counter()
+        for template, spelt, count, idf, unit in entries:
             term = tuple(spelt.split(" ")) if " " in spelt else spelt
-            self._units[term][template] = unit
+            self._units[term][template] = self._templates[template][term] = unit
+            self._idfs[term] = idf
+            self._word_counts[template] += count * isinstance(term, str)
 
     def notices(self, text: str, is_license_file: bool | None) -> list[str]:
         """The words of each passage of a text that may match a template."""
@@ -52,7 +117,11 @@ class NoticeFinder:
         passages = [_words(part) for part in parts if is_license_file or not self._is_stray_word(part)]
         if is_license_file:
             passages.append(words)
-        return sorted(set(map(" ".join, passages)))
+        runs = _Runs(list(filter(None, map(_words, lines))), self._idfs, self._unknown_idf)
+        for template in templates:
+            most_words = int(self._word_counts[template] / max(self._least_share, _SLACK))
+            passages.append(runs.closest(self._templates[template], most_words, self._least_share))
+        return sorted({" ".join(passage) for passage in passages if passage})
 
     def _is_stray_word(self, part: str) -> bool:
         """A lone word that is neither an acronym nor a whole template, as the German sentence "Mit." is."""

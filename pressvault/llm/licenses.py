@@ -2,11 +2,14 @@
 
 A *notice* is any line, sentence or paragraph, wherever it stands, and also the whole text of a file that is named like
 a licence. Those that share too little with every template to match it are set aside first (see `license_notices`).
+The run of consecutive lines or sentences that is closest to a template is a notice too, so a header is compared whole
+whether or not blank lines stand in or around it.
 
 Notices and templates are sparse TF-IDF vectors of words and word pairs, and their cosine comes from a join on the
 terms. Term weights are those of the templates, so a file's result does not depend on what else is scanned with it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -51,8 +54,9 @@ def scan_licenses(
     with working_tables(spark) as scratch:
         known = literal_table(spark, {"license": "string", "text": "string"}, wordings)
         vocabulary = scratch(_vocabulary(known, len(wordings)))
-        entries = vocabulary.selectExpr("*", "inline(uses)").selectExpr("template", "term", "idf", "weight / length")
-        finder = NoticeFinder(entries.toLocalIterator(), min_cosine)
+        entries = vocabulary.selectExpr("term", "idf", "inline(uses)")
+        entries = entries.selectExpr("template", "term", "n", "idf", "weight / length")
+        finder = NoticeFinder(entries.toLocalIterator(), min_cosine, unknown_idf=1 + math.log(len(wordings) + 1))
 
         is_license_file = F.col("path").rlike(_LICENSE_FILE)
         described = fill_cores(files.select("doc_id", "path", "text")).select(
@@ -88,13 +92,13 @@ def _notices(finder: NoticeFinder) -> Column:
 
 
 def _term_frequencies(texts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The damped frequency `tf` of each word and each pair of neighbouring words in `text`."""
+    """The count `n` and damped frequency `tf` of each word and each pair of neighbouring words in `text`."""
     spelt_alike = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
     words = F.regexp_extract_all(spelt_alike, F.lit(WORD), 0)
     telling = texts.withColumn("words", F.filter(words, lambda word: ~word.isin(sorted(ANNOUNCING_WORDS))))
     pairs = "transform(words, (word, n) -> word || ' ' || get(words, n + 1))"
     terms = telling.selectExpr(*key, f"explode(concat(words, {pairs})) AS term").where("term IS NOT NULL")
-    return aggregate(terms.groupBy(*key, "term"), tf="1 + ln(count(*))")
+    return aggregate(terms.groupBy(*key, "term"), tf="1 + ln(count(*))", n="count(*)")
 
 
 def _idf(known_count: int, templates_with_term: str) -> str:
@@ -107,7 +111,7 @@ def _vocabulary(known: DataFrame, known_count: int) -> DataFrame:
     weighted = entries.withColumn("idf", F.expr(_idf(known_count, "count(*) OVER (PARTITION BY term)")))
     length = F.expr("sqrt(sum(power(tf * idf, 2)) OVER (PARTITION BY template))")
     by_term = weighted.withColumn("length", length).groupBy("term", "idf")
-    return aggregate(by_term, uses="collect_list(struct(license, template, length, tf * idf AS weight))")
+    return aggregate(by_term, uses="collect_list(struct(license, template, length, n, tf * idf AS weight))")
 
 
 def _best_templates(notices: DataFrame, vocabulary: DataFrame, known_count: int, min_cosine: float) -> DataFrame:

@@ -66,6 +66,19 @@ def test_a_stray_word_is_no_notice(spark):
     assert [name for name, _ in found] == [None, "MIT", "MIT"]
 
 
+def test_a_header_is_compared_whole_wherever_blank_lines_stand(spark):
+    body = "\n".join(prose(n, 10) for n in range(40))
+    cases = [
+        (before + line_end.join(full_text(name).split("\n")) + after + body, name)
+        for name in TEMPLATES
+        if "\n" in full_text(name)
+        for before in ("", f"{HOLDER}\n", f"{body}\n")
+        for line_end in ("\n", "\n\n", "\r\n * ")
+        for after in ("\n", "\n\n")
+    ]
+    assert licences_of(spark, [text for text, _ in cases]) == [(name, pytest.approx(1)) for _, name in cases]
+
+
 def test_the_cosine_is_that_of_tf_idf_vectors(spark):
     templates = {"A": ["license red green red blue"], "B": ["license red yellow"], "C": ["license black"]}
 
