@@ -68,13 +68,18 @@ def pdf(content):
     return b"%PDF-1.4\n5 0 obj\n<<>>\nstream\n" + content + b"\nendstream\nendobj\n%%EOF\n"
 
 
-def office_file(xml, part="word/document.xml"):
+def office_package(contents):
     package = io.BytesIO()
     with zipfile.ZipFile(package, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as parts:
-        parts.writestr(part, xml)
+        for part, xml in contents.items():
+            parts.writestr(part, xml)
     return package.getvalue()
 
 
+def office_file(xml, part="word/document.xml"):
+    return office_package({part: xml})
+
+
 def write_tables(folder, tables):
     """Write all input tables; those not given are empty."""
     for name, columns in INPUT_TABLES.items():
