@@ -112,9 +112,9 @@ class NoticeFinder:
         templates = self._within_reach(words)
         if not templates:
             return []
-        lines = _LINE_END.split(text)
+        lines, present = _LINE_END.split(text), set(words)
         parts = [part for part in {*lines, *_PARAGRAPH_END.split(text)} if self._within_reach(_words(part))]
-        passages = [_words(part) for part in parts if is_license_file or not self._is_stray_word(part)]
+        passages = [_words(part) for part in parts if is_license_file or not self._is_stray_word(part, present)]
         if is_license_file:
             passages.append(words)
         runs = _Runs(list(filter(None, map(_words, lines))), self._idfs, self._unknown_idf)
@@ -123,10 +123,12 @@ class NoticeFinder:
             passages.append(runs.closest(self._templates[template], most_words, self._least_share))
         return sorted({" ".join(passage) for passage in passages if passage})
 
-    def _is_stray_word(self, part: str) -> bool:
-        """A lone word that is neither an acronym nor a whole template, as the German sentence "Mit." is."""
-        is_lone_word = len(_WORD.findall(part)) == 1 and not part.isupper()
-        return is_lone_word and all(unit < 1 - _SLACK for unit in self._units.get(_words(part)[0], {}).values())
+    def _is_stray_word(self, part: str, present: set[str]) -> bool:
+        """A lone word whose templates have other words that are not `present`, as the German sentence "Mit." is."""
+        return len(_WORD.findall(part)) == 1 and not any(
+            all(term in present for term in self._templates[template] if isinstance(term, str))
+            for template in self._within_reach(_words(part))
+        )
 
     def _within_reach(self, words: list[str]) -> list[int]:
         """The templates of which these words hold enough for a match."""

@@ -41,7 +41,7 @@ def scan_licenses(
     `min_cosine` or more. Of several matches in a file the one with the most matching text counts, so a full licence
     outweighs its "All rights reserved". `declared_in` is null for a file's own match, and otherwise the path of the
     licence file that it inherits from. Paths are split at `/`; let them begin with the name of their repository.
-    Outside licence files, a line or sentence of one bare word is a notice only in capitals or as a whole template.
+    Outside licence files, a sentence of one bare word is a notice only if the file has all words of its template.
 
     Ties go to the first licence and path in code point order. A null or empty text can only inherit, and a null path
     cannot. Without a match or an ancestor, the three results are null. Whole texts are searched, however long. Ids may

@@ -62,7 +62,7 @@ def test_given_templates_need_no_particular_words(spark):
 
 
 def test_a_stray_word_is_no_notice(spark):
-    found = licences_of(spark, ["Mit oder ohne Milch? Mit.", "Mit. Released under MIT.", "## License\n\nMIT"])
+    found = licences_of(spark, ["Mit Milch? Mit. MIT!", "Mit. Released under MIT.", "## License\n\nMIT"])
     assert [name for name, _ in found] == [None, "MIT", "MIT"]
 
 
