@@ -1,17 +1,35 @@
 """Ready-made runs of the corpus operators. Each takes `(spark, data_dir)` and covers a whole table of that folder."""
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressvault.llm.chunk_dedup import remove_repeated_chunks
+from pressvault.llm.clustering import cluster_vectors
+from pressvault.llm.coded_vectors import is_finite
+from pressvault.llm.jaccard import jaccard_groups
 from pressvault.llm.neighbours import build_graph
 from pressvault.llm.quality import MEASURES, apply_rules, plan_cascade
 from pressvault.llm.quotations import format_chats, link_replies
-from pressvault.llm.recipe import NEAR_DUPLICATES, REPEAT_BYTES, SEQUENCE_TOKENS, TOKENIZER, packing_list, source_mix
+from pressvault.llm.recipe import (
+    NEAR_DUPLICATES,
+    REPEAT_BYTES,
+    SEQUENCE_TOKENS,
+    SIMILAR_TEXTS,
+    TOKENIZER,
+    VECTOR_CLUSTERS,
+    VECTOR_CODES,
+    packing_list,
+    source_mix,
+)
 from pressvault.llm.simhash import near_duplicate_groups
 from pressvault.llm.suffix_dedup import remove_repeats
-from pressvault.llm.tables import text_bytes
+from pressvault.llm.tables import lasting_table, look_up, text_bytes
 from pressvault.llm.token_counts import count_tokens
+from pressvault.llm.vector_codes import compress_vectors
+from pressvault.operators.frames import aggregate
 
 _REMOVALS = [
     "reduce(removed_spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
@@ -23,13 +41,21 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def _digest(numbers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
 def _sized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _documents(spark, data_dir).select("doc_id", "text", F.length(text_bytes()).cast("long").alias("n_bytes"))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 other embeddings with the largest inner product, for each whose id is a multiple of 20."""
-    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    embeddings = _embeddings(spark, data_dir)
     return build_graph(embeddings).search(embeddings.where("vec_id % 20 = 0"), results=20)
 
 
@@ -76,3 +102,39 @@ def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations as chats in reply order, without any quotes."""
     return format_chats(link_replies(spark.read.parquet(f"{data_dir}/conversations.parquet")))
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each finite embedding of 64 components, its distance, the inertias and its centroid's digest.
+
+    An inertia that does not fit 64 bits is null.
+    """
+    kept = _embeddings(spark, data_dir).where(is_finite() & (F.array_size("embedding") == VECTOR_CLUSTERS.dimensions))
+    found = cluster_vectors(kept, VECTOR_CLUSTERS)
+    # The window and the broadcast hold one row for each cluster.
+    clusters = found.clusters().selectExpr(
+        "cluster",
+        "try_cast(inertia AS bigint) AS cluster_inertia",
+        "try_cast(sum(inertia) OVER () AS bigint) AS inertia",
+        "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    members = found.members.join(F.broadcast(clusters), "cluster", "left")
+    return members.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of each finite embedding in hexadecimal, its error, that of its label and the codebooks' digest.
+
+    Rows without a label share one. A label's error is null if it does not fit 64 bits.
+    """
+    compressed = compress_vectors(_embeddings(spark, data_dir).where(is_finite()), VECTOR_CODES, ["vec_id", "label"])
+    codes = compressed.codes.withColumn("label", F.struct("label"))
+    labels = lasting_table(aggregate(codes.groupBy("label"), label_error="try_sum(error)", n_rows="count(*)"))
+    digest = f"'{_digest(compressed.codebooks)}' AS codebooks_sha256"
+    labelled = look_up(codes, labels, ["label"], ["vec_id"])
+    return labelled.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "label_error", digest)
+
+
+def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of three-word shingles, and the smallest id that similarities of 0.9 or more lead to."""
+    return jaccard_groups(_documents(spark, data_dir), SIMILAR_TEXTS).drop("set_id")

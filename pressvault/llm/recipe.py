@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressvault.llm.clustering import KMeans
+from pressvault.llm.jaccard import Jaccard
 from pressvault.llm.mixing import Mix, Mixer
 from pressvault.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from pressvault.llm.simhash import SimHash
 from pressvault.llm.tables import lasting_table
+from pressvault.llm.vector_codes import Quantizer
 from pressvault.scratch import Materializer
 
 NEAR_DUPLICATES = SimHash(shingle_words=4, max_distance=4, seed=42)
+SIMILAR_TEXTS = Jaccard(shingle_words=3, percent=90)
 REPEAT_BYTES = 200
 
+VECTOR_CLUSTERS = KMeans(dimensions=64, clusters=16, rounds=3, scale=64, seed=1)
+VECTOR_CODES = Quantizer(parts=8, entries=16, rounds=6, scale=4096)
+
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2

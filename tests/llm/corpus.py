@@ -4,10 +4,13 @@ import random
 import re
 from collections import Counter
 
+import duckdb
+import pyarrow.parquet as pq
 import xxhash
 
 from pressvault.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from pressvault.sources.tables import literal_table
+from tests.support import assert_same_rows, rows_of
 
 # Settings under which small tables take the routes of large and skewed ones.
 SKEWED = {BROADCAST_ROWS_SETTING: "0", HOT_KEY_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -35,6 +38,17 @@ def documents(spark, texts, ids=None):
     return table(spark, {"doc_id": "bigint", "text": "string"}, zip(ids or range(len(texts)), texts))
 
 
+def assert_matches_sql(result, statement, data_dir, name):
+    """Compare a result with a DuckDB statement over the named table of a folder, and return the number of rows."""
+    with duckdb.connect() as database:
+        database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        cursor = database.execute(statement)
+        assert result.columns == [column for column, *_ in cursor.description]
+        expected = [dict(zip(result.columns, row)) for row in cursor.fetchall()]
+    assert_same_rows(rows_of(result), expected, result.columns)
+    return len(expected)
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
