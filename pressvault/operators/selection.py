@@ -25,13 +25,16 @@ def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "left_s
     return rows.join(F.broadcast(words), F.expr(f"{word} = filter_word AND {bits} & ~filter_bits = 0"), how)
 
 
-def among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Exactly the rows that have one of the keys. A few values of one text column become a filter of the scan."""
-    keys = keys.select(*on).distinct()
-    if not is_large(rows):
-        return rows.join(keys, list(on), "left_semi")
-    if [kind for _, kind in keys.dtypes] == ["string"]:
+def among_few(rows: DataFrame, keys: DataFrame) -> DataFrame | None:
+    """If a large table is wanted for just a few values of one text column, its rows by a filter of the scan."""
+    if is_large(rows) and [kind for _, kind in keys.dtypes] == ["string"]:
         limit = min(_MAX_LISTED_KEYS, broadcast_rows(rows.sparkSession))
         if len(listed := keys.take(limit + 1)) <= limit:
-            return rows.where(F.col(on[0]).isin(*(key for (key,) in listed)))
-    return sift(rows, keys, on).join(keys, list(on), "left_semi")
+            return rows.where(F.col(keys.columns[0]).isin(*(key for (key,) in listed)))
+    return None
+
+
+def among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows that have one of the keys."""
+    keys = keys.select(*on).distinct()
+    return among_few(rows, keys) or (sift(rows, keys, on) if is_large(rows) else rows).join(keys, list(on), "left_semi")
