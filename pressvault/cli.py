@@ -3,17 +3,18 @@
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 
-from pressvault.operators import results
+from pressvault.operators import results, spelling
 from pressvault.operators.boolean import Query, Term
 from pressvault.operators.forms import match_forms, single_form
 from pressvault.operators.index import Analyzer
 from pressvault.operators.scraping import Newspapers, SiteRules
-from pressvault.plans import catalog, export, indexing, ingest, preservation, records
+from pressvault.plans import catalog, export, indexing, ingest, preservation, records, requests
 from pressvault.plans.monthly import run_monthly
 from pressvault.schemas import INPUT_TABLES, RECORD_FIELDS, SEARCH_FORM, ddl
 from pressvault.scratch import temporary_tables
@@ -34,7 +35,7 @@ def _analyzer(args: Namespace) -> Analyzer:
         words = Path(args.stop_words).read_text(encoding="utf-8").split()
     else:
         words = StopWordsRemover.loadDefaultStopWords("german")
-    return Analyzer(frozenset(word.lower() for word in words), args.binary_documents)
+    return Analyzer(frozenset(word.lower() for word in words), args.binary_documents, args.spelling)
 
 
 def _table(name: str, location: str) -> DataFrame:
@@ -44,7 +45,7 @@ def _table(name: str, location: str) -> DataFrame:
 def _options(args: Namespace) -> ingest.IngestOptions:
     newspapers = Newspapers(args.gazette_host, args.article_type, args.breadcrumb_type, args.time_zone)
     site_rules = SiteRules(_table("site_rules", args.site_rules)) if args.site_rules else None
-    return ingest.IngestOptions(newspapers, args.strict, args.lenient, site_rules)
+    return ingest.IngestOptions(newspapers, args.strict, args.lenient, site_rules, not args.defer_indexes)
 
 
 def _urls(args: Namespace) -> DataFrame:
@@ -85,10 +86,21 @@ def _drop_index(store: PageStore, args: Namespace) -> None:
     indexing.drop_index(store, args.index)
 
 
+def _repair_index(store: PageStore, args: Namespace) -> None:
+    """Mend an index where it differs from the store, and print how many pages had each finding."""
+    _print(indexing.repair_index(store, args.findings, args.index).groupBy("finding").count().orderBy("finding"))
+
+
+def _suggest(store: PageStore, args: Namespace) -> None:
+    """Print how many pages have each word, and a near spelling that more have."""
+    form = literal_table(store.spark, SEARCH_FORM, [{"form_id": 1, "word": args.word}])
+    _print(spelling.suggest_spellings(store.index(args.index), form).drop("form_id").orderBy("term"))
+
+
 def _unindex(store: PageStore, args: Namespace) -> None:
     """Take pages out of an index while they stay stored."""
     query = Query() if args.all else Query(should=[Term(*term) for term in args.term])
-    records.delete_by_query(store, query, args.index, args.rewrite)
+    records.delete_by_query(store, query, args.index)
 
 
 def _search(store: PageStore, args: Namespace) -> None:
@@ -113,8 +125,17 @@ def _get(store: PageStore, args: Namespace) -> None:
 def _export(store: PageStore, args: Namespace) -> None:
     """Write the bodies of pages as files, and list those."""
     with temporary_tables(store.spark) as keep:
-        chosen = export.fetch_with_bodies(store, _urls(args), keep).select("url", "content_type", "body")
-        _print(export.export_bodies(chosen, args.to, keep))
+        if args.as_of:
+            chosen = export.fetch_as_of(store, _urls(args), args.as_of.replace(tzinfo=args.as_of.tzinfo or UTC), keep)
+        else:
+            chosen = export.fetch_with_bodies(store, _urls(args), keep)
+        _print(export.export_bodies(chosen.select("url", "version_no", "content_type", "body"), args.to, keep))
+
+
+def _requests(store: PageStore, args: Namespace) -> None:
+    """Answer a table of fetches and deletions in time order, and print how many had each outcome."""
+    answers = requests.apply_requests(store, _table("record_requests", args.requests), args.to)
+    _print(answers.groupBy("outcome").count().orderBy("outcome"))
 
 
 def _export_archives(store: PageStore, args: Namespace) -> None:
@@ -134,7 +155,7 @@ def _fetch(args: Namespace) -> None:
 
 def _delete(store: PageStore, args: Namespace) -> None:
     """Delete pages from the store and its indexes."""
-    records.delete_records(store, _urls(args), args.rewrite)
+    records.delete_records(store, _urls(args))
 
 
 def _compact(store: PageStore, _: Namespace) -> None:
@@ -151,6 +172,7 @@ def _status(store: PageStore, _: Namespace) -> None:
 def _analysis_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--stop-words", metavar="FILE", help="German stop words for a new index (default: Spark's)")
     parser.add_argument("--binary-documents", action="store_true", help="a new index reads PDF and office files too")
+    parser.add_argument("--spelling", action="store_true", help="a new index stores trigrams for inexact searches")
 
 
 def _ingest_arguments(parser: ArgumentParser) -> None:
@@ -158,6 +180,7 @@ def _ingest_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on what would be quarantined")
     parser.add_argument("--lenient", action="store_true", help="also scrape HTML with a sloppy content type")
     parser.add_argument("--site-rules", metavar="TABLE", help="scrape by these rules, not by the built-in layouts")
+    parser.add_argument("--defer-indexes", action="store_true", help="leave the indexes to a later repair-index")
     for name, default in vars(Newspapers()).items():
         parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}")
 
@@ -166,10 +189,6 @@ def _index_argument(parser: ArgumentParser) -> None:
     parser.add_argument("--index", default=DEFAULT_INDEX, help=f"name of the index (default: {DEFAULT_INDEX})")
 
 
-def _rewrite_argument(parser: ArgumentParser) -> None:
-    parser.add_argument("--rewrite", action="store_true", help="write the tables without the rows straight away")
-
-
 def _catalog_argument(parser: ArgumentParser) -> None:
     parser.add_argument("--catalog", required=True, help="location of the catalogue")
 
@@ -214,17 +233,24 @@ def _parser() -> ArgumentParser:
     command("import", _import, _analysis_arguments, creates_store=True).add_argument("--versions", required=True)
     command("index", _index, _index_argument, _analysis_arguments)
     command("drop-index", _drop_index, _index_argument)
-    unindex = command("unindex", _unindex, _index_argument, _rewrite_argument)
+    command("repair-index", _repair_index, _index_argument).add_argument("--findings", required=True, metavar="TABLE")
+    command("suggest", _suggest, _index_argument).add_argument("--word", required=True)
+    unindex = command("unindex", _unindex, _index_argument)
     choice = unindex.add_mutually_exclusive_group(required=True)
     choice.add_argument("--all", action="store_true", help="empty the index")
     choice.add_argument("--term", nargs=2, action="append", metavar=("FIELD", "WORD"), help="may be repeated")
     command("search", _search, _index_argument, _form_arguments)
     command("get", _get, _url_arguments).add_argument("--field", action="append", choices=list(RECORD_FIELDS))
-    command("export", _export, _url_arguments).add_argument("--to", required=True, metavar="FOLDER")
+    exporting = command("export", _export, _url_arguments)
+    exporting.add_argument("--to", required=True, metavar="FOLDER")
+    exporting.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="in UTC unless it names a zone")
+    answering = command("requests", _requests)
+    answering.add_argument("--requests", required=True, metavar="TABLE")
+    answering.add_argument("--to", required=True, metavar="FOLDER", help="for the answers and the requested bodies")
     command("export-archives", _export_archives).add_argument("--to", required=True, metavar="FOLDER")
     command("catalog", _catalog, _catalog_argument).add_argument("--archives", required=True, metavar="FOLDER")
     command("fetch", _fetch, _catalog_argument, _url_arguments).add_argument("--to", required=True, metavar="TABLE")
-    command("delete", _delete, _url_arguments, _rewrite_argument)
+    command("delete", _delete, _url_arguments)
     command("compact", _compact)
     command("status", _status)
     return root

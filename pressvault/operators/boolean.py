@@ -116,11 +116,12 @@ def run_queries(index: Index, queries: Mapping[str, Query], scored: bool = False
     # This has one row for each clause that the caller wrote, and so may be broadcast.
     clauses = literal_table(index.spark, _CLAUSES, (row for _, row in rows))
     terms = [row for clause, row in rows if isinstance(clause, Term)]
-    entries = index.entries(sorted({row["field_name"] for row in terms}), one_of({row["term"] for row in terms}))
-    described = clauses
+    sought = sorted({row["field_name"] for row in terms}), one_of({row["term"] for row in terms})
     if scored:
-        entries, frequencies = index.with_frequencies(entries)
+        entries, frequencies = index.with_frequencies(lambda source: source(*sought))
         described = _weighted(clauses, frequencies, index.size)
+    else:
+        entries, described = index.entries(*sought), clauses
     fit = (F.sqrt("tf") * length_norm("field_length")).alias("fit")
     met = entries.join(F.broadcast(clauses), ["field_name", "term"]).select(index.key, "clause_no", fit)
     if ranges := [F.when(clause.is_met(), row["clause_no"]) for clause, row in rows if isinstance(clause, Range)]:

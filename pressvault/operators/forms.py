@@ -4,6 +4,7 @@ A form has up to four conditions: words in the page text, a phrase in the headli
 publication days. Its most selective condition finds candidates by an equi-join, and the others filter them.
 """
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pressvault.functions.scoring import idf, length_norm
 from pressvault.functions.text import MAX_TOKEN_LENGTH, one_of, positioned_terms
 from pressvault.functions.times import time_on_day
 from pressvault.operators.frames import aggregate, union_all
-from pressvault.operators.index import Analyzer, Index, with_url_terms
+from pressvault.operators.index import Analyzer, Index, Selection, with_url_terms
 from pressvault.operators.inexact import synonym_alternatives
 from pressvault.operators.skew import QueryTable, spread
 from pressvault.schemas import SEARCH_FORM
@@ -119,17 +120,24 @@ def _clauses(forms: Forms) -> DataFrame:
     )
 
 
-def _sought_entries(index: Index, forms: Forms) -> DataFrame:
+def _sought(index: Index, forms: Forms) -> tuple[Index, Selection]:
+    """Where to look for the terms of all forms, and how to pick them out there."""
     sought = forms.sought_terms()
     if sought is not None:
-        return index.entries(list(sought), one_of(set().union(*sought.values())))
+        return index, lambda source: source(list(sought), one_of(set().union(*sought.values())))
     terms = _clauses(forms).select("field_name", "term").distinct()
-    return forms.join(index.entries(["body", "headline"]), terms, ["field_name", "term"], index.key)
+
+    def select(source: Callable[..., DataFrame]) -> DataFrame:
+        rows = source(["body", "headline"])
+        return forms.join(rows, terms, ["field_name", "term"], index.key if index.key in rows.columns else "term")
+
+    return index.narrowed(terms), select
 
 
 def _text_matches(index: Index, forms: Forms, scored: bool) -> DataFrame:
     """The documents that have all words and the phrase of a form, from the entries of just those terms."""
-    clauses, entries = _clauses(forms), _sought_entries(index, forms)
+    clauses, (index, select) = _clauses(forms), _sought(index, forms)
+    entries, frequencies = index.with_frequencies(select) if scored else (select(index.entries), None)
     aggregates = {
         "has_all": "array_size(collect_set(word)) + count(pos) = max(clause_count)",
         "occurrences": "sum(tf) FILTER (WHERE pos IS NULL)",
@@ -137,7 +145,6 @@ def _text_matches(index: Index, forms: Forms, scored: bool) -> DataFrame:
     }
     results = ["form_id", index.key, "occurrences", "match_count"]
     if scored:
-        entries, frequencies = index.with_frequencies(entries)
         entries = entries.withColumn("norm", length_norm("field_length"))
         word_weights = "sum(nvl2(pos, 0, idf * idf))"
         if forms.has_synonyms:

@@ -1,9 +1,8 @@
-"""The inverted index: how documents become term entries, and the two ways of looking entries up."""
+"""The inverted index: how documents become term entries, and what searches may ask of an index."""
 
 import copy
-import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,10 +11,11 @@ from pyspark.sql import functions as F
 
 from pressvault.functions import markup, text
 from pressvault.functions.fields import ColumnOrName
+from pressvault.functions.grams import grams_of_term
 from pressvault.functions.scoring import idf
-from pressvault.functions.text import TermFilter, TermSet
+from pressvault.functions.text import TermFilter
 from pressvault.operators.frames import aggregate
-from pressvault.operators.skew import input_bytes, spread
+from pressvault.operators.skew import spread
 from pressvault.scratch import materialize
 from pressvault.session import concurrently
 from pressvault.sources.tables import literal_table
@@ -25,21 +25,21 @@ GERMAN_FIELDS = ("url", "category", "headline", "article_body")
 GENERAL_FIELDS = ("content_type", "author", "body")
 TEXT_FIELDS = GERMAN_FIELDS + GENERAL_FIELDS
 
-# A write divides the terms of the long fields among one of these numbers of shelves, with so much input for each.
-_SHELF_COUNTS = (1, 4, 16)
-_SHELF_BYTES = 64 << 20
-_LONG_FIELDS = ("article_body", "body")
+# Picks the rows of a search's terms from the source that it is given: `Index.entries` or `Index.dictionary`.
+Selection = Callable[[Callable[..., DataFrame]], DataFrame]
 
 
 @dataclass(frozen=True)
 class Analyzer:
     """How an index reads its documents and its queries.
 
-    `stop_words` apply to the German fields. With `binary_documents`, PDF and office files have a body text too.
+    `stop_words` apply to the German fields. With `binary_documents`, PDF and office files have a body text too. With
+    `spelling`, a written index stores its terms' trigrams, which wildcard and fuzzy searches otherwise work out anew.
     """
 
     stop_words: frozenset[str] = frozenset()
     binary_documents: bool = False
+    spelling: bool = False
 
     def terms(self, field_name: str, value: ColumnOrName) -> Column:
         if field_name not in TEXT_FIELDS:
@@ -98,13 +98,9 @@ def term_entries(analyzed: DataFrame, key: str = "url", wanted: TermFilter | Non
     )
 
 
-def shelved(entries: DataFrame) -> DataFrame:
-    """Add the `shelf` of each entry's term. One of `n` shelves has a number from `n` to `2n - 1`.
-
-    So small and large writes can share an index, and a look-up need not know which of them wrote a folder.
-    """
-    count = max(n for n in _SHELF_COUNTS if n == 1 or n * _SHELF_BYTES <= input_bytes(entries))
-    return entries.selectExpr("*", f"if(field_name IN {_LONG_FIELDS}, {count} + crc32(term) % {count}, 1) AS shelf")
+def term_grams(terms: DataFrame) -> DataFrame:
+    """One row for each `field_name`, `term` and `gram` of that term, with the gram's `place`."""
+    return terms.select("field_name", "term", F.inline(grams_of_term("term")))
 
 
 class Index(ABC):
@@ -128,13 +124,27 @@ class Index(ABC):
         extended.documents = self.documents.withColumns(columns)
         return extended
 
-    def with_frequencies(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def narrowed(self, terms: DataFrame) -> "Index":
+        """An index that has at least the entries of a table of `field_name` and `term`, and may cost less to read."""
+        return self
+
+    def dictionary(self, fields: Sequence[str] = TEXT_FIELDS, wanted: TermFilter | None = None) -> DataFrame:
+        """One row for each field and term of the `entries`, with its `doc_count`, `total_count` and `max_tf`."""
+        terms = self.entries(fields, wanted).groupBy("field_name", "term")
+        return aggregate(terms, doc_count="count(*)", total_count="sum(tf)", max_tf="max(tf)")
+
+    def grams(self, field_name: str, wanted: TermFilter | None = None) -> DataFrame:
+        """The `term_grams` of a field's terms, optionally some grams only."""
+        grams = term_grams(self.dictionary([field_name]))
+        return grams if wanted is None else grams.where(wanted(F.col("gram")))
+
+    def with_frequencies(self, select: Selection) -> tuple[DataFrame, DataFrame]:
         """Fetch all entries of some terms once, and return them with the `idf` of each field and term."""
-        entries, _ = concurrently(self.spark, lambda: materialize(entries), lambda: self.size)
-        return entries, self._frequencies(entries)
+        entries, _ = concurrently(self.spark, lambda: materialize(select(self.entries)), lambda: self.size)
+        return entries, self._weights(aggregate(entries.groupBy("field_name", "term"), doc_count="count(*)"))
 
-    def _frequencies(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy("field_name", "term").agg(idf("count(*)", self.size).alias("idf"))
+    def _weights(self, terms: DataFrame) -> DataFrame:
+        return terms.select("field_name", "term", idf("doc_count", self.size).alias("idf"))
 
     def analyze(self, field_name: str, value: str) -> list[str]:
         """The terms that a search text has in a field."""
@@ -142,28 +152,7 @@ class Index(ABC):
 
     def vocabulary(self) -> DataFrame:
         """Every field and term with the frequencies that ranking uses."""
-        terms = self.entries().groupBy("field_name", "term")
-        counts = aggregate(terms, doc_count="count(*)", total_count="sum(tf)", max_tf="max(tf)")
-        return counts.withColumn("idf", idf("doc_count", self.size))
-
-
-class WrittenIndex(Index):
-    """An index in Parquet. A look-up opens the files of its fields and shelves only, and reads few pages of each."""
-
-    def __init__(self, documents: DataFrame, terms: DataFrame, analyzer: Analyzer, size: int):
-        super().__init__(documents, analyzer, "url")
-        self._terms, self.size = terms, size
-
-    def entries(self, fields: Sequence[str] = TEXT_FIELDS, wanted: TermFilter | None = None) -> DataFrame:
-        entries = self._terms.where(F.col("field_name").isin(*fields))
-        if isinstance(wanted, TermSet):
-            shelves = {n + zlib.crc32(term.encode()) % n for term in wanted.terms for n in _SHELF_COUNTS}
-            entries = entries.where(F.col("shelf").isin(*shelves))
-        return (entries if wanted is None else entries.where(wanted(F.col("term")))).drop("shelf")
-
-    def with_frequencies(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Looking the entries up a second time to count them costs less than writing them out."""
-        return entries, self._frequencies(entries)
+        return self.dictionary().withColumn("idf", idf("doc_count", self.size))
 
 
 class ScannedIndex(Index):

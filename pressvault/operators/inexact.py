@@ -1,55 +1,48 @@
 """Searches that go beyond the exact word: wildcards, near spellings, nearby words and synonyms."""
 
-import operator
-import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressvault.functions.text import TermFilter, general_terms, one_of, positioned_terms, without_gaps
+from pressvault.functions.text import general_terms, one_of, positioned_terms, without_gaps
 from pressvault.operators.frames import aggregate
 from pressvault.operators.index import Index
 from pressvault.operators.skew import QueryTable
+from pressvault.operators.spelling import fitting_terms, listed_values, near_terms
 from pressvault.sources.tables import literal_table
 
 
-def _entries_by_label(index: Index, field_name: str, filters: Mapping[str, TermFilter], label: str) -> DataFrame:
-    """The entries that pass each labelled filter, from one pass over the whole field."""
-    entries = index.entries([field_name], lambda term: reduce(operator.or_, (f(term) for f in filters.values())))
-    labels = F.array(*(F.when(wanted(F.col("term")), name) for name, wanted in filters.items()))
-    return entries.withColumn(label, F.explode(labels)).where(f"{label} IS NOT NULL")
+def _with_entries(index: Index, field_name: str, terms: DataFrame) -> DataFrame:
+    """Join each row to the entries of its `term`, reading only the parts of the index that can hold those."""
+    sought = QueryTable(terms)
+    if sought.listed is None:
+        index = index.narrowed(sought.rows.select(F.lit(field_name).alias("field_name"), "term"))
+    return sought.join(index.entries([field_name], listed_values(sought, "term")), sought.rows, ["term"], index.key)
 
 
-def _fits(pattern: str) -> TermFilter:
-    like = re.sub(r"[\\%_]", r"\\\g<0>", pattern.lower()).replace("*", "%").replace("?", "_")
-    # The fixed start is tested on its own, since Parquet can skip pages by it.
-    start = re.match(r"[^*?]*", pattern.lower())[0]
-    return lambda term: term.startswith(start) & term.like(like)
-
-
-def wildcard_matches(index: Index, patterns: Sequence[str], field_name: str = "body") -> DataFrame:
-    """Per pattern and document, the `terms` that it covers. `*` is any characters and `?` is one."""
-    entries = _entries_by_label(index, field_name, {pattern: _fits(pattern) for pattern in patterns}, "pattern")
+def wildcard_matches(index: Index, patterns: Sequence[str] | DataFrame, field_name: str = "body") -> DataFrame:
+    """Per `pattern` of a list or table and per document, the `terms` that it covers. See `fitting_terms`."""
+    if not isinstance(patterns, DataFrame):
+        patterns = literal_table(index.spark, {"pattern": "string"}, ({"pattern": pattern} for pattern in patterns))
+    entries = _with_entries(index, field_name, fitting_terms(index, patterns, field_name))
     by_document = entries.groupBy("pattern", index.key)
     return aggregate(by_document, terms="sort_array(collect_list(term))", occurrences="sum(tf)")
 
 
-def _is_near(word: str, edits: int) -> TermFilter:
-    def is_near(term: Column) -> Column:
-        similar_length = F.length(term).between(len(word) - edits, len(word) + edits)
-        return similar_length & (F.levenshtein(term, F.lit(word), edits) >= 0)
-
-    return is_near
+def fuzzy_matches(index: Index, max_edits: Mapping[str, int] | DataFrame, field_name: str = "body") -> DataFrame:
+    """Per word and document, the `best_term` within the word's Levenshtein distance and the occurrences of all.
 
-
-def fuzzy_matches(index: Index, max_edits: Mapping[str, int], field_name: str = "body") -> DataFrame:
-    """Per word and document, the `best_term` within the word's Levenshtein distance and the occurrences of all."""
-    filters = {word: _is_near(word.lower(), edits) for word, edits in max_edits.items()}
-    entries = _entries_by_label(index, field_name, filters, "word")
+    The distances are given by word, or as a table of `word` and `max_edits` in which a word's largest counts.
+    """
+    if isinstance(max_edits, DataFrame):
+        words = aggregate(max_edits.groupBy("word"), max_edits="int(max(max_edits))")
+    else:
+        rows = ({"word": word, "max_edits": edits} for word, edits in max_edits.items())
+        words = literal_table(index.spark, {"word": "string", "max_edits": "int"}, rows)
+    entries = _with_entries(index, field_name, near_terms(index, words, field_name))
     return aggregate(
-        entries.withColumn("distance", F.levenshtein("term", F.lower("word"))).groupBy("word", index.key),
+        entries.withColumnRenamed("edits", "distance").groupBy("word", index.key),
         best_term="min_by(term, struct(distance, term))",
         edits="min(distance)",
         occurrences="sum(tf)",
@@ -110,9 +103,8 @@ def synonym_alternatives(forms: DataFrame, groups: DataFrame) -> DataFrame:
 def synonym_matches(index: Index, forms: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents whose text has an alternative of every term of a form, and whether it `needs_synonyms` for that."""
     alternatives = synonym_alternatives(forms, groups)
-    sought = QueryTable(alternatives.selectExpr("form_id", "term_count", "term AS original", "alternative AS term"))
-    wanted = None if sought.listed is None else one_of({row["term"] for row in sought.listed})
-    met = sought.join(index.entries(["body"], wanted), sought.rows, ["term"], index.key)
+    sought = alternatives.selectExpr("form_id", "term_count", "term AS original", "alternative AS term")
+    met = _with_entries(index, "body", sought)
     by_document = met.groupBy("form_id", index.key, "term_count")
     return (
         aggregate(by_document, originals="collect_set(original)", found_terms="sort_array(collect_set(term))")

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.text import general_terms, term_positions
+from pressvault.operators.addresses import addressed, has_addresses, rows_at
 from pressvault.operators.changes import ARTICLE_DIGEST, decide_captures
 from pressvault.operators.frames import aggregate
 from pressvault.operators.responses import complete_captures
-from pressvault.operators.selection import among
 from pressvault.operators.skew import HotKeys, carry_forward, is_large, look_up
 from pressvault.operators.version_rule import ACCEPTED_REASONS
 from pressvault.schemas import ARRIVAL, ARTICLE_FIELDS, RECORD, RECORD_FIELDS
@@ -26,18 +26,24 @@ _SAVES_COUNT = "postings IS NOT NULL AND (accepted OR reason = 'article_same')"
 _IS_VERSION = "(accepted OR reason = 'stored')"
 
 
-def newest_versions(versions: DataFrame, keep: Materializer = lambda keys: keys) -> DataFrame:
-    """Each url's row with the highest `version_no`. Columns that the caller does not use are never read.
+def newest_versions(versions: DataFrame, urls: DataFrame | None = None, keep: Materializer | None = None) -> DataFrame:
+    """One row with the highest `version_no` for each url, or for some `urls`. Unused columns are never read.
 
-    Of a large table, the newest keys are found first, so that older versions never leave the scan. A caller that uses
-    the result several times can `keep` those keys. A small table is simply aggregated.
+    In a Parquet table that is large, or of which only some urls are wanted, the rows are chosen by their keys and then
+    fetched by address, so that no other row leaves the scan. Any other table is aggregated. So is one with too many
+    addresses to fetch at once, unless the caller needs all columns anyway and has a place to `keep` them.
     """
-    if is_large(versions):
-        keys = keep(aggregate(versions.groupBy("url"), version_no="max(version_no)"))
-        return among(versions, keys, ["url", "version_no"])
-    others = [name for name in versions.columns if name not in ("url", "version_no")]
-    newest = {name: f"max_by({name}, version_no)" for name in others}
-    return aggregate(versions.groupBy("url"), version_no="max(version_no)", **newest)
+
+    def by_url(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        newest = aggregate(rows.groupBy("url"), **{name: f"max_by({name}, version_no)" for name in names})
+        # Spark would move a semi join ahead of the aggregation, where a hot url's versions would meet in one task.
+        return newest if urls is None else newest.join(urls.select("url").distinct(), "url")
+
+    aggregated = by_url(versions, versions.drop("url").columns).select(*versions.columns)
+    if urls is None and not is_large(versions) or not has_addresses(versions):
+        return aggregated
+    addresses = by_url(addressed(versions), ["row_address"])
+    return rows_at(versions, addresses, keep or materialize, otherwise=None if keep else aggregated)
 
 
 @dataclass(frozen=True)
@@ -145,15 +151,17 @@ def compare_with_stored(captures: DataFrame, heads: DataFrame) -> DataFrame:
     )
 
 
+def requested_fields(condition: str = "true") -> list[str]:
+    """SQL for a record's fields, null unless `field_names` asks for them and a condition holds. No names mean all."""
+    is_asked_for = "(coalesce(array_size(field_names), 0) = 0 OR array_contains(field_names, '{}'))"
+    return [f"if({condition} AND {is_asked_for.format(name)}, {name}, NULL) AS {name}" for name in RECORD_FIELDS]
+
+
 def answer_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Answer each `(request_id, url, field_names)` from the current records. No field names mean all fields."""
-    chosen = [
-        f"if(coalesce(array_size(field_names), 0) = 0 OR array_contains(field_names, '{name}'), {name}, NULL) AS {name}"
-        for name in RECORD_FIELDS
-    ]
+    """Answer each `(request_id, url, field_names)` from the current records."""
     requests = requests.select("request_id", "url", "field_names")
     found = look_up(requests, records, HotKeys.of(requests, "url"), ["request_id"])
-    return found.selectExpr("request_id", "version_no IS NOT NULL AS found", "url", "version_no", *chosen)
+    return found.selectExpr("request_id", "version_no IS NOT NULL AS found", "url", "version_no", *requested_fields())
 
 
 def versions_as_of(versions: DataFrame, moment: datetime) -> DataFrame:

@@ -1,10 +1,13 @@
 """Writing archived payloads out as ordinary files."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.fields import media_type
 from pressvault.operators.skew import spread
+from pressvault.operators.versions import versions_as_of
 from pressvault.scratch import Materializer, materialize, write_table
 from pressvault.sources.files import write_files
 from pressvault.store.pages import PageStore, with_bodies
@@ -33,5 +36,11 @@ def export_collection(records: DataFrame, folder: str) -> DataFrame:
 
 def fetch_with_bodies(store: PageStore, urls: DataFrame, keep: Materializer = materialize) -> DataFrame:
     """The current records of some `url`s, ready for export."""
-    records = keep(store.records(urls))
-    return with_bodies(records, store.bodies(records)).drop("body_version", "body_sha256")
+    return store.pages(urls, keep).drop("body_version", "body_sha256")
+
+
+def fetch_as_of(store: PageStore, urls: DataFrame, moment: datetime, keep: Materializer = materialize) -> DataFrame:
+    """Some `url`s as they were last captured up to a moment, ready for export. No other payload leaves its scan."""
+    described = ["url", "version_no", "capture_ts", "content_type"]
+    chosen = keep(versions_as_of(store.versions(urls).select(*described, "body_version"), moment))
+    return with_bodies(chosen, store.bodies(chosen, keep)).select(*described, "body")

@@ -1,97 +1,129 @@
-"""Building, updating and dropping a store's search indexes."""
+"""Building, updating, repairing and dropping a store's search indexes.
+
+An index has the buckets of its store. So pages are analysed where they lie, and an update writes anew only the buckets
+of the pages that changed.
+"""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressvault.functions.markup import binary_format, text_format
-from pressvault.operators.index import TEXT_FIELDS, Analyzer, ScannedIndex, shelved, with_body_text, with_url_terms
-from pressvault.operators.selection import sift
-from pressvault.operators.skew import is_large
-from pressvault.scratch import Materializer, temporary_tables
+from pressvault.functions.markup import text_format
+from pressvault.operators.index import Analyzer, ScannedIndex, with_url_terms
+from pressvault.operators.skew import spread
+from pressvault.scratch import temporary_tables, write_table
 from pressvault.session import concurrently
-from pressvault.store.pages import DEFAULT_INDEX, HEADS, PageStore, index_settings, index_tables, with_bodies
+from pressvault.store.pages import BODIES, DEFAULT_INDEX, PageStore, index_settings, index_tables, with_current_bodies
+from pressvault.store.rewrites import upsert
 from pressvault.store.table_set import Run
 
 Writes = list[Callable[[], object]]
 
+_FINDING = """CASE
+    WHEN version_no IS NULL THEN 'orphaned'
+    WHEN old_version IS NULL THEN 'missing'
+    WHEN old_version != version_no THEN 'stale'
+    WHEN old_postings IS DISTINCT FROM postings THEN 'old_count'
+    ELSE 'ok'
+END AS finding"""
 
-def _term_entries(records: DataFrame, bodies: DataFrame, analyzer: Analyzer, keep: Materializer) -> DataFrame:
-    """The entries of some records. Of many bodies, only the text that has been read from them is shuffled.
 
-    Older bodies and those without text never leave the scan. A body is read under its page's current content type, so
-    the few whose page has since taken another type are joined to that type first.
-    """
-    if not is_large(bodies):
-        return ScannedIndex(with_bodies(records, bodies), analyzer).entries()
-    key, is_readable = ["url", "version_no"], text_format("content_type").isNotNull()
-    wanted = records.where("body_version IS NOT NULL").selectExpr("url", "body_version AS version_no", "content_type")
-    if analyzer.binary_documents:
-        is_readable |= binary_format("body").isNotNull()
-    else:
-        wanted = wanted.where(is_readable)
-    readable = sift(bodies.where(is_readable), wanted, wanted.columns)
-    labels = wanted.join(bodies.selectExpr(*key, "content_type AS own_type"), key)
-    relabelled = keep(labels.where("NOT content_type <=> own_type").drop("own_type"))
-    if not relabelled.isEmpty():
-        readable = readable.unionByName(sift(bodies.drop("content_type"), relabelled, key).join(relabelled, key))
-    # This drops the few bodies that passed the sieve by chance. In a struct, null equals null.
-    reading = F.struct(*wanted.columns).alias("reading")
-    texts = with_body_text(readable, analyzer).select(reading, "body_text")
-    texts = texts.join(wanted.select(reading), "reading", "left_semi").select("reading.url", "body_text")
-    stored_fields = ScannedIndex(records, analyzer).entries([name for name in TEXT_FIELDS if name != "body"])
-    return stored_fields.union(ScannedIndex(texts, analyzer).entries(["body"]))
-
-
-def index_writes(run: Run, name: str, analyzer: Analyzer, records: DataFrame, entries: DataFrame) -> Writes:
-    """Register an index in a run and return the writes that fill it with records and their term entries."""
-    documents, terms = index_tables(name)
+def _stays_in_place(pages: DataFrame) -> bool:
+    """Whether pages are analysed in the tasks of their buckets. Too few to fill the cluster are dealt out first."""
+    return spread(pages) is pages
+
+
+def index_writes(run: Run, name: str, analyzer: Analyzer, records: DataFrame, pages: DataFrame) -> Writes:
+    """Register an index in a run and return the writes that fill it. `pages` are the records with their bodies."""
+    documents, terms = index_tables(name, analyzer)
     run.properties.setdefault("indexes", {})[name] = index_settings(analyzer)
     return [
-        lambda: run.replace(terms, shelved(entries)),
-        lambda: run.replace(documents, with_url_terms(records, analyzer)),
+        lambda: run.replace(terms, ScannedIndex(pages, analyzer).entries(), in_place=_stays_in_place(pages)),
+        lambda: run.replace(documents, with_url_terms(records, analyzer), in_place=True),
     ]
 
 
-def index_updates(
-    run: Run, store: PageStore, name: str, changed: DataFrame, bodies: DataFrame, keep: Materializer
-) -> Writes:
-    """The writes that bring an index up to date with `Timeline.changed_records`.
+def _replace_entries(run: Run, store: PageStore, name: str, urls: DataFrame, pages: DataFrame) -> None:
+    """Drop the entries of some urls, and add those of the pages among them, which lie by bucket."""
+    entries = ScannedIndex(pages, store.analyzers()[name]).entries()
+    upsert(run, store.index_tables(name).terms, entries, urls, in_place=_stays_in_place(pages))
+
+
+def index_updates(run: Run, store: PageStore, name: str, changed: DataFrame, pages: DataFrame) -> Writes:
+    """The writes that bring an index up to date with `Timeline.changed_records` and the `pages` with new versions.
 
     A new version replaces its page's document and term entries. A new comment count replaces only the document, and
     does not bring back one that was taken out of the index.
     """
-    (documents, terms), analyzer = index_tables(name), store.analyzers()[name]
-    renewed = changed.where("versions_added > 0")
-
-    def add_entries() -> None:
-        run.append(terms, shelved(_term_entries(renewed, bodies, analyzer, keep)))
+    documents, renewed = store.index_tables(name).documents, changed.where("versions_added > 0")
 
     def replace_documents() -> None:
-        indexed = store.read(documents, keys=changed).selectExpr("url", "true AS is_indexed")
-        due = changed.join(indexed, "url", "left").where("versions_added > 0 OR is_indexed")
-        run.upsert(documents, with_url_terms(due, analyzer))
+        buckets = store.buckets_of(changed)
+        recounted = changed.where("versions_added = 0").join(store.read(documents, buckets), "url", "left_semi")
+        due = with_url_terms(renewed.unionByName(recounted), store.analyzers()[name])
+        upsert(run, documents, due, changed, buckets)
 
-    return [add_entries, lambda: run.delete([terms], renewed), replace_documents]
+    return [partial(_replace_entries, run, store, name, renewed, pages), replace_documents]
 
 
 def build_index(store: PageStore, name: str = DEFAULT_INDEX, analyzer: Analyzer = Analyzer()) -> None:
     """Index the newest version of every page, replacing an index of that name. Later ingests keep it current."""
     run = store.begin()
-    with temporary_tables(store.spark) as keep:
-        entries = _term_entries(store.read(HEADS), store.bodies(), analyzer, keep)
-        writes = index_writes(run, name, analyzer, store.records(), entries)
-        if not store.is_empty():
-            concurrently(store.spark, *writes)
+    records = readable = store.records()
+    if not analyzer.binary_documents:
+        has_text = text_format("content_type").isNotNull()
+        readable = records.withColumn("body_version", F.when(has_text, F.col("body_version")))
+    writes = index_writes(run, name, analyzer, records, with_current_bodies(readable, store.read(BODIES)))
+    if store.is_empty():
+        writes = [partial(run.clear, table) for table in index_tables(name, analyzer)]
+    concurrently(store.spark, *writes)
     run.commit()
 
 
 def drop_index(store: PageStore, name: str = DEFAULT_INDEX) -> None:
     """Give up an index. The pages stay stored."""
     run = store.begin()
-    if run.properties.get("indexes", {}).pop(name, None) is None:
-        raise ValueError(f"{store.root} has no index {name!r}.")
-    for table in index_tables(name):
+    for table in store.index_tables(name):
         run.clear(table)
+    del run.properties["indexes"][name]
+    run.commit()
+
+
+def find_drift(store: PageStore, name: str = DEFAULT_INDEX) -> DataFrame:
+    """Compare a store with its index, bucket by bucket: each `url`, its `finding`, and what the index says of it.
+
+    A page is `orphaned` if only the index has it, `missing` if only the store has it, `stale` if the indexed
+    `old_version` is not its newest, `old_count` if the indexed `old_postings` is not its comment count, or else `ok`.
+    """
+    documents = store.read(store.index_tables(name).documents)
+    indexed = documents.selectExpr("url", "version_no AS old_version", "postings AS old_postings")
+    compared = store.records().join(indexed, "url", "full")
+    return compared.selectExpr("url", _FINDING, "old_version", "old_postings")
+
+
+def repair_index(store: PageStore, folder: str, name: str = DEFAULT_INDEX) -> DataFrame:
+    """Make an index equal to a rebuilt one by mending what `find_drift` finds, which is written to a new folder.
+
+    Only missing and stale pages are analysed, and only the buckets with a fault are written. The pages themselves stay
+    as they are. Returns the findings.
+    """
+    run, documents = store.begin(), store.index_tables(name).documents
+    findings = write_table(find_drift(store, name), folder)
+    kinds = {kind for (kind,) in findings.select("finding").distinct().collect()} - {"ok"}
+    if not kinds:
+        return findings
+    faults = findings.where("finding != 'ok'")
+
+    def mend_documents() -> None:
+        upsert(run, documents, with_url_terms(store.records(faults), store.analyzers()[name]), faults, in_place=True)
+
+    def mend_entries() -> None:
+        outdated = faults.where("finding != 'old_count'")
+        with temporary_tables(store.spark) as keep:
+            _replace_entries(run, store, name, outdated, store.pages(outdated, keep))
+
+    concurrently(store.spark, mend_documents, *([mend_entries] if kinds != {"old_count"} else []))
     run.commit()
+    return findings

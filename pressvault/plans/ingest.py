@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressvault.functions.fields import charset_parameter, html_charset, media_type
+from pressvault.operators.addresses import rows_with
 from pressvault.operators.frames import aggregate, union_all
-from pressvault.operators.index import Analyzer, ScannedIndex
+from pressvault.operators.index import Analyzer
 from pressvault.operators.responses import (
     RESPONSE_MIME,
     check_responses,
@@ -21,19 +22,21 @@ from pressvault.operators.responses import (
     with_missing_fields,
 )
 from pressvault.operators.scraping import Newspapers, SiteRules, scrape_payloads
-from pressvault.operators.selection import sift
-from pressvault.operators.skew import is_large, spread
+from pressvault.operators.skew import input_bytes, is_large, spread
 from pressvault.operators.versions import Timeline, newest_versions
 from pressvault.plans.indexing import Writes, build_index, index_updates, index_writes
+from pressvault.plans.records import make_room
 from pressvault.schemas import ARRIVAL, CAPTURE, RECORD_FIELDS
 from pressvault.scratch import Materializer, temporary_tables
 from pressvault.session import concurrently
 from pressvault.sources.archives import Workload, list_archives, read_archives
 from pressvault.sources.tables import literal_table
+from pressvault.store.buckets import buckets_for
 from pressvault.store.pages import (
     BODIES,
     COUNTS,
     DEFAULT_INDEX,
+    EARLIER_BODIES,
     FILES,
     HEADS,
     QUARANTINE,
@@ -41,7 +44,9 @@ from pressvault.store.pages import (
     RUNS,
     VERSIONS,
     PageStore,
+    with_current_bodies,
 )
+from pressvault.store.rewrites import upsert
 
 
 @dataclass(frozen=True)
@@ -50,13 +55,15 @@ class IngestOptions:
 
     `strict` fails on a damaged record or rejected response, which is otherwise quarantined. `lenient` also scrapes
     HTML whose content type is misspelt or names no known charset, as UTF-8. With `site_rules`, pages are scraped by
-    those alone, and only the time zone of `newspapers` applies.
+    those alone, and only the time zone of `newspapers` applies. Without `indexes`, those fall behind until they are
+    repaired, which is the cheaper way through a backlog of many crawls.
     """
 
     newspapers: Newspapers = Newspapers()
     strict: bool = False
     lenient: bool = False
     site_rules: SiteRules | None = None
+    indexes: bool = True
 
 
 def scrape_responses(records: DataFrame, options: IngestOptions = IngestOptions()) -> DataFrame:
@@ -79,80 +86,109 @@ def scrape_responses(records: DataFrame, options: IngestOptions = IngestOptions(
 
 
 class IngestRun:
-    """One ingest: one of the `take` methods, then `finish`. Until then the store shows none of it."""
+    """One ingest: one of the `take` methods, then `finish`. Until then the store shows none of it.
+
+    It reads and writes only the buckets of the urls that it brings, and never reads the history.
+    """
 
     def __init__(self, store: PageStore, keep: Materializer):
         self._store, self._keep, self._run = store, keep, store.begin()
-        self._index_writes: Writes = []
+        self._last_writes: Writes = []
         self._figures = [literal_table(store.spark, RUNS.columns)]
+        self._versions = literal_table(store.spark, VERSIONS.columns)
 
     def take_files(self, files: DataFrame, options: IngestOptions = IngestOptions()) -> int:
         """Store the pages in those listed archives whose names the store has not seen, and count these files."""
         first_listed = aggregate(files.groupBy("file_name"), file="min(struct(batch_id, path, byte_count))")
-        # Reading what was just written makes sure that the files noted are exactly the files read.
-        noted = self._run.append(FILES, self._store.unseen_files(first_listed).select("file_name", "file.*"))
+        # Writing the list down first makes sure that the files noted are exactly the files read.
+        noted = self._keep(self._store.unseen_files(first_listed).select("file_name", "file.*"))
         self._figures.append(noted.selectExpr("batch_id", "1 AS staged_files"))
         workload = Workload.of(noted)
         if workload.file_count:
+            self._last_writes.append(lambda: self._run.append(FILES, noted))
             self.take_records(read_archives(noted, workload, mime=RESPONSE_MIME, strict=options.strict), options)
         return workload.file_count
 
     def take_records(self, records: DataFrame, options: IngestOptions = IngestOptions()) -> None:
         """Store the pages in distinct archive records. They are scraped once, whatever is retried later."""
-        self.take_scraped(self._keep(scrape_responses(records, options)))
+        self.take_scraped(self._keep(scrape_responses(records, options)), options.indexes)
 
-    def take_scraped(self, scraped: DataFrame) -> None:
-        """Write the versions, bodies, counts and rejects of `scrape_responses`. The decision reads no payloads."""
-        run, store = self._run, self._store
+    def take_scraped(self, scraped: DataFrame, indexes: bool = True) -> None:
+        """Write the versions, bodies and rejects of `scrape_responses`. The decision reads no payloads."""
+        store, keep = self._store, self._keep
+        run = self._run = make_room(store, self._run, input_bytes(scraped))
         captures = scraped.where("problem IS NULL")
-        timeline = Timeline.of(captures, store.records(captures), [*RECORD_FIELDS, "body_sha256"], self._keep)
-        timeline = timeline.settled(self._keep)
-        changed = timeline.changed_records()
-        versions, new_bodies, older_bodies, *_ = concurrently(
+        timeline = Timeline.of(captures, store.records(captures), [*RECORD_FIELDS, "body_sha256"], keep).settled(keep)
+        self._versions, changed, new_bodies, _ = concurrently(
             store.spark,
             lambda: run.append(VERSIONS, timeline.new_versions()),
+            lambda: keep(timeline.changed_records()),
             lambda: self._write_bodies(captures, timeline),
-            lambda: self._older_bodies(changed),
-            lambda: run.upsert(HEADS, changed.where("versions_added > 0")),
-            lambda: run.upsert(COUNTS, timeline.saved_counts()),
             lambda: run.append(QUARANTINE, scraped.where("problem IS NOT NULL")),
         )
-        bodies = new_bodies.unionByName(older_bodies)
-        for name in store.analyzers():
-            self._index_writes += index_updates(run, store, name, changed, bodies, self._keep)
+        renewed = changed.where("versions_added > 0")
+        if indexes and store.analyzers():
+            pages = self._with_bodies(renewed, new_bodies)
+            for name in store.analyzers():
+                self._last_writes += index_updates(run, store, name, changed, pages)
+        self._last_writes += [
+            partial(upsert, run, HEADS, renewed),
+            partial(upsert, run, COUNTS, changed.where("postings IS NOT NULL")),
+        ]
+        has_own_body = "int(body_version <=> version_no) AS bodies_written"
         self._figures += [
             scraped.selectExpr("int(problem IS NULL) AS capture_count", "int(problem IS NOT NULL) AS rejects"),
-            versions.selectExpr("int(reason = 'first') AS new_urls", "1 AS new_versions"),
-            new_bodies.selectExpr("1 AS bodies_written"),
+            self._versions.selectExpr("int(reason = 'first') AS new_urls", "1 AS new_versions", has_own_body),
         ]
 
     def _write_bodies(self, captures: DataFrame, timeline: Timeline) -> DataFrame:
-        accepted = timeline.rows.where("accepted AND body_sha256 IS NOT NULL").select(*ARRIVAL, "version_no")
-        payloads = captures.where("body_sha256 IS NOT NULL")
-        if is_large(payloads):
-            payloads = sift(payloads, accepted, list(ARRIVAL))
-        bodies = payloads.join(accepted, list(ARRIVAL)).selectExpr("*", "size_bytes AS byte_count", "payload AS body")
-        return self._run.append(BODIES, bodies)
-
-    def _older_bodies(self, changed: DataFrame) -> DataFrame:
-        """The stored bodies that an index needs again, because a page's new versions all came with an empty payload."""
-        if not self._store.is_empty() and self._store.analyzers():
-            without_new_body = changed.where("versions_added > 0 AND body_version <= version_no - versions_added")
-            if not without_new_body.isEmpty():
-                return self._store.bodies(self._keep(without_new_body.select("url", "body_version")))
-        return literal_table(self._store.spark, BODIES.columns)
-
-    def _log(self, batch_id: int | None) -> DataFrame:
-        size = literal_table(self._store.spark, RUNS.columns, [{"urls_after": self._run.size(HEADS)}])
-        totals = union_all([*self._figures, size]).selectExpr(
-            f"{'max(batch_id)' if batch_id is None else batch_id} AS batch_id",
-            *(f"coalesce(sum({name}), 0) AS {name}" for name in RUN_FIGURES),
-        )
-        return self._run.append(RUNS, totals)
+        """Write the accepted payloads, and return each page's last. Of many, the rejected ones never leave the scan."""
+        run, arrival = self._run, list(ARRIVAL)
+        if "payload" not in captures.columns:
+            return literal_table(self._store.spark, BODIES.columns)
+        accepted = timeline.rows.where("accepted AND body_sha256 IS NOT NULL").select("url", *arrival, "version_no")
+        last = aggregate(accepted.groupBy("url"), last=f"max(struct(version_no, {', '.join(arrival)}))")
+        last = last.select("url", "last.*")
+        earlier = accepted.drop("url").join(last, arrival, "left_anti")
+        payloads = captures.selectExpr("*", "size_bytes AS byte_count", "payload AS body")
+
+        def write_last() -> DataFrame:
+            if not is_large(payloads):
+                return run.append(BODIES, payloads.join(last.drop("url"), arrival))
+            arranged = run.layout(BODIES).arranged
+            chosen = arranged(rows_with(payloads, last, arrival, self._keep))
+            return run.append(BODIES, chosen.join(arranged(last.select("url", "version_no")), "url"), in_place=True)
+
+        def write_earlier() -> None:
+            chosen = rows_with(payloads, earlier, arrival, self._keep) if is_large(payloads) else payloads
+            run.append(EARLIER_BODIES, chosen.join(earlier, arrival))
+
+        return concurrently(self._store.spark, write_last, write_earlier)[0]
+
+    def _with_bodies(self, renewed: DataFrame, new_bodies: DataFrame) -> DataFrame:
+        """Records with new versions, by bucket and with their bodies. Those that came without one keep the stored."""
+        arranged = self._run.layout(HEADS).arranged
+        bodies, keeping = new_bodies.select("url", "body"), renewed.where("body_version <= version_no - versions_added")
+        pages = arranged(renewed).join(bodies, "url", "left")
+        if self._store.is_empty() or keeping.isEmpty():
+            return pages
+        stored = self._store.pages(keeping, self._keep).selectExpr("url", "body AS stored_body")
+        return pages.join(stored, "url", "left").selectExpr(*renewed.columns, "nvl(body, stored_body) AS body")
+
+    def _count_urls(self, logged: bool, batch_id: int | None) -> None:
+        url_count = self._store.url_count + self._versions.where("reason = 'first'").count()
+        self._run.properties["url_count"] = url_count
+        if logged:
+            size = literal_table(self._store.spark, RUNS.columns, [{"urls_after": url_count}])
+            totals = union_all([*self._figures, size]).selectExpr(
+                f"{'max(batch_id)' if batch_id is None else batch_id} AS batch_id",
+                *(f"coalesce(sum({name}), 0) AS {name}" for name in RUN_FIGURES),
+            )
+            self._run.append(RUNS, totals)
 
     def finish(self, logged: bool = False, batch_id: int | None = None) -> None:
-        """Update the indexes and make it all visible. If `logged`, the figures go into the store's `runs` table."""
-        concurrently(self._store.spark, *self._index_writes, *([partial(self._log, batch_id)] if logged else []))
+        """Update records and indexes, and make it all visible. If `logged`, the figures go into the `runs` table."""
+        concurrently(self._store.spark, *self._last_writes, partial(self._count_urls, logged, batch_id))
         self._run.commit()
 
 
@@ -209,9 +245,8 @@ def merge_captures(store: PageStore, captures: DataFrame) -> None:
     """Merge captures that are already scraped and come without payloads. Incomplete ones are quarantined."""
     rejects = with_missing_fields(incomplete_captures(captures).dropDuplicates(list(ARRIVAL)))
     checked = union_all([complete_captures(captures), rejects.selectExpr(*CAPTURE, "'missing ' || missing AS problem")])
-    absent = ["binary(NULL) AS payload", "false AS truncated", "string(NULL) AS body_sha256", "binary(NULL) AS block"]
     with ingest_run(store) as run:
-        run.take_scraped(checked.selectExpr("*", *absent))
+        run.take_scraped(checked.selectExpr("*", "string(NULL) AS body_sha256", "binary(NULL) AS block"))
         run.finish()
 
 
@@ -221,25 +256,41 @@ def import_store(spark: SparkSession, root: str, history: DataFrame, analyzer: A
     if not store.is_new():
         raise ValueError(f"{store.root} already holds a store.")
     run = store.begin()
+    run.bucket_count = buckets_for(spark, input_bytes(history))
     versions = history.selectExpr(
         "*",
         "nvl2(body, version_no, NULL) AS body_version",
         "sha2(body, 256) AS body_sha256",
+        "length(body) AS byte_count",
+        "false AS truncated",
         "'imported' AS reason",
         *(f"NULL AS {name}" for name in ARRIVAL),
     )
-    bodies = history.where("body IS NOT NULL").selectExpr("*", "length(body) AS byte_count", "false AS truncated")
     with temporary_tables(spark) as keep:
-        records, indexing = newest_versions(versions, keep), []
-        if analyzer is not None:
-            indexing = index_writes(run, DEFAULT_INDEX, analyzer, records, ScannedIndex(records, analyzer).entries())
-        concurrently(
+        newest, key = newest_versions(versions, keep=keep), ["url", "version_no"]
+
+        def write_heads() -> DataFrame:
+            heads = run.append(HEADS, newest)
+            run.properties["url_count"] = heads.count()
+            return heads
+
+        def write_earlier_bodies() -> None:
+            earlier = rows_with(versions, newest.select(*key), key, keep, "left_anti")
+            run.append(EARLIER_BODIES, earlier.where("body IS NOT NULL"))
+
+        # With a single bucket every page is in its place already, so indexing need not wait for the other tables.
+        indexes_at_once = analyzer is not None and run.bucket_count == 1
+        *_, heads, counts, bodies = concurrently(
             spark,
-            *indexing,
-            lambda: run.append(HEADS, records),
+            *(index_writes(run, DEFAULT_INDEX, analyzer, newest, newest) if indexes_at_once else []),
             lambda: run.append(VERSIONS, versions),
-            lambda: run.append(BODIES, bodies),
-            lambda: run.append(COUNTS, records.where("postings IS NOT NULL")),
+            write_earlier_bodies,
+            write_heads,
+            lambda: run.append(COUNTS, newest.where("postings IS NOT NULL")),
+            lambda: run.append(BODIES, newest.where("body IS NOT NULL")),
         )
+    if analyzer is not None and not indexes_at_once:
+        records = heads.join(counts, "url", "left")
+        concurrently(spark, *index_writes(run, DEFAULT_INDEX, analyzer, records, with_current_bodies(heads, bodies)))
     run.commit()
     return store

@@ -1,74 +1,110 @@
-"""Deleting pages from a store or from its index, and tidying it.
+"""Deleting pages from a store or from its index, and keeping the store in shape.
 
-By default a deletion writes only the urls, which hides their rows until `compact` drops them. With `rewrite`, the
-tables are written without those rows straight away.
+A deletion writes the buckets of its pages anew, without them. The old files stay on disk until the store is compacted
+and the folders that this leaves unused are removed.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from pressvault.operators.boolean import Query, run_queries
 from pressvault.scratch import temporary_tables
-from pressvault.store.pages import DEFAULT_INDEX, PageStore, index_tables
-from pressvault.store.table_set import Run, Table, file_sizes
+from pressvault.session import concurrently
+from pressvault.sources.filesystem import entries
+from pressvault.store.buckets import Table, buckets_for
+from pressvault.store.pages import BODIES, DEFAULT_INDEX, EARLIER_BODIES, HEADS, PageStore, current_bodies
+from pressvault.store.rewrites import delete, rewrite
+from pressvault.store.table_set import Run
 
+# A store is written anew once it calls for so many times its buckets, which costs a constant share of all it takes in.
+_GROWTH = 4
 
-def _remove(run: Run, tables: Sequence[Table], urls: DataFrame, rewrite: bool) -> None:
-    if rewrite:
-        with temporary_tables(urls.sparkSession) as keep:
-            run.rewrite(tables, without=keep(urls))
-    else:
-        run.delete(tables, urls)
+
+def _remove(store: PageStore, run: Run, tables: Sequence[Table], urls: DataFrame) -> dict[Table, int]:
+    with temporary_tables(store.spark) as keep:
+        urls = keep(urls.select("url").distinct())
+        buckets = store.buckets_of(urls)
+        counts = concurrently(store.spark, *(partial(delete, run, table, urls, buckets, keep) for table in tables))
+    return dict(zip(tables, counts))
 
 
-def delete_records(store: PageStore, urls: DataFrame, rewrite: bool = False) -> None:
-    """Delete pages by `url` from versions, bodies, counts, quarantine and all indexes at once.
+def delete_records(store: PageStore, urls: DataFrame, indexes: bool = True) -> None:
+    """Delete pages by `url` from versions, bodies, counts, quarantine and, unless told not to, all `indexes` at once.
 
     A page that is crawled again starts anew at version 1.
     """
     run = store.begin()
-    _remove(run, store.page_tables(), urls.select("url").distinct(), rewrite)
+    run.properties["url_count"] = store.url_count - _remove(store, run, store.page_tables(indexes), urls)[HEADS]
     run.commit()
 
 
-def delete_by_query(store: PageStore, query: Query, name: str = DEFAULT_INDEX, rewrite: bool = False) -> None:
+def delete_by_query(store: PageStore, query: Query, name: str = DEFAULT_INDEX) -> None:
     """Take the matching documents out of an index, in all fields. `Query()` empties it. The pages stay stored."""
-    run, index, tables = store.begin(), store.index(name), index_tables(name)
+    run, tables = store.begin(), store.index_tables(name)
     if query.matches_all:
         for table in tables:
             run.clear(table)
     else:
-        _remove(run, tables, run_queries(index, {name: query}).select("url"), rewrite)
+        _remove(store, run, tables, run_queries(store.index(name), {name: query}))
+    run.commit()
+
+
+def make_room(store: PageStore, run: Run, byte_count: int) -> Run:
+    """Give a store more buckets if it is about to outgrow them, and return the run in which to add so many bytes.
+
+    `run` has written nothing yet. It is either returned, or spent on the new layout.
+    """
+    needed = buckets_for(store.spark, store.byte_count() + byte_count)
+    if needed < store.bucket_count * (2 if store.is_empty() else _GROWTH):
+        return run
+    run.bucket_count = needed
+    rewrite(run, {table: store.read(table, by_bucket=False) for table in store.page_tables() if store.parts(table)})
     run.commit()
+    return store.begin()
 
 
 class Compaction(NamedTuple):
-    """The size of a store's tables before and after, and the superseded folders that are still on disk."""
+    """All that a store has on disk before and after. Removing the `unused_folders` would leave `bytes_in_use`."""
 
     files_before: int
     bytes_before: int
     files_after: int
     bytes_after: int
+    bytes_in_use: int
     unused_folders: list[str]
 
 
-def _files_and_bytes(store: PageStore) -> tuple[int, int]:
-    folders = set().union(*map(store.all_folders, store.all_tables()))
-    sizes = [size for folder in folders for size in file_sizes(folder)]
+def _files_and_bytes(store: PageStore, unused: Sequence[str] = ()) -> tuple[int, int]:
+    folders = [*unused, *(folder for table in store.all_tables() for folder in store.folders(table))]
+    found = (listed for folder in folders for listed in entries(folder, recursive=True))
+    sizes = [entry.size for name, entry in found if name.endswith(".parquet")]
     return len(sizes), sum(sizes)
 
 
 def compact(store: PageStore) -> Compaction:
-    """Rewrite the tables that hold replaced or deleted rows or the small files of several runs.
+    """Rewrite the tables that have changed since the last time, in full files, and set superseded payloads aside.
 
     Each is compared with the old one before anything changes. The superseded folders are then removed as far as they
     were written through this `store` object, so DataFrames read from it earlier must not be used again. Folders of
     earlier jobs are only reported: other readers may still be at work on them.
     """
-    run, before = store.begin(), _files_and_bytes(store)
-    run.rewrite([table for table in store.all_tables() if len(store.all_folders(table)) > 1], verified=True)
+    run, before = store.begin(), _files_and_bytes(store, store.unused_folders())
+
+    def is_compact(table: Table) -> bool:
+        compacted = store.properties.get("compacted", [])
+        return all(folder in compacted and all(sizes.values()) for folder, sizes in store.parts(table).items())
+
+    contents = {table: store.read(table) for table in store.all_tables() if not is_compact(table)}
+    if BODIES in contents:
+        superseded = current_bodies(contents[BODIES], store.read(HEADS), "left_anti")
+        contents[EARLIER_BODIES] = store.read(EARLIER_BODIES).union(superseded)
+        contents[BODIES] = current_bodies(contents[BODIES], store.read(HEADS))
+    rewrite(run, contents, verified=True)
+    run.properties["compacted"] = [folder for table in store.all_tables() for folder in run.parts(table)]
     run.commit()
-    store.remove_own_unused_folders()
-    return Compaction(*before, *_files_and_bytes(store), store.unused_folders())
+    store.remove_own(store.unused_folders())
+    unused = store.unused_folders()
+    return Compaction(*before, *_files_and_bytes(store, unused), _files_and_bytes(store)[1], unused)

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressvault.operators.index import Analyzer, ScannedIndex
+from pressvault.operators.index import Analyzer, Index, ScannedIndex
 from pressvault.operators.versions import newest_versions
 from pressvault.plans.ingest import import_store
-from pressvault.scratch import new_folder
+from pressvault.scratch import materialize, new_folder
 from pressvault.sources.archives import unpack_archive_table
 from pressvault.sources.tables import read_table, read_word_lists
 from pressvault.store.pages import PageStore
@@ -21,6 +21,12 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_versions(read_table(spark, data_dir, "stored_versions"))
 
 
+def requested_pages(spark: SparkSession, data_dir: str, urls: DataFrame, *fields: str) -> DataFrame:
+    """Some fields and the body of the newest stored version of some `url`s. No other body leaves the scan."""
+    versions = read_table(spark, data_dir, "stored_versions").select("url", "version_no", *fields, "body")
+    return newest_versions(versions, urls, materialize)
+
+
 def scanned_index(spark: SparkSession, data_dir: str) -> ScannedIndex:
     """The current records, searchable without writing an index."""
     return ScannedIndex(current_records(spark, data_dir), german_analyzer(spark, data_dir))
@@ -32,6 +38,12 @@ def imported_store(spark: SparkSession, data_dir: str, indexed: bool = True) ->
     return import_store(spark, new_folder(spark, "store"), read_table(spark, data_dir, "stored_versions"), analyzer)
 
 
+def spelling_index(spark: SparkSession, data_dir: str) -> Index:
+    """A written index of the stored versions that keeps the trigrams of its terms. It has no stop words."""
+    history = read_table(spark, data_dir, "stored_versions")
+    return import_store(spark, new_folder(spark, "store"), history, Analyzer(spelling=True)).index()
+
+
 def archive_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the archive files, with a subfolder for each crawl."""
     return unpack_archive_table(read_table(spark, data_dir, "archive_files"), new_folder(spark, "archives"))

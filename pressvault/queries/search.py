@@ -7,7 +7,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 
 from pressvault.functions.markup import Rule, binary_format
-from pressvault.operators import inexact, results
+from pressvault.operators import inexact, results, spelling
 from pressvault.operators.boolean import Query, Range, Term, run_queries
 from pressvault.operators.forms import Forms, match_forms, single_form
 from pressvault.operators.index import Analyzer, Index, ScannedIndex
@@ -15,7 +15,14 @@ from pressvault.operators.scraping import extract_fields
 from pressvault.operators.skew import spread
 from pressvault.operators.vocabulary import label_hits
 from pressvault.plans.export import export_collection
-from pressvault.queries.inputs import current_records, german_analyzer, imported_store, scanned_index
+from pressvault.queries.inputs import (
+    current_records,
+    german_analyzer,
+    imported_store,
+    requested_pages,
+    scanned_index,
+    spelling_index,
+)
 from pressvault.scratch import materialize, new_folder
 from pressvault.sources.tables import read_table
 
@@ -158,7 +165,7 @@ def search_wildcard(
     spark: SparkSession, data_dir: str, patterns: Sequence[str] = ("stadt*", "*haus", "ha?s", "m*rkt?")
 ) -> DataFrame:
     """The pages with words that fit a pattern."""
-    return inexact.wildcard_matches(_unstemmed_index(spark, data_dir), patterns)
+    return inexact.wildcard_matches(spelling_index(spark, data_dir), patterns)
 
 
 def search_fuzzy(
@@ -167,7 +174,12 @@ def search_fuzzy(
     max_edits: Mapping[str, int] = MappingProxyType({"haus": 1, "stadt": 1, "strasse": 2, "brucke": 2}),
 ) -> DataFrame:
     """The pages with near spellings of a word."""
-    return inexact.fuzzy_matches(_unstemmed_index(spark, data_dir), max_edits)
+    return inexact.fuzzy_matches(spelling_index(spark, data_dir), max_edits)
+
+
+def suggest_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word of each form, how many pages have it, and a near spelling that more pages have."""
+    return spelling.suggest_spellings(spelling_index(spark, data_dir), read_table(spark, data_dir, "search_forms"))
 
 
 def search_proximity(
@@ -204,10 +216,10 @@ def export_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     index = scanned_index(spark, data_dir)
     sites = ["*morlinblatt.example.org", "*vantrapost.example.net"]
     hits = match_forms(index, single_form(index, word="Wasser", sites=sites, date_from="2013-09-01"))
-    described = ["url", "version_no", "capture_ts", "headline", "date_published"]
-    chosen = current_records(spark, data_dir).join(materialize(hits.select("url")), "url", "left_semi")
-    manifest = export_collection(chosen.select(*described, "content_type", "body"), new_folder(spark, "collection"))
-    return manifest.select(*described, "byte_count", "body_sha256", "file_name")
+    described = ["capture_ts", "headline", "date_published"]
+    chosen = requested_pages(spark, data_dir, hits, *described, "content_type")
+    manifest = export_collection(chosen, new_folder(spark, "collection"))
+    return manifest.select("url", "version_no", *described, "byte_count", "body_sha256", "file_name")
 
 
 def cluster_hits(spark: SparkSession, data_dir: str, word: str = "stadt") -> DataFrame:

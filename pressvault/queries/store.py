@@ -1,27 +1,32 @@
 """Jobs on a page store. Each works on a new store and reads its result back from what it wrote."""
 
 import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pressvault.operators.boolean import Query, Term
 from pressvault.operators.frames import aggregate, union_all
+from pressvault.operators.index import Index
 from pressvault.operators.responses import RECORD_KEY
 from pressvault.operators.scraping import SiteRules
 from pressvault.operators.skew import HotKeys, look_up
 from pressvault.operators.versions import answer_requests
-from pressvault.plans import export, indexing, ingest, preservation, records
+from pressvault.plans import export, indexing, ingest, preservation, records, requests
 from pressvault.plans.monthly import run_monthly
-from pressvault.queries.inputs import archive_folder, current_records, german_analyzer, imported_store
+from pressvault.queries.inputs import archive_folder, german_analyzer, imported_store, requested_pages
 from pressvault.schemas import RECORD
 from pressvault.scratch import new_folder
 from pressvault.session import concurrently
 from pressvault.sources.archives import crawl_folder, list_archives, read_archives
 from pressvault.sources.tables import crawl_ids, read_table
-from pressvault.store.pages import BODIES, COUNTS, DEFAULT_INDEX, RUNS, PageStore
+from pressvault.store.pages import COUNTS, DEFAULT_INDEX, HEADS, RUNS, PageStore
 
 _log = logging.getLogger(__name__)
 
+_IMAGES_AND_WEATHER = Query(should=[Term("content_type", "image"), Term("body", "wetter")])
+_SNAPSHOT_MOMENT = datetime(2014, 2, 4, tzinfo=UTC)
+
 
 def _requests(spark: SparkSession, data_dir: str, verb: str) -> DataFrame:
     return read_table(spark, data_dir, "record_requests").where(f"verb = '{verb}'")
@@ -32,7 +37,7 @@ def _inventory(store: PageStore) -> DataFrame:
     index = store.index()
     parts = [
         store.versions().select("url", "version_no", "capture_ts", "body_version"),
-        store.read(BODIES).selectExpr("url", "version_no AS body_no", "byte_count"),
+        store.bodies().selectExpr("url", "version_no AS body_no", "byte_count"),
         store.read(COUNTS),
         index.documents.selectExpr("url", "version_no AS indexed_version"),
         index.entries().selectExpr("url", "1 AS entry"),
@@ -51,6 +56,13 @@ def _inventory(store: PageStore) -> DataFrame:
     )
 
 
+def _entry_digests(index: Index) -> DataFrame:
+    """The number of each url's entries, and the SHA-256 of them all as sorted lines like `body haus 3,17`."""
+    line = "concat_ws(' ', field_name, term, array_join(CAST(positions AS array<string>), ','))"
+    digest = f"sha2(array_join(sort_array(collect_list({line})), chr(10)), 256)"
+    return aggregate(index.entries().groupBy("url"), entry_count="count(*)", entries_sha256=digest)
+
+
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a folder of crawl archives into a new, indexed store and list every version in it."""
     folder, analyzer = archive_folder(spark, data_dir), german_analyzer(spark, data_dir)
@@ -136,34 +148,79 @@ def update_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's current record from a written store, with the length and digest of its body, without a shuffle."""
+    pages = imported_store(spark, data_dir, indexed=False).pages()
+    return pages.selectExpr(*RECORD, "bigint(length(body)) AS byte_count", "sha2(body, 256) AS body_sha256")
+
+
 def get_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every `get` request with the page's current record, whole or only the fields asked for."""
-    return answer_requests(_requests(spark, data_dir, "get"), current_records(spark, data_dir))
+    """Answer every `get` request from its bucket of a written store, with the whole record or the fields asked for."""
+    requests = _requests(spark, data_dir, "get")
+    return answer_requests(requests, imported_store(spark, data_dir, indexed=False).records(requests))
 
 
 def export_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archived bytes of every page with a `body` request to a folder, and list the files."""
-    requested = _requests(spark, data_dir, "body").select("url").distinct()
-    stored = current_records(spark, data_dir).select("url", "version_no", "content_type", "body")
-    files = export.export_bodies(stored.join(requested, "url", "left_semi"), new_folder(spark, "export"))
+    pages = requested_pages(spark, data_dir, _requests(spark, data_dir, "body"), "content_type")
+    files = export.export_bodies(pages, new_folder(spark, "export"))
     return files.select("url", "version_no", "content_type", "byte_count", "body_sha256", "file_name")
 
 
+def export_snapshot(spark: SparkSession, data_dir: str, moment: datetime = _SNAPSHOT_MOMENT) -> DataFrame:
+    """Like `export_bodies` for the pages as they were last captured up to a moment, from a written store."""
+    store = imported_store(spark, data_dir, indexed=False)
+    pages = export.fetch_as_of(store, _requests(spark, data_dir, "body"), moment)
+    files = export.export_bodies(pages, new_folder(spark, "export"))
+    return files.select("url", "version_no", "capture_ts", "content_type", "byte_count", "body_sha256", "file_name")
+
+
+def apply_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work through all requests in time order, and give each answer with whether store and index keep its page."""
+    store, asked = imported_store(spark, data_dir), read_table(spark, data_dir, "record_requests")
+    answers = requests.apply_requests(store, asked, new_folder(spark, "answers"))
+    buckets = store.buckets_of(answers)
+    stored, indexed = (
+        store.of_urls(store.read(table, buckets), answers).selectExpr("url", f"true AS {name}")
+        for table, name in ((HEADS, "is_stored"), (store.index_tables().documents, "is_indexed"))
+    )
+    checked = look_up(answers, stored.join(indexed, "url", "full"), HotKeys.of(answers, "url"), ["request_id"])
+    afterwards = ["is_stored IS NOT NULL AS stored_after", "is_indexed IS NOT NULL AS indexed_after"]
+    return checked.selectExpr(*answers.columns, *afterwards)
+
+
 def delete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete every page with a `delete` request from store and index together, and list what is left."""
     store = imported_store(spark, data_dir)
-    records.delete_records(store, _requests(spark, data_dir, "delete"), rewrite=True)
+    records.delete_records(store, _requests(spark, data_dir, "delete"))
     return _inventory(store).select("url", "version_count", "newest_version", "body_bytes", "in_index")
 
 
 def delete_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take images and weather pages out of the index while they stay stored, and list every page's state."""
     store = imported_store(spark, data_dir)
-    unwanted = Query(should=[Term("content_type", "image"), Term("body", "wetter")])
-    records.delete_by_query(store, unwanted, rewrite=True)
+    records.delete_by_query(store, _IMAGES_AND_WEATHER)
     return _inventory(store).select("url", "version_count", "in_index", "index_entries")
 
 
+def repair_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: let store and index drift apart in every way, then mend the index from those two alone.
+
+    The result is what was found for each page, beside what the mended index holds of it.
+    """
+    store = imported_store(spark, data_dir)
+    records.delete_by_query(store, _IMAGES_AND_WEATHER)
+    ingest.ingest_records(store, read_table(spark, data_dir, "warc_records"), ingest.IngestOptions(indexes=False))
+    records.delete_records(store, _requests(spark, data_dir, "delete"), indexes=False)
+
+    reopened = PageStore(spark, store.root)
+    findings = indexing.repair_index(reopened, new_folder(spark, "findings"))
+    index = reopened.index()
+    mended = findings.join(index.documents, "url", "left").join(_entry_digests(index), "url", "left")
+    described = ["version_no", "postings", "nvl(entry_count, 0) AS index_entries", "entries_sha256"]
+    return mended.selectExpr(*findings.columns, *described)
+
+
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the records crawl by crawl, delete the requested pages and compact the store.
 
@@ -175,10 +232,9 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     records.delete_records(store, _requests(spark, data_dir, "delete"))
     _log.info("Compacted %s: %s", store.root, records.compact(store))
 
-    index, lines = store.index(), "sort_array(collect_list(concat_ws(' ', field_name, term, array_join(places, ','))))"
-    entries = index.entries().selectExpr("*", "CAST(positions AS array<string>) AS places").groupBy("url")
-    entries = aggregate(entries, entry_count="count(*)", entries_sha256=f"sha2(array_join({lines}, chr(10)), 256)")
-    indexed = index.documents.selectExpr("url", "version_no", "true AS is_indexed").join(entries, "url", "left")
+    index = store.index()
+    indexed = index.documents.selectExpr("url", "version_no", "true AS is_indexed")
+    indexed = indexed.join(_entry_digests(index), "url", "left")
     results = ["is_indexed IS NOT NULL AS in_index", "nvl(entry_count, 0) AS index_entries", "entries_sha256"]
     return store.history().join(indexed, ["url", "version_no"], "left").selectExpr(*RECORD, "body_sha256", *results)
 

@@ -1,21 +1,26 @@
 """The streams, fed with the recorded crawls one after another and restarted between them."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pressvault.operators.frames import aggregate
 from pressvault.operators.responses import RESPONSE_MIME
+from pressvault.operators.skew import input_bytes
 from pressvault.queries.inputs import current_records, german_analyzer, imported_store
 from pressvault.schemas import ARRIVAL
 from pressvault.scratch import new_folder
+from pressvault.session import parallelism
 from pressvault.sources.tables import read_table
+from pressvault.store.buckets import buckets_for
 from pressvault.store.table_set import TableSet
 from pressvault.streaming import captures
 from pressvault.streaming.archives import read_streamed_records, start_ingest_stream, start_record_stream
 from pressvault.streaming.common import capture_stream
 from pressvault.streaming.replay import replay_archives, replay_captures
+from pressvault.streaming.versions import VERSION_FEED, start_version_feed
 
 
 def stream_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +55,11 @@ def _replayed(spark: SparkSession, data_dir: str, start: Callable[..., Streaming
 
 def stream_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of new page versions from a stream of captures."""
-    tables = _replayed(spark, data_dir, captures.start_version_feed, current_records(spark, data_dir))
-    return tables.read(captures.VERSION_FEED).select("url", "version_no", *ARRIVAL, "capture_ts", "reason")
+    heads = current_records(spark, data_dir)
+    expected_bytes = input_bytes(heads) + input_bytes(read_table(spark, data_dir, "captures"))
+    partitions = max(parallelism(spark), buckets_for(spark, expected_bytes))
+    tables = _replayed(spark, data_dir, partial(start_version_feed, partitions=partitions), heads)
+    return tables.read(VERSION_FEED).select("url", "version_no", *ARRIVAL, "capture_ts", "reason")
 
 
 def stream_crawl_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,25 @@
-"""The page store: every version of every page, their payloads, comment counts and search indexes."""
+"""The page store: every version of every page, their payloads, comment counts and search indexes.
+
+All that is known of a page lies in the bucket of its url, in every table. The tables about its present state are
+bucketed, so they join where they lie. Those about its past may be as large as they like for one page.
+"""
 
 import re
+from functools import partial
 from typing import Any, NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pressvault.operators.index import Analyzer, WrittenIndex
-from pressvault.operators.selection import among
-from pressvault.operators.skew import HotKeys, look_up
+from pressvault.operators.addresses import addressed, has_addresses, rows_at
+from pressvault.operators.index import Analyzer
+from pressvault.operators.selection import among_few
+from pressvault.operators.skew import HotKeys, is_large, look_up
 from pressvault.schemas import ARRIVAL, RECORD, VERSIONED_FIELDS
-from pressvault.store.table_set import Table, TableSet
+from pressvault.scratch import Materializer, materialize
+from pressvault.store.buckets import Table
+from pressvault.store.table_set import TableSet
+from pressvault.store.terms import WrittenIndex, write_dictionary
 
 DEFAULT_INDEX = "web"
 
@@ -21,17 +30,21 @@ _BODY_POINTER = {"body_version": "bigint", "body_sha256": "string"}
 
 VERSIONS = Table("versions", {**_VERSION_KEY, **VERSIONED_FIELDS, **_BODY_POINTER, "reason": "string", **ARRIVAL})
 # The newest version of each page. Ingests and look-ups read this, and never the history.
-HEADS = Table("heads", {**_VERSION_KEY, **VERSIONED_FIELDS, **_BODY_POINTER}, sorted_by="url", counted=True)
-_PAYLOAD = {"content_type": "string", "byte_count": "bigint", "truncated": "boolean", "body": "binary"}
-BODIES = Table("bodies", {**_VERSION_KEY, **_PAYLOAD})
-COUNTS = Table("counts", {"url": "string", "postings": "int"}, sorted_by="url")
+HEADS = Table("heads", {**_VERSION_KEY, **VERSIONED_FIELDS, **_BODY_POINTER}, bucketed=True)
+COUNTS = Table("counts", {"url": "string", "postings": "int"}, bucketed=True)
+
+# A run adds each page's last payload to the first of these, and all others to the second. So the first has all current
+# payloads, and no page can crowd one of its buckets.
+_PAYLOAD = {**_VERSION_KEY, "content_type": "string", "byte_count": "bigint", "truncated": "boolean", "body": "binary"}
+BODIES = Table("bodies", _PAYLOAD, bucketed=True, file_rows=4096)
+EARLIER_BODIES = Table("earlier_bodies", _PAYLOAD, file_rows=4096)
+
 QUARANTINE = Table("quarantine", {**ARRIVAL, "url": "string", "problem": "string", "block": "binary"})
-FILES = Table(
-    "files", {"file_name": "string", "batch_id": "bigint", "byte_count": "bigint", "path": "string"}, ("file_name",)
-)
+_FILE = {"file_name": "string", "batch_id": "bigint", "byte_count": "bigint", "path": "string"}
+FILES = Table("files", _FILE, ("file_name",), buckets=1)
 
 RUN_FIGURES = ("staged_files", "capture_count", "rejects", "new_urls", "new_versions", "bodies_written", "urls_after")
-RUNS = Table("runs", {"batch_id": "bigint", **dict.fromkeys(RUN_FIGURES, "bigint")}, ("batch_id",))
+RUNS = Table("runs", {"batch_id": "bigint", **dict.fromkeys(RUN_FIGURES, "bigint")}, ("batch_id",), buckets=1)
 
 _TERM_ENTRY = {
     "field_name": "string",
@@ -40,11 +53,8 @@ _TERM_ENTRY = {
     "tf": "int",
     "positions": "array<int>",
     "field_length": "int",
-    "shelf": "int",
 }
-
-# Bodies are fetched from just the files that hold them while those are no more than this.
-_MAX_NAMED_FILES = 10_000
+_ENTRIES_PER_FILE = 8 << 20
 
 
 class IndexTables(NamedTuple):
@@ -52,37 +62,77 @@ class IndexTables(NamedTuple):
     terms: Table
 
 
-def index_tables(name: str) -> IndexTables:
+def index_tables(name: str, analyzer: Analyzer) -> IndexTables:
     """The documents and the term entries of a named index.
 
-    Entries lie in a folder for each field and shelf of terms. There each file covers its own documents, sorted by
-    term. That takes no shuffle, no frequent word makes a task large, and urls compress to a small dictionary per file.
+    A bucket's entries are cut into files by ranges of field, term and url. So an update stays within the buckets of its
+    pages, and the entries of a frequent word are shared among all buckets.
     """
     if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
         raise ValueError(f"An index name consists of letters, digits, '_' and '-', unlike {name!r}.")
-    documents = Table(f"index.{name}.documents", {**RECORD, "url_terms": "array<string>"}, counted=True)
-    terms = Table(f"index.{name}.terms", _TERM_ENTRY, sorted_by="term", partitioned_by=("field_name", "shelf"))
+    documents = Table(f"index.{name}.documents", {**RECORD, "url_terms": "array<string>"}, bucketed=True)
+    terms = Table(
+        f"index.{name}.terms",
+        _TERM_ENTRY,
+        bucketed=True,
+        sorted_by=("field_name", "term", "url"),
+        file_rows=_ENTRIES_PER_FILE,
+        summarize=partial(write_dictionary, with_grams=analyzer.spelling),
+    )
     return IndexTables(documents, terms)
 
 
 def index_settings(analyzer: Analyzer) -> dict[str, Any]:
     """An index records its analysis, so that updates and queries cannot disagree with it."""
-    return {"stop_words": sorted(analyzer.stop_words), "binary_documents": analyzer.binary_documents}
+    return vars(analyzer) | {"stop_words": sorted(analyzer.stop_words)}
+
 
+def with_bodies(versions: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Add to each version the `body` that its `body_version` points to, or null."""
+    pointed_to = bodies.selectExpr("url", "version_no AS body_version", "body")
+    return versions.join(pointed_to, ["url", "body_version"], "left")
 
-def with_bodies(records: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Add to each record the `body` that its `body_version` points to, or null."""
-    return records.join(bodies.selectExpr("url", "version_no AS body_version", "body"), ["url", "body_version"], "left")
+
+def current_bodies(bodies: DataFrame, records: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of `BODIES` that current records point to, or with `left_anti` the others. Both lie by bucket."""
+    pointers = records.selectExpr("url AS page", "body_version").hint("shuffle_hash")
+    # No payload is newer than the current one. An equality would be a second join key, for which Spark would shuffle.
+    return bodies.join(pointers, F.expr("url = page AND version_no >= body_version"), how)
+
+
+def with_current_bodies(records: DataFrame, bodies: DataFrame) -> DataFrame:
+    """`with_bodies` for current records and rows of `BODIES` that lie by bucket, which takes no exchange."""
+    return records.join(current_bodies(bodies, records).select("url", "body"), "url", "left")
 
 
 class PageStore(TableSet):
     """The tables of one web archive. A location that holds nothing yet is an empty store."""
 
+    @property
+    def url_count(self) -> int:
+        return self.properties.get("url_count", 0)
+
     def is_empty(self) -> bool:
-        return not self.folders(VERSIONS)
+        return not self.parts(VERSIONS)
+
+    def byte_count(self) -> int:
+        """The size of the current rows in all tables about pages."""
+        return sum(sum(sizes.values()) for table in self.page_tables() for sizes in self.parts(table).values())
 
-    def versions(self) -> DataFrame:
-        return self.read(VERSIONS)
+    def buckets_of(self, urls: DataFrame) -> set[int]:
+        return self.layout(HEADS).buckets_of(urls)
+
+    def of_urls(self, rows: DataFrame, urls: DataFrame) -> DataFrame:
+        """Those rows of a bucketed table that have one of some `url`s. Only the urls are shuffled, if anything."""
+        urls = urls.select("url").distinct()
+        return among_few(rows, urls) or rows.join(self.layout(HEADS).arranged(urls), "url", "left_semi")
+
+    def versions(self, urls: DataFrame | None = None) -> DataFrame:
+        """Every version of every page, or of some `url`s."""
+        if urls is None:
+            return self.read(VERSIONS)
+        versions = self.read(VERSIONS, self.buckets_of(urls))
+        return look_up(versions, urls.select("url").distinct(), HotKeys.of(versions, "url"), ["version_no"], "inner")
 
     def history(self) -> DataFrame:
         """Every version, with its page's current comment count."""
@@ -90,22 +140,36 @@ class PageStore(TableSet):
         return look_up(versions, self.read(COUNTS), HotKeys.of(versions, "url"), ["version_no"])
 
     def records(self, urls: DataFrame | None = None) -> DataFrame:
-        """The newest version of each page with its comment count, optionally for some `url`s only."""
-        return self.read(HEADS, keys=urls).join(self.read(COUNTS, keys=urls), "url", "left")
+        """The newest version of each page with its comment count. For some `url`s, only their buckets are read."""
+        return self._records(urls, urls and self.buckets_of(urls))
+
+    def _records(self, urls: DataFrame | None, buckets: set[int] | None) -> DataFrame:
+        heads = self.read(HEADS, buckets)
+        return (heads if urls is None else self.of_urls(heads, urls)).join(self.read(COUNTS, buckets), "url", "left")
 
-    def bodies(self, records: DataFrame | None = None) -> DataFrame:
-        """All stored payloads, or those that some records' `url` and `body_version` point to.
+    def pages(self, urls: DataFrame | None = None, keep: Materializer = materialize) -> DataFrame:
+        """The `records` with their `body`, which goes through no exchange however many are asked for.
 
-        For a selection, a pass over the keys alone first finds the files that are worth reading.
+        For some `url`s, a pass over the keys in their buckets first finds the files that are worth opening.
         """
-        if records is None or not self.folders(BODIES):
-            return self.read(BODIES)
-        wanted = records.selectExpr("url", "body_version AS version_no")
-        keys = self.scan(BODIES, self.folders(BODIES)).select("url", "version_no", "_metadata.file_path")
-        holders = among(keys, wanted, list(_VERSION_KEY)).select("file_path").distinct()
-        files = [unquote(row.file_path) for row in holders.take(_MAX_NAMED_FILES + 1)]
-        candidates = self.read(BODIES, files if len(files) <= _MAX_NAMED_FILES else None)
-        return among(candidates, wanted, list(_VERSION_KEY))
+        buckets = urls and self.buckets_of(urls)
+        records, bodies = self._records(urls, buckets), self.read(BODIES, buckets)
+        if urls is not None and is_large(bodies):
+            bodies = rows_at(bodies, current_bodies(addressed(bodies), records), keep, otherwise=bodies)
+        return with_current_bodies(records, bodies)
+
+    def bodies(self, versions: DataFrame | None = None, keep: Materializer = materialize) -> DataFrame:
+        """All stored payloads, or by their addresses those that some versions' `url` and `body_version` point to."""
+        buckets = versions and self.buckets_of(versions)
+
+        def chosen(table: Table) -> DataFrame:
+            rows = self.read(table, buckets, by_bucket=False)
+            if versions is None or not has_addresses(rows):
+                return rows
+            wanted = versions.selectExpr("url", "body_version AS version_no")
+            return rows_at(rows, addressed(rows).join(wanted, list(_VERSION_KEY), "left_semi"), keep)
+
+        return chosen(BODIES).union(chosen(EARLIER_BODIES))
 
     def unseen_files(self, files: DataFrame) -> DataFrame:
         """The rows whose `file_name` no finished run has ingested."""
@@ -114,21 +178,23 @@ class PageStore(TableSet):
     def analyzers(self) -> dict[str, Analyzer]:
         """The analysis of each index, by name."""
         return {
-            name: Analyzer(frozenset(settings["stop_words"]), settings["binary_documents"])
+            name: Analyzer(**settings | {"stop_words": frozenset(settings["stop_words"])})
             for name, settings in self.properties.get("indexes", {}).items()
         }
 
-    def index(self, name: str = DEFAULT_INDEX) -> WrittenIndex:
+    def index_tables(self, name: str = DEFAULT_INDEX) -> IndexTables:
         analyzers = self.analyzers()
         if name not in analyzers:
             raise ValueError(f"{self.root} has no index {name!r}; it has {sorted(analyzers)}.")
-        documents, terms = index_tables(name)
-        return WrittenIndex(self.read(documents), self.read(terms), analyzers[name], self.size(documents))
+        return index_tables(name, analyzers[name])
+
+    def index(self, name: str = DEFAULT_INDEX) -> WrittenIndex:
+        return WrittenIndex(self, *self.index_tables(name), self.analyzers()[name])
 
-    def page_tables(self) -> list[Table]:
-        """All tables that hold something of a page."""
-        indexes = [table for name in self.analyzers() for table in index_tables(name)]
-        return [VERSIONS, HEADS, BODIES, COUNTS, QUARANTINE, *indexes]
+    def page_tables(self, indexes: bool = True) -> list[Table]:
+        """All tables that hold something of a page, with or without those of the `indexes`."""
+        indexed = [table for name in self.analyzers() for table in self.index_tables(name)] if indexes else []
+        return [VERSIONS, HEADS, COUNTS, BODIES, EARLIER_BODIES, QUARANTINE, *indexed]
 
     def all_tables(self) -> list[Table]:
         return [*self.page_tables(), FILES, RUNS]

@@ -1,54 +1,30 @@
 """Parquet tables that change together, one run at a time.
 
-A run writes new folders and then one small file that names the folders making up each table. Readers follow the
-newest such file, so they see all of a run or none of it, and a run that died needs no clean-up. Nothing is ever
-overwritten, and a job removes no folder that it did not write itself. There is one writer at a time.
+A run writes new folders, and then a commit marker that says which buckets of which folders make up each table. Readers
+follow the newest marker, so they see all of a run or none of it. To change rows, a run writes their buckets anew, so
+reading takes no merging. A job removes no folder that it did not write itself. There is one writer at a time.
 
     <root>/_commits/0000000007.json
-    <root>/<table>/run=0000000007-<random>/[<column>=<value>/...]*.parquet
+    <root>/<table>/run=0000000007-<random>/
 """
 
 import copy
 import json
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Collection
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pressvault.operators.selection import among
-from pressvault.operators.skew import input_bytes
-from pressvault.schemas import Columns, ddl
-from pressvault.session import concurrently
 from pressvault.sources.filesystem import create_file, entries, exists, hadoop_path, open_file, qualify
-from pressvault.sources.tables import literal_table
+from pressvault.store.buckets import Layout, Table
 
-_RUN_FOLDER = re.compile(r"[^/]+/run=\d{10}-[0-9a-f]{32}")
-_LAYOUT = 2
-_FILE_BYTES = 128 << 20
+_RUN_FOLDER = re.compile(r"run=\d{10}-[0-9a-f]{32}")
+_LAYOUT = 3
 
-
-@dataclass(frozen=True)
-class Table:
-    """A table's name and columns, the key by which rows are replaced or deleted, and the order within its files.
-
-    Each run divides its rows into subfolders by the `partitioned_by` columns. A `counted` table keeps its size.
-    """
-
-    name: str
-    columns: Columns
-    key: tuple[str, ...] = ("url",)
-    sorted_by: str | None = None
-    partitioned_by: tuple[str, ...] = ()
-    counted: bool = False
-
-    @property
-    def keys_alone(self) -> "Table":
-        return Table("deleted_keys", {name: self.columns[name] for name in self.key}, self.key)
+# For each folder of a table, the bytes in each of its buckets, or 0 where a later run has replaced the bucket.
+Parts = dict[str, dict[str, int]]
 
 
 class TableSet:
@@ -65,7 +41,7 @@ class TableSet:
     def refresh(self) -> None:
         """Move on to the newest finished run."""
         commits = [name for name, _ in entries(f"{self.root}/_commits") if name.endswith(".json")]
-        self.state = {"layout": _LAYOUT, "run": 0, "rows": {}, "retired": {}, "sizes": {}, "properties": {}}
+        self.state = {"layout": _LAYOUT, "run": 0, "buckets": 1, "tables": {}, "properties": {}}
         if commits:
             with open_file(f"{self.root}/_commits/{max(commits)}") as newest:
                 self.state = json.loads(newest.read())
@@ -80,46 +56,30 @@ class TableSet:
     def properties(self) -> dict[str, Any]:
         return self.state["properties"]
 
-    def folders(self, table: Table) -> list[str]:
-        return [f"{self.root}/{folder}" for folder in self.state["rows"].get(table.name, [])]
-
-    def retired_folders(self, table: Table) -> list[str]:
-        """The folders whose keys retire the rows that earlier runs wrote."""
-        return [f"{self.root}/{folder}" for folder in self.state["retired"].get(table.name, [])]
-
-    def all_folders(self, table: Table) -> set[str]:
-        return {*self.folders(table), *self.retired_folders(table)}
-
-    def has_retired_rows(self, table: Table) -> bool:
-        return table.name in self.state["retired"]
-
-    def size(self, table: Table) -> int:
-        """The number of rows in a counted table."""
-        return self.state["sizes"].get(table.name, 0)
-
-    def scan(self, table: Table, locations: list[str]) -> DataFrame:
-        """The rows in some of a table's folders or files, replaced ones included, with the `run_no` that wrote them."""
-        columns = {**table.columns, "run_no": "bigint"}
-        if not locations:
-            return literal_table(self.spark, columns)
-        reader = self.spark.read.schema(ddl(columns))
-        if table.partitioned_by:
-            return reader.option("basePath", f"{self.root}/{table.name}").parquet(*locations).select(*columns)
-        return reader.parquet(*locations)
+    @property
+    def bucket_count(self) -> int:
+        return self.state["buckets"]
 
-    def read(self, table: Table, files: list[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """A table's rows without those that a later run retired, optionally of some `files` or some `keys` only."""
+    def layout(self, table: Table, bucket_count: int | None = None) -> Layout:
+        count = table.buckets or bucket_count or self.bucket_count
+        return Layout(self.spark, table, f"{self.root}/{table.name}", count)
 
-        def chosen(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else among(rows, keys, table.key)
+    def parts(self, table: Table) -> Parts:
+        return self.state["tables"].get(table.name, {})
 
-        rows = chosen(self.scan(table, self.folders(table) if files is None else files))
-        if self.has_retired_rows(table):
-            retired = chosen(self.scan(table.keys_alone, self.retired_folders(table)))
-            same_key = " AND ".join(f"written.{name} = retired.{name}" for name in table.key)
-            is_retired = F.expr(f"{same_key} AND written.run_no < retired.run_no")
-            rows = rows.alias("written").join(retired.alias("retired"), is_retired, "left_anti")
-        return rows.drop("run_no")
+    def folders(self, table: Table) -> list[str]:
+        return [f"{self.root}/{table.name}/{folder}" for folder in self.parts(table)]
+
+    def read(
+        self, table: Table, buckets: Collection[int] | None = None, parts: Parts | None = None, by_bucket: bool = True
+    ) -> DataFrame:
+        """A table's rows, optionally those of some `buckets` or some of its `parts` only. See `Layout.scan`."""
+        chosen = {}
+        for folder, sizes in (self.parts(table) if parts is None else parts).items():
+            current = {int(bucket) for bucket, size in sizes.items() if size}
+            if wanted := current if buckets is None else current.intersection(buckets):
+                chosen[folder] = wanted if len(wanted) < len(sizes) else None
+        return self.layout(table).scan(chosen, by_bucket)
 
     def begin(self) -> "Run":
         self.refresh()
@@ -127,135 +87,72 @@ class TableSet:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished runs, which may be removed once no job is running."""
-        used = {folder for kind in ("rows", "retired") for folders in self.state[kind].values() for folder in folders}
         tables = [name for name, entry in entries(self.root) if not entry.is_file]
-        present = {f"{table}/{name}" for table in tables for name, _ in entries(f"{self.root}/{table}")}
-        return [f"{self.root}/{folder}" for folder in sorted(present - used) if _RUN_FOLDER.fullmatch(folder)]
+        return sorted(
+            f"{self.root}/{table}/{folder}"
+            for table in tables
+            for folder, _ in entries(f"{self.root}/{table}")
+            if _RUN_FOLDER.fullmatch(folder) and folder not in self.state["tables"].get(table, {})
+        )
 
-    def remove_own_unused_folders(self) -> None:
-        """Remove the unused folders that were written through this very object. Those of earlier jobs stay."""
-        for folder in self.own_folders.intersection(self.unused_folders()):
+    def remove_own(self, folders: Collection[str]) -> None:
+        """Remove those of some folders that were written through this very object. Those of earlier jobs stay."""
+        for folder in self.own_folders.intersection(folders):
             filesystem, path = hadoop_path(self.spark, folder)
             filesystem.delete(path, True)
 
 
-def file_sizes(folder: str) -> list[int]:
-    return [entry.size for name, entry in entries(folder, recursive=True) if name.endswith(".parquet")]
-
-
-def _in_full_files(rows: DataFrame) -> DataFrame:
-    return rows.coalesce(1 + input_bytes(rows) // _FILE_BYTES)
-
-
 class Run:
-    """Changes that nobody sees until `commit`. Different tables may be written from different threads."""
-
-    def __init__(self, tables: TableSet):
-        self._tables = tables
-        self._state = copy.deepcopy(tables.state) | {"run": tables.state["run"] + 1}
-
-    @property
-    def number(self) -> int:
-        return self._state["run"]
-
-    @property
-    def properties(self) -> dict[str, Any]:
-        return self._state["properties"]
-
-    def size(self, table: Table) -> int:
-        """The number of rows that a counted table has with this run's changes."""
-        return self._state["sizes"].get(table.name, 0)
-
-    def _write(self, table: Table, rows: DataFrame, run_no: str | None = None) -> str:
-        folder = f"{table.name}/run={self.number:010d}-{uuid4().hex}"
-        self._tables.own_folders.add(f"{self._tables.root}/{folder}")
-        typed = [f"CAST({column} AS {data_type}) AS {column}" for column, data_type in table.columns.items()]
-        rows = rows.selectExpr(*typed, run_no or f"{self.number}L AS run_no")
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions(*table.partitioned_by, table.sorted_by)
-        rows.write.parquet(f"{self._tables.root}/{folder}", partitionBy=list(table.partitioned_by))
-        return folder
-
-    def _retire(self, table: Table, keys_folder: str) -> None:
-        if self._tables.folders(table):
-            self._state["retired"].setdefault(table.name, []).append(keys_folder)
-            if table.counted:
-                keys = self._tables.scan(table.keys_alone, [f"{self._tables.root}/{keys_folder}"])
-                self._state["sizes"][table.name] -= self._tables.read(table, keys=keys).count()
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows and return them as written."""
-        folder = self._write(table, rows)
-        self._state["rows"].setdefault(table.name, []).append(folder)
-        written = self._tables.scan(table, [f"{self._tables.root}/{folder}"]).drop("run_no")
-        if table.counted:
-            self._state["sizes"][table.name] = self.size(table) + written.count()
-        return written
-
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows with distinct keys and retire the earlier rows with those, without rewriting the table."""
-        written = self.append(table, rows)
-        self._retire(table, self._state["rows"][table.name][-1])
-        return written
-
-    def delete(self, tables: Sequence[Table], keys: DataFrame) -> None:
-        """Retire what earlier runs wrote under some distinct keys, in tables that share their key."""
-        if any(map(self._tables.folders, tables)):
-            folder = self._write(tables[0].keys_alone, keys)
-            for table in tables:
-                self._retire(table, folder)
-
-    def clear(self, table: Table) -> None:
-        for kind in ("rows", "retired", "sizes"):
-            self._state[kind].pop(table.name, None)
+    """Changes to `tables` that nobody sees until `commit`. Different tables may be written from different threads.
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table."""
-        self.clear(table)
-        return self.append(table, rows)
-
-    def rewrite(self, tables: Sequence[Table], without: DataFrame | None = None, verified: bool = False) -> None:
-        """Write tables anew in files of full size, without their retired rows and optionally without some keys.
-
-        If `verified`, each table is read back, and it is an error if its rows differ from those meant to be written.
-        """
-
-        def digest(rows: DataFrame) -> tuple:
-            return rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first()
-
-        def rewrite_one(table: Table) -> None:
-            rows = self._tables.read(table)
-            rows = rows if without is None else rows.join(without, list(table.key), "left_anti")
-            written = self.replace(table, _in_full_files(rows))
-            if verified and digest(written) != digest(rows.select(*table.columns)):
-                raise RuntimeError(f"The rewritten table {table.name} differs from the old one.")
-
-        present = filter(self._tables.folders, tables)
-        concurrently(self._tables.spark, *(partial(rewrite_one, table) for table in present))
-
-    def merge_small_folders(self, tables: Sequence[Table], spared: int) -> None:
-        """Unite all but the `spared` largest folders of each table, and those of its retired keys.
-
-        Rows keep the number of the run that wrote them, so exactly the same ones stay retired.
-        """
-
-        def merge(folders: list[str], layout: Table) -> None:
-            folders.sort(key=lambda folder: -sum(file_sizes(f"{self._tables.root}/{folder}")))
-            if len(folders) > spared + 1:
-                rows = self._tables.scan(layout, [f"{self._tables.root}/{folder}" for folder in folders[spared:]])
-                folders[spared:] = [self._write(layout, _in_full_files(rows), "run_no")]
+    A run that changes its `bucket_count` must replace every table that follows it.
+    """
 
-        merges = [
-            partial(merge, self._state[kind].get(table.name, []), layout)
-            for table in tables
-            for kind, layout in (("rows", table), ("retired", table.keys_alone))
-        ]
-        concurrently(self._tables.spark, *merges)
+    def __init__(self, tables: TableSet):
+        self.tables, self.number, self.bucket_count = tables, tables.state["run"] + 1, tables.bucket_count
+        self.properties: dict[str, Any] = copy.deepcopy(tables.properties)
+        self._parts: dict[str, Parts] = copy.deepcopy(tables.state["tables"])
+
+    def layout(self, table: Table) -> Layout:
+        return self.tables.layout(table, self.bucket_count)
+
+    def parts(self, table: Table) -> Parts:
+        return self._parts.setdefault(table.name, {})
+
+    def append(self, table: Table, rows: DataFrame, in_place: bool = False) -> DataFrame:
+        """Add rows and return them as written. They are shuffled to their buckets unless they are `in_place`."""
+        layout, rows, folder = self.layout(table), table.typed(rows), f"run={self.number:010d}-{uuid4().hex}"
+        location = f"{layout.location}/{folder}"
+        self.tables.own_folders.add(location)
+        sizes = layout.write(rows if in_place or layout.count == 1 else layout.arranged(rows), folder)
+        if not sizes:
+            self.tables.remove_own([location])
+            return layout.scan({})
+        self.parts(table)[folder] = {str(bucket): size for bucket, size in sizes.items()}
+        if table.summarize:
+            table.summarize(layout.scan({folder: None}, by_bucket=False), location)
+        return layout.scan({folder: None})
+
+    def clear(self, table: Table, buckets: Collection[int] | None = None) -> None:
+        """Give up a table's rows, or those in some buckets."""
+        parts = self.parts(table)
+        for folder, sizes in list(parts.items()):
+            sizes.update(dict.fromkeys(sizes if buckets is None else sizes.keys() & map(str, buckets), 0))
+            if not any(sizes.values()):
+                del parts[folder]
+
+    def replace(
+        self, table: Table, rows: DataFrame, buckets: Collection[int] | None = None, in_place: bool = False
+    ) -> DataFrame:
+        """Make `rows` the whole table, or all that some buckets hold."""
+        self.clear(table, buckets)
+        return self.append(table, rows, in_place)
 
     def commit(self) -> None:
-        location = f"{self._tables.root}/_commits/{self.number:010d}.json"
+        location = f"{self.tables.root}/_commits/{self.number:010d}.json"
         if exists(location):
-            raise RuntimeError(f"Another job finished run {self.number} of {self._tables.root} first; run this again.")
+            raise RuntimeError(f"Another job finished run {self.number} of {self.tables.root} first; run this again.")
+        state = {"run": self.number, "buckets": self.bucket_count, "tables": self._parts, "properties": self.properties}
         with create_file(location) as file:
-            file.write(json.dumps(self._state, indent=1, sort_keys=True).encode())
-        self._tables.refresh()
+            file.write(json.dumps(state | {"layout": _LAYOUT}, sort_keys=True).encode())
+        self.tables.refresh()

@@ -1,4 +1,4 @@
-"""Streams of scraped captures: a feed of new versions, hourly crawl activity and search alerts."""
+"""Streams of scraped captures: hourly crawl activity and search alerts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,72 +9,28 @@ from pressvault.functions.times import utc_hour
 from pressvault.operators.forms import Forms, match_forms
 from pressvault.operators.frames import aggregate, union_all
 from pressvault.operators.index import Analyzer, ScannedIndex
-from pressvault.operators.versions import Timeline
 from pressvault.schemas import ARRIVAL
 from pressvault.scratch import temporary_tables
-from pressvault.session import concurrently
 from pressvault.sources.tables import crawl_ids
-from pressvault.store.table_set import Run, Table, TableSet
+from pressvault.store.buckets import Table
+from pressvault.store.table_set import Run, TableSet
 from pressvault.streaming.common import start_on_tables
 
-_HEAD = {
-    "url": "string",
-    "version_no": "bigint",
-    "capture_ts": "timestamp",
-    "size_bytes": "bigint",
-    "article_sha256": "string",
-}
-FEED_HEADS = Table("feed_heads", _HEAD, sorted_by="url")
-VERSION_FEED = Table("version_feed", {**_HEAD, **ARRIVAL, "reason": "string"})
-
 _HOUR = {"host": "string", "hour_start": "timestamp"}
 _TOTALS = {"capture_count": "bigint", "total_bytes": "bigint", "article_count": "bigint"}
-COUNTED_CAPTURES = Table("counted_captures", {**ARRIVAL, **_HOUR, **_TOTALS}, tuple(ARRIVAL))
-HOURLY_ACTIVITY = Table("hourly_activity", {**_HOUR, **_TOTALS}, tuple(_HOUR))
+COUNTED_CAPTURES = Table("counted_captures", {**ARRIVAL, **_HOUR, **_TOTALS}, tuple(ARRIVAL), buckets=1)
+# The hours of a day share a bucket, since a micro-batch has many hosts but few days.
+_DAY = "unix_seconds(hour_start) DIV 86400"
+HOURLY_ACTIVITY = Table("hourly_activity", {**_HOUR, **_TOTALS}, tuple(_HOUR), hashed_by=_DAY, buckets=256)
 
 ALERTS = Table(
     "alerts",
     {"form_id": "bigint", "url": "string", **ARRIVAL, "capture_ts": "timestamp", "headline": "string"},
     ("form_id", "url"),
+    buckets=1,
 )
 
 
-def start_version_feed(
-    captures: DataFrame, tables: TableSet, heads: DataFrame | None = None, every: str | None = None
-) -> StreamingQuery:
-    """Append each capture that makes a new version to `VERSION_FEED`. Pages start from `heads` on the first start.
-
-    A micro-batch reads and replaces the `FEED_HEADS` of its own pages only. Articles are remembered by their digest.
-    """
-    digest = F.sha2("article_body", 256)
-    if heads is not None and not tables.folders(FEED_HEADS):
-        seeding = tables.begin()
-        seeding.append(FEED_HEADS, heads.withColumn("article_sha256", digest))
-        seeding.commit()
-
-    def append_versions(run: Run, batch: DataFrame) -> None:
-        current_heads = tables.read(FEED_HEADS, keys=batch).withColumn("article_body", F.col("article_sha256"))
-        digested = batch.withColumn("article_sha256", digest).withColumn("article_body", F.col("article_sha256"))
-        with temporary_tables(tables.spark) as keep:
-            timeline = Timeline.of(digested, current_heads, ["capture_ts", "size_bytes", "article_sha256"], keep)
-            versions = keep(timeline.rows.where("accepted OR reason = 'stored'"))
-            new_heads = aggregate(
-                versions.groupBy("url"),
-                version_no="max(version_no)",
-                capture_ts="max_by(capture_ts, version_no)",
-                size_bytes="max_by(size_bytes, version_no)",
-                article_sha256="max_by(article_sha256, nvl2(article_sha256, version_no, NULL))",
-                is_new="bool_or(accepted)",
-            )
-            concurrently(
-                tables.spark,
-                lambda: run.append(VERSION_FEED, versions.where("accepted")),
-                lambda: run.upsert(FEED_HEADS, new_heads.where("is_new")),
-            )
-
-    return start_on_tables(captures, tables, [VERSION_FEED, FEED_HEADS], append_versions, every)
-
-
 def start_activity_monitor(captures: DataFrame, tables: TableSet, every: str | None = None) -> StreamingQuery:
     """Keep the captures, bytes and articles per host and hour in `HOURLY_ACTIVITY`, however late a capture comes.
 
@@ -95,9 +51,9 @@ def start_activity_monitor(captures: DataFrame, tables: TableSet, every: str | N
     def add_to_totals(run: Run, batch: DataFrame) -> None:
         earlier = tables.read(COUNTED_CAPTURES).where(F.col("batch_id").isin(crawl_ids(batch)))
         fresh = run.append(COUNTED_CAPTURES, batch.distinct().join(earlier, list(ARRIVAL), "left_anti"))
-        hours = union_all([tables.read(HOURLY_ACTIVITY, keys=fresh), fresh]).groupBy(*_HOUR)
-        totals = aggregate(hours, fresh_rows="count(batch_id)", **{name: f"sum({name})" for name in _TOTALS})
-        run.upsert(HOURLY_ACTIVITY, totals.where("fresh_rows > 0"))
+        days = run.layout(HOURLY_ACTIVITY).buckets_of(fresh)
+        hours = union_all([tables.read(HOURLY_ACTIVITY, days), fresh]).groupBy(*_HOUR)
+        run.replace(HOURLY_ACTIVITY, aggregate(hours, **{name: f"sum({name})" for name in _TOTALS}), days)
 
     return start_on_tables(counted, tables, [HOURLY_ACTIVITY, COUNTED_CAPTURES], add_to_totals, every)
 

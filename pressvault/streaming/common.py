@@ -1,18 +1,23 @@
 """What the streams share: their sources, their trigger, and applying each micro-batch exactly once.
 
 A page may return after years and no capture is too late to count, so no watermark could ever expire state. The
-streams therefore keep it in Parquet tables, which cost nothing while idle and can be queried, and not in executors.
+streams therefore keep it on disk: in Parquet tables, or in Spark's state store backed by RocksDB.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pressvault.schemas import CAPTURE, ddl
-from pressvault.store.table_set import Run, Table, TableSet
+from pressvault.session import concurrently
+from pressvault.store.buckets import Table
+from pressvault.store.rewrites import merge_folders
+from pressvault.store.table_set import Run, TableSet
 
 MAX_FOLDERS = 64
+_SMALL_FOLDER_BYTES = 1 << 30
 
 # By default Spark ignores a file that is a week older than the newest, as a crawl that is delivered late would be.
 FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -30,10 +35,14 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 
 
 def tidy(tables: TableSet, outputs: Sequence[Table]) -> None:
-    """Merge the smallest folders of the tables that have too many. Large ones are not written again."""
-    if crowded := [table for table in outputs if len(tables.all_folders(table)) > MAX_FOLDERS]:
+    """Merge the small folders of the tables that have too many. Large ones are not written again."""
+
+    def small_folders(table: Table) -> list[str]:
+        return [folder for folder, sizes in tables.parts(table).items() if sum(sizes.values()) < _SMALL_FOLDER_BYTES]
+
+    if crowded := [table for table in outputs if len(small_folders(table)) > MAX_FOLDERS]:
         run = tables.begin()
-        run.merge_small_folders(crowded, spared=MAX_FOLDERS // 4)
+        concurrently(tables.spark, *(partial(merge_folders, run, table, small_folders(table)) for table in crowded))
         run.commit()
 
 
@@ -57,6 +66,9 @@ def start_on_tables(
             apply(run, batch)
             applied[name] = number
             run.commit()
+        else:
+            # Spark's state store moves on only if the batch is computed.
+            batch.write.save(format="noop", mode="append")
         tidy(tables, outputs)
 
     return start(stream.writeStream.foreachBatch(apply_once), f"{tables.root}/_streams/{name}", every)

@@ -470,6 +470,51 @@ class StoreJobs(Inputs):
         urls = {request["url"] for request in self.requested("body")}
         return self.exported(record for url, record in self.current.items() if url in urls)
 
+    def export_snapshot(self):
+        urls = {request["url"] for request in self.requested("body")}
+        return self.exported(record for record in self.archive_as_of() if record["url"] in urls)
+
+    def latest_versions(self):
+        return [*self.exported(self.current.values())] + [
+            row | {"byte_count": None, "body_sha256": None} for row in self.current.values() if row["body"] is None
+        ]
+
+    def apply_requests(self):
+        held, answers = dict(self.current), []
+        for request in sorted(self.table("record_requests"), key=itemgetter("requested_at", "request_id")):
+            verb, record = request["verb"], held.get(request["url"])
+            answer = request | dict.fromkeys(["version_no", *crawls.FIELDS, "byte_count", "body_sha256"])
+            answers.append(answer)
+            if verb not in ("get", "body", "delete") or not record:
+                answer["outcome"] = "not_found" if verb in ("get", "body", "delete") else "bad_verb"
+                continue
+            answer |= {"outcome": "ok", "version_no": record["version_no"]}
+            if verb == "get":
+                answer |= {name: record[name] for name in set(request["field_names"] or record) & set(crawls.FIELDS)}
+            elif verb == "delete":
+                del held[request["url"]]
+            elif record["body"] is None:
+                answer["outcome"] = "no_body"
+            else:
+                answer |= {"byte_count": len(record["body"]), "body_sha256": sha256(record["body"])}
+        return [answer | dict.fromkeys(["stored_after", "indexed_after"], answer["url"] in held) for answer in answers]
+
+    def repair_index(self):
+        indexed = {row["url"]: row for row in self.delete_by_query() if row["in_index"]}
+        stored = {row["url"]: row for row in self.compact_store() if row["in_index"]}
+        nothing = {"version_no": None, "postings": None, "index_entries": 0, "entries_sha256": None}
+        for url in indexed.keys() | stored.keys():
+            old, new = indexed.get(url, nothing), stored.get(url, nothing)
+            findings = {
+                "orphaned": url not in stored,
+                "missing": url not in indexed,
+                "stale": old["version_no"] != new["version_no"],
+                "old_count": old["postings"] != new["postings"],
+                "ok": True,
+            }
+            before = {"old_version": old["version_no"], "old_postings": old["postings"]}
+            yield new | before | {"url": url, "finding": next(filter(findings.get, findings))}
+
     def export_search_hits(self):
         sites = ["*morlinblatt.example.org", "*vantrapost.example.net"]
         form = search.Form({"word": "Wasser", "sites": sites, "date_from": "2013-09-01"}, self.stop_words)
@@ -703,6 +748,19 @@ class Searches(Inputs):
                     best = dict(zip(("edits", "best_term"), near[0]))
                     yield best | {"word": word, "url": url, "occurrences": sum(len(body[term]) for _, term in near)}
 
+    def suggest_spellings(self):
+        counts = Counter(term for _, body in self.bodies() for term in body)
+        forms = self.table("search_forms")
+        typed = {(form["form_id"], term) for form in forms for _, term in words.general(form["word"])}
+        for word, uses in grouped(typed, itemgetter(1)).items():
+            limit = 0 if len(word) < 3 else 1 if len(word) < 6 else 2
+            others = [term for term, n in counts.items() if n > counts[word] and abs(len(term) - len(word)) <= limit]
+            near = [(n, -counts[term], term) for term in others if (n := words.edit_distance(word, term)) <= limit]
+            edits, _, best = min(near, default=(None, None, None))
+            suggested = {"suggestion": best, "edits": edits, "suggestion_doc_count": counts.get(best)}
+            for form_id, _ in uses:
+                yield suggested | {"form_id": form_id, "term": word, "doc_count": counts[word]}
+
     def search_proximity(self):
         for phrase in ("streit wasser", "neue brücke", "wahl wahl"):
             for url, body in self.bodies():

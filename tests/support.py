@@ -2,9 +2,11 @@
 
 import inspect
 import pkgutil
+import re
 from datetime import UTC, datetime
 from importlib import import_module
 
+import pyarrow.parquet as pq
 import pytest
 
 import pressvault.queries
@@ -27,6 +29,18 @@ def utc(*parts):
     return datetime(*parts, tzinfo=UTC)
 
 
+def urls(spark, *values):
+    return literal_table(spark, {"url": "string"}, [{"url": value} for value in values])
+
+
+def body_terms(store, name="web"):
+    return tuples_of(store.index(name).entries(["body"]), "url", "term")
+
+
+def rows_in(file):
+    return pq.ParquetFile(file).read().to_pylist()
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 
@@ -46,6 +60,12 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(frame):
+    """The names of all columns that go through a shuffle."""
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput(.*)", plan))))
+
+
 def task_sizes(frame):
     """The number of rows that each task gives."""
     return [size for _, size in frame.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]

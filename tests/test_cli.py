@@ -60,6 +60,14 @@ def test_from_archives_to_hits_and_back_to_files(spark, tmp_path, capsys):
     assert run("search", "--word", "Steg", "--synonyms", tmp_path / "synonyms")[1:] == hits
     assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == working_tables
 
+    (suggested,) = run("suggest", "--word", "Bruecke")
+    assert (suggested["suggestion"], suggested["suggestion_doc_count"]) == ("brücke", 2)
+    assert run("repair-index", "--findings", tmp_path / "findings") == [{"finding": "ok", "count": 2}]
+    assert run("export", "--url", page, "--as-of", "2001-01-01", "--to", tmp_path / "then") == []
+    pq.write_table(pa.table({"request_id": [1], "verb": ["body"], "url": [page]}), tmp_path / "log")
+    outcomes = run("requests", "--requests", tmp_path / "log", "--to", tmp_path / "answered")
+    assert outcomes == [{"outcome": "ok", "count": 1}]
+
     run("delete", "--url", page)
     found = run("get", "--url", page, "--url", document, "--field", "content_type")
     assert found == [{"url": document, "version_no": 1, "content_type": "application/pdf"}]
@@ -67,7 +75,7 @@ def test_from_archives_to_hits_and_back_to_files(spark, tmp_path, capsys):
     assert blocks[document].endswith((tmp_path / "out" / file["file_name"]).read_bytes())
 
     (report,) = run("compact")
-    assert report["bytes_after"] < report["bytes_before"] and report["unused_folders"]
+    assert report["bytes_in_use"] < report["bytes_before"] < report["bytes_after"] and report["unused_folders"]
     run("export-archives", "--to", tmp_path / "preserved")
     assert pq.read_table(tmp_path / "preserved" / "manifest")["url"].to_pylist() == [document]
 

@@ -6,12 +6,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from pressvault.functions.text import one_of
 from pressvault.operators.index import Analyzer, analyze_fields, term_entries
 from pressvault.operators.selection import sift
 from pressvault.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, look_up
 from pressvault.operators.versions import newest_versions
-from pressvault.queries.inputs import imported_store
 from pressvault.scratch import new_folder, temporary_tables
 from pressvault.session import settings
 from pressvault.sources.tables import read_table
@@ -41,22 +39,10 @@ def test_term_entries_need_no_shuffle(spark, data_dir):
     assert "Exchange" not in plan_of(term_entries(analyzed))
 
 
-def test_a_look_up_opens_only_its_own_shelves_of_the_index(spark, data_dir, monkeypatch):
-    monkeypatch.setattr("pressvault.operators.index._SHELF_BYTES", 1)
-    index = imported_store(spark, data_dir).index()
-    entries = index.entries(["body"], one_of({"haus", "brücke"}))
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert re.search(r"PartitionFilters: \[[^\]]*field_name[^\]]*shelf", plan_of(entries))
-        assert re.search(r"PushedFilters: \[.*In\(term, \[brücke,haus\]\)", plan_of(entries))
-    assert any("shelf=31" in file for file in entries.inputFiles())
-    assert entries.count() == index.entries(["body"]).where("term IN ('haus', 'brücke')").count() > 0
-
-
 def test_older_bodies_are_dropped_before_any_exchange(spark, data_dir):
     with settings(spark, {HOT_KEY_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(newest_versions(read_table(spark, data_dir, "stored_versions")))
-    steps = re.findall("Exchange hashpartitioning|BroadcastHashJoin|FileScan", plan)
-    assert steps[:3] == ["Exchange hashpartitioning", "BroadcastHashJoin", "FileScan"] and "max_by" not in plan
+    assert "Exchange hashpartitioning" not in plan and "max_by" not in plan
 
 
 def test_a_sieve_passes_all_of_its_keys_and_few_others(spark):

@@ -9,6 +9,7 @@ from pressvault.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTI
 from pressvault.queries.sql import statements
 from pressvault.schemas import INPUT_TABLES
 from pressvault.session import settings
+from pressvault.store.buckets import BUCKET_BYTES_SETTING
 from tests.brute_force.expected import Expected
 from tests.samples import write_tables
 from tests.support import all_queries, assert_same_rows, plan_of
@@ -20,6 +21,7 @@ EXACT = sorted(name for name in QUERIES if hasattr(Expected, name))
 AS_IF_HUGE = {
     HOT_KEY_ROWS_SETTING: "5",
     BROADCAST_ROWS_SETTING: "0",
+    BUCKET_BYTES_SETTING: "10000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }

@@ -13,26 +13,10 @@ from pressvault.schemas import INPUT_TABLES, RECORD
 from pressvault.session import settings
 from pressvault.sources.archives import list_archives, read_archives
 from pressvault.sources.tables import literal_table
-from pressvault.store.pages import COUNTS, HEADS, QUARANTINE, RUNS, VERSIONS, PageStore
+from pressvault.store.pages import COUNTS, QUARANTINE, RUNS, VERSIONS, PageStore
 from pressvault.store.table_set import Run, TableSet
-from tests.samples import HTML, OddCrawl, article_page, capture, http_block, packed, pdf, warc_record
-from tests.support import assert_same_tables, tuples_of, utc
-
-
-def crawl(folder, name, *responses):
-    """Write an archive of (url, block) pairs, each fetched on a day of its own."""
-    folder.mkdir(parents=True, exist_ok=True)
-    dated = [warc_record(url, block, f"2014-07-{day:02d}T00:00:00Z") for day, (url, block) in enumerate(responses, 1)]
-    (folder / f"{name}.warc.gz").write_bytes(packed(*dated))
-    return str(folder)
-
-
-def urls(spark, *values):
-    return literal_table(spark, {"url": "string"}, [{"url": value} for value in values])
-
-
-def body_terms(store, name="web"):
-    return tuples_of(store.index(name).entries(["body"]), "url", "term")
+from tests.samples import HTML, OddCrawl, article_page, capture, crawl, http_block, packed, pdf, warc_record
+from tests.support import assert_same_tables, body_terms, rows_in, tuples_of, urls, utc
 
 
 @pytest.fixture
@@ -136,9 +120,9 @@ def test_a_deleted_page_is_gone_everywhere_and_may_start_anew(spark, store, tmp_
     records.compact(store)
     assert tuples_of(store.history(), "url", "version_no", "postings") == [("../c", 3, 1), ("a", 1, None)]
     assert body_terms(store) == [("../c", "stadt"), ("a", "wieder")]
-    for table in store.page_tables():
-        assert not store.has_retired_rows(table)
-        assert store.scan(table, store.folders(table)).where("url = 'b'").isEmpty()
+    on_disk = [row for file in (tmp_path / "a store+1").rglob("*.parquet") for row in rows_in(file)]
+    assert {row.get("url") for row in on_disk} == {"a", "../c", None}
+    assert "wetter" not in {row.get("term") for row in on_disk}
 
 
 def test_deleting_by_query_touches_one_index_only(store):
@@ -176,7 +160,7 @@ def test_exporting_again_leaves_the_same_files(spark, store, tmp_path):
 
 def test_neither_an_ingest_nor_a_look_up_reads_the_history(spark, store, tmp_path):
     # The damage is made up, so that any read of these files would fail.
-    for file in Path(store.folders(VERSIONS)[0].removeprefix("file:")).glob("*.parquet"):
+    for file in Path(store.folders(VERSIONS)[0].removeprefix("file:")).rglob("*.parquet"):
         file.write_bytes(b"unreadable")
     folder = crawl(tmp_path / "in", "one", ("a", http_block("<p>Sonne")), ("d", http_block("neu")))
     with settings(spark, {HOT_KEY_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -189,10 +173,10 @@ def test_stored_sizes_follow_updates_and_deletions(spark, store, tmp_path):
     folder = crawl(tmp_path / "in", "one", ("a", http_block("<p>Sonne")), ("d", http_block("neu")))
     ingest.ingest_files(store, list_archives(spark, folder))
     records.delete_by_query(store, Query(must=[Term("body", "Wetter")]))
-    assert (store.size(HEADS), store.index().size) == (4, 3)
+    assert (store.url_count, store.index().size) == (4, 3)
     for _ in range(2):
         records.delete_records(store, urls(spark, "a", "b", "unknown"))
-        assert store.size(HEADS) == store.index().size == store.index().documents.count() == 2
+        assert store.url_count == store.index().size == store.index().documents.count() == 2
 
 
 def test_a_new_site_needs_only_new_rules(spark, tmp_path):
@@ -205,20 +189,22 @@ def test_a_new_site_needs_only_new_rules(spark, tmp_path):
     assert tuples_of(store.index().entries(["article_body"]), "term") == [("maus",)]
 
 
-def test_compacting_removes_only_the_folders_of_its_own_job(spark, store):
+def test_compacting_removes_only_the_folders_of_its_own_job(spark, store, tmp_path):
     earlier = {folder for table in store.all_tables() for folder in store.folders(table)}
     reopened = PageStore(spark, store.root)
     records.delete_records(reopened, urls(spark, "a"))
-    assert set(records.compact(reopened).unused_folders) == earlier
+    first = records.compact(reopened)
+    assert set(first.unused_folders) == earlier
+    assert first.bytes_in_use < first.bytes_after == sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
     report = records.compact(store)
-    assert report.unused_folders == [] and report.bytes_before == report.bytes_after
+    assert report.unused_folders == [] and report.bytes_after == report.bytes_in_use == first.bytes_in_use
     assert tuples_of(store.records(), "url") == [("../c",), ("b",)]
 
 
 def test_a_compaction_that_loses_rows_changes_nothing(spark, store, monkeypatch):
     records.delete_records(store, urls(spark, "a"))
     replace = Run.replace
-    monkeypatch.setattr(Run, "replace", lambda run, table, rows: replace(run, table, rows.limit(1)))
+    monkeypatch.setattr(Run, "replace", lambda run, table, rows, **_: replace(run, table, rows.limit(1)))
     with pytest.raises(RuntimeError, match="differs"):
         records.compact(store)
     assert PageStore(spark, store.root).records().count() == 2

@@ -1,17 +1,21 @@
+import random
 import time
+from pathlib import Path
 
 import pytest
 
 from pressvault.plans.ingest import open_store
-from pressvault.schemas import CAPTURE, SEARCH_FORM
+from pressvault.schemas import CAPTURE, RECORD, SEARCH_FORM
 from pressvault.sources.tables import literal_table
 from pressvault.store.pages import FILES
 from pressvault.store.table_set import TableSet
 from pressvault.streaming import captures
 from pressvault.streaming.archives import read_streamed_records, start_ingest_stream, start_record_stream
 from pressvault.streaming.common import capture_stream, start_on_tables
+from pressvault.streaming.versions import FIRST_HEADS, VERSION_FEED, start_version_feed
+from tests.brute_force.crawls import Store
 from tests.samples import capture, http_block, packed, warc_record
-from tests.support import tuples_of
+from tests.support import assert_same_rows, rows_of, tuples_of
 
 
 @pytest.fixture
@@ -29,12 +33,29 @@ def deliver(spark, tmp_path):
 
 
 def test_a_replayed_micro_batch_is_applied_once(deliver, tmp_path):
-    deliver(captures.start_version_feed, capture(0, 0, 1), capture(1, 1, 2))
+    deliver(start_version_feed, capture(0, 0, 1), capture(1, 1, 2))
     # As if the stream had died after writing its tables but before noting that in its checkpoint.
     for note in (tmp_path / "tables/_streams/version_feed/commits").iterdir():
         note.unlink()
-    tables = deliver(captures.start_version_feed, capture(2, 2, 2), capture(3, 3, 1))
-    assert tuples_of(tables.read(captures.VERSION_FEED), "version_no", "record_index") == [(1, 0), (2, 1), (3, 3)]
+    tables = deliver(start_version_feed, capture(2, 2, 2), capture(3, 3, 1))
+    assert tuples_of(tables.read(VERSION_FEED), "version_no", "record_index") == [(1, 0), (2, 1), (3, 3)]
+
+
+def test_heads_live_in_the_state_store_and_a_hot_page_is_decided_in_stretches(spark, deliver, tmp_path):
+    chooser, stored = random.Random(0), [capture(0, 0, 1, url=url) | {"version_no": 7} for url in ("hot", "idle")]
+    values = ((chooser.randrange(3), chooser.randrange(3), chooser.choice([None, None, "a", "b"])) for _ in range(3000))
+    rows = [capture(100 * n, *value, url="hot" if n % 10 else f"page {n % 70}") for n, value in enumerate(values)]
+    heads = literal_table(spark, RECORD, stored)
+    tables = deliver(start_version_feed, *rows[:2000], *rows[:50], heads=heads, partitions=2)
+    # The damage is made up, so that reading the heads a second time would fail.
+    for file in Path(tables.folders(FIRST_HEADS)[0].removeprefix("file:")).rglob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    deliver(start_version_feed, *reversed(rows[2000:]), heads=heads)
+    feed, model = deliver(start_version_feed).read(VERSION_FEED), Store([row | {"body": None} for row in stored], rows)
+    assert_same_rows(rows_of(feed), model.added, ["url", "version_no", "record_index", "reason"])
+    state = spark.read.format("statestore").load(str(tmp_path / "tables/_streams/version_feed"))
+    newest = state.selectExpr("key.url", "value.groupState.version_no")
+    assert_same_rows(rows_of(newest), model.current.values(), ["url", "version_no"])
 
 
 def test_a_micro_batch_that_fails_halfway_is_applied_once(deliver):
