@@ -157,15 +157,15 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
-def _single_precision(vectors: np.ndarray) -> np.ndarray:
-    """Vectors at one common scale at which their products cannot overflow."""
-    return (vectors / np.abs(vectors).max()).astype(np.float32, copy=False)
+def _direction(vector: np.ndarray) -> np.ndarray:
+    """A vector in double precision and so short that it ranks all others as before, with no product overflowing."""
+    return vector.astype(np.float64) / np.abs(vector).max() / len(vector)
 
 
 def _keep_nearest(candidates: pa.Table, shard: pa.Table, degree: int) -> pa.Table:
     if not candidates.num_rows:
         return _NEAREST.empty_table()
-    vectors = _single_precision(_matrix(shard.sort_by("node")))
+    vectors = _matrix(shard.sort_by("node")).astype(np.float64)
     candidates = candidates.sort_by("node")
     owners, links = candidates["node"].to_numpy(), candidates["links"].combine_chunks()
     firsts = np.flatnonzero(run_starts(owners))
@@ -174,7 +174,8 @@ def _keep_nearest(candidates: pa.Table, shard: pa.Table, degree: int) -> pa.Tabl
         others = np.sort(others)
         others = others[run_starts(others) & (others != node)]
         if len(others) > degree:
-            others = others[np.argpartition(vectors.take(others, axis=0) @ vectors[node], -degree)[-degree:]]
+            scores = vectors.take(others, axis=0) @ _direction(vectors[node])
+            others = others[np.argpartition(scores, -degree)[-degree:]]
         nearest.append(others)
     return pa.table([*candidates.select(_NODE).take(firsts).columns, nearest], schema=_NEAREST)
 
@@ -208,9 +209,9 @@ def _search_shard(queries: pa.Table, shard: pa.Table, results: int, beam: int |
     links = np.zeros((shard.num_rows, places.max(initial=0) + 1), np.int32)
     links[rows, places] = listed.flatten().to_numpy()
 
-    scaled, found = _single_precision(vectors), []
+    vectors, found = vectors.astype(np.float64), []
     for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries)):
-        nodes = _walk(scaled, links, _single_precision(query), beam) if beam else np.arange(shard.num_rows)
+        nodes = _walk(vectors, links, _direction(query), beam) if beam else np.arange(shard.num_rows)
         members = ids.take(nodes)
         scores = (vectors[nodes] * query.astype(np.float64)).sum(axis=1)[members.value_parent_indices().to_numpy()]
         others = members.flatten().to_numpy()
