@@ -8,6 +8,7 @@ of replies, which is read depth first, so that every answer follows the exchange
 import re
 import unicodedata
 from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -24,8 +25,12 @@ from pressvault.scratch import Materializer
 
 # A message in ChatML, from its role and its text.
 CHAT_ML = "<|im_start|>%s\n%s<|im_end|>\n"
+# The start of anything that looks like one of its special tokens.
+CHAT_ML_TOKENS = r"<(?=\|\w+\|>)"
 
-_QUOTE_MARKS = re.compile(r" {0,3}(?:>[ \t]*)+|")
+_QUOTE_MARKS = re.compile(r" {0,3}(?!>+=)(?:>[ \t]*)+|")
+_PROMPT = re.compile(r" {0,3}>>> ")
+_OUTER_QUOTE = re.compile(r"^ {0,3}>>?+(?![>=])", re.MULTILINE)
 _CODE_FENCES = ("```", "~~~")
 # How mail programs introduce a quote in English, German, French and Spanish.
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$")
@@ -33,52 +38,78 @@ _SENTENCE_END = re.compile(r"[.!?]\s|[。！？]")
 _WORD = re.compile(r"\w+")
 
 _QUOTE = pa.struct({"passage": pa.int64(), "level": pa.int32(), "size": pa.int32()})
-_PARSED = pa.struct({"text": pa.string(), "written": pa.list_(pa.int64()), "quoted": pa.list_(_QUOTE)})
+# A quoted block can be read as lines or as sentences, which gives two lists of passages. Any other block has none.
+_BLOCK = pa.struct({"text": pa.string(), "readings": pa.list_(pa.list_(pa.int64()))})
+_PARSED = pa.struct({"blocks": pa.list_(_BLOCK), "written": pa.list_(pa.int64()), "quoted": pa.list_(_QUOTE)})
 _MESSAGE = ["tree", "place"]
 
 
-def quote_levels(text: str) -> list[tuple[int, str]]:
-    """Each line without its quote marks, and how many it had. Code blocks have none, and attributions are left out."""
-    lines: list[tuple[int, str]] = []
-    in_code, last_filled = False, None
+class _Line(NamedTuple):
+    level: int
+    content: str
+    as_written: str
+
+
+def _lines(text: str) -> list[_Line]:
+    """The line that introduces a quote, and the blank ones after it, count as empty lines of that quote."""
+    lines: list[_Line] = []
+    in_code, last_filled, may_nest = False, None, _OUTER_QUOTE.search(text)
     for line in text.split("\n"):
-        marks = "" if in_code else _QUOTE_MARKS.match(line)[0]
+        marks = "" if in_code or _PROMPT.match(line) and not may_nest else _QUOTE_MARKS.match(line)[0]
         level, content = marks.count(">"), line[len(marks) :]
         in_code ^= line.lstrip().startswith(_CODE_FENCES)
         if content.strip():
-            if last_filled is not None and lines[last_filled][0] < level and _ATTRIBUTION.search(lines[last_filled][1]):
-                del lines[last_filled]
+            before = None if last_filled is None else lines[last_filled]
+            if before and before.level < level and _ATTRIBUTION.search(before.content):
+                lines[last_filled:] = [_Line(level, "", earlier.as_written) for earlier in lines[last_filled:]]
             last_filled = len(lines)
-        lines.append((level, content))
+        lines.append(_Line(level, content, line))
     return lines
 
 
+def quote_levels(text: str) -> list[tuple[int, str]]:
+    """Each line that says something, without its quote marks, and how many it had. Attributions are left out.
+
+    Code blocks have none, nor has a line that starts with `>=`. `>>> ` is a prompt unless there are outer quotes too.
+    """
+    return [(line.level, line.content) for line in _lines(text) if line.content]
+
+
+def _readings(lines: list[str]) -> list[dict[int, int]]:
+    """The sizes, by hash, of a block's lines and of its sentences."""
+    block = unicodedata.normalize("NFKC", "\n".join(lines)).casefold()
+    cuts = ((" ".join(_WORD.findall(part)) for part in cut) for cut in (block.split("\n"), _SENTENCE_END.split(block)))
+    return [{xxhash.xxh3_64_intdigest(part.encode()) - (1 << 63): len(part) for part in cut if part} for cut in cuts]
+
+
 def passages(lines: list[str]) -> dict[int, int]:
     """The sizes, by hash, of a block's lines and sentences. Case, punctuation and rewrapping do not change these."""
-    block = unicodedata.normalize("NFKC", "\n".join(lines)).casefold()
-    normalised = (" ".join(_WORD.findall(part)) for part in {*block.split("\n"), *_SENTENCE_END.split(block)})
-    return {xxhash.xxh3_64_intdigest(part.encode()) - (1 << 63): len(part) for part in normalised if part}
+    by_line, by_sentence = _readings(lines)
+    return by_line | by_sentence
 
 
-def _parse(text: str) -> tuple[str, list[int], list[tuple[int, int, int]]]:
-    own_lines, written, quoted = [], set(), set()
-    for level, block in groupby(quote_levels(text), key=lambda line: line[0]):
-        lines = [content for _, content in block]
-        if level:
-            quoted.update((passage, level, size) for passage, size in passages(lines).items())
-        else:
-            own_lines += lines
-            written.update(passages(lines))
-    return "\n".join(own_lines).strip("\r\n"), list(written), list(quoted)
+def _parse(text: str) -> tuple[list[tuple], list[int], list[tuple[int, int, int]]]:
+    blocks, written, quoted = [], set(), set()
+    for level, lines in groupby(_lines(text), key=lambda line: line.level):
+        _, contents, as_written = zip(*lines)
+        readings = _readings(contents) if level else []
+        has_only_symbols = not any(readings) and "".join(contents).strip()
+        blocks.append(("\n".join(as_written), [] if has_only_symbols else list(map(list, readings))))
+        quoted.update((passage, level, size) for reading in readings for passage, size in reading.items())
+        written.update(() if level else passages(contents))
+    return blocks, list(written), list(quoted)
 
 
 def link_replies(messages: DataFrame, keep: Materializer = lasting_table) -> DataFrame:
     """Link and order a table of `conv_id`, `turn`, `role` and `text`.
 
-    Gives these four with the quotes taken out of `text`, and `position` (from 0, in reply order), `depth`, `reply_to`
-    (the turn answered), `quote_level` (of the quote that shows it) and `n_unlinked` (quoted passages without a source).
-    A message answers the earlier one that it quotes at the outermost level, the most of, and then the latest. Without
-    such a quote it answers the message before it. Whole texts are read, however long.
+    Gives these four, and `position` (from 0, in reply order), `depth`, `reply_to` and `parent_position` (of the message
+    answered), `quote_level` (of the quote that shows it) and `n_unlinked` (quoted passages without a source). A message
+    answers the earlier one that it quotes at the outermost level, the most of, and then the latest. Without such a
+    quote it answers the message before it. Whole texts are read, however long.
+
+    A quote is taken out of `text` only if earlier messages hold all of its lines or all of its sentences. Any other
+    stays as it was written, so a conversation loses nothing that it does not say elsewhere.
 
     Repeated rows count once. Different messages of one turn are ordered by role and a hash of their text. A null text
     counts as empty, a null turn comes first, and rows without `conv_id` make one conversation. Other columns are
@@ -102,15 +133,21 @@ def link_replies(messages: DataFrame, keep: Materializer = lasting_table) -> Dat
             *_MESSAGE,
             "nvl(parent, nullif(place - 1, 0)) AS parent",
             "quote_level",
+            "linked",
             "n_quoted - nvl(n_linked, 0) AS n_unlinked",
         )
         replies = scratch(replies)
-        answered = aggregate(replies.groupBy("tree", "parent"), n_rows="count(*)")
-        answered = answered.join(numbered.selectExpr("tree", "place AS parent", "turn AS reply_to"), ["tree", "parent"])
+        order = scratch(depth_first(replies.drop("linked"), scratch))
+        parents = numbered.join(order, _MESSAGE)
+        parents = parents.selectExpr("tree", "place AS parent", "turn AS reply_to", "position AS parent_position")
+        answered = aggregate(replies.groupBy("tree", "parent"), n_rows="count(*)").join(parents, ["tree", "parent"])
         links = look_up(replies, scratch(answered), ["tree", "parent"], ["place"], "left")
-        ordered = numbered.join(links, _MESSAGE).join(depth_first(replies, scratch), _MESSAGE)
-        columns = ["position", "turn", "role", "text", "depth", "reply_to", "quote_level", "n_unlinked"]
-        return keep(ordered.select("tree.conv_id", *columns))
+
+        has_source = "exists(block.readings, passages -> array_size(array_except(passages, linked)) <=> 0)"
+        text = F.btrim(F.expr(f"array_join(filter(blocks, block -> NOT {has_source}).text, chr(10))"), F.lit("\r\n"))
+        ordered = numbered.join(links, _MESSAGE).join(order, _MESSAGE).withColumn("text", text)
+        placing = ["depth", "reply_to", "parent_position", "quote_level", "n_unlinked"]
+        return keep(ordered.select("tree.conv_id", "position", "turn", "role", "text", *placing))
 
 
 def _quoted_parents(numbered: DataFrame, scratch: Materializer) -> DataFrame:
@@ -121,24 +158,39 @@ def _quoted_parents(numbered: DataFrame, scratch: Materializer) -> DataFrame:
     originals = aggregate(uses, parent="min(author)", n_rows="count_if(author IS NULL)")
     originals = scratch(originals.where("parent IS NOT NULL AND n_rows > 0"))
     linked = look_up(quotes, originals, ["tree", "passage"], ["place"]).where("parent < place")
-    votes = aggregate(linked.groupBy(*_MESSAGE, "parent", "level"), size="sum(size)", passages="count(*)")
+    votes = aggregate(linked.groupBy(*_MESSAGE, "parent", "level"), size="sum(size)", passages="collect_list(passage)")
     return aggregate(
         votes.groupBy(_MESSAGE),
         parent="max_by(parent, struct(-level, size, parent))",
         quote_level="min(level)",
-        n_linked="sum(passages)",
+        n_linked="sum(size(passages))",
+        linked="flatten(collect_list(passages))",
     )
 
 
-def format_chats(replies: DataFrame, template: str = CHAT_ML, part_messages: int = 64) -> DataFrame:
+def format_chats(
+    replies: DataFrame, template: str = CHAT_ML, part_messages: int = 4096, reserved: str = CHAT_ML_TOKENS
+) -> DataFrame:
     """Write the result of `link_replies` as chats: `conv_id`, `part`, the lists `turns` and `reply_to`, and `text`.
 
-    A conversation of over `part_messages` messages goes on in further parts, so that no row grows without bound.
-    `n_linked` counts the messages that a quote has placed. A null role is written as `unknown`.
+    A conversation of over `part_messages` messages goes on in further parts, so that no row grows without bound. Such a
+    part opens with the `n_context` earlier messages that its own answer. `n_linked` counts the messages that a quote
+    has placed. Wherever a text or role matches the pattern `reserved`, a backslash goes in, so that no message can pose
+    as several; `n_escaped` counts those messages. A null role is written as `unknown`.
     """
-    line = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text").alias("line")
-    parts = replies.groupBy("conv_id", F.expr(f"position DIV {part_messages:d} AS part"))
-    lines = F.sort_array(F.collect_list(F.struct("position", "turn", "reply_to", line))).alias("lines")
-    return parts.agg(lines, F.count("quote_level").alias("n_linked")).selectExpr(
-        "conv_id", "part", "lines.turn AS turns", "lines.reply_to", "n_linked", "array_join(lines.line, '') AS text"
+    own = replies.withColumn("part", F.expr(f"position DIV {part_messages:d}"))
+    answered = own.where(f"parent_position DIV {part_messages:d} < part")
+    answered = answered.selectExpr("struct(conv_id, parent_position AS position) AS message", "part").distinct()
+    context = replies.withColumn("message", F.struct("conv_id", "position")).join(answered, "message").drop("message")
+
+    given = [F.coalesce("role", F.lit("unknown")), F.col("text")]
+    line = F.format_string(template, *(F.regexp_replace(value, reserved, r"$0\\") for value in given)).alias("line")
+    is_own = F.expr(f"position DIV {part_messages:d} = part")
+    parts = own.unionByName(context).groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.struct("position", "turn", "reply_to", line))).alias("lines"),
+        F.count_if(is_own & F.isnotnull("quote_level")).alias("n_linked"),
+        F.count_if(~is_own).alias("n_context"),
+        F.count_if(is_own & F.concat_ws("\n", *given).rlike(reserved)).alias("n_escaped"),
     )
+    listed = ["lines.turn AS turns", "lines.reply_to", "n_linked", "array_join(lines.line, '') AS text"]
+    return parts.selectExpr("conv_id", "part", *listed, "n_context", "n_escaped")
