@@ -1,12 +1,13 @@
 """Choosing the passages of a text that are worth comparing with licence templates.
 
-A passage's cosine to a template is at most the length of the template's unit vector over the terms that they share.
+A passage's cosine to a template is at most the product of their unit vectors' lengths over the terms that they share.
 Passages are ruled out by that bound, which holds for any templates and any threshold.
 
 Runs of lines are tried up to a template's number of words divided by the square of the threshold. That is about where
 even the whole template would be diluted below the threshold by the rest of the run.
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import chain, pairwise
@@ -112,17 +113,29 @@ class NoticeFinder:
         templates = self._within_reach(words)
         if not templates:
             return []
-        lines, present = _LINE_END.split(text), set(words)
-        parts = [part for part in {*lines, *_PARAGRAPH_END.split(text)} if self._within_reach(_words(part))]
-        passages = [_words(part) for part in parts if is_license_file or not self._is_stray_word(part, present)]
-        if is_license_file:
+        lines, paragraphs, present = _LINE_END.split(text), _PARAGRAPH_END.split(text), set(words)
+        parts = {part: words if part == text else _words(part) for part in {*lines, *paragraphs}}
+        close = [part for part, own in parts.items() if self._is_close(own)]
+        passages = [parts[part] for part in close if is_license_file or not self._is_stray_word(part, present)]
+        if is_license_file and self._is_close(words):
             passages.append(words)
-        runs = _Runs(list(filter(None, map(_words, lines))), self._idfs, self._unknown_idf)
+        runs = _Runs(list(filter(None, map(parts.get, lines))), self._idfs, self._unknown_idf)
         for template in templates:
             most_words = int(self._word_counts[template] / max(self._least_share, _SLACK))
             passages.append(runs.closest(self._templates[template], most_words, self._least_share))
         return sorted({" ".join(passage) for passage in passages if passage})
 
+    def _is_close(self, words: list[str]) -> bool:
+        """Whether the terms that a passage shares with some template are enough of both their vectors for a match."""
+        templates = [self._templates[template] for template in self._within_reach(words)]
+        if not templates:
+            return False
+        counts = Counter(chain(words, pairwise(words))).items()
+        squares = {term: ((1 + math.log(n)) * self._idfs.get(term, self._unknown_idf)) ** 2 for term, n in counts}
+        least = self._least_share * sum(squares.values())
+        shared = ((units, units.keys() & squares.keys()) for units in templates)
+        return any(sum(map(squares.get, terms)) * sum(units[t] ** 2 for t in terms) >= least for units, terms in shared)
+
     def _is_stray_word(self, part: str, present: set[str]) -> bool:
         """A lone word whose templates have other words that are not `present`, as the German sentence "Mit." is."""
         return len(_WORD.findall(part)) == 1 and not any(

@@ -3,6 +3,9 @@
 Short licences are given in full. Long ones are known by their title and their standard notice.
 """
 
+# What a bare "All rights reserved" is reported as. Many files carry that phrase beside an open licence.
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -66,11 +69,12 @@ the Free Software Foundation, either version {version} of the License, or (at yo
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
 """
-_GNU_LICENSES = {
-    "GPL": ("GNU General Public License", ["2.0", "3.0"]),
-    "LGPL": ("GNU Lesser General Public License", ["2.1", "3.0"]),
-    "AGPL": ("GNU Affero General Public License", ["3.0"]),
-}
+_GNU_LICENSES = [
+    ("GPL", "GNU General Public License", ["1.0", "2.0", "3.0"]),
+    ("LGPL", "GNU Library General Public License", ["2.0"]),
+    ("LGPL", "GNU Lesser General Public License", ["2.1", "3.0"]),
+    ("AGPL", "GNU Affero General Public License", ["3.0"]),
+]
 
 _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _COMMONS_KINDS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
@@ -87,7 +91,7 @@ def _templates() -> dict[str, list[str]]:
         "Unlicense": ["This is free and unencumbered software released into the public domain."],
         "CC0-1.0": ["CC0 1.0", "Creative Commons CC0 1.0 Universal Public Domain Dedication"],
     }
-    for short_name, (name, versions) in _GNU_LICENSES.items():
+    for short_name, name, versions in _GNU_LICENSES:
         for number in versions:
             version = number.removesuffix(".0")
             notice = _GNU_NOTICE.format(name=name, version=version)
@@ -97,7 +101,7 @@ def _templates() -> dict[str, list[str]]:
         templates[f"CC-{kind}-4.0"] = [f"CC {kind} 4.0", f"Creative Commons {terms} 4.0 International License"]
         templates[f"CC-{kind}-3.0"] = [f"CC {kind} 3.0", f"Creative Commons {terms} 3.0 Unported License"]
     tagged = {name: [*texts, f"SPDX-License-Identifier: {name}"] for name, texts in templates.items()}
-    return tagged | {"LicenseRef-All-Rights-Reserved": ["All rights reserved."]}
+    return tagged | {RESERVED: ["All rights reserved."]}
 
 
 TEMPLATES = _templates()

@@ -17,14 +17,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.llm.license_notices import ANNOUNCING_WORDS, WORD, NoticeFinder
-from pressvault.llm.license_templates import TEMPLATES
+from pressvault.llm.license_templates import RESERVED, TEMPLATES
 from pressvault.llm.tables import fill_cores, lasting_table, look_up, valid_text, working_tables
 from pressvault.operators.frames import aggregate, union_all
 from pressvault.parsing.arrays import values_of
 from pressvault.scratch import Materializer
 from pressvault.sources.tables import literal_table
 
-_LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying|copyright)(?:-[^/]*|\.(?:txt|md|rst|lesser|lib))?\z"
+# SPDX's word for a licence that is there but could not be identified.
+UNIDENTIFIED = "NOASSERTION"
+
+# Names such as `LICENSE`, `COPYING.lib` and `LICENSE-APACHE-2.0.txt`, but not `license-check.py`.
+_LICENSE_FILE = (
+    r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying|copyright)(?:-[^/.]*+(?:\.[0-9][^/.]*+)*+)?"
+    r"(?:\.(?:txt|md|rst|lesser|lib))?\z"
+)
+_SPDX_TAG = r"SPDX-License-Identifier:[ \t]*+([(\w][\w.+()-]*+(?: (?:AND|OR|WITH) [\w.+()-]++)*+)"
+# A line that puts a file under some terms, unless it points to a licence file for them.
+_ANNOUNCEMENT = r"ed under(?<=[Ll]icen[cs]ed under)\b(?!.{0,120}(?:LICEN[CS]E|COPYING))"
+
+# A template of up to so many words only names a licence. One of these words then turns a notice into its opposite.
+_NAME_WORDS = 12
+_DENIALS = ("neither", "never", "no", "nor", "not")
+# The number that ends the name of a licence, without a last `.0`.
+_VERSION = r"-([0-9]+(?:\.[1-9])?)(?:\.0)?\z"
 
 _MAX_TEMPLATE_CHARACTERS = 8 << 20
 
@@ -38,13 +54,17 @@ def scan_licenses(
     """One row for each row of `doc_id`, `path` and `text`: `doc_id`, `path`, `license`, `cosine` and `declared_in`.
 
     `templates` gives the wordings of each licence. A notice matches the template with the highest cosine, if that is
-    `min_cosine` or more. Of several matches in a file the one with the most matching text counts, so a full licence
-    outweighs its "All rights reserved". `declared_in` is null for a file's own match, and otherwise the path of the
-    licence file that it inherits from. Paths are split at `/`; let them begin with the name of their repository.
-    Outside licence files, a sentence of one bare word is a notice only if the file has all words of its template.
+    `min_cosine` or more, the notice has the version number that the template has, and it does not deny the licence that
+    it names. Of several matches in a file the one with the most matching text counts. Outside licence files, a sentence
+    of one bare word is a notice only if the file has all words of its template.
+
+    A file that declares terms which match no template never inherits. It gets the expression in its SPDX tag or else
+    `UNIDENTIFIED`, with a null cosine, and if it is a licence file it hands that on. "All rights reserved" outside a
+    licence file counts only if nothing else applies. `declared_in` is null for a file's own terms, and otherwise the
+    path of the licence file that it inherits from. Paths are split at `/`; let them begin with their repository's name.
 
     Ties go to the first licence and path in code point order. A null or empty text can only inherit, and a null path
-    cannot. Without a match or an ancestor, the three results are null. Whole texts are searched, however long. Ids may
+    cannot. Without terms or an ancestor, the three results are null. Whole texts are searched, however long. Ids may
     be null, repeated rows give repeated results, other columns are ignored, and no rows give no rows.
     """
     wordings = [{"license": name, "text": text} for name, texts in templates.items() for text in set(texts)]
@@ -67,22 +87,44 @@ def scan_licenses(
             valid_text(),
         )
         found = described.withColumns({"notices": _notices(finder), "serial": F.monotonically_increasing_id()})
-        found = scratch(found.drop("text"))
+        found = scratch(found.withColumn("declared", _declared()).drop("text"))
 
         uses = found.selectExpr("serial", "explode(notices) AS text").withColumn("notice", F.unhex(F.md5("text")))
         notices = scratch(aggregate(uses.groupBy("notice", "text"), n_rows="count(*)"))
         matches = scratch(_best_templates(notices, vocabulary, len(wordings), min_cosine))
         matched = look_up(uses.drop("text"), matches, ["notice"], ["serial"]).groupBy("serial")
-        own = aggregate(matched, own="min(struct(-evidence AS rank, license, cosine))")
-        scanned = scratch(found.drop("notices").join(own, "serial", "left"))
+        ranked = f"struct(license = '{RESERVED}' AS is_vague, -evidence AS rank, license, cosine)"
+        best = aggregate(matched, best=f"min({ranked})")
+        scanned = scratch(_with_own_terms(found.drop("notices").join(best, "serial", "left")))
 
         placed, inherited = scanned.where("path IS NOT NULL"), scratch(_inheritance(scanned, scratch))
         resolved = look_up(placed, inherited, ["directory"], ["serial"], "left")
         resolved = union_all([resolved, scanned.where("path IS NULL")])
-        results = [f"nvl(own.{name}, inherited.{name}) AS {name}" for name in ("license", "cosine")]
+        results = [f"coalesce(own, inherited.own, best).{name} AS {name}" for name in ("license", "cosine")]
         return keep(resolved.selectExpr("doc_id", "path", *results, "nvl2(own, NULL, inherited.path) AS declared_in"))
 
 
+def _declared() -> Column:
+    """What a text says outright that it is under, if anything, to go by where no template matches."""
+
+    def search(clue: str, pattern: str, group: int) -> Column:
+        return F.when(F.col("text").contains(clue), F.get(F.regexp_extract_all("text", F.lit(pattern), group), 0))
+
+    announced = F.when(search("ed under", _ANNOUNCEMENT, 0).isNotNull(), UNIDENTIFIED)
+    return F.coalesce(search("SPDX-", _SPDX_TAG, 1), announced)
+
+
+def _with_own_terms(files: DataFrame) -> DataFrame:
+    """Add the terms that are a file's `own`, from its `best` match and what it has `declared`."""
+    unmatched = "struct(true AS is_vague, 0D AS rank, {} AS license, double(NULL) AS cosine)".format
+    own = f"""CASE
+        WHEN NOT best.is_vague THEN best
+        WHEN declared IS NOT NULL THEN {unmatched("declared")}
+        WHEN is_license_file THEN coalesce(best, {unmatched(repr(UNIDENTIFIED))})
+    END"""
+    return files.withColumn("own", F.expr(own)).drop("declared")
+
+
 def _notices(finder: NoticeFinder) -> Column:
     def notices(texts: pa.Array, are_license_files: pa.Array) -> pa.Array:
         found = map(finder.notices, values_of(texts), are_license_files.to_pylist())
@@ -109,9 +151,15 @@ def _vocabulary(known: DataFrame, known_count: int) -> DataFrame:
     """Each `term` of the templates with its `idf` and its `uses` in them."""
     entries = _term_frequencies(known.withColumn("template", F.xxhash64("license", "text")), ["license", "template"])
     weighted = entries.withColumn("idf", F.expr(_idf(known_count, "count(*) OVER (PARTITION BY term)")))
-    length = F.expr("sqrt(sum(power(tf * idf, 2)) OVER (PARTITION BY template))")
-    by_term = weighted.withColumn("length", length).groupBy("term", "idf")
-    return aggregate(by_term, uses="collect_list(struct(license, template, length, n, tf * idf AS weight))")
+    version = f"regexp_extract(license, r'{_VERSION}')"
+    described = weighted.selectExpr("*", f"term IN ({version}, {version} || '.0') AS is_version").selectExpr(
+        "*",
+        "sqrt(sum(power(tf * idf, 2)) OVER (PARTITION BY template)) AS length",
+        "bool_or(is_version) OVER (PARTITION BY template) AS has_version",
+        f"sum(n) OVER (PARTITION BY template) < {2 * _NAME_WORDS} AS is_name",
+    )
+    use = "struct(license, template, length, is_version, has_version, is_name, n, tf * idf AS weight)"
+    return aggregate(described.groupBy("term", "idf"), uses=f"collect_list({use})")
 
 
 def _best_templates(notices: DataFrame, vocabulary: DataFrame, known_count: int, min_cosine: float) -> DataFrame:
@@ -120,9 +168,20 @@ def _best_templates(notices: DataFrame, vocabulary: DataFrame, known_count: int,
     key = ["notice", "n_rows"]
     terms = _term_frequencies(notices.repartition("notice"), key).join(F.broadcast(vocabulary), "term", "left")
     own = f"tf * nvl(idf, {_idf(known_count, '0')})"
-    units = terms.selectExpr(*key, "uses", f"{own} / sqrt(sum(power({own}, 2)) OVER (PARTITION BY notice)) AS unit")
-    products = units.selectExpr(*key, "unit", "inline(uses)").groupBy(*key, "license", "template", "length")
-    scores = aggregate(products, cosine="round(sum(unit * weight) / length, 9)").where(F.col("cosine") >= min_cosine)
+    units = terms.selectExpr(
+        *key,
+        "term",
+        "uses",
+        f"{own} / sqrt(sum(power({own}, 2)) OVER (PARTITION BY notice)) AS unit",
+        f"count_if(term IN {_DENIALS}) OVER (PARTITION BY notice) AS denials",
+    )
+    products = units.selectExpr(*key, "term", "unit", "denials", "inline(uses)")
+    scores = aggregate(
+        products.groupBy(*key, "license", "template", "length"),
+        cosine="round(sum(unit * weight) / length, 9)",
+        lacks_version="bool_or(has_version) AND NOT bool_or(is_version)",
+        is_denied=f"bool_or(is_name) AND max(denials) > count_if(term IN {_DENIALS})",
+    ).where((F.col("cosine") >= min_cosine) & F.expr("NOT lacks_version AND NOT is_denied"))
     best = "min(struct(-cosine AS rank, license, cosine, round(cosine * length, 6) AS evidence))"
     return aggregate(scores.groupBy(key), best=best).select(*key, "best.license", "best.cosine", "best.evidence")
 
@@ -133,7 +192,7 @@ def _inheritance(scanned: DataFrame, scratch: Materializer) -> DataFrame:
     prefixes = "transform(split(directory, '/'), (_, n) -> if(n = 0, '', substring_index(directory, '/', n) || '/'))"
     lines = directories.selectExpr("directory", "n_rows AS n_files", f"posexplode({prefixes}) AS (depth, ancestor)")
     declaring = scanned.where("is_license_file AND own IS NOT NULL").groupBy(F.col("directory").alias("ancestor"))
-    declared = aggregate(declaring, declared="min(struct(own.*, path))")
+    declared = aggregate(declaring, declared="min(struct(own, path))")
     declared = declared.join(aggregate(lines.groupBy("ancestor"), n_rows="count(*)"), "ancestor")
     offers = look_up(lines, scratch(declared), ["ancestor"], ["directory"]).groupBy("directory")
     return aggregate(offers, inherited="max_by(declared, depth)", n_rows="max(n_files)")

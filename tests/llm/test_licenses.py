@@ -5,8 +5,8 @@ from collections import Counter
 
 import pytest
 
-from pressvault.llm.license_templates import TEMPLATES
-from pressvault.llm.licenses import scan_licenses
+from pressvault.llm.license_templates import RESERVED, TEMPLATES
+from pressvault.llm.licenses import UNIDENTIFIED, scan_licenses
 from tests.llm.corpus import prose, table
 from tests.support import rows_of, tuples_of
 
@@ -27,7 +27,7 @@ def test_notices_are_told_apart_wherever_they_stand(spark):
         ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"),
         ("// SPDX-License-Identifier: GPL-2.0\nint x;", "GPL-2.0"),
         (HOLDER, "LicenseRef-All-Rights-Reserved"),
-        ("SPDX-License-Identifier: Made-Up-1.7", None),
+        ("SPDX-License-Identifier: Made-Up-1.7", "Made-Up-1.7"),
         ("Kim lost a driving license at MIT and asked for permission to leave.", None),
         ("license", None),
         (prose(3, 200), None),
@@ -106,9 +106,9 @@ def test_files_inherit_from_the_nearest_licence_file(spark, skewed):
         ("a/lib/licence.md", full_text("GPL-3.0"), "GPL-3.0", None),
         ("a/lib/deep/er/y.c", None, "GPL-3.0", "a/lib/COPYING.txt"),
         ("a/lib/deep/own.c", "SPDX-License-Identifier: ISC", "ISC", None),
-        ("a/library/LICENSE", "Ask us.", "MIT", "a/LICENSE"),
+        ("a/library/LICENSE", "Ask us.", UNIDENTIFIED, None),
         ("a/library/license.py", "# Apache License, Version 2.0", "Apache-2.0", None),
-        ("a/library/z.py", "pass", "MIT", "a/LICENSE"),
+        ("a/library/z.py", "pass", UNIDENTIFIED, "a/library/LICENSE"),
         ("ab/x.py", "pass", None, None),
         ("", None, None, None),
         (None, "MIT License", "MIT", None),
@@ -120,6 +120,32 @@ def test_files_inherit_from_the_nearest_licence_file(spark, skewed):
     assert Counter(tuples_of(result, "path", "license", "declared_in")) == expected
 
 
+def test_restricted_or_unknown_terms_never_pass_for_those_of_the_directory(spark):
+    tags = ["EPL-2.0", "BUSL-1.1", "BSD-4-Clause", "GPL-2.0 WITH Linux-syscall-note"]
+    cases = {
+        "LICENSE": (full_text("MIT"), "MIT"),
+        "COPYRIGHT": (HOLDER, RESERVED),
+        "vendor/LICENSE": ("Proprietary. You may not copy this.", UNIDENTIFIED),
+        "vendor/a.py": ("pass", UNIDENTIFIED),
+        "closed/LICENSE.txt": (HOLDER, RESERVED),
+        "closed/a.py": ("pass", RESERVED),
+        **{f"{tag}.c": (f"/* SPDX-License-Identifier: {tag} */", tag) for tag in tags},
+        **{f"{tag}.h": (f"{HOLDER}\n// SPDX-License-Identifier: {tag}", tag) for tag in tags},
+        "named.py": (f"{HOLDER}\nLicensed under the ISC License.", "ISC"),
+        "pointing.py": (f"{HOLDER}\nSee the LICENSE file.", "MIT"),
+        "referring.py": ("Licensed under the terms in the LICENSE file.", "MIT"),
+        "other.py": ("Licensed under the Example Source Agreement.", UNIDENTIFIED),
+        "denying.py": ("This file is not licensed under the MIT License.", UNIDENTIFIED),
+        "older.py": ("Licensed under the Mozilla Public License Version 1.1.", UNIDENTIFIED),
+        "tools/license-check.py": ("# SPDX-License-Identifier: GPL-3.0", "GPL-3.0"),
+        "tools/a.py": ("pass", "MIT"),
+        "dual/LICENSE-APACHE-2.0.txt": (full_text("Apache-2.0"), "Apache-2.0"),
+        "dual/a.py": ("pass", "Apache-2.0"),
+    }
+    found = scan_licenses(table(spark, COLUMNS, [(1, path, text) for path, (text, _) in cases.items()]))
+    assert dict(tuples_of(found, "path", "license")) == {path: name for path, (_, name) in cases.items()}
+
+
 def test_a_licence_file_at_the_top_covers_everything(spark):
     files = table(spark, COLUMNS, [(1, "LICENSE", full_text("ISC")), (2, "x", ""), (3, "src/y", ""), (4, None, "")])
     assert tuples_of(scan_licenses(files), "doc_id", "license") == [(1, "ISC"), (2, "ISC"), (3, "ISC"), (4, None)]
