@@ -13,7 +13,8 @@ from pressvault.operators import results, spelling
 from pressvault.operators.boolean import Query, Term
 from pressvault.operators.forms import match_forms, single_form
 from pressvault.operators.index import Analyzer
-from pressvault.operators.scraping import Newspapers, SiteRules
+from pressvault.operators.scraping import Newspapers
+from pressvault.operators.site_rules import SiteRules
 from pressvault.plans import catalog, export, indexing, ingest, preservation, records, requests
 from pressvault.plans.monthly import run_monthly
 from pressvault.schemas import INPUT_TABLES, RECORD_FIELDS, SEARCH_FORM, ddl

@@ -7,6 +7,8 @@ ColumnOrName = Column | str
 
 CRUMB_SEPARATOR = " > "
 WHITE_SPACE = " \t\n\x0b\f\r"
+# The runs of white space in a page's text that are not a single space already.
+EXTRA_SPACE = r"[ \t\n\f\r](?:[ \t\n\f\r]++|(?<! ))"
 
 
 def host(url: ColumnOrName) -> Column:

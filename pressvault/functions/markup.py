@@ -1,7 +1,6 @@
-"""Arrow UDFs over payloads. Each decodes and parses a payload once and returns only raw strings to the JVM."""
+"""Arrow UDFs over payloads. Each decodes and parses a payload once and returns only its raw parts to the JVM."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 from itertools import islice
 from typing import Any
 
@@ -10,40 +9,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from pressvault.functions.fields import ColumnOrName, category_path, charset_parameter, media_type
+from pressvault.functions.fields import EXTRA_SPACE, ColumnOrName, charset_parameter, media_type
 from pressvault.parsing.arrays import values_of
 from pressvault.parsing.charsets import decode, find_codec
 from pressvault.parsing.documents import read_document, xml_text
-from pressvault.parsing.html import Page, collapse_space
-from pressvault.parsing.selectors import Step, may_match, read_selector, select
+from pressvault.parsing.html import Page
 
-FIRST_MATCH_MODES = ("text", "own_text", "attr")
-TRAIL_MODES = ("trail", "trail_rest")
+_ELEMENT = {"tag": pa.string(), "attributes": pa.map_(pa.string(), pa.string())}
+_ELEMENT |= dict.fromkeys(["stop", "first_piece", "stop_piece"], pa.int32())
+_PIECES = pa.list_(pa.string())
+_OUTLINE = pa.struct({"pieces": _PIECES, "elements": pa.list_(pa.struct(_ELEMENT))})
 
-
-@dataclass(frozen=True)
-class Rule:
-    """How one value is read from a page.
-
-    `text`, `own_text` and `attr` take the first match's whole text, direct text or attribute `attr_name`. `trail`
-    joins the texts of all matches into a category path, and `trail_rest` does so without the first.
-    """
-
-    selector: str
-    mode: str = "text"
-    attr_name: str | None = None
-
-    def problem(self) -> str | None:
-        """Why the rule cannot be used, if so."""
-        if self.mode not in FIRST_MATCH_MODES + TRAIL_MODES:
-            return f"unknown mode {self.mode!r}"
-        if self.mode == "attr" and not self.attr_name:
-            return "mode 'attr' without an attribute name"
-        try:
-            read_selector(self.selector)
-        except ValueError as error:
-            return str(error)
-        return None
+# Results are many times larger as Python objects than in Arrow, so only those of so many rows are held at once.
+_ROWS_AT_ONCE = 64
 
 
 def _per_row(function: Callable[..., Any], result_type: pa.DataType, *columns: ColumnOrName) -> Column:
@@ -53,7 +31,9 @@ def _per_row(function: Callable[..., Any], result_type: pa.DataType, *columns: C
     """
 
     def per_batch(*arrays: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *map(values_of, arrays))), result_type)
+        results = map(function, *map(values_of, arrays))
+        chunks = iter(lambda: list(islice(results, _ROWS_AT_ONCE)), [])
+        return pa.chunked_array([pa.array(chunk, result_type) for chunk in chunks], result_type).combine_chunks()
 
     per_batch.__name__ = function.__name__
     return F.arrow_udf(per_batch, from_arrow_type(result_type)).asNondeterministic()(*columns)
@@ -68,48 +48,24 @@ def decoded(payload: ColumnOrName, charset: ColumnOrName) -> Column:
     return _per_row(decode, pa.string(), payload, charset)
 
 
-def _read_rule(page: Page, rule: Rule, steps: list[Step]) -> list[str]:
-    matches = islice(select(page, steps), None if rule.mode in TRAIL_MODES else 1)
-    if rule.mode == "attr":
-        return [element.attribute(rule.attr_name.lower()) or "" for element in matches]
-    return list(map(page.own_text if rule.mode == "own_text" else page.text, matches))
-
-
-def _profile_reader(rules: Sequence[Rule]) -> Callable[[str | None], list[list[str]]]:
-    selectors = [None if rule.problem() else read_selector(rule.selector) for rule in rules]
-
-    def read(html: str | None) -> list[list[str]]:
-        if html is None or not may_match(html, filter(None, selectors)):
-            return [[] for _ in rules]
-        page = Page(html)
-        return [_read_rule(page, rule, steps) if steps else [] for rule, steps in zip(rules, selectors)]
+def outline(payload: Column, charset: Column, fallback_charset: str | None = None) -> Column:
+    """An HTML payload's text `pieces` and its `elements` in document order, for `functions.selectors` to work on.
 
-    return read
-
-
-def rule_matches(
-    payload: Column,
-    charset: Column,
-    profile_no: Column,
-    profiles: Sequence[Sequence[Rule]],
-    fallback_charset: str | None = None,
-) -> Column:
-    """For each rule of the row's profile, the array of strings that it finds. See `rule_value`."""
-    readers = list(map(_profile_reader, profiles))
+    An element has its `tag` and `attributes`. Its descendants follow it up to element number `stop`, and its text runs
+    from `first_piece` up to `stop_piece`. The outline is null for an unknown charset, unless there is a fallback.
+    """
 
-    def apply_rules(content: bytes | None, charset_name: str | None, number: int) -> list[list[str]]:
-        return readers[number](decode(content, charset_name, fallback_charset))
+    def read_outline(content: bytes | None, charset_name: str | None) -> tuple | None:
+        html = decode(content, charset_name, fallback_charset)
+        page = None if html is None else Page(html)
+        return page and (page.pieces, [element.row() for element in page.elements])
 
-    return _per_row(apply_rules, pa.list_(pa.list_(pa.string())), payload, charset, profile_no)
+    return _per_row(read_outline, _OUTLINE, payload, charset)
 
 
-def rule_value(matches: Column, mode: str) -> Column:
-    """The value that a rule's matches stand for, or null without any."""
-    if mode == "trail":
-        return category_path(matches)
-    if mode == "trail_rest":
-        return category_path(F.slice(matches, 2, F.array_size(matches)))
-    return F.get(matches, 0)
+def html_outline(html: str) -> Column:
+    """The `outline` of the named column of decoded HTML."""
+    return outline(F.col(html).cast("binary"), F.lit("utf-8"))
 
 
 def text_format(content_type: ColumnOrName) -> Column:
@@ -118,17 +74,18 @@ def text_format(content_type: ColumnOrName) -> Column:
     return F.get(F.regexp_extract_all(media_type(content_type), F.lit(pattern), 1), 0)
 
 
-def _read_text(body: bytes | None, kind: str | None, charset: str | None) -> str | None:
+def _read_pieces(body: bytes | None, kind: str | None, charset: str | None) -> list[str] | None:
     text = decode(body, charset, "utf-8")
-    if text is None:
-        return None
-    return Page(text).text() if kind == "html" else xml_text(text) if kind == "xml" else collapse_space(text)
+    if text is not None and kind == "xml":
+        text = xml_text(text)
+    return None if text is None else Page(text).pieces if kind == "html" else [text]
 
 
 def body_text(body: Column, content_type: ColumnOrName) -> Column:
     """The whole text of an HTML, XML or plain-text payload, navigation included. Other payloads stay in the JVM."""
     kind = text_format(content_type)
-    return _per_row(_read_text, pa.string(), F.when(kind.isNotNull(), body), kind, charset_parameter(content_type))
+    pieces = _per_row(_read_pieces, _PIECES, F.when(kind.isNotNull(), body), kind, charset_parameter(content_type))
+    return F.btrim(F.regexp_replace(F.array_join(pieces, ""), EXTRA_SPACE, " "))
 
 
 def binary_format(body: ColumnOrName) -> Column:
@@ -145,14 +102,3 @@ def document_text(body: Column) -> Column:
     """The `body_text` of a PDF or office document, or null and the `problem`, as a struct."""
     kind, outcome = binary_format(body), pa.struct({"body_text": pa.string(), "problem": pa.string()})
     return _per_row(_read_document, outcome, F.when(kind.isNotNull(), body), kind)
-
-
-def _read_anchors(body: bytes | None, charset: str | None) -> list[tuple[str | None, str]]:
-    page = Page(decode(body, charset, "utf-8") or "")
-    return [(element.attribute("href"), page.text(element)) for element in page.elements if element.tag == "a"]
-
-
-def anchors(body: ColumnOrName, content_type: ColumnOrName) -> Column:
-    """The `(href, text)` of every `a` element of an HTML payload, in document order."""
-    anchor = pa.struct({"href": pa.string(), "text": pa.string()})
-    return _per_row(_read_anchors, pa.list_(anchor), body, charset_parameter(content_type))

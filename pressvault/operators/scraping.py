@@ -1,6 +1,5 @@
 """Reading fields from tables of pages. Each page is parsed once, however many rules apply to it."""
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -8,15 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.fields import comment_count, host, html_charset
-from pressvault.functions.markup import TRAIL_MODES, Rule, rule_matches, rule_value
+from pressvault.functions.markup import html_outline, outline
+from pressvault.functions.selectors import Rule, literal_rules, rule_matches, rule_value
 from pressvault.functions.times import austrian_time, numeric_date, utc_text
 from pressvault.schemas import ARTICLE_FIELDS
-from pressvault.sources.tables import collect_settings, literal_table
-
-_log = logging.getLogger(__name__)
-
-# The names of the site rules whose values an ingest uses.
-STORED_RULE_FIELDS = ("category", "headline", "author", "date_text", "article_body", "old_count", "new_count")
 
 
 @dataclass(frozen=True)
@@ -62,18 +56,16 @@ class Newspapers:
         return F.when(host(url).contains(self.gazette_host), "gazette").otherwise("daily")
 
 
-def _html_as_payload() -> tuple[Column, Column]:
-    return F.expr("binary(html)"), F.lit("utf-8")
-
-
 def extract_fields(pages: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Add a column for each named rule to a table with `html`. It is null where the rule finds nothing."""
-    for name, rule in rules.items():
-        if rule.problem():
-            raise ValueError(f"The rule for {name} is unusable: {rule.problem()}")
-    matches = rule_matches(*_html_as_payload(), F.lit(0), [list(rules.values())])
+    read = literal_rules(pages.sparkSession, list(rules.values()))[0]
     values = {name: rule_value(F.expr(f"matches[{n}]"), rule.mode) for n, (name, rule) in enumerate(rules.items())}
-    return pages.withColumn("matches", matches).withColumns(values).drop("matches")
+    return _with_matches(pages, html_outline("html"), read).withColumns(values).drop("matches")
+
+
+def _with_matches(rows: DataFrame, page: Column, rules: Column) -> DataFrame:
+    prepared = rows.withColumns({"page_outline": page, "page_rules": rules})
+    return prepared.withColumn("matches", rule_matches("page_outline", "page_rules")).drop("page_outline", "page_rules")
 
 
 def scrape_payloads(
@@ -107,18 +99,14 @@ def scrape_payloads(
         "article_body": value("article_body"),
         "postings": comment_count(value("old_count"), value("new_count")),
     }
-    profiles = [list(daily.values()), list(gazette.values())]
-    return (
-        rows.withColumn("profile", newspapers.profile("url"))
-        .withColumn("matches", rule_matches(payload, charset, is_gazette.cast("int"), profiles, fallback_charset))
-        .withColumns(fields)
-        .drop("matches")
-    )
+    rules = literal_rules(rows.sparkSession, list(daily.values()), list(gazette.values()))[is_gazette.cast("int")]
+    routed = rows.withColumn("profile", newspapers.profile("url"))
+    return _with_matches(routed, outline(payload, charset, fallback_charset), rules).withColumns(fields).drop("matches")
 
 
 def scrape_pages(pages: DataFrame, newspapers: Newspapers = Newspapers()) -> DataFrame:
     """`scrape_payloads` for a table of `url` and decoded `html`."""
-    return scrape_payloads(pages, *_html_as_payload(), newspapers)
+    return scrape_payloads(pages, F.expr("binary(html)"), F.lit("utf-8"), newspapers)
 
 
 def scrape_declared_html(rows: DataFrame, payload: str, newspapers: Newspapers = Newspapers()) -> DataFrame:
@@ -146,94 +134,3 @@ def rescrape(records: DataFrame, newspapers: Newspapers = Newspapers()) -> DataF
         .withColumn("postings", F.col("stored.postings"))
         .select(*records.columns, "corrections")
     )
-
-
-def _value_by_mode(matches: Column, mode: Column) -> Column:
-    value = rule_value(matches, "text")
-    for trail_mode in TRAIL_MODES:
-        value = F.when(mode == trail_mode, rule_value(matches, trail_mode)).otherwise(value)
-    return value
-
-
-class SiteRules:
-    """Extraction rules by site, from a table of `rule_id, host_text, field_name, selector, rule_mode, attr_name`.
-
-    A page takes the rules with the longest `host_text` that its host contains, so a new site needs only new rows.
-    """
-
-    def __init__(self, table: DataFrame):
-        self._spark = table.sparkSession
-        self._by_site: dict[str, list[tuple[int, str, Rule]]] = {}
-        for row in sorted(collect_settings(table, "site rules"), key=lambda row: (-len(row.host_text), row.host_text)):
-            rule = Rule(row.selector, row.rule_mode, row.attr_name)
-            self._by_site.setdefault(row.host_text, []).append((row.rule_id, row.field_name, rule))
-            if rule.problem():
-                _log.warning("Site rule %s is unusable and gives null: %s", row.rule_id, rule.problem())
-
-    def report(self) -> DataFrame:
-        """One row per rule, with the `problem` that makes it unusable or null."""
-        columns = {
-            "host_text": "string",
-            "rule_no": "int",
-            "rule_id": "bigint",
-            "field_name": "string",
-            "rule_mode": "string",
-            "problem": "string",
-        }
-        rows = (
-            dict(zip(columns, (host_text, rule_no, rule_id, field_name, rule.mode, rule.problem())))
-            for host_text, rules in self._by_site.items()
-            for rule_no, (rule_id, field_name, rule) in enumerate(rules)
-        )
-        return literal_table(self._spark, columns, rows)
-
-    def _site_no(self, url: str) -> Column:
-        """The number of the site whose rules a url takes, or -1."""
-        sites = F.lit(list(self._by_site)).cast("array<string>")
-        return (F.array_position(F.transform(sites, lambda text: F.contains(host(url), text)), True) - 1).cast("int")
-
-    def scrape(
-        self, rows: DataFrame, payload: Column, charset: Column, zone: str = "UTC", fallback_charset: str | None = None
-    ) -> DataFrame:
-        """Like `scrape_payloads`, by the rules named in `STORED_RULE_FIELDS`. Of several, the lowest `rule_id` counts.
-
-        A missing or unusable rule gives null. Dates may be written in either built-in way.
-        """
-        profiles = []
-        # The last profile has no rules and is that of site -1.
-        for rules in [*self._by_site.values(), []]:
-            by_name = {name: rule for _, name, rule in sorted(rules, key=lambda entry: -entry[0])}
-            profiles.append([by_name.get(name, Rule("")) for name in STORED_RULE_FIELDS])
-            for rule_id, name, _ in rules:
-                if name not in STORED_RULE_FIELDS:
-                    _log.warning("Site rule %s is for the unknown field %r, which is not stored.", rule_id, name)
-        values = {
-            name: _value_by_mode(F.col("matches")[n], F.get(F.lit([rules[n].mode for rules in profiles]), "site_no"))
-            for n, name in enumerate(STORED_RULE_FIELDS)
-        }
-        return (
-            rows.withColumn("site_no", self._site_no("url"))
-            .withColumn("matches", rule_matches(payload, charset, F.col("site_no"), profiles, fallback_charset))
-            .withColumns(values)
-            .withColumn("date_published", F.coalesce(austrian_time("date_text", zone), numeric_date("date_text", zone)))
-            .withColumn("postings", comment_count(F.col("old_count"), F.col("new_count")))
-            .drop("site_no", "matches", "date_text", "old_count", "new_count")
-        )
-
-    def apply(self, pages: DataFrame, page_key: str) -> DataFrame:
-        """One row per page and rule that it takes: the `page_key` column, the rule and its `field_value`."""
-        sites = F.lit(list(self._by_site)).cast("array<string>")
-        profiles = [[rule for _, _, rule in rules] for rules in self._by_site.values()]
-        found = (
-            pages.selectExpr(page_key, "url AS page_url", "html")
-            .withColumn("site_no", self._site_no("page_url"))
-            .where("site_no >= 0")
-            .withColumn("by_rule", rule_matches(*_html_as_payload(), F.col("site_no"), profiles))
-            .withColumn("host_text", F.get(sites, "site_no"))
-            .select(page_key, "host_text", F.posexplode("by_rule").alias("rule_no", "found"))
-        )
-        value = _value_by_mode(F.col("found"), F.col("rule_mode"))
-        # The rules passed the size check of `collect_settings`.
-        return found.join(F.broadcast(self.report()), ["host_text", "rule_no"]).select(
-            page_key, "rule_id", "host_text", "field_name", value.alias("field_value")
-        )

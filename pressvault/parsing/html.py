@@ -9,7 +9,6 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable
-from functools import cached_property
 from html import unescape
 from html.entities import html5
 from operator import attrgetter
@@ -24,9 +23,6 @@ _HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
 # Elements whose edges separate words.
 _SPACED = _HEADINGS | _tags("title p div ul ol li table tr td th article section nav aside header footer blockquote")
 
-# Elements that a page can have without spelling them out.
-IMPLIED_TAGS = "html head body tbody tr"
-
 # Groups of elements from the parsing rules of the HTML standard.
 _VOID = _tags("area base basefont br col embed frame hr img input keygen link meta param source track wbr")
 _IN_HEAD = _tags("base head html link meta noscript script style template title")
@@ -71,14 +67,6 @@ _SCRIPT_MARKS = re.compile(r"<!(?=--)|-->|</?script(?=[\s/>])", re.ASCII | re.IG
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&#\w+;?|&(\w++;|\w++(?!=))", re.ASCII)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
-_EXTRA_SPACE = re.compile("  +")
-
-
-def collapse_space(text: str) -> str:
-    """Trim, and turn each run of ASCII white space into one space."""
-    for character in "\t\n\f\r":
-        text = text.replace(character, " ")
-    return _EXTRA_SPACE.sub(" ", text).strip(" ")
 
 
 def _decode_text(text: str) -> str:
@@ -109,9 +97,15 @@ def _raw_text_end(html: str, start: int, tag: str) -> int:
     return len(html)
 
 
-def siftable(markup: str) -> str:
-    """A text that contains every name and value in some markup in lower case, however it is written there."""
-    return (f"{markup} {_decode_text(markup)}" if "&" in markup else markup).lower()
+def read_attributes(markup: str) -> list[tuple[str, str]]:
+    """The lower-case names and decoded values in a start tag. Of a repeated name, the first counts."""
+    found = {}
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(markup):
+        value = double_quoted or single_quoted or bare
+        if "&" in value:
+            value = _ATTRIBUTE_ENTITY.sub(_decode_attribute_entity, value)
+        found.setdefault(name.lower(), value)
+    return list(found.items())
 
 
 class Element:
@@ -122,13 +116,9 @@ class Element:
     def __init__(self, tag: str, markup: str, index: int, first_piece: int):
         self.tag, self.markup, self.index, self.first_piece = tag, markup, index, first_piece
 
-    def attribute(self, name: str) -> str | None:
-        """The decoded value of the attribute with this lower-case name."""
-        if name in self.markup.lower():
-            for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.markup):
-                if found.lower() == name:
-                    return _ATTRIBUTE_ENTITY.sub(_decode_attribute_entity, double_quoted or single_quoted or bare)
-        return None
+    def row(self) -> tuple:
+        attributes = read_attributes(self.markup) if self.markup else []
+        return self.tag, attributes, self.stop, self.first_piece, self.stop_piece
 
 
 class Page:
@@ -136,7 +126,7 @@ class Page:
 
     def __init__(self, html: str):
         self.elements: list[Element] = []
-        self._pieces: list[str] = []
+        self.pieces: list[str] = []
         self._open: list[Element] = []
         self._open_by_tag: dict[str, list[int]] = defaultdict(list)
         self._template_depth = 0
@@ -158,7 +148,7 @@ class Page:
                 if text:
                     if self._body is None and not text.isspace():
                         self._enter_body()
-                    self._pieces.append(_decode_text(text) if "&" in text else text)
+                    self.pieces.append(_decode_text(text) if "&" in text else text)
                 if slash:
                     self._end(tag)
                 elif tag:
@@ -168,7 +158,7 @@ class Page:
             elif tag in _RAW_TEXT and not slash and not self._closes_itself(markup):
                 stop = _raw_text_end(html, token.end(), tag)
                 if tag in _SHOWN_RAW_TEXT and not self._template_depth:
-                    self._pieces.append(_decode_text(html[token.end() : stop]))
+                    self.pieces.append(_decode_text(html[token.end() : stop]))
                 return stop
         return len(html)
 
@@ -176,40 +166,21 @@ class Page:
         """Only in SVG and MathML does `/>` end an element."""
         return markup.endswith("/") and bool(self._open_by_tag["svg"] or self._open_by_tag["math"])
 
-    @cached_property
-    def start_tags(self) -> list[str]:
-        """Each element's name and attributes, to sift elements by before any attribute is read."""
-        return [siftable(f"{element.tag} {element.markup}") for element in self.elements]
-
-    def text(self, element: Element | None = None) -> str:
-        """The text of an element and its descendants, by default of the whole page."""
-        element = element or self.elements[0]
-        return collapse_space("".join(self._pieces[element.first_piece : element.stop_piece]))
-
-    def own_text(self, element: Element) -> str:
-        """The text directly inside an element, where a `br` is a space and other children are nothing."""
-        pieces, position = [], element.first_piece
-        # A block may outlast the formatting element that it began in, so children alone do not show what is covered.
-        for inner in self.elements[element.index + 1 : element.stop]:
-            pieces += self._pieces[position : inner.first_piece]
-            position = max(position, inner.stop_piece)
-        return collapse_space("".join(pieces + self._pieces[position : element.stop_piece]))
-
     def _push(self, tag: str, markup: str = "") -> Element:
-        element = Element(tag, markup, len(self.elements), len(self._pieces))
+        element = Element(tag, markup, len(self.elements), len(self.pieces))
         self.elements.append(element)
         self._open.append(element)
         self._open_by_tag[tag].append(element.index)
         if tag in _SPACED:
-            self._pieces.append(" ")
+            self.pieces.append(" ")
         return element
 
     def _close(self, depth: int = -1) -> None:
         element = self._open.pop(depth)
         self._open_by_tag[element.tag].pop()
         if element.tag in _SPACED:
-            self._pieces.append(" ")
-        element.stop, element.stop_piece = len(self.elements), len(self._pieces)
+            self.pieces.append(" ")
+        element.stop, element.stop_piece = len(self.elements), len(self.pieces)
 
     def _close_from(self, depth: int | None) -> None:
         while depth is not None and len(self._open) > depth:
@@ -240,7 +211,7 @@ class Page:
         else:
             self._imply_end_tags(tag)
             if tag == "br":
-                self._pieces.append(" ")
+                self.pieces.append(" ")
             self._push(tag, markup)
             if tag in _VOID or tag == "template" or self._closes_itself(markup):
                 self._close()

@@ -21,13 +21,14 @@ from pressvault.operators.responses import (
     incomplete_captures,
     with_missing_fields,
 )
-from pressvault.operators.scraping import Newspapers, SiteRules, scrape_payloads
+from pressvault.operators.scraping import Newspapers, scrape_payloads
+from pressvault.operators.site_rules import SiteRules
 from pressvault.operators.skew import input_bytes, is_large, spread
 from pressvault.operators.versions import Timeline, newest_versions
 from pressvault.plans.indexing import Writes, build_index, index_updates, index_writes
 from pressvault.plans.records import make_room
 from pressvault.schemas import ARRIVAL, CAPTURE, RECORD_FIELDS
-from pressvault.scratch import Materializer, temporary_tables
+from pressvault.scratch import Materializer, materialize, temporary_tables
 from pressvault.session import concurrently
 from pressvault.sources.archives import Workload, list_archives, read_archives
 from pressvault.sources.tables import literal_table
@@ -66,7 +67,9 @@ class IngestOptions:
     indexes: bool = True
 
 
-def scrape_responses(records: DataFrame, options: IngestOptions = IngestOptions()) -> DataFrame:
+def scrape_responses(
+    records: DataFrame, options: IngestOptions = IngestOptions(), keep: Materializer = materialize
+) -> DataFrame:
     """Turn distinct archive records into captures with their `payload`, or rejects with `problem` and raw `block`."""
     responses = check_responses(records, options.strict, options.lenient).withColumns(
         {"payload": F.expr("nvl2(problem, NULL, payload)"), "block": F.expr("nvl2(problem, block, NULL)")}
@@ -80,7 +83,7 @@ def scrape_responses(records: DataFrame, options: IngestOptions = IngestOptions(
     if options.site_rules is None:
         scraped = scrape_payloads(responses, html, charset, options.newspapers, fallback)
     else:
-        scraped = options.site_rules.scrape(responses, html, charset, options.newspapers.time_zone, fallback)
+        scraped = options.site_rules.scrape(responses, html, charset, options.newspapers.time_zone, fallback, keep)
     digest = "if(size_bytes > 0, sha2(payload, 256), NULL) AS body_sha256"
     return scraped.selectExpr(*CAPTURE, "payload", "truncated", digest, "problem", "block")
 
@@ -111,7 +114,7 @@ class IngestRun:
 
     def take_records(self, records: DataFrame, options: IngestOptions = IngestOptions()) -> None:
         """Store the pages in distinct archive records. They are scraped once, whatever is retried later."""
-        self.take_scraped(self._keep(scrape_responses(records, options)), options.indexes)
+        self.take_scraped(self._keep(scrape_responses(records, options, self._keep)), options.indexes)
 
     def take_scraped(self, scraped: DataFrame, indexes: bool = True) -> None:
         """Write the versions, bodies and rejects of `scrape_responses`. The decision reads no payloads."""

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from pressvault.functions import markup
 from pressvault.functions.fields import comment_count, media_type
-from pressvault.functions.markup import Rule
+from pressvault.functions.selectors import Rule
 from pressvault.functions.times import austrian_time, numeric_date
 from pressvault.operators.index import with_body_text
 from pressvault.operators.reports import field_coverage
-from pressvault.operators.scraping import Newspapers, SiteRules, extract_fields, rescrape, scrape_pages
+from pressvault.operators.scraping import Newspapers, extract_fields, rescrape, scrape_pages
+from pressvault.operators.site_rules import SiteRules
 from pressvault.operators.skew import spread
 from pressvault.operators.versions import newest_versions
 from pressvault.queries.inputs import current_records

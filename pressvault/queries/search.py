@@ -6,7 +6,8 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressvault.functions.markup import Rule, binary_format
+from pressvault.functions.markup import binary_format
+from pressvault.functions.selectors import Rule
 from pressvault.operators import inexact, results, spelling
 from pressvault.operators.boolean import Query, Range, Term, run_queries
 from pressvault.operators.forms import Forms, match_forms, single_form

@@ -9,7 +9,7 @@ from pressvault.operators.boolean import Query, Term
 from pressvault.operators.frames import aggregate, union_all
 from pressvault.operators.index import Index
 from pressvault.operators.responses import RECORD_KEY
-from pressvault.operators.scraping import SiteRules
+from pressvault.operators.site_rules import SiteRules
 from pressvault.operators.skew import HotKeys, look_up
 from pressvault.operators.versions import answer_requests
 from pressvault.plans import export, indexing, ingest, preservation, records, requests

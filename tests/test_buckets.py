@@ -237,7 +237,7 @@ def test_past_versions_are_fetched_from_their_buckets(spark, store, bucket_of):
 
 def test_a_store_that_outgrows_its_buckets_gets_more(spark, tmp_path):
     def add(name, text):
-        responses = [(f"p{n}", http_block(text)) for n in range(len(text))]
+        responses = [(f"p{n}", http_block(text)) for n in reversed(range(len(text)))]
         return ingest.ingest_folder(spark, crawl(tmp_path / "in", name, *responses), str(tmp_path / "store"))
 
     small = add("one", "Haus")

@@ -2,13 +2,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressvault.functions.fields import category_path, comment_count, size_label
-from pressvault.functions.markup import Rule
+from pressvault.functions.selectors import Rule
 from pressvault.functions.times import austrian_time, numeric_date, warc_time
-from pressvault.operators.scraping import Newspapers, SiteRules, extract_fields, rescrape, scrape_pages
+from pressvault.operators.scraping import Newspapers, extract_fields, rescrape, scrape_pages
+from pressvault.operators.site_rules import SiteRules
 from pressvault.queries.inputs import current_records
 from pressvault.schemas import INPUT_TABLES
+from pressvault.session import settings
 from pressvault.sources.tables import literal_table
-from tests.support import evaluate, rows_of, tuples_of, utc
+from tests.support import evaluate, plan_of, rows_of, shuffled_columns, tuples_of, utc
 
 # The markup of both pages is made up for the test.
 DAILY_PAGE = """
@@ -128,6 +130,27 @@ def test_unusable_site_rules_are_reported(spark, caplog):
     assert caplog.text.count("is unusable") == 3
 
 
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0])
+def test_ten_thousand_sites_take_the_same_plan_as_ten(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("pressvault.operators.site_rules._BROADCAST_BYTES", broadcast_bytes)
+    hosts = ["www.s7.test", "s9999.test", "s21.s12.test", "S7.test", "s", ""]
+    html, columns = "<i id=s7>7</i><i id=s12>12", INPUT_TABLES["site_rules"]
+    rows = [{"fetch_id": n, "url": f"http://{host}/s1", "html": html} for n, host in enumerate(hosts)]
+    pages, plans = literal_table(spark, INPUT_TABLES["news_pages"], rows), []
+    for count in (10, 10_000):
+        sites = ["", *(f"s{n}" for n in range(count))]
+        rules = [(n, site, "field", f"#{site}" if site else "body", "text") for n, site in enumerate(sites)]
+        table = literal_table(spark, columns, (dict(zip(columns, rule)) for rule in rules))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            found = SiteRules(table).apply(pages, "fetch_id")
+            plans.append(plan_of(found))
+        taken = [max(sorted(site for site in sites if site in host), key=len) for host in hosts]
+        values = [(n, site, {"": "712", "s7": "7", "s12": "12"}.get(site)) for n, site in enumerate(taken)]
+        assert ("html" in shuffled_columns(found)) == (not broadcast_bytes)
+        assert tuples_of(found, "fetch_id", "host_text", "field_value") == values
+    assert len(plans[1]) < 1.1 * len(plans[0]) and "s9999" not in plans[1]
+
+
 def test_an_unusable_rule_in_code_is_an_error(spark):
     with pytest.raises(ValueError, match="unusable"):
         extract_fields(literal_table(spark, {"html": "string"}), {"child": Rule("p > b")})

@@ -5,7 +5,7 @@ import pytest
 
 from pressvault.operators.boolean import Query, Term
 from pressvault.operators.index import Analyzer
-from pressvault.operators.scraping import SiteRules
+from pressvault.operators.site_rules import SiteRules
 from pressvault.operators.skew import HOT_KEY_ROWS_SETTING
 from pressvault.plans import catalog, export, indexing, ingest, preservation, records
 from pressvault.plans.monthly import run_monthly
