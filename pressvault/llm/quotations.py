@@ -20,6 +20,7 @@ from pressvault.llm.tables import fill_cores, lasting_table, look_up, valid_text
 from pressvault.llm.trees import depth_first
 from pressvault.operators.frames import aggregate
 from pressvault.operators.ranking import number_rows
+from pressvault.operators.selection import sift
 from pressvault.parsing.arrays import values_of
 from pressvault.scratch import Materializer
 
@@ -125,8 +126,8 @@ def link_replies(messages: DataFrame, keep: Materializer = lasting_table) -> Dat
     with working_tables(messages.sparkSession) as scratch:
         parsed = scratch(rows.select(F.struct("conv_id").alias("tree"), identity, parse_quotes("text").alias("parts")))
         places = number_rows(parsed.select("tree", "id").distinct(), "tree", ["id"], scratch)
-        distinct = parsed.dropDuplicates(["tree", "id"]).join(places, ["tree", "id"])
-        numbered = scratch(distinct.select(*_MESSAGE, "id.turn", "id.role", "parts.*"))
+        hashes = parsed.select("tree", "id", "parts.written", "parts.quoted").dropDuplicates(["tree", "id"])
+        numbered = scratch(hashes.join(places, ["tree", "id"]))
 
         replies = numbered.selectExpr(*_MESSAGE, "size(quoted) AS n_quoted")
         replies = replies.join(_quoted_parents(numbered, scratch), _MESSAGE, "left").selectExpr(
@@ -139,15 +140,16 @@ def link_replies(messages: DataFrame, keep: Materializer = lasting_table) -> Dat
         replies = scratch(replies)
         order = scratch(depth_first(replies.drop("linked"), scratch))
         parents = numbered.join(order, _MESSAGE)
-        parents = parents.selectExpr("tree", "place AS parent", "turn AS reply_to", "position AS parent_position")
+        parents = parents.selectExpr("tree", "place AS parent", "id.turn AS reply_to", "position AS parent_position")
         answered = aggregate(replies.groupBy("tree", "parent"), n_rows="count(*)").join(parents, ["tree", "parent"])
         links = look_up(replies, scratch(answered), ["tree", "parent"], ["place"], "left")
 
         has_source = "exists(block.readings, passages -> array_size(array_except(passages, linked)) <=> 0)"
         text = F.btrim(F.expr(f"array_join(filter(blocks, block -> NOT {has_source}).text, chr(10))"), F.lit("\r\n"))
-        ordered = numbered.join(links, _MESSAGE).join(order, _MESSAGE).withColumn("text", text)
+        texts = parsed.select("tree", "id", "parts.blocks").dropDuplicates(["tree", "id"])
+        ordered = texts.join(numbered.join(links, _MESSAGE).join(order, _MESSAGE), ["tree", "id"])
         placing = ["depth", "reply_to", "parent_position", "quote_level", "n_unlinked"]
-        return keep(ordered.select("tree.conv_id", "position", "turn", "role", "text", *placing))
+        return keep(ordered.select("tree.conv_id", "position", "id.turn", "id.role", text.alias("text"), *placing))
 
 
 def _quoted_parents(numbered: DataFrame, scratch: Materializer) -> DataFrame:
@@ -181,7 +183,8 @@ def format_chats(
     own = replies.withColumn("part", F.expr(f"position DIV {part_messages:d}"))
     answered = own.where(f"parent_position DIV {part_messages:d} < part")
     answered = answered.selectExpr("struct(conv_id, parent_position AS position) AS message", "part").distinct()
-    context = replies.withColumn("message", F.struct("conv_id", "position")).join(answered, "message").drop("message")
+    context = sift(replies.withColumn("message", F.struct("conv_id", "position")), answered, ["message"])
+    context = context.join(answered, "message").drop("message")
 
     given = [F.coalesce("role", F.lit("unknown")), F.col("text")]
     line = F.format_string(template, *(F.regexp_replace(value, reserved, r"$0\\") for value in given)).alias("line")

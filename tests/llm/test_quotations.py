@@ -62,6 +62,26 @@ def test_replies_follow_what_they_quote(spark):
     ]
 
 
+def test_random_threads_come_out_in_the_order_of_their_replies(spark):
+    chooser, rows, expected = random.Random(0), [], []
+    for conv_id in range(20):
+        own = [prose((conv_id << 8) + turn, 12) for turn in range(chooser.randint(1, 30))]
+        parents, texts = [None], own[:1]
+        for turn in range(1, len(own)):
+            parents.append(chooser.choice([turn - 1, chooser.randrange(turn)]))
+            quote = [f"> {line}" for line in texts[parents[-1]].split("\n")]
+            needs_quote = parents[-1] < turn - 1 or chooser.random() < 0.5
+            texts.append("\n".join(["Kim wrote:", *quote, own[turn]]) if needs_quote else own[turn])
+        paths = [[0]]
+        for turn in range(1, len(own)):
+            paths.append([*paths[parents[turn]], turn])
+        order = [path[-1] for path in sorted(paths)]
+        rows += [(conv_id, turn, "u", text) for turn, text in enumerate(texts)]
+        expected.append((conv_id, order, [parents[turn] for turn in order], "".join(f"u{own[n]}" for n in order)))
+    chats = format_chats(link_replies(table(spark, COLUMNS, rows)), "%s%s")
+    assert tuples_of(chats, "conv_id", "turns", "reply_to", "text") == expected
+
+
 def test_nothing_is_lost_and_no_turn_can_be_forged(spark):
     texts = [
         "1+1",
