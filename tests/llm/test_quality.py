@@ -1,3 +1,5 @@
+import statistics
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -6,7 +8,7 @@ import pytest
 from pressvault.llm import queries
 from pressvault.llm.quality import RULES, Rule, Step, Text, apply_rules, drop_low_quality, plan_cascade
 from pressvault.llm.sql import QUALITY_COUNTS
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_same_rows, plan_of, rows_of, tuples_of
 
 CLEAN = prose(0, 80)
@@ -26,6 +28,23 @@ SPOILT = {
 }
 
 
+def reads_well(text):
+    """The rules beyond length and repeated words, stated anew."""
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    patterned = [
+        (len(lines) - len(set(lines)), 0.3),
+        (sum(line.lstrip().startswith(("•", "‣", "◦", "- ", "* ")) for line in lines), 0.9),
+        (sum(line.rstrip().endswith(("...", "…")) for line in lines), 0.3),
+    ]
+    return (
+        3 <= statistics.mean(map(len, words)) <= 10
+        and sum(character in "#*$%&|<>" for character in text) <= len(words) / 10
+        and statistics.mean(any(c.isalpha() or not c.isascii() for c in word) for word in words) >= 0.8
+        and statistics.mean(map(str.isupper, words)) <= 0.5
+        and all(count <= 2 or count <= share * len(lines) for count, share in patterned)
+    )
+
+
 @pytest.mark.parametrize("name", [rule.name for rule in RULES])
 def test_each_rule_rejects_its_own_kind(name):
     assert [rule.name for rule in RULES if rule.rejects(Text(SPOILT[name].encode()))] == [name]
@@ -40,8 +59,7 @@ def test_counts_match_sql(spark, sample, tmp_path):
     rows = rows_of(queries.quality_rules(spark, str(tmp_path)))
     assert_same_rows(rows, [dict(zip(expected.columns, row)) for row in expected.fetchall()], expected.columns)
     for row in rows:
-        text = (texts[row["doc_id"]] or "").encode()
-        assert row["kept"] == (not row["base_failed"] and not any(rule.rejects(Text(text)) for rule in RULES))
+        assert row["kept"] == (not row["base_failed"] and reads_well(texts[row["doc_id"]]))
 
 
 def test_the_verdict_agrees_with_the_labels(spark, data_root):
