@@ -11,6 +11,7 @@ Rules are data. One expression serves any number of them, and each page may come
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,14 +77,18 @@ def read_rules(rules: DataFrame) -> DataFrame:
 
 def literal_rules(spark: SparkSession, *profiles: Sequence[Rule]) -> Column:
     """An array with the `READ_RULES` of each profile. It is an error if a rule is unusable."""
+    return F.from_json(F.lit(_rules_as_json(spark, tuple(map(tuple, profiles)))), f"array<{READ_RULES}>")
+
+
+@lru_cache(maxsize=16)
+def _rules_as_json(spark: SparkSession, profiles: tuple[tuple[Rule, ...], ...]) -> str:
     columns = {"profile": "int", "selector": "string", "rule_mode": "string", "attr_name": "string"}
     given = [(number, *vars(rule).values()) for number, rules in enumerate(profiles) for rule in rules]
     table = read_rules(literal_table(spark, columns, (dict(zip(columns, row)) for row in given)))
     read = [row.asDict(recursive=True) for row in table.collect()]
     if problems := [rule["problem"] for rule in read if rule["problem"]]:
         raise ValueError(f"A rule is unusable: {problems[0]}")
-    by_profile = [[rule for rule in read if rule["profile"] == number] for number in range(len(profiles))]
-    return F.from_json(F.lit(json.dumps(by_profile)), f"array<{READ_RULES}>")
+    return json.dumps([[rule for rule in read if rule["profile"] == number] for number in range(len(profiles))])
 
 
 def _numbers(start: str, stop: str) -> str:

@@ -86,6 +86,8 @@ class Forms(QueryTable):
         return {name: terms for name, terms in (("body", words), ("headline", phrases)) if terms}
 
     def may_lack_text(self) -> bool:
+        if self.listed is None:
+            return not self.rows.where(f"NOT {_HAS_TEXT}").isEmpty()
         return not self.listed or any(not (form["words"] or form["phrase"]) for form in self.listed)
 
     def suffix_lengths(self) -> list[int]:
@@ -120,23 +122,23 @@ def _clauses(forms: Forms) -> DataFrame:
     )
 
 
-def _sought(index: Index, forms: Forms) -> tuple[Index, Selection]:
-    """Where to look for the terms of all forms, and how to pick them out there."""
+def _selection(index: Index, forms: Forms) -> Selection:
+    """How the rows about the terms of all forms are picked out."""
     sought = forms.sought_terms()
     if sought is not None:
-        return index, lambda source: source(list(sought), one_of(set().union(*sought.values())))
+        return lambda source: source(list(sought), one_of(set().union(*sought.values())))
     terms = _clauses(forms).select("field_name", "term").distinct()
 
     def select(source: Callable[..., DataFrame]) -> DataFrame:
         rows = source(["body", "headline"])
         return forms.join(rows, terms, ["field_name", "term"], index.key if index.key in rows.columns else "term")
 
-    return index.narrowed(terms), select
+    return select
 
 
 def _text_matches(index: Index, forms: Forms, scored: bool) -> DataFrame:
     """The documents that have all words and the phrase of a form, from the entries of just those terms."""
-    clauses, (index, select) = _clauses(forms), _sought(index, forms)
+    clauses, select = _clauses(forms), _selection(index, forms)
     entries, frequencies = index.with_frequencies(select) if scored else (select(index.entries), None)
     aggregates = {
         "has_all": "array_size(collect_set(word)) + count(pos) = max(clause_count)",
@@ -191,6 +193,7 @@ def _documents(index: Index, forms: Forms) -> DataFrame:
 
 
 def _candidates_by_text(index: Index, forms: Forms, scored: bool) -> DataFrame:
+    index = index.narrowed(_selection(index, forms))
     documents = _text_matches(index, forms, scored).join(_documents(index, forms), index.key)
     return _with_matched_suffixes(forms.join(documents, forms.rows.select(*_FILTERS), ["form_id"], index.key))
 

@@ -124,8 +124,8 @@ class Index(ABC):
         extended.documents = self.documents.withColumns(columns)
         return extended
 
-    def narrowed(self, terms: DataFrame) -> "Index":
-        """An index that has at least the entries of a table of `field_name` and `term`, and may cost less to read."""
+    def narrowed(self, select: Selection) -> "Index":
+        """The index as far as it concerns some terms: at least their entries and the documents that have them."""
         return self
 
     def dictionary(self, fields: Sequence[str] = TEXT_FIELDS, wanted: TermFilter | None = None) -> DataFrame:

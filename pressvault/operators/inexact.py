@@ -17,7 +17,7 @@ def _with_entries(index: Index, field_name: str, terms: DataFrame) -> DataFrame:
     """Join each row to the entries of its `term`, reading only the parts of the index that can hold those."""
     sought = QueryTable(terms)
     if sought.listed is None:
-        index = index.narrowed(sought.rows.select(F.lit(field_name).alias("field_name"), "term"))
+        index = index.narrowed(lambda source: source([field_name]).join(sought.rows, "term", "left_semi"))
     return sought.join(index.entries([field_name], listed_values(sought, "term")), sought.rows, ["term"], index.key)
 
 

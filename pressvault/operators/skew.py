@@ -39,6 +39,8 @@ _BROADCAST_BYTES = 1 << 20
 _MIN_TASK_BYTES = 64 << 10
 _FULL_TASK_BYTES = 64 << 20
 
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and tables that the rows come from, which Spark knows without running a job."""
@@ -46,6 +48,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
 
 
+def with_known_size(rows: DataFrame, keep: Materializer) -> DataFrame:
+    """The rows, written out if Spark has no estimate of their `input_bytes`, as for an RDD or a database table."""
+    return rows if input_bytes(rows) < _UNKNOWN_BYTES else keep(rows)
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 

@@ -23,7 +23,7 @@ from pressvault.operators.responses import (
 )
 from pressvault.operators.scraping import Newspapers, scrape_payloads
 from pressvault.operators.site_rules import SiteRules
-from pressvault.operators.skew import input_bytes, is_large, spread
+from pressvault.operators.skew import input_bytes, is_large, spread, with_known_size
 from pressvault.operators.versions import Timeline, newest_versions
 from pressvault.plans.indexing import Writes, build_index, index_updates, index_writes
 from pressvault.plans.records import make_room
@@ -48,6 +48,7 @@ from pressvault.store.pages import (
     with_current_bodies,
 )
 from pressvault.store.rewrites import upsert
+from pressvault.store.table_set import Run
 
 
 @dataclass(frozen=True)
@@ -118,7 +119,7 @@ class IngestRun:
 
     def take_scraped(self, scraped: DataFrame, indexes: bool = True) -> None:
         """Write the versions, bodies and rejects of `scrape_responses`. The decision reads no payloads."""
-        store, keep = self._store, self._keep
+        store, keep, scraped = self._store, self._keep, with_known_size(scraped, self._keep)
         run = self._run = make_room(store, self._run, input_bytes(scraped))
         captures = scraped.where("problem IS NULL")
         timeline = Timeline.of(captures, store.records(captures), [*RECORD_FIELDS, "body_sha256"], keep).settled(keep)
@@ -259,7 +260,16 @@ def import_store(spark: SparkSession, root: str, history: DataFrame, analyzer: A
     if not store.is_new():
         raise ValueError(f"{store.root} already holds a store.")
     run = store.begin()
-    run.bucket_count = buckets_for(spark, input_bytes(history))
+    with temporary_tables(spark) as keep:
+        history = with_known_size(history, keep)
+        run.bucket_count = buckets_for(spark, input_bytes(history))
+        _write_history(run, history, analyzer, keep)
+    run.commit()
+    return store
+
+
+def _write_history(run: Run, history: DataFrame, analyzer: Analyzer | None, keep: Materializer) -> None:
+    spark, key = history.sparkSession, ["url", "version_no"]
     versions = history.selectExpr(
         "*",
         "nvl2(body, version_no, NULL) AS body_version",
@@ -269,31 +279,28 @@ def import_store(spark: SparkSession, root: str, history: DataFrame, analyzer: A
         "'imported' AS reason",
         *(f"NULL AS {name}" for name in ARRIVAL),
     )
-    with temporary_tables(spark) as keep:
-        newest, key = newest_versions(versions, keep=keep), ["url", "version_no"]
-
-        def write_heads() -> DataFrame:
-            heads = run.append(HEADS, newest)
-            run.properties["url_count"] = heads.count()
-            return heads
-
-        def write_earlier_bodies() -> None:
-            earlier = rows_with(versions, newest.select(*key), key, keep, "left_anti")
-            run.append(EARLIER_BODIES, earlier.where("body IS NOT NULL"))
-
-        # With a single bucket every page is in its place already, so indexing need not wait for the other tables.
-        indexes_at_once = analyzer is not None and run.bucket_count == 1
-        *_, heads, counts, bodies = concurrently(
-            spark,
-            *(index_writes(run, DEFAULT_INDEX, analyzer, newest, newest) if indexes_at_once else []),
-            lambda: run.append(VERSIONS, versions),
-            write_earlier_bodies,
-            write_heads,
-            lambda: run.append(COUNTS, newest.where("postings IS NOT NULL")),
-            lambda: run.append(BODIES, newest.where("body IS NOT NULL")),
-        )
+    newest = newest_versions(versions, keep=keep)
+
+    def write_heads() -> DataFrame:
+        heads = run.append(HEADS, newest)
+        run.properties["url_count"] = heads.count()
+        return heads
+
+    def write_earlier_bodies() -> None:
+        earlier = rows_with(versions, newest.select(*key), key, keep, "left_anti")
+        run.append(EARLIER_BODIES, earlier.where("body IS NOT NULL"))
+
+    # With a single bucket every page is in its place already, so indexing need not wait for the other tables.
+    indexes_at_once = analyzer is not None and run.bucket_count == 1
+    *_, heads, counts, bodies = concurrently(
+        spark,
+        *(index_writes(run, DEFAULT_INDEX, analyzer, newest, newest) if indexes_at_once else []),
+        lambda: run.append(VERSIONS, versions),
+        write_earlier_bodies,
+        write_heads,
+        lambda: run.append(COUNTS, newest.where("postings IS NOT NULL")),
+        lambda: run.append(BODIES, newest.where("body IS NOT NULL")),
+    )
     if analyzer is not None and not indexes_at_once:
         records = heads.join(counts, "url", "left")
         concurrently(spark, *index_writes(run, DEFAULT_INDEX, analyzer, records, with_current_bodies(heads, bodies)))
-    run.commit()
-    return store

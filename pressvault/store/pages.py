@@ -19,7 +19,7 @@ from pressvault.schemas import ARRIVAL, RECORD, VERSIONED_FIELDS
 from pressvault.scratch import Materializer, materialize
 from pressvault.store.buckets import Table
 from pressvault.store.table_set import TableSet
-from pressvault.store.terms import WrittenIndex, write_dictionary
+from pressvault.store.terms import WrittenIndex, write_dictionary, write_sizes
 
 DEFAULT_INDEX = "web"
 
@@ -46,6 +46,7 @@ FILES = Table("files", _FILE, ("file_name",), buckets=1)
 RUN_FIGURES = ("staged_files", "capture_count", "rejects", "new_urls", "new_versions", "bodies_written", "urls_after")
 RUNS = Table("runs", {"batch_id": "bigint", **dict.fromkeys(RUN_FIGURES, "bigint")}, ("batch_id",), buckets=1)
 
+_DOCUMENT = {**RECORD, "url_terms": "array<string>"}
 _TERM_ENTRY = {
     "field_name": "string",
     "term": "string",
@@ -70,7 +71,7 @@ def index_tables(name: str, analyzer: Analyzer) -> IndexTables:
     """
     if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
         raise ValueError(f"An index name consists of letters, digits, '_' and '-', unlike {name!r}.")
-    documents = Table(f"index.{name}.documents", {**RECORD, "url_terms": "array<string>"}, bucketed=True)
+    documents = Table(f"index.{name}.documents", _DOCUMENT, bucketed=True, summarize=write_sizes)
     terms = Table(
         f"index.{name}.terms",
         _TERM_ENTRY,

@@ -2,10 +2,11 @@
 
 Every write of term entries comes with a dictionary of its own, which says how many documents have each term in each of
 its files. Unlike the entries, it is divided by ranges of terms across all buckets. So a look-up reads a page or two of
-it, learns its terms' frequencies there, and opens only the files of entries that it names.
+it, learns its terms' frequencies there, and opens only the files of entries and the buckets of documents named.
 
     <folder of entries>/_summary/dictionary/
     <folder of entries>/_summary/grams/        if the index is to serve wildcards and near spellings
+    <folder of documents>/_summary/sizes/
 """
 
 import copy
@@ -29,35 +30,43 @@ _TERM = {"field_name": "string", "term": "string"}
 _PLACE = {"folder": "string", "bucket": "int", "file_name": "string"}
 _DICTIONARY = {**_TERM, **_PLACE, "doc_count": "bigint", "total_count": "bigint", "max_tf": "int"}
 _GRAMS = {**_TERM, "gram": "string", "place": "int"}
+_SIZES = {**_PLACE, "doc_count": "bigint"}
+_BUCKET = f"int(regexp_extract({{}}, '{BUCKET_IN_FILE_NAME}'))"
 
 # A summary has one range, and so one file, for this many bytes of entries.
 _ENTRY_BYTES_PER_RANGE = 1 << 30
 
 
+def _with_place(files: DataFrame, folder: str) -> DataFrame:
+    return files.selectExpr("*", f"'{folder.rpartition('/')[2]}' AS folder", f"{_BUCKET.format('file_name')} AS bucket")
+
+
+def write_sizes(documents: DataFrame, folder: str) -> None:
+    """Count the documents that have just been written to a folder, so that no search has to."""
+    sizes = aggregate(documents.select("_metadata.file_name").groupBy("file_name"), doc_count="count(*)")
+    _with_place(sizes, folder).coalesce(1).write.parquet(f"{folder}/_summary/sizes")
+
+
 def write_dictionary(entries: DataFrame, folder: str, with_grams: bool) -> None:
     """Summarise the entries that have just been written to a folder. Their urls and positions are not read."""
     ranges = 1 + input_bytes(entries) // _ENTRY_BYTES_PER_RANGE
 
     def write(name: str, rows: DataFrame, *order: str) -> None:
-        rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order).write.parquet(f"{folder}/_summary/{name}")
+        rows = rows.repartitionByRange(ranges, *order) if ranges > 1 else rows
+        rows.sortWithinPartitions(*order).write.parquet(f"{folder}/_summary/{name}")
 
     by_file = entries.select(*_TERM, "tf", "_metadata.file_name").groupBy(*_TERM, "file_name")
-    dictionary = aggregate(by_file, doc_count="count(*)", total_count="sum(tf)", max_tf="max(tf)").withColumns(
-        {
-            "folder": F.lit(folder.rpartition("/")[2]),
-            "bucket": F.regexp_extract("file_name", BUCKET_IN_FILE_NAME, 1).cast("int"),
-        }
-    )
-    writes = [partial(write, "dictionary", dictionary, *_TERM, "file_name")]
+    dictionary = aggregate(by_file, doc_count="count(*)", total_count="sum(tf)", max_tf="max(tf)")
+    writes = [partial(write, "dictionary", _with_place(dictionary, folder), *_TERM, "file_name")]
     if with_grams:
         grams = term_grams(entries.select(*_TERM).distinct())
         writes.append(partial(write, "grams", grams, "field_name", "gram", "term"))
     concurrently(entries.sparkSession, *writes)
 
 
-def _of_terms(rows: DataFrame, fields: Sequence[str], wanted: TermFilter | None, column: str = "term") -> DataFrame:
+def _of_terms(rows: DataFrame, fields: Sequence[str], wanted: TermFilter | None = None, by: str = "term") -> DataFrame:
     rows = rows.where(F.col("field_name").isin(*fields))
-    return rows if wanted is None else rows.where(wanted(F.col(column)))
+    return rows if wanted is None else rows.where(wanted(F.col(by)))
 
 
 class WrittenIndex(Index):
@@ -65,38 +74,46 @@ class WrittenIndex(Index):
 
     def __init__(self, tables: TableSet, documents: Table, terms: Table, analyzer: Analyzer):
         super().__init__(tables.read(documents), analyzer, "url")
-        self._layout, self._parts = tables.layout(terms), tables.parts(terms)
+        self._tables, self._documents, self._terms = copy.copy(tables), documents, terms
         self._entries = tables.read(terms, by_bucket=False)
-
-    def _summary(self, name: str, columns: Columns) -> DataFrame:
-        folders = [f"{self._layout.location}/{folder}/_summary/{name}" for folder in self._parts]
-        return self.spark.read.schema(ddl(columns)).parquet(*folders) if folders else literal_table(self.spark, columns)
-
-    @cached_property
-    def _terms_by_file(self) -> DataFrame:
-        """What the dictionaries say about the files that are still part of the index."""
-        rows = self._summary("dictionary", _DICTIONARY)
-        for folder, sizes in self._parts.items():
+        # An index of a single bucket is too small to repay a look-up.
+        self._is_narrow = tables.bucket_count == 1
+
+    def _summary(self, table: Table, name: str, columns: Columns) -> DataFrame:
+        """What a table's summaries say, without the rows about buckets that have been replaced since."""
+        if not (folders := [f"{folder}/_summary/{name}" for folder in self._tables.folders(table)]):
+            return literal_table(self.spark, columns)
+        rows = self.spark.read.schema(ddl(columns)).parquet(*folders)
+        for folder, sizes in self._tables.parts(table).items() if "bucket" in columns else ():
             if replaced := [bucket for bucket, size in sizes.items() if not size]:
                 rows = rows.where(f"folder != '{folder}' OR bucket NOT IN ({', '.join(replaced)})")
         return rows
 
-    def _entries_in(self, files: DataFrame) -> DataFrame:
-        """The entries in each named `file_name`. An index of a single bucket is too small to repay the look-up."""
-        if self._layout.count == 1:
-            return self._entries
-        names = ", ".join(f"'{name}'" for (name,) in files.select("file_name").distinct().collect())
-        return self._entries.where(f"_metadata.file_name IN ({names})" if names else "false")
-
-    def entries(self, fields: Sequence[str] = TEXT_FIELDS, wanted: TermFilter | None = None) -> DataFrame:
-        opened = self._entries if wanted is None else self._entries_in(_of_terms(self._terms_by_file, fields, wanted))
-        return _of_terms(opened, fields, wanted)
+    @cached_property
+    def _terms_by_file(self) -> DataFrame:
+        return self._summary(self._terms, "dictionary", _DICTIONARY)
 
-    def narrowed(self, terms: DataFrame) -> Index:
+    @cached_property
+    def size(self) -> int:
+        """The sum of a short row for each file of documents."""
+        return sum(count for (count,) in self._summary(self._documents, "sizes", _SIZES).select("doc_count").collect())
+
+    def narrowed(self, select: Selection) -> "WrittenIndex":
+        if self._is_narrow:
+            return self
+        # There is at most a row for each file, and Spark holds the list of those anyway.
+        files = select(partial(_of_terms, self._terms_by_file)).select("file_name", "bucket").distinct().collect()
+        names, buckets = (", ".join(map(repr, {file[column] for file in files})) or "NULL" for column in (0, 1))
         narrow = copy.copy(self)
-        narrow._entries = self._entries_in(self._terms_by_file.join(terms, list(_TERM), "left_semi"))
+        narrow._entries, narrow._is_narrow = self._entries.where(f"_metadata.file_name IN ({names})"), True
+        if len({file.bucket for file in files}) < self._tables.bucket_count:
+            narrow.documents = self.documents.where(f"{_BUCKET.format('_metadata.file_name')} IN ({buckets})")
         return narrow
 
+    def entries(self, fields: Sequence[str] = TEXT_FIELDS, wanted: TermFilter | None = None) -> DataFrame:
+        index = self if wanted is None else self.narrowed(lambda source: source(fields, wanted))
+        return _of_terms(index._entries, fields, wanted)
+
     def dictionary(self, fields: Sequence[str] = TEXT_FIELDS, wanted: TermFilter | None = None) -> DataFrame:
         terms = _of_terms(self._terms_by_file, fields, wanted).groupBy(*_TERM)
         return aggregate(terms, doc_count="sum(doc_count)", total_count="sum(total_count)", max_tf="max(max_tf)")
@@ -104,8 +121,8 @@ class WrittenIndex(Index):
     def grams(self, field_name: str, wanted: TermFilter | None = None) -> DataFrame:
         if not self.analyzer.spelling:
             return super().grams(field_name, wanted)
-        grams = _of_terms(self._summary("grams", _GRAMS), [field_name], wanted, "gram")
-        return grams.distinct() if len(self._parts) > 1 else grams
+        grams = _of_terms(self._summary(self._terms, "grams", _GRAMS), [field_name], wanted, "gram")
+        return grams.distinct() if len(self._tables.parts(self._terms)) > 1 else grams
 
     def with_frequencies(self, select: Selection) -> tuple[DataFrame, DataFrame]:
         """The frequencies are stored, so no entry is read to count them."""

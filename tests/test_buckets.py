@@ -16,7 +16,7 @@ from pressvault.operators.inexact import fuzzy_matches, wildcard_matches
 from pressvault.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, input_bytes
 from pressvault.plans import export, indexing, ingest, records
 from pressvault.plans.requests import apply_requests
-from pressvault.schemas import INPUT_TABLES
+from pressvault.schemas import INPUT_TABLES, ddl
 from pressvault.scratch import materialize
 from pressvault.session import settings
 from pressvault.sources.archives import list_archives
@@ -176,10 +176,11 @@ def test_entries_lie_in_ranges_and_a_common_word_is_shared_among_all_buckets(sto
 
 
 @pytest.mark.parametrize("scale", [{}, AS_IF_LARGE])
-def test_a_rare_word_opens_one_file_of_entries_however_it_is_sought(spark, store, scale):
+def test_a_rare_word_opens_one_file_of_entries_and_one_of_documents(spark, store, bucket_of, scale):
     index, files = store.index(), data_files(store, "index.web.terms")
     others = [file for file in files if all(row["term"] != "wort4321x2" for row in rows_in(file))]
     assert len(others) == len(files) - 1
+    others += [file for file, n in data_files(store, "index.web.documents").items() if n != bucket_of["p4321"]]
     with unreadable(others), settings(spark, scale):
         exact = match_forms(index, single_form(index, word="wort4321x2"), scored=True)
         for hits in (exact, wildcard_matches(index, ["*rt4321?2"]), fuzzy_matches(index, {"wart4321x2": 1})):
@@ -235,6 +236,16 @@ def test_past_versions_are_fetched_from_their_buckets(spark, store, bucket_of):
         assert tuples_of(pages, "url", "body") == [("p0", body(0, 1)), ("p9", body(9, 1))]
 
 
+def test_rows_of_unknown_size_are_measured_before_they_decide_the_buckets(spark, tmp_path):
+    def unsized(columns, day):
+        row = capture(day, day, day) | {"version_no": 1}
+        return spark.createDataFrame([tuple(map(row.get, columns))], ddl(columns))
+
+    store = ingest.import_store(spark, str(tmp_path), unsized(INPUT_TABLES["stored_versions"], 1))
+    ingest.merge_captures(store, unsized(INPUT_TABLES["captures"], 2))
+    assert store.bucket_count == 1 and tuples_of(store.records(), "version_no") == [(2,)]
+
+
 def test_a_store_that_outgrows_its_buckets_gets_more(spark, tmp_path):
     def add(name, text):
         responses = [(f"p{n}", http_block(text)) for n in reversed(range(len(text)))]
@@ -248,6 +259,6 @@ def test_a_store_that_outgrows_its_buckets_gets_more(spark, tmp_path):
     records.compact(grown)
     assert (grown.read(BODIES).count(), grown.read(EARLIER_BODIES).count()) == (6, 4)
     for table in grown.page_tables():
-        buckets = list(data_files(grown, table.name).values())
+        buckets = [n for file, n in data_files(grown, table.name).items() if grown.parts(table).keys() & file.parts]
         assert len(buckets) == len(set(buckets))
     assert_index_is_current(grown)
