@@ -3,11 +3,13 @@
 The graph starts with random links. In each step, a join leads from every node through some of its neighbours to their
 neighbours, and the node keeps the best that it has seen. A query walks the finished graph greedily.
 
-Vectors are dealt at random into shards that fit a task's memory, and no link leaves its shard. Every query searches
-every shard, so recall does not fall as the table grows.
+Vectors are divided into regions of similar direction, each of which is one shard that fits a task's memory, or several
+if it is crowded. No link leaves its shard. A query searches only its nearest regions. How many that takes depends on
+how clustered the vectors are, so it is measured against exact answers for a sample of the queries.
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,14 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pressvault.llm.arrays import expand, run_starts
+from pressvault.llm.regions import Regions
 from pressvault.llm.tables import lasting_table, working_tables
 from pressvault.operators.frames import aggregate
 from pressvault.operators.ranking import top_rows
 from pressvault.scratch import Materializer
 from pressvault.session import parallelism
+from pressvault.sources.tables import literal_table
 
 _NODE = ["shard", "node"]
 _NEAREST = pa.schema({"shard": pa.int64(), "node": pa.int32(), "nearest": pa.list_(pa.int32())})
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "region": pa.int32()})
 # So many tasks share the scoring of a shard's candidates, each with its own copy of the shard's vectors.
 _BLOCKS_PER_SHARD = 8
 _FEWEST_QUERIES_PER_TASK, _MOST_QUERIES_PER_TASK = 128, 16_384
@@ -38,6 +43,9 @@ class Descent:
 
     A node keeps `degree` neighbours, and is linked back to at most as many nodes that chose it. In each of `steps` it
     looks at the links of `pivots` of them. `max_results` is the most that a search may ask for.
+
+    There is a region for every `shard_rows` vectors, up to `max_regions`, and one with over twice as many is divided at
+    random. The regions are fitted to a sample of at most `sample_numbers` components; every vector is then indexed.
     """
 
     degree: int = 32
@@ -46,42 +54,77 @@ class Descent:
     shard_rows: int = 65_536
     max_results: int = 100
     seed: int = 0
+    max_regions: int = 16_384
+    sample_numbers: int = 1 << 24
+
+    def __post_init__(self):
+        if not 2 <= self.max_regions < 1 << 16:
+            raise ValueError("max_regions must be from 2 to 65,535.")
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """`nodes` has a row for each distinct `vector`: its `shard`, its `node` number there, its `ids` and its `links`."""
+    """`nodes` has a row for each distinct `vector`: its `region`, `shard`, `node` number there, `ids` and `links`.
+
+    `shards` says how many each region has.
+    """
 
     nodes: DataFrame
-    shards: int
+    regions: Regions
+    shards: Mapping[int, int]
     max_results: int
 
-    def search(self, queries: DataFrame, results: int = 20, beam: int | None = 400) -> DataFrame:
+    def search(
+        self, queries: DataFrame, results: int = 20, beam: int | None = 400, probes: int | None = None
+    ) -> DataFrame:
         """The best `results` rows found for each row of `queries`: `query_id`, `rank` (from 1), `vec_id` and `score`.
 
         The score is the inner product of the given vectors in double precision, and ties go to the smaller id. A query
-        never finds its own id. The walk follows the best `beam` nodes so far; None scores every node, which is exact.
-        Queries are read like the rows of `build_graph`, and those that share an id share one ranking.
+        never finds its own id. It visits `probes` regions, by default those of `probes_needed`, and in each follows the
+        best `beam` nodes so far. Without a beam it scores every node of every region, which is exact. Queries are read
+        like the rows of `build_graph`, and those that share an id share one ranking.
         """
         if not 1 <= results <= self.max_results:
             raise ValueError(f"This graph gives from 1 to {self.max_results} results.")
-        asked = _usable(queries).distinct()
-        count, cores = asked.count(), parallelism(queries.sparkSession)
-        to_fill_cores = min(math.ceil(2 * cores / self.shards), count // _FEWEST_QUERIES_PER_TASK)
-        blocks = max(1, to_fill_cores, math.ceil(count / _MOST_QUERIES_PER_TASK))
-
-        asked = asked.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-        asked = asked.withColumn("shard", _each_below(self.shards)).withColumn("shard", _shard(F.col("shard")))
-        nodes = self.nodes.withColumn("block", _each_below(blocks))
-        meeting = asked.groupBy("shard", "block").cogroup(nodes.groupBy("shard", "block"))
+        probes = len(self.regions.centroids) if beam is None else probes or self.probes_needed(queries, results)
+        return self._visit(_usable(queries).distinct(), results, beam, probes).drop("region")
+
+    def probes_needed(self, queries: DataFrame, results: int = 20, coverage: float = 0.97, sample: int = 200) -> int:
+        """The fewest nearest regions that hold `coverage` of the exact answers to a `sample` of the queries."""
+        count = len(self.regions.centroids)
+        if count < 2:
+            return 1
+        with working_tables(queries.sparkSession) as scratch:
+            drawn = scratch(_usable(queries).orderBy(F.xxhash64("vec_id", "vector")).limit(sample).distinct())
+            turns = drawn.select("vec_id", F.posexplode(self.regions.nearest(count))).toDF("query_id", "turn", "region")
+            answers = self._visit(drawn, results, None, count).join(turns, ["query_id", "region"])
+            return 1 + (answers.select(F.percentile_approx("turn", coverage)).first()[0] or 0)
+
+    def _visit(self, asked: DataFrame, results: int, beam: int | None, probes: int) -> DataFrame:
+        """A region's queries are dealt into blocks, each of which meets its own copy of each of the region's shards."""
+        spark, asked = asked.sparkSession, asked.withColumn("region", F.explode(self.regions.nearest(probes)))
+        to_fill_cores = math.ceil(2 * parallelism(spark) / sum(self.shards.values()))
+
+        def blocks(count: int) -> int:
+            return max(min(to_fill_cores, count // _FEWEST_QUERIES_PER_TASK), math.ceil(count / _MOST_QUERIES_PER_TASK))
+
+        # There are at most `max_regions` of these rows.
+        visits = [(region, n) for region, n in asked.groupBy("region").count().collect() if region in self.shards]
+        sizes = ({"region": region, "shards": self.shards[region], "blocks": blocks(n)} for region, n in visits)
+        sizes = F.broadcast(literal_table(spark, dict.fromkeys(["region", "shards", "blocks"], "int"), sizes))
+        asked = asked.join(sizes, "region").withColumn("block", F.pmod(F.hash("vec_id"), "blocks"))
+        asked = asked.withColumn("shard", _each_below(F.col("shards"))).withColumn("shard", _shard(F.col("shard")))
+        asked = asked.select("shard", "block", "vec_id", "vector")
+        nodes = self.nodes.join(sizes, "region").withColumn("block", _each_below(F.col("blocks")))
+        meeting = asked.groupBy("shard", "block").cogroup(nodes.drop("shards", "blocks").groupBy("shard", "block"))
         width = None if beam is None else max(beam, results + 1)
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
             return _search_shard(block, shard, results, width)
 
-        found = meeting.applyInArrow(search_shard, "query_id long, vec_id long, score double")
+        found = meeting.applyInArrow(search_shard, from_arrow_schema(_FOUND))
         best = top_rows(found, "query_id", [F.desc("score"), "vec_id"], results)
-        return best.selectExpr("query_id", "int(place) AS rank", "vec_id", "score")
+        return best.selectExpr("query_id", "int(place) AS rank", "vec_id", "score", "region")
 
     def recall(self, queries: DataFrame, results: int = 20, beam: int = 400) -> float:
         """The share of the exact answers that `search` finds, or 1 if there are none."""
@@ -98,23 +141,31 @@ def build_graph(vectors: DataFrame, method: Descent = Descent(), keep: Materiali
     node, which lists as many of their smallest ids as any search can return.
     """
     usable = _usable(vectors)
-    shards = max(1, math.ceil(usable.count() / method.shard_rows))
+    region_count = min(math.ceil(usable.count() / method.shard_rows), method.max_regions)
     ranked = usable.withColumn("copy", F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id")))
     findable = ranked.where(F.col("copy") <= method.max_results + 1)
     distinct = aggregate(findable.groupBy("vector"), ids="sort_array(collect_set(vec_id))")
-    draw = F.xxhash64(F.lit(method.seed), "vector")
-    dealt = distinct.withColumn("shard", _shard(F.pmod(draw, F.lit(shards))))
-    number = F.row_number().over(Window.partitionBy("shard").orderBy(draw, "vector")) - 1
-    numbered = dealt.withColumns({"node": number, "shard_size": F.count("*").over(Window.partitionBy("shard"))})
 
     with working_tables(vectors.sparkSession) as scratch:
-        nodes = scratch(numbered)
+        distinct = scratch(distinct) if region_count > 1 else distinct
+        regions = Regions.fit(distinct, region_count, method.sample_numbers, method.seed)
+        placed, shards = distinct.withColumn("region", regions.nearest(1)[0]), {0: 1}
+        if region_count > 1:
+            placed = scratch(placed)
+            sizes = placed.groupBy("region").count().collect()
+            shards = {region: math.ceil(size / (2 * method.shard_rows)) for region, size in sizes}
+        by_region = ", ".join(str(shards.get(region, 1)) for region in range(max(shards) + 1))
+        draw = F.xxhash64(F.lit(method.seed), "vector")
+        dealt = placed.withColumn("shard", _shard(F.pmod(draw, F.expr(f"array({by_region})[region]"))))
+        number = F.row_number().over(Window.partitionBy("shard").orderBy(draw, "vector")) - 1
+        size = F.count("*").over(Window.partitionBy("shard"))
+        nodes = scratch(dealt.withColumns({"node": number, "shard_size": size}))
         random_node = f"int(pmod(xxhash64({method.seed:d}, node, n), shard_size))"
         graph = nodes.selectExpr(*_NODE, f"transform(sequence(1, {method.degree:d}), n -> {random_node}) AS nearest")
         for step in range(method.steps):
             graph = _descend(nodes, scratch(_both_ways(graph, method.degree, step)), method)
         linked = keep(nodes.drop("shard_size").join(_both_ways(graph, method.degree, method.steps), _NODE, "left"))
-    return NeighbourGraph(linked, shards, method.max_results)
+    return NeighbourGraph(linked, regions, shards, method.max_results)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -125,11 +176,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _shard(number: Column) -> Column:
-    """Each length of vector has its own set of shards."""
-    return F.shiftleft(F.size("vector").cast("long"), 32) + number
+    """Each length of vector has its own set of shards in each region."""
+    return F.shiftleft(F.size("vector").cast("long"), 40) + F.shiftleft(F.col("region").cast("long"), 24) + number
 
 
-def _each_below(count: int) -> Column:
+def _each_below(count: int | Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
@@ -199,9 +250,8 @@ def _walk(vectors: np.ndarray, links: np.ndarray, query: np.ndarray, beam: int)
 
 
 def _search_shard(queries: pa.Table, shard: pa.Table, results: int, beam: int | None) -> pa.Table:
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
     if not queries.num_rows or not shard.num_rows:
-        return schema.empty_table()
+        return _FOUND.empty_table()
     shard = shard.sort_by("node")
     vectors, ids, listed = _matrix(shard), shard["ids"].combine_chunks(), shard["links"].combine_chunks()
     rows, places = expand(listed.value_lengths().fill_null(0).to_numpy())
@@ -218,4 +268,5 @@ def _search_shard(queries: pa.Table, shard: pa.Table, results: int, beam: int |
         order = np.lexsort((others, -scores))
         order = order[others[order] != query_id][:results]
         found.append((np.full(len(order), query_id), others[order], scores[order]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], schema=schema)
+    columns = [np.concatenate(column) for column in zip(*found)]
+    return pa.table([*columns, pa.repeat(shard["region"][0], len(columns[0]))], schema=_FOUND)
