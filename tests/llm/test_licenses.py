@@ -1,7 +1,11 @@
 """All repositories and copyright holders here are made up."""
 
 import math
+import random
+import re
 from collections import Counter
+from functools import cache, partial
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -79,22 +83,45 @@ def test_a_header_is_compared_whole_wherever_blank_lines_stand(spark):
     assert licences_of(spark, [text for text, _ in cases]) == [(name, pytest.approx(1)) for _, name in cases]
 
 
-def test_the_cosine_is_that_of_tf_idf_vectors(spark):
-    templates = {"A": ["license red green red blue"], "B": ["license red yellow"], "C": ["license black"]}
+@cache
+def terms(text):
+    return Counter([*text.split(), *pairwise(text.split())])
 
-    def terms(text):
-        words = text.split()
-        return Counter([*words, *zip(words, words[1:])])
 
-    def unit_vector(text):
-        holders = {term: sum(term in terms(known) for (known,) in templates.values()) for term in terms(text)}
-        weights = {t: (1 + math.log(n)) * (1 + math.log(4 / (holders[t] + 1))) for t, n in terms(text).items()}
+def cosine(text, template, templates):
+    def unit_vector(own):
+        holders = {term: sum(term in terms(known) for (known,) in templates.values()) for term in terms(own)}
+        rarity = {term: 1 + math.log((len(templates) + 1) / (count + 1)) for term, count in holders.items()}
+        weights = {term: (1 + math.log(n)) * rarity[term] for term, n in terms(own).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
+    units = unit_vector(template)
+    return sum(weight * units.get(term, 0) for term, weight in unit_vector(text).items())
+
+
+def test_the_cosine_is_that_of_tf_idf_vectors(spark):
+    templates = {"A": ["license red green red blue"], "B": ["license red yellow"], "C": ["license black"]}
     text = "license red green red red white"
-    cosine = sum(weight * unit_vector(templates["A"][0]).get(term, 0) for term, weight in unit_vector(text).items())
     result = scan_licenses(table(spark, COLUMNS, [(1, "x", text)]), templates, min_cosine=0.1)
-    assert tuples_of(result, "license", "cosine") == [("A", pytest.approx(cosine))]
+    assert tuples_of(result, "license", "cosine") == [("A", pytest.approx(cosine(text, *templates["A"], templates)))]
+
+
+def test_a_header_broken_up_by_other_lines_is_found_whenever_any_run_of_lines_matches(spark):
+    chooser, templates, texts, expected = random.Random(0), {"A": [prose(1, 18)], "B": [prose(2, 18)]}, [], []
+    for number in range(120):
+        name, lines = chooser.choice("AB"), []
+        words = templates[name][0].split()
+        for start in range(0, len(words), 3):
+            lines += [" ".join(words[start : start + 3]), prose(chooser.random(), chooser.randint(0, 1 + number // 30))]
+        runs = (" ".join(lines[start:stop]) for start, stop in combinations(range(len(lines) + 1), 2))
+        best = max(cosine(run, *templates[name], templates) for run in runs)
+        texts.append("\n".join(lines))
+        expected.append((name, pytest.approx(best)) if best >= 0.6 else (None, None))
+    assert 20 < expected.count((None, None)) < 100
+    # With a letter added, no word is one of those that the scan passes over.
+    marked = partial(re.sub, r"(?<=\w)\b", "x")
+    known = {name: [marked(wording)] for name, (wording,) in templates.items()}
+    assert licences_of(spark, list(map(marked, texts)), templates=known) == expected
 
 
 def test_files_inherit_from_the_nearest_licence_file(spark, skewed):
