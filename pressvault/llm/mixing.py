@@ -83,7 +83,7 @@ class Mixer:
 
         Sources divide a budget by their `weight` in `weights`; one that is not listed gets nothing. A target stops at
         `max_repeats` times its source's size, and the others share the excess. What a source gives differs from its
-        target by at most half of the document at the threshold.
+        target by at most half of the document at the threshold, where repeated rows count as one document.
         """
         if min(shares, default=-1) < 0 or max_repeats < 1:
             raise ValueError("Give one or more shares, none negative, and allow at least one repeat.")
