@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pressvault.operators import reports, versions
 from pressvault.operators.index import Analyzer
 from pressvault.operators.responses import RECORD_KEY, distinct_records, http_responses
-from pressvault.operators.skew import spread
+from pressvault.operators.skew import input_bytes, spread
 from pressvault.operators.versions import Timeline
 from pressvault.plans.ingest import scrape_responses
 from pressvault.queries.inputs import current_records, german_analyzer
@@ -16,7 +16,9 @@ from pressvault.schemas import ARRIVAL, VERSIONED_FIELDS
 from pressvault.scratch import materialize, new_folder, write_table
 from pressvault.session import concurrently
 from pressvault.sources.tables import read_table
+from pressvault.store.buckets import buckets_for
 from pressvault.store.pages import COUNTS
+from pressvault.store.rewrites import upsert
 from pressvault.store.table_set import TableSet
 
 
@@ -43,19 +45,21 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the counts that captures save into a table of the stored counts, and list the pages concerned."""
-    tables = TableSet(spark, new_folder(spark, "counts"))
+    tables, stored = TableSet(spark, new_folder(spark, "counts")), current_records(spark, data_dir)
+    bucket_count = buckets_for(spark, input_bytes(stored) + input_bytes(read_table(spark, data_dir, "captures")))
 
-    def upsert(counts: DataFrame) -> None:
+    def save(counts: DataFrame) -> None:
         run = tables.begin()
-        run.upsert(COUNTS, counts)
+        run.bucket_count = bucket_count
+        upsert(run, COUNTS, counts)
         run.commit()
 
     saved, _ = concurrently(
         spark,
         lambda: materialize(_timeline(spark, data_dir, "postings").saved_counts()),
-        lambda: upsert(current_records(spark, data_dir).where("postings IS NOT NULL")),
+        lambda: save(stored.where("postings IS NOT NULL")),
     )
-    upsert(saved)
+    save(saved)
     return saved.drop("postings").join(tables.read(COUNTS), "url").select(*saved.columns)
 
 
