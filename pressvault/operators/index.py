@@ -56,15 +56,18 @@ class Analyzer:
         return row.select(text.without_gaps(self.terms(field_name, "value"))).first()[0]
 
 
+def _body_text(analyzer: Analyzer) -> Column:
+    body = F.col("body")
+    if not analyzer.binary_documents:
+        return markup.body_text(body, "content_type")
+    # A document is known by its first bytes, and is never read as the text that its server may have called it.
+    other_text = markup.body_text(F.when(markup.binary_format(body).isNull(), body), "content_type")
+    return F.coalesce(markup.document_text(body)["body_text"], other_text)
+
+
 def with_body_text(records: DataFrame, analyzer: Analyzer = Analyzer()) -> DataFrame:
     """Replace each record's `body` by its `body_text`."""
-    body = F.col("body")
-    body_text = markup.body_text(body, "content_type")
-    if analyzer.binary_documents:
-        # A document is known by its first bytes, and is never read as the text that its server may have called it.
-        other_text = markup.body_text(F.when(markup.binary_format(body).isNull(), body), "content_type")
-        body_text = F.coalesce(markup.document_text(body)["body_text"], other_text)
-    return spread(records).withColumn("body_text", body_text).drop("body")
+    return spread(records).withColumn("body_text", _body_text(analyzer)).drop("body")
 
 
 def with_url_terms(records: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -98,6 +101,11 @@ def term_entries(analyzed: DataFrame, key: str = "url", wanted: TermFilter | Non
     )
 
 
+def page_entries(pages: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """All `term_entries` of records with a `body`, worked out in the tasks that they are in."""
+    return term_entries(analyze_fields(pages.withColumn("body_text", _body_text(analyzer)), analyzer, TEXT_FIELDS))
+
+
 def term_grams(terms: DataFrame) -> DataFrame:
     """One row for each `field_name`, `term` and `gram` of that term, with the gram's `place`."""
     return terms.select("field_name", "term", F.inline(grams_of_term("term")))

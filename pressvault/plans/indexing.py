@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressvault.functions.markup import text_format
-from pressvault.operators.index import Analyzer, ScannedIndex, with_url_terms
+from pressvault.operators.index import Analyzer, page_entries, with_url_terms
 from pressvault.operators.skew import spread
 from pressvault.scratch import temporary_tables, write_table
-from pressvault.session import concurrently
+from pressvault.session import concurrently, parallelism
 from pressvault.store.pages import BODIES, DEFAULT_INDEX, PageStore, index_settings, index_tables, with_current_bodies
 from pressvault.store.rewrites import upsert
 from pressvault.store.table_set import Run
@@ -30,25 +30,28 @@ _FINDING = """CASE
 END AS finding"""
 
 
-def _stays_in_place(pages: DataFrame) -> bool:
-    """Whether pages are analysed in the tasks of their buckets. Too few to fill the cluster are dealt out first."""
-    return spread(pages) is pages
+def _entries(run: Run, pages: DataFrame, analyzer: Analyzer) -> tuple[DataFrame, bool]:
+    """The entries of pages that lie by bucket, and whether they do so too. Buckets too few for the cores are shared."""
+    placed = pages if run.bucket_count >= parallelism(pages.sparkSession) else spread(pages)
+    return page_entries(placed, analyzer), placed is pages
 
 
 def index_writes(run: Run, name: str, analyzer: Analyzer, records: DataFrame, pages: DataFrame) -> Writes:
     """Register an index in a run and return the writes that fill it. `pages` are the records with their bodies."""
     documents, terms = index_tables(name, analyzer)
     run.properties.setdefault("indexes", {})[name] = index_settings(analyzer)
-    return [
-        lambda: run.replace(terms, ScannedIndex(pages, analyzer).entries(), in_place=_stays_in_place(pages)),
-        lambda: run.replace(documents, with_url_terms(records, analyzer), in_place=True),
-    ]
+
+    def write_entries() -> None:
+        entries, in_place = _entries(run, pages, analyzer)
+        run.replace(terms, entries, in_place=in_place)
+
+    return [write_entries, lambda: run.replace(documents, with_url_terms(records, analyzer), in_place=True)]
 
 
 def _replace_entries(run: Run, store: PageStore, name: str, urls: DataFrame, pages: DataFrame) -> None:
     """Drop the entries of some urls, and add those of the pages among them, which lie by bucket."""
-    entries = ScannedIndex(pages, store.analyzers()[name]).entries()
-    upsert(run, store.index_tables(name).terms, entries, urls, in_place=_stays_in_place(pages))
+    entries, in_place = _entries(run, pages, store.analyzers()[name])
+    upsert(run, store.index_tables(name).terms, entries, urls, in_place=in_place)
 
 
 def index_updates(run: Run, store: PageStore, name: str, changed: DataFrame, pages: DataFrame) -> Writes:
