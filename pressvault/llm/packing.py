@@ -1,7 +1,8 @@
 """Packing documents into training sequences by best-fit decreasing (Ding et al., 2024).
 
 Only documents longer than a sequence are cut. The pieces are dealt at random into shards, each of which has the same
-mixture of lengths as the corpus and is packed by one task. Packing sees only lengths, never tokens.
+mixture of lengths as the corpus and is packed by one task. The pieces of sequences that are left part empty are
+packed once more, across shards. Packing sees only lengths, never tokens.
 """
 
 import math
@@ -19,6 +20,9 @@ from pressvault.llm.tables import fill_cores, lasting_table, unwrap, valid_text,
 from pressvault.llm.tokenizer import TEXT_BYTES_AT_ONCE, Tokenizer, share_tokenizer
 from pressvault.scratch import Materializer
 
+# A sequence that is filled to less than this share is loose.
+_TIGHT_SHARE = 0.99
+
 
 class OpenBins:
     """Bins by their free room. A segment tree over all amounts of room holds the most on offer in each range."""
@@ -90,16 +94,34 @@ def pack_pieces(
     count, fitting = lengths.selectExpr("count(*)", f"count_if(length BETWEEN 1 AND {capacity:d})").first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}.")
+    places = _places(lengths, count, capacity, shard_pieces, keep)
+    return unwrap(numbered.join(places, "serial"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+
+
+def _places(lengths: DataFrame, count: int, capacity: int, shard_pieces: int, keep: Materializer) -> DataFrame:
+    """Pack `count` rows of `serial` and `length` shard by shard, and then the shards' loose sequences together."""
     shards = max(1, math.ceil(count / shard_pieces))
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("serial", "ascending")])
-        bins, offsets = np.fromiter(best_fit(shard["length"].to_numpy().tolist(), capacity), (np.int64, 2)).T
-        return pa.table({"serial": shard["serial"], "sequence_id": bins * shards + key[0].as_py(), "offset": offsets})
-
-    dealt = lengths.withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(shards))).groupBy("shard")
-    places = dealt.applyInArrow(pack, "serial long, sequence_id long, offset long")
-    return unwrap(numbered.join(places, "serial"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+        sizes = shard["length"].to_numpy()
+        bins, offsets = np.fromiter(best_fit(sizes.tolist(), capacity), (np.int64, 2)).T
+        is_loose = np.bincount(bins, sizes)[bins] < _TIGHT_SHARE * capacity
+        placed = {"sequence_id": bins * shards + key[0].as_py(), "offset": offsets, "is_loose": is_loose}
+        return pa.table({"serial": shard["serial"], "length": sizes, **placed})
+
+    dealt = lengths.select("serial", "length", F.pmod(F.xxhash64("serial"), F.lit(shards)).alias("shard"))
+    columns = "serial long, length long, sequence_id long, offset long, is_loose boolean"
+    places = dealt.groupBy("shard").applyInArrow(pack, columns)
+    if shards == 1:
+        return places
+    places = keep(places)
+    loose, last_id = places.selectExpr("count_if(is_loose)", "max(sequence_id)").first()
+    # If most are loose, that lies in the lengths themselves and not in the shards.
+    if not 0 < loose <= count / 2:
+        return places
+    repacked = _places(places.where("is_loose"), loose, capacity, shard_pieces, keep)
+    return places.where("NOT is_loose").union(repacked.withColumn("sequence_id", F.col("sequence_id") + last_id + 1))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -117,6 +117,11 @@ def test_odd_rows_come_back_out_of_sequences_from_several_shards(spark):
     assert found == expected
 
 
+def test_many_shards_take_no_more_sequences_than_one(spark):
+    packed = pack_pieces(table(spark, {"length": "int"}, [(3,)] * 1000), 12, shard_pieces=20)
+    assert sequence_lengths(rows_of(packed)) == [12] * 250
+
+
 def test_a_piece_that_fits_no_sequence_is_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(table(spark, {"length": "int"}, [(4,), (5,), (None,)]), 4)
