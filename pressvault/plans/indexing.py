@@ -8,14 +8,13 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pressvault.functions.markup import text_format
 from pressvault.operators.index import Analyzer, page_entries, with_url_terms
 from pressvault.operators.skew import spread
 from pressvault.scratch import temporary_tables, write_table
 from pressvault.session import concurrently, parallelism
-from pressvault.store.pages import BODIES, DEFAULT_INDEX, PageStore, index_settings, index_tables, with_current_bodies
+from pressvault.store.pages import BODIES, DEFAULT_INDEX, HEADS, PageStore, current_bodies, index_settings, index_tables
 from pressvault.store.rewrites import upsert
 from pressvault.store.table_set import Run
 
@@ -74,11 +73,10 @@ def index_updates(run: Run, store: PageStore, name: str, changed: DataFrame, pag
 def build_index(store: PageStore, name: str = DEFAULT_INDEX, analyzer: Analyzer = Analyzer()) -> None:
     """Index the newest version of every page, replacing an index of that name. Later ingests keep it current."""
     run = store.begin()
-    records = readable = store.records()
-    if not analyzer.binary_documents:
-        has_text = text_format("content_type").isNotNull()
-        readable = records.withColumn("body_version", F.when(has_text, F.col("body_version")))
-    writes = index_writes(run, name, analyzer, records, with_current_bodies(readable, store.read(BODIES)))
+    heads = store.read(HEADS)
+    readable = heads if analyzer.binary_documents else heads.where(text_format("content_type").isNotNull())
+    pages = heads.join(current_bodies(store.read(BODIES), readable).select("url", "body"), "url", "left")
+    writes = index_writes(run, name, analyzer, store.records(), pages)
     if store.is_empty():
         writes = [partial(run.clear, table) for table in index_tables(name, analyzer)]
     concurrently(store.spark, *writes)

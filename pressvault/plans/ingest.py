@@ -99,7 +99,6 @@ class IngestRun:
         self._store, self._keep, self._run = store, keep, store.begin()
         self._last_writes: Writes = []
         self._figures = [literal_table(store.spark, RUNS.columns)]
-        self._versions = literal_table(store.spark, VERSIONS.columns)
 
     def take_files(self, files: DataFrame, options: IngestOptions = IngestOptions()) -> int:
         """Store the pages in those listed archives whose names the store has not seen, and count these files."""
@@ -123,68 +122,69 @@ class IngestRun:
         run = self._run = make_room(store, self._run, input_bytes(scraped))
         captures = scraped.where("problem IS NULL")
         timeline = Timeline.of(captures, store.records(captures), [*RECORD_FIELDS, "body_sha256"], keep).settled(keep)
-        self._versions, changed, new_bodies, _ = concurrently(
+        changed, *_ = concurrently(
             store.spark,
-            lambda: run.append(VERSIONS, timeline.new_versions()),
             lambda: keep(timeline.changed_records()),
+            lambda: run.append(VERSIONS, timeline.new_versions()),
             lambda: self._write_bodies(captures, timeline),
             lambda: run.append(QUARANTINE, scraped.where("problem IS NOT NULL")),
         )
         renewed = changed.where("versions_added > 0")
         if indexes and store.analyzers():
-            pages = self._with_bodies(renewed, new_bodies)
+            pages = self._with_bodies(renewed)
             for name in store.analyzers():
                 self._last_writes += index_updates(run, store, name, changed, pages)
         self._last_writes += [
             partial(upsert, run, HEADS, renewed),
             partial(upsert, run, COUNTS, changed.where("postings IS NOT NULL")),
         ]
-        has_own_body = "int(body_version <=> version_no) AS bodies_written"
-        self._figures += [
-            scraped.selectExpr("int(problem IS NULL) AS capture_count", "int(problem IS NOT NULL) AS rejects"),
-            self._versions.selectExpr("int(reason = 'first') AS new_urls", "1 AS new_versions", has_own_body),
-        ]
+        outcomes = ["int(problem IS NULL) AS capture_count", "int(problem IS NOT NULL) AS rejects"]
+        self._figures.append(scraped.selectExpr(*outcomes))
 
-    def _write_bodies(self, captures: DataFrame, timeline: Timeline) -> DataFrame:
-        """Write the accepted payloads, and return each page's last. Of many, the rejected ones never leave the scan."""
+    def _write_bodies(self, captures: DataFrame, timeline: Timeline) -> None:
+        """Write the accepted payloads. Of many, the rejected ones never leave the scan."""
         run, arrival = self._run, list(ARRIVAL)
         if "payload" not in captures.columns:
-            return literal_table(self._store.spark, BODIES.columns)
+            return
         accepted = timeline.rows.where("accepted AND body_sha256 IS NOT NULL").select("url", *arrival, "version_no")
         last = aggregate(accepted.groupBy("url"), last=f"max(struct(version_no, {', '.join(arrival)}))")
         last = last.select("url", "last.*")
         earlier = accepted.drop("url").join(last, arrival, "left_anti")
         payloads = captures.selectExpr("*", "size_bytes AS byte_count", "payload AS body")
 
-        def write_last() -> DataFrame:
-            if not is_large(payloads):
-                return run.append(BODIES, payloads.join(last.drop("url"), arrival))
-            arranged = run.layout(BODIES).arranged
-            chosen = arranged(rows_with(payloads, last, arrival, self._keep))
-            return run.append(BODIES, chosen.join(arranged(last.select("url", "version_no")), "url"), in_place=True)
+        def write_last() -> None:
+            if is_large(payloads):
+                arranged = run.layout(BODIES).arranged
+                chosen = arranged(rows_with(payloads, last, arrival, self._keep))
+                run.append(BODIES, chosen.join(arranged(last.select("url", "version_no")), "url"), in_place=True)
+            else:
+                run.append(BODIES, payloads.join(last.drop("url"), arrival))
 
         def write_earlier() -> None:
             chosen = rows_with(payloads, earlier, arrival, self._keep) if is_large(payloads) else payloads
             run.append(EARLIER_BODIES, chosen.join(earlier, arrival))
 
-        return concurrently(self._store.spark, write_last, write_earlier)[0]
+        concurrently(self._store.spark, write_last, write_earlier)
 
-    def _with_bodies(self, renewed: DataFrame, new_bodies: DataFrame) -> DataFrame:
+    def _with_bodies(self, renewed: DataFrame) -> DataFrame:
         """Records with new versions, by bucket and with their bodies. Those that came without one keep the stored."""
-        arranged = self._run.layout(HEADS).arranged
-        bodies, keeping = new_bodies.select("url", "body"), renewed.where("body_version <= version_no - versions_added")
-        pages = arranged(renewed).join(bodies, "url", "left")
+        new_bodies = self._run.added(BODIES).select("url", "body")
+        pages = self._run.layout(HEADS).arranged(renewed).join(new_bodies, "url", "left")
+        keeping = renewed.where("body_version <= version_no - versions_added")
         if self._store.is_empty() or keeping.isEmpty():
             return pages
         stored = self._store.pages(keeping, self._keep).selectExpr("url", "body AS stored_body")
         return pages.join(stored, "url", "left").selectExpr(*renewed.columns, "nvl(body, stored_body) AS body")
 
     def _count_urls(self, logged: bool, batch_id: int | None) -> None:
-        url_count = self._store.url_count + self._versions.where("reason = 'first'").count()
+        versions = self._run.added(VERSIONS)
+        url_count = self._store.url_count + versions.where("reason = 'first'").count()
         self._run.properties["url_count"] = url_count
         if logged:
             size = literal_table(self._store.spark, RUNS.columns, [{"urls_after": url_count}])
-            totals = union_all([*self._figures, size]).selectExpr(
+            has_own_body = "int(body_version <=> version_no) AS bodies_written"
+            added = versions.selectExpr("int(reason = 'first') AS new_urls", "1 AS new_versions", has_own_body)
+            totals = union_all([*self._figures, added, size]).selectExpr(
                 f"{'max(batch_id)' if batch_id is None else batch_id} AS batch_id",
                 *(f"coalesce(sum({name}), 0) AS {name}" for name in RUN_FIGURES),
             )
@@ -281,10 +281,8 @@ def _write_history(run: Run, history: DataFrame, analyzer: Analyzer | None, keep
     )
     newest = newest_versions(versions, keep=keep)
 
-    def write_heads() -> DataFrame:
-        heads = run.append(HEADS, newest)
-        run.properties["url_count"] = heads.count()
-        return heads
+    def count_urls() -> None:
+        run.properties["url_count"] = history.select("url").distinct().count()
 
     def write_earlier_bodies() -> None:
         earlier = rows_with(versions, newest.select(*key), key, keep, "left_anti")
@@ -292,15 +290,17 @@ def _write_history(run: Run, history: DataFrame, analyzer: Analyzer | None, keep
 
     # With a single bucket every page is in its place already, so indexing need not wait for the other tables.
     indexes_at_once = analyzer is not None and run.bucket_count == 1
-    *_, heads, counts, bodies = concurrently(
+    concurrently(
         spark,
         *(index_writes(run, DEFAULT_INDEX, analyzer, newest, newest) if indexes_at_once else []),
         lambda: run.append(VERSIONS, versions),
         write_earlier_bodies,
-        write_heads,
+        count_urls,
+        lambda: run.append(HEADS, newest),
         lambda: run.append(COUNTS, newest.where("postings IS NOT NULL")),
         lambda: run.append(BODIES, newest.where("body IS NOT NULL")),
     )
     if analyzer is not None and not indexes_at_once:
-        records = heads.join(counts, "url", "left")
-        concurrently(spark, *index_writes(run, DEFAULT_INDEX, analyzer, records, with_current_bodies(heads, bodies)))
+        heads = run.added(HEADS)
+        records, pages = heads.join(run.added(COUNTS), "url", "left"), with_current_bodies(heads, run.added(BODIES))
+        concurrently(spark, *index_writes(run, DEFAULT_INDEX, analyzer, records, pages))

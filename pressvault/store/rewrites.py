@@ -68,8 +68,8 @@ def rewrite(run: Run, contents: Mapping[Table, DataFrame], verified: bool = Fals
         return rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(20)))").first()
 
     def rewrite_one(table: Table, rows: DataFrame) -> None:
-        written = run.replace(table, run.layout(table).arranged(rows), in_place=True)
-        if verified and digest(written) != digest(table.typed(rows)):
+        run.replace(table, run.layout(table).arranged(rows), in_place=True)
+        if verified and digest(run.added(table)) != digest(table.typed(rows)):
             raise RuntimeError(f"The rewritten table {table.name} differs from the old one.")
 
     with settings(run.tables.spark, _ALWAYS_BY_BUCKET):

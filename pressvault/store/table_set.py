@@ -119,19 +119,22 @@ class Run:
     def parts(self, table: Table) -> Parts:
         return self._parts.setdefault(table.name, {})
 
-    def append(self, table: Table, rows: DataFrame, in_place: bool = False) -> DataFrame:
-        """Add rows and return them as written. They are shuffled to their buckets unless they are `in_place`."""
+    def added(self, table: Table) -> DataFrame:
+        """The rows that this run has written to a table."""
+        return self.layout(table).scan(dict.fromkeys(self.parts(table).keys() - self.tables.parts(table)))
+
+    def append(self, table: Table, rows: DataFrame, in_place: bool = False) -> None:
+        """Add rows. They are shuffled to their buckets unless they are `in_place`."""
         layout, rows, folder = self.layout(table), table.typed(rows), f"run={self.number:010d}-{uuid4().hex}"
         location = f"{layout.location}/{folder}"
         self.tables.own_folders.add(location)
         sizes = layout.write(rows if in_place or layout.count == 1 else layout.arranged(rows), folder)
         if not sizes:
             self.tables.remove_own([location])
-            return layout.scan({})
+            return
         self.parts(table)[folder] = {str(bucket): size for bucket, size in sizes.items()}
         if table.summarize:
             table.summarize(layout.scan({folder: None}, by_bucket=False), location)
-        return layout.scan({folder: None})
 
     def clear(self, table: Table, buckets: Collection[int] | None = None) -> None:
         """Give up a table's rows, or those in some buckets."""
@@ -143,10 +146,10 @@ class Run:
 
     def replace(
         self, table: Table, rows: DataFrame, buckets: Collection[int] | None = None, in_place: bool = False
-    ) -> DataFrame:
+    ) -> None:
         """Make `rows` the whole table, or all that some buckets hold."""
         self.clear(table, buckets)
-        return self.append(table, rows, in_place)
+        self.append(table, rows, in_place)
 
     def commit(self) -> None:
         location = f"{self.tables.root}/_commits/{self.number:010d}.json"

@@ -50,7 +50,8 @@ def start_activity_monitor(captures: DataFrame, tables: TableSet, every: str | N
 
     def add_to_totals(run: Run, batch: DataFrame) -> None:
         earlier = tables.read(COUNTED_CAPTURES).where(F.col("batch_id").isin(crawl_ids(batch)))
-        fresh = run.append(COUNTED_CAPTURES, batch.distinct().join(earlier, list(ARRIVAL), "left_anti"))
+        run.append(COUNTED_CAPTURES, batch.distinct().join(earlier, list(ARRIVAL), "left_anti"))
+        fresh = run.added(COUNTED_CAPTURES)
         days = run.layout(HOURLY_ACTIVITY).buckets_of(fresh)
         hours = union_all([tables.read(HOURLY_ACTIVITY, days), fresh]).groupBy(*_HOUR)
         run.replace(HOURLY_ACTIVITY, aggregate(hours, **{name: f"sum({name})" for name in _TOTALS}), days)
