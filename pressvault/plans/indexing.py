@@ -49,8 +49,9 @@ def index_writes(run: Run, name: str, analyzer: Analyzer, records: DataFrame, pa
 
 def _replace_entries(run: Run, store: PageStore, name: str, urls: DataFrame, pages: DataFrame) -> None:
     """Drop the entries of some urls, and add those of the pages among them, which lie by bucket."""
-    entries, in_place = _entries(run, pages, store.analyzers()[name])
-    upsert(run, store.index_tables(name).terms, entries, urls, in_place=in_place)
+    terms, buckets = store.index_tables(name).terms, store.buckets_of(urls)
+    entries, in_place = _entries(run, run.layout(terms).gathered(pages, buckets), store.analyzers()[name])
+    upsert(run, terms, entries, urls, buckets, in_place)
 
 
 def index_updates(run: Run, store: PageStore, name: str, changed: DataFrame, pages: DataFrame) -> Writes:

@@ -262,7 +262,8 @@ def import_store(spark: SparkSession, root: str, history: DataFrame, analyzer: A
     run = store.begin()
     with temporary_tables(spark) as keep:
         history = with_known_size(history, keep)
-        run.bucket_count = buckets_for(spark, input_bytes(history))
+        run.properties["taken_bytes"] = input_bytes(history)
+        run.bucket_count = buckets_for(spark, run.properties["taken_bytes"])
         _write_history(run, history, analyzer, keep)
     run.commit()
     return store

@@ -55,15 +55,18 @@ def delete_by_query(store: PageStore, query: Query, name: str = DEFAULT_INDEX) -
 def make_room(store: PageStore, run: Run, byte_count: int) -> Run:
     """Give a store more buckets if it is about to outgrow them, and return the run in which to add so many bytes.
 
-    `run` has written nothing yet. It is either returned, or spent on the new layout.
+    `run` has written nothing yet. It is either returned, or spent on the new layout. A store counts as no larger than
+    what it has taken in, so neither its indexes nor the overhead of more files can make it grow again.
     """
-    needed = buckets_for(store.spark, store.byte_count() + byte_count)
-    if needed < store.bucket_count * (2 if store.is_empty() else _GROWTH):
-        return run
-    run.bucket_count = needed
-    rewrite(run, {table: store.read(table, by_bucket=False) for table in store.page_tables() if store.parts(table)})
-    run.commit()
-    return store.begin()
+    taken_bytes = min(store.properties.get("taken_bytes", 0), store.byte_count()) + byte_count
+    needed = buckets_for(store.spark, taken_bytes)
+    if needed >= store.bucket_count * (2 if store.is_empty() else _GROWTH):
+        run.bucket_count = needed
+        rewrite(run, {table: store.read(table, by_bucket=False) for table in store.page_tables() if store.parts(table)})
+        run.commit()
+        run = store.begin()
+    run.properties["taken_bytes"] = taken_bytes
+    return run
 
 
 class Compaction(NamedTuple):

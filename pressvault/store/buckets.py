@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressvault.schemas import Columns, ddl
+from pressvault.session import parallelism, settings
 from pressvault.sources.filesystem import entries
 from pressvault.sources.tables import literal_table
 
@@ -26,6 +27,8 @@ from pressvault.sources.tables import literal_table
 BUCKET_BYTES_SETTING = "spark.pressvault.bucketBytes"
 _DEFAULT_BUCKET_BYTES = 128 << 20
 _MAX_BUCKETS = 1 << 16
+_SPARSE_SHARE = 1 / 3
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # How Spark names the files of a bucket.
 BUCKET_IN_FILE_NAME = r"_([0-9]+)[.]c[0-9]+"
@@ -92,7 +95,12 @@ class Layout:
         """Rows in the tasks of their buckets. Unless the table is bucketed, Spark splits a bucket that proves large."""
         if self.table.bucketed:
             return rows.repartition(self.count, self.table.hashed_by)
-        return rows.select("*", self.bucket).hint("rebalance", "bucket").drop("bucket")
+        return rows.select("*", self.bucket).hint("rebalance", self.count, "bucket").drop("bucket")
+
+    def gathered(self, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
+        """Rows that lie by bucket, without a task for each empty one if they fill only a few. No row is shuffled."""
+        is_sparse = self.table.bucketed and len(buckets) < _SPARSE_SHARE * self.count
+        return rows.coalesce(max(len(buckets), parallelism(self.spark))) if is_sparse else rows
 
     def write(self, rows: DataFrame, folder: str) -> dict[int, int]:
         """Write rows from the tasks that they are in to a new folder, and return the bytes of each bucket there."""
@@ -115,10 +123,17 @@ class Layout:
 
         With `by_bucket`, Spark may read a bucketed table in one task for each bucket if that saves an exchange.
         """
-        table = self.table
         if not parts:
-            return literal_table(self.spark, table.columns)
+            return literal_table(self.spark, self.table.columns)
         pattern = f"{self.location}/{{{','.join(self._pattern(*part) for part in parts.items())}}}"
+        if not any(parts.values()):
+            return self._read(pattern, by_bucket)
+        # By default Spark looks up each file that a pattern names in a task of its own.
+        with settings(self.spark, {_LISTING_TASKS: str(parallelism(self.spark))}):
+            return self._read(pattern, by_bucket)
+
+    def _read(self, pattern: str, by_bucket: bool) -> DataFrame:
+        table = self.table
         if not (table.bucketed and by_bucket):
             return self.spark.read.schema(ddl(table.columns)).parquet(pattern, recursiveFileLookup=True)
         quoted = re.sub(r"['\\]", r"\\\g<0>", pattern)

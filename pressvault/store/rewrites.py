@@ -41,7 +41,7 @@ def upsert(
     elif buckets := layout.buckets_of(keys) if buckets is None else buckets:
         kept = _without(layout, run.tables.read(table, buckets), keys)
         placed = layout.arranged(rows) if table.bucketed and layout.count > 1 and not in_place else rows
-        run.replace(table, kept.unionByName(placed), buckets, in_place=table.bucketed)
+        run.replace(table, layout.gathered(kept.unionByName(placed), buckets), buckets, in_place=table.bucketed)
 
 
 def delete(run: Run, table: Table, keys: DataFrame, buckets: Collection[int], keep: Materializer) -> int:
@@ -54,7 +54,7 @@ def delete(run: Run, table: Table, keys: DataFrame, buckets: Collection[int], ke
     if counts:
         rows, found = run.tables.read(table, counts), held.select(*key)
         kept = _without(layout, rows, found) if table.bucketed else rows_with(rows, found, key, keep, "left_anti")
-        run.replace(table, kept, counts, in_place=True)
+        run.replace(table, layout.gathered(kept, counts), counts, in_place=True)
     return sum(counts.values())
 
 

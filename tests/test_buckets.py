@@ -252,7 +252,7 @@ def test_a_store_that_outgrows_its_buckets_gets_more(spark, tmp_path):
         return ingest.ingest_folder(spark, crawl(tmp_path / "in", name, *responses), str(tmp_path / "store"))
 
     small = add("one", "Haus")
-    with settings(spark, {BUCKET_BYTES_SETTING: str(small.byte_count() // 2)}):
+    with settings(spark, {BUCKET_BYTES_SETTING: str(small.properties["taken_bytes"] * 2 // 3)}):
         grown = add("two", "Brücke")
     assert (small.bucket_count, grown.bucket_count) == (1, 4)
     assert tuples_of(grown.records(urls(spark, "p0", "p5")), "url", "version_no") == [("p0", 2), ("p5", 1)]

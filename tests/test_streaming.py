@@ -7,7 +7,7 @@ import pytest
 from pressvault.plans.ingest import open_store
 from pressvault.schemas import CAPTURE, RECORD, SEARCH_FORM
 from pressvault.sources.tables import literal_table
-from pressvault.store.pages import EARLIER_BODIES, FILES, QUARANTINE
+from pressvault.store.pages import COUNTS, EARLIER_BODIES, FILES, QUARANTINE
 from pressvault.store.table_set import TableSet
 from pressvault.streaming import captures
 from pressvault.streaming.archives import read_streamed_records, start_ingest_stream, start_record_stream
@@ -128,7 +128,7 @@ def test_a_watched_store_takes_hidden_names_and_merges_its_folders(spark, tmp_pa
         arrive(tmp_path / "watched", name, text)
         start_ingest_stream(store, str(tmp_path / "watched")).awaitTermination()
     for table in store.all_tables():
-        assert len(store.folders(table)) == (0 if table in (QUARANTINE, EARLIER_BODIES) else 1)
+        assert len(store.folders(table)) == (0 if table in (COUNTS, QUARANTINE, EARLIER_BODIES) else 1)
     assert store.read(FILES).count() == store.versions().count() == 2
     assert tuples_of(store.records(), "version_no") == [(2,)]
     assert tuples_of(store.index().entries(["body"]), "term") == [("neuer",)]
