@@ -35,6 +35,8 @@ _BUCKET = f"int(regexp_extract({{}}, '{BUCKET_IN_FILE_NAME}'))"
 
 # A summary has one range, and so one file, for this many bytes of entries.
 _ENTRY_BYTES_PER_RANGE = 1 << 30
+# A page is the least that a look-up decodes.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "512"}
 
 
 def _with_place(files: DataFrame, folder: str) -> DataFrame:
@@ -53,7 +55,7 @@ def write_dictionary(entries: DataFrame, folder: str, with_grams: bool) -> None:
 
     def write(name: str, rows: DataFrame, *order: str) -> None:
         rows = rows.repartitionByRange(ranges, *order) if ranges > 1 else rows
-        rows.sortWithinPartitions(*order).write.parquet(f"{folder}/_summary/{name}")
+        rows.sortWithinPartitions(*order).write.options(**_SHORT_PAGES).parquet(f"{folder}/_summary/{name}")
 
     by_file = entries.select(*_TERM, "tf", "_metadata.file_name").groupBy(*_TERM, "file_name")
     dictionary = aggregate(by_file, doc_count="count(*)", total_count="sum(tf)", max_tf="max(tf)")
