@@ -1,7 +1,8 @@
 """Approximate search for the largest inner products, on a graph built by NN-descent (Dong et al., 2011).
 
 The graph starts with random links. In each step, a join leads from every node through some of its neighbours to their
-neighbours, and the node keeps the best that it has seen. A query walks the finished graph greedily.
+neighbours, and the node keeps the best that it has seen. Only paths with a new link are followed, and the descent ends
+when hardly any link is new. A query walks the finished graph greedily.
 
 Vectors are divided into regions of similar direction, each of which is one shard that fits a task's memory, or several
 if it is crowded. No link leaves its shard. A query searches only its nearest regions. How many that takes depends on
@@ -29,10 +30,10 @@ from pressvault.session import parallelism
 from pressvault.sources.tables import literal_table
 
 _NODE = ["shard", "node"]
-_NEAREST = pa.schema({"shard": pa.int64(), "node": pa.int32(), "nearest": pa.list_(pa.int32())})
+_NEAREST = pa.schema({"shard": pa.int64(), "node": pa.int32(), "nearest": pa.list_(pa.int32()), "n_new": pa.int32()})
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "region": pa.int32()})
-# So many tasks share the scoring of a shard's candidates, each with its own copy of the shard's vectors.
-_BLOCKS_PER_SHARD = 8
+# Where cores would be idle, up to so many tasks score a shard's candidates, each with its own copy of the vectors.
+_MOST_BLOCKS_PER_SHARD = 8
 _FEWEST_QUERIES_PER_TASK, _MOST_QUERIES_PER_TASK = 128, 16_384
 _EXPANDED_AT_ONCE = 16
 
@@ -42,7 +43,8 @@ class Descent:
     """How a graph is built.
 
     A node keeps `degree` neighbours, and is linked back to at most as many nodes that chose it. In each of `steps` it
-    looks at the links of `pivots` of them. `max_results` is the most that a search may ask for.
+    looks at the links of `pivots` of them. The steps end early once at most a share `settled` of all links is new.
+    `max_results` is the most that a search may ask for.
 
     There is a region for every `shard_rows` vectors, up to `max_regions`, and one with over twice as many is divided at
     random. The regions are fitted to a sample of at most `sample_numbers` components; every vector is then indexed.
@@ -56,6 +58,7 @@ class Descent:
     seed: int = 0
     max_regions: int = 16_384
     sample_numbers: int = 1 << 24
+    settled: float = 0.01
 
     def __post_init__(self):
         if not 2 <= self.max_regions < 1 << 16:
@@ -161,10 +164,15 @@ def build_graph(vectors: DataFrame, method: Descent = Descent(), keep: Materiali
         size = F.count("*").over(Window.partitionBy("shard"))
         nodes = scratch(dealt.withColumns({"node": number, "shard_size": size}))
         random_node = f"int(pmod(xxhash64({method.seed:d}, node, n), shard_size))"
-        graph = nodes.selectExpr(*_NODE, f"transform(sequence(1, {method.degree:d}), n -> {random_node}) AS nearest")
+        at_random = f"transform(sequence(1, {method.degree:d}), n -> {random_node}) AS nearest"
+        graph = nodes.selectExpr(*_NODE, at_random, f"{method.degree:d} AS n_new")
+        linked = scratch(_both_ways(graph, method.degree, 0))
+        blocks = min(_MOST_BLOCKS_PER_SHARD, math.ceil(parallelism(vectors.sparkSession) / sum(shards.values())))
         for step in range(method.steps):
-            graph = _descend(nodes, scratch(_both_ways(graph, method.degree, step)), method)
-        linked = keep(nodes.drop("shard_size").join(_both_ways(graph, method.degree, method.steps), _NODE, "left"))
+            if step and _new_share(linked) <= method.settled:
+                break
+            linked = scratch(_both_ways(_descend(nodes, linked, method, blocks), method.degree, step + 1))
+        linked = keep(nodes.drop("shard_size").join(linked.drop("n_new"), _NODE, "left"))
     return NeighbourGraph(linked, regions, shards, method.max_results)
 
 
@@ -184,24 +192,46 @@ def _each_below(count: int | Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
+def _new_share(linked: DataFrame) -> float:
+    return linked.selectExpr("nvl(try_divide(sum(n_new), sum(size(links))), 0)").first()[0]
+
+
 def _both_ways(graph: DataFrame, degree: int, step: int) -> DataFrame:
-    """Each node's `links` in a random order: its nearest, and up to `degree` of the nodes to which it is nearest."""
-    edges = graph.selectExpr(*_NODE, "explode(nearest) AS other")
-    both = edges.selectExpr("shard", "stack(2, node, other, true, other, node, false) AS (node, other, is_own)")
-    drawn = both.withColumn("draw", F.hash(F.lit(step), "node", "other"))
+    """Each node's `links`: its nearest, and up to `degree` of the nodes to which it is nearest.
+
+    In `nearest` and in `links`, the first `n_new` have not been followed yet. Apart from that, the order is random.
+    """
+    edges = graph.selectExpr(*_NODE, "n_new", "posexplode(nearest) AS (place, other)")
+    ends = "stack(2, node, other, true, other, node, false) AS (node, other, is_own)"
+    drawn = edges.selectExpr("shard", "place < n_new AS is_new", ends)
+    drawn = drawn.withColumn("draw", F.shiftrightunsigned(F.hash(F.lit(step), "node", "other"), 1))
     place = F.row_number().over(Window.partitionBy(_NODE).orderBy(F.desc("is_own"), "draw", "other"))
     chosen = drawn.withColumn("place", place).where(F.col("place") <= 2 * degree)
-    return aggregate(chosen.groupBy(_NODE), links="array_distinct(sort_array(collect_list(struct(draw, other))).other)")
+    # One number sorts much faster than a struct. It is negative for a new link, and ends in the linked node.
+    packed = "shiftleft(bigint(if(is_new, ~draw, draw)), 32) + other"
+    return aggregate(chosen.groupBy(_NODE), packed=f"sort_array(collect_list({packed}))").selectExpr(
+        *_NODE,
+        "array_distinct(transform(packed, link -> int(link & 2147483647))) AS links",
+        "size(array_distinct(filter(packed, link -> link < 0))) AS n_new",
+    )
 
 
-def _descend(nodes: DataFrame, linked: DataFrame, method: Descent) -> DataFrame:
-    """Give each node the `nearest` among its links and the links of its pivots."""
-    pivots = linked.selectExpr(*_NODE, f"explode(array_append(slice(links, 1, {method.pivots:d}), node)) AS pivot")
-    candidates = pivots.join(linked.withColumnRenamed("node", "pivot"), ["shard", "pivot"])
-    candidates = candidates.selectExpr(*_NODE, "links", f"node % {_BLOCKS_PER_SHARD} AS block")
-    vectors = nodes.select(*_NODE, "vector").withColumn("block", _each_below(_BLOCKS_PER_SHARD))
-    meeting = candidates.groupBy("shard", "block").cogroup(vectors.groupBy("shard", "block"))
-    return meeting.applyInArrow(partial(_keep_nearest, degree=method.degree), from_arrow_schema(_NEAREST))
+def _descend(nodes: DataFrame, linked: DataFrame, method: Descent, blocks: int) -> DataFrame:
+    """Give each node the `nearest` among its links, all links of its new pivots and the new links of its other pivots.
+
+    A pivot's links travel once to each block, with the nodes that ask for them, of which there is at most a shard.
+    """
+    own_and_pivots = f"posexplode(array_prepend(slice(links, 1, {method.pivots:d}), node)) AS (place, pivot)"
+    asking = linked.selectExpr(*_NODE, "n_new", f"node % {blocks:d} AS block", own_and_pivots)
+    askers = aggregate(
+        asking.repartition("shard", "pivot").groupBy("shard", "pivot", "block"),
+        want_all="collect_list(node) FILTER (WHERE place <= n_new)",
+        want_new="collect_list(node) FILTER (WHERE place > n_new)",
+    )
+    offers = askers.join(linked.withColumnRenamed("node", "pivot"), ["shard", "pivot"])
+    vectors = nodes.select(*_NODE, "vector").withColumn("block", _each_below(blocks))
+    meeting = offers.groupBy("shard", "block").cogroup(vectors.groupBy("shard", "block"))
+    return meeting.applyInArrow(partial(_keep_nearest, method=method), from_arrow_schema(_NEAREST))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -213,22 +243,43 @@ def _direction(vector: np.ndarray) -> np.ndarray:
     return vector.astype(np.float64) / np.abs(vector).max() / len(vector)
 
 
-def _keep_nearest(candidates: pa.Table, shard: pa.Table, degree: int) -> pa.Table:
-    if not candidates.num_rows:
+def _padded(lists: pa.ChunkedArray, filler: int) -> np.ndarray:
+    """Lists of nodes as the rows of a matrix."""
+    lists = lists.combine_chunks()
+    rows, places = expand(lists.value_lengths().fill_null(0).to_numpy())
+    matrix = np.full((len(lists), places.max(initial=0) + 1), filler, np.int32)
+    matrix[rows, places] = lists.flatten().to_numpy()
+    return matrix
+
+
+def _keep_nearest(offers: pa.Table, shard: pa.Table, method: Descent) -> pa.Table:
+    if not offers.num_rows:
         return _NEAREST.empty_table()
-    vectors = _matrix(shard.sort_by("node")).astype(np.float64)
-    candidates = candidates.sort_by("node")
-    owners, links = candidates["node"].to_numpy(), candidates["links"].combine_chunks()
+    vectors, offers = _matrix(shard.sort_by("node")).astype(np.float64), offers.sort_by("pivot")
+    links = _padded(offers["links"], -1)
+    places = np.arange(links.shape[1])
+    is_new = places < offers["n_new"].to_numpy()[:, None]
+    # The askers' lists and the rows that they ask for are stacked alike: all links first, then only the new ones.
+    offered = np.vstack([links, np.where(is_new, links, -1)])
+    askers = pa.concat_arrays([offers[name].combine_chunks() for name in ("want_all", "want_new")])
+    order = np.argsort(askers.flatten().to_numpy())
+    owners, asked = askers.flatten().to_numpy()[order], askers.value_parent_indices().to_numpy()[order]
     firsts = np.flatnonzero(run_starts(owners))
-    nearest = []
-    for node, others in zip(owners[firsts], np.split(links.values.to_numpy(), links.offsets.to_numpy()[firsts[1:]])):
-        others = np.sort(others)
-        others = others[run_starts(others) & (others != node)]
-        if len(others) > degree:
+    nodes = owners[firsts]
+    followed = np.where(is_new & (places >= method.pivots), -1, links)[np.searchsorted(offers["pivot"], nodes)]
+
+    nearest, new_counts, followed_by = [], [], np.full(len(vectors) + 1, -1)
+    for node, rows, done in zip(nodes.tolist(), np.split(asked, firsts[1:]), followed):
+        others = np.sort(offered[rows], axis=None)
+        others = others[run_starts(others) & (others != node) & (others >= 0)]
+        if len(others) > method.degree:
             scores = vectors.take(others, axis=0) @ _direction(vectors[node])
-            others = others[np.argpartition(scores, -degree)[-degree:]]
-        nearest.append(others)
-    return pa.table([*candidates.select(_NODE).take(firsts).columns, nearest], schema=_NEAREST)
+            others = others[np.argpartition(scores, -method.degree)[-method.degree :]]
+        followed_by[done] = node
+        is_old = followed_by[others] == node
+        nearest.append(np.concatenate([others[~is_old], others[is_old]]))
+        new_counts.append(len(others) - np.count_nonzero(is_old))
+    return pa.table([pa.repeat(offers["shard"][0], len(nodes)), nodes, nearest, new_counts], schema=_NEAREST)
 
 
 def _walk(vectors: np.ndarray, links: np.ndarray, query: np.ndarray, beam: int) -> np.ndarray:
@@ -253,13 +304,9 @@ def _search_shard(queries: pa.Table, shard: pa.Table, results: int, beam: int |
     if not queries.num_rows or not shard.num_rows:
         return _FOUND.empty_table()
     shard = shard.sort_by("node")
-    vectors, ids, listed = _matrix(shard), shard["ids"].combine_chunks(), shard["links"].combine_chunks()
-    rows, places = expand(listed.value_lengths().fill_null(0).to_numpy())
     # Shorter lists are filled up with node 0, which every walk has seen from its start.
-    links = np.zeros((shard.num_rows, places.max(initial=0) + 1), np.int32)
-    links[rows, places] = listed.flatten().to_numpy()
-
-    vectors, found = vectors.astype(np.float64), []
+    links = _padded(shard["links"], 0)
+    vectors, ids, found = _matrix(shard).astype(np.float64), shard["ids"].combine_chunks(), []
     for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries)):
         nodes = _walk(vectors, links, _direction(query), beam) if beam else np.arange(shard.num_rows)
         members = ids.take(nodes)
