@@ -12,10 +12,21 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pressvault.llm.arrays import expand, flat_bytes, run_starts, sliding_minimum, text_slices
 from pressvault.llm.spans import remove_spans
-from pressvault.llm.tables import KEY, KEY_SCHEMA, lasting_table, look_up, row_key, text_bytes, working_tables
+from pressvault.llm.tables import (
+    KEY,
+    KEY_SCHEMA,
+    lasting_table,
+    look_up,
+    row_key,
+    text_bytes,
+    unwrap,
+    working_tables,
+    wrap,
+)
 from pressvault.operators.frames import aggregate
 from pressvault.scratch import Materializer
 
@@ -29,6 +40,7 @@ _HANDICAP = np.array([0 if bytes([byte]).isspace() else 1 << 31 for byte in rang
 _BYTES_AT_ONCE = 1 << 17
 _LONG_CHUNK_PARTS = 3
 _CHUNK_KEY = ["digest", "size"]
+_DOCUMENT = [*KEY, "has_id"]
 
 
 def remove_repeated_chunks(
@@ -40,25 +52,45 @@ def remove_repeated_chunks(
     either end of a repeated passage mixes with its surroundings and stays. Returns every row and column, with `text`
     shortened and the runs in `removed_spans` (UTF-8 offsets), which replaces a column of that name.
 
-    Null, empty and shorter texts stay as they are. Rows that share an id, repeated rows too, are tied and take nothing
-    from each other. A row without an id is ordered by the hash of its text. Texts of any length are read in blocks.
-    An empty table gives an empty table.
+    Null, empty and shorter texts stay as they are. Of rows with equal id and text, any one is the first and the rest
+    are emptied. Different texts that share an id are tied and take nothing from each other. Rows without an id come
+    last, by the hash of their text. Texts of any length are read in blocks. An empty table gives an empty table.
     """
     with working_tables(docs.sparkSession) as scratch:
         chunks = scratch(find_chunks(docs, chunk_bytes))
-        firsts = aggregate(chunks.groupBy(_CHUNK_KEY), first_owner="min(owner)", n_rows="count(*)")
+        first_owner = "nvl(min(owner) FILTER (WHERE has_id), min(owner))"
+        firsts = aggregate(chunks.groupBy(_CHUNK_KEY), any_id="max(has_id)", first_owner=first_owner, n_rows="count(*)")
         shared = look_up(chunks, scratch(firsts.where("n_rows > 1")), _CHUNK_KEY, [*KEY, "start"])
-        later = shared.where("owner > first_owner OR seen_before").groupBy(KEY)
+        later = shared.where("has_id != any_id OR owner > first_owner OR seen_before").groupBy(KEY)
         spans = keep(aggregate(later, spans="collect_set(struct(start, start + size AS stop))"))
-    return remove_spans(docs, spans, min_bytes)
+
+        # Each text that is long enough to be cut has exactly one such chunk.
+        long_texts = chunks.where(f"{max(min_bytes, 1):d} BETWEEN start + 1 AND start + size")
+        repeated = keep(long_texts.groupBy(KEY).count().where("count > 1").select(KEY))
+    if repeated.isEmpty():
+        return remove_spans(docs, spans, min_bytes)
+    originals, emptied = _set_copies_apart(docs, repeated, keep)
+    return remove_spans(originals, spans, min_bytes).union(emptied)
+
+
+def _set_copies_apart(docs: DataFrame, repeated: DataFrame, keep: Materializer) -> tuple[DataFrame, DataFrame]:
+    """The documents with one row for each `repeated` key, and the other rows of those keys with their text removed."""
+    keyed = wrap(docs, *row_key())
+    # Nothing else tells copies apart, so their numbers are written down and stay the same if a task runs again.
+    copies = keep(keyed.join(repeated, KEY, "left_semi").withColumn("copy", F.monotonically_increasing_id()))
+    firsts = keep(aggregate(copies.groupBy(KEY), first_copy="min(copy)", n_rows="count(*)"))
+    copies = look_up(copies, firsts, KEY, ["copy"])
+    originals = unwrap(keyed.join(repeated, KEY, "left_anti")).union(unwrap(copies.where("copy = first_copy")))
+    whole = F.expr("array(struct(0 AS start, octet_length(row.text) AS stop))")
+    return originals, unwrap(copies.where("copy > first_copy"), text=F.lit(""), removed_spans=whole)
 
 
 def find_chunks(docs: DataFrame, chunk_bytes: int = 48) -> DataFrame:
-    """Each chunk's document `KEY`, `start`, `size` and `digest`, and whether it was `seen_before` in that document."""
+    """Each chunk's `start`, `size` and `digest`, its document's `KEY` and `has_id`, and if it was `seen_before` there."""
     if chunk_bytes < 2:
         raise ValueError("chunk_bytes must be 2 or more.")
-    schema = f"{KEY_SCHEMA}, start int, size int, digest long, seen_before boolean"
-    texts = docs.select(*row_key(), text_bytes().alias("text"))
+    schema = f"{KEY_SCHEMA}, has_id boolean, start int, size int, digest long, seen_before boolean"
+    texts = docs.select(*row_key(), F.isnotnull("doc_id").alias("has_id"), text_bytes().alias("text"))
     return texts.mapInArrow(partial(_chunk_batches, reach=chunk_bytes // 2), schema)
 
 
@@ -103,5 +135,5 @@ def _chunk_batches(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa
         order, seen_before = np.argsort(digests, kind="stable"), np.empty(len(digests), bool)
         seen_before[order] = ~(run_starts(digests[order]) | run_starts(rows[order]))
         numbers = [values.astype(np.int32) for values in (starts - bounds[rows], np.diff(cuts))]
-        columns = [*batch.select(KEY).take(rows).columns, *numbers, digests, seen_before]
-        yield pa.record_batch(columns, [*KEY, "start", "size", "digest", "seen_before"])
+        columns = [*batch.select(_DOCUMENT).take(rows).columns, *numbers, digests, seen_before]
+        yield pa.record_batch(columns, [*_DOCUMENT, "start", "size", "digest", "seen_before"])
