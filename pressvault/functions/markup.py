@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pressvault.functions.fields import EXTRA_SPACE, ColumnOrName, charset_parameter, media_type
 from pressvault.parsing.arrays import values_of
 from pressvault.parsing.charsets import decode, find_codec
-from pressvault.parsing.documents import read_document, xml_text
+from pressvault.parsing.documents import xml_text
 from pressvault.parsing.html import Page
 
 _ELEMENT = {"tag": pa.string(), "attributes": pa.map_(pa.string(), pa.string())}
@@ -92,13 +92,3 @@ def binary_format(body: ColumnOrName) -> Column:
     """`pdf` or `office` by a payload's first bytes, which servers cannot get wrong, else null."""
     signature = F.substring(body, 1, 4)
     return F.when(signature == F.lit(b"%PDF"), "pdf").when(signature == F.lit(b"PK\x03\x04"), "office")
-
-
-def _read_document(body: bytes | None, kind: str | None) -> tuple[str | None, str | None]:
-    return (None, "no_document") if kind is None else read_document(body, kind)
-
-
-def document_text(body: Column) -> Column:
-    """The `body_text` of a PDF or office document, or null and the `problem`, as a struct."""
-    kind, outcome = binary_format(body), pa.struct({"body_text": pa.string(), "problem": pa.string()})
-    return _per_row(_read_document, outcome, F.when(kind.isNotNull(), body), kind)

@@ -14,6 +14,7 @@ from pressvault.functions.fields import ColumnOrName
 from pressvault.functions.grams import grams_of_term
 from pressvault.functions.scoring import idf
 from pressvault.functions.text import TermFilter
+from pressvault.operators.documents import with_document_text
 from pressvault.operators.frames import aggregate
 from pressvault.operators.skew import spread
 from pressvault.scratch import materialize
@@ -56,18 +57,21 @@ class Analyzer:
         return row.select(text.without_gaps(self.terms(field_name, "value"))).first()[0]
 
 
-def _body_text(analyzer: Analyzer) -> Column:
-    body = F.col("body")
+def _body_texts(records: DataFrame, analyzer: Analyzer, buckets: int | None = None) -> DataFrame:
+    """Pages of text stay in their tasks. The texts of binary documents are gathered, optionally in `buckets` by url."""
+    page_text = markup.body_text(F.col("body"), "content_type")
     if not analyzer.binary_documents:
-        return markup.body_text(body, "content_type")
+        return records.withColumn("body_text", page_text).drop("body")
     # A document is known by its first bytes, and is never read as the text that its server may have called it.
-    other_text = markup.body_text(F.when(markup.binary_format(body).isNull(), body), "content_type")
-    return F.coalesce(markup.document_text(body)["body_text"], other_text)
+    is_document = markup.binary_format("body").isNotNull()
+    documents = with_document_text(records.where(is_document)).drop("problem")
+    pages = records.where(~is_document).withColumn("body_text", page_text).drop("body")
+    return pages.unionByName(documents.repartition(buckets, "url") if buckets else documents)
 
 
 def with_body_text(records: DataFrame, analyzer: Analyzer = Analyzer()) -> DataFrame:
     """Replace each record's `body` by its `body_text`."""
-    return spread(records).withColumn("body_text", _body_text(analyzer)).drop("body")
+    return _body_texts(spread(records), analyzer)
 
 
 def with_url_terms(records: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -101,9 +105,9 @@ def term_entries(analyzed: DataFrame, key: str = "url", wanted: TermFilter | Non
     )
 
 
-def page_entries(pages: DataFrame, analyzer: Analyzer) -> DataFrame:
-    """All `term_entries` of records with a `body`, worked out in the tasks that they are in."""
-    return term_entries(analyze_fields(pages.withColumn("body_text", _body_text(analyzer)), analyzer, TEXT_FIELDS))
+def page_entries(pages: DataFrame, analyzer: Analyzer, buckets: int | None = None) -> DataFrame:
+    """All `term_entries` of records with a `body`. If those lie in so many `buckets` by url, so do the entries."""
+    return term_entries(analyze_fields(_body_texts(pages, analyzer, buckets), analyzer, TEXT_FIELDS))
 
 
 def term_grams(terms: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ END AS finding"""
 def _entries(run: Run, pages: DataFrame, analyzer: Analyzer) -> tuple[DataFrame, bool]:
     """The entries of pages that lie by bucket, and whether they do so too. Buckets too few for the cores are shared."""
     placed = pages if run.bucket_count >= parallelism(pages.sparkSession) else spread(pages)
-    return page_entries(placed, analyzer), placed is pages
+    return page_entries(placed, analyzer, run.bucket_count if placed is pages else None), placed is pages
 
 
 def index_writes(run: Run, name: str, analyzer: Analyzer, records: DataFrame, pages: DataFrame) -> Writes:

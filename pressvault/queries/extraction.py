@@ -7,6 +7,7 @@ from pressvault.functions import markup
 from pressvault.functions.fields import comment_count, media_type
 from pressvault.functions.selectors import Rule
 from pressvault.functions.times import austrian_time, numeric_date
+from pressvault.operators.documents import with_document_text
 from pressvault.operators.index import with_body_text
 from pressvault.operators.reports import field_coverage
 from pressvault.operators.scraping import Newspapers, extract_fields, rescrape, scrape_pages
@@ -97,8 +98,7 @@ def extract_body_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _document_texts(records: DataFrame) -> DataFrame:
     described = [media_type("content_type").alias("media_type"), markup.binary_format("body").alias("format")]
-    read = spread(records).withColumn("outcome", markup.document_text(F.col("body")))
-    return read.select("url", "version_no", *described, "outcome.*")
+    return with_document_text(spread(records.select("url", "version_no", *described, "body")))
 
 
 def extract_document_text(spark: SparkSession, data_dir: str) -> DataFrame:
