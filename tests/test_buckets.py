@@ -11,7 +11,7 @@ import pytest
 from pressvault.functions.text import one_of
 from pressvault.operators.boolean import Query, Term
 from pressvault.operators.forms import match_forms, single_form
-from pressvault.operators.index import Analyzer, ScannedIndex
+from pressvault.operators.index import Analyzer, ScannedIndex, page_entries
 from pressvault.operators.inexact import fuzzy_matches, wildcard_matches
 from pressvault.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, input_bytes
 from pressvault.plans import export, indexing, ingest, records
@@ -23,7 +23,7 @@ from pressvault.sources.archives import list_archives
 from pressvault.sources.tables import literal_table
 from pressvault.store.buckets import BUCKET_BYTES_SETTING, Layout
 from pressvault.store.pages import BODIES, EARLIER_BODIES, HEADS, VERSIONS, PageStore
-from tests.samples import HTML, capture, crawl, http_block
+from tests.samples import HTML, capture, crawl, http_block, office_file, pdf
 from tests.support import assert_same_tables, plan_of, rows_in, shuffled_columns, tuples_of, urls, utc
 
 BUCKETS, PAGES = 8, 5000
@@ -262,3 +262,14 @@ def test_a_store_that_outgrows_its_buckets_gets_more(spark, tmp_path):
         buckets = [n for file, n in data_files(grown, table.name).items() if grown.parts(table).keys() & file.parts]
         assert len(buckets) == len(set(buckets))
     assert_index_is_current(grown)
+
+
+def test_the_text_of_binary_documents_is_indexed_in_their_buckets(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(indexing, "parallelism", lambda _: BUCKETS)
+    files = [("p1", pdf(b"(Beilage) Tj")), ("p2", office_file("<p>Beilage</p>")), ("new", pdf(b"(Beilage) Tj"))]
+    responses = [(url, http_block(payload, "text/plain")) for url, payload in files]
+    analyzer = Analyzer(binary_documents=True)
+    indexing.build_index(store, analyzer=analyzer)
+    store = ingest.ingest_folder(spark, crawl(tmp_path / "in", "one", *responses), store.root, analyzer)
+    assert tuples_of(store.index().entries(["body"]).where("term = 'beilage'"), "url") == [("new",), ("p1",), ("p2",)]
+    assert shuffled_columns(page_entries(store.pages(), analyzer, BUCKETS)).isdisjoint({"body", "term"})
