@@ -12,7 +12,6 @@ how clustered the vectors are, so it is measured against exact answers for a sam
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pressvault.llm.arrays import expand, run_starts
+from pressvault.llm.arrays import expand, lists_of, run_starts
 from pressvault.llm.regions import Regions
 from pressvault.llm.tables import lasting_table, working_tables
 from pressvault.operators.frames import aggregate
@@ -30,7 +29,8 @@ from pressvault.session import parallelism
 from pressvault.sources.tables import literal_table
 
 _NODE = ["shard", "node"]
-_NEAREST = pa.schema({"shard": pa.int64(), "node": pa.int32(), "nearest": pa.list_(pa.int32()), "n_new": pa.int32()})
+# A link is one number: a random draw in the upper half, then the linked node, and a last bit that is set if it is new.
+_LINKS = pa.schema({"shard": pa.int64(), "node": pa.int32(), "is_own": pa.bool_(), "drawn": pa.list_(pa.int64())})
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "region": pa.int32()})
 # Where cores would be idle, up to so many tasks score a shard's candidates, each with its own copy of the vectors.
 _MOST_BLOCKS_PER_SHARD = 8
@@ -106,7 +106,7 @@ class NeighbourGraph:
     def _visit(self, asked: DataFrame, results: int, beam: int | None, probes: int) -> DataFrame:
         """A region's queries are dealt into blocks, each of which meets its own copy of each of the region's shards."""
         spark, asked = asked.sparkSession, asked.withColumn("region", F.explode(self.regions.nearest(probes)))
-        to_fill_cores = math.ceil(2 * parallelism(spark) / sum(self.shards.values()))
+        to_fill_cores = math.ceil(parallelism(spark) / sum(self.shards.values()))
 
         def blocks(count: int) -> int:
             return max(min(to_fill_cores, count // _FEWEST_QUERIES_PER_TASK), math.ceil(count / _MOST_QUERIES_PER_TASK))
@@ -164,14 +164,13 @@ def build_graph(vectors: DataFrame, method: Descent = Descent(), keep: Materiali
         size = F.count("*").over(Window.partitionBy("shard"))
         nodes = scratch(dealt.withColumns({"node": number, "shard_size": size}))
         random_node = f"int(pmod(xxhash64({method.seed:d}, node, n), shard_size))"
-        at_random = f"transform(sequence(1, {method.degree:d}), n -> {random_node}) AS nearest"
-        graph = nodes.selectExpr(*_NODE, at_random, f"{method.degree:d} AS n_new")
-        linked = scratch(_both_ways(graph, method.degree, 0))
+        at_random = f"array_distinct(transform(sequence(1, {2 * method.degree:d}), n -> {random_node})) AS links"
+        linked = scratch(nodes.selectExpr(*_NODE, at_random).withColumn("n_new", F.size("links")))
         blocks = min(_MOST_BLOCKS_PER_SHARD, math.ceil(parallelism(vectors.sparkSession) / sum(shards.values())))
         for step in range(method.steps):
             if step and _new_share(linked) <= method.settled:
                 break
-            linked = scratch(_both_ways(_descend(nodes, linked, method, blocks), method.degree, step + 1))
+            linked = scratch(_both_ways(_descend(nodes, linked, method, step, blocks), method.degree))
         linked = keep(nodes.drop("shard_size").join(linked.drop("n_new"), _NODE, "left"))
     return NeighbourGraph(linked, regions, shards, method.max_results)
 
@@ -196,28 +195,24 @@ def _new_share(linked: DataFrame) -> float:
     return linked.selectExpr("nvl(try_divide(sum(n_new), sum(size(links))), 0)").first()[0]
 
 
-def _both_ways(graph: DataFrame, degree: int, step: int) -> DataFrame:
+def _both_ways(proposed: DataFrame, degree: int) -> DataFrame:
     """Each node's `links`: its nearest, and up to `degree` of the nodes to which it is nearest.
 
-    In `nearest` and in `links`, the first `n_new` have not been followed yet. Apart from that, the order is random.
+    The first `n_new` have not been followed yet. Apart from that, the order is random.
     """
-    edges = graph.selectExpr(*_NODE, "n_new", "posexplode(nearest) AS (place, other)")
-    ends = "stack(2, node, other, true, other, node, false) AS (node, other, is_own)"
-    drawn = edges.selectExpr("shard", "place < n_new AS is_new", ends)
-    drawn = drawn.withColumn("draw", F.shiftrightunsigned(F.hash(F.lit(step), "node", "other"), 1))
-    place = F.row_number().over(Window.partitionBy(_NODE).orderBy(F.desc("is_own"), "draw", "other"))
-    chosen = drawn.withColumn("place", place).where(F.col("place") <= 2 * degree)
-    # One number sorts much faster than a struct. It is negative for a new link, and ends in the linked node.
-    packed = "shiftleft(bigint(if(is_new, ~draw, draw)), 32) + other"
-    return aggregate(chosen.groupBy(_NODE), packed=f"sort_array(collect_list({packed}))").selectExpr(
-        *_NODE,
-        "array_distinct(transform(packed, link -> int(link & 2147483647))) AS links",
-        "size(array_distinct(filter(packed, link -> link < 0))) AS n_new",
+    gathered = aggregate(
+        proposed.repartition(*_NODE).groupBy(_NODE),
+        own="flatten(collect_list(drawn) FILTER (WHERE is_own))",
+        back="sort_array(flatten(collect_list(drawn) FILTER (WHERE NOT is_own)))",
     )
+    chosen = gathered.selectExpr(*_NODE, f"sort_array(own || slice(back, 1, {degree:d})) AS drawn")
+    linked_nodes = "array_distinct(transform({}, link -> shiftright(int(link & 2147483647), 1)))".format
+    new = "filter(drawn, link -> link % 2 = 1)"
+    return chosen.selectExpr(*_NODE, f"{linked_nodes(new + ' || drawn')} links", f"size({linked_nodes(new)}) n_new")
 
 
-def _descend(nodes: DataFrame, linked: DataFrame, method: Descent, blocks: int) -> DataFrame:
-    """Give each node the `nearest` among its links, all links of its new pivots and the new links of its other pivots.
+def _descend(nodes: DataFrame, linked: DataFrame, method: Descent, step: int, blocks: int) -> DataFrame:
+    """Link each node to the nearest among its links, all links of its new pivots and the new links of its other pivots.
 
     A pivot's links travel once to each block, with the nodes that ask for them, of which there is at most a shard.
     """
@@ -231,7 +226,11 @@ def _descend(nodes: DataFrame, linked: DataFrame, method: Descent, blocks: int)
     offers = askers.join(linked.withColumnRenamed("node", "pivot"), ["shard", "pivot"])
     vectors = nodes.select(*_NODE, "vector").withColumn("block", _each_below(blocks))
     meeting = offers.groupBy("shard", "block").cogroup(vectors.groupBy("shard", "block"))
-    return meeting.applyInArrow(partial(_keep_nearest, method=method), from_arrow_schema(_NEAREST))
+
+    def keep_nearest(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _keep_nearest(block, shard, method, step)
+
+    return meeting.applyInArrow(keep_nearest, from_arrow_schema(_LINKS))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -252,9 +251,18 @@ def _padded(lists: pa.ChunkedArray, filler: int) -> np.ndarray:
     return matrix
 
 
-def _keep_nearest(offers: pa.Table, shard: pa.Table, method: Descent) -> pa.Table:
+def _link_lists(shard: pa.Scalar, is_own: bool, owners: np.ndarray, drawn: np.ndarray, degree: int) -> pa.Table:
+    """The `degree` lowest draws of each owner, so that a node which all others choose costs no more than any other."""
+    order = np.lexsort((drawn, owners))
+    nodes, counts = np.unique(owners, return_counts=True)
+    rows, places = expand(counts)
+    lists = lists_of(pa.array(drawn[order][places < degree]), rows[places < degree], len(nodes))
+    return pa.table([pa.repeat(shard, len(nodes)), nodes, pa.repeat(is_own, len(nodes)), lists], schema=_LINKS)
+
+
+def _keep_nearest(offers: pa.Table, shard: pa.Table, method: Descent, step: int) -> pa.Table:
     if not offers.num_rows:
-        return _NEAREST.empty_table()
+        return _LINKS.empty_table()
     vectors, offers = _matrix(shard.sort_by("node")).astype(np.float64), offers.sort_by("pivot")
     links = _padded(offers["links"], -1)
     places = np.arange(links.shape[1])
@@ -268,7 +276,7 @@ def _keep_nearest(offers: pa.Table, shard: pa.Table, method: Descent) -> pa.Tabl
     nodes = owners[firsts]
     followed = np.where(is_new & (places >= method.pivots), -1, links)[np.searchsorted(offers["pivot"], nodes)]
 
-    nearest, new_counts, followed_by = [], [], np.full(len(vectors) + 1, -1)
+    nearest, newness, followed_by = [], [], np.full(len(vectors) + 1, -1)
     for node, rows, done in zip(nodes.tolist(), np.split(asked, firsts[1:]), followed):
         others = np.sort(offered[rows], axis=None)
         others = others[run_starts(others) & (others != node) & (others >= 0)]
@@ -276,10 +284,14 @@ def _keep_nearest(offers: pa.Table, shard: pa.Table, method: Descent) -> pa.Tabl
             scores = vectors.take(others, axis=0) @ _direction(vectors[node])
             others = others[np.argpartition(scores, -method.degree)[-method.degree :]]
         followed_by[done] = node
-        is_old = followed_by[others] == node
-        nearest.append(np.concatenate([others[~is_old], others[is_old]]))
-        new_counts.append(len(others) - np.count_nonzero(is_old))
-    return pa.table([pa.repeat(offers["shard"][0], len(nodes)), nodes, nearest, new_counts], schema=_NEAREST)
+        nearest.append(others)
+        newness.append(followed_by[others] != node)
+
+    sources, targets = np.repeat(nodes, list(map(len, nearest))), np.concatenate(nearest)
+    draws = np.random.default_rng([abs(method.seed), step, nodes[0]]).integers(1 << 16, size=len(sources))
+    marks = (draws << 32) + np.concatenate(newness)
+    own = _link_lists(offers["shard"][0], True, sources, marks + 2 * targets, method.degree)
+    return pa.concat_tables([own, _link_lists(offers["shard"][0], False, targets, marks + 2 * sources, method.degree)])
 
 
 def _walk(vectors: np.ndarray, links: np.ndarray, query: np.ndarray, beam: int) -> np.ndarray:
