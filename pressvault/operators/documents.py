@@ -1,8 +1,8 @@
 """The text of PDF and office files.
 
 Tasks unpack each file into rows: pieces of a PDF's streams, or the text nodes of an office file's parts. Spark reads
-the text of each row, drops rows that have none, and groups the rest by file to put them in reading order, fill in shared
-strings and name the problem of a file that cannot be read. Only text is shuffled, never a file or its markup.
+the text of each row, drops rows that have none, and groups the rest by file to put them in reading order, fill in
+shared strings and name the problem of an unreadable file. Only text is shuffled, never a file or its markup.
 """
 
 from collections.abc import Iterable, Iterator
