@@ -86,7 +86,7 @@ def _set_copies_apart(docs: DataFrame, repeated: DataFrame, keep: Materializer)
 
 
 def find_chunks(docs: DataFrame, chunk_bytes: int = 48) -> DataFrame:
-    """Each chunk's `start`, `size` and `digest`, its document's `KEY` and `has_id`, and if it was `seen_before` there."""
+    """Each chunk's `start`, `size` and `digest`, if it was `seen_before` in its text, and that row's `_DOCUMENT`."""
     if chunk_bytes < 2:
         raise ValueError("chunk_bytes must be 2 or more.")
     schema = f"{KEY_SCHEMA}, has_id boolean, start int, size int, digest long, seen_before boolean"
