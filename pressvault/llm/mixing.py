@@ -2,7 +2,8 @@
 
 Each document has a fixed pseudo-random `draw`. A source's target is met by whole passes over it, and by one more copy
 of the documents whose draw is under a threshold. A histogram of words by the leading bits of the draw shows the bucket
-in which the budget runs out, and only that bucket is looked at again, by the next bits. No document is ever sorted.
+in which the budget runs out, and only that bucket is looked at again, by the next bits. The corpus is never sorted.
+Should a budget run out among the copies of one row, which share a draw, those alone are numbered and taken in part.
 
 All budgets use the same draws, so their mixes are nested: a smaller one is part of every larger one.
 """
@@ -34,12 +35,15 @@ def _draw(seed: int) -> Column:
 
 @dataclass(frozen=True)
 class Mix:
-    """How often one budget takes each document. `quotas` has one row for each source."""
+    """How often one budget takes each document. `quotas` has one row for each source.
 
-    docs: DataFrame
+    Beyond its whole `passes`, a source gives the rows under its `threshold`, and `n_tied` of those exactly on it.
+    """
+
+    wrapped: DataFrame
     sized: DataFrame
     quotas: DataFrame
-    seed: int
+    keep: Materializer
 
     def report(self) -> DataFrame:
         """For each row: `doc_id`, `size`, its source's `source_size` and `target`, `taken`, `repeats` and `source`."""
@@ -48,27 +52,36 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The mixed corpus: each row, unchanged, as often as it is taken."""
-        counted = self._with_repeats(wrap(self.docs, _origin(), _draw(self.seed)))
-        return unwrap(counted.selectExpr("row", "explode(array_repeat(0, int(repeats)))"))
+        return unwrap(self._with_repeats(self.wrapped).selectExpr("row", "explode(array_repeat(0, int(repeats)))"))
 
     def _with_repeats(self, rows: DataFrame) -> DataFrame:
         joined = look_up(rows, self.quotas, ["origin"], ["draw"])
-        return joined.selectExpr("*", "passes + int(draw < threshold) AS repeats")
+        counted = joined.selectExpr("*", "passes + int(draw < threshold) AS repeats")
+        if self.quotas.where("n_tied > 0").isEmpty():
+            return counted
+        is_tied = F.expr("draw = threshold AND n_tied > 0")
+        # The content makes reruns agree. The copy's number only lets many tasks share rows that are equal throughout.
+        content = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+        tied = joined.where(is_tied).withColumns({"content": content, "copy": F.monotonically_increasing_id()})
+        numbered = number_rows(self.keep(tied), "origin", ["size", "content", "copy"], self.keep)
+        divided = numbered.selectExpr(*joined.columns, "passes + int(place <= n_tied) AS repeats")
+        return counted.where(~is_tied).union(divided)
 
 
 class Mixer:
     """A corpus with a `source` column, measured once so that any number of mixes can be planned.
 
     `size` is a document's number of words unless another column is given, and null counts as 0. A null source is a
-    source of its own. Rows equal in id and text have one draw, and are all taken or all left; an id may be null.
-    Other columns, whatever their names, are only passed on. An empty table gives empty mixes.
+    source of its own, and an id may be null. Rows equal in id and text count each time; they have one draw, so they
+    are taken together unless the target lies among them. A text counts whole, however long it is. Other columns,
+    whatever their names, are only passed on. An empty table gives empty mixes.
     """
 
     def __init__(self, docs: DataFrame, size: Column | None = None, seed: int = 0, keep: Materializer = lasting_table):
         size = F.regexp_count("text", F.lit(_WORD)) if size is None else size
-        columns = ["doc_id", _origin(), F.coalesce(size, F.lit(0)).cast("long").alias("size"), _draw(seed)]
-        self._docs, self._seed, self._keep = docs, seed, keep
-        self._sized = keep(fill_cores(docs).select(*columns))
+        columns = [_origin(), F.coalesce(size, F.lit(0)).cast("long").alias("size"), _draw(seed)]
+        self._wrapped, self._keep = wrap(docs, *columns), keep
+        self._sized = keep(fill_cores(docs).select("doc_id", *columns))
         self._sources = keep(aggregate(self._sized.groupBy("origin"), source_size="sum(size)", n_rows="count(*)"))
 
     def weights_in_turn(self, cycle: Sequence[float]) -> DataFrame:
@@ -83,20 +96,20 @@ class Mixer:
 
         Sources divide a budget by their `weight` in `weights`; one that is not listed gets nothing. A target stops at
         `max_repeats` times its source's size, and the others share the excess. What a source gives differs from its
-        target by at most half of the document at the threshold, where repeated rows count as one document.
+        target by at most half of the document at the threshold, provided that copies of a row have one size.
         """
         if min(shares, default=-1) < 0 or max_repeats < 1:
             raise ValueError("Give one or more shares, none negative, and allow at least one repeat.")
-        with working_tables(self._docs.sparkSession) as scratch:
+        with working_tables(self._sized.sparkSession) as scratch:
             given = aggregate(weights.groupBy(_origin()), weight="double(sum(weight))")
             weighted = self._sources.join(given, "origin", "left").withColumn("weight", F.greatest("weight", F.lit(0)))
             sources = scratch(weighted.withColumn("cap", F.col("source_size") * max_repeats))
             parts = [_targets(sources, share).withColumn("budget", F.lit(n)) for n, share in enumerate(shares)]
             targets = union_all(parts).selectExpr("*", "nvl(floor(try_divide(target, source_size)), 0) AS passes")
             quotas = targets.join(self._thresholds(targets, scratch), ["origin", "budget"], "left")
-            columns = ["origin", "budget", "n_rows", "source_size", "target", "passes", "nvl(threshold, 0) threshold"]
-            quotas = self._keep(quotas.selectExpr(*columns))
-        return [Mix(self._docs, self._sized, quotas.where(f"budget = {n}"), self._seed) for n in range(len(shares))]
+            columns = ["origin", "budget", "n_rows", "source_size", "target", "passes", "threshold", "n_tied"]
+            quotas = self._keep(quotas.select(*columns).fillna(0, ["threshold", "n_tied"]))
+        return [Mix(self._wrapped, self._sized, quotas.where(f"budget = {n}"), self._keep) for n in range(len(shares))]
 
     def _thresholds(self, targets: DataFrame, scratch: Materializer) -> DataFrame:
         """Narrow down each budget's boundary `bucket`, of which it `needs` a part, until it holds a single draw."""
@@ -114,8 +127,9 @@ class Mixer:
             steps = steps.withColumn("needs", F.expr("needs - before")).withColumn("bucket", F.col("finer"))
             crossings = scratch(steps.where("0 < needs AND needs <= size"))
 
-            nearer_side = "low + int(2 * needs >= size) AS threshold"
-            settled.append(crossings.where("low = high").selectExpr("origin", "budget", nearer_side))
+            single = crossings.where("low = high").withColumn("copies", F.expr("floor(needs * n_rows / size + 0.5D)"))
+            cut = ["low + copies DIV n_rows AS threshold", "copies % n_rows AS n_tied"]
+            settled.append(single.selectExpr("origin", "budget", *cut))
             boundaries = crossings.where("low < high").select(*boundaries.columns)
             if boundaries.isEmpty():
                 break

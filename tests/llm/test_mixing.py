@@ -71,5 +71,32 @@ def test_smaller_budgets_are_part_of_larger_ones(spark):
     assert by_source == [{}, {"a": 225, "b": 75}, {"a": 1350, "b": 450}, {"a": 2000, "b": 2000}]
 
 
+def test_a_threshold_divides_the_copies_of_one_row(spark, skewed):
+    docs = [(7, "three same words", "copied")] * 1000
+    mix = source_mix(table(spark, COLUMNS, docs))
+    assert_meets_targets(rows_of(mix.report()), docs)
+    mixed = mix.documents()
+    assert tuples_of(mixed, *COLUMNS, *CLASHING) == [(*docs[0], *CLASHING)] * 1500
+    assert not re.search("Python|Arrow|Pandas", plan_of(mixed))
+
+
+def test_divided_copies_are_nested_and_chosen_alike_in_any_order(spark):
+    docs = [(None, "same text", [None, "b"][n % 2], n) for n in range(200)]
+    weights = table(spark, {"source": "string", "weight": "int"}, [(None, 3), ("b", 1)])
+
+    def taken(rows):
+        mixes = Mixer(rows.selectExpr("*", "map('n', copy) AS notes")).plan(weights, [0.1, 0.4])
+        return [Counter(tuples_of(mix.documents(), "source", "copy")) for mix in mixes]
+
+    small, large = taken(table(spark, COLUMNS | {"copy": "int"}, docs))
+    assert small < large and Counter(source for source, _ in large.elements()) == {None: 60, "b": 20}
+    assert taken(table(spark, COLUMNS | {"copy": "int"}, docs[::-1]).repartition(5)) == [small, large]
+
+
+def test_a_very_long_text_counts_whole(spark):
+    docs = [(0, "word " * 1_000_000, "long"), *((n, prose(n, 20), "short") for n in range(1, 20))]
+    assert_meets_targets(rows_of(source_mix(table(spark, COLUMNS, docs)).report()), docs)
+
+
 def test_no_rows(spark):
     assert rows_of(source_mix(table(spark, COLUMNS, [])).report()) == []
