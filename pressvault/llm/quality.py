@@ -12,6 +12,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ _SYMBOLS = b"#*$%&|<>"
 _BULLETS = tuple(mark.encode() for mark in ("•", "‣", "◦", "- ", "* "))
 _ELLIPSES = (b"...", "…".encode())
 _ASCII_NON_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha() and byte not in _WHITE_SPACE)
+# The scripts that are written without spaces between words.
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]+")
 
 
 class Text:
@@ -80,6 +83,13 @@ class Text:
     def n_capital_words(self) -> int:
         return sum(map(str.isupper, self.data.decode(errors="replace").split()))
 
+    @property
+    def has_odd_word_length(self) -> bool:
+        """Whether the mean word has under 3 or over 10 characters. Text mostly in unspaced scripts may have more."""
+        if self.word_chars <= 10 * self.n_words:
+            return self.word_chars < 3 * self.n_words
+        return 2 * sum(map(len, _UNSPACED.findall(self.data.decode(errors="replace")))) <= self.word_chars
+
     def many_lines(self, found: int, share: float) -> bool:
         """Whether so many lines are over a share of all. One or two lines never make a pattern."""
         return found > max(2, share * len(self.lines))
@@ -96,7 +106,7 @@ RULES = (
     Rule("few_words", lambda text: text.n_words < 50),
     Rule("repeated_words", lambda text: 100 * text.n_repeat_words > 50 * text.n_words),
     Rule("repeated_lines", lambda text: text.many_lines(text.n_dup_lines, 0.3)),
-    Rule("word_length", lambda text: not 3 * text.n_words <= text.word_chars <= 10 * text.n_words),
+    Rule("word_length", lambda text: text.has_odd_word_length),
     Rule("symbols", lambda text: text.n_symbols > 0.1 * text.n_words),
     Rule("few_letters", lambda text: text.n_letter_words < 0.8 * text.n_words),
     Rule("capitals", lambda text: text.n_capital_words > 0.5 * text.n_words),

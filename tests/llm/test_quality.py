@@ -1,3 +1,4 @@
+import random
 import statistics
 
 import duckdb
@@ -50,6 +51,16 @@ def test_each_rule_rejects_its_own_kind(name):
     assert [rule.name for rule in RULES if rule.rejects(Text(SPOILT[name].encode()))] == [name]
 
 
+@pytest.mark.parametrize("first_letter", ["一", "あ", "ア", "ก", "ក", "က"])
+def test_scripts_without_spaces_have_no_word_length(spark, first_letter):
+    # Made-up lines of random letters.
+    chooser, letters = random.Random(0), [chr(ord(first_letter) + n) for n in range(30)]
+    lines = ["".join(chooser.choices(letters, k=40)) + "。" for _ in range(60)]
+    texts = ["\n".join(lines), "\n".join([CLEAN, *lines]), f"{SPOILT['word_length']} {lines[0]}"]
+    judged = apply_rules(documents(spark, texts), [Step(rule, 0, 0) for rule in RULES])
+    assert tuples_of(judged, "doc_id", "kept") == [(0, True), (1, True), (2, False)]
+
+
 def test_counts_match_sql(spark, sample, tmp_path):
     lines = ["a b c a b c d", "x\n \n \nx\nx\r\n \n ", prose(1, 50), prose(2, 100_000)]
     texts = [*(row["text"] for row in sample), *ODD_TEXTS, *SPOILT.values(), *lines]
