@@ -194,7 +194,7 @@ def _documents(index: Index, forms: Forms) -> DataFrame:
 
 def _candidates_by_text(index: Index, forms: Forms, scored: bool) -> DataFrame:
     index = index.narrowed(_selection(index, forms))
-    documents = _text_matches(index, forms, scored).join(_documents(index, forms), index.key)
+    documents = index.gathered(_text_matches(index, forms, scored).join(_documents(index, forms), index.key))
     return _with_matched_suffixes(forms.join(documents, forms.rows.select(*_FILTERS), ["form_id"], index.key))
 
 

@@ -140,6 +140,10 @@ class Index(ABC):
         """The index as far as it concerns some terms: at least their entries and the documents that have them."""
         return self
 
+    def gathered(self, hits: DataFrame) -> DataFrame:
+        """Rows that were joined to the `documents`, in no more tasks than those of a `narrowed` index call for."""
+        return hits
+
     def dictionary(self, fields: Sequence[str] = TEXT_FIELDS, wanted: TermFilter | None = None) -> DataFrame:
         """One row for each field and term of the `entries`, with its `doc_count`, `total_count` and `max_tf`."""
         terms = self.entries(fields, wanted).groupBy("field_name", "term")

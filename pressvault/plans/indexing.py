@@ -65,8 +65,8 @@ def index_updates(run: Run, store: PageStore, name: str, changed: DataFrame, pag
     def replace_documents() -> None:
         buckets = store.buckets_of(changed)
         recounted = changed.where("versions_added = 0").join(store.read(documents, buckets), "url", "left_semi")
-        due = with_url_terms(renewed.unionByName(recounted), store.analyzers()[name])
-        upsert(run, documents, due, changed, buckets)
+        due = renewed.unionByName(run.layout(documents).gathered(recounted, buckets))
+        upsert(run, documents, with_url_terms(due, store.analyzers()[name]), changed, buckets)
 
     return [partial(_replace_entries, run, store, name, renewed, pages), replace_documents]
 
@@ -119,12 +119,13 @@ def repair_index(store: PageStore, folder: str, name: str = DEFAULT_INDEX) -> Da
     faults = findings.where("finding != 'ok'")
 
     def mend_documents() -> None:
-        upsert(run, documents, with_url_terms(store.records(faults), store.analyzers()[name]), faults, in_place=True)
+        due = with_url_terms(store.records(faults, by_bucket=True), store.analyzers()[name])
+        upsert(run, documents, due, faults, in_place=True)
 
     def mend_entries() -> None:
         outdated = faults.where("finding != 'old_count'")
         with temporary_tables(store.spark) as keep:
-            _replace_entries(run, store, name, outdated, store.pages(outdated, keep))
+            _replace_entries(run, store, name, outdated, store.pages(outdated, keep, by_bucket=True))
 
     concurrently(store.spark, mend_documents, *([mend_entries] if kinds != {"old_count"} else []))
     run.commit()

@@ -121,6 +121,7 @@ class IngestRun:
         store, keep, scraped = self._store, self._keep, with_known_size(scraped, self._keep)
         run = self._run = make_room(store, self._run, input_bytes(scraped))
         captures = scraped.where("problem IS NULL")
+        run.reach = store.buckets_of(captures)
         timeline = Timeline.of(captures, store.records(captures), [*RECORD_FIELDS, "body_sha256"], keep).settled(keep)
         changed, *_ = concurrently(
             store.spark,
@@ -173,7 +174,7 @@ class IngestRun:
         keeping = renewed.where("body_version <= version_no - versions_added")
         if self._store.is_empty() or keeping.isEmpty():
             return pages
-        stored = self._store.pages(keeping, self._keep).selectExpr("url", "body AS stored_body")
+        stored = self._store.pages(keeping, self._keep, by_bucket=True).selectExpr("url", "body AS stored_body")
         return pages.join(stored, "url", "left").selectExpr(*renewed.columns, "nvl(body, stored_body) AS body")
 
     def _count_urls(self, logged: bool, batch_id: int | None) -> None:

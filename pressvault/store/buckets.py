@@ -97,9 +97,9 @@ class Layout:
             return rows.repartition(self.count, self.table.hashed_by)
         return rows.select("*", self.bucket).hint("rebalance", self.count, "bucket").drop("bucket")
 
-    def gathered(self, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
+    def gathered(self, rows: DataFrame, buckets: Collection[int] | None) -> DataFrame:
         """Rows that lie by bucket, without a task for each empty one if they fill only a few. No row is shuffled."""
-        is_sparse = self.table.bucketed and len(buckets) < _SPARSE_SHARE * self.count
+        is_sparse = self.table.bucketed and buckets is not None and len(buckets) < _SPARSE_SHARE * self.count
         return rows.coalesce(max(len(buckets), parallelism(self.spark))) if is_sparse else rows
 
     def write(self, rows: DataFrame, folder: str) -> dict[int, int]:

@@ -140,24 +140,31 @@ class PageStore(TableSet):
         versions = self.versions()
         return look_up(versions, self.read(COUNTS), HotKeys.of(versions, "url"), ["version_no"])
 
-    def records(self, urls: DataFrame | None = None) -> DataFrame:
-        """The newest version of each page with its comment count. For some `url`s, only their buckets are read."""
-        return self._records(urls, urls and self.buckets_of(urls))
+    def records(self, urls: DataFrame | None = None, by_bucket: bool = False) -> DataFrame:
+        """The newest version of each page with its comment count. For some `url`s, only their buckets are read.
+
+        Few buckets take few tasks, unless the caller wants the rows `by_bucket` to join them where they lie.
+        """
+        buckets = urls and self.buckets_of(urls)
+        return self.layout(HEADS).gathered(self._records(urls, buckets), None if by_bucket else buckets)
 
     def _records(self, urls: DataFrame | None, buckets: set[int] | None) -> DataFrame:
         heads = self.read(HEADS, buckets)
         return (heads if urls is None else self.of_urls(heads, urls)).join(self.read(COUNTS, buckets), "url", "left")
 
-    def pages(self, urls: DataFrame | None = None, keep: Materializer = materialize) -> DataFrame:
+    def pages(
+        self, urls: DataFrame | None = None, keep: Materializer = materialize, by_bucket: bool = False
+    ) -> DataFrame:
         """The `records` with their `body`, which goes through no exchange however many are asked for.
 
         For some `url`s, a pass over the keys in their buckets first finds the files that are worth opening.
         """
-        buckets = urls and self.buckets_of(urls)
+        buckets, gathered = urls and self.buckets_of(urls), self.layout(BODIES).gathered
         records, bodies = self._records(urls, buckets), self.read(BODIES, buckets)
         if urls is not None and is_large(bodies):
-            bodies = rows_at(bodies, current_bodies(addressed(bodies), records), keep, otherwise=bodies)
-        return with_current_bodies(records, bodies)
+            addresses = gathered(current_bodies(addressed(bodies), records), buckets)
+            bodies = rows_at(bodies, addresses, keep, otherwise=bodies)
+        return gathered(with_current_bodies(records, bodies), None if by_bucket else buckets)
 
     def bodies(self, versions: DataFrame | None = None, keep: Materializer = materialize) -> DataFrame:
         """All stored payloads, or by their addresses those that some versions' `url` and `body_version` point to."""

@@ -50,10 +50,11 @@ def delete(run: Run, table: Table, keys: DataFrame, buckets: Collection[int], ke
     if not run.parts(table):
         return 0
     held = run.tables.read(table, buckets).groupBy(*key).count().join(keys, key, "left_semi")
-    counts = dict(held.select(layout.bucket, "count").groupBy("bucket").sum("count").collect())
+    by_bucket = layout.gathered(held, buckets).select(layout.bucket, "count").groupBy("bucket")
+    counts = dict(by_bucket.sum("count").collect())
     if counts:
         rows, found = run.tables.read(table, counts), held.select(*key)
-        kept = _without(layout, rows, found) if table.bucketed else rows_with(rows, found, key, keep, "left_anti")
+        kept = _without(layout, rows, keys) if table.bucketed else rows_with(rows, found, key, keep, "left_anti")
         run.replace(table, layout.gathered(kept, counts), counts, in_place=True)
     return sum(counts.values())
 

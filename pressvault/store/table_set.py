@@ -105,12 +105,14 @@ class TableSet:
 class Run:
     """Changes to `tables` that nobody sees until `commit`. Different tables may be written from different threads.
 
-    A run that changes its `bucket_count` must replace every table that follows it.
+    A run that changes its `bucket_count` must replace every table that follows it. One that is confined to a few
+    buckets may name them as its `reach`, which spares each write the tasks of all others.
     """
 
     def __init__(self, tables: TableSet):
         self.tables, self.number, self.bucket_count = tables, tables.state["run"] + 1, tables.bucket_count
         self.properties: dict[str, Any] = copy.deepcopy(tables.properties)
+        self.reach: Collection[int] | None = None
         self._parts: dict[str, Parts] = copy.deepcopy(tables.state["tables"])
 
     def layout(self, table: Table) -> Layout:
@@ -128,7 +130,8 @@ class Run:
         layout, rows, folder = self.layout(table), table.typed(rows), f"run={self.number:010d}-{uuid4().hex}"
         location = f"{layout.location}/{folder}"
         self.tables.own_folders.add(location)
-        sizes = layout.write(rows if in_place or layout.count == 1 else layout.arranged(rows), folder)
+        placed = rows if in_place or layout.count == 1 else layout.arranged(rows)
+        sizes = layout.write(layout.gathered(placed, self.reach), folder)
         if not sizes:
             self.tables.remove_own([location])
             return

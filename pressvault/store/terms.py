@@ -80,6 +80,7 @@ class WrittenIndex(Index):
         self._entries = tables.read(terms, by_bucket=False)
         # An index of a single bucket is too small to repay a look-up.
         self._is_narrow = tables.bucket_count == 1
+        self._buckets: set[int] | None = None
 
     def _summary(self, table: Table, name: str, columns: Columns) -> DataFrame:
         """What a table's summaries say, without the rows about buckets that have been replaced since."""
@@ -108,10 +109,14 @@ class WrittenIndex(Index):
         names, buckets = (", ".join(map(repr, {file[column] for file in files})) or "NULL" for column in (0, 1))
         narrow = copy.copy(self)
         narrow._entries, narrow._is_narrow = self._entries.where(f"_metadata.file_name IN ({names})"), True
-        if len({file.bucket for file in files}) < self._tables.bucket_count:
+        narrow._buckets = {file.bucket for file in files}
+        if len(narrow._buckets) < self._tables.bucket_count:
             narrow.documents = self.documents.where(f"{_BUCKET.format('_metadata.file_name')} IN ({buckets})")
         return narrow
 
+    def gathered(self, hits: DataFrame) -> DataFrame:
+        return self._tables.layout(self._documents).gathered(hits, self._buckets)
+
     def entries(self, fields: Sequence[str] = TEXT_FIELDS, wanted: TermFilter | None = None) -> DataFrame:
         index = self if wanted is None else self.narrowed(lambda source: source(fields, wanted))
         return _of_terms(index._entries, fields, wanted)

@@ -3,8 +3,10 @@
 import inspect
 import pkgutil
 import re
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from importlib import import_module
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,6 +73,21 @@ def task_sizes(frame):
     return [size for _, size in frame.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
 
 
+@contextmanager
+def stages_run(spark):
+    """Yield a list that afterwards holds the number of tasks of each stage that the block ran."""
+    context, group, task_counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield task_counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    task_counts += [info.numCompletedTasks for info in map(tracker.getStageInfo, sorted(stages)) if info]
+
+
 def _exact_part(row):
     return [(value is not None, value) for value in row if not isinstance(value, float)]
 

@@ -13,6 +13,7 @@ from pressvault.operators.boolean import Query, Term
 from pressvault.operators.forms import match_forms, single_form
 from pressvault.operators.index import Analyzer, ScannedIndex, page_entries
 from pressvault.operators.inexact import fuzzy_matches, wildcard_matches
+from pressvault.operators.results import result_pages
 from pressvault.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, input_bytes
 from pressvault.plans import export, indexing, ingest, records
 from pressvault.plans.requests import apply_requests
@@ -24,9 +25,9 @@ from pressvault.sources.tables import literal_table
 from pressvault.store.buckets import BUCKET_BYTES_SETTING, Layout
 from pressvault.store.pages import BODIES, EARLIER_BODIES, HEADS, VERSIONS, PageStore
 from tests.samples import HTML, capture, crawl, http_block, office_file, pdf
-from tests.support import assert_same_tables, plan_of, rows_in, shuffled_columns, tuples_of, urls, utc
+from tests.support import assert_same_tables, plan_of, rows_in, shuffled_columns, stages_run, tuples_of, urls, utc
 
-BUCKETS, PAGES = 8, 5000
+BUCKETS, MANY_BUCKETS, PAGES = 8, 256, 5000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "9"}
 AS_IF_LARGE = {HOT_KEY_ROWS_SETTING: "20", BROADCAST_ROWS_SETTING: "0"}
 
@@ -130,6 +131,49 @@ def test_a_thousand_keys_read_only_their_buckets_and_only_they_are_shuffled(spar
         assert shuffled_columns(pages) == {"url"}
 
 
+@pytest.fixture(scope="module")
+def wide(spark, tmp_path_factory):
+    """A store with far more buckets than the cluster has cores."""
+    known = {"version_no": 1, "capture_ts": utc(2014, 1, 1), "size_bytes": 9, "content_type": HTML, "postings": 1}
+    rows = (known | {"url": f"p{page}", "body": body(page, 1)} for page in range(12))
+    history = materialize(literal_table(spark, INPUT_TABLES["stored_versions"], rows))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ingest, "buckets_for", lambda *_: MANY_BUCKETS)
+        return ingest.import_store(spark, str(tmp_path_factory.mktemp("wide")), history, Analyzer())
+
+
+@pytest.mark.parametrize("scale", [{}, AS_IF_LARGE | {HOT_KEY_ROWS_SETTING: "1"}])
+def test_a_look_up_starts_no_task_for_each_bucket(spark, wide, tmp_path, scale):
+    wanted, verbs, now = urls(spark, "p1", "p2", "unknown"), ["get", "body"], utc(2015, 1, 1)
+    calls = [{"request_id": n, "requested_at": now, "verb": verb, "url": "p1"} for n, verb in enumerate(verbs)]
+    with settings(spark, NO_BROADCASTS | scale), stages_run(spark) as task_counts:
+        assert tuples_of(wide.records(wanted), "url", "postings") == [("p1", 1), ("p2", 1)]
+        assert tuples_of(wide.pages(wanted), "url", "body") == [("p1", body(1, 1)), ("p2", body(2, 1))]
+        assert tuples_of(export.fetch_as_of(wide, wanted, now), "body") == [(body(1, 1),), (body(2, 1),)]
+        answers = apply_requests(wide, literal_table(spark, INPUT_TABLES["record_requests"], calls), str(tmp_path))
+        assert tuples_of(answers, "outcome") == [("ok",), ("ok",)]
+    assert max(task_counts) < MANY_BUCKETS
+
+
+def test_a_search_for_a_rare_word_starts_no_task_for_each_bucket(spark, wide):
+    with settings(spark, NO_BROADCASTS), stages_run(spark) as task_counts:
+        index = wide.index()
+        page = result_pages(index, single_form(index, word="wort3x1"))
+        assert tuples_of(page, "url") == [("p3",)]
+    assert max(task_counts) < MANY_BUCKETS
+
+
+def test_small_changes_start_no_task_for_each_bucket(spark, wide, tmp_path):
+    store = PageStore(spark, str(shutil.copytree(wide.root.removeprefix("file:"), tmp_path / "store")))
+    responses = [("p1", http_block("<p>Sonne")), ("p2", http_block("", "text/plain")), ("new", http_block("Mond"))]
+    with settings(spark, NO_BROADCASTS), stages_run(spark) as task_counts:
+        ingest.ingest_files(store, list_archives(spark, crawl(tmp_path / "in", "one", *responses)))
+        records.delete_records(store, urls(spark, "p3"))
+    assert max(task_counts) < MANY_BUCKETS
+    assert store.url_count == 12
+    assert_index_is_current(store)
+
+
 def test_an_index_is_built_where_its_pages_lie(store, written, monkeypatch):
     monkeypatch.setattr("pressvault.operators.skew._FULL_TASK_BYTES", 1)
     indexing.build_index(store, "other")
