@@ -23,7 +23,7 @@ from pressvault.operators.responses import (
 )
 from pressvault.operators.scraping import Newspapers, scrape_payloads
 from pressvault.operators.site_rules import SiteRules
-from pressvault.operators.skew import input_bytes, is_large, spread, with_known_size
+from pressvault.operators.skew import is_large, spread, with_known_size
 from pressvault.operators.versions import Timeline, newest_versions
 from pressvault.plans.indexing import Writes, build_index, index_updates, index_writes
 from pressvault.plans.records import make_room
@@ -32,7 +32,7 @@ from pressvault.scratch import Materializer, materialize, temporary_tables
 from pressvault.session import concurrently
 from pressvault.sources.archives import Workload, list_archives, read_archives
 from pressvault.sources.tables import literal_table
-from pressvault.store.buckets import buckets_for
+from pressvault.store.buckets import buckets_for, bytes_to_store
 from pressvault.store.pages import (
     BODIES,
     COUNTS,
@@ -119,7 +119,7 @@ class IngestRun:
     def take_scraped(self, scraped: DataFrame, indexes: bool = True) -> None:
         """Write the versions, bodies and rejects of `scrape_responses`. The decision reads no payloads."""
         store, keep, scraped = self._store, self._keep, with_known_size(scraped, self._keep)
-        run = self._run = make_room(store, self._run, input_bytes(scraped))
+        run = self._run = make_room(store, self._run, bytes_to_store(scraped))
         captures = scraped.where("problem IS NULL")
         run.reach = store.buckets_of(captures)
         timeline = Timeline.of(captures, store.records(captures), [*RECORD_FIELDS, "body_sha256"], keep).settled(keep)
@@ -263,7 +263,7 @@ def import_store(spark: SparkSession, root: str, history: DataFrame, analyzer: A
     run = store.begin()
     with temporary_tables(spark) as keep:
         history = with_known_size(history, keep)
-        run.properties["taken_bytes"] = input_bytes(history)
+        run.properties["taken_bytes"] = bytes_to_store(history)
         run.bucket_count = buckets_for(spark, run.properties["taken_bytes"])
         _write_history(run, history, analyzer, keep)
     run.commit()

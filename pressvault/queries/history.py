@@ -46,7 +46,8 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the counts that captures save into a table of the stored counts, and list the pages concerned."""
     tables, stored = TableSet(spark, new_folder(spark, "counts")), current_records(spark, data_dir)
-    bucket_count = buckets_for(spark, input_bytes(stored) + input_bytes(read_table(spark, data_dir, "captures")))
+    expected_bytes = input_bytes(stored) + input_bytes(read_table(spark, data_dir, "captures"))
+    bucket_count = buckets_for(spark, expected_bytes, indexable=False)
 
     def save(counts: DataFrame) -> None:
         run = tables.begin()
