@@ -15,6 +15,7 @@ from tests.support import all_queries, assert_same_rows, rows_in, rows_of, shuff
 PAGES = 256
 INDEXING_QUERIES = [
     "search_fuzzy",
+    "search_wildcard",
 ]
 
 
