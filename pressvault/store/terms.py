@@ -33,8 +33,8 @@ _GRAMS = {**_TERM, "gram": "string", "place": "int"}
 _SIZES = {**_PLACE, "doc_count": "bigint"}
 _BUCKET = f"int(regexp_extract({{}}, '{BUCKET_IN_FILE_NAME}'))"
 
-# A summary has one range, and so one file, for this many bytes of entries.
-_ENTRY_BYTES_PER_RANGE = 1 << 30
+# A summary has one range for this many bytes of entries. One task sorts it, with up to a row for each of those entries.
+_ENTRY_BYTES_PER_RANGE = 32 << 20
 # A page is the least that a look-up decodes.
 _SHORT_PAGES = {"parquet.page.row.count.limit": "512"}
 

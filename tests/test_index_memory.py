@@ -16,6 +16,7 @@ PAGES = 256
 INDEXING_QUERIES = [
     "search_fuzzy",
     "search_wildcard",
+    "suggest_spellings",
 ]
 
 
@@ -51,3 +52,14 @@ def test_no_task_sorts_the_entries_of_most_pages(spark, copied_pages, tmp_path,
     assert_same_rows(rows_of(result), getattr(Expected(copied_pages), name)(), result.columns)
     files = tmp_path.glob("store/index.web.terms/*/*.parquet")
     assert max(len({row["url"] for row in rows_in(file)}) for file in files) < PAGES / 2
+
+
+@pytest.mark.parametrize("summary, column", [("dictionary", "term"), ("grams", "gram")])
+def test_the_summaries_of_a_large_index_are_sorted_in_many_ranges(
+    spark, copied_pages, tmp_path, monkeypatch, summary, column
+):
+    monkeypatch.setattr(terms, "input_bytes", lambda _: parallelism(spark) * (64 << 20))
+    inputs.spelling_index(spark, copied_pages)
+    files = sorted(tmp_path.glob(f"store/index.web.terms/*/_summary/{summary}/*.parquet"))
+    keys = [(row["field_name"], row[column]) for file in files for row in rows_in(file)]
+    assert len(files) > parallelism(spark) and all(earlier <= later for earlier, later in pairwise(keys))
