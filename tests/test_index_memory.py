@@ -17,6 +17,7 @@ INDEXING_QUERIES = [
     "search_fuzzy",
     "search_wildcard",
     "suggest_spellings",
+    "answer_searches",
 ]
 
 
