@@ -18,6 +18,7 @@ INDEXING_QUERIES = [
     "search_wildcard",
     "suggest_spellings",
     "answer_searches",
+    "rank_with_synonyms",
 ]
 
 
