@@ -19,6 +19,7 @@ INDEXING_QUERIES = [
     "suggest_spellings",
     "answer_searches",
     "rank_with_synonyms",
+    "search_archive",
 ]
 
 
