@@ -20,6 +20,7 @@ INDEXING_QUERIES = [
     "answer_searches",
     "rank_with_synonyms",
     "search_archive",
+    "delete_by_query",
 ]
 
 
