@@ -21,6 +21,7 @@ INDEXING_QUERIES = [
     "rank_with_synonyms",
     "search_archive",
     "delete_by_query",
+    "apply_requests",
 ]
 
 
