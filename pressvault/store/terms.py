@@ -21,7 +21,7 @@ from pressvault.operators.frames import aggregate
 from pressvault.operators.index import TEXT_FIELDS, Analyzer, Index, Selection, term_grams
 from pressvault.operators.skew import input_bytes
 from pressvault.schemas import Columns, ddl
-from pressvault.session import concurrently
+from pressvault.session import concurrently, parallelism
 from pressvault.sources.tables import literal_table
 from pressvault.store.buckets import BUCKET_IN_FILE_NAME, Table
 from pressvault.store.table_set import TableSet
@@ -51,19 +51,24 @@ def write_sizes(documents: DataFrame, folder: str) -> None:
 
 def write_dictionary(entries: DataFrame, folder: str, with_grams: bool) -> None:
     """Summarise the entries that have just been written to a folder. Their urls and positions are not read."""
-    ranges = 1 + input_bytes(entries) // _ENTRY_BYTES_PER_RANGE
+    spark, ranges = entries.sparkSession, 1 + input_bytes(entries) // _ENTRY_BYTES_PER_RANGE
 
     def write(name: str, rows: DataFrame, *order: str) -> None:
-        rows = rows.repartitionByRange(ranges, *order) if ranges > 1 else rows
+        # Ranges cost a second pass and a second shuffle, and too few of them would leave cores idle.
+        rows = rows.repartitionByRange(ranges, *order) if ranges > parallelism(spark) else rows
         rows.sortWithinPartitions(*order).write.options(**_SHORT_PAGES).parquet(f"{folder}/_summary/{name}")
 
-    by_file = entries.select(*_TERM, "tf", "_metadata.file_name").groupBy(*_TERM, "file_name")
-    dictionary = aggregate(by_file, doc_count="count(*)", total_count="sum(tf)", max_tf="max(tf)")
-    writes = [partial(write, "dictionary", _with_place(dictionary, folder), *_TERM, "file_name")]
+    # A file's name is several times as long as a term, so only its hash goes through the aggregation.
+    names = ({"file_name": path.rpartition("/")[2]} for path in entries.inputFiles())
+    files = literal_table(spark, {"file_name": "string"}, names).withColumn("file", F.xxhash64("file_name"))
+    by_file = entries.selectExpr(*_TERM, "tf", "xxhash64(_metadata.file_name) AS file").groupBy(*_TERM, "file")
+    counted = aggregate(by_file, doc_count="count(*)", total_count="sum(tf)", max_tf="max(tf)")
+    dictionary = counted.join(F.broadcast(_with_place(files, folder)), "file").drop("file")
+    writes = [partial(write, "dictionary", dictionary, *_TERM, "file_name")]
     if with_grams:
         grams = term_grams(entries.select(*_TERM).distinct())
         writes.append(partial(write, "grams", grams, "field_name", "gram", "term"))
-    concurrently(entries.sparkSession, *writes)
+    concurrently(spark, *writes)
 
 
 def _of_terms(rows: DataFrame, fields: Sequence[str], wanted: TermFilter | None = None, by: str = "term") -> DataFrame:

@@ -22,6 +22,7 @@ INDEXING_QUERIES = [
     "search_archive",
     "delete_by_query",
     "apply_requests",
+    "monthly_crawl_ingest",
 ]
 
 
@@ -68,3 +69,19 @@ def test_the_summaries_of_a_large_index_are_sorted_in_many_ranges(
     files = sorted(tmp_path.glob(f"store/index.web.terms/*/_summary/{summary}/*.parquet"))
     keys = [(row["field_name"], row[column]) for file in files for row in rows_in(file)]
     assert len(files) > parallelism(spark) and all(earlier <= later for earlier, later in pairwise(keys))
+
+
+def test_terms_are_counted_without_shuffling_file_names(spark, copied_pages, tmp_path, monkeypatch):
+    store = inputs.imported_store(spark, copied_pages)
+    entries = store.read(store.index_tables().terms, by_bucket=False)
+    sorted_frames, sort = [], type(entries).sortWithinPartitions
+
+    def noting(rows, *order):
+        sorted_frames.append(rows)
+        return sort(rows, *order)
+
+    monkeypatch.setattr(type(entries), "sortWithinPartitions", noting)
+    terms.write_dictionary(entries, str(tmp_path / "again"), with_grams=False)
+    (dictionary,) = sorted_frames
+    assert "file_name" not in shuffled_columns(dictionary)
+    assert sum(row["doc_count"] for row in rows_of(dictionary)) == entries.count()
