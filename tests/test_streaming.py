@@ -58,6 +58,19 @@ def test_heads_live_in_the_state_store_and_a_hot_page_is_decided_in_stretches(sp
     assert_same_rows(rows_of(newest), model.current.values(), ["url", "version_no"])
 
 
+@pytest.mark.parametrize("groups, later_groups, keys", [(3, 50, 3), (None, 3, 201)])
+def test_pages_share_state_keys_as_the_first_start_says(spark, deliver, tmp_path, groups, later_groups, keys):
+    chooser, stored = random.Random(1), [capture(0, 0, 1, url=url) | {"version_no": 7} for url in ("page 0", "idle")]
+    values = ((chooser.randrange(3), chooser.randrange(3), chooser.choice([None, None, "a", "b"])) for _ in range(2000))
+    rows = [capture(100 * n, *value, url=f"page {n % 200}") for n, value in enumerate(values)]
+    heads = literal_table(spark, RECORD, stored)
+    deliver(start_version_feed, *rows[:1000], *rows[:50], heads=heads, partitions=2, groups=groups)
+    feed = deliver(start_version_feed, *reversed(rows[1000:]), groups=later_groups).read(VERSION_FEED)
+    model = Store([row | {"body": None} for row in stored], rows)
+    assert_same_rows(rows_of(feed), model.added, ["url", "version_no", "record_index", "reason"])
+    assert spark.read.format("statestore").load(str(tmp_path / "tables/_streams/version_feed")).count() == keys
+
+
 def test_a_micro_batch_that_fails_halfway_is_applied_once(deliver):
     def start(stream, tables, fails):
         def apply(run, batch):
