@@ -20,6 +20,7 @@ INDEXING_QUERIES = [
     "answer_searches",
     "rank_with_synonyms",
     "search_archive",
+    "build_index",
     "delete_by_query",
     "apply_requests",
     "monthly_crawl_ingest",
