@@ -22,6 +22,7 @@ INDEXING_QUERIES = [
     "search_archive",
     "build_index",
     "delete_by_query",
+    "repair_index",
     "apply_requests",
     "monthly_crawl_ingest",
 ]
