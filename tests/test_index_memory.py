@@ -24,6 +24,7 @@ INDEXING_QUERIES = [
     "delete_by_query",
     "repair_index",
     "apply_requests",
+    "delete_records",
     "monthly_crawl_ingest",
 ]
 
