@@ -123,6 +123,9 @@ class WrittenIndex(Index):
         return self._tables.layout(self._documents).gathered(hits, self._buckets)
 
     def entries(self, fields: Sequence[str] = TEXT_FIELDS, wanted: TermFilter | None = None) -> DataFrame:
+        """The entries of all terms come by bucket, so those of a page are grouped where they lie."""
+        if wanted is None and not self._is_narrow:
+            return _of_terms(self._tables.read(self._terms), fields)
         index = self if wanted is None else self.narrowed(lambda source: source(fields, wanted))
         return _of_terms(index._entries, fields, wanted)
 

@@ -25,6 +25,7 @@ INDEXING_QUERIES = [
     "repair_index",
     "apply_requests",
     "delete_records",
+    "update_index",
     "monthly_crawl_ingest",
 ]
 
@@ -74,6 +75,12 @@ def test_the_summaries_of_a_large_index_are_sorted_in_many_ranges(
     assert len(files) > parallelism(spark) and all(earlier <= later for earlier, later in pairwise(keys))
 
 
+def test_the_entries_of_a_page_are_grouped_without_a_shuffle(spark, copied_pages):
+    by_page = inputs.imported_store(spark, copied_pages).index().entries(["body"]).groupBy("url").sum("tf")
+    assert shuffled_columns(by_page) == set()
+    assert sorted(map(tuple, by_page.collect())) == sorted((f"p{n}", 352) for n in range(PAGES))
+
+
 def test_terms_are_counted_without_shuffling_file_names(spark, copied_pages, tmp_path, monkeypatch):
     store = inputs.imported_store(spark, copied_pages)
     entries = store.read(store.index_tables().terms, by_bucket=False)
