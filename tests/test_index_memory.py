@@ -27,6 +27,7 @@ INDEXING_QUERIES = [
     "delete_records",
     "update_index",
     "monthly_crawl_ingest",
+    "stream_ingest",
     "compact_store",
 ]
 
