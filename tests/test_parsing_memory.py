@@ -11,6 +11,7 @@ from tests.support import all_queries, assert_same_rows, rows_of, utc
 PAGES, PAGE_BYTES = 1000, 10_000
 PARSING_QUERIES = [
     "ingest_with_site_rules",
+    "extract_text_fields",
 ]
 
 
