@@ -12,6 +12,7 @@ PAGES, PAGE_BYTES = 1000, 10_000
 PARSING_QUERIES = [
     "ingest_with_site_rules",
     "extract_text_fields",
+    "search_web_pages",
 ]
 
 
